@@ -62,10 +62,16 @@ def spans(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
 
 def sum_by(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct keys in ascending order, followed by each column's total per key."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    firsts = bounds_from_keys(len(keys), [keys])[:-1]
-    return keys[firsts], *(np.add.reduceat(column[order], firsts) for column in values)
+    if len(keys) and np.ptp(keys) < 4 * len(keys):
+        lowest = keys.min()
+        taken = np.bincount(keys - lowest) > 0
+        distinct, places = np.flatnonzero(taken) + lowest, (np.cumsum(taken) - 1)[keys - lowest]
+    else:
+        distinct, places = np.unique(keys, return_inverse=True)
+    totals = [np.zeros(len(distinct), dtype=column.dtype) for column in values]
+    for total, column in zip(totals, values):
+        np.add.at(total, places, column)
+    return distinct, *totals
 
 
 def whole_groups(

@@ -8,6 +8,9 @@ from steadyk.functions.batches import bounds_from_keys
 # Point-to-centre scores held at a time; small enough to stay in the processor's cache.
 _SCORES_PER_STEP = 1 << 17
 
+# NumPy is fast along the longer axis: the points up to this many centres, and then the centres.
+_FEW_CENTRES = 100
+
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Squared Euclidean distance between corresponding rows."""
@@ -15,43 +18,73 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", difference, difference)
 
 
-def nearest(points: np.ndarray, centres: np.ndarray, skip: np.ndarray | None = None) -> np.ndarray:
-    """The position of each point's nearest centre, with ties going to the first.
+class Search:
+    """A batch of points, prepared for finding their nearest centres in any number of sets.
 
-    ``skip`` names one centre per point to leave out; there must be another.
+    Centres are ranked by one single-precision matrix product. Wherever its error bound leaves
+    more than one centre in question, the true distances decide, so the answer is exact.
     """
-    step = max(16, _SCORES_PER_STEP // len(centres))
-    norms = np.einsum("ij,ij->i", centres, centres)
-    found = np.empty(len(points), dtype=np.int64)
-    with np.errstate(over="ignore", invalid="ignore"):
-        for first in range(0, len(points), step):
-            rows = slice(first, first + step)
-            found[rows] = _screen(points[rows], centres, norms, None if skip is None else skip[rows])
-    return found
 
+    def __init__(self, points: np.ndarray):
+        self.points = points
+        n, dim = points.shape
+        self._origin = np.sort(points[:9], axis=0)[min(n, 9) // 2] if n else np.zeros(dim)
+        self._error = np.float32((dim + 4) * np.finfo(np.float32).eps)
+        self._columns = np.ones((dim + 1, n), dtype=np.float32)
+        shifted = self._columns[:dim]
+        with np.errstate(all="ignore"):
+            np.subtract(points.T, self._origin[:, None], out=shifted, order="C")
+            self._scale = 12 * np.einsum("ij,ij->j", shifted, shifted) + np.float32(1e-30)
 
-def _screen(
-    points: np.ndarray, centres: np.ndarray, norms: np.ndarray, skip: np.ndarray | None
-) -> np.ndarray:
-    """Rank centres by one matrix product, then settle close calls by their true distances.
+    def nearest(self, centres: np.ndarray, skip: np.ndarray | None = None) -> np.ndarray:
+        """The position of each point's nearest centre, with ties going to the first.
 
-    The product is fast but loses the last digits, which would break exact ties at random.
-    """
-    columns = np.arange(len(points))
-    scores = (-2 * centres) @ points.T
-    scores += norms[:, None]
-    if skip is not None:
-        scores[skip, columns] = np.inf
-    scale = np.einsum("ij,ij->i", points, points) + norms.max()
-    error = 8 * (points.shape[1] + 2) * np.finfo(np.float64).eps * scale
-    close = ~(scores > scores.min(axis=0) + error)
-    if skip is not None:
-        close[skip, columns] = False
-
-    positions = np.arange(len(centres), dtype=np.min_scalar_type(len(centres)))
-    found = (close * positions[:, None]).max(axis=0)
-    unsure = np.flatnonzero(close.sum(axis=0, dtype=positions.dtype) > 1)
-    if len(unsure):
+        ``skip`` names one centre per point to leave out; there must be another.
+        """
+        step = max(16, _SCORES_PER_STEP // len(centres))
+        found = np.empty(len(self.points), dtype=np.int64)
+        with np.errstate(all="ignore"):
+            # A score is the squared distance less the squared length of the point.
+            lengths = squared_distances(centres, self._origin)
+            factors = np.column_stack([2 * (self._origin - centres), lengths]).astype(np.float32)
+            for first in range(0, len(found), step):
+                rows = slice(first, first + step)
+                close = self._candidates(rows, factors, None if skip is None else skip[rows])
+                found[rows] = _decide(self.points[rows], centres, close)
+        return found
+
+    def label(
+        self, centres: np.ndarray, skip: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """``nearest``, together with the squared distances to the centres found."""
+        found = self.nearest(centres, skip)
+        difference = centres.take(found, axis=0)
+        difference -= self.points
+        return found, np.einsum("ij,ij->i", difference, difference)
+
+    def _candidates(self, rows: slice, factors: np.ndarray, skip: np.ndarray | None) -> np.ndarray:
+        """By centre and point, whether the centre could be the nearest."""
+        columns = self._columns[:, rows]
+        scores = factors @ columns if len(factors) <= _FEW_CENTRES else (columns.T @ factors.T).T
+        if skip is not None:
+            scores[skip, np.arange(len(skip))] = np.inf
+        least = scores.min(axis=0)
+        # Negated so that after an overflow, which leaves NaN, every centre stays in question.
+        close = ~(scores > least + self._error * (3 * np.abs(least) + self._scale[rows]))
+        if skip is not None:
+            close[skip, np.arange(len(skip))] = False
+        return close
+
+
+def _decide(points: np.ndarray, centres: np.ndarray, close: np.ndarray) -> np.ndarray:
+    """Each point's only candidate, or the truly nearest of several."""
+    flags, count_type = close.view(np.uint8), np.min_scalar_type(len(centres))
+    if len(centres) <= _FEW_CENTRES:
+        found = (flags * np.arange(len(centres), dtype=count_type)[:, None]).max(axis=0)
+    else:
+        found = close.argmax(axis=0)
+    if np.count_nonzero(close) > len(points):
+        unsure = np.flatnonzero(flags.sum(axis=0, dtype=count_type) > 1)
         point, centre = np.nonzero(close[:, unsure].T)
         order = np.lexsort((squared_distances(points[unsure[point]], centres[centre]), point))
         found[unsure] = centre[order[bounds_from_keys(len(point), [point])[:-1]]]

@@ -8,17 +8,21 @@ the totals came from one block or from a Spark job over a whole table.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from steadyk.functions.batches import owners, spans, to_matrix, to_vectors
-from steadyk.functions.geometry import nearest, squared_distances
+from steadyk.functions.batches import bounds_from_keys, owners, spans, to_matrix, to_vectors
+from steadyk.functions.geometry import Search, squared_distances
 
 # Runs with fewer point-to-centre coordinate differences than this are labelled together.
 _SOLO_RUN_WORK = 30_000
 
+# Coordinates labelled together at a time; small enough to stay in the processor's cache.
+_VALUES_PER_STEP = 1 << 16
+
 # Up to this many centres, a product with the indicator matrix is the fastest way to sum points.
 _INDICATOR_CENTRES = 24
 
@@ -47,7 +51,8 @@ class StopRule:
             raise ValueError(f"a fit needs at least one pass: {self.max_passes}")
 
 
-class Block(NamedTuple):
+@dataclass(frozen=True)
+class Block:
     """Points sorted by group: rows ``bounds[i]:bounds[i + 1]`` belong to group ``groups[i]``."""
 
     points: np.ndarray
@@ -59,6 +64,16 @@ class Block(NamedTuple):
     def ungrouped(cls, points: np.ndarray) -> "Block":
         return cls(points, np.array([0]), np.array([0, len(points)]))
 
+    @classmethod
+    def grouped(cls, points: np.ndarray, group_of: np.ndarray) -> "Block":
+        bounds = bounds_from_keys(len(points), [group_of])
+        return cls(points, group_of[bounds[:-1]].astype(np.int64), bounds)
+
+    @cached_property
+    def by_coordinate(self) -> np.ndarray:
+        """The points with one row per coordinate."""
+        return np.ascontiguousarray(self.points.T)
+
     def measure(self, runs: "Runs", active: np.ndarray | None = None) -> "Totals":
         """The totals of this block alone."""
         return Totals(*runs.centres.shape).add(self, runs, active)
@@ -81,10 +96,11 @@ class Runs(NamedTuple):
 
 
 class Labels(NamedTuple):
-    """Some rows of a block, each with its nearest centre as a position within ``centres``."""
+    """Some ``rows`` of a block, each with its ``nearest`` centre as a position in ``slots``."""
 
     rows: slice | np.ndarray
-    centres: slice
+    points: np.ndarray
+    slots: np.ndarray
     nearest: np.ndarray
     dist2: np.ndarray
 
@@ -96,26 +112,36 @@ def label_block(block: Block, runs: Runs, active: np.ndarray | None = None) -> I
     run, part = spans(first_run, n_runs), np.repeat(np.arange(len(n_runs)), n_runs)
     if active is not None:
         run, part = run[active[run]], part[active[run]]
-    first_row, first_centre = block.bounds[part], runs.bounds[run]
-    n_rows, ks = block.bounds[part + 1] - first_row, runs.bounds[run + 1] - first_centre
+    first_row, first_slot = block.bounds[part], runs.bounds[run]
+    n_rows, ks = block.bounds[part + 1] - first_row, runs.bounds[run + 1] - first_slot
     solo = n_rows * ks * block.points.shape[1] >= _SOLO_RUN_WORK
 
-    for i in np.flatnonzero(solo):
-        rows = slice(first_row[i], first_row[i] + n_rows[i])
-        own = slice(first_centre[i], first_centre[i] + ks[i])
-        points, centres = block.points[rows], runs.centres[own]
-        found = nearest(points, centres)
-        yield Labels(rows, own, found, squared_distances(points, centres.take(found, axis=0)))
+    for group in np.unique(part[solo]):
+        rows = slice(*block.bounds[group : group + 2])
+        search = Search(block.points[rows])
+        for i in np.flatnonzero(solo & (part == group)):
+            slots = first_slot[i] + np.arange(ks[i])
+            yield Labels(rows, search.points, slots, *search.label(runs.centres[slots]))
 
     for k in np.unique(ks[~solo]):
-        alike = ~solo & (ks == k)
-        rows = spans(first_row[alike], n_rows[alike])
-        points, base = block.points.take(rows, axis=0), first_centre[alike].repeat(n_rows[alike])
-        dist2 = np.array(
-            [squared_distances(points, runs.centres.take(base + j, axis=0)) for j in range(k)]
-        )
-        found = base - base[0] + dist2.argmin(axis=0)
-        yield Labels(rows, slice(base[0], base[-1] + k), found, dist2.min(axis=0))
+        alike = np.flatnonzero(~solo & (ks == k))
+        n_pieces = 1 + n_rows[alike].sum() * block.points.shape[1] // _VALUES_PER_STEP
+        for piece in np.array_split(alike, n_pieces):
+            slots = first_slot[piece, None] + np.arange(k)
+            yield _label_together(block, runs.centres, slots, first_row[piece], n_rows[piece])
+
+
+def _label_together(
+    block: Block, centres: np.ndarray, slots: np.ndarray, first_row: np.ndarray, n_rows: np.ndarray
+) -> Labels:
+    """Label many small runs of the same K at once; ``slots`` has one row per run."""
+    rows, (n_runs, k) = spans(first_row, n_rows), slots.shape
+    points = block.by_coordinate.take(rows, axis=1).T
+    found, least = np.zeros(len(rows), dtype=np.int16), np.full(len(rows), np.inf)
+    for j in np.arange(k, dtype=np.int16):
+        dist2 = squared_distances(points, centres[slots[:, j]].T.repeat(n_rows, axis=1).T)
+        found, least = np.maximum(found, j * (dist2 < least)), np.minimum(least, dist2)
+    return Labels(rows, points, slots.ravel(), (k * np.arange(n_runs)).repeat(n_rows) + found, least)
 
 
 class Totals:
@@ -140,12 +166,12 @@ class Totals:
 
     def add(self, block: Block, runs: Runs, active: np.ndarray | None = None) -> "Totals":
         """Count the block's points towards their nearest centres in the active runs."""
-        for rows, own, found, dist2 in label_block(block, runs, active):
-            points, k = block.points[rows], own.stop - own.start
+        for rows, points, own, found, dist2 in label_block(block, runs, active):
+            k = len(own)
             counts = np.bincount(found, minlength=k)
             self.n_points[own] += counts
             if not counts.all():
-                self._keep_farthest(own.start + found, dist2, points)
+                self._keep_farthest(own[found], dist2, points)
             if block.weights is not None:
                 weights = block.weights[rows]
                 counts = np.bincount(found, weights, k).astype(np.int64)

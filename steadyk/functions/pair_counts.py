@@ -11,8 +11,8 @@ from steadyk.functions.batches import bounds_from_keys, group_bounds, owners, sp
 # A point pairs with the others of a tile on the diagonal; elsewhere, rows pair with columns.
 DIAGONAL, ROW_SIDE, COLUMN_SIDE = 0, 1, 2
 
-# Cells worked on at a time.
-_STEP = 1 << 18
+# Cells worked on at a time; small enough to stay in the processor's cache.
+_STEP = 1 << 16
 
 # A tile is multiplied out if it has at least this many meetings and its matrices are this small.
 _DENSE_MEETINGS = 10_000
@@ -32,8 +32,9 @@ class TileBatch:
     """The labels of some whole tiles, sorted by tile, ``side``, ``point_id`` and ``run``.
 
     Attributes:
-        points: one row per tile and point.
-        tile_of: the position in ``points`` at which each point's tile begins.
+        points: one row per tile and point, which is the point's label in its first run there.
+        tile_of: the number of each point's tile.
+        tile_starts: the position in ``points`` at which each tile begins.
     """
 
     def __init__(self, labels: pa.RecordBatch, tile_keys: Sequence[str], min_cosampled: int):
@@ -42,12 +43,14 @@ class TileBatch:
         self._min_cosampled = min_cosampled
         self._tile_bounds = group_bounds(labels, tile_keys)
         self._side, self._cluster = labels["side"].to_numpy(), labels["cluster_no"].to_numpy()
+        self._counted = labels["counted"].to_numpy(zero_copy_only=False)
         tile, run = owners(self._tile_bounds), labels["run"].to_numpy()
 
         self._point_bounds = bounds_from_keys(n, [tile, labels["point_id"].to_numpy()])
         self._point = owners(self._point_bounds)
         self.points = labels.take(self._point_bounds[:-1])
-        self.tile_of = self._point[self._tile_bounds[tile[self._point_bounds[:-1]]]]
+        self.tile_of = tile[self._point_bounds[:-1]]
+        self.tile_starts = self._point[self._tile_bounds[:-1]]
 
         # With the labels ordered by run, a label's partners are the last few of its run.
         self._by_run = np.lexsort((run, tile))
@@ -56,7 +59,8 @@ class TileBatch:
         self._run = owners(run_bounds)[place]
         self._run_end = run_bounds[self._run + 1]
         n_columns = np.bincount(self._run[self._side == COLUMN_SIDE], minlength=len(run_bounds))
-        self._n_partners = np.choose(self._side, [self._run_end - place - 1, n_columns[self._run], 0])
+        n_later = self._run_end - place - 1
+        self._n_partners = np.choose(self._side, [n_later, n_columns[self._run], 0])
 
     def cells(self) -> Iterator[Cells]:
         """Every pair that shares enough runs, once, in pieces of bounded size.
@@ -65,8 +69,10 @@ class TileBatch:
         """
         for piece in self._all_cells():
             wanted = np.flatnonzero(piece.cosampled >= self._min_cosampled)
+            if len(wanted) < len(piece.i):
+                piece = Cells(*(column[wanted] for column in piece))
             if len(wanted):
-                yield Cells(*(column[wanted] for column in piece))
+                yield piece
 
     def _all_cells(self) -> Iterator[Cells]:
         own = (self.points["weight"].to_numpy() > 1) & (self.points["side"].to_numpy() == DIAGONAL)
@@ -90,7 +96,8 @@ class TileBatch:
         )
         meetings = np.add.reduceat(self._n_partners, first)
         often = meetings >= np.maximum(n_points**2 / 2, _DENSE_MEETINGS)
-        return np.flatnonzero(often & (n_points * n_runs * n_clusters <= _DENSE_ENTRIES))
+        all_new = ~np.logical_or.reduceat(self._counted, first)
+        return np.flatnonzero(often & all_new & (n_points * n_runs * n_clusters <= _DENSE_ENTRIES))
 
     def _multiply(self, labels: slice) -> Iterator[Cells]:
         base = self._point[labels.start]
@@ -122,6 +129,9 @@ class TileBatch:
             joined = self._cluster[labels].repeat(counts) == cluster_in_run[partner]
             # One integer per meeting: 31 bits for each point, then one for sharing a cluster.
             code = (self._point[labels] << 32).repeat(counts) | point_in_run[partner] << 1 | joined
+            if self._counted[labels].any():
+                old = self._counted[labels].repeat(counts) & self._counted[self._by_run[partner]]
+                code = code[~old]
             code.sort()
             bounds = bounds_from_keys(len(code), [code >> 1])
             pair, together = code[bounds[:-1]], np.add.reduceat(code & 1, bounds[:-1])

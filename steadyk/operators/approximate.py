@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from steadyk import limits
 from steadyk.functions.batches import to_matrix, to_vectors
-from steadyk.functions.geometry import nearest, squared_distances
+from steadyk.functions.geometry import Search, squared_distances
 from steadyk.functions.lloyd import Block, Runs, StopRule, fit_block
 from steadyk.operators.assignment import assign_nearest
 from steadyk.operators.centres import Centres, move_centres
@@ -86,13 +86,12 @@ def assign_approximately(
         found, dist2 = np.zeros(len(matrix), dtype=np.int64), np.full(len(matrix), np.inf)
 
         def visit(rows: np.ndarray, cell: np.ndarray) -> None:
-            visitors = matrix.take(rows, axis=0)
-            best = cell[nearest(visitors, arrays.vectors[cell])]
-            reach = squared_distances(visitors, arrays.vectors.take(best, axis=0))
+            best, reach = Search(matrix.take(rows, axis=0)).label(arrays.vectors[cell])
             closer = reach < dist2[rows]
-            found[rows[closer]], dist2[rows[closer]] = best[closer], reach[closer]
+            found[rows[closer]], dist2[rows[closer]] = cell[best[closer]], reach[closer]
 
-        to_pivot = np.array([squared_distances(matrix, pivot) for pivot in pivots])
+        by_coordinate = np.asfortranarray(matrix)
+        to_pivot = np.array([squared_distances(by_coordinate, pivot) for pivot in pivots])
         home, beyond = to_pivot.argmin(axis=0), to_pivot - to_pivot.min(axis=0)
         for number, cell in enumerate(cells):
             visit(np.flatnonzero(home == number), cell)
@@ -107,9 +106,9 @@ def assign_approximately(
 
 def _divide(centres: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """Cluster the centres themselves: the pivots, and the positions of each pivot's centres."""
-    # Checking a pivot costs about as much as searching eight centres.
-    runs = Runs.single(centres[:: math.isqrt(8 * len(centres))])
+    # Checking a pivot costs about as much as searching sixteen centres.
+    runs = Runs.single(centres[:: math.isqrt(16 * len(centres))])
     pivots = fit_block(Block.ungrouped(centres), runs, StopRule(0.0, max_passes=5)).runs.centres
-    cell_of = nearest(centres, pivots)
+    cell_of = Search(centres).nearest(pivots)
     used = np.unique(cell_of)
     return pivots[used], [np.flatnonzero(cell_of == cell) for cell in used]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from steadyk import limits
 from steadyk.functions.batches import to_batch, to_matrix
-from steadyk.functions.geometry import nearest, squared_distances
+from steadyk.functions.geometry import Search, squared_distances
 from steadyk.functions.vectors import squared_distance, squared_distance_sql, summed_squares_sql
 from steadyk.operators.centres import CentreArrays, Centres
 from steadyk.operators.partitioning import lookup, map_batches, schema_of
@@ -138,14 +138,14 @@ def _label_batch(
     dim: int,
     runner_up: bool,
 ) -> Iterator[list]:
-    points, kept = to_matrix(batch["features"], dim), batch.select(keep).columns
+    search, kept = Search(to_matrix(batch["features"], dim)), batch.select(keep).columns
     for own in arrays.sets():
         vectors, named = arrays.vectors[own], arrays.names.select(names)[own]
-        best = nearest(points, vectors)
-        columns = [*kept, *named.take(best).columns, squared_distances(points, vectors[best])]
+        best, dist2 = search.label(vectors)
+        columns = [*kept, *named.take(best).columns, dist2]
         if runner_up and len(vectors) > 1:
-            second = nearest(points, vectors, skip=best)
-            columns += [named["cluster_no"].take(second), squared_distances(points, vectors[second])]
+            second, dist2 = search.label(vectors, skip=best)
+            columns += [named["cluster_no"].take(second), dist2]
         elif runner_up:
             columns += [pa.nulls(len(batch), t) for t in (named["cluster_no"].type, pa.float64())]
         yield columns

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steadyk import limits
@@ -67,10 +67,12 @@ class Centres:
         return self.arrays.names["cluster_no"].to_pylist(), self.arrays.vectors
 
 
-def cluster_means(labelled: DataFrame, keys: Sequence[str], dim: int) -> DataFrame:
-    """The ``size`` and mean vector, as ``centroid``, of each cluster that has points."""
+def cluster_means(labelled: DataFrame, keys: Sequence[str], dim: int, *more: Column) -> DataFrame:
+    """Each cluster's number of vectors ``size``, their mean ``centroid`` and ``more`` aggregates."""
     return labelled.groupBy(*keys, "cluster_no").agg(
-        F.count("*").alias("size"), elementwise("avg", "features", dim).alias("centroid")
+        F.count("features").alias("size"),
+        elementwise("avg", "features", dim).alias("centroid"),
+        *more,
     )
 
 

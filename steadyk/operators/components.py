@@ -12,7 +12,7 @@ from steadyk import limits
 from steadyk.functions.batches import bounds_from_keys, group_bounds, owners
 from steadyk.functions.pair_counts import TileBatch
 from steadyk.operators.consensus import MIN_COSAMPLED
-from steadyk.operators.pairs import PairTiles
+from steadyk.operators.pairs import LargeGroups, Reduced, Reducer, split_by_work
 from steadyk.operators.partitioning import lookup, map_groups, schema_of, split_by_size
 from steadyk.sources.workspace import checkpoint
 
@@ -29,7 +29,7 @@ def consensus_components(
     group keeps one link per point and tile, and those links are then connected across tiles.
     """
 
-    def connect_tiles(tiles: TileBatch) -> Iterator[tuple[np.ndarray, list]]:
+    def connect_tiles(tiles: TileBatch) -> Reduced:
         ids = tiles.points["point_id"].to_numpy()
         root = np.arange(len(ids))
         for i, j, together, cosampled in tiles.cells():
@@ -37,16 +37,18 @@ def consensus_components(
             root = _unite(root, i[linked], j[linked])
         yield root, [ids, ids[root], np.bincount(root)[root]]
 
-    tiles = PairTiles(labels, keys, min_cosampled)
     fields = "point_id bigint, component_id bigint, component_size bigint"
-    finished = tiles.reduce_small(connect_tiles, fields)
-    if not tiles.has_large_groups:
+    reducer = Reducer(connect_tiles, fields, min_cosampled)
+    small, large = split_by_work(labels, keys)
+    finished = reducer.on_small(small, keys)
+    if large is None:
         return finished
 
-    links = tiles.reduce_large(connect_tiles, fields).where("point_id != component_id")
+    groups = LargeGroups(large, keys, merge_twins=True)
+    links = reducer.on_large(groups).where("point_id != component_id")
     roots = _roots(checkpoint(links.selectExpr(*keys, "point_id AS a", "component_id AS b")), keys)
     # Twins have consensus 1, so they are linked exactly when they share enough runs.
-    members = tiles.twins().selectExpr(
+    members = groups.twins().selectExpr(
         *keys, "point_id", f"IF(n_runs >= {min_cosampled}, stand_in, point_id) AS node"
     )
     members = lookup(members, roots, [*keys, "node"], "left")

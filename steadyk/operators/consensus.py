@@ -1,21 +1,16 @@
 """Summaries of consensus matrices (Monti, Tamayo, Mesirov and Golub, 2003).
 
-A pair's consensus ``m`` is the share of its common runs that join it. Most summaries need only
+A pair's consensus ``m`` is the share of its common runs that join it. The summaries need only
 the *histogram* of pair counts that ``pairs.pair_histogram`` makes, which has a few rows per
 group. Windows over a group therefore see a bounded number of rows.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from steadyk.functions.batches import sum_by
-from steadyk.functions.pair_counts import TileBatch
 from steadyk.functions.scores import ambiguity, zero_below
-from steadyk.operators.pairs import PairTiles, pair_histogram
-from steadyk.operators.partitioning import lookup
 
 # A pair seen in one run always looks perfectly stable, so scores use pairs seen at least twice.
 MIN_COSAMPLED = 2
@@ -64,59 +59,3 @@ def area_gain(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(F.expr(_mean(f"1 - {_M}")).alias("area"), F.expr(_mean(unclear)).alias("unclear_share"))
         .withColumns({"previous_k": F.lag("k").over(by_k), "gain": gain})
     )
-
-
-def anchor_clusters(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The points of each group's first run, with their cluster in it as ``anchor``."""
-    first_runs = labels.groupBy(*keys).agg(F.min("h").alias("h"))
-    anchored = lookup(labels, first_runs, [*keys, "h"], "left_semi")
-    return anchored.select(*keys, "point_id", F.col("cluster_no").alias("anchor")).distinct()
-
-
-def cluster_consensus(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each cluster of a group's first run: its size, and its pairs' mean and least ``m``."""
-    anchors, cluster = anchor_clusters(labels, keys), [*keys, "anchor"]
-    inside = pair_histogram(lookup(labels, anchors, [*keys, "point_id"]), cluster)
-    return (
-        inside.unionByName(anchors, allowMissingColumns=True)
-        .groupBy(*keys, F.col("anchor").alias("cluster_no"))
-        .agg(
-            F.count("point_id").alias("size"),
-            F.expr(_mean(_M)).alias("mean_consensus"),
-            F.expr(f"min({_M})").alias("min_consensus"),
-        )
-    )
-
-
-def item_consensus(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each point's mean ``m`` with the members that it met of each cluster of the first run."""
-
-    def total(tiles: TileBatch) -> Iterator[tuple[np.ndarray, list]]:
-        anchor = tiles.points["anchor"].dictionary_encode()
-        code, n_codes = anchor.indices.fill_null(-1).to_numpy(), len(anchor.dictionary)
-        weight, parts = tiles.points["weight"].to_numpy(), []
-        for i, j, together, cosampled in tiles.cells():
-            for point, partner, met in ((i, j, code[j] >= 0), (j, i, (code[i] >= 0) & (i != j))):
-                point, partner = point[met], partner[met]
-                n = weight[partner] - (point == partner)
-                m = together[met] / cosampled[met]
-                parts.append(sum_by(point * n_codes + code[partner], n, n * m))
-        if parts and n_codes:
-            bins, n_partners, summed = sum_by(*map(np.concatenate, zip(*parts)))
-            point, cluster = np.divmod(bins, n_codes)
-            ids = tiles.points["point_id"].take(point)
-            yield point, [ids, anchor.dictionary.take(cluster), n_partners, summed]
-
-    anchored = lookup(labels, anchor_clusters(labels, keys), [*keys, "point_id"], "left")
-    tiles = PairTiles(anchored, keys, carry=["anchor"])
-    fields = "point_id bigint, cluster_no int, n_partners bigint, summed double"
-    totals = tiles.reduce_small(total, fields)
-    if tiles.has_large_groups:
-        by_stand_in = (
-            tiles.reduce_large(total, fields)
-            .groupBy(*keys, F.col("point_id").alias("stand_in"), "cluster_no")
-            .agg(F.sum("n_partners").alias("n_partners"), F.sum("summed").alias("summed"))
-        )
-        by_point = lookup(tiles.twins(), by_stand_in, [*keys, "stand_in"])
-        totals = totals.unionByName(by_point.select(totals.columns))
-    return totals.selectExpr("* EXCEPT (summed)", "summed / n_partners AS mean_consensus")

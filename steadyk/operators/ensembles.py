@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from steadyk.functions.batches import group_bounds, to_lists, to_matrix
-from steadyk.functions.geometry import nearest
+from steadyk.functions.geometry import Search
 from steadyk.functions.scores import ambiguity, wide_pair_count
 from steadyk.operators.assignment import assign_in_groups, assign_nearest
 from steadyk.operators.centres import CentreArrays, Centres
@@ -212,8 +212,9 @@ def _nearest_slots(
 ) -> Iterator[np.ndarray]:
     """Per ensemble, the row in ``arrays`` of the nearest centre, by set and point."""
     sets, bounds = arrays.sets(), group_bounds(arrays.names.take(arrays.bounds[:-1]), by)
+    search = Search(points)
     for first, end in zip(bounds, bounds[1:]):
-        yield np.array([own.start + nearest(points, arrays.vectors[own]) for own in sets[first:end]])
+        yield np.array([own.start + search.nearest(arrays.vectors[own]) for own in sets[first:end]])
 
 
 def _describe(slots: np.ndarray, arrays: CentreArrays, by: Sequence[str], label: str) -> list:

@@ -7,7 +7,7 @@ the same starts, the same stop rule and the same choice among attempts.
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal, NamedTuple
 
 import numpy as np
@@ -26,7 +26,7 @@ from steadyk.functions.batches import (
     to_vectors,
 )
 from steadyk.functions.geometry import first_occurrences
-from steadyk.functions.lloyd import Block, Fit, Measure, Runs, StopRule, Totals, iterate, label_block
+from steadyk.functions.lloyd import Block, Fit, Measure, Runs, StopRule, iterate, label_block
 from steadyk.operators.partitioning import (
     map_batches,
     map_groups,
@@ -136,9 +136,9 @@ class _Result(NamedTuple):
         return [*self._describe(slots), to_vectors(self.fit.runs.centres[slots]), *measures, *absent]
 
     def label_rows(self, block: Block, point_ids: np.ndarray) -> Iterator[list]:
-        for rows, own, found, dist2 in label_block(block, self.fit.runs, self.kept):
+        for rows, _, slots, found, dist2 in label_block(block, self.fit.runs, self.kept):
             absent = [pa.nulls(len(found))] * len(_CENTRE_FIELDS)
-            yield [*self._describe(own.start + found), *absent, point_ids[rows], dist2]
+            yield [*self._describe(slots[found]), *absent, point_ids[rows], dist2]
 
     def _describe(self, slots: np.ndarray) -> list:
         bounds = self.fit.runs.bounds
@@ -206,7 +206,8 @@ class _Job:
 
     def _block(self, batch: pa.RecordBatch) -> Block:
         bounds = group_bounds(batch, self.keys)
-        return read_block(batch, self.dim)._replace(groups=np.arange(len(bounds) - 1), bounds=bounds)
+        groups = np.arange(len(bounds) - 1)
+        return replace(read_block(batch, self.dim), groups=groups, bounds=bounds)
 
 
 def _distinct_vectors(block: Block) -> tuple[np.ndarray, np.ndarray]:

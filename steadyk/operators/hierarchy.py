@@ -21,7 +21,14 @@ from steadyk import limits
 from steadyk.functions.batches import bounds_from_keys, owners, sum_by
 from steadyk.functions.pair_counts import DIAGONAL, Cells, TileBatch
 from steadyk.operators.components import follow_ends, number_nodes
-from steadyk.operators.pairs import CELL_FIELDS, PairTiles, list_cells
+from steadyk.operators.pairs import (
+    CELL_FIELDS,
+    LargeGroups,
+    Reduced,
+    Reducer,
+    list_cells,
+    split_by_work,
+)
 from steadyk.operators.partitioning import (
     lookup,
     map_groups,
@@ -49,26 +56,27 @@ def consensus_hierarchy(labels: DataFrame, keys: Sequence[str], levels: int = 20
     leaves the clusters that hold together at that value.
     """
 
-    def grow(tiles: TileBatch) -> Iterator[tuple[np.ndarray, list]]:
+    def grow(tiles: TileBatch) -> Reduced:
         ids, none = tiles.points["point_id"].to_numpy(), Cells(*np.empty((4, 0), dtype=np.int64))
         cells = Cells(*map(np.concatenate, zip(none, *tiles.cells())))
         yield np.arange(len(ids)), _merge_in_task(ids, np.ones_like(ids), cells, levels)
 
-    tiles, order = PairTiles(labels, keys, merge_twins=False), ["root_id", "offset"]
+    (small, large), order = split_by_work(labels, keys), ["root_id", "offset"]
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint") - 1
-    trees = tiles.reduce_small(grow, _TREE_FIELDS).withColumn("position", position)
-    if tiles.has_large_groups:
-        links = tiles.reduce_large(_list_links, CELL_FIELDS).selectExpr(
+    trees = Reducer(grow, _TREE_FIELDS).on_small(small, keys).withColumn("position", position)
+    if large is not None:
+        groups = LargeGroups(large, keys, merge_twins=False)
+        links = Reducer(_list_links, CELL_FIELDS).on_large(groups).selectExpr(
             *keys, "point_i a", "point_j b", "1L size_a", "1L size_b", "together", "cosampled"
         )
-        large = checkpoint(_merge(checkpoint(links), keys, levels))
-        trees = trees.unionByName(with_offsets(large, keys, order, F.lit(1), "position"))
+        merged = checkpoint(_merge(checkpoint(links), keys, levels))
+        trees = trees.unionByName(with_offsets(merged, keys, order, F.lit(1), "position"))
     return trees.selectExpr(
         *keys, "point_id", "position", "parent_id", f"level / {levels} AS merge_consensus", "size"
     )
 
 
-def _list_links(tiles: TileBatch) -> Iterator[tuple[np.ndarray, list]]:
+def _list_links(tiles: TileBatch) -> Reduced:
     """Every cell, and a link from each point to itself, so that a point without pairs is kept."""
     own = np.flatnonzero(tiles.points["side"].to_numpy() == DIAGONAL)
     ids, zeros = tiles.points["point_id"].take(own), np.zeros_like(own)

@@ -3,7 +3,8 @@
 A table of *labels* has the columns ``h`` (the run), ``point_id`` and a non-null ``cluster_no``,
 beside the ``keys`` that name a group of runs, such as a study and a K. Repeated rows count
 once. For two points of a group, ``cosampled`` counts the runs that hold both and ``together``
-those that give both the same cluster.
+those that give both the same cluster. Two further columns are optional: ``weight`` makes a point
+stand for several, and a run does not count for two labels that are both marked ``counted``.
 
 Only labels are shuffled. Each pair is counted in exactly one task, which reduces the counts on
 the spot, so pairs become rows only where they are the requested result. A small group is a
@@ -12,6 +13,7 @@ cut into blocks, and a tile is two blocks' labels in the runs that they have in
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,6 @@ from steadyk.operators.partitioning import (
     map_groups,
     schema_of,
     split_by_size,
-    union_all,
     with_offsets,
 )
 from steadyk.sources.workspace import checkpoint
@@ -34,107 +35,105 @@ from steadyk.sources.workspace import checkpoint
 CELL_FIELDS = "point_i bigint, point_j bigint, together bigint, cosampled bigint"
 
 # A run counts as at least this wide, so that a bound on a group's cells also bounds its labels.
-_NARROWEST_RUN = 128
+_NARROWEST_RUN = 100
 
-# Yields positions in ``TileBatch.points``, whose keys head the result rows, and further columns.
-Reducer = Callable[[TileBatch], Iterator[tuple[np.ndarray, list]]]
+# Positions in ``TileBatch.points``, whose keys head the result rows, and the further columns.
+Reduced = Iterator[tuple[np.ndarray, list]]
 
 
-class PairTiles:
-    """Labels arranged so that each pair of points meets in one task.
+@dataclass(frozen=True)
+class Reducer:
+    """What a task makes of its tiles' pairs that share at least ``min_cosampled`` runs."""
+
+    reduce: Callable[[TileBatch], Reduced]
+    fields: str
+    min_cosampled: int = 1
+
+    def on_all(self, labels: DataFrame, keys: Sequence[str], merge_twins: bool) -> DataFrame:
+        """Reduce every tile of every group."""
+        small, large = split_by_work(labels, keys)
+        reduced = self.on_small(small, keys)
+        if large is None:
+            return reduced
+        return reduced.unionByName(self.on_large(LargeGroups(large, keys, merge_twins)))
+
+    def on_small(self, labels: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Reduce groups that are a single tile, so that each is seen whole."""
+        return self._apply(_standard(labels, keys).withColumn("side", F.lit(DIAGONAL)), keys, [])
+
+    def on_large(self, groups: "LargeGroups") -> DataFrame:
+        """Reduce the tiles of large groups."""
+        return self._apply(groups.tiles(), groups.keys, ["row_block", "column_block"])
+
+    def _apply(self, tiles: DataFrame, keys: Sequence[str], blocks: list[str]) -> DataFrame:
+        def kernel(labels: pa.RecordBatch) -> Iterator[list]:
+            batch = TileBatch(labels, [*keys, *blocks], self.min_cosampled)
+            for positions, columns in self.reduce(batch):
+                yield [*batch.points.select(keys).take(positions).columns, *columns]
+
+        schema = schema_of(tiles, keys, self.fields)
+        return map_groups(tiles, [*keys, *blocks], ["side", "point_id", "run"], kernel, schema)
+
+
+def split_by_work(labels: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Separate the groups whose pairs one task can count from the rest, if there are any."""
+    cells = F.expr(f"sum(double(count) * greatest(count, {_NARROWEST_RUN})) AS count")
+    sizes = labels.groupBy(*keys, F.col("h").alias("run")).count().groupBy(*keys).agg(cells)
+    return split_by_size(labels, keys, limits.TASK_CELLS.of(labels), sizes)
+
+
+class LargeGroups:
+    """Labels arranged in tiles of bounded size, such that each pair of points meets in one.
 
     Args:
-        labels: as the module describes. An optional ``weight`` makes a point stand for several.
-        min_cosampled: leave out the pairs that share fewer runs.
-        merge_twins: let one weighted point stand for all with the same history in a large group.
-        carry: further columns, constant per group and point, that reducers need.
+        merge_twins: let one weighted point stand for all that have the same label history.
+        carry: further columns, constant per group and point, that a reducer needs.
     """
 
     def __init__(
-        self,
-        labels: DataFrame,
-        keys: Sequence[str],
-        min_cosampled: int = 1,
-        merge_twins: bool = True,
-        carry: Sequence[str] = (),
+        self, labels: DataFrame, keys: Sequence[str], merge_twins: bool, carry: Sequence[str] = ()
     ):
-        self._keys, self._carry, self._min_cosampled = list(keys), list(carry), min_cosampled
-        weight = "weight" if "weight" in labels.columns else "1L AS weight"
-        labels = labels.selectExpr(*keys, "h AS run", "point_id", "cluster_no", weight, *carry)
-        self.weight_type = dict(labels.dtypes)["weight"]
-
-        cells = F.expr(f"sum(double(count) * greatest(count, {_NARROWEST_RUN})) AS count")
-        sizes = labels.groupBy(*keys, "run").count().groupBy(*keys).agg(cells)
-        self._small, large = split_by_size(labels, keys, limits.TASK_CELLS.of(labels), sizes)
-        self.has_large_groups = large is not None
-        if large is None:
-            return
-
-        history = F.sort_array(F.collect_set(F.struct("run", "cluster_no"))).alias("history")
-        self._histories = large.groupBy(*keys, "point_id", "weight", *carry).agg(history)
-        self._stand_ins = self._histories
+        self.keys, self._carry = list(keys), list(carry)
+        history = F.sort_array(F.collect_set(F.struct("run", "cluster_no", "counted")))
+        self._points = self._stand_ins = checkpoint(
+            _standard(labels, keys, carry)
+            .groupBy(*keys, "point_id", "weight", *carry)
+            .agg(history.alias("history"))
+        )
         if merge_twins:
-            self._stand_ins = self._histories.groupBy(*keys, "history", *carry).agg(
+            self._stand_ins = self._points.groupBy(*keys, "history", *carry).agg(
                 F.min("point_id").alias("point_id"), F.sum("weight").alias("weight")
             )
 
-    def reduce(self, reducer: Reducer, fields: str) -> DataFrame:
-        """The keys and the reducer's ``fields``, from every tile."""
-        parts = [self.reduce_small(reducer, fields)]
-        if self.has_large_groups:
-            parts.append(self.reduce_large(reducer, fields))
-        return union_all(parts)
-
-    def reduce_small(self, reducer: Reducer, fields: str) -> DataFrame:
-        """Reduce the groups that are a single tile; the reducer sees each of them whole."""
-        return self._reduce(self._small.withColumn("side", F.lit(DIAGONAL)), [], reducer, fields)
-
-    def reduce_large(self, reducer: Reducer, fields: str) -> DataFrame:
-        """Reduce the tiles of the large groups."""
-        keys, run = self._keys, [*self._keys, "run"]
+    def tiles(self) -> DataFrame:
+        """Each label once for every block that has points in its run."""
+        keys, run = self.keys, [*self.keys, "run"]
         # Points first seen in the same run become neighbours, so most runs touch few blocks.
         points = self._stand_ins.withColumn("first_run", F.expr("history[0].run"))
         points = with_offsets(points, keys, ["first_run", "point_id"], F.size("history"), "offset")
         block = f"offset DIV {limits.TILE_LABELS.of(points)} AS block"
-        labels = points.selectExpr(*keys, "point_id", "weight", *self._carry, block, "inline(history)")
-
-        blocks_of_run = labels.groupBy(*run).agg(F.collect_set("block").alias("blocks"))
-        tiles = (
-            lookup(labels, blocks_of_run, run)
-            .withColumn("other", F.explode("blocks"))
-            .selectExpr(
-                "* EXCEPT (blocks, block, other)",
-                "least(block, other) AS row_block",
-                "greatest(block, other) AS column_block",
-                f"IF(block = other, {DIAGONAL}, IF(block < other, {ROW_SIDE}, {COLUMN_SIDE})) side",
-            )
+        columns = [*keys, "point_id", "weight", *self._carry]
+        labels = points.selectExpr(*columns, block, "inline(history)")
+
+        blocks_of_run = labels.select(*run, F.col("block").alias("other")).distinct()
+        return lookup(labels, blocks_of_run, run).selectExpr(
+            "* EXCEPT (block, other)",
+            "least(block, other) AS row_block",
+            "greatest(block, other) AS column_block",
+            f"IF(block = other, {DIAGONAL}, IF(block < other, {ROW_SIDE}, {COLUMN_SIDE})) AS side",
         )
-        return self._reduce(tiles, ["row_block", "column_block"], reducer, fields)
 
     def twins(self) -> DataFrame:
-        """Each point of the large groups, its ``n_runs`` and the ``stand_in`` used for it."""
-        same = [*self._keys, "history"]
+        """Each point, its ``n_runs`` and the ``stand_in`` that took its place in the tiles."""
+        same = [*self.keys, "history"]
         stand_ins = self._stand_ins.select(*same, F.col("point_id").alias("stand_in"))
-        return lookup(self._histories, stand_ins, same).select(
-            *self._keys, "point_id", "stand_in", F.size("history").alias("n_runs")
+        return lookup(self._points, stand_ins, same).select(
+            *self.keys, "point_id", "stand_in", F.size("history").alias("n_runs")
         )
 
-    def _reduce(
-        self, labels: DataFrame, blocks: list[str], reducer: Reducer, fields: str
-    ) -> DataFrame:
-        keys, tile_keys, min_cosampled = self._keys, [*self._keys, *blocks], self._min_cosampled
 
-        def kernel(batch: pa.RecordBatch) -> Iterator[list]:
-            tiles = TileBatch(batch, tile_keys, min_cosampled)
-            for positions, columns in reducer(tiles):
-                yield [*tiles.points.select(keys).take(positions).columns, *columns]
-
-        order = ["side", "point_id", "run"]
-        return map_groups(labels, tile_keys, order, kernel, schema_of(labels, keys, fields))
-
-
-def list_cells(tiles: TileBatch) -> Iterator[tuple[np.ndarray, list]]:
-    """The reducer that keeps every cell, as the columns of ``CELL_FIELDS``."""
+def list_cells(tiles: TileBatch) -> Reduced:
+    """Keep every cell, as the columns of ``CELL_FIELDS``."""
     ids = tiles.points["point_id"].to_numpy()
     for i, j, together, cosampled in tiles.cells():
         ends = ids[i], ids[j]
@@ -143,7 +142,7 @@ def list_cells(tiles: TileBatch) -> Iterator[tuple[np.ndarray, list]]:
 
 def consensus_matrix(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per pair ``point_i < point_j`` that shares a run, with its counts and their ratio."""
-    cells = PairTiles(labels, keys, merge_twins=False).reduce(list_cells, CELL_FIELDS)
+    cells = Reducer(list_cells, CELL_FIELDS).on_all(labels, keys, merge_twins=False)
     return cells.withColumn("consensus", F.col("together") / F.col("cosampled"))
 
 
@@ -161,17 +160,27 @@ def pair_histogram(labels: DataFrame, keys: Sequence[str], min_cosampled: int =
     The rows are partial counts, to be summed. Every group also gets a row of zeros, so that
     one without pairs is not lost.
     """
+    count_type = dict(labels.dtypes).get("weight", "bigint")
+    fields = f"cosampled bigint, together bigint, n_pairs {count_type}"
+    return Reducer(_count_cells, fields, min_cosampled).on_all(labels, keys, merge_twins=True)
 
-    def count(tiles: TileBatch) -> Iterator[tuple[np.ndarray, list]]:
-        firsts, weight = np.unique(tiles.tile_of), tiles.points["weight"].to_numpy()
-        yield firsts, [np.zeros(len(firsts), dtype=np.int64)] * 3
-        for i, j, together, cosampled in tiles.cells():
-            n_pairs = np.where(i == j, weight[i] * (weight[i] - 1) // 2, weight[i] * weight[j])
-            shape = (len(weight), cosampled.max() + 1, together.max() + 1)
-            bins = np.ravel_multi_index((tiles.tile_of[i], cosampled, together), shape)
-            bins, n_pairs = sum_by(bins, n_pairs)
-            tile, *counts = np.unravel_index(bins, shape)
-            yield tile, [*counts, n_pairs]
-
-    tiles = PairTiles(labels, keys, min_cosampled)
-    return tiles.reduce(count, f"cosampled bigint, together bigint, n_pairs {tiles.weight_type}")
+
+def _count_cells(tiles: TileBatch) -> Reduced:
+    weight, zeros = tiles.points["weight"].to_numpy(), np.zeros_like(tiles.tile_starts)
+    parts, weighted = [(np.arange(len(zeros)), zeros, zeros, zeros)], (weight != 1).any()
+    for i, j, together, cosampled in tiles.cells():
+        n_pairs = weight[i]
+        if weighted:
+            n_pairs = np.where(i == j, n_pairs * (n_pairs - 1) // 2, n_pairs * weight[j])
+        side = cosampled.max() + 1
+        bins, n_pairs = sum_by((tiles.tile_of[i] * side + cosampled) * side + together, n_pairs)
+        parts.append((*np.unravel_index(bins, (len(zeros), side, side)), n_pairs))
+    tile, *columns = map(np.concatenate, zip(*parts))
+    yield tiles.tile_starts[tile], columns
+
+
+def _standard(labels: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """The columns that ``TileBatch`` reads, with the optional ones filled in."""
+    defaults = {"weight": "1L", "counted": "false"}
+    optional = (n if n in labels.columns else f"{value} AS {n}" for n, value in defaults.items())
+    return labels.selectExpr(*keys, "h AS run", "point_id", "cluster_no", *optional, *carry)

@@ -71,11 +71,12 @@ def map_groups(
         for batch in whole_groups(batches, keys):
             yield from kernel(batch)
 
-    # Kernels do far more work per byte than a scan, so the partitions must not be merged by size.
+    # Kernels do far more work per byte than a scan, so their partitions must not be merged by
+    # size. Hence the explicit number, and the hash that keeps an earlier shuffle from being reused.
     conf = rows.sparkSession.conf
     n_tasks = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     n_tasks = int(n_tasks or conf.get("spark.sql.shuffle.partitions"))
-    arranged = rows.repartition(n_tasks, *keys).sortWithinPartitions(*keys, *order)
+    arranged = rows.repartition(n_tasks, F.xxhash64(*keys)).sortWithinPartitions(*keys, *order)
     return map_partitions(arranged, run, schema)
 
 

@@ -4,7 +4,9 @@ Each task reduces its points to one row of totals per centre, so no point is eve
 cluster that holds most of the points costs no more than any other.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steadyk import limits
-from steadyk.functions.batches import group_bounds, to_batch, to_matrix
+from steadyk.functions.batches import to_batch, to_matrix
 from steadyk.functions.lloyd import Block, Runs, Totals
 from steadyk.functions.vectors import elementwise
 from steadyk.operators.assignment import assign_nearest
@@ -33,7 +35,8 @@ def cluster_totals(points: DataFrame, centres: Centres) -> DataFrame:
     else:
 
         def total(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-            runs, totals = Runs.ungrouped(arrays.vectors, arrays.bounds), Totals(*arrays.vectors.shape)
+            runs = Runs.ungrouped(arrays.vectors, arrays.bounds)
+            totals = Totals(*arrays.vectors.shape)
             for batch in batches:
                 totals.add(read_block(batch, dim), runs)
             slots = np.flatnonzero(totals.size)
@@ -56,11 +59,9 @@ def read_block(batch: pa.RecordBatch, dim: int) -> Block:
     """A batch of ``features``, with optional sorted ``group_no`` and ``weight``, as a block."""
     block = Block.ungrouped(to_matrix(batch["features"], dim))
     if "group_no" in batch.column_names:
-        bounds = group_bounds(batch, ["group_no"])
-        groups = batch["group_no"].to_numpy()[bounds[:-1]].astype(np.int64)
-        block = block._replace(groups=groups, bounds=bounds)
+        block = Block.grouped(block.points, batch["group_no"].to_numpy())
     if "weight" in batch.column_names:
-        block = block._replace(weights=batch["weight"].to_numpy().astype(np.float64))
+        block = replace(block, weights=batch["weight"].to_numpy().astype(np.float64))
     return block
 
 
@@ -74,21 +75,25 @@ class PackedPoints:
 
     def __init__(self, points: DataFrame, dim: int):
         def pack(batch: pa.RecordBatch) -> Iterator[list]:
-            parts = (None if part is None else part.tobytes() for part in read_block(batch, dim))
-            yield [pa.array([part], pa.binary()) for part in parts]
+            block = read_block(batch, dim)
+            parts = (block.points, block.groups, block.bounds, block.weights)
+            yield [pa.array([None if p is None else p.tobytes()], pa.binary()) for p in parts]
 
-        self._dim = dim
-        self._blocks = map_batches(points, pack, ", ".join(f"{f} binary" for f in Block._fields))
+        schema = "points binary, groups binary, bounds binary, weights binary"
+        self._dim, self._blocks = dim, map_batches(points, pack, schema)
 
     def __enter__(self) -> "PackedPoints":
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        self._n_tasks = self._blocks.rdd.getNumPartitions()
         return self
 
     def __exit__(self, *error: object) -> None:
         self._blocks.unpersist()
 
-    def map(self, kernel, schema: str) -> DataFrame:
+    @cached_property
+    def _n_tasks(self) -> int:
+        return self._blocks.rdd.getNumPartitions()
+
+    def map(self, kernel: Callable[[Iterator[Block]], Iterable[list]], schema: str) -> DataFrame:
         """Run ``kernel`` on the blocks of each partition; it yields lists of columns."""
         dim = self._dim
         return map_partitions(self._blocks, lambda batches: kernel(_unpack(batches, dim)), schema)

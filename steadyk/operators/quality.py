@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from steadyk.functions.batches import to_matrix
-from steadyk.functions.geometry import nearest, squared_distances
+from steadyk.functions.geometry import Search, squared_distances
 from steadyk.functions.scores import zero_below
 from steadyk.functions.vectors import squared_distance
 from steadyk.operators.assignment import assign_nearest
@@ -34,20 +34,6 @@ def outliers(labelled: DataFrame, clusters: Sequence[str], factor: float) -> Dat
     return lookup(labelled, typical, clusters).where(F.col("dist2") > factor * F.col("mean_dist2"))
 
 
-def approximate_radii(
-    labelled: DataFrame, clusters: Sequence[str], percents: Sequence[int], accuracy: int = 1000
-) -> DataFrame:
-    """The ``radius`` that holds ``pct`` percent of each cluster, to ``1 / accuracy`` in rank."""
-    shares = [percent / 100 for percent in percents]
-    radii = F.percentile_approx(F.sqrt("dist2"), shares, accuracy).alias("radius")
-    return (
-        labelled.groupBy(*clusters)
-        .agg(F.count("*").alias("size"), radii, F.lit(list(percents)).alias("pct"))
-        .select(*clusters, "size", F.inline(F.arrays_zip("pct", "radius")))
-        .select(*clusters, "pct", "size", "radius")
-    )
-
-
 def cluster_moments(points: DataFrame, centres: Centres) -> DataFrame:
     """Each non-empty cluster's given ``centroid``, ``size``, ``mean`` and ``scatter`` about that.
 
@@ -119,12 +105,12 @@ def _silhouettes_in_tasks(points: DataFrame, clusters: Centres) -> DataFrame:
         lifted, sizes = to_matrix(arrays.names["lifted"], dim + 1), arrays.names["size"].to_numpy()
         others_only, totals = sizes / np.maximum(sizes - 1, 1), np.zeros(len(sizes))
         for batch in batches:
-            plain = to_matrix(batch["features"], dim)
-            padded = np.pad(plain, [(0, 0), (0, 1)])
+            plain = Search(to_matrix(batch["features"], dim))
+            padded = Search(np.pad(plain.points, [(0, 0), (0, 1)]))
             for own in (own for own in arrays.sets() if own.stop - own.start > 1):
-                means, home = lifted[own], nearest(plain, arrays.vectors[own])
-                a = squared_distances(padded, means.take(home, axis=0)) * others_only[own][home]
-                b = squared_distances(padded, means.take(nearest(padded, means, home), axis=0))
+                means, home = lifted[own], plain.nearest(arrays.vectors[own])
+                a = squared_distances(padded.points, means.take(home, axis=0))
+                a, b = a * others_only[own][home], padded.label(means, skip=home)[1]
                 scores = np.divide(b - a, np.maximum(a, b), out=np.zeros(len(a)), where=a != b)
                 totals[own] += np.bincount(home, scores, len(means))
         yield [*arrays.names.select(names).columns, np.where(sizes > 1, totals, 0.0)]

@@ -10,9 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from steadyk.functions.scores import pair_count
-from steadyk.operators.assignment import assign_in_groups
-from steadyk.operators.centres import centre_shift, cluster_means, move_centres
-from steadyk.operators.partitioning import lookup, number_rows
+from steadyk.operators.partitioning import number_rows
 
 
 def group_members(labels: DataFrame, by: Sequence[str], page_size: int | None = None) -> DataFrame:
@@ -119,39 +117,3 @@ def run_agreement(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.where("n_shared >= 2").withColumns(
         {"h": F.col("h").cast("int"), "agreement": agreement}
     )
-
-
-def remaining_shift(
-    labels: DataFrame, points: DataFrame, keys: Sequence[str], dim: int, converge_dist: float
-) -> DataFrame:
-    """Test whether each run had converged, by making one more pass from its clusters' means."""
-    run = [*keys, "h"]
-    members = lookup(labels, points.select("point_id", "features"), ["point_id"])
-    old = cluster_means(members, run, dim).drop("size")
-    new = cluster_means(assign_in_groups(members.drop("cluster_no"), old, run, dim), run, dim)
-    return centre_shift(move_centres(old, new, run, dim), run, converge_dist)
-
-
-def holdout_cost(labels: DataFrame, points: DataFrame, keys: Sequence[str], dim: int) -> DataFrame:
-    """Compare how closely runs' cluster means fit their own points and points they never saw.
-
-    A run's unseen points are those of the next run that it does not hold. A wide gap between the
-    two costs shows a K that fits noise. Repeats count once.
-    """
-    run = [*keys, "h"]
-    cases = with_previous_run(labels, keys, F.col("cluster_no")).selectExpr(
-        *keys, "h - 1 AS h", "point_id", "before AS own_cluster"
-    )
-    cases = lookup(cases, points.select("point_id", "features"), ["point_id"])
-    own, cost = F.isnotnull("own_cluster"), F.col("dist2")
-    members = cases.where(own).withColumnRenamed("own_cluster", "cluster_no")
-    return (
-        assign_in_groups(cases, cluster_means(members, run, dim), run, dim)
-        .groupBy(*keys)
-        .agg(
-            F.count_if(own).alias("n_own"),
-            F.avg(F.when(own, cost)).alias("own_cost"),
-            F.count_if(~own).alias("n_held_out"),
-            F.avg(F.when(~own, cost)).alias("held_out_cost"),
-        )
-    )

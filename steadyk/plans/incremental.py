@@ -10,7 +10,6 @@ from steadyk.operators.partitioning import lookup
 from steadyk.operators.points import usable
 from steadyk.sources.journal import Journal
 from steadyk.sources.merged_table import MergedTable, summing
-from steadyk.sources.workspace import checkpoint
 
 _MATRIX = ["study_id", "k"]
 _RUN = [*_MATRIX, "h"]
@@ -69,39 +68,30 @@ class PairCountTable:
     """Each pair's ``together`` and ``cosampled``, kept current as run labels are logged.
 
     A run can be logged over several batches, so the labels seen so far are stored too. A batch
-    adds the pairs of the runs that it touches and takes back what those runs had added before.
+    adds the pairs that its new labels form with each other and with the earlier ones of their run.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._labels = Journal(spark, f"{folder}/labels")
-        self._counts = MergedTable(spark, f"{folder}/counts", summing(_PAIR))
+        self._counts = MergedTable(spark, f"{folder}/counts", summing(_PAIR), family=_MATRIX)
 
     def merge(self, batch_no: int, labels: DataFrame) -> None:
         """Count a batch of labels. Those seen before, under any batch number, add nothing."""
         if self._counts.holds(batch_no):
             return
-        labels = labels.select(*_RUN, "point_id", "cluster_no").distinct()
-        earlier = [self._labels.read(step) for step in self._labels.steps() if step < batch_no]
-        known = None
-        if earlier:
-            touched = labels.select(_RUN).distinct()
-            known = checkpoint(lookup(self._labels.load(earlier), touched, _RUN, "left_semi"))
-            labels = labels.join(known, [*_RUN, "point_id"], "left_anti")
-        if batch_no not in self._labels.steps():
-            self._labels.commit(batch_no, self._labels.store(labels, f"batch-{batch_no}"))
-        fresh = self._labels.load([self._labels.read(batch_no)])
-        self._counts.merge(batch_no, self._new_pairs(fresh, known))
+        labels, steps = labels.select(*_RUN, "point_id", "cluster_no"), self._labels.steps()
+        stored = [self._labels.read(step) for step in steps if step < batch_no]
+        earlier = self._labels.load(stored) if stored else labels.limit(0)
+        if batch_no not in steps:
+            unseen = labels.join(earlier, [*_RUN, "point_id"], "left_anti")
+            self._labels.commit(batch_no, self._labels.store(unseen, f"batch-{batch_no}"))
+
+        new = self._labels.load([self._labels.read(batch_no)])
+        context = lookup(earlier, new.select(_RUN).distinct(), _RUN, "left_semi")
+        marked = new.withColumn("counted", F.lit(False))
+        marked = marked.unionByName(context.withColumn("counted", F.lit(True)))
+        self._counts.merge(batch_no, consensus_matrix(marked, _MATRIX).drop("consensus"))
 
     def read(self) -> DataFrame:
         """One row per study, K and pair of points that share a run."""
         return self._counts.read()
-
-    @staticmethod
-    def _new_pairs(fresh: DataFrame, known: DataFrame | None) -> DataFrame:
-        if known is None:
-            return consensus_matrix(fresh, _MATRIX).drop("consensus")
-        after = consensus_matrix(fresh.unionByName(known), _MATRIX).drop("consensus")
-        before = consensus_matrix(known, _MATRIX).selectExpr(
-            *_PAIR, "-together AS together", "-cosampled AS cosampled"
-        )
-        return summing(_PAIR)(after.unionByName(before)).where("cosampled > 0")

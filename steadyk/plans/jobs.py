@@ -47,8 +47,8 @@ def cluster_table(
 ) -> JobResult:
     """Choose K for a table of unique ``point_id`` and ``features``, and partition it."""
     check_criterion(criterion)
-    counted = Observation()
-    watched = points.observe(counted, F.count_if(is_usable("features", dim)).alias("n_points"))
+    counted, flagged = Observation(), points.withColumn("_usable", is_usable("features", dim))
+    watched = flagged.observe(counted, F.count_if("_usable").alias("n_points")).drop("_usable")
     write_table(rejected(watched, dim), f"{output}/rejected")
     points = usable(points, dim)
     clustering = consensus_cluster(points, dim, arguments, criterion, counted.get["n_points"])

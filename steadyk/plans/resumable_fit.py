@@ -2,12 +2,13 @@
 
 from collections.abc import Iterator
 from dataclasses import asdict
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from steadyk.functions.geometry import nearest, squared_distances
+from steadyk.functions.geometry import Search, squared_distances
 from steadyk.functions.lloyd import Block, Runs, StopRule, Totals
 from steadyk.operators.centres import Centres
 from steadyk.operators.passes import PackedPoints
@@ -31,31 +32,41 @@ def resumable_fit(
     spark, (numbers, vectors) = points.sparkSession, starts.single_set()
     journal = Journal(spark, folder).bind({"starts": vectors.tolist(), "rule": asdict(rule)})
     passes = [journal.read(step) for step in journal.steps()]
-    last_allowed = min(rule.max_passes, len(passes) + (stop_after or rule.max_passes))
 
-    with PackedPoints(points.select("features"), starts.dim) as packed:
-        trail = [None, vectors, *(np.array(saved["centres"]) for saved in passes[-2:])]
-        while len(passes) < last_allowed and not (passes and passes[-1]["converged"]):
-            previous, centres = trail[-2:]
-            totals, n_changed = _measure(packed, centres, previous)
-            if not totals.size.any():
-                break
-            trail = [centres, totals.means(centres)]
-            record = {
-                "pass_no": len(passes) + 1,
-                "sse": float(totals.sse.sum()),
-                "n_changed": n_changed,
-                "converged": bool(squared_distances(*trail).sum() <= rule.converge_dist),
-                "centres": trail[-1].tolist(),
-            }
-            journal.commit(record["pass_no"], record)
-            passes.append(record)
+    def ended() -> bool:
+        return bool(passes) and (passes[-1]["converged"] or len(passes) == rule.max_passes)
 
-    if passes and (passes[-1]["converged"] or len(passes) == rule.max_passes):
-        write_centres(Centres.from_vectors(spark, trail[-1], numbers).table, f"{folder}/centres")
+    if not ended():
+        previous, centres = [None, vectors, *(np.array(saved["centres"]) for saved in passes)][-2:]
+        with PackedPoints(points.select("features"), starts.dim) as packed:
+            for record in islice(_further_passes(packed, centres, previous, rule), stop_after):
+                passes.append({"pass_no": len(passes) + 1, **record})
+                journal.commit(len(passes), passes[-1])
+                if ended():
+                    break
+    if ended():
+        final = Centres.from_vectors(spark, np.array(passes[-1]["centres"]), numbers)
+        write_centres(final.table, f"{folder}/centres")
     return spark.createDataFrame(pa.Table.from_pylist(passes, _LOG))
 
 
+def _further_passes(
+    packed: PackedPoints, centres: np.ndarray, previous: np.ndarray | None, rule: StopRule
+) -> Iterator[dict]:
+    """The record of one pass after another; there are none without points or centres."""
+    while len(centres):
+        totals, n_changed = _measure(packed, centres, previous)
+        if not totals.size.any():
+            return
+        previous, centres = centres, totals.means(centres)
+        yield {
+            "sse": float(totals.sse.sum()),
+            "n_changed": n_changed,
+            "converged": bool(squared_distances(previous, centres).sum() <= rule.converge_dist),
+            "centres": centres.tolist(),
+        }
+
+
 def _measure(
     packed: PackedPoints, centres: np.ndarray, previous: np.ndarray | None
 ) -> tuple[Totals, int]:
@@ -64,10 +75,11 @@ def _measure(
 
     def total(blocks: Iterator[Block]) -> Iterator[list]:
         totals, newcomers = Totals(*centres.shape), np.zeros(len(centres), dtype=np.int64)
-        for block in blocks if len(centres) else ():
+        for block in blocks:
             totals.add(block, runs)
-            now = nearest(block.points, centres)
-            before = -1 if previous is None else nearest(block.points, previous)
+            search = Search(block.points)
+            now = search.nearest(centres)
+            before = -1 if previous is None else search.nearest(previous)
             newcomers += np.bincount(now[now != before], minlength=len(centres))
         slots = np.flatnonzero(totals.size)
         yield [slots, *totals.columns(slots), newcomers[slots]]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from steadyk.operators import assignment, quality
 from steadyk.operators.approximate import assign_approximately
+from steadyk.operators.radii import approximate_radii
 from steadyk.plans.incremental import LabelTable, time_batches
 from steadyk.queries import inputs
 from steadyk.queries import sql_parts as sql
@@ -127,9 +128,8 @@ FROM daily QUALIFY dist2 > 4 * mean_dist2
 
 def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The radii that hold half, nine tenths and nearly all of each cluster of every set."""
-    centres = inputs.centre_sets(spark, data_dir)
-    labelled = assignment.assign_nearest(inputs.points(spark, data_dir), centres, [])
-    return quality.approximate_radii(labelled, centres.names, [50, 90, 99])
+    points, centres = inputs.points(spark, data_dir), inputs.centre_sets(spark, data_dir)
+    return approximate_radii(points, centres, [50, 90, 99])
 
 
 def cluster_separation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from steadyk.operators import components, consensus, hierarchy, pairs
+from steadyk.operators import anchored, components, consensus, hierarchy, pairs
 from steadyk.operators.selection import choose_k
 from steadyk.plans.incremental import PairCountTable, time_batches
 from steadyk.queries import sql_parts as sql
@@ -119,7 +119,7 @@ SELECT study_id, k, cosampled, together, count(*) AS n_pairs FROM pairs GROUP BY
 
 def item_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each point belongs to each cluster of its study's first run."""
-    return consensus.item_consensus(logged_labels(spark, data_dir), MATRIX)
+    return anchored.item_consensus(logged_labels(spark, data_dir), MATRIX)
 
 
 ITEM_CONSENSUS_SQL = f"""
@@ -131,7 +131,7 @@ FROM partners GROUP BY ALL
 
 def cluster_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each cluster of a study's first run holds together in the other runs."""
-    return consensus.cluster_consensus(logged_labels(spark, data_dir), MATRIX)
+    return anchored.cluster_consensus(logged_labels(spark, data_dir), MATRIX)
 
 
 CLUSTER_CONSENSUS_SQL = f"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steadyk.functions.scores import zero_below
-from steadyk.operators import centres, runs
+from steadyk.operators import centres, refitting, runs
 from steadyk.operators.partitioning import lookup
 from steadyk.queries import inputs
 from steadyk.queries import sql_parts as sql
@@ -67,8 +67,8 @@ FROM means, {sql.DIMS}
 
 def centroid_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run had converged: the summed squared moves that one more pass would make."""
-    labels, points = inputs.distinct_labels(spark, data_dir), inputs.points(spark, data_dir)
-    shifts = runs.remaining_shift(labels, points, MATRIX, DIM, STANDARD_RULE.converge_dist)
+    labels, points = inputs.logged_labels(spark, data_dir), inputs.points(spark, data_dir)
+    shifts = refitting.remaining_shift(labels, points, MATRIX, DIM, STANDARD_RULE.converge_dist)
     return shifts.withColumn("shift", zero_below(F.col("shift")))
 
 
@@ -93,7 +93,7 @@ FROM moves GROUP BY study_id, k, h
 def holdout_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well runs' centres fit their own points, and points of the next run they never saw."""
     labels, points = inputs.logged_labels(spark, data_dir), inputs.points(spark, data_dir)
-    return runs.holdout_cost(labels, points, MATRIX, DIM)
+    return refitting.holdout_cost(labels, points, MATRIX, DIM)
 
 
 HOLDOUT_COST_SQL = f"""

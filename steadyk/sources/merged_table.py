@@ -1,10 +1,12 @@
 """A stored table that takes in numbered batches exactly once."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from steadyk import limits
 from steadyk.sources.journal import Journal
 
 
@@ -28,10 +30,18 @@ class MergedTable:
 
     Args:
         combine: reduces rows to one per key, such as by summing or by keeping the newest.
+        family: leading key columns whose values mostly stay within one batch, if there are any.
+            Families that only one part holds then pass through a merge without being shuffled.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, combine: Callable[[DataFrame], DataFrame]):
-        self._journal, self._combine = Journal(spark, folder), combine
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        combine: Callable[[DataFrame], DataFrame],
+        family: Sequence[str] = (),
+    ):
+        self._journal, self._combine, self._family = Journal(spark, folder), combine, list(family)
         self._last_batch, record = self._journal.latest()
         self._parts = record["parts"] if record else []
 
@@ -50,7 +60,9 @@ class MergedTable:
         while kept and kept[-1]["n_batches"] <= n_batches:
             absorbed.append(kept.pop())
             n_batches += absorbed[-1]["n_batches"]
-        if absorbed:
+        if absorbed and self._family:
+            rows = self._combined([*absorbed, self._journal.store(rows, f"batch-{batch_no}")])
+        elif absorbed:
             rows = self._combine(self._journal.load(absorbed).unionByName(rows))
         self._commit(batch_no, kept, rows, n_batches)
 
@@ -64,13 +76,26 @@ class MergedTable:
 
     def read(self) -> DataFrame | None:
         """The table with one row per key, or None before the first batch."""
-        parts = self.read_parts()
-        return self._combine(parts) if len(self._parts) > 1 else parts
+        return self._combined(self._parts) if len(self._parts) > 1 else self.read_parts()
 
     def read_parts(self) -> DataFrame | None:
         """The stored rows as they are, for a reader that narrows them before combining."""
         return self._journal.load(self._parts) if self._parts else None
 
+    def _combined(self, parts: list[dict]) -> DataFrame:
+        rows, family = self._journal.load(parts), self._family
+        if not family:
+            return self._combine(rows)
+        numbered = (self._journal.load([p]).withColumn("_part", F.lit(i)) for i, p in enumerate(parts))
+        spans = reduce(DataFrame.union, numbered).groupBy(family)
+        shared = spans.agg((F.min("_part") < F.max("_part")).alias("_shared")).where("_shared")
+        found = shared.select(family).limit(limits.BROADCAST_ROWS.of(rows) + 1).toArrow()
+        if len(found) > limits.BROADCAST_ROWS.of(rows):
+            return self._combine(rows)
+        shared = F.broadcast(rows.sparkSession.createDataFrame(found))
+        overlap = self._combine(rows.join(shared, family, "left_semi"))
+        return rows.join(shared, family, "left_anti").unionByName(overlap)
+
     def _commit(self, batch_no: int, kept: list[dict], rows: DataFrame, n_batches: int) -> None:
         parts = [*kept, self._journal.store(rows, f"part-{batch_no}") | {"n_batches": n_batches}]
         self._journal.commit(batch_no, {"parts": parts})

@@ -1,5 +1,6 @@
 """The Parquet tables of a data folder, one ``<name>.parquet`` each."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
@@ -29,6 +30,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read the given columns of a table that a job appends to, and may not have begun yet."""
+    empty = spark.createDataFrame([], schema).limit(0)
+    try:
+        return spark.read.schema(schema).parquet(path).select(empty.columns)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return empty
+
+
 def write_table(table: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write a Parquet table in place of any earlier one, and return it as read back.
 

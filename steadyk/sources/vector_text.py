@@ -58,7 +58,9 @@ def parse_lines(lines: DataFrame, dim: int, strict: bool = False) -> DataFrame:
 
 def _file_path() -> Column:
     """The decoded path of the file that a row was read from."""
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    uri = F.col("_metadata.file_path")
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), decoded).otherwise(uri)
 
 
 def named_lines(files: DataFrame) -> DataFrame:
@@ -71,6 +73,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return named_lines(spark.read.option("recursiveFileLookup", True).text(path))
 
 
+def usual_dimension(lines: DataFrame) -> int:
+    """The number of coordinates that most vector lines have, for text of unknown dimension."""
+    vectors = classify_lines(lines, dim=0).where("reason = 'wrong_dimension'")
+    dim = vectors.agg(F.mode("n_tokens", deterministic=True)).first()[0]
+    if dim is None:
+        raise ValueError("the input holds no vector lines")
+    return dim
+
+
 def load_points(spark: SparkSession, path: str, dim: int, table_path: str) -> LoadedText:
     """Parse text files into a table, with the bad lines set aside in a folder of their own.
 

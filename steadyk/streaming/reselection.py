@@ -24,7 +24,7 @@ class DriftRule:
     the same centres by more than the share ``tolerance``.
     """
 
-    tolerance: float = 0.15
+    tolerance: float = 0.05
     min_messages: int = 200
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from steadyk.sources.merged_table import summing
+from steadyk.sources.tables import read_output
 from steadyk.sources.vector_text import classify_lines, named_lines
 from steadyk.streaming.batches import StreamJob, cached, landing_reader
 
@@ -50,4 +51,4 @@ class IngestText(StreamJob):
         return summing(["file_name"])(good.unionByName(bad))
 
     def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}").drop("batch_no")
+        return read_output(self.spark, f"{self.folder}/{name}", schema)
