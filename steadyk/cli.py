@@ -87,7 +87,8 @@ def _kmeans(options: argparse.Namespace) -> int:
 
 
 def _open(options: argparse.Namespace) -> tuple[SparkSession, str, str, int]:
-    spark, dim = build_session(options.master), options.dim
+    spark = build_session(options.master)
+    dim = options.dim
     if dim is None:
         dim = usual_dimension(read_lines(spark, options.input))
     return spark, options.input, options.output, dim

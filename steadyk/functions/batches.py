@@ -65,7 +65,8 @@ def sum_by(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     if len(keys) and np.ptp(keys) < 4 * len(keys):
         lowest = keys.min()
         taken = np.bincount(keys - lowest) > 0
-        distinct, places = np.flatnonzero(taken) + lowest, (np.cumsum(taken) - 1)[keys - lowest]
+        distinct = np.flatnonzero(taken) + lowest
+        places = (np.cumsum(taken) - 1)[keys - lowest]
     else:
         distinct, places = np.unique(keys, return_inverse=True)
     totals = [np.zeros(len(distinct), dtype=column.dtype) for column in values]

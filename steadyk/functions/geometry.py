@@ -78,7 +78,8 @@ class Search:
 
 def _decide(points: np.ndarray, centres: np.ndarray, close: np.ndarray) -> np.ndarray:
     """Each point's only candidate, or the truly nearest of several."""
-    flags, count_type = close.view(np.uint8), np.min_scalar_type(len(centres))
+    flags = close.view(np.uint8)
+    count_type = np.min_scalar_type(len(centres))
     if len(centres) <= _FEW_CENTRES:
         found = (flags * np.arange(len(centres), dtype=count_type)[:, None]).max(axis=0)
     else:

@@ -109,11 +109,14 @@ def label_block(block: Block, runs: Runs, active: np.ndarray | None = None) -> I
     """Label the block's points under every active run of their group."""
     first_run = np.searchsorted(runs.groups, block.groups)
     n_runs = np.searchsorted(runs.groups, block.groups, side="right") - first_run
-    run, part = spans(first_run, n_runs), np.repeat(np.arange(len(n_runs)), n_runs)
+    run = spans(first_run, n_runs)
+    part = np.repeat(np.arange(len(n_runs)), n_runs)
     if active is not None:
         run, part = run[active[run]], part[active[run]]
-    first_row, first_slot = block.bounds[part], runs.bounds[run]
-    n_rows, ks = block.bounds[part + 1] - first_row, runs.bounds[run + 1] - first_slot
+    first_row = block.bounds[part]
+    first_slot = runs.bounds[run]
+    n_rows = block.bounds[part + 1] - first_row
+    ks = runs.bounds[run + 1] - first_slot
     solo = n_rows * ks * block.points.shape[1] >= _SOLO_RUN_WORK
 
     for group in np.unique(part[solo]):
@@ -135,13 +138,17 @@ def _label_together(
     block: Block, centres: np.ndarray, slots: np.ndarray, first_row: np.ndarray, n_rows: np.ndarray
 ) -> Labels:
     """Label many small runs of the same K at once; ``slots`` has one row per run."""
-    rows, (n_runs, k) = spans(first_row, n_rows), slots.shape
+    rows = spans(first_row, n_rows)
+    n_runs, k = slots.shape
     points = block.by_coordinate.take(rows, axis=1).T
-    found, least = np.zeros(len(rows), dtype=np.int16), np.full(len(rows), np.inf)
+    found = np.zeros(len(rows), dtype=np.int16)
+    least = np.full(len(rows), np.inf)
     for j in np.arange(k, dtype=np.int16):
         dist2 = squared_distances(points, centres[slots[:, j]].T.repeat(n_rows, axis=1).T)
-        found, least = np.maximum(found, j * (dist2 < least)), np.minimum(least, dist2)
-    return Labels(rows, points, slots.ravel(), (k * np.arange(n_runs)).repeat(n_rows) + found, least)
+        found = np.maximum(found, j * (dist2 < least))
+        least = np.minimum(least, dist2)
+    first_of_run = (k * np.arange(n_runs)).repeat(n_rows)
+    return Labels(rows, points, slots.ravel(), first_of_run + found, least)
 
 
 class Totals:
@@ -175,7 +182,8 @@ class Totals:
             if block.weights is not None:
                 weights = block.weights[rows]
                 counts = np.bincount(found, weights, k).astype(np.int64)
-                points, dist2 = points * weights[:, None], dist2 * weights
+                points = points * weights[:, None]
+                dist2 = dist2 * weights
             self.size[own] += counts
             self.sse[own] += np.bincount(found, dist2, k)
             if k <= _INDICATOR_CENTRES:
@@ -232,7 +240,8 @@ def iterate(
     ``converge_dist`` gives each run its own limit in place of the rule's.
     """
     limit = rule.converge_dist if converge_dist is None else converge_dist
-    n_runs, run_of = len(runs.groups), owners(runs.bounds)
+    n_runs = len(runs.groups)
+    run_of = owners(runs.bounds)
     fit = Fit(
         runs._replace(centres=runs.centres.copy()),
         Totals(*runs.centres.shape),
@@ -255,7 +264,8 @@ def iterate(
             converged &= ~_refill_empty(targets, totals, runs.bounds, moving)
 
         fit.n_passes[moving] += 1
-        fit.shift[moving], fit.converged[moving] = shift[moving], converged[moving]
+        fit.shift[moving] = shift[moving]
+        fit.converged[moving] = converged[moving]
         unmeasured = moving & ~(converged if rule.settle else shift == 0)
         np.copyto(centres, targets, where=unmeasured[run_of, None])
         moving = moving & ~converged & (fit.n_passes < rule.max_passes)

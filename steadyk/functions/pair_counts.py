@@ -42,9 +42,11 @@ class TileBatch:
         n = len(labels)
         self._min_cosampled = min_cosampled
         self._tile_bounds = group_bounds(labels, tile_keys)
-        self._side, self._cluster = labels["side"].to_numpy(), labels["cluster_no"].to_numpy()
+        self._side = labels["side"].to_numpy()
+        self._cluster = labels["cluster_no"].to_numpy()
         self._counted = labels["counted"].to_numpy(zero_copy_only=False)
-        tile, run = owners(self._tile_bounds), labels["run"].to_numpy()
+        tile = owners(self._tile_bounds)
+        run = labels["run"].to_numpy()
 
         self._point_bounds = bounds_from_keys(n, [tile, labels["point_id"].to_numpy()])
         self._point = owners(self._point_bounds)
@@ -88,7 +90,8 @@ class TileBatch:
 
     def _dense_tiles(self) -> np.ndarray:
         """Tiles whose pairs meet so often that a matrix product beats listing the meetings."""
-        first, last = self._tile_bounds[:-1], self._tile_bounds[1:] - 1
+        first = self._tile_bounds[:-1]
+        last = self._tile_bounds[1:] - 1
         n_points = self._point[last] - self._point[first] + 1.0
         n_runs, n_clusters = (
             1.0 + np.maximum.reduceat(values, first) - np.minimum.reduceat(values, first)
@@ -105,13 +108,15 @@ class TileBatch:
         run, cluster = (v[labels] - v[labels].min() for v in (self._run, self._cluster))
         in_cluster = np.zeros((point[-1] + 1, run.max() + 1, cluster.max() + 1), dtype=np.float32)
         in_cluster[point, run, cluster] = 1
-        in_run, in_cluster = in_cluster.sum(axis=2), in_cluster.reshape(len(in_cluster), -1)
+        in_run = in_cluster.sum(axis=2)
+        in_cluster = in_cluster.reshape(len(in_cluster), -1)
 
         n_rows = point[self._side[labels] != COLUMN_SIDE][-1] + 1
         diagonal = self._side[labels.start] == DIAGONAL
         height = max(1, _STEP // len(in_run))
         for top in range(0, n_rows, height):
-            rows, left = slice(top, min(top + height, n_rows)), top if diagonal else n_rows
+            rows = slice(top, min(top + height, n_rows))
+            left = top if diagonal else n_rows
             cosampled = in_run[rows] @ in_run[left:].T
             together = in_cluster[rows] @ in_cluster[left:].T
             met = np.triu(cosampled > 0, 1) if diagonal else cosampled > 0
@@ -120,7 +125,8 @@ class TileBatch:
             yield Cells(i + (base + top), j + (base + left), *counts)
 
     def _enumerate(self, n_partners: np.ndarray) -> Iterator[Cells]:
-        point_in_run, cluster_in_run = self._point[self._by_run], self._cluster[self._by_run]
+        point_in_run = self._point[self._by_run]
+        cluster_in_run = self._cluster[self._by_run]
         step = (np.cumsum(n_partners) - n_partners)[self._point_bounds[:-1]] // _STEP
         cuts = self._point_bounds[bounds_from_keys(len(step), [step])]
         for labels in map(slice, cuts, cuts[1:]):
@@ -134,5 +140,6 @@ class TileBatch:
                 code = code[~old]
             code.sort()
             bounds = bounds_from_keys(len(code), [code >> 1])
-            pair, together = code[bounds[:-1]], np.add.reduceat(code & 1, bounds[:-1])
+            pair = code[bounds[:-1]]
+            together = np.add.reduceat(code & 1, bounds[:-1])
             yield Cells(pair >> 32, (pair & 0xFFFFFFFF) >> 1, together, np.diff(bounds))

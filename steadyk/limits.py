@@ -1,12 +1,14 @@
 """Size bounds that decide between an operator's compact path and its fully distributed one.
 
-No bound drops or caps data: beyond it an operator reaches the same result another way. Each
-can be set per session, as in ``spark.conf.set("spark.steadyk.taskRows", 200_000)``.
+No bound drops or caps data: beyond it an operator does the same work another way. Each can
+be set per session, as in ``spark.conf.set("spark.steadyk.taskRows", 200_000)``.
 """
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -41,3 +43,15 @@ TASK_CELLS = Limit("spark.steadyk.taskCells", 20_000_000)
 
 # Labels along each side of one tile of a consensus matrix that is too large for a task.
 TILE_LABELS = Limit("spark.steadyk.tileLabels", 8_192)
+
+
+def collect_up_to(table: DataFrame, max_rows: int) -> pa.Table | None:
+    """All rows of the table, or None if it has more than ``max_rows``."""
+    rows = table.limit(max_rows + 1).toArrow()
+    return rows if len(rows) <= max_rows else None
+
+
+def bounded_broadcast(table: DataFrame) -> DataFrame | None:
+    """A narrow table marked for broadcast, or None if it is beyond ``BROADCAST_ROWS``."""
+    rows = collect_up_to(table, BROADCAST_ROWS.of(table))
+    return None if rows is None else F.broadcast(table.sparkSession.createDataFrame(rows))

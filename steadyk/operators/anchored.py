@@ -22,7 +22,8 @@ from steadyk.sources.workspace import checkpoint
 def cluster_consensus(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each cluster of a group's anchor: its size, and its pairs' mean and least consensus."""
     fields = "cluster_no int, size bigint, summed double, least double"
-    reducer, (small, large) = Reducer(_total_by_cluster, fields), split_by_work(labels, keys)
+    reducer = Reducer(_total_by_cluster, fields)
+    small, large = split_by_work(labels, keys)
     totals = reducer.on_small(small, keys)
     if large is not None:
         members = lookup(large, _anchors(large, keys), [*keys, "point_id"])
@@ -38,10 +39,12 @@ def cluster_consensus(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
 def item_consensus(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each point's mean consensus with the members that it met of each anchor cluster."""
     fields = "point_id bigint, cluster_no int, n_partners bigint, summed double"
-    reducer, (small, large) = Reducer(_total_by_point, fields), split_by_work(labels, keys)
+    reducer = Reducer(_total_by_point, fields)
+    small, large = split_by_work(labels, keys)
     totals = reducer.on_small(small, keys)
     if large is not None:
-        marked, run = lookup(large, _anchors(large, keys), [*keys, "point_id"], "left"), [*keys, "h"]
+        marked = lookup(large, _anchors(large, keys), [*keys, "point_id"], "left")
+        run = [*keys, "h"]
         visited = marked.where("anchor IS NOT NULL").select(run).distinct()
         relevant = lookup(marked, visited, run, "left_semi")
         groups = LargeGroups(relevant, keys, merge_twins=True, carry=["anchor"])
@@ -77,8 +80,10 @@ def _anchor_codes(tiles: TileBatch) -> tuple[np.ndarray, pa.Array]:
 
 def _total_by_cluster(tiles: TileBatch) -> Reduced:
     """One row per anchor member, with the pairs inside its cluster that it comes first in."""
-    (code, numbers), weight = _anchor_codes(tiles), tiles.points["weight"].to_numpy()
-    summed, least = np.zeros(len(code)), np.full(len(code), np.inf)
+    code, numbers = _anchor_codes(tiles)
+    weight = tiles.points["weight"].to_numpy()
+    summed = np.zeros(len(code))
+    least = np.full(len(code), np.inf)
     for cells in tiles.cells():
         inside = np.flatnonzero((code[cells.i] == code[cells.j]) & (code[cells.i] >= 0))
         i, j, together, cosampled = (column[inside] for column in cells)
@@ -86,17 +91,22 @@ def _total_by_cluster(tiles: TileBatch) -> Reduced:
         np.add.at(summed, i, weight[i] * partners * (together / cosampled))
         np.minimum.at(least, i, together / cosampled)
     # A point takes part in several tiles, but lies on the diagonal in only one.
-    size, members = weight * (tiles.points["side"].to_numpy() == DIAGONAL), np.flatnonzero(code >= 0)
+    size = weight * (tiles.points["side"].to_numpy() == DIAGONAL)
+    members = np.flatnonzero(code >= 0)
     least = pa.array(least[members], mask=np.isinf(least[members]))
     yield members, [numbers.take(code[members]), size[members], summed[members], least]
 
 
 def _total_by_point(tiles: TileBatch) -> Reduced:
-    (code, numbers), weight, parts = _anchor_codes(tiles), tiles.points["weight"].to_numpy(), []
+    code, numbers = _anchor_codes(tiles)
+    weight = tiles.points["weight"].to_numpy()
+    parts = []
     for i, j, together, cosampled in tiles.cells() if len(numbers) else ():
         for point, partner, met in ((i, j, code[j] >= 0), (j, i, (code[i] >= 0) & (i != j))):
             met = np.flatnonzero(met)
-            point, partner, m = point[met], partner[met], together[met] / cosampled[met]
+            point = point[met]
+            partner = partner[met]
+            m = together[met] / cosampled[met]
             n = weight[partner] - (point == partner)
             parts.append(sum_by(point * len(numbers) + code[partner], n, n * m))
     if parts:

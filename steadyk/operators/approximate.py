@@ -35,7 +35,8 @@ def approximate_fit(
     exceeds ``worthwhile_gain`` of the cost, as when the sample missed a far group, are they
     moved and measured again.
     """
-    n_wanted, n_points = points_per_centre * starts.table.count(), max(1, points.count())
+    n_wanted = points_per_centre * starts.table.count()
+    n_points = max(1, points.count())
     sample = points.where(F.pmod(ticket(seed, "fit", "point_id"), F.lit(n_points)) < n_wanted)
     fits_a_task = min(n_wanted, n_points) * starts.dim <= limits.TASK_VALUES.of(points)
     if starts.arrays is not None and fits_a_task:
@@ -53,7 +54,9 @@ def approximate_fit(
 
 
 def _fit_in_one_task(sample: DataFrame, starts: Centres, rule: StopRule) -> DataFrame:
-    arrays, names, dim = starts.arrays, starts.names, starts.dim
+    arrays = starts.arrays
+    names = starts.names
+    dim = starts.dim
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         points = np.vstack([np.empty((0, dim)), *(to_matrix(b["features"], dim) for b in batches)])
@@ -75,7 +78,9 @@ def assign_approximately(
     centre found is therefore at most ``slack`` times as far as the nearest, and nearly always
     is the nearest. ``dist2`` is the true squared distance to it.
     """
-    arrays, names, dim = centres.arrays, centres.names, centres.dim
+    arrays = centres.arrays
+    names = centres.names
+    dim = centres.dim
     if arrays is None or len(arrays.sets()) != 1:
         return assign_nearest(points, centres, keep)
     pivots, cells = _divide(arrays.vectors)
@@ -83,16 +88,19 @@ def assign_approximately(
 
     def search(batch: pa.RecordBatch) -> Iterator[list]:
         matrix = to_matrix(batch["features"], dim)
-        found, dist2 = np.zeros(len(matrix), dtype=np.int64), np.full(len(matrix), np.inf)
+        found = np.zeros(len(matrix), dtype=np.int64)
+        dist2 = np.full(len(matrix), np.inf)
 
         def visit(rows: np.ndarray, cell: np.ndarray) -> None:
             best, reach = Search(matrix.take(rows, axis=0)).label(arrays.vectors[cell])
             closer = reach < dist2[rows]
-            found[rows[closer]], dist2[rows[closer]] = cell[best[closer]], reach[closer]
+            found[rows[closer]] = cell[best[closer]]
+            dist2[rows[closer]] = reach[closer]
 
         by_coordinate = np.asfortranarray(matrix)
         to_pivot = np.array([squared_distances(by_coordinate, pivot) for pivot in pivots])
-        home, beyond = to_pivot.argmin(axis=0), to_pivot - to_pivot.min(axis=0)
+        home = to_pivot.argmin(axis=0)
+        beyond = to_pivot - to_pivot.min(axis=0)
         for number, cell in enumerate(cells):
             visit(np.flatnonzero(home == number), cell)
         for number, cell in enumerate(cells):

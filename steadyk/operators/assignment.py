@@ -36,7 +36,9 @@ def assign_nearest(
 
     ``runner_up`` adds ``second_cluster_no`` and ``second_dist2``, null in a set of one centre.
     """
-    arrays, names, dim = centres.arrays, centres.names, centres.dim
+    arrays = centres.arrays
+    names = centres.names
+    dim = centres.dim
     if arrays is None:
         return _assign_in_tiles(points, centres, keep, runner_up)
     if _fits_in_plan(centres) and not runner_up:
@@ -67,7 +69,9 @@ def assign_in_groups(
 
 def point_distances(points: DataFrame, centres: Centres, keep: Sequence[str]) -> DataFrame:
     """One row per point and centre, with the squared distance ``dist2`` and the plain ``dist``."""
-    arrays, names, dim = centres.arrays, centres.names, centres.dim
+    arrays = centres.arrays
+    names = centres.names
+    dim = centres.dim
     if arrays is None:
         point_tiles, centre_tiles = _tiles(points, centres, keep)
         dist2 = squared_distance("features", "centroid", dim).alias("dist2")
@@ -78,7 +82,8 @@ def point_distances(points: DataFrame, centres: Centres, keep: Sequence[str]) ->
     else:
 
         def measure(batch: pa.RecordBatch) -> Iterator[list]:
-            matrix, kept = to_matrix(batch["features"], dim), batch.select(keep).columns
+            matrix = to_matrix(batch["features"], dim)
+            kept = batch.select(keep).columns
             for slot, centre in enumerate(arrays.vectors):
                 named = arrays.names.select(names).take(np.full(len(batch), slot))
                 yield [*kept, *named.columns, squared_distances(matrix, centre)]
@@ -138,9 +143,11 @@ def _label_batch(
     dim: int,
     runner_up: bool,
 ) -> Iterator[list]:
-    search, kept = Search(to_matrix(batch["features"], dim)), batch.select(keep).columns
+    search = Search(to_matrix(batch["features"], dim))
+    kept = batch.select(keep).columns
     for own in arrays.sets():
-        vectors, named = arrays.vectors[own], arrays.names.select(names)[own]
+        vectors = arrays.vectors[own]
+        named = arrays.names.select(names)[own]
         best, dist2 = search.label(vectors)
         columns = [*kept, *named.take(best).columns, dist2]
         if runner_up and len(vectors) > 1:
@@ -181,7 +188,10 @@ def _assign_in_tiles(
 ) -> DataFrame:
     """Find the two nearest centres within each tile, then the best of a point's tiles."""
     point_tiles, centre_tiles = _tiles(points, centres, keep)
-    carried, keys, names, dim = [*keep, "_row"], centres.keys, centres.names, centres.dim
+    carried = [*keep, "_row"]
+    keys = centres.keys
+    names = centres.names
+    dim = centres.dim
     seconds = ["second_cluster_no", "second_dist2"]
     columns = [*carried, *names, "dist2", *seconds]
 

@@ -56,9 +56,8 @@ class Centres:
     @cached_property
     def arrays(self) -> CentreArrays | None:
         """The centres in memory, or None if they are too many to send to every task."""
-        most = limits.BROADCAST_VALUES.of(self.table) // self.dim
-        rows = self.table.limit(most + 1).toArrow()
-        return CentreArrays.from_arrow(rows, self.keys, self.dim) if len(rows) <= most else None
+        rows = limits.collect_up_to(self.table, limits.BROADCAST_VALUES.of(self.table) // self.dim)
+        return None if rows is None else CentreArrays.from_arrow(rows, self.keys, self.dim)
 
     def single_set(self) -> tuple[list[int], np.ndarray]:
         """The cluster numbers and vectors, for jobs that keep one set in their saved state."""
@@ -68,7 +67,7 @@ class Centres:
 
 
 def cluster_means(labelled: DataFrame, keys: Sequence[str], dim: int, *more: Column) -> DataFrame:
-    """Each cluster's number of vectors ``size``, their mean ``centroid`` and ``more`` aggregates."""
+    """Each cluster's ``size``, its mean vector as ``centroid``, and any ``more`` aggregates."""
     return labelled.groupBy(*keys, "cluster_no").agg(
         F.count("features").alias("size"),
         elementwise("avg", "features", dim).alias("centroid"),

@@ -24,7 +24,8 @@ def _mean(value: str) -> str:
 
 def measure(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's ``n_pairs``, their ``mean_consensus`` and their ``ambiguity``."""
-    mean, doubt = F.expr(_mean(_M)), F.expr(_mean(f"{_M} * (1 - {_M})"))
+    mean = F.expr(_mean(_M))
+    doubt = F.expr(_mean(f"{_M} * (1 - {_M})"))
     return histogram.groupBy(*keys).agg(
         F.sum("n_pairs").alias("n_pairs"),
         mean.alias("mean_consensus"),
@@ -51,11 +52,15 @@ def area_gain(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     unclear = "int(10 * together > cosampled AND 10 * together < 9 * cosampled)"
     by_k = Window.partitionBy(*keys).orderBy("k")
-    area, before = F.col("area"), F.lag("area").over(by_k)
+    area = F.col("area")
+    before = F.lag("area").over(by_k)
     gain = F.when(before.isNull(), area).otherwise(zero_below(F.try_divide(area - before, before)))
     return (
         histogram.where("n_pairs > 0")
         .groupBy(*keys, "k")
-        .agg(F.expr(_mean(f"1 - {_M}")).alias("area"), F.expr(_mean(unclear)).alias("unclear_share"))
+        .agg(
+            F.expr(_mean(f"1 - {_M}")).alias("area"),
+            F.expr(_mean(unclear)).alias("unclear_share"),
+        )
         .withColumns({"previous_k": F.lag("k").over(by_k), "gain": gain})
     )

@@ -26,10 +26,20 @@ from steadyk.sources.workspace import checkpoint
 
 _CELL = ["place_a", "place_b", "label_a", "label_b"]
 
+# Most votes are unanimous, and those need no counting.
+_WINNING_VOTE = """
+IF(array_min(signature) = array_max(signature),
+   struct(0 AS against, signature[0] AS cluster_no),
+   array_min(transform(array_distinct(signature), vote ->
+     struct(size(array_remove(signature, vote)) AS against, vote AS cluster_no))))
+"""
+
 
 def signatures(points: DataFrame, centres: Centres, label: str = "cluster_no") -> DataFrame:
     """One row per ensemble and ``point_id``; the ``signature`` lists the centres' ``label``."""
-    arrays, (*by, member), dim = centres.arrays, centres.keys, centres.dim
+    arrays = centres.arrays
+    *by, member = centres.keys
+    dim = centres.dim
     if arrays is None:
         labels = centres.table.select(*centres.names, F.col(label).alias("label"))
         listed = F.sort_array(F.collect_list(F.struct(member, "label")))["label"]
@@ -46,7 +56,9 @@ def signatures(points: DataFrame, centres: Centres, label: str = "cluster_no") -
 
 def signature_counts(points: DataFrame, centres: Centres, label: str = "cluster_no") -> DataFrame:
     """The ``size`` and ``first_point_id`` of each ensemble's signatures."""
-    arrays, by, dim = centres.arrays, centres.keys[:-1], centres.dim
+    arrays = centres.arrays
+    by = centres.keys[:-1]
+    dim = centres.dim
 
     def count(batch: pa.RecordBatch) -> Iterator[list]:
         for slots in _nearest_slots(to_matrix(batch["features"], dim), arrays, by):
@@ -72,7 +84,8 @@ def signature_counts(points: DataFrame, centres: Centres, label: str = "cluster_
 
 def core_groups(points: DataFrame, centres: Centres) -> DataFrame:
     """The groups of points that no set of an ensemble separates, with their ``share`` of all."""
-    by, cores = centres.keys[:-1], checkpoint(signature_counts(points, centres))
+    by = centres.keys[:-1]
+    cores = checkpoint(signature_counts(points, centres))
     totals = cores.groupBy(*by).agg(F.sum("size").alias("_total"))
     return lookup(cores, totals, by).selectExpr("* EXCEPT (_total)", "size / _total AS share")
 
@@ -83,7 +96,9 @@ def all_pairs_consensus(points: DataFrame, centres: Centres) -> DataFrame:
     Summed over pairs, ``m`` counts the pairs joined by one set and ``m * m`` those joined by
     two. The counts are exact decimals, since they outgrow a bigint on large tables.
     """
-    by, own, pairs = centres.keys[:-1], F.expr("place_a = place_b"), wide_pair_count("n")
+    by = centres.keys[:-1]
+    own = F.expr("place_a = place_b")
+    pairs = wide_pair_count("n")
     sums = (
         _label_tables(signature_counts(points, centres), by)
         .groupBy(*by)
@@ -107,7 +122,8 @@ def point_stability(points: DataFrame, centres: Centres) -> DataFrame:
 
     That is the sum of ``m * m`` over the sum of ``m``: 1 if its mates never change.
     """
-    by, counts = centres.keys[:-1], checkpoint(signature_counts(points, centres))
+    by = centres.keys[:-1]
+    counts = checkpoint(signature_counts(points, centres))
     by_one = "sum(IF(place_a = place_b, n - 1, 0))"
     by_two = "sum(IF(place_a = place_b, 1, 2) * (n - 1))"
     per_signature = (
@@ -130,7 +146,8 @@ def approximate_distribution(
     thinned and reweighted without bias (threshold sampling; Duffield, Lund and Thorup, 2005),
     for a standard error below ``1 / sqrt(resolution)``.
     """
-    by, counts = centres.keys[:-1], checkpoint(signature_counts(points, centres))
+    by = centres.keys[:-1]
+    counts = checkpoint(signature_counts(points, centres))
     thresholds = counts.groupBy(*by).agg(
         F.expr(f"IF(count(*) > {resolution}, sum(size) DIV {resolution}, 1) AS threshold")
     )
@@ -160,12 +177,16 @@ def majority_vote(points: DataFrame, centres: Centres) -> DataFrame:
     aligned = assign_in_groups(voters, anchors, by, centres.dim).selectExpr(
         *centres.keys, "own AS cluster_no", "features AS centroid", "cluster_no AS vote"
     )
-    winner = """array_min(transform(array_distinct(signature), vote -> struct(
-        size(array_remove(signature, vote)) AS against, vote AS cluster_no)))"""
     return (
         signatures(points, Centres(aligned, centres.dim, centres.keys), "vote")
-        .selectExpr(*by, "point_id", "bigint(size(signature)) AS n", f"inline(array({winner}))")
-        .selectExpr(*by, "point_id", "cluster_no", "n - against AS votes", "votes / n AS vote_share")
+        .withColumn("winner", F.expr(_WINNING_VOTE))
+        .selectExpr(
+            *by,
+            "point_id",
+            "winner.cluster_no",
+            "bigint(size(signature) - winner.against) AS votes",
+            "votes / size(signature) AS vote_share",
+        )
     )
 
 
@@ -182,7 +203,7 @@ def cluster_transitions(points: DataFrame, centres: Centres) -> DataFrame:
         .selectExpr("*", "posexplode(signature) AS (place, low)")
         .withColumn("high", F.expr("get(signature, place + 1)"))
         .where("high.k = low.k + 1L")
-        .selectExpr(*by, "size", "low.k", "low.cluster_no from_cluster", "high.cluster_no to_cluster")
+        .selectExpr("*", "low.k", "low.cluster_no AS from_cluster", "high.cluster_no AS to_cluster")
         .groupBy(*source, "to_cluster")
         .agg(F.sum("size").alias("n_points"))
         .withColumn("share", F.col("n_points") / F.sum("n_points").over(Window.partitionBy(source)))
@@ -191,10 +212,9 @@ def cluster_transitions(points: DataFrame, centres: Centres) -> DataFrame:
 
 def _label_pairs(counts: DataFrame) -> DataFrame:
     """Each signature once for every two of its places, a place with itself included."""
-    return (
-        counts.selectExpr("*", "posexplode(signature) AS (place_b, label_b)")
-        .selectExpr("*", "posexplode(slice(signature, 1, place_b + 1)) AS (place_a, label_a)")
-    )
+    later = counts.selectExpr("*", "posexplode(signature) AS (place_b, label_b)")
+    up_to_it = "slice(signature, 1, place_b + 1)"
+    return later.selectExpr("*", f"posexplode({up_to_it}) AS (place_a, label_a)")
 
 
 def _label_tables(counts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -211,7 +231,8 @@ def _nearest_slots(
     points: np.ndarray, arrays: CentreArrays, by: Sequence[str]
 ) -> Iterator[np.ndarray]:
     """Per ensemble, the row in ``arrays`` of the nearest centre, by set and point."""
-    sets, bounds = arrays.sets(), group_bounds(arrays.names.take(arrays.bounds[:-1]), by)
+    sets = arrays.sets()
+    bounds = group_bounds(arrays.names.take(arrays.bounds[:-1]), by)
     search = Search(points)
     for first, end in zip(bounds, bounds[1:]):
         yield np.array([own.start + search.nearest(arrays.vectors[own]) for own in sets[first:end]])

@@ -38,7 +38,12 @@ from steadyk.operators.passes import PackedPoints, read_block
 from steadyk.sources.workspace import checkpoint
 
 _RUN_FIELDS = "k int, attempt int, n_passes int, converged boolean, cluster_no int"
-_CENTRE_FIELDS = {"centroid": "array<double>", "n_points": "bigint", "size": "bigint", "sse": "double"}
+_CENTRE_FIELDS = {
+    "centroid": "array<double>",
+    "n_points": "bigint",
+    "size": "bigint",
+    "sse": "double",
+}
 _LABEL_FIELDS = {"point_id": "bigint", "dist2": "double"}
 
 # Attempts whose scores differ by less than this are tied, and the earlier one is kept.
@@ -91,7 +96,7 @@ def fit_groups(
     starts: Starts = Starts(),
     converge_dist: Column | None = None,
     labels: bool = True,
-    sizes: DataFrame | None = None,
+    sizes: DataFrame | int | None = None,
 ) -> GroupFits:
     """Cluster each group of points for each K.
 
@@ -101,8 +106,8 @@ def fit_groups(
         ks: the Ks for all groups, or an array column with each group's own.
         converge_dist: each group's own limit, in place of the rule's.
         labels: whether to label the points as well as deliver the centres.
-        sizes: the keys and an upper bound ``count`` on each group's points, where that is
-            cheaper to compute than ``points`` itself.
+        sizes: upper bounds on the groups' points as ``split_by_size`` takes them, where those
+            are cheaper to come by than ``points`` itself.
     """
     converge_dist = F.lit(rule.converge_dist) if converge_dist is None else converge_dist
     rows = points.select(
@@ -130,10 +135,12 @@ class _Result(NamedTuple):
     kept: np.ndarray
 
     def centre_rows(self) -> list:
-        slots, totals = np.flatnonzero(self.kept[owners(self.fit.runs.bounds)]), self.fit.totals
+        slots = np.flatnonzero(self.kept[owners(self.fit.runs.bounds)])
+        totals = self.fit.totals
         measures = [totals.n_points[slots], totals.size[slots], totals.sse[slots]]
         absent = [pa.nulls(len(slots))] * len(_LABEL_FIELDS)
-        return [*self._describe(slots), to_vectors(self.fit.runs.centres[slots]), *measures, *absent]
+        centroids = to_vectors(self.fit.runs.centres[slots])
+        return [*self._describe(slots), centroids, *measures, *absent]
 
     def label_rows(self, block: Block, point_ids: np.ndarray) -> Iterator[list]:
         for rows, _, slots, found, dist2 in label_block(block, self.fit.runs, self.kept):
@@ -175,13 +182,16 @@ class _Job:
         block = self._block(batch)
         heads = batch.take(block.bounds[:-1])
         distinct, bounds = _distinct_vectors(block)
-        n_distinct, attempts = np.diff(bounds), self.starts.attempts
+        n_distinct = np.diff(bounds)
+        attempts = self.starts.attempts
 
         group = heads["ks"].value_parent_indices().to_numpy().repeat(attempts)
         k = heads["ks"].flatten().to_numpy().repeat(attempts)
         attempt = np.arange(len(k)) % attempts
         made = self.starts.wrap | ((attempt + 1) * k <= n_distinct[group])
-        group, k, attempt = group[made], k[made], attempt[made]
+        group = group[made]
+        k = k[made]
+        attempt = attempt[made]
 
         listed = bounds[group].repeat(k) + spans(attempt * k, k) % n_distinct[group].repeat(k)
         runs = Runs(block.points[distinct[listed]], bounds_from_counts(k), group)

@@ -11,33 +11,31 @@ matches at once follows Dhulipala, Lee, Lacki and Mirrokni (2023).
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steadyk import limits
 from steadyk.functions.batches import bounds_from_keys, owners, sum_by
 from steadyk.functions.pair_counts import DIAGONAL, Cells, TileBatch
 from steadyk.operators.components import follow_ends, number_nodes
-from steadyk.operators.pairs import (
-    CELL_FIELDS,
-    LargeGroups,
-    Reduced,
-    Reducer,
-    list_cells,
-    split_by_work,
-)
+from steadyk.operators.pairs import LargeGroups, Reduced, Reducer, split_by_work
 from steadyk.operators.partitioning import (
     lookup,
+    map_batches,
     map_groups,
+    number_rows,
     schema_of,
     split_by_size,
+    total_before,
     with_offsets,
 )
-from steadyk.sources.workspace import checkpoint
+from steadyk.sources.workspace import checkpoint, write_scratch
 
+_LINK_FIELDS = "a bigint, b bigint, size_a bigint, size_b bigint, together bigint, cosampled bigint"
 _TREE_FIELDS = (
     "point_id bigint, parent_id bigint, level int, size bigint, root_id bigint, offset bigint"
 )
@@ -57,31 +55,58 @@ def consensus_hierarchy(labels: DataFrame, keys: Sequence[str], levels: int = 20
     """
 
     def grow(tiles: TileBatch) -> Reduced:
-        ids, none = tiles.points["point_id"].to_numpy(), Cells(*np.empty((4, 0), dtype=np.int64))
-        cells = Cells(*map(np.concatenate, zip(none, *tiles.cells())))
+        ids = tiles.points["point_id"].to_numpy()
+        no_cells = Cells(*np.empty((4, 0), dtype=np.int64))
+        cells = Cells(*map(np.concatenate, zip(no_cells, *tiles.cells())))
         yield np.arange(len(ids)), _merge_in_task(ids, np.ones_like(ids), cells, levels)
 
-    (small, large), order = split_by_work(labels, keys), ["root_id", "offset"]
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint") - 1
-    trees = Reducer(grow, _TREE_FIELDS).on_small(small, keys).withColumn("position", position)
+    small, large = split_by_work(labels, keys)
+    order = ["root_id", "offset", "point_id"]
+    trees = Reducer(grow, _TREE_FIELDS).on_small(small, keys)
+    trees = trees.withColumn("position", total_before(F.lit(1), keys, order))
     if large is not None:
-        groups = LargeGroups(large, keys, merge_twins=False)
-        links = Reducer(_list_links, CELL_FIELDS).on_large(groups).selectExpr(
-            *keys, "point_i a", "point_j b", "1L size_a", "1L size_b", "together", "cosampled"
-        )
-        merged = checkpoint(_merge(checkpoint(links), keys, levels))
-        trees = trees.unionByName(with_offsets(merged, keys, order, F.lit(1), "position"))
+        large_trees = checkpoint(_grow_across_tasks(large, keys, levels))
+        trees = trees.unionByName(with_offsets(large_trees, keys, order, F.lit(1), "position"))
     return trees.selectExpr(
         *keys, "point_id", "position", "parent_id", f"level / {levels} AS merge_consensus", "size"
     )
 
 
+def cut_hierarchy(tree: DataFrame, keys: Sequence[str], min_consensus: float) -> DataFrame:
+    """Give each point the ``cluster_no`` of its block among those that reach ``min_consensus``.
+
+    Blocks are numbered from 0 in heat map order.
+    """
+    opens_block = F.expr(f"int(merge_consensus IS NULL OR merge_consensus < {min_consensus}d)")
+    numbered = number_rows(checkpoint(tree), keys, ["position"], "_opened", step=opens_block)
+    cluster_no = (F.col("_opened") + opens_block - 1).cast("int").alias("cluster_no")
+    return numbered.select(*keys, "point_id", cluster_no)
+
+
+def _grow_across_tasks(labels: DataFrame, keys: Sequence[str], levels: int) -> DataFrame:
+    """The trees of large groups. Twins never part, so they begin as one cluster."""
+    groups = LargeGroups(labels, keys, merge_twins=True)
+    tree = _merge(Reducer(_list_links, _LINK_FIELDS).on_large(groups), keys, levels)
+    by_stand_in = tree.withColumnRenamed("point_id", "stand_in")
+    return lookup(groups.twins(), by_stand_in, [*keys, "stand_in"]).selectExpr(
+        *keys,
+        "point_id",
+        "IF(point_id = stand_in, parent_id, stand_in) AS parent_id",
+        f"IF(point_id = stand_in, level, {levels}) AS level",
+        "IF(point_id = stand_in, size, 1) AS size",
+        "root_id",
+        "offset",
+    )
+
+
 def _list_links(tiles: TileBatch) -> Reduced:
     """Every cell, and a link from each point to itself, so that a point without pairs is kept."""
+    ids = tiles.points["point_id"].to_numpy()
+    size = tiles.points["weight"].to_numpy()
     own = np.flatnonzero(tiles.points["side"].to_numpy() == DIAGONAL)
-    ids, zeros = tiles.points["point_id"].take(own), np.zeros_like(own)
-    yield own, [ids, ids, zeros, zeros]
-    yield from list_cells(tiles)
+    for i, j, together, cosampled in chain([Cells(own, own, 0, 0)], tiles.cells()):
+        n_pairs = size[i] * size[j]
+        yield i, [ids[i], ids[j], size[i], size[j], n_pairs * together, n_pairs * cosampled]
 
 
 def _merge_in_task(ids: np.ndarray, size: np.ndarray, cells: Cells, levels: int) -> list:
@@ -92,7 +117,8 @@ def _merge_in_task(ids: np.ndarray, size: np.ndarray, cells: Cells, levels: int)
     a, b, together, cosampled = cells
     while len(a):
         match, consensus = _best_matches(ids, a, b, together / cosampled)
-        level, keeper = np.floor(consensus * levels + _NUDGE), np.minimum(match, match[match])
+        level = np.floor(consensus * levels + _NUDGE)
+        keeper = np.minimum(match, match[match])
         mutual = match[match] == own
         moved = np.flatnonzero(mutual[match] & (level == level[match]) & (keeper != own))
         moved = moved[np.lexsort((-consensus[moved], keeper[moved]))]
@@ -100,7 +126,8 @@ def _merge_in_task(ids: np.ndarray, size: np.ndarray, cells: Cells, levels: int)
         queues = bounds_from_keys(len(moved), [keeper[moved]])
         ahead = np.cumsum(size[moved]) - size[moved]
         offset[moved] = size[keeper[moved]] + ahead - ahead[queues[owners(queues)]]
-        parent[moved], merge_level[moved] = keeper[moved], level[moved]
+        parent[moved] = keeper[moved]
+        merge_level[moved] = level[moved]
         np.add.at(size, keeper[moved], size[moved])
 
         a, b = parent[a], parent[b]
@@ -111,7 +138,8 @@ def _merge_in_task(ids: np.ndarray, size: np.ndarray, cells: Cells, levels: int)
 
     root = parent
     while (root != root[root]).any():
-        offset, root = offset + offset[root], root[root]
+        offset = offset + offset[root]
+        root = root[root]
     merged = [pa.array(column, mask=parent == own) for column in (ids[parent], merge_level)]
     return [ids, *merged, size, ids[root], offset]
 
@@ -127,11 +155,15 @@ def _best_matches(
     best = np.full(len(ids), -1.0)
     np.maximum.at(best, a, consensus)
     np.maximum.at(best, b, consensus)
-    for_a, for_b = consensus == best[a], consensus == best[b]
-    node, other = np.append(a[for_a], b[for_b]), np.append(b[for_a], a[for_b])
-    gap, least = ids[node] ^ ids[other], np.full(len(ids), np.iinfo(np.int64).max)
+    for_a = consensus == best[a]
+    for_b = consensus == best[b]
+    node = np.append(a[for_a], b[for_b])
+    other = np.append(b[for_a], a[for_b])
+    gap = ids[node] ^ ids[other]
+    least = np.full(len(ids), np.iinfo(np.int64).max)
     np.minimum.at(least, node, gap)
-    match, chosen = np.arange(len(ids)), gap == least[node]
+    match = np.arange(len(ids))
+    chosen = gap == least[node]
     match[node[chosen]] = other[chosen]
     return match, best
 
@@ -143,12 +175,10 @@ def _merge(links: DataFrame, keys: Sequence[str], levels: int) -> DataFrame:
     """
 
     def finish(batch: pa.RecordBatch) -> Iterator[list]:
-        ids, occurrences, a, b = number_nodes(batch, keys)
-        size = np.append(batch["size_a"].to_numpy(), batch["size_b"].to_numpy())[occurrences]
-        columns = (a, b, batch["together"].to_numpy(), batch["cosampled"].to_numpy())
-        tree = _merge_in_task(ids, size, Cells(*(column[a != b] for column in columns)), levels)
-        yield [*batch.select(keys).take(occurrences % len(batch)).columns, *tree]
+        groups, ids, size, cells = _read_links(batch, keys)
+        yield [*groups.columns, *_merge_in_task(ids, size, cells, levels)]
 
+    links = write_scratch(links, "links")
     small, large = split_by_size(links, keys, limits.TASK_ROWS.of(links))
     trees = map_groups(small, keys, [], finish, schema_of(links, keys, _TREE_FIELDS))
     if large is None:
@@ -162,7 +192,7 @@ def _merge(links: DataFrame, keys: Sequence[str], levels: int) -> DataFrame:
         .groupBy(*keys, "a", "b", "size_a", "size_b")
         .agg(F.sum("together").alias("together"), F.sum("cosampled").alias("cosampled"))
     )
-    above = _merge(checkpoint(merged), keys, levels).selectExpr(
+    above = _merge(merged, keys, levels).selectExpr(
         *keys, "point_id AS keeper", "struct(parent_id, level, size, root_id, offset) AS above"
     )
     below = lookup(moves, above, [*keys, "keeper"], "left").selectExpr(
@@ -177,14 +207,28 @@ def _merge(links: DataFrame, keys: Sequence[str], levels: int) -> DataFrame:
     return trees.unionByName(below)
 
 
+def _read_links(
+    batch: pa.RecordBatch, keys: Sequence[str]
+) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray, Cells]:
+    """The keys, ids and sizes of the clusters in a batch of links, and the links between them."""
+    ids, occurrences, a, b = number_nodes(batch, keys)
+    size = np.append(batch["size_a"].to_numpy(), batch["size_b"].to_numpy())[occurrences]
+    columns = (a, b, batch["together"].to_numpy(), batch["cosampled"].to_numpy())
+    groups = batch.select(keys).take(occurrences % len(batch))
+    return groups, ids, size, Cells(*(column[a != b] for column in columns))
+
+
 def _one_step(links: DataFrame, keys: Sequence[str], levels: int) -> DataFrame:
     """Give each cluster its ``keeper``, which may be itself, and its ``offset`` within that."""
+
+    def nominate(batch: pa.RecordBatch) -> Iterator[list]:
+        groups, ids, size, (a, b, together, cosampled) = _read_links(batch, keys)
+        match, consensus = _best_matches(ids, a, b, together / cosampled)
+        yield [*groups.columns, ids, size, ids[match], consensus]
+
+    fields = "node bigint, size bigint, match bigint, consensus double"
     best = checkpoint(
-        links.selectExpr(
-            *keys,
-            "IF(a = b, -1, together / cosampled) AS consensus",
-            "stack(2, a, b, size_a, b, a, size_b) AS (node, match, size)",
-        )
+        map_batches(links, nominate, schema_of(links, keys, fields))
         .groupBy(*keys, "node", "size")
         .agg(F.expr("min(struct(-consensus AS rank, node ^ match AS gap, match)) AS best"))
         .selectExpr(

@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from steadyk.functions.batches import owners, to_batch, to_matrix, to_vectors
 from steadyk.functions.lloyd import Block, Runs, StopRule, iterate
 from steadyk.operators.centres import Centres, centre_shift, move_centres
-from steadyk.operators.partitioning import lookup, union_all
+from steadyk.operators.partitioning import lookup, spread, union_all
 from steadyk.operators.passes import PackedPoints, cluster_totals
 from steadyk.sources.workspace import checkpoint
 
+# With more centres than this, a pass costs enough per point to be worth using every core for.
+_MANY_CENTRES = 32
+
 
 def fit_centres(points: DataFrame, starts: Centres, rule: StopRule) -> DataFrame:
     """Fit every set of ``starts`` to all points.
@@ -28,7 +31,10 @@ def fit_centres(points: DataFrame, starts: Centres, rule: StopRule) -> DataFrame
     """
     if starts.arrays is None:
         return _fit_as_tables(points, starts, rule)
-    with PackedPoints(points.select("features"), starts.dim) as packed:
+    vectors = points.select("features")
+    if len(starts.arrays.vectors) > _MANY_CENTRES:
+        vectors = spread(vectors)
+    with PackedPoints(vectors, starts.dim) as packed:
         return _fit_packed(packed, starts, rule)
 
 
@@ -87,7 +93,8 @@ def _fit_packed(packed: PackedPoints, starts: Centres, rule: StopRule) -> DataFr
 def _fit_as_tables(points: DataFrame, starts: Centres, rule: StopRule) -> DataFrame:
     """The same fit for centres too many to collect; empty ones stay even if the rule settles."""
     dim, keys = starts.dim, [*starts.keys, "_set"]
-    moving, finished = starts.table.select(*starts.names, "centroid", F.lit(0).alias("_set")), []
+    moving = starts.table.select(*starts.names, "centroid", F.lit(0).alias("_set"))
+    finished = []
     for n_passes in range(1, rule.max_passes + 1):
         totals = cluster_totals(points, Centres(moving, dim, keys))
         moved = checkpoint(move_centres(moving, totals, keys, dim))
@@ -114,7 +121,8 @@ def _random_vectors(packed: PackedPoints, dim: int, k: int, seed: int) -> np.nda
     multipliers = np.random.default_rng(seed % 2**64).integers(2**64, size=dim, dtype=np.uint64) | 1
 
     def lowest(blocks: Iterator[Block]) -> Iterator[list]:
-        tickets, vectors = np.empty(0, np.int64), np.empty((0, dim))
+        tickets = np.empty(0, np.int64)
+        vectors = np.empty((0, dim))
         for block in blocks:
             mixed = (block.points + 0.0).view(np.uint64) + multipliers
             for _ in range(3):
@@ -122,7 +130,8 @@ def _random_vectors(packed: PackedPoints, dim: int, k: int, seed: int) -> np.nda
             drawn = mixed.sum(axis=1).view(np.int64)
             better = drawn <= (tickets[-1] if len(tickets) == k else drawn.max())
             tickets, first = np.unique(np.append(tickets, drawn[better]), return_index=True)
-            tickets, vectors = tickets[:k], np.vstack([vectors, block.points[better]])[first[:k]]
+            tickets = tickets[:k]
+            vectors = np.vstack([vectors, block.points[better]])[first[:k]]
         yield [tickets, to_vectors(vectors)]
 
     leaders = packed.map(lowest, "ticket bigint, features array<double>").dropDuplicates(["ticket"])

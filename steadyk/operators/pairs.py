@@ -30,7 +30,7 @@ from steadyk.operators.partitioning import (
     split_by_size,
     with_offsets,
 )
-from steadyk.sources.workspace import checkpoint
+from steadyk.sources.workspace import write_scratch
 
 CELL_FIELDS = "point_i bigint, point_j bigint, together bigint, cosampled bigint"
 
@@ -93,13 +93,11 @@ class LargeGroups:
     def __init__(
         self, labels: DataFrame, keys: Sequence[str], merge_twins: bool, carry: Sequence[str] = ()
     ):
-        self.keys, self._carry = list(keys), list(carry)
-        history = F.sort_array(F.collect_set(F.struct("run", "cluster_no", "counted")))
-        self._points = self._stand_ins = checkpoint(
-            _standard(labels, keys, carry)
-            .groupBy(*keys, "point_id", "weight", *carry)
-            .agg(history.alias("history"))
-        )
+        self.keys = list(keys)
+        self._carry = list(carry)
+        history = F.expr("sort_array(collect_set(struct(run, cluster_no, counted))) AS history")
+        points = _standard(labels, keys, carry).groupBy(*keys, "point_id", "weight", *carry)
+        self._points = self._stand_ins = write_scratch(points.agg(history), "histories")
         if merge_twins:
             self._stand_ins = self._points.groupBy(*keys, "history", *carry).agg(
                 F.min("point_id").alias("point_id"), F.sum("weight").alias("weight")
@@ -166,8 +164,10 @@ def pair_histogram(labels: DataFrame, keys: Sequence[str], min_cosampled: int =
 
 
 def _count_cells(tiles: TileBatch) -> Reduced:
-    weight, zeros = tiles.points["weight"].to_numpy(), np.zeros_like(tiles.tile_starts)
-    parts, weighted = [(np.arange(len(zeros)), zeros, zeros, zeros)], (weight != 1).any()
+    weight = tiles.points["weight"].to_numpy()
+    zeros = np.zeros_like(tiles.tile_starts)
+    parts = [(np.arange(len(zeros)), zeros, zeros, zeros)]
+    weighted = (weight != 1).any()
     for i, j, together, cosampled in tiles.cells():
         n_pairs = weight[i]
         if weighted:

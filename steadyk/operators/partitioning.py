@@ -95,41 +95,49 @@ def lookup(
 
 
 def split_by_size(
-    rows: DataFrame, keys: Sequence[str], limit: int, sizes: DataFrame | None = None
+    rows: DataFrame, keys: Sequence[str], limit: int, sizes: DataFrame | int | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """Separate the groups that fit one task from the rest, which is None if there are none.
 
-    ``sizes`` holds the keys and a ``count`` to compare with ``limit`` in place of the row count.
+    ``sizes`` takes the place of counting the rows. It is a table of the keys and a ``count``, or
+    one number for all groups.
     """
+    if isinstance(sizes, int):
+        return (rows, None) if sizes <= limit else (rows.limit(0), rows)
     sizes = rows.groupBy(*keys).count() if sizes is None else sizes
     large = sizes.where(F.col("count") > limit).select(*keys)
-    most = limits.BROADCAST_ROWS.of(rows)
-    found = large.limit(most + 1).toArrow()
-    if len(found) == 0:
+    listed = limits.bounded_broadcast(large)
+    if listed is not None and listed.isEmpty():
         return rows, None
-    if len(found) <= most:
-        large = F.broadcast(rows.sparkSession.createDataFrame(found))
-    else:
-        large = checkpoint(large)
+    large = checkpoint(large) if listed is None else listed
     return lookup(rows, large, keys, "left_anti"), lookup(rows, large, keys, "left_semi")
 
 
+def restrict(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``wanted``; they are not shuffled if those keys are few."""
+    wanted = wanted.select(*keys).distinct()
+    listed = limits.bounded_broadcast(wanted)
+    return lookup(rows, checkpoint(wanted) if listed is None else listed, keys, "left_semi")
+
+
+def total_before(amount: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
+    """The total ``amount`` of the earlier rows in a group of bounded size."""
+    frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum(amount).over(frame) - amount
+
+
 def with_offsets(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], amount: Column, name: str
 ) -> DataFrame:
-    """Add the total ``amount`` of the rows before each row of its group, however large the group.
+    """Add ``total_before`` as the column ``name``, however large the groups are.
 
     Groups are cut into ranges of even size. One window runs inside each range, and another over
     the totals of a group's ranges.
     """
-
-    def total_before(value: Column, partition: Sequence[str], by: Sequence[str]) -> Column:
-        frame = Window.partitionBy(*partition).orderBy(*by)
-        return F.sum(value).over(frame.rowsBetween(Window.unboundedPreceding, 0)) - value
-
     # Range boundaries come from a sample, so they are frozen before being read twice.
     ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    ranged, in_range = checkpoint(ranged), [*keys, "_range"]
+    ranged = checkpoint(ranged)
+    in_range = [*keys, "_range"]
     starts = (
         ranged.groupBy(*in_range)
         .agg(F.sum(amount).alias("_start"))
@@ -148,11 +156,15 @@ def number_rows(
     order: Sequence[str],
     name: str,
     sizes: DataFrame | None = None,
+    step: Column | None = None,
 ) -> DataFrame:
-    """Number each group's rows from 0, without sending a large group through one task."""
+    """Number each group's rows from 0, without sending a large group through one task.
+
+    After each row the number rises by its ``step``, which is 1 by default.
+    """
+    step = F.lit(1) if step is None else step
     small, large = split_by_size(rows, keys, limits.TASK_ROWS.of(rows), sizes)
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint") - 1
-    numbered = small.withColumn(name, place)
+    numbered = small.withColumn(name, total_before(step, keys, order))
     if large is None:
         return numbered
-    return numbered.unionByName(with_offsets(large, keys, order, F.lit(1), name))
+    return numbered.unionByName(with_offsets(large, keys, order, step, name))

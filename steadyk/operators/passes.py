@@ -28,7 +28,9 @@ def cluster_totals(points: DataFrame, centres: Centres) -> DataFrame:
 
     ``sse`` sums their squared distances to the given centre, not to their mean.
     """
-    arrays, names, dim = centres.arrays, centres.names, centres.dim
+    arrays = centres.arrays
+    names = centres.names
+    dim = centres.dim
     if arrays is None:
         labelled = assign_nearest(points, centres, ["features"])
         partial = labelled.selectExpr(*names, "1L AS size", "dist2 AS sse", "features AS sums")
@@ -80,7 +82,8 @@ class PackedPoints:
             yield [pa.array([None if p is None else p.tobytes()], pa.binary()) for p in parts]
 
         schema = "points binary, groups binary, bounds binary, weights binary"
-        self._dim, self._blocks = dim, map_batches(points, pack, schema)
+        self._dim = dim
+        self._blocks = map_batches(points, pack, schema)
 
     def __enter__(self) -> "PackedPoints":
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)

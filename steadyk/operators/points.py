@@ -10,6 +10,8 @@ from steadyk.functions.scores import pair_count
 from steadyk.functions.vectors import elementwise, fault, is_usable
 from steadyk.operators.partitioning import lookup
 
+_PROFILE = {"min_coord": "min", "max_coord": "max", "mean_coord": "avg", "std_coord": "stddev_pop"}
+
 
 def usable(points: DataFrame, dim: int) -> DataFrame:
     """The points with exactly ``dim`` finite coordinates, in double precision."""
@@ -33,13 +35,11 @@ def dataset_size(points: DataFrame, dim: int) -> DataFrame:
 
 def coordinate_profile(points: DataFrame, dim: int) -> DataFrame:
     """The range, mean and population standard deviation of each coordinate of usable points."""
-    statistics = {"min_coord": "min", "max_coord": "max", "mean_coord": "avg"}
-    statistics["std_coord"] = "stddev_pop"
-    vectors = (elementwise(how, "features", dim).alias(name) for name, how in statistics.items())
+    vectors = (elementwise(how, "features", dim).alias(name) for name, how in _PROFILE.items())
     return (
         points.agg(F.count("*").alias("n_points"), *vectors)
         .where("n_points > 0")
-        .select("n_points", F.posexplode(F.arrays_zip(*statistics)).alias("dim", "values"))
+        .select("n_points", F.posexplode(F.arrays_zip(*_PROFILE)).alias("dim", "values"))
         .select("dim", "n_points", "values.*")
     )
 
@@ -52,7 +52,11 @@ def repeated_vectors(points: DataFrame, dim: int, source: str) -> DataFrame:
     spelled, value = _by_value(points.select("point_id", source, "features"), dim)
     return (
         spelled.groupBy(*value, source)
-        .agg(F.min("point_id").alias("low"), F.max("point_id").alias("high"), F.count("*").alias("n"))
+        .agg(
+            F.min("point_id").alias("low"),
+            F.max("point_id").alias("high"),
+            F.count("*").alias("n"),
+        )
         .groupBy(*value)
         .agg(
             F.min("low").alias("first_point_id"),
@@ -67,7 +71,8 @@ def repeated_vectors(points: DataFrame, dim: int, source: str) -> DataFrame:
 
 def vector_minus(left: DataFrame, right: DataFrame, dim: int) -> DataFrame:
     """The rows of ``left`` whose vector equals none in ``right``; copies stay or go together."""
-    (left, value), (right, _) = _by_value(left, dim), _by_value(right, dim)
+    left, value = _by_value(left, dim)
+    right, _ = _by_value(right, dim)
     return lookup(left, right.select(value).distinct(), value, "left_anti").drop(*value)
 
 

@@ -90,7 +90,8 @@ def silhouette(points: DataFrame, centres: Centres) -> DataFrame:
         "* EXCEPT (mean, scatter)", "array_append(mean, sqrt(scatter / size)) AS lifted"
     )
     if centres.arrays is None:
-        partial = _silhouettes_by_join(points, Centres(checkpoint(moments), centres.dim, centres.keys))
+        moments = checkpoint(moments)
+        partial = _silhouettes_by_join(points, Centres(moments, centres.dim, centres.keys))
     else:
         partial = _silhouettes_in_tasks(points, Centres(moments, centres.dim, centres.keys))
     return partial.groupBy(*centres.names, "size").agg(
@@ -99,18 +100,24 @@ def silhouette(points: DataFrame, centres: Centres) -> DataFrame:
 
 
 def _silhouettes_in_tasks(points: DataFrame, clusters: Centres) -> DataFrame:
-    arrays, names, dim = clusters.arrays, [*clusters.names, "size"], clusters.dim
+    arrays = clusters.arrays
+    names = [*clusters.names, "size"]
+    dim = clusters.dim
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        lifted, sizes = to_matrix(arrays.names["lifted"], dim + 1), arrays.names["size"].to_numpy()
-        others_only, totals = sizes / np.maximum(sizes - 1, 1), np.zeros(len(sizes))
+        lifted = to_matrix(arrays.names["lifted"], dim + 1)
+        sizes = arrays.names["size"].to_numpy()
+        others_only = sizes / np.maximum(sizes - 1, 1)
+        totals = np.zeros(len(sizes))
         for batch in batches:
             plain = Search(to_matrix(batch["features"], dim))
             padded = Search(np.pad(plain.points, [(0, 0), (0, 1)]))
             for own in (own for own in arrays.sets() if own.stop - own.start > 1):
-                means, home = lifted[own], plain.nearest(arrays.vectors[own])
+                means = lifted[own]
+                home = plain.nearest(arrays.vectors[own])
                 a = squared_distances(padded.points, means.take(home, axis=0))
-                a, b = a * others_only[own][home], padded.label(means, skip=home)[1]
+                a = a * others_only[own][home]
+                b = padded.label(means, skip=home)[1]
                 scores = np.divide(b - a, np.maximum(a, b), out=np.zeros(len(a)), where=a != b)
                 totals[own] += np.bincount(home, scores, len(means))
         yield [*arrays.names.select(names).columns, np.where(sizes > 1, totals, 0.0)]
@@ -120,7 +127,9 @@ def _silhouettes_in_tasks(points: DataFrame, clusters: Centres) -> DataFrame:
 
 
 def _silhouettes_by_join(points: DataFrame, clusters: Centres) -> DataFrame:
-    keys, names, dim = clusters.keys, clusters.names, clusters.dim + 1
+    keys = clusters.keys
+    names = clusters.names
+    dim = clusters.dim + 1
     points = points.select("point_id", "features", F.array_append("features", 0.0).alias("padded"))
     means = Centres(clusters.table.selectExpr(*names, "lifted AS centroid"), dim, keys)
     closest = assign_nearest(

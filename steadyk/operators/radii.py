@@ -2,12 +2,12 @@
 
 A summary keeps a fixed number of evenly spaced ranks of some distances, each weighing as many as
 it stands for. Tasks summarise the points that they label, and summaries are merged in two steps
-so that no task receives those of all others. Each of the three steps moves a rank by at most
+so that no task receives those of all others. Each of the two thinnings moves a rank by at most
 ``1 / accuracy`` of the cluster. This spares sending one row per point and set back to the JVM
 for ``percentile_approx``, which takes several times as long as the labelling itself.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
 
 import numpy as np
@@ -34,28 +34,26 @@ def approximate_radii(
     points: DataFrame, centres: Centres, percents: Sequence[int], accuracy: int = 1000
 ) -> DataFrame:
     """Each cluster's exact ``size`` and the ``radius`` that holds about ``pct`` percent of it."""
-    arrays, names, dim = centres.arrays, centres.names, centres.dim
+    arrays = centres.arrays
+    names = centres.names
+    dim = centres.dim
     if arrays is None:
         return _radii_of_rows(assign_nearest(points, centres, []), names, percents, accuracy)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         searches = (Search(to_matrix(batch["features"], dim)) for batch in batches)
         while held := list(islice(searches, _BATCHES_PER_SUMMARY)):
-            summaries = []
             for own in arrays.sets():
-                found, dist2 = map(np.concatenate, zip(*(s.label(arrays.vectors[own]) for s in held)))
-                sizes = np.bincount(found)
-                by_cluster = dist2[found.astype(np.min_scalar_type(len(sizes))).argsort(stable=True)]
-                for slot, values in enumerate(np.split(by_cluster, sizes.cumsum()), own.start):
-                    if len(values):
-                        ranks = np.arange(1, len(values) + 1)
-                        summaries.append((slot, *_thin(np.sort(values), ranks, accuracy)))
-            if summaries:
-                yield _as_columns(summaries)
+                clusters = _distances_by_cluster(held, arrays.vectors[own])
+                yield _as_columns(
+                    (slot, *_thin(np.sort(dist2), np.arange(len(dist2)) + 1, accuracy))
+                    for slot, dist2 in enumerate(clusters, own.start)
+                    if len(dist2)
+                )
 
     def merge(batch: pa.RecordBatch) -> Iterator[list]:
         merged = _pooled(batch, ["slot", "lane"])
-        yield _as_columns([(slot, *_thin(*pool, accuracy)) for slot, *pool in merged])
+        yield _as_columns((slot, *_thin(values, ranks, accuracy)) for slot, values, ranks in merged)
 
     def read_off(batch: pa.RecordBatch) -> Iterator[list]:
         for slot, values, ranks in _pooled(batch, ["slot"]):
@@ -64,12 +62,19 @@ def approximate_radii(
             yield [*named.columns, np.array(percents), np.full(len(percents), ranks[-1]), radii]
 
     summaries = map_partitions(points.select("features"), summarise, _SUMMARY_FIELDS)
-    summaries = summaries.withColumn("lane", F.pmod(F.hash("values", "weights"), F.lit(_LANES)))
+    summaries = summaries.withColumn("lane", F.spark_partition_id() % _LANES)
     merged = map_groups(summaries, ["slot", "lane"], [], merge, _SUMMARY_FIELDS)
     schema = schema_of(centres.table, names, "pct int, size bigint, radius double")
     return map_groups(merged, ["slot"], [], read_off, schema)
 
 
+def _distances_by_cluster(searches: list[Search], centres: np.ndarray) -> list[np.ndarray]:
+    found, dist2 = map(np.concatenate, zip(*(search.label(centres) for search in searches)))
+    # Narrow integers are sorted by counting, in linear time.
+    order = found.astype(np.min_scalar_type(len(centres))).argsort(stable=True)
+    return np.split(dist2[order], np.bincount(found).cumsum())
+
+
 def _thin(values: np.ndarray, ranks: np.ndarray, accuracy: int) -> tuple[np.ndarray, np.ndarray]:
     """Summarise ascending values, given how many distances are at or below each."""
     wanted = np.arange(1, accuracy + 1) * ranks[-1]
@@ -86,7 +91,7 @@ def _pooled(batch: pa.RecordBatch, keys: list[str]) -> Iterator[tuple[int, np.nd
         yield group["slot"][0].as_py(), values[order], weights[order].cumsum()
 
 
-def _as_columns(summaries: list[tuple[int, np.ndarray, np.ndarray]]) -> list:
+def _as_columns(summaries: Iterable[tuple[int, np.ndarray, np.ndarray]]) -> list:
     slots, *lists = zip(*summaries)
     offsets = bounds_from_counts([len(values) for values in lists[0]]).astype(np.int32)
     return [np.array(slots), *(pa.ListArray.from_arrays(offsets, np.concatenate(x)) for x in lists)]

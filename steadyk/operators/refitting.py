@@ -73,13 +73,16 @@ def _refit(cases: DataFrame, sizes: DataFrame, run: list[str], dim: int) -> Data
 
 
 def _refit_in_task(batch: pa.RecordBatch, run: list[str], dim: int) -> Iterator[list]:
-    points, group = to_matrix(batch["features"], dim), owners(group_bounds(batch, run))
-    ids, cluster = batch["point_id"].to_numpy(), batch["cluster_no"].fill_null(0).to_numpy()
+    points = to_matrix(batch["features"], dim)
+    group = owners(group_bounds(batch, run))
+    ids = batch["point_id"].to_numpy()
+    cluster = batch["cluster_no"].fill_null(0).to_numpy()
     unlabelled = batch["cluster_no"].is_null().to_numpy(zero_copy_only=False)
 
     order = np.lexsort((unlabelled, ids, group))
     distinct = order[bounds_from_keys(len(order), [group, ids[order]])[:-1]]
-    own, unseen = distinct[~unlabelled[distinct]], distinct[unlabelled[distinct]]
+    own = distinct[~unlabelled[distinct]]
+    unseen = distinct[unlabelled[distinct]]
     own = own[np.lexsort((cluster[own], group[own]))]
 
     clusters = bounds_from_keys(len(own), [group[own], cluster[own]])
@@ -97,7 +100,8 @@ def _refit_by_joins(cases: DataFrame, run: list[str], dim: int) -> DataFrame:
         F.max("cluster_no").alias("cluster_no"),
         elementwise("first", "features", dim).alias("features"),
     )
-    cases, own = cases.withColumn("own", F.isnotnull("cluster_no")), F.col("own")
+    cases = cases.withColumn("own", F.isnotnull("cluster_no"))
+    own = F.col("own")
     means = cluster_means(cases.where(own), run, dim)
     labelled = assign_in_groups(cases.drop("cluster_no"), means, run, dim)
     measures = (

@@ -16,7 +16,7 @@ from steadyk.operators.runs import with_previous_run
 
 
 def drawn_points(draws: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per resample and point: its draws as ``weight``, and the first of them as ``turn``."""
+    """One row per resample and point: its draws as ``weight``, and the first as ``turn``."""
     return draws.groupBy(*keys, "h", "point_id").agg(
         F.countDistinct("draw_no").alias("weight"), F.min("draw_no").alias("turn")
     )
@@ -108,7 +108,8 @@ def append_resamples(
     one's distinct points become its draws, by ascending id.
     """
     old_names = [f"_old_{name}" for name in named_by]
-    more, resample = more.withColumnsRenamed(dict(zip(named_by, old_names))), [*keys, *old_names]
+    more = more.withColumnsRenamed(dict(zip(named_by, old_names)))
+    resample = [*keys, *old_names]
     sizes = more.groupBy(*resample).count()
 
     places = number_rows(sizes.drop("count"), keys, old_names, "_place")

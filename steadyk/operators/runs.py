@@ -21,7 +21,8 @@ def group_members(labels: DataFrame, by: Sequence[str], page_size: int | None =
     """
     if page_size is not None:
         numbered = number_rows(labels.select(*by, "point_id").distinct(), by, ["point_id"], "page")
-        labels, by = numbered.withColumn("page", F.expr(f"page DIV {page_size}")), [*by, "page"]
+        labels = numbered.withColumn("page", F.expr(f"page DIV {page_size}"))
+        by = [*by, "page"]
     lists = labels.groupBy(*by).agg(F.sort_array(F.collect_set("point_id")).alias("point_ids"))
     return lists.selectExpr(*by, "bigint(size(point_ids)) AS size", "point_ids")
 
@@ -40,7 +41,8 @@ def cluster_sizes(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def connectivity_density(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The true cells of each run's connectivity matrix, diagonal included, over its side."""
-    side, cells = F.sum("n_points"), F.sum(F.col("n_points") * F.col("n_points"))
+    side = F.sum("n_points")
+    cells = F.sum(F.col("n_points") * F.col("n_points"))
     return sizes.groupBy(*keys, "h").agg(
         side.alias("n_points"), cells.alias("connected_cells"), (cells / side).alias("density")
     )
@@ -57,7 +59,8 @@ def average_connectivity(
     runs = sizes.groupBy(*keys, "h").agg(
         F.sum(pair_count("n_points")).alias("connected"), F.sum("n_points").alias("drawn"), *sums
     )
-    connected, cosampled = F.sum("connected"), F.sum(pair_count("drawn"))
+    connected = F.sum("connected")
+    cosampled = F.sum(pair_count("drawn"))
     return runs.groupBy(*keys).agg(
         F.count("*").alias("n_runs"),
         connected.alias("connected_pairs"),
@@ -112,7 +115,8 @@ def run_agreement(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
         count.cast("decimal(19, 0)")
         for count in (pair_count("n_shared"), *map(F.col, counts.columns[-3:]))
     )
-    gained, possible = 2 * (p * c - a * b), p * (a + b) - 2 * a * b
+    gained = 2 * (p * c - a * b)
+    possible = p * (a + b) - 2 * a * b
     agreement = F.coalesce(F.try_divide(gained.cast("double"), possible.cast("double")), F.lit(1.0))
     return counts.where("n_shared >= 2").withColumns(
         {"h": F.col("h").cast("int"), "agreement": agreement}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from steadyk import limits
 from steadyk.functions.batches import group_bounds
-from steadyk.operators.partitioning import lookup, map_groups, schema_of
+from steadyk.operators.partitioning import lookup, map_groups, restrict, schema_of
 
 DEFAULT_SEED = 42
 
@@ -48,7 +48,8 @@ def subsample_groups(
     points are ruled out while they are read. Samples that fit a task are then ranked whole. For
     larger ones only the tickets near the cut-off are ranked, and the drawn points never move.
     """
-    resample, size = [*keys, "h"], F.col("sample_size")
+    resample = [*keys, "h"]
+    size = F.col("sample_size")
     expected_rank = (F.col("_ticket") / 2.0**64 + 0.5) * F.col("n_points")
     # A rank strays further than this with a probability below 1e-21 (Chernoff bound).
     margin = 10 * F.sqrt(size) + 100
@@ -90,15 +91,15 @@ def bootstrap(
     ids = points.select(bucket.alias("bucket"), "point_id")
 
     counted = ids.groupBy("bucket").count().toArrow().sort_by("bucket")
-    buckets, counts = counted["bucket"].to_numpy(), counted["count"].to_numpy()
+    buckets = counted["bucket"].to_numpy()
+    counts = counted["count"].to_numpy()
     quotas = np.zeros((n_resamples, 0), dtype=np.int64)
     if len(buckets):
         generator = np.random.default_rng([seed % 2**64, n_buckets])
         quotas = generator.multinomial(size, counts / counts.sum(), n_resamples)
-    wanted = buckets[quotas.any(axis=0)]
-    if len(wanted) < min(len(buckets) / 2, limits.BROADCAST_ROWS.of(points)):
-        wanted = points.sparkSession.createDataFrame(pa.table({"bucket": wanted}))
-        ids = ids.join(F.broadcast(wanted), "bucket", "left_semi")
+    wanted = pa.table({"bucket": buckets[quotas.any(axis=0)]})
+    if len(wanted) < len(buckets) / 2:
+        ids = restrict(ids, points.sparkSession.createDataFrame(wanted), ["bucket"])
 
     def draw(batch: pa.RecordBatch) -> Iterator[list]:
         bounds = group_bounds(batch, ["bucket"])

@@ -1,4 +1,4 @@
-"""Stored results that are kept current batch by batch, at a cost that follows the batch."""
+"""Stored results that are kept current batch by batch, without being computed again."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from steadyk.operators.assignment import assign_nearest
 from steadyk.operators.centres import Centres
 from steadyk.operators.pairs import consensus_matrix
-from steadyk.operators.partitioning import lookup
+from steadyk.operators.partitioning import restrict
 from steadyk.operators.points import usable
 from steadyk.sources.journal import Journal
 from steadyk.sources.merged_table import MergedTable, summing
@@ -33,7 +33,8 @@ class LabelTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str, centres: Centres):
-        self._table, self._centres = MergedTable(spark, folder, self._newest), centres
+        self._table = MergedTable(spark, folder, self._newest)
+        self._centres = centres
 
     def load(self, points: DataFrame) -> None:
         """Store the labels of the initial points as batch 0. Any message overrides them."""
@@ -79,17 +80,16 @@ class PairCountTable:
         """Count a batch of labels. Those seen before, under any batch number, add nothing."""
         if self._counts.holds(batch_no):
             return
-        labels, steps = labels.select(*_RUN, "point_id", "cluster_no"), self._labels.steps()
-        stored = [self._labels.read(step) for step in steps if step < batch_no]
-        earlier = self._labels.load(stored) if stored else labels.limit(0)
+        labels = labels.select(*_RUN, "point_id", "cluster_no")
+        steps = self._labels.steps()
+        earlier = [self._labels.read(step) for step in steps if step < batch_no]
+        known = restrict(self._labels.load(earlier), labels, _RUN) if earlier else labels.limit(0)
         if batch_no not in steps:
-            unseen = labels.join(earlier, [*_RUN, "point_id"], "left_anti")
+            unseen = labels.distinct().join(known, [*_RUN, "point_id"], "left_anti")
             self._labels.commit(batch_no, self._labels.store(unseen, f"batch-{batch_no}"))
 
-        new = self._labels.load([self._labels.read(batch_no)])
-        context = lookup(earlier, new.select(_RUN).distinct(), _RUN, "left_semi")
-        marked = new.withColumn("counted", F.lit(False))
-        marked = marked.unionByName(context.withColumn("counted", F.lit(True)))
+        new = self._labels.load([self._labels.read(batch_no)]).withColumn("counted", F.lit(False))
+        marked = new.unionByName(known.withColumn("counted", F.lit(True)))
         self._counts.merge(batch_no, consensus_matrix(marked, _MATRIX).drop("consensus"))
 
     def read(self) -> DataFrame:

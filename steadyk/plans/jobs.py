@@ -1,6 +1,6 @@
 """Entry points that take raw input and leave all their results in one output folder.
 
-* ``input``: parsed text, with the vectors in ``kind=points`` and bad lines in ``kind=rejected``
+* ``parsed``: text input, with the vectors in ``kind=points`` and bad lines in ``kind=rejected``
 * ``rejected``: the rows of an input table that hold no usable vector, with the reason
 * ``scores``: one row per candidate K, with ``is_best``
 * ``centres``: the final centres as text, one line each in cluster order
@@ -23,8 +23,9 @@ from steadyk.operators.kmeans import check_k, fit_random
 from steadyk.operators.points import rejected, usable
 from steadyk.operators.sampling import DEFAULT_SEED
 from steadyk.plans.sweep import Clustering, SweepArguments, check_criterion, consensus_cluster
+from steadyk.sources.files import Location
 from steadyk.sources.tables import write_table
-from steadyk.sources.vector_text import load_points, write_centres
+from steadyk.sources.vector_text import LoadedText, load_points, write_centres
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +48,8 @@ def cluster_table(
 ) -> JobResult:
     """Choose K for a table of unique ``point_id`` and ``features``, and partition it."""
     check_criterion(criterion)
-    counted, flagged = Observation(), points.withColumn("_usable", is_usable("features", dim))
+    counted = Observation()
+    flagged = points.withColumn("_usable", is_usable("features", dim))
     watched = flagged.observe(counted, F.count_if("_usable").alias("n_points")).drop("_usable")
     write_table(rejected(watched, dim), f"{output}/rejected")
     points = usable(points, dim)
@@ -66,7 +68,7 @@ def cluster_text(
 ) -> JobResult:
     """Choose K for the vectors in the text files at ``path``, and partition them."""
     check_criterion(criterion)
-    text = load_points(spark, path, dim, f"{output}/input")
+    text = _load_text(spark, path, output, dim)
     clustering = consensus_cluster(text.points, dim, arguments, criterion, text.n_points)
     return _deliver(clustering, text.points if label else None, output, dim, criterion)
 
@@ -83,7 +85,7 @@ def kmeans_text(
     """Fit a given K to the vectors in the text files at ``path``, and return the fit."""
     check_k(k)
     rule = StopRule(converge_dist, settle=True)
-    fit = fit_random(load_points(spark, path, dim, f"{output}/input").points, dim, k, rule, seed)
+    fit = fit_random(_load_text(spark, path, output, dim).points, dim, k, rule, seed)
     write_centres(fit, f"{output}/centres")
     return fit
 
@@ -102,10 +104,21 @@ def split_points(points: DataFrame, output: str, dim: int) -> tuple[DataFrame, D
     )
 
 
+def _load_text(spark: SparkSession, path: str, output: str, dim: int) -> LoadedText:
+    source = Location(spark, path)
+    for name in ("parsed", "scores", "centres", "labels"):
+        if Location(spark, f"{output}/{name}").contains(source):
+            raise ValueError(f"the input lies in {output}/{name}, which the job would replace")
+    if source.contains(Location(spark, output)):
+        raise ValueError(f"the output lies in {path}, so a later run would read it as input")
+    return load_points(spark, path, dim, f"{output}/parsed")
+
+
 def _deliver(
     clustering: Clustering, points: DataFrame | None, output: str, dim: int, criterion: str
 ) -> JobResult:
-    best_k, score = clustering.best_k, clustering.score
+    best_k = clustering.best_k
+    score = clustering.score
     log.info("%d points: best K is %s with %s %s", clustering.n_points, best_k, criterion, score)
     scores = clustering.scores.withColumn("is_best", F.col("k").eqNullSafe(best_k))
     write_table(scores.sortWithinPartitions("k"), f"{output}/scores")

@@ -16,7 +16,7 @@ from steadyk.operators.partitioning import lookup
 from steadyk.operators.sampling import DEFAULT_SEED, subsample_groups, ticket
 from steadyk.operators.selection import check_arguments, choose_k
 from steadyk.sources.tables import write_table
-from steadyk.sources.workspace import checkpoint
+from steadyk.sources.workspace import write_scratch
 
 _STUDY = ["study_id"]
 
@@ -95,5 +95,5 @@ def _score(plans: DataFrame, points: DataFrame, dim: int, starts: Starts, seed:
         sizes=resamples,
     ).labels
     matrix = [*_STUDY, "k"]
-    labels = checkpoint(labels.select(*matrix, "h", "point_id", "cluster_no"))
+    labels = write_scratch(labels.select(*matrix, "h", "point_id", "cluster_no"), "run-labels")
     return measure(pair_histogram(labels, matrix, MIN_COSAMPLED), matrix)

@@ -29,7 +29,8 @@ def resumable_fit(
     fit ends, its centres are written as text to ``centres`` in the folder. ``stop_after`` ends
     this call after that many new passes.
     """
-    spark, (numbers, vectors) = points.sparkSession, starts.single_set()
+    spark = points.sparkSession
+    numbers, vectors = starts.single_set()
     journal = Journal(spark, folder).bind({"starts": vectors.tolist(), "rule": asdict(rule)})
     passes = [journal.read(step) for step in journal.steps()]
 
@@ -58,7 +59,8 @@ def _further_passes(
         totals, n_changed = _measure(packed, centres, previous)
         if not totals.size.any():
             return
-        previous, centres = centres, totals.means(centres)
+        previous = centres
+        centres = totals.means(centres)
         yield {
             "sse": float(totals.sse.sum()),
             "n_changed": n_changed,
@@ -74,7 +76,8 @@ def _measure(
     runs = Runs.single(centres)
 
     def total(blocks: Iterator[Block]) -> Iterator[list]:
-        totals, newcomers = Totals(*centres.shape), np.zeros(len(centres), dtype=np.int64)
+        totals = Totals(*centres.shape)
+        newcomers = np.zeros(len(centres), dtype=np.int64)
         for block in blocks:
             totals.add(block, runs)
             search = Search(block.points)

@@ -14,7 +14,7 @@ from steadyk.operators.pairs import pair_histogram
 from steadyk.operators.partitioning import lookup
 from steadyk.operators.resamples import drawn_points
 from steadyk.sources.journal import Journal
-from steadyk.sources.workspace import checkpoint
+from steadyk.sources.workspace import write_scratch
 
 _RESAMPLE = ["study_id", "h"]
 _LABEL_COLUMNS = ["study_id", "k", "h", "point_id", "cluster_no"]
@@ -35,7 +35,8 @@ def fit_resamples(
 
     A point drawn twice weighs twice, and a draw that is not among ``points`` is left out.
     """
-    members, sizes = _members(draws, points), draws.groupBy(*_RESAMPLE).count()
+    members = _members(draws, points)
+    sizes = draws.groupBy(*_RESAMPLE).count()
     return fit_groups(members, _RESAMPLE, dim, ks, rule, starts=starts, sizes=sizes)
 
 
@@ -43,7 +44,8 @@ def score_resamples(
     draws: DataFrame, points: DataFrame, dim: int, ks: Sequence[int], rule: StopRule
 ) -> DataFrame:
     """For each study and K, its ``n_runs`` and the measures of the consensus among them."""
-    labels = checkpoint(fit_resamples(draws, points, dim, ks, rule).labels.select(_LABEL_COLUMNS))
+    labels = fit_resamples(draws, points, dim, ks, rule).labels
+    labels = write_scratch(labels.select(_LABEL_COLUMNS), "run-labels")
     matrix = ["study_id", "k"]
     n_runs = labels.groupBy(*matrix).agg(F.countDistinct("h").alias("n_runs"))
     return n_runs.join(measure(pair_histogram(labels, matrix, MIN_COSAMPLED), matrix), matrix)

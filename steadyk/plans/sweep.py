@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from steadyk.functions.k_lists import k_ranges
@@ -125,18 +125,17 @@ def consensus_cluster(
     """
     check_criterion(criterion)
     swept = sweep(points, dim, arguments, CRITERIA[criterion].column in _PAIRWISE_SCORES, n_points)
-    scores = checkpoint(swept.scores).coalesce(1)
+    scores = points.sparkSession.createDataFrame(swept.scores.toArrow()).coalesce(1)
     chosen = choose_k(scores, [], [criterion]).where("n_candidates > 0").first()
     best_k, score = (chosen.best_k, chosen.score) if chosen else (None, None)
 
     tightest = (
         swept.runs.where(F.col("k") == best_k)
         .coalesce(1)
-        .groupBy("h")
-        .agg(F.sum("sse").alias("sse"), F.expr("collect_list(struct(cluster_no, centroid)) AS set"))
-        .orderBy("sse", "h")
-        .limit(1)
-        .select(F.inline("set"))
+        .withColumn("cost", F.sum("sse").over(Window.partitionBy("h")))
+        .orderBy("cost", "h")
+        .limit(best_k or 0)
+        .select("cluster_no", "centroid")
     )
     rule = StopRule(arguments.converge_dist, settle=True)
     centres = fit_centres(points, Centres(tightest, dim), rule)
@@ -152,7 +151,8 @@ def check_criterion(criterion: str) -> None:
 def _cluster_resamples(
     points: DataFrame, dim: int, arguments: SweepArguments, n_points: int, size: int
 ) -> DataFrame:
-    points, n_resamples = points.select("point_id", "features"), arguments.n_resamples
+    points = points.select("point_id", "features")
+    n_resamples = arguments.n_resamples
     if arguments.bootstrap:
         drawn = bootstrap(points, n_points, size, n_resamples, arguments.seed)
         drawn = drawn.withColumnRenamed("times", "weight").join(points, "point_id")
@@ -160,9 +160,11 @@ def _cluster_resamples(
         drawn = subsample(points, n_points, size, n_resamples, arguments.seed)
 
     if arguments.one_step:
-        rule, keep = StopRule(arguments.converge_dist, max_passes=1), "first_converged"
+        rule = StopRule(arguments.converge_dist, max_passes=1)
+        keep = "first_converged"
     else:
-        rule, keep = StopRule(arguments.converge_dist), "least_sse"
+        rule = StopRule(arguments.converge_dist)
+        keep = "least_sse"
     return fit_groups(
         drawn.withColumn("turn", ticket(arguments.seed, "start", "h", "point_id")),
         ["h"],
@@ -171,5 +173,5 @@ def _cluster_resamples(
         rule,
         starts=Starts(arguments.n_starts, wrap=True, keep=keep),
         labels=False,
-        sizes=points.sparkSession.range(n_resamples).selectExpr("int(id) h", f"{size} count"),
+        sizes=size,
     ).centres

@@ -1,5 +1,7 @@
 """Whole jobs: sweep the candidate Ks, choose one and label the points."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +38,8 @@ def consensus_cluster_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consensus_cluster_per_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same job for every study that can run, on its own points with its own arguments."""
-    studies, points = read_table(spark, data_dir, "studies"), inputs.points(spark, data_dir)
+    studies = read_table(spark, data_dir, "studies")
+    points = inputs.points(spark, data_dir)
     labels = cluster_studies(studies, points, new_folder(spark, "studies"), DIM).labels
     return labels.select("point_id", "study_id", "cluster_no", "dist2", "best_k", "ambiguity")
 
@@ -48,9 +51,19 @@ def k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(*counts, "avg_connectivity", "coverage", "mean_dist2")
 
 
+def k_sweep_one_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A rough first look at every K's stability, with a single pass per start.
+
+    Each resample keeps the first of five random starts that one pass moves by at most 200.
+    """
+    arguments = replace(STANDARD_SWEEP, one_step=True, n_starts=5, converge_dist=200.0)
+    return sweep(inputs.points(spark, data_dir), DIM, arguments, pairwise=True).scores
+
+
 def k_sweep_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every study's consensus scores per K, from clustering its stored resamples."""
-    draws, points = read_table(spark, data_dir, "samples"), inputs.points(spark, data_dir)
+    draws = read_table(spark, data_dir, "samples")
+    points = inputs.points(spark, data_dir)
     return score_resamples(draws, points, DIM, STORED_KS, STANDARD_RULE)
 
 
@@ -63,7 +76,8 @@ JOIN measures USING (study_id, k)
 
 def k_sweep_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connectivity scores from a sweep that is stopped after its first K and then restarted."""
-    draws, points = read_table(spark, data_dir, "samples"), inputs.points(spark, data_dir)
+    draws = read_table(spark, data_dir, "samples")
+    points = inputs.points(spark, data_dir)
     job = (draws, points, DIM, STORED_KS, STANDARD_RULE, new_folder(spark, "sweep"))
     resumable_sweep(*job, stop_after=1)
     return average_connectivity(cluster_sizes(resumable_sweep(*job), MATRIX), MATRIX)

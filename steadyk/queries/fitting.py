@@ -63,7 +63,8 @@ FROM centres LEFT JOIN assigned USING (k, h, cluster_no), {sql.DIMS} GROUP BY k,
 
 def kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centres in daily use, fitted to all points until they stop moving."""
-    points, starts = inputs.points(spark, data_dir), inputs.centre_set(spark, data_dir)
+    points = inputs.points(spark, data_dir)
+    starts = inputs.centre_set(spark, data_dir)
     fit = fit_centres(points, starts, STANDARD_RULE)
     return by_coordinate(fit, "cluster_no", "dim", "coord", "size", "n_passes", "converged")
 
@@ -77,7 +78,8 @@ FROM clusters, {sql.DIMS}
 
 def kmeans_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every centre set fitted to all points, with each K's best marked: the cost curve over K."""
-    points, starts = inputs.points(spark, data_dir), inputs.centre_sets(spark, data_dir)
+    points = inputs.points(spark, data_dir)
+    starts = inputs.centre_sets(spark, data_dir)
     return summarise_restarts(fit_centres(points, starts, STANDARD_RULE))
 
 
@@ -95,7 +97,8 @@ FROM (SELECT *, sse <= 1.001 * min(sse) OVER (PARTITION BY k) AS good FROM costs
 
 def kmeans_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pass log of a fit that is stopped after two passes and continued from its saved state."""
-    points, starts = inputs.points(spark, data_dir), inputs.centre_set(spark, data_dir, k=5)
+    points = inputs.points(spark, data_dir)
+    starts = inputs.centre_set(spark, data_dir, k=5)
     folder = new_folder(spark, "fit")
     resumable_fit(points, starts, STANDARD_RULE, folder, stop_after=2)
     return resumable_fit(points, starts, STANDARD_RULE, folder)
@@ -122,7 +125,8 @@ GROUP BY ALL
 
 def kmeans_large_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rough codebook, refined by five passes over all points."""
-    points, codes = inputs.points(spark, data_dir), inputs.codebook(spark, data_dir)
+    points = inputs.points(spark, data_dir)
+    codes = inputs.codebook(spark, data_dir)
     fit = fit_centres(points, codes, StopRule(0.0, max_passes=5))
     fit = fit.withColumnRenamed("cluster_no", "code_id")
     return by_coordinate(fit, "code_id", "dim", "coord", "size", "sse")
@@ -130,7 +134,8 @@ def kmeans_large_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centres nearly as good as a full fit's, learnt from a sample and measured on all points."""
-    points, starts = inputs.points(spark, data_dir), inputs.centre_set(spark, data_dir)
+    points = inputs.points(spark, data_dir)
+    starts = inputs.centre_set(spark, data_dir)
     fit = approximate_fit(points, starts, STANDARD_RULE)
     return by_coordinate(fit, "cluster_no", "dim", "coord", "size", "sse")
 
@@ -196,7 +201,8 @@ FROM clusters
 
 def kmeans_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored resample clustered for every K; the centres are written with the labels."""
-    draws, points = read_table(spark, data_dir, "samples"), inputs.points(spark, data_dir)
+    draws = read_table(spark, data_dir, "samples")
+    points = inputs.points(spark, data_dir)
     fits = fit_resamples(draws, points, DIM, STORED_KS, STANDARD_RULE)
     labels = GroupFits(write_table(fits.table, new_folder(spark, "ensemble"))).labels
     return labels.select("study_id", "k", "h", "point_id", "cluster_no", "n_passes", "converged")
@@ -207,8 +213,10 @@ KMEANS_ENSEMBLE_SQL = f"WITH RECURSIVE {FITTED_RESAMPLES} SELECT * FROM labelled
 
 def kmeans_ensemble_one_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored resample in three clusters, from the first start that one pass moves little."""
-    draws, points = read_table(spark, data_dir, "samples"), inputs.points(spark, data_dir)
-    rule, starts = StopRule(200.0, max_passes=1), Starts(attempts=5, keep="first_converged")
+    draws = read_table(spark, data_dir, "samples")
+    points = inputs.points(spark, data_dir)
+    rule = StopRule(200.0, max_passes=1)
+    starts = Starts(attempts=5, keep="first_converged")
     labels = fit_resamples(draws, points, DIM, [3], rule, starts).labels
     return labels.select("study_id", "h", "point_id", "cluster_no", "attempt", "converged")
 

@@ -16,7 +16,8 @@ _CODE_NAMES = {"cluster_no": "code_id", "second_cluster_no": "second_code_id"}
 
 def point_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The squared and plain distance from every point to every centre in daily use."""
-    points, centres = inputs.points(spark, data_dir), inputs.centre_set(spark, data_dir)
+    points = inputs.points(spark, data_dir)
+    centres = inputs.centre_set(spark, data_dir)
     return assignment.point_distances(points, centres, ["point_id"])
 
 
@@ -36,7 +37,8 @@ ASSIGN_NEAREST_SQL = f"WITH {sql.ASSIGNED} SELECT point_id, cluster_no, dist2 FR
 
 def assign_codebook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point's nearest code, with the runner-up to show how clear the choice is."""
-    points, codes = inputs.points(spark, data_dir), inputs.codebook(spark, data_dir)
+    points = inputs.points(spark, data_dir)
+    codes = inputs.codebook(spark, data_dir)
     labelled = assignment.assign_nearest(points, codes, ["point_id"], runner_up=True)
     return labelled.withColumnsRenamed(_CODE_NAMES)
 
@@ -55,13 +57,15 @@ FROM ranked
 
 def approx_assign_codebook(spark: SparkSession, data_dir: str) -> DataFrame:
     """A code near every point, nearly always the nearest, from a search of part of the codebook."""
-    points, codes = inputs.points(spark, data_dir), inputs.codebook(spark, data_dir)
+    points = inputs.points(spark, data_dir)
+    codes = inputs.codebook(spark, data_dir)
     return assign_approximately(points, codes, ["point_id"]).withColumnsRenamed(_CODE_NAMES)
 
 
 def membership_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point's cluster under every centre set, stacked into one table."""
-    points, centres = inputs.points(spark, data_dir), inputs.centre_sets(spark, data_dir)
+    points = inputs.points(spark, data_dir)
+    centres = inputs.centre_sets(spark, data_dir)
     labelled = assignment.assign_nearest(points, centres, ["point_id"])
     return labelled.select("k", "h", "point_id", "cluster_no")
 
@@ -128,7 +132,8 @@ FROM daily QUALIFY dist2 > 4 * mean_dist2
 
 def approx_distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The radii that hold half, nine tenths and nearly all of each cluster of every set."""
-    points, centres = inputs.points(spark, data_dir), inputs.centre_sets(spark, data_dir)
+    points = inputs.points(spark, data_dir)
+    centres = inputs.centre_sets(spark, data_dir)
     return approximate_radii(points, centres, [50, 90, 99])
 
 
@@ -161,5 +166,6 @@ def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily_labels(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    points, centres = inputs.points(spark, data_dir), inputs.centre_set(spark, data_dir)
+    points = inputs.points(spark, data_dir)
+    centres = inputs.centre_set(spark, data_dir)
     return assignment.assign_nearest(points, centres, keep)

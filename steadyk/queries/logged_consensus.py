@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steadyk.operators import anchored, components, consensus, hierarchy, pairs
+from steadyk.operators.partitioning import restrict
 from steadyk.operators.selection import choose_k
 from steadyk.plans.incremental import PairCountTable, time_batches
 from steadyk.queries import sql_parts as sql
@@ -170,5 +171,16 @@ def consensus_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.consensus_hierarchy(logged_labels(spark, data_dir), MATRIX)
 
 
+def consensus_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each study's clusters as its runs agree on them, for labels whose vectors are not at hand.
+
+    The merge tree of the least ambiguous K is cut where the consensus falls below one half.
+    """
+    chosen = choose_k(consensus_measure(spark, data_dir), STUDY, ["ambiguity"])
+    best = chosen.where("n_candidates > 0").withColumnRenamed("best_k", "k")
+    labels = restrict(logged_labels(spark, data_dir), best, MATRIX)
+    return hierarchy.cut_hierarchy(hierarchy.consensus_hierarchy(labels, MATRIX), MATRIX, 0.5)
+
+
 def _histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.pair_histogram(logged_labels(spark, data_dir), MATRIX, consensus.MIN_COSAMPLED)

@@ -67,7 +67,8 @@ FROM means, {sql.DIMS}
 
 def centroid_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run had converged: the summed squared moves that one more pass would make."""
-    labels, points = inputs.logged_labels(spark, data_dir), inputs.points(spark, data_dir)
+    labels = inputs.logged_labels(spark, data_dir)
+    points = inputs.points(spark, data_dir)
     shifts = refitting.remaining_shift(labels, points, MATRIX, DIM, STANDARD_RULE.converge_dist)
     return shifts.withColumn("shift", zero_below(F.col("shift")))
 
@@ -92,7 +93,8 @@ FROM moves GROUP BY study_id, k, h
 
 def holdout_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well runs' centres fit their own points, and points of the next run they never saw."""
-    labels, points = inputs.logged_labels(spark, data_dir), inputs.points(spark, data_dir)
+    labels = inputs.logged_labels(spark, data_dir)
+    points = inputs.points(spark, data_dir)
     return refitting.holdout_cost(labels, points, MATRIX, DIM)
 
 

@@ -146,7 +146,8 @@ FROM checked LEFT JOIN ks USING (study_id) GROUP BY ALL
 
 def centroid_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each centre set as a text file in cluster order, and return what reads back."""
-    centres, path = inputs.centre_sets(spark, data_dir), new_folder(spark, "centres")
+    centres = inputs.centre_sets(spark, data_dir)
+    path = new_folder(spark, "centres")
     vector_text.write_centres(centres.table, path, centres.keys)
     read_back = vector_text.read_centres(spark, path, DIM, centres.keys)
     return inputs.by_coordinate(read_back, "k", "h", "line_no", "dim", "coord")
@@ -162,7 +163,8 @@ FROM centres, {sql.DIMS}
 
 def partition_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the labelled points with one folder per cluster, and summarise the written table."""
-    points, centres = inputs.points(spark, data_dir), inputs.centre_set(spark, data_dir)
+    points = inputs.points(spark, data_dir)
+    centres = inputs.centre_set(spark, data_dir)
     written = write_partition(points, centres, new_folder(spark, "partition"))
     return written.groupBy("cluster_no").agg(
         F.count("*").alias("size"),

@@ -1,8 +1,8 @@
 """Progress that survives a stopped job: numbered records beside the tables they describe.
 
 A step first stores its tables under fresh names and then commits a small JSON record that names
-them. The record appears by a rename, so it is there whole or not at all, and whatever a stopped
-step left behind is never read. Nothing is overwritten or removed. A journal has one writer.
+them. The record is there whole or not at all, so whatever a stopped step left behind is never
+read. Nothing is overwritten or removed. A journal has one writer at a time.
 """
 
 import json
@@ -12,34 +12,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_ARGUMENTS = "arguments"
+from steadyk.sources.files import Location
+
+_ARGUMENTS = "arguments.json"
 
 
 class Journal:
     """The saved state of one job, in a folder on any file system that Spark can reach."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._folder = spark, folder.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._records = self._hadoop_path(f"{self._folder}/_records")
-        self._files = self._records.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
+        self._folder = folder
+        self._records = Location(spark, f"{folder}/_records")
 
     def bind(self, arguments: dict) -> "Journal":
         """Note the job's arguments, and refuse state that was saved under different ones."""
-        arguments = json.loads(json.dumps(arguments))
-        if not self._files.exists(self._record_path(_ARGUMENTS)):
-            self.commit(_ARGUMENTS, arguments)
-        elif (saved := self.read(_ARGUMENTS)) != arguments:
-            changed = sorted(k for k in saved | arguments if saved.get(k) != arguments.get(k))
+        text = json.dumps(arguments)
+        if _ARGUMENTS not in self._records.names():
+            self._records.publish_text(_ARGUMENTS, text)
+            return self
+        saved = json.loads(self._records.read_text(_ARGUMENTS))
+        given = json.loads(text)
+        changed = sorted(name for name in saved | given if saved.get(name) != given.get(name))
+        if changed:
             raise ValueError(f"{self._folder} was saved with other arguments: {', '.join(changed)}")
         return self
 
     def steps(self) -> list[int]:
         """The committed step numbers in ascending order."""
-        if not self._files.exists(self._records):
-            return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._records))
-        stems = (name.removesuffix(".json") for name in names if name.endswith(".json"))
+        stems = (name.removesuffix(".json") for name in self._records.names())
         return sorted(int(stem) for stem in stems if stem.isdigit())
 
     def latest(self) -> tuple[int, dict | None]:
@@ -47,25 +48,13 @@ class Journal:
         steps = self.steps()
         return (steps[-1], self.read(steps[-1])) if steps else (-1, None)
 
-    def read(self, step: int | str) -> dict:
+    def read(self, step: int) -> dict:
         """The record of a committed step."""
-        stream = self._files.open(self._record_path(step))
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        return json.loads(self._records.read_text(f"{step}.json"))
 
-    def commit(self, step: int | str, record: dict) -> None:
+    def commit(self, step: int, record: dict) -> None:
         """Make a step final."""
-        draft = self._hadoop_path(self._records, f"{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft)
-        try:
-            stream.write(json.dumps(record).encode())
-        finally:
-            stream.close()
-        final = self._record_path(step)
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise RuntimeError(f"step {step} of {self._folder} was committed by another writer")
+        self._records.publish_text(f"{step}.json", json.dumps(record))
 
     def store(self, table: DataFrame, name: str) -> dict:
         """Write a table under a fresh name; put the result in a record to keep it."""
@@ -77,6 +66,3 @@ class Journal:
         """Read one or more stored tables of the same schema as one."""
         reader = self._spark.read.schema(StructType.fromJson(stored[0]["schema"]))
         return reader.parquet(*(f"{self._folder}/{table['folder']}" for table in stored))
-
-    def _record_path(self, step: int | str):
-        return self._hadoop_path(self._records, f"{step}.json")

@@ -41,7 +41,9 @@ class MergedTable:
         combine: Callable[[DataFrame], DataFrame],
         family: Sequence[str] = (),
     ):
-        self._journal, self._combine, self._family = Journal(spark, folder), combine, list(family)
+        self._journal = Journal(spark, folder)
+        self._combine = combine
+        self._family = list(family)
         self._last_batch, record = self._journal.latest()
         self._parts = record["parts"] if record else []
 
@@ -56,7 +58,9 @@ class MergedTable:
         """
         if self.holds(batch_no):
             return
-        kept, absorbed, n_batches = list(self._parts), [], 1
+        kept = list(self._parts)
+        absorbed = []
+        n_batches = 1
         while kept and kept[-1]["n_batches"] <= n_batches:
             absorbed.append(kept.pop())
             n_batches += absorbed[-1]["n_batches"]
@@ -74,29 +78,41 @@ class MergedTable:
         if not self.holds(batch_no):
             self._commit(batch_no, [], rows, n_batches)
 
-    def read(self) -> DataFrame | None:
-        """The table with one row per key, or None before the first batch."""
+    @property
+    def is_empty(self) -> bool:
+        """Whether no batch has been merged yet, in which case there is nothing to read."""
+        return not self._parts
+
+    def read(self) -> DataFrame:
+        """The table with one row per key."""
         return self._combined(self._parts) if len(self._parts) > 1 else self.read_parts()
 
-    def read_parts(self) -> DataFrame | None:
+    def read_parts(self) -> DataFrame:
         """The stored rows as they are, for a reader that narrows them before combining."""
-        return self._journal.load(self._parts) if self._parts else None
+        if self.is_empty:
+            raise LookupError("no batch has been merged into the table yet")
+        return self._journal.load(self._parts)
 
     def _combined(self, parts: list[dict]) -> DataFrame:
-        rows, family = self._journal.load(parts), self._family
-        if not family:
-            return self._combine(rows)
-        numbered = (self._journal.load([p]).withColumn("_part", F.lit(i)) for i, p in enumerate(parts))
-        spans = reduce(DataFrame.union, numbered).groupBy(family)
-        shared = spans.agg((F.min("_part") < F.max("_part")).alias("_shared")).where("_shared")
-        found = shared.select(family).limit(limits.BROADCAST_ROWS.of(rows) + 1).toArrow()
-        if len(found) > limits.BROADCAST_ROWS.of(rows):
+        rows = self._journal.load(parts)
+        shared = self._shared_families(parts) if self._family else None
+        if shared is None:
             return self._combine(rows)
-        shared = F.broadcast(rows.sparkSession.createDataFrame(found))
-        overlap = self._combine(rows.join(shared, family, "left_semi"))
-        return rows.join(shared, family, "left_anti").unionByName(overlap)
+        overlap = self._combine(rows.join(shared, self._family, "left_semi"))
+        return rows.join(shared, self._family, "left_anti").unionByName(overlap)
+
+    def _shared_families(self, parts: list[dict]) -> DataFrame | None:
+        """The families found in several parts, if they are few enough to broadcast."""
+        numbered = (
+            self._journal.load([part]).withColumn("_part", F.lit(number))
+            for number, part in enumerate(parts)
+        )
+        families = reduce(DataFrame.union, numbered).groupBy(self._family)
+        shared = families.agg(F.expr("min(_part) < max(_part) AS _shared")).where("_shared")
+        return limits.bounded_broadcast(shared.select(self._family))
 
     def _commit(self, batch_no: int, kept: list[dict], rows: DataFrame, n_batches: int) -> None:
         parts = [*kept, self._journal.store(rows, f"part-{batch_no}") | {"n_batches": n_batches}]
         self._journal.commit(batch_no, {"parts": parts})
-        self._last_batch, self._parts = batch_no, parts
+        self._last_batch = batch_no
+        self._parts = parts

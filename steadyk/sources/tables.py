@@ -1,8 +1,9 @@
 """The Parquet tables of a data folder, one ``<name>.parquet`` each."""
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from steadyk.sources.files import Location
+
 SCHEMAS = {
     "points": "point_id bigint, study_id bigint, features array<double>",
     "point_lines": "line_id bigint, file_name string, line_text string",
@@ -33,12 +34,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read the given columns of a table that a job appends to, and may not have begun yet."""
     empty = spark.createDataFrame([], schema).limit(0)
-    try:
-        return spark.read.schema(schema).parquet(path).select(empty.columns)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    if not Location(spark, path).exists():
         return empty
+    return spark.read.schema(schema).parquet(path).select(empty.columns)
 
 
 def write_table(table: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:

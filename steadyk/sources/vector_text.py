@@ -11,7 +11,8 @@ from steadyk.sources.tables import write_table
 
 # A token that is a number: a decimal with optional exponent and type suffix, NaN or Infinity.
 # The quantifiers are possessive, so that a long or hostile line cannot cause backtracking.
-_NUMBER = r"[+-]?+(?>(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+[fFdD]?+|NaN|Infinity)"
+_DECIMAL = r"(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+[fFdD]?+"
+_NUMBER = rf"[+-]?+(?>{_DECIMAL}|NaN|Infinity)"
 _NUMBERS = rf"\A{_NUMBER}(?: {_NUMBER})*+\z"
 
 

@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from steadyk.sources.tables import write_table
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -39,3 +41,8 @@ def checkpoint(table: DataFrame) -> DataFrame:
     """Compute the table once into the shared folder and cut its lineage."""
     shared_folder(table.sparkSession)
     return table.checkpoint()
+
+
+def write_scratch(table: DataFrame, name: str) -> DataFrame:
+    """Like ``checkpoint`` but as Parquet, which pays off for a large table that is read again."""
+    return write_table(table, new_folder(table.sparkSession, name))

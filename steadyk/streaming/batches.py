@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from steadyk.operators.points import usable
+from steadyk.session import default_settings
 from steadyk.sources.tables import SCHEMAS
 
 # How far out of ``arrived_at`` order the first delivery of a message may reach the stream.
@@ -79,7 +80,8 @@ class StreamJob(ABC):
         """Start or continue the job; ``trigger`` is as for ``DataStreamWriter.trigger``."""
         writer = stream.writeStream.foreachBatch(self._process_once)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _stream_defaults(stream.sparkSession):
+        # A query copies the session's settings when it starts, so they are needed only that long.
+        with default_settings(stream.sparkSession, _STREAM_DEFAULTS):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -101,16 +103,3 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         yield table.persist()
     finally:
         table.unpersist()
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they are set only that long."""
-    unset = [key for key in _STREAM_DEFAULTS if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, _STREAM_DEFAULTS[key])
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from steadyk.functions.scores import pair_count
+from steadyk.operators.partitioning import restrict
 from steadyk.sources.merged_table import MergedTable, summing
 from steadyk.streaming.batches import StreamJob, cached
 
@@ -54,8 +55,8 @@ class ConnectivityScores(StreamJob):
 
     def _new_pairs(self, arrivals: DataFrame) -> DataFrame:
         sizes = arrivals.selectExpr(*_CLUSTER, "0L AS before", "size AS after")
-        if (stored := self._sizes.read_parts()) is not None:
-            known = stored.join(arrivals, _RUN, "left_semi")
+        if not self._sizes.is_empty:
+            known = restrict(self._sizes.read_parts(), arrivals, _RUN)
             sizes = sizes.union(known.selectExpr(*_CLUSTER, "size AS before", "size AS after"))
 
         growth = F.sum(pair_count("after") - pair_count("before"))

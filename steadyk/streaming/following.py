@@ -42,7 +42,8 @@ class _Model:
         """Fade the weights and move each centre that got points to the weighted mean."""
         faded = decay * self.weights
         weights = faded + self.day_sizes
-        centres, got = self.centres.copy(), self.day_sizes > 0
+        centres = self.centres.copy()
+        got = self.day_sizes > 0
         centres[got] = (faded[got, None] * centres[got] + self.day_sums[got]) / weights[got, None]
         n_assigned = self.n_assigned + self.day_sizes
         return replace(_Model.starting_at(centres), weights=weights, n_assigned=n_assigned)
@@ -58,7 +59,9 @@ class FollowCentres(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, starts: Centres, decay: float = 0.5):
         super().__init__(spark, folder)
-        (self._numbers, vectors), self._dim, self._decay = starts.single_set(), starts.dim, decay
+        self._numbers, vectors = starts.single_set()
+        self._dim = starts.dim
+        self._decay = decay
         self._journal = Journal(spark, folder).bind({"starts": vectors.tolist(), "decay": decay})
         self._last_batch, record = self._journal.latest()
         self._model = _Model.from_record(record) if record else _Model.starting_at(vectors)
@@ -77,10 +80,12 @@ class FollowCentres(StreamJob):
                 if model.day is None or day > model.day:
                     model = replace(model.after_day(self._decay), day=day)
                 totals = packed.measure(Runs.single(model.centres)._replace(groups=np.array([day])))
-                sizes, sums = model.day_sizes + totals.size, model.day_sums + totals.sums
+                sizes = model.day_sizes + totals.size
+                sums = model.day_sums + totals.sums
                 model = replace(model, day_sizes=sizes, day_sums=sums)
         self._journal.commit(batch_no, model.to_record())
-        self._last_batch, self._model = batch_no, model
+        self._last_batch = batch_no
+        self._model = model
 
     def centres(self) -> DataFrame:
         """Each ``centroid``, its ``weight`` and ``n_assigned``, were the current day to end now."""

@@ -47,7 +47,9 @@ class ClusterWindows(StreamJob):
         lateness: str = "1 hour",
     ):
         super().__init__(spark, folder)
-        self._centres, self._width, self._lateness = centres, width, lateness
+        self._centres = centres
+        self._width = width
+        self._lateness = lateness
         self._totals = MergedTable(spark, f"{folder}/totals", summing(self._KEYS))
 
     def holds(self, batch_no: int) -> bool:

@@ -43,7 +43,8 @@ class _State:
 
     def with_day(self, day: Row) -> "_State":
         days = (day.day,) if self.first_day is None else (self.first_day, self.last_day, day.day)
-        n_messages, sse = self.n_messages + day.n_messages, self.sse + day.sse
+        n_messages = self.n_messages + day.n_messages
+        sse = self.sse + day.sse
         return replace(self, first_day=days[0], last_day=max(days), n_messages=n_messages, sse=sse)
 
     def next_period(self) -> "_State":
@@ -70,7 +71,9 @@ class ReselectK(StreamJob):
     ):
         super().__init__(spark, folder)
         numbers, vectors = starts.single_set()
-        self._dim, self._arguments, self._rule = starts.dim, arguments, rule
+        self._dim = starts.dim
+        self._arguments = arguments
+        self._rule = rule
         self._journal = Journal(spark, folder).bind({"starts": vectors.tolist()})
         self._last_batch, record = self._journal.latest()
         self._state = _State(**record) if record else _State(0, numbers, vectors.tolist())
@@ -79,7 +82,8 @@ class ReselectK(StreamJob):
         return batch_no <= self._last_batch
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        state, keep = self._state, ["feed_id", "point_id", "features", "day"]
+        state = self._state
+        keep = ["feed_id", "point_id", "features", "day"]
         with cached(batch.withColumn("day", utc_day("arrived_at")).select(keep)) as pending:
             while True:
                 labelled = assign_nearest(pending, self._centres(state), keep)
@@ -88,9 +92,11 @@ class ReselectK(StreamJob):
                     self._append(labelled, state, batch_no)
                     break
                 self._append(labelled.where(F.col("day") < handover_day), state, batch_no)
-                state, pending = self._reselect(state), pending.where(F.col("day") >= handover_day)
+                state = self._reselect(state)
+                pending = pending.where(F.col("day") >= handover_day)
         self._journal.commit(batch_no, asdict(state))
-        self._last_batch, self._state = batch_no, state
+        self._last_batch = batch_no
+        self._state = state
 
     def labels(self) -> DataFrame:
         """Each message with its ``day``, and its cluster under the ``model_no`` then in use."""
@@ -119,7 +125,8 @@ class ReselectK(StreamJob):
     def _reselect(self, state: _State) -> _State:
         """The next model; it keeps the old centres if the period is too uniform to choose a K."""
         recent = self.labels().where(f"model_no = {state.model_no} AND day >= {state.first_day}")
-        points, model_no = recent.selectExpr("feed_id AS point_id", "features"), state.model_no + 1
+        points = recent.selectExpr("feed_id AS point_id", "features")
+        model_no = state.model_no + 1
         found = consensus_cluster(points, self._dim, self._arguments)
         centres = Centres(found.centres, self._dim) if found.best_k else self._centres(state)
 

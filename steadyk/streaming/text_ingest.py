@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from steadyk.functions.vectors import squared_distance_sql
 from steadyk.sources.merged_table import summing
 from steadyk.sources.tables import read_output
 from steadyk.sources.vector_text import classify_lines, named_lines
@@ -45,10 +46,11 @@ class IngestText(StreamJob):
 
     def file_report(self) -> DataFrame:
         """Per file: its good and bad lines, and its summed squared coordinates as a checksum."""
-        squares = "aggregate(features, 0d, (total, x) -> total + x * x) AS sum_squares"
-        good = self.points().selectExpr("file_name", "1 AS n_good", "0 AS n_bad", squares)
-        bad = self.quarantine().selectExpr("file_name", "0 n_good", "1 n_bad", "0d sum_squares")
-        return summing(["file_name"])(good.unionByName(bad))
+        squares = squared_distance_sql("features", f"array_repeat(0d, {self._dim})", self._dim)
+        good = self.points().selectExpr("file_name", "1", "0", squares)
+        bad = self.quarantine().selectExpr("file_name", "0", "1", "0d")
+        lines = good.union(bad).toDF("file_name", "n_good", "n_bad", "sum_squares")
+        return summing(["file_name"])(lines)
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return read_output(self.spark, f"{self.folder}/{name}", schema)

@@ -10,7 +10,6 @@ from tests.odd_tables import write_odd_tables
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
         # Small batches put group boundaries everywhere, and an offset zone exposes local dates.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "150",
         "spark.sql.session.timeZone": "Asia/Kolkata",

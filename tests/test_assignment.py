@@ -69,7 +69,8 @@ def assert_nearly_nearest(exact, found, dist2):
 @pytest.mark.parametrize("dim", [1, 2, 8, 30])
 def test_approximate_search_rarely_misses(spark, dim):
     random = np.random.default_rng(dim)
-    vectors, codes = np.tile(random.normal(size=(600, dim)), (2, 1)), random.normal(size=(400, dim))
+    vectors = np.tile(random.normal(size=(600, dim)), (2, 1))
+    codes = random.normal(size=(400, dim))
     points, centres = point_table(spark, vectors), Centres.from_vectors(spark, codes)
     rows = assign_approximately(points, centres, ["point_id"]).toPandas().sort_values("point_id")
     assert_nearly_nearest(distances(vectors, codes), rows.cluster_no, rows.dist2.to_numpy())

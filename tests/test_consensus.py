@@ -1,5 +1,3 @@
-from collections import defaultdict
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +5,7 @@ from pyspark.sql import functions as F
 from steadyk import limits
 from steadyk.operators import consensus, runs
 from steadyk.operators.components import consensus_components
-from steadyk.operators.hierarchy import consensus_hierarchy
+from steadyk.operators.hierarchy import consensus_hierarchy, cut_hierarchy
 from steadyk.operators.pairs import consensus_matrix, pair_histogram
 from steadyk.operators.selection import choose_k
 from steadyk.queries import logged_consensus
@@ -46,14 +44,17 @@ def test_every_pair_is_counted_once(spark, configure, drawn_share, tile_labels):
     configure({limits.TASK_CELLS: 0, limits.TILE_LABELS: tile_labels} if tile_labels else {})
     rows = noisy_labels(400, 14, drawn_share, noise=0.3)
     matrix = consensus_matrix(table(spark, rows + rows[::5], LABEL_SCHEMA), ["g"])
-    cells = sorted(matrix.drop("consensus").toArrow().to_pandas().itertuples(index=False, name=None))
+    cells = sorted(matrix.drop("consensus").toPandas().itertuples(index=False, name=None))
     assert cells == sorted((*pair, *counts) for pair, counts in pair_counts(rows).items())
 
 
 def test_huge_runs_cost_only_as_much_as_their_distinct_histories(spark):
     n = 120_000
     labels = spark.range(2 * n).selectExpr(
-        "0 AS g", "int(id % 2) AS h", "id DIV 2 AS point_id", "int(point_id % (2 + h)) AS cluster_no"
+        "0 AS g",
+        "int(id % 2) AS h",
+        "id DIV 2 AS point_id",
+        "int(point_id % (2 + h)) AS cluster_no",
     )
     histogram = pair_histogram(labels, ["g"]).groupBy("together").agg(F.sum("n_pairs"))
     alike = {step: step * (n // step) * (n // step - 1) // 2 for step in (1, 2, 3, 6)}
@@ -74,7 +75,7 @@ def test_components_follow_a_chain_too_long_for_one_task(spark, configure):
     configure(TILED | {limits.TASK_ROWS: 60})
     ids = np.random.default_rng(0).permutation(400).tolist()
     links = [i for i in range(399) if i != 149]
-    rows = [(0, 2 * i + again, ids[i + end], 0) for i in links for again in (0, 1) for end in (0, 1)]
+    rows = [(0, h, point, 0) for i in links for h in (2 * i, 2 * i + 1) for point in ids[i : i + 2]]
     found = consensus_components(table(spark, rows, LABEL_SCHEMA), ["g"]).collect()
     expected = [(0, i, min(part), len(part)) for part in (ids[:150], ids[150:]) for i in part]
     assert sorted(found) == sorted(expected)
@@ -85,26 +86,24 @@ def tree_labels():
     return noisy_labels(60, 12, drawn_share=0.7, noise=0.1) + [(0, 99, -1, 0)]
 
 
-def test_hierarchy_shows_stable_clusters_as_blocks(spark, tree_labels):
-    tree = consensus_hierarchy(table(spark, tree_labels, LABEL_SCHEMA), ["g"])
-    rows = tree.toPandas().sort_values("position", ignore_index=True)
-    assert list(rows.position) == list(range(61))
-    blocks = rows.point_id.groupby((~(rows.merge_consensus >= 0.4)).cumsum()).agg(set)
-    assert sorted(blocks, key=min) == [{-1}, *(set(range(i, 60, 3)) for i in range(3))]
-
-    counts, position = pair_counts(tree_labels), dict(zip(rows.point_id, rows.position))
-    children = defaultdict(list)
-    for row in rows.dropna(subset="parent_id").itertuples():
-        parent = rows.iloc[position[row.parent_id]]
-        assert parent.position < row.position <= parent.position + parent["size"] - row.size
-        assert not parent.merge_consensus > row.merge_consensus
-        children[row.parent_id].append(row)
-    for parent_id, (first, *later) in children.items():
-        levels = [child.merge_consensus for child in (first, *later)]
-        assert levels == sorted(levels, reverse=True)
-        joined = rows.point_id[first.position : first.position + first.size]
-        pooled = np.sum([counts.get((0, *sorted((parent_id, i))), (0, 0)) for i in joined], axis=0)
-        assert first.merge_consensus <= 1 and pooled[1] > 0
+@pytest.mark.parametrize("settings", [{}, TILED], ids=["whole", "tiled"])
+def test_hierarchy_shows_stable_clusters_as_blocks(spark, configure, tree_labels, settings):
+    configure(settings)
+    twins = [(g, h, i + 60, cluster) for g, h, i, cluster in tree_labels if 0 <= i < 30]
+    tree = consensus_hierarchy(table(spark, tree_labels + twins, LABEL_SCHEMA), ["g"])
+    blocks = cut_hierarchy(tree, ["g"], 0.4).toPandas().groupby("cluster_no").point_id.agg(set)
+    assert list(blocks.index) == [0, 1, 2, 3]
+    assert sorted(blocks, key=min) == [{-1}, *(set(range(i, 90, 3)) for i in range(3))]
+
+    rows = tree.toPandas().sort_values("position").set_index("point_id")
+    assert list(rows.position) == list(range(91))
+    for parent_id, children in rows.groupby("parent_id"):
+        parent = rows.loc[parent_id]
+        ends = parent.position + 1 + children["size"].cumsum()
+        assert list(children.position + children["size"]) == list(ends)
+        assert parent["size"] == 1 + children["size"].sum()
+        assert children.merge_consensus.is_monotonic_decreasing
+        assert not parent.merge_consensus > children.merge_consensus.min()
 
 
 def test_hierarchy_pools_the_counts_between_clusters(spark):
@@ -132,8 +131,20 @@ def test_hierarchy_orders_every_logged_point(spark, odd_dir):
         assert sorted(rows.position) == list(range(rows[rows.parent_id.isna()]["size"].sum()))
 
 
+def test_the_consensus_partition_recovers_the_groups_behind_the_steadiest_k(spark, tmp_path):
+    noises = {2: 0.9, 3: 0.05, 4: 0.6}
+    rows = [(k, *row) for k, noise in noises.items() for row in noisy_labels(30, 15, 0.8, noise)]
+    schema = "k int, study_id bigint, h int, point_id bigint, cluster_no int"
+    table(spark, [*rows, (2, 1, 0, 5, 0)], schema).write.parquet(f"{tmp_path}/memberships.parquet")
+    found = logged_consensus.consensus_partition(spark, str(tmp_path)).toPandas()
+    assert set(zip(found.study_id, found.k)) == {(0, 3)}
+    clusters = found.groupby("cluster_no").point_id.agg(set)
+    assert sorted(clusters, key=min) == [set(range(i, 30, 3)) for i in range(3)]
+
+
 def test_ties_and_undefined_scores_go_to_the_smallest_k(spark):
     rows = [(0, 2, None), (0, 3, 0.2 + 1e-12), (0, 4, 0.2), (1, 5, None), (1, 4, None)]
-    chosen = choose_k(table(spark, rows, "g int, k int, ambiguity double"), ["g"], ["ambiguity"], 1e-9)
+    scores = table(spark, rows, "g int, k int, ambiguity double")
+    chosen = choose_k(scores, ["g"], ["ambiguity"], 1e-9)
     expected = [(0, "ambiguity", 3, 0.2 + 1e-12, 2), (1, "ambiguity", 4, None, 0)]
     assert sorted(chosen.collect()) == expected

@@ -17,7 +17,10 @@ from tests.brute_force import centre_table, consensus_values, distances, point_t
 def stored(spark, odd_dir):
     """The usable vectors, and each set's cluster numbers and centres by ``(k, h)``."""
     centres = inputs.centre_sets(spark, odd_dir).table.toPandas().sort_values("cluster_no")
-    sets = {key: (list(s.cluster_no), np.stack(s.centroid)) for key, s in centres.groupby(["k", "h"])}
+    sets = {
+        key: (list(rows.cluster_no), np.stack(rows.centroid))
+        for key, rows in centres.groupby(["k", "h"])
+    }
     return brute_force.stored_vectors(odd_dir).to_numpy(), sets
 
 
@@ -62,8 +65,10 @@ def test_distribution_stays_close_when_signatures_are_thinned(spark):
     vectors, sets = random.normal(size=(3000, 8)), random.normal(size=(9, 4, 8))
     vectors[:1000] = 0
     centres = Centres(centre_table(spark, {(4, h): s for h, s in enumerate(sets)}), 8, ["k", "h"])
-    found = ensembles.approximate_distribution(point_table(spark, vectors), centres, resolution=1000)
-    cdf, exact = [row.cdf for row in sorted(found.collect())], consensus_values(vectors, sets)
+    points = point_table(spark, vectors)
+    found = ensembles.approximate_distribution(points, centres, resolution=1000)
+    cdf = [row.cdf for row in sorted(found.collect())]
+    exact = consensus_values(vectors, sets)
     assert 0 < np.abs(np.subtract(cdf, distribution(exact))).max() < 1 / 1000**0.5
     assert cdf == sorted(cdf) and cdf[-1] == 1
 
@@ -102,7 +107,8 @@ def assert_radii(rows, vectors, numbers, centres, error):
 
 
 def test_radii_of_stored_clusters(spark, odd_dir, stored, either_plan):
-    (vectors, sets), rows = stored, labelling.approx_distance_quantiles(spark, odd_dir).collect()
+    vectors, sets = stored
+    rows = labelling.approx_distance_quantiles(spark, odd_dir).collect()
     for key, centres in sets.items():
         assert_radii([row for row in rows if row[:2] == key], vectors, *centres, error=0.005)
 

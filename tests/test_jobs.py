@@ -4,10 +4,12 @@ import pytest
 
 from steadyk import cli
 from steadyk.operators.centres import Centres
-from steadyk.plans.jobs import cluster_table, write_partition
+from steadyk.plans.jobs import cluster_table, kmeans_text, write_partition
 from steadyk.plans.per_study import cluster_studies
 from steadyk.plans.sweep import SweepArguments, sweep
 from steadyk.queries import choosing_k
+from steadyk.queries.preparation import STUDY_ARGUMENT_CHECK_SQL
+from steadyk.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.brute_force import assert_labels_settled, blobs, point_table, stored_vectors, table
 
@@ -57,7 +59,8 @@ def test_the_job_finds_three_groups_and_writes_its_results(spark, tmp_path):
 
 @pytest.mark.parametrize("vectors", [[], blobs(4), [[1, 2]] * 30], ids=["none", "few", "all equal"])
 def test_the_job_has_no_result_without_enough_to_cluster(spark, tmp_path, vectors):
-    result = cluster_table(point_table(spark, vectors), str(tmp_path), 2, SweepArguments(**ARGUMENTS))
+    points = point_table(spark, vectors)
+    result = cluster_table(points, str(tmp_path), 2, SweepArguments(**ARGUMENTS))
     assert result.clustering.best_k is None and result.labels.isEmpty()
 
 
@@ -87,9 +90,20 @@ def test_a_sweep_of_stored_points_repeats_itself(spark, data_dir):
         assert row.coverage == pytest.approx(500 / (n * (n - 1) / 2))
 
 
+def test_single_passes_fit_the_same_resamples_less_closely(spark, data_dir):
+    rough = choosing_k.k_sweep_one_step(spark, data_dir).toPandas().sort_values("k")
+    full = choosing_k.k_sweep(spark, data_dir).toPandas().sort_values("k")
+    assert list(rough.cosampled_pairs) == list(full.cosampled_pairs)
+    assert rough.mean_dist2.sum() > full.mean_dist2.sum()
+    assert rough.ambiguity.between(0, 1).all()
+
+
 @pytest.mark.parametrize(
     ("query", "name", "dim"),
-    [(choosing_k.consensus_cluster, "points", 8), (choosing_k.consensus_cluster_wide, "wide_points", 256)],
+    [
+        (choosing_k.consensus_cluster, "points", 8),
+        (choosing_k.consensus_cluster_wide, "wide_points", 256),
+    ],
     ids=["narrow", "wide"],
 )
 def test_stored_points_are_all_labelled_by_a_settled_fit(spark, odd_dir, query, name, dim):
@@ -105,8 +119,7 @@ def test_each_study_gets_its_own_k_and_bad_studies_are_listed(spark, tmp_path):
     points = point_table(spark, blobs(300)).selectExpr("*", "point_id DIV 100 AS study_id")
     points = points.where("study_id != 1 OR point_id % 3 > 0")
     arguments = [(0, "2,...,5"), (1, "4,...,2"), (2, "1"), (3, "2"), (4, "2,...")]
-    schema = "study_id bigint, k_values string, sample_size int, converge_dist double, n_resamples int"
-    studies = table(spark, [(*row, 50, 0.0, 12) for row in arguments], schema)
+    studies = table(spark, [(*row, 50, 0.0, 12) for row in arguments], SCHEMAS["studies"])
     results = cluster_studies(studies, points, str(tmp_path), 2, n_starts=6)
 
     assert dict(results.skipped.collect()) == {3: "few_points", 4: "bad_range"}
@@ -120,7 +133,9 @@ def test_stored_studies_are_fitted_to_their_own_limits(spark, data_dir):
     studies = pd.read_parquet(f"{data_dir}/studies.parquet").set_index("study_id")
     study_of = pd.read_parquet(f"{data_dir}/points.parquet").set_index("point_id").study_id
     vectors = stored_vectors(data_dir)
-    assert sorted(labels.point_id) == [i for i in vectors.index if study_of[i] in {*labels.study_id}]
+    checked = brute_force.run_sql(STUDY_ARGUMENT_CHECK_SQL, data_dir).to_pandas()
+    runnable = set(checked.study_id[checked.status == "ok"])
+    assert sorted(labels.point_id) == [i for i in vectors.index if study_of[i] in runnable]
     for study, rows in labels.groupby("study_id"):
         assert set(rows.cluster_no) == set(range(rows.best_k.max()))
         assert_labels_settled(vectors.loc[rows.point_id], rows, studies.converge_dist[study])
@@ -149,3 +164,9 @@ def test_command_line_jobs(spark, configure, tmp_path, capsys):
     assert cli.main(["kmeans", *paths, "--k", "91"]) == 1
     with pytest.raises(SystemExit, match="2"):
         cli.main(["kmeans", *paths, "--k", "0"])
+
+
+@pytest.mark.parametrize(("source", "output"), [("out/labels/a.txt", "out"), ("in", "in/out")])
+def test_a_job_neither_replaces_its_input_nor_reads_its_output(spark, tmp_path, source, output):
+    with pytest.raises(ValueError, match="lies in"):
+        kmeans_text(spark, f"{tmp_path}/{source}", f"{tmp_path}/{output}", 2, 2, 0.01)

@@ -141,7 +141,8 @@ def test_fits_are_as_good_as_plain_passes(spark, data_dir, query, read_starts, n
     sse = np.bincount(nearest, exact.min(axis=1), len(totals))
     np.testing.assert_allclose(totals.sse, sse, atol=1e-9)
     starts = read_starts(spark, data_dir).arrays.vectors
-    assert sse.sum() <= 1.02 * cost(vectors, brute_force.lloyd(vectors, starts, 0.01, max_passes)[0])
+    plain, _ = brute_force.lloyd(vectors, starts, 0.01, max_passes)
+    assert sse.sum() <= 1.02 * cost(vectors, plain)
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])

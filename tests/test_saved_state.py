@@ -23,9 +23,11 @@ def stop(*arguments):
 
 
 def test_a_resumed_fit_equals_an_unbroken_one(spark, tmp_path):
-    vectors, rule = np.random.default_rng(0).normal(size=(200, 2)), StopRule(0.001, max_passes=5)
+    vectors = np.random.default_rng(0).normal(size=(200, 2))
+    rule = StopRule(0.001, max_passes=5)
     points, starts = point_table(spark, vectors), Centres.from_vectors(spark, vectors[:3])
-    unbroken, folder = resumable_fit(points, starts, rule, f"{tmp_path}/whole"), str(tmp_path)
+    unbroken = resumable_fit(points, starts, rule, f"{tmp_path}/whole")
+    folder = str(tmp_path)
 
     assert resumable_fit(points, starts, rule, folder, stop_after=2).count() == 2
     assert not (tmp_path / "centres").exists()
@@ -41,8 +43,10 @@ def test_a_resumed_fit_equals_an_unbroken_one(spark, tmp_path):
         resumable_fit(points, starts, StopRule(0.5), folder)
 
 
-def test_a_resumed_sweep_keeps_finished_ks_and_ignores_half_saved_ones(spark, tmp_path, monkeypatch):
-    draws = spark.range(90).selectExpr("1L study_id", "int(id % 2) h", "id draw_no", "id % 40 point_id")
+def test_a_resumed_sweep_keeps_finished_ks_only(spark, tmp_path, monkeypatch):
+    draws = spark.range(90).selectExpr(
+        "1L AS study_id", "int(id % 2) AS h", "id AS draw_no", "id % 40 AS point_id"
+    )
     job = (draws, point_table(spark, blobs(40)), 2, [2, 3], StopRule(0.01))
     first_files = resumable_sweep(*job, str(tmp_path), stop_after=1).inputFiles()
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -63,7 +67,8 @@ def test_late_and_replayed_messages_never_undo_newer_ones(spark, tmp_path):
         return feed_id, point_id, x is None, x and [x], when, when
 
     def reopened():
-        return LabelTable(spark, str(tmp_path), Centres.from_vectors(spark, np.array([[0.0], [10.0]])))
+        centres = Centres.from_vectors(spark, np.array([[0.0], [10.0]]))
+        return LabelTable(spark, str(tmp_path), centres)
 
     newer = [message(5, 0, None, 5), message(6, 1, 9.0, 5), message(7, 8, 1.0, 5)]
     older = [message(8, 0, 1.0, 4), message(1, 1, 2.0, 5), message(2, 2, 8.0, None)]
@@ -76,12 +81,13 @@ def test_late_and_replayed_messages_never_undo_newer_ones(spark, tmp_path):
 
 
 @pytest.mark.parametrize("task_cells", [10**6, 0], ids=["whole", "tiled"])
-def test_pair_counts_ignore_how_labels_are_batched(spark, configure, tmp_path, monkeypatch, task_cells):
+def test_pair_counts_ignore_batching(spark, configure, tmp_path, monkeypatch, task_cells):
     configure({limits.TASK_CELLS: task_cells, limits.TILE_LABELS: 9})
     random = np.random.default_rng(0)
     rows = [(g, h, i, int(random.integers(2))) for i in range(8) for g in (1, 2) for h in range(3)]
     schema = "study_id bigint, h int, point_id bigint, cluster_no int, k int"
-    first, second = (table(spark, [(*r, 2) for r in part], schema) for part in (rows[:29], rows[20:]))
+    labels = [(*row, 2) for row in rows]
+    first, second = table(spark, labels[:29], schema), table(spark, labels[20:], schema)
 
     PairCountTable(spark, str(tmp_path)).merge(0, first)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

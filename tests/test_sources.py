@@ -75,10 +75,13 @@ def test_merged_table_takes_each_batch_once(spark, configure, tmp_path, family,
     def reopened():
         return MergedTable(spark, str(tmp_path), summing(["a", "b"]), family)
 
-    assert reopened().read() is None
+    assert reopened().is_empty
     for batch_no in (1, 2, 2, 3, 1):
         batch = table(spark, [(0, 0, 1), (batch_no, 0, 5)], "a int, b int, n bigint")
         reopened().merge(batch_no, batch)
+    failing = spark.range(8).selectExpr(
+        "0 AS a", "int(id) AS b", "IF(id = 7, raise_error('stopped midway'), id) AS n"
+    )
     with pytest.raises(Exception, match="stopped midway"):
-        reopened().merge(4, batch.selectExpr("a", "b", "IF(a > 0, raise_error('stopped midway'), n) n"))
+        reopened().merge(4, failing)
     assert sorted(reopened().read().collect()) == [(0, 0, 3), (1, 0, 5), (2, 0, 5), (3, 0, 5)]

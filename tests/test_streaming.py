@@ -29,7 +29,7 @@ NEAREST = distances(VECTORS, CENTRES).argmin(axis=1)
 
 
 def run_with_restarts(deliveries, land, read, open_job):
-    """Restart after each delivery; the second is handled, lost before Spark notes it, and redone."""
+    """Restart after each delivery. The second is handled, but crashes before Spark notes it."""
     for number, delivery in enumerate(deliveries):
         land(number, delivery)
         if number == 1:
@@ -69,7 +69,8 @@ def run_on_feed(spark, configure, tmp_path):
 
     def run(job_type, *arguments):
         def open_job():
-            return job_type(spark, f"{tmp_path}/job", Centres.from_vectors(spark, CENTRES), *arguments)
+            centres = Centres.from_vectors(spark, CENTRES)
+            return job_type(spark, f"{tmp_path}/job", centres, *arguments)
 
         return run_on_table(
             spark, tmp_path, "point_feed", deliveries, lambda feed: new_vectors(feed, 2), open_job
@@ -134,7 +135,8 @@ def test_scores_are_right_when_runs_span_batches(spark, configure, tmp_path, dis
         lambda stream: new_labels(stream, disorder),
         lambda: ConnectivityScores(spark, f"{tmp_path}/job"),
     )
-    joined = {k: sum(n[0] for pair, n in pair_counts(labels).items() if pair[0] == k) for k in (2, 3)}
+    counts = pair_counts(labels)
+    joined = {k: sum(n[0] for pair, n in counts.items() if pair[0] == k) for k in (2, 3)}
     expected = [(1, k, n, 108, n / 108, n == max(joined.values())) for k, n in joined.items()]
     assert sorted(job.scores().collect()) == [*expected, (2, 2, 0, 0, None, False)]
 
