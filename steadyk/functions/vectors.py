@@ -61,9 +61,10 @@ def squared_distance(left: str, right: str, dim: int) -> Column:
     return F.expr(squared_distance_sql(left, right, dim))
 
 
-def elementwise(aggregate: str, vector: str, dim: int) -> Column:
-    """A SQL aggregate such as ``avg`` or ``sum`` applied to each coordinate.
+def elementwise(aggregate: str, vector: str, dim: int, *arguments: str) -> Column:
+    """A SQL aggregate such as ``avg`` applied to each coordinate, with any further arguments.
 
     The scalar buffers let Spark combine on the map side, so only totals are shuffled.
     """
-    return F.expr(f"array({', '.join(f'{aggregate}({vector}[{i}])' for i in range(dim))})")
+    calls = (f"{aggregate}({', '.join([f'{vector}[{i}]', *arguments])})" for i in range(dim))
+    return F.expr(f"array({', '.join(calls)})")

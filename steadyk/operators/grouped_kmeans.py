@@ -180,27 +180,31 @@ class _Job:
     def fit(self, batch: pa.RecordBatch, measure: Measure) -> _Result:
         """Start all attempts from the vectors in ``batch`` and run them against ``measure``."""
         block = self._block(batch)
-        heads = batch.take(block.bounds[:-1])
-        distinct, bounds = _distinct_vectors(block)
-        n_distinct = np.diff(bounds)
+        groups = batch.take(block.bounds[:-1])
+        runs, attempt = self._start(block, groups["ks"])
+        fit = iterate(measure, runs, self.rule, groups["converge_dist"].to_numpy()[runs.groups])
+
+        k = np.diff(runs.bounds)
+        outcome = {"k": k, "attempt": attempt, "n_passes": fit.n_passes, "converged": fit.converged}
+        keys = {key: groups[key].take(runs.groups) for key in self.keys}
+        rivals = bounds_from_keys(len(k), [runs.groups, k])
+        return _Result(fit, pa.record_batch(keys | outcome), self._choose(fit, rivals))
+
+    def _start(self, block: Block, ks: pa.ListArray) -> tuple[Runs, np.ndarray]:
+        """One run per group, K and attempt that can be made, and the runs' attempt numbers."""
         attempts = self.starts.attempts
-
-        group = heads["ks"].value_parent_indices().to_numpy().repeat(attempts)
-        k = heads["ks"].flatten().to_numpy().repeat(attempts)
+        group = ks.value_parent_indices().to_numpy().repeat(attempts)
+        k = ks.flatten().to_numpy().repeat(attempts)
         attempt = np.arange(len(k)) % attempts
+
+        distinct, bounds = _distinct_vectors(block)
+        n_distinct = np.diff(bounds)
         made = self.starts.wrap | ((attempt + 1) * k <= n_distinct[group])
-        group = group[made]
-        k = k[made]
-        attempt = attempt[made]
-
-        listed = bounds[group].repeat(k) + spans(attempt * k, k) % n_distinct[group].repeat(k)
-        runs = Runs(block.points[distinct[listed]], bounds_from_counts(k), group)
-        fit = iterate(measure, runs, self.rule, heads["converge_dist"].to_numpy()[group])
-        described = pa.record_batch(
-            [*heads.select(self.keys).take(group).columns, k, attempt, fit.n_passes, fit.converged],
-            names=[*self.keys, "k", "attempt", "n_passes", "converged"],
-        )
-        return _Result(fit, described, self._choose(fit, bounds_from_keys(len(k), [group, k])))
+        group, k, attempt = group[made], k[made], attempt[made]
+
+        place_in_list = spans(attempt * k, k) % n_distinct[group].repeat(k)
+        rows = distinct[bounds[group].repeat(k) + place_in_list]
+        return Runs(block.points[rows], bounds_from_counts(k), group), attempt
 
     def _choose(self, fit: Fit, rivals: np.ndarray) -> np.ndarray:
         """Mark the best run within each stretch of rival attempts."""
@@ -229,18 +233,21 @@ def _distinct_vectors(block: Block) -> tuple[np.ndarray, np.ndarray]:
 def _fit_across_tasks(rows: DataFrame, job: _Job, schema: str) -> Iterator[DataFrame]:
     """Fit large groups in waves, each with no more centres than may be sent to every task."""
     keys, attempts = job.keys, job.starts.attempts
-    candidates = map_batches(
-        rows.sortWithinPartitions(*keys, "turn"), job.possible_starts, schema_of(rows, rows.columns)
-    )
-    leading = checkpoint(
+    ordered = rows.sortWithinPartitions(*keys, "turn")
+    candidates = map_batches(ordered, job.possible_starts, schema_of(rows, rows.columns))
+    candidates = checkpoint(candidates)
+
+    ks = candidates.select(*keys, "ks").distinct().select(F.explode("ks").alias("k"))
+    n_centres, largest_k = ks.agg(F.zeroifnull(F.sum("k")), F.zeroifnull(F.max("k"))).first()
+    leading = (
         candidates.groupBy(*keys, "ks", "converge_dist", "features")
         .agg(F.min("turn").alias("turn"))
         .withColumn("turn", F.row_number().over(Window.partitionBy(*keys).orderBy("turn")))
+        # The constant bound lets Spark discard all but the leaders before the window's shuffle.
+        .where(F.col("turn") <= attempts * largest_k)
         .where(F.col("turn") <= attempts * F.array_max("ks"))
     )
-    n_centres = leading.where("turn = 1").select(F.explode("ks").alias("k")).agg(F.sum("k"))
-    n_values = (n_centres.first()[0] or 0) * attempts * job.dim
-    n_waves = math.ceil(n_values / limits.BROADCAST_VALUES.of(rows))
+    n_waves = math.ceil(n_centres * attempts * job.dim / limits.BROADCAST_VALUES.of(rows))
     for wave in range(n_waves):
         starts = leading.where(F.pmod(F.hash(*keys), F.lit(n_waves)) == wave).toArrow()
         if len(starts):
@@ -251,6 +258,7 @@ def _fit_across_tasks(rows: DataFrame, job: _Job, schema: str) -> Iterator[DataF
 def _fit_wave(
     rows: DataFrame, starts: pa.RecordBatch, job: _Job, schema: str
 ) -> Iterator[DataFrame]:
+    """The centres and labels of the groups whose leading vectors are in ``starts``."""
     spark, dim = rows.sparkSession, job.dim
     groups = pa.table(starts.select(job.keys).take(group_bounds(starts, job.keys)[:-1]))
     groups = groups.append_column("group_no", pa.array(np.arange(len(groups))))

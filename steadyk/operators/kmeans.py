@@ -5,23 +5,26 @@ A fit is a table with one row per centre: the keys of its set, ``cluster_no``, t
 and ``converged``.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from steadyk.functions.batches import owners, to_batch, to_matrix, to_vectors
-from steadyk.functions.lloyd import Block, Runs, StopRule, iterate
+from steadyk.functions.lloyd import Runs, StopRule, iterate
+from steadyk.functions.vectors import elementwise
 from steadyk.operators.centres import Centres, centre_shift, move_centres
 from steadyk.operators.partitioning import lookup, spread, union_all
 from steadyk.operators.passes import PackedPoints, cluster_totals
+from steadyk.operators.sampling import DEFAULT_SEED, ticket
 from steadyk.sources.workspace import checkpoint
 
 # With more centres than this, a pass costs enough per point to be worth using every core for.
 _MANY_CENTRES = 32
 
+# Enough lots that two of only a few distinct vectors seldom fall into the same one.
+_LOTS_PER_START = 64
+
 
 def fit_centres(points: DataFrame, starts: Centres, rule: StopRule) -> DataFrame:
     """Fit every set of ``starts`` to all points.
@@ -29,29 +32,49 @@ def fit_centres(points: DataFrame, starts: Centres, rule: StopRule) -> DataFrame
     The sets share each pass over the data and stop independently, so the number of Spark jobs
     follows the slowest set and not the number of sets.
     """
-    if starts.arrays is None:
+    arrays = starts.arrays
+    if arrays is None:
         return _fit_as_tables(points, starts, rule)
+
     vectors = points.select("features")
-    if len(starts.arrays.vectors) > _MANY_CENTRES:
+    if len(arrays.vectors) > _MANY_CENTRES:
         vectors = spread(vectors)
     with PackedPoints(vectors, starts.dim) as packed:
-        return _fit_packed(packed, starts, rule)
+        fit = iterate(packed.measure, Runs.ungrouped(arrays.vectors, arrays.bounds), rule)
+
+    set_of = owners(arrays.bounds)
+    columns = {name: arrays.names[name] for name in starts.names} | {
+        "centroid": to_vectors(fit.runs.centres),
+        "size": fit.totals.size,
+        "sse": fit.totals.sse,
+        "n_passes": fit.n_passes[set_of],
+        "converged": fit.converged[set_of],
+    }
+    return points.sparkSession.createDataFrame(pa.table(columns))
 
 
-def fit_random(points: DataFrame, dim: int, k: int, rule: StopRule, seed: int) -> DataFrame:
-    """Fit ``k`` centres, starting from random points; fewer than ``k`` points give no rows.
+def random_starts(points: DataFrame, dim: int, k: int, seed: int = DEFAULT_SEED) -> Centres:
+    """Draw ``k`` different vectors as starting centres; fewer than ``k`` points give none.
 
-    The starts depend on the seed and the vectors alone, so the points need no ids.
+    Vectors are hashed into lots and each lot keeps its lowest ticket. That needs no ids, and a
+    vector with very many copies costs no more than another. Too few vectors are used repeatedly.
     """
     check_k(k)
-    with PackedPoints(points.select("features"), dim) as packed:
-        starts = Centres.from_vectors(points.sparkSession, _random_vectors(packed, dim, k, seed))
-        if starts.arrays is None:
-            fit = _fit_as_tables(points, starts, rule)
-        else:
-            fit = _fit_packed(packed, starts, rule)
-    n_points = fit.agg(F.sum("size")).first()[0] or 0
-    return fit if n_points >= k else fit.limit(0)
+    leaders = to_batch(
+        points.withColumn("ticket", ticket(seed, "start", "features"))
+        .groupBy(F.pmod("ticket", F.lit(_LOTS_PER_START * k)))
+        .agg(
+            F.min("ticket").alias("lowest"),
+            elementwise("min_by", "features", dim, "ticket").alias("features"),
+            F.count("*").alias("n_points"),
+        )
+        .orderBy("lowest")
+        .limit(k)
+        .toArrow()
+    )
+    n_starts = k if leaders["n_points"].to_numpy().sum() >= k else 0
+    vectors = np.resize(to_matrix(leaders["features"], dim), (n_starts, dim))
+    return Centres.from_vectors(points.sparkSession, vectors)
 
 
 def check_k(k: int) -> None:
@@ -76,22 +99,9 @@ def summarise_restarts(fit: DataFrame, slack: float = 0.001) -> DataFrame:
     )
 
 
-def _fit_packed(packed: PackedPoints, starts: Centres, rule: StopRule) -> DataFrame:
-    arrays = starts.arrays
-    fit = iterate(packed.measure, Runs.ungrouped(arrays.vectors, arrays.bounds), rule)
-    set_of = owners(arrays.bounds)
-    columns = {name: arrays.names[name] for name in starts.names} | {
-        "centroid": to_vectors(fit.runs.centres),
-        "size": fit.totals.size,
-        "sse": fit.totals.sse,
-        "n_passes": fit.n_passes[set_of],
-        "converged": fit.converged[set_of],
-    }
-    return starts.table.sparkSession.createDataFrame(pa.table(columns))
-
-
 def _fit_as_tables(points: DataFrame, starts: Centres, rule: StopRule) -> DataFrame:
     """The same fit for centres too many to collect; empty ones stay even if the rule settles."""
+    # The constant key gives a lone set, which has no keys of its own, something to join on.
     dim, keys = starts.dim, [*starts.keys, "_set"]
     moving = starts.table.select(*starts.names, "centroid", F.lit(0).alias("_set"))
     finished = []
@@ -114,26 +124,3 @@ def _fit_as_tables(points: DataFrame, starts: Centres, rule: StopRule) -> DataFr
         .fillna(0, ["size", "sse"])
         .select(*starts.names, "centroid", "size", "sse", "n_passes", "converged")
     )
-
-
-def _random_vectors(packed: PackedPoints, dim: int, k: int, seed: int) -> np.ndarray:
-    """The ``k`` distinct vectors with the lowest seeded hashes, repeated if there are fewer."""
-    multipliers = np.random.default_rng(seed % 2**64).integers(2**64, size=dim, dtype=np.uint64) | 1
-
-    def lowest(blocks: Iterator[Block]) -> Iterator[list]:
-        tickets = np.empty(0, np.int64)
-        vectors = np.empty((0, dim))
-        for block in blocks:
-            mixed = (block.points + 0.0).view(np.uint64) + multipliers
-            for _ in range(3):
-                mixed = (mixed ^ (mixed >> 32)) * multipliers
-            drawn = mixed.sum(axis=1).view(np.int64)
-            better = drawn <= (tickets[-1] if len(tickets) == k else drawn.max())
-            tickets, first = np.unique(np.append(tickets, drawn[better]), return_index=True)
-            tickets = tickets[:k]
-            vectors = np.vstack([vectors, block.points[better]])[first[:k]]
-        yield [tickets, to_vectors(vectors)]
-
-    leaders = packed.map(lowest, "ticket bigint, features array<double>").dropDuplicates(["ticket"])
-    vectors = to_matrix(to_batch(leaders.orderBy("ticket").limit(k).toArrow())["features"], dim)
-    return np.resize(vectors, (k, dim)) if len(vectors) else vectors

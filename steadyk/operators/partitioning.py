@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from steadyk import limits
 from steadyk.functions.batches import whole_groups
+from steadyk.session import shuffle_width
 from steadyk.sources.workspace import checkpoint
 
 
@@ -73,9 +74,7 @@ def map_groups(
 
     # Kernels do far more work per byte than a scan, so their partitions must not be merged by
     # size. Hence the explicit number, and the hash that keeps an earlier shuffle from being reused.
-    conf = rows.sparkSession.conf
-    n_tasks = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    n_tasks = int(n_tasks or conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = shuffle_width(rows.sparkSession)
     arranged = rows.repartition(n_tasks, F.xxhash64(*keys)).sortWithinPartitions(*keys, *order)
     return map_partitions(arranged, run, schema)
 

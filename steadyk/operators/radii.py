@@ -7,6 +7,7 @@ so that no task receives those of all others. Each of the two thinnings moves a
 for ``percentile_approx``, which takes several times as long as the labelling itself.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
 
@@ -23,8 +24,8 @@ from steadyk.operators.partitioning import map_groups, map_partitions, schema_of
 
 _SUMMARY_FIELDS = "slot int, values array<double>, weights array<bigint>"
 
-# Arrow batches that a task summarises at a time.
-_BATCHES_PER_SUMMARY = 100
+# A task summarises as many Arrow batches at a time as have this many columns between them.
+_COLUMNS_HELD = 400
 
 # Groups into which a cluster's summaries are first merged.
 _LANES = 1024
@@ -42,7 +43,7 @@ def approximate_radii(
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         searches = (Search(to_matrix(batch["features"], dim)) for batch in batches)
-        while held := list(islice(searches, _BATCHES_PER_SUMMARY)):
+        while held := list(islice(searches, math.ceil(_COLUMNS_HELD / dim))):
             for own in arrays.sets():
                 clusters = _distances_by_cluster(held, arrays.vectors[own])
                 yield _as_columns(

@@ -19,7 +19,7 @@ from steadyk.functions.lloyd import StopRule
 from steadyk.functions.vectors import is_usable
 from steadyk.operators.assignment import assign_nearest
 from steadyk.operators.centres import Centres
-from steadyk.operators.kmeans import check_k, fit_random
+from steadyk.operators.kmeans import check_k, fit_centres, random_starts
 from steadyk.operators.points import rejected, usable
 from steadyk.operators.sampling import DEFAULT_SEED
 from steadyk.plans.sweep import Clustering, SweepArguments, check_criterion, consensus_cluster
@@ -85,7 +85,8 @@ def kmeans_text(
     """Fit a given K to the vectors in the text files at ``path``, and return the fit."""
     check_k(k)
     rule = StopRule(converge_dist, settle=True)
-    fit = fit_random(_load_text(spark, path, output, dim).points, dim, k, rule, seed)
+    points = _load_text(spark, path, output, dim).points
+    fit = fit_centres(points, random_starts(points, dim, k, seed), rule)
     write_centres(fit, f"{output}/centres")
     return fit
 

@@ -20,6 +20,9 @@ from steadyk.sources.workspace import write_scratch
 
 _STUDY = ["study_id"]
 
+# A longer K list is cut into parts, so that one study's arguments cannot overload a task.
+_KS_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class StudyResults:
@@ -79,14 +82,20 @@ def cluster_studies(
 
 
 def _score(plans: DataFrame, points: DataFrame, dim: int, starts: Starts, seed: int) -> DataFrame:
+    """Each study's consensus measures per K, from clustering fresh resamples of its points."""
+    # Draws depend only on the points and on h, so every part of a K list sees the same ones.
+    part = [*_STUDY, "list_place"]
+    parts = plans.selectExpr("*", f"explode(sequence(1, size(ks), {_KS_PER_TASK})) AS list_place")
+    parts = parts.withColumn("ks", F.slice("ks", "list_place", _KS_PER_TASK))
+
     largest = plans.agg(F.max("sample_size")).first()[0] or 0
-    drawn = subsample_groups(lookup(points, plans, _STUDY), _STUDY, largest, seed)
-    resamples = plans.selectExpr(
-        *_STUDY, "explode(sequence(0, n_resamples - 1)) AS h", "sample_size AS count"
+    drawn = subsample_groups(lookup(points, parts, _STUDY), part, largest, seed)
+    resamples = parts.selectExpr(
+        *part, "explode(sequence(0, n_resamples - 1)) AS h", "sample_size AS count"
     )
     labels = fit_groups(
         drawn.withColumn("turn", ticket(seed, "start", "h", "point_id")),
-        [*_STUDY, "h"],
+        [*part, "h"],
         dim,
         F.col("ks"),
         StopRule(0.0),

@@ -8,7 +8,7 @@ from steadyk.functions.scores import zero_below
 from steadyk.operators.approximate import approximate_fit
 from steadyk.operators.centres import move_centres
 from steadyk.operators.grouped_kmeans import GroupFits, Starts, fit_groups
-from steadyk.operators.kmeans import fit_centres, fit_random, summarise_restarts
+from steadyk.operators.kmeans import fit_centres, random_starts, summarise_restarts
 from steadyk.operators.passes import cluster_totals
 from steadyk.operators.points import Scaling, usable
 from steadyk.plans.resumable_fit import resumable_fit
@@ -168,7 +168,7 @@ def kmeans_scaled_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     points = usable(lines.select(F.array(*lines.columns).alias("features")), dim)
     scaling = Scaling.fit(points, dim)
     scaled = points.select(scaling.apply("features").alias("features"))
-    fit = fit_random(scaled, dim, 5, StopRule(0.01, settle=True), seed=42)
+    fit = fit_centres(scaled, random_starts(scaled, dim, 5), StopRule(0.01, settle=True))
     return fit.select(
         "cluster_no",
         F.posexplode("centroid").alias("dim", "scaled_coord"),

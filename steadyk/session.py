@@ -31,6 +31,15 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The partitions of a shuffle that is not merged at run time: as set, or one per core."""
+    return int(
+        spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        or spark.conf.get("spark.sql.shuffle.partitions", None)
+        or spark.sparkContext.defaultParallelism
+    )
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open, for the length of a ``with`` statement."""

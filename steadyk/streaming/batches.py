@@ -5,15 +5,17 @@ it again on the same folder continues where it stopped.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from steadyk.operators.partitioning import map_batches, schema_of
 from steadyk.operators.points import usable
-from steadyk.session import default_settings
+from steadyk.session import default_settings, shuffle_width
 from steadyk.sources.tables import SCHEMAS
 
 # How far out of ``arrived_at`` order the first delivery of a message may reach the stream.
@@ -43,18 +45,34 @@ def read_table_stream(
     return landing_reader(spark, max_files).schema(SCHEMAS[name]).parquet(folder)
 
 
+def first_deliveries(
+    stream: DataFrame, keys: Sequence[str], received: str, disorder: str | None
+) -> DataFrame:
+    """Each row once, where rows equal in ``keys`` are copies and ``received`` is the first receipt.
+
+    A copy keeps that time however late it comes. It is recognised while the time is recent and
+    falls behind the watermark afterwards, so it never counts, and the state stays bounded. This
+    is exact as long as first deliveries are at most ``disorder`` out of order. For a stream in no
+    order at all, None remembers every key instead.
+    """
+
+    def drop_nearby_copies(batch: pa.RecordBatch) -> Iterator[list]:
+        yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy()).columns
+
+    # A stream's own de-duplication sends every copy to one task, which a retry storm would swamp.
+    stream = map_batches(stream, drop_nearby_copies, schema_of(stream, stream.columns))
+    if disorder is not None:
+        stream = stream.withWatermark(received, disorder)
+    return stream.dropDuplicates([*keys, received])
+
+
 def new_vectors(feed: DataFrame, dim: int, disorder: str | None = DEFAULT_DISORDER) -> DataFrame:
-    """The feed's messages that set a usable vector, each once.
+    """The ``first_deliveries`` of the messages that set a usable vector.
 
-    A redelivered copy keeps the ``arrived_at`` of the first receipt. It is therefore recognised
-    while that time is recent and falls behind the watermark afterwards, so it never counts, and
-    the state stays bounded. The watermark has nothing to do with ``measured_at``: a late reading
-    is never dropped. For a feed in no order at all, a ``disorder`` of None remembers every id.
+    Only the order of ``arrived_at`` matters, so a reading that was measured long ago still counts.
     """
     vectors = usable(feed.where("NOT is_delete"), dim)
-    if disorder is not None:
-        vectors = vectors.withWatermark("arrived_at", disorder)
-    return vectors.dropDuplicates(["feed_id", "arrived_at"])
+    return first_deliveries(vectors, ["feed_id"], "arrived_at", disorder)
 
 
 def utc_day(timestamp: str) -> Column:
@@ -80,8 +98,9 @@ class StreamJob(ABC):
         """Start or continue the job; ``trigger`` is as for ``DataStreamWriter.trigger``."""
         writer = stream.writeStream.foreachBatch(self._process_once)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+        width = {"spark.sql.shuffle.partitions": str(shuffle_width(stream.sparkSession))}
         # A query copies the session's settings when it starts, so they are needed only that long.
-        with default_settings(stream.sparkSession, _STREAM_DEFAULTS):
+        with default_settings(stream.sparkSession, _STREAM_DEFAULTS | width):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:

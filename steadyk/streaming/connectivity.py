@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from steadyk.functions.scores import pair_count
 from steadyk.operators.partitioning import restrict
 from steadyk.sources.merged_table import MergedTable, summing
-from steadyk.streaming.batches import StreamJob, cached
+from steadyk.streaming.batches import StreamJob, cached, first_deliveries
 
 _MATRIX = ["study_id", "k"]
 _RUN = [*_MATRIX, "h"]
@@ -20,9 +20,7 @@ def new_labels(memberships: DataFrame, disorder: str | None = None) -> DataFrame
     at most ``disorder`` out of ``logged_at`` order, passing that bounds the state.
     """
     labels = memberships.where("cluster_no IS NOT NULL")
-    if disorder is not None:
-        labels = labels.withWatermark("logged_at", disorder)
-    return labels.dropDuplicates([*_RUN, "point_id", "logged_at"])
+    return first_deliveries(labels, [*_RUN, "point_id"], "logged_at", disorder)
 
 
 class ConnectivityScores(StreamJob):

@@ -118,13 +118,13 @@ def test_stored_points_are_all_labelled_by_a_settled_fit(spark, odd_dir, query,
 def test_each_study_gets_its_own_k_and_bad_studies_are_listed(spark, tmp_path):
     points = point_table(spark, blobs(300)).selectExpr("*", "point_id DIV 100 AS study_id")
     points = points.where("study_id != 1 OR point_id % 3 > 0")
-    arguments = [(0, "2,...,5"), (1, "4,...,2"), (2, "1"), (3, "2"), (4, "2,...")]
+    arguments = [(0, "2,...,12"), (1, "4,...,2"), (2, "1"), (3, "2"), (4, "2,...")]
     studies = table(spark, [(*row, 50, 0.0, 12) for row in arguments], SCHEMAS["studies"])
     results = cluster_studies(studies, points, str(tmp_path), 2, n_starts=6)
 
     assert dict(results.skipped.collect()) == {3: "few_points", 4: "bad_range"}
     assert sorted(results.choices.collect()) == [(0, 3, 0.0), (1, 2, 0.0), (2, 1, None)]
-    assert (results.scores.count(), results.centres.count()) == (4 + 3 + 1, 3 + 2 + 1)
+    assert (results.scores.count(), results.centres.count()) == (11 + 3 + 1, 3 + 2 + 1)
     assert results.labels.count() == points.count()
 
 

@@ -8,7 +8,7 @@ from steadyk.functions.lloyd import StopRule
 from steadyk.operators.approximate import approximate_fit
 from steadyk.operators.centres import Centres
 from steadyk.operators.grouped_kmeans import Starts, fit_groups
-from steadyk.operators.kmeans import fit_centres, fit_random
+from steadyk.operators.kmeans import fit_centres, random_starts
 from steadyk.queries import fitting, inputs, logged_runs
 from tests import brute_force
 from tests.brute_force import assert_same_rows, assert_settled, blobs, distances, point_table
@@ -48,16 +48,20 @@ def test_settling_refills_empty_clusters(spark):
 
 def test_settling_ends_with_too_few_distinct_vectors(spark):
     points = point_table(spark, [[0.1, 0.7]] * 30 + [[0.3, 0.3]] * 7)
-    _, rows = fitted(fit_random(points, 2, 4, StopRule(0.0, settle=True), seed=1))
+    _, rows = fitted(fit_centres(points, random_starts(points, 2, 4), StopRule(0.0, settle=True)))
     assert sorted(rows["size"]) == [0, 0, 7, 30] and rows.converged.all()
 
 
-def test_random_starts_depend_on_the_seed_alone(spark):
-    points, rule = point_table(spark, blobs(600)), StopRule(0.0, max_passes=1)
-    centres = fitted(fit_random(points, 2, 5, rule, seed=1))[0]
-    np.testing.assert_allclose(centres, fitted(fit_random(points.repartition(3), 2, 5, rule, 1))[0])
-    assert not np.allclose(centres, fitted(fit_random(points, 2, 5, rule, seed=2))[0])
-    assert fit_random(points.limit(4), 2, 5, rule, seed=1).isEmpty()
+def test_random_starts_are_distinct_points_that_depend_on_the_seed_alone(spark):
+    vectors = np.vstack([blobs(300), np.zeros((300, 2))])
+    points = point_table(spark, vectors)
+
+    def starts(table, seed):
+        return list(map(tuple, random_starts(table, 2, 5, seed).arrays.vectors))
+
+    assert len(set(starts(points, 1)) & set(map(tuple, vectors))) == 5
+    assert starts(points, 1) == starts(points.repartition(3), 1) != starts(points, 2)
+    assert starts(points.limit(4), 1) == []
 
 
 @pytest.mark.parametrize("arguments", [(-1.0,), (float("nan"),), (float("inf"),), (0.1, 0)])
