@@ -42,7 +42,7 @@ TASK_ROWS = Limit("spark.steadyk.taskRows", 1_000_000)
 TASK_CELLS = Limit("spark.steadyk.taskCells", 20_000_000)
 
 # Labels along each side of one tile of a consensus matrix that is too large for a task.
-TILE_LABELS = Limit("spark.steadyk.tileLabels", 8_192)
+TILE_LABELS = Limit("spark.steadyk.tileLabels", 32_768)
 
 
 def collect_up_to(table: DataFrame, max_rows: int) -> pa.Table | None:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from steadyk.functions.batches import sum_by
 from steadyk.functions.pair_counts import DIAGONAL, TileBatch
 from steadyk.operators.pairs import LargeGroups, Reduced, Reducer, split_by_work
-from steadyk.operators.partitioning import lookup
+from steadyk.operators.partitioning import attach, lookup, restrict
 from steadyk.sources.workspace import checkpoint
 
 
@@ -26,7 +26,7 @@ def cluster_consensus(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
     small, large = split_by_work(labels, keys)
     totals = reducer.on_small(small, keys)
     if large is not None:
-        members = lookup(large, _anchors(large, keys), [*keys, "point_id"])
+        members = attach(large, _anchors(large, keys), [*keys, "point_id"])
         groups = LargeGroups(members, keys, merge_twins=True, carry=["anchor"])
         totals = totals.unionByName(reducer.on_large(groups))
     return totals.groupBy(*keys, "cluster_no").agg(
@@ -43,10 +43,8 @@ def item_consensus(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
     small, large = split_by_work(labels, keys)
     totals = reducer.on_small(small, keys)
     if large is not None:
-        marked = lookup(large, _anchors(large, keys), [*keys, "point_id"], "left")
-        run = [*keys, "h"]
-        visited = marked.where("anchor IS NOT NULL").select(run).distinct()
-        relevant = lookup(marked, visited, run, "left_semi")
+        marked = attach(large, _anchors(large, keys), [*keys, "point_id"], "left")
+        relevant = restrict(marked, marked.where("anchor IS NOT NULL"), [*keys, "h"])
         groups = LargeGroups(relevant, keys, merge_twins=True, carry=["anchor"])
         by_stand_in = (
             reducer.on_large(groups)
@@ -61,7 +59,7 @@ def item_consensus(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _anchors(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The points of each group's first run, with their cluster in it as ``anchor``."""
     first_runs = labels.groupBy(*keys).agg(F.min("h").alias("h"))
-    members = lookup(labels, first_runs, [*keys, "h"], "left_semi")
+    members = restrict(labels, first_runs, [*keys, "h"])
     return checkpoint(members.selectExpr(*keys, "point_id", "cluster_no AS anchor").distinct())
 
 

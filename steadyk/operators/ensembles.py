@@ -20,7 +20,7 @@ from steadyk.operators.assignment import assign_in_groups, assign_nearest
 from steadyk.operators.centres import CentreArrays, Centres
 from steadyk.operators.consensus import cumulative_distribution
 from steadyk.operators.pairs import pair_histogram
-from steadyk.operators.partitioning import lookup, map_batches, schema_of
+from steadyk.operators.partitioning import attach, lookup, map_batches, schema_of
 from steadyk.operators.sampling import DEFAULT_SEED, ticket
 from steadyk.sources.workspace import checkpoint
 
@@ -134,7 +134,7 @@ def point_stability(points: DataFrame, centres: Centres) -> DataFrame:
             F.expr(f"try_divide({by_two}, {by_one} * size(signature)) AS stability"),
         )
     )
-    return lookup(signatures(points, centres), per_signature, [*by, "signature"]).drop("signature")
+    return attach(signatures(points, centres), per_signature, [*by, "signature"]).drop("signature")
 
 
 def approximate_distribution(

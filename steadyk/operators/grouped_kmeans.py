@@ -27,6 +27,7 @@ from steadyk.functions.batches import (
 )
 from steadyk.functions.geometry import first_occurrences
 from steadyk.functions.lloyd import Block, Fit, Measure, Runs, StopRule, iterate, label_block
+from steadyk.operators.kmeans import check_k
 from steadyk.operators.partitioning import (
     map_batches,
     map_groups,
@@ -109,11 +110,14 @@ def fit_groups(
         sizes: upper bounds on the groups' points as ``split_by_size`` takes them, where those
             are cheaper to come by than ``points`` itself.
     """
+    if not isinstance(ks, Column):
+        check_k(min(ks))
+        ks = F.lit(sorted(set(ks)))
     converge_dist = F.lit(rule.converge_dist) if converge_dist is None else converge_dist
     rows = points.select(
         *keys,
         *(name for name in ("point_id", "features", "turn", "weight") if name in points.columns),
-        (ks if isinstance(ks, Column) else F.lit(list(ks))).cast("array<int>").alias("ks"),
+        ks.cast("array<int>").alias("ks"),
         converge_dist.cast("double").alias("converge_dist"),
     )
     fields = (f"{name} {kind}" for name, kind in (_CENTRE_FIELDS | _LABEL_FIELDS).items())

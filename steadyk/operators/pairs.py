@@ -26,6 +26,7 @@ from steadyk.functions.pair_counts import COLUMN_SIDE, DIAGONAL, ROW_SIDE, TileB
 from steadyk.operators.partitioning import (
     lookup,
     map_groups,
+    scatter,
     schema_of,
     split_by_size,
     with_offsets,
@@ -37,6 +38,9 @@ CELL_FIELDS = "point_i bigint, point_j bigint, together bigint, cosampled bigint
 # A run counts as at least this wide, so that a bound on a group's cells also bounds its labels.
 _NARROWEST_RUN = 100
 
+# A history counts as at least this long, so that bounding a block's labels bounds its points too.
+_SHORTEST_HISTORY = 16
+
 # Positions in ``TileBatch.points``, whose keys head the result rows, and the further columns.
 Reduced = Iterator[tuple[np.ndarray, list]]
 
@@ -108,7 +112,9 @@ class LargeGroups:
         keys, run = self.keys, [*self.keys, "run"]
         # Points first seen in the same run become neighbours, so most runs touch few blocks.
         points = self._stand_ins.withColumn("first_run", F.expr("history[0].run"))
-        points = with_offsets(points, keys, ["first_run", "point_id"], F.size("history"), "offset")
+        n_labels = F.greatest(F.size("history"), F.lit(_SHORTEST_HISTORY))
+        points = with_offsets(points, keys, ["first_run", "point_id"], n_labels, "offset")
+        points = scatter(points, [*keys, "point_id"])
         block = f"offset DIV {limits.TILE_LABELS.of(points)} AS block"
         columns = [*keys, "point_id", "weight", *self._carry]
         labels = points.selectExpr(*columns, block, "inline(history)")

@@ -32,6 +32,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
+def scatter(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by ``keys`` ahead of a step that does far more work per byte than a scan.
+
+    Such partitions must not be merged by size. Hence their explicit number, and the hash, which
+    keeps Spark from reusing an earlier shuffle on the same keys.
+    """
+    return rows.repartition(shuffle_width(rows.sparkSession), F.xxhash64(*keys))
+
+
 def map_partitions(
     rows: DataFrame, kernel: Callable[[Iterator[pa.RecordBatch]], Iterable[list]], schema: str
 ) -> DataFrame:
@@ -72,11 +81,7 @@ def map_groups(
         for batch in whole_groups(batches, keys):
             yield from kernel(batch)
 
-    # Kernels do far more work per byte than a scan, so their partitions must not be merged by
-    # size. Hence the explicit number, and the hash that keeps an earlier shuffle from being reused.
-    n_tasks = shuffle_width(rows.sparkSession)
-    arranged = rows.repartition(n_tasks, F.xxhash64(*keys)).sortWithinPartitions(*keys, *order)
-    return map_partitions(arranged, run, schema)
+    return map_partitions(scatter(rows, keys).sortWithinPartitions(*keys, *order), run, schema)
 
 
 def lookup(
@@ -93,6 +98,24 @@ def lookup(
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def attach(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``lookup`` for a narrow ``per_key`` that is probably small, which is measured right away.
+
+    Left to itself, Spark would have shuffled ``rows`` by the time it learns that size.
+    """
+    listed = limits.bounded_broadcast(per_key)
+    if listed is None:
+        return lookup(rows, checkpoint(per_key), keys, how)
+    return rows.join(listed, list(keys), how)
+
+
+def restrict(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``wanted``; they are not shuffled if those keys are few."""
+    return attach(rows, wanted.select(*keys).distinct(), keys, "left_semi")
+
+
 def split_by_size(
     rows: DataFrame, keys: Sequence[str], limit: int, sizes: DataFrame | int | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -112,13 +135,6 @@ def split_by_size(
     return lookup(rows, large, keys, "left_anti"), lookup(rows, large, keys, "left_semi")
 
 
-def restrict(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys occur in ``wanted``; they are not shuffled if those keys are few."""
-    wanted = wanted.select(*keys).distinct()
-    listed = limits.bounded_broadcast(wanted)
-    return lookup(rows, checkpoint(wanted) if listed is None else listed, keys, "left_semi")
-
-
 def total_before(amount: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
     """The total ``amount`` of the earlier rows in a group of bounded size."""
     frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

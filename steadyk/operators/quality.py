@@ -13,7 +13,7 @@ from steadyk.functions.scores import zero_below
 from steadyk.functions.vectors import squared_distance
 from steadyk.operators.assignment import assign_nearest
 from steadyk.operators.centres import Centres, move_centres
-from steadyk.operators.partitioning import lookup, map_partitions, schema_of
+from steadyk.operators.partitioning import attach, lookup, map_partitions, schema_of
 from steadyk.operators.passes import cluster_totals
 from steadyk.sources.workspace import checkpoint
 
@@ -31,7 +31,7 @@ def exemplars(labelled: DataFrame, clusters: Sequence[str], n: int) -> DataFrame
 def outliers(labelled: DataFrame, clusters: Sequence[str], factor: float) -> DataFrame:
     """The points whose ``dist2`` is above ``factor`` times their cluster's ``mean_dist2``."""
     typical = labelled.groupBy(*clusters).agg(F.avg("dist2").alias("mean_dist2"))
-    return lookup(labelled, typical, clusters).where(F.col("dist2") > factor * F.col("mean_dist2"))
+    return attach(labelled, typical, clusters).where(F.col("dist2") > factor * F.col("mean_dist2"))
 
 
 def cluster_moments(points: DataFrame, centres: Centres) -> DataFrame:

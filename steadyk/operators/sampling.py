@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from steadyk import limits
 from steadyk.functions.batches import group_bounds
-from steadyk.operators.partitioning import lookup, map_groups, restrict, schema_of
+from steadyk.operators.partitioning import attach, map_groups, restrict, schema_of
 
 DEFAULT_SEED = 42
 
@@ -71,7 +71,7 @@ def subsample_groups(
         .where(F.col("_rank") == size)
         .select(*resample, F.col("_ticket").alias("_cutoff"))
     )
-    drawn = lookup(candidates, cutoffs, resample).where("_ticket <= _cutoff")
+    drawn = attach(candidates, cutoffs, resample).where("_ticket <= _cutoff")
     return drawn.select(*points.columns, "h")
 
 

@@ -39,7 +39,7 @@ class LabelTable:
     def load(self, points: DataFrame) -> None:
         """Store the labels of the initial points as batch 0. Any message overrides them."""
         unsent = points.selectExpr("*", "timestamp(NULL) AS measured_at", "bigint(NULL) AS feed_id")
-        self._table.reset(0, self._label(unsent))
+        self._table.load(self._label(unsent))
 
     def merge(self, batch_no: int, messages: DataFrame) -> None:
         """Apply a batch of feed messages, numbered from 1. A replayed batch changes nothing."""

@@ -12,7 +12,7 @@ from steadyk.functions.lloyd import StopRule
 from steadyk.operators.consensus import MIN_COSAMPLED, measure
 from steadyk.operators.grouped_kmeans import GroupFits, Starts, fit_groups
 from steadyk.operators.pairs import pair_histogram
-from steadyk.operators.partitioning import lookup
+from steadyk.operators.partitioning import attach, lookup
 from steadyk.operators.sampling import DEFAULT_SEED, subsample_groups, ticket
 from steadyk.operators.selection import check_arguments, choose_k
 from steadyk.sources.tables import write_table
@@ -60,7 +60,8 @@ def cluster_studies(
     choices = choices.selectExpr(*_STUDY, "best_k", "score AS ambiguity")
     choices = write_table(choices, f"{output}/choices")
 
-    members = lookup(points, choices.join(plans, _STUDY), _STUDY)
+    final_plans = choices.join(plans, _STUDY).select(*_STUDY, "best_k", "converge_dist")
+    members = attach(points, final_plans, _STUDY)
     fits = fit_groups(
         members.withColumn("turn", ticket(seed, "final start", "point_id")),
         _STUDY,

@@ -12,7 +12,7 @@ from steadyk.functions.geometry import Search, squared_distances
 from steadyk.functions.lloyd import Block, Runs, StopRule, Totals
 from steadyk.operators.centres import Centres
 from steadyk.operators.passes import PackedPoints
-from steadyk.sources.journal import Journal
+from steadyk.sources.journal import Journal, input_digest
 from steadyk.sources.vector_text import write_centres
 
 _LOG = pa.schema(
@@ -27,11 +27,14 @@ def resumable_fit(
 
     A pass's row has the ``sse`` before its move and the points that changed cluster. When the
     fit ends, its centres are written as text to ``centres`` in the folder. ``stop_after`` ends
-    this call after that many new passes.
+    this call after that many new passes. State saved with other arguments or input is refused.
     """
+    if rule.settle:
+        raise ValueError("a resumable fit keeps every move, so its rule cannot settle")
     spark = points.sparkSession
     numbers, vectors = starts.single_set()
-    journal = Journal(spark, folder).bind({"starts": vectors.tolist(), "rule": asdict(rule)})
+    arguments = {"starts": vectors.tolist(), "rule": asdict(rule), "input": input_digest(points)}
+    journal = Journal(spark, folder).bind(arguments)
     passes = [journal.read(step) for step in journal.steps()]
 
     def ended() -> bool:

@@ -1,6 +1,5 @@
 """Sweeps over resamples that were drawn earlier and stored, for all studies at once."""
 
-import hashlib
 from collections.abc import Sequence
 from dataclasses import asdict
 
@@ -13,7 +12,7 @@ from steadyk.operators.grouped_kmeans import GroupFits, Starts, fit_groups
 from steadyk.operators.pairs import pair_histogram
 from steadyk.operators.partitioning import lookup
 from steadyk.operators.resamples import drawn_points
-from steadyk.sources.journal import Journal
+from steadyk.sources.journal import Journal, input_digest
 from steadyk.sources.workspace import write_scratch
 
 _RESAMPLE = ["study_id", "h"]
@@ -65,15 +64,9 @@ def resumable_sweep(
     Each K is saved as it finishes, so a stopped job loses one K at most. ``stop_after`` ends
     this call after that many new Ks. State saved with other arguments or input is refused.
     """
-    input_files = "\n".join(sorted(draws.inputFiles() + points.inputFiles()))
-    journal = Journal(draws.sparkSession, folder).bind(
-        {
-            "ks": sorted(set(ks)),
-            "dim": dim,
-            "rule": asdict(rule),
-            "input": hashlib.sha256(input_files.encode()).hexdigest(),
-        }
-    )
+    arguments = {"ks": sorted(set(ks)), "dim": dim, "rule": asdict(rule)}
+    journal = Journal(draws.sparkSession, folder)
+    journal.bind(arguments | {"input": input_digest(draws, points)})
     finished = journal.steps()
     if _INPUT_STEP not in finished:
         journal.commit(_INPUT_STEP, journal.store(_members(draws, points), "members"))

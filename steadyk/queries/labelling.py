@@ -165,6 +165,28 @@ def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.silhouette(inputs.points(spark, data_dir), inputs.centre_sets(spark, data_dir))
 
 
+CLUSTER_SILHOUETTE_SQL = f"""
+WITH {sql.ASSIGNED},
+moments AS (
+  SELECT k, h, cluster_no AS other, count(*) AS n, {sql.mean('features')} AS mean,
+         {' + '.join(f'var_pop(features[{i + 1}])' for i in range(inputs.DIM))} AS spread
+  FROM assigned GROUP BY ALL
+),
+reach AS (
+  SELECT k, h, cluster_no, point_id, other, n, {sql.dist2('features', 'mean')} + spread AS to_all
+  FROM assigned JOIN moments USING (k, h)
+),
+scored AS (
+  SELECT k, h, cluster_no, point_id, min(to_all) FILTER (other != cluster_no) AS b,
+         min(to_all * n / nullif(n - 1, 0)) FILTER (other = cluster_no) AS a
+  FROM reach GROUP BY ALL
+)
+SELECT k, h, cluster_no, count(*) AS size,
+       avg(coalesce((b - a) / nullif(greatest(a, b), 0), 0)) AS mean_silhouette
+FROM scored GROUP BY ALL
+"""
+
+
 def _daily_labels(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     points = inputs.points(spark, data_dir)
     centres = inputs.centre_set(spark, data_dir)

@@ -5,6 +5,7 @@ them. The record is there whole or not at all, so whatever a stopped step left b
 read. Nothing is overwritten or removed. A journal has one writer at a time.
 """
 
+import hashlib
 import json
 import uuid
 from collections.abc import Sequence
@@ -17,6 +18,12 @@ from steadyk.sources.files import Location
 _ARGUMENTS = "arguments.json"
 
 
+def input_digest(*tables: DataFrame) -> str:
+    """A short stand-in for the files behind some tables, to be bound as one of the arguments."""
+    files = sorted(file for table in tables for file in table.inputFiles())
+    return hashlib.sha256("\n".join(files).encode()).hexdigest()
+
+
 class Journal:
     """The saved state of one job, in a folder on any file system that Spark can reach."""
 

@@ -70,13 +70,10 @@ class MergedTable:
             rows = self._combine(self._journal.load(absorbed).unionByName(rows))
         self._commit(batch_no, kept, rows, n_batches)
 
-    def reset(self, batch_no: int, rows: DataFrame, n_batches: int = 64) -> None:
-        """Make ``rows`` the whole table, left alone until ``n_batches`` more have gathered.
-
-        This loads a large initial table, or compacts one when given its own ``read()``.
-        """
-        if not self.holds(batch_no):
-            self._commit(batch_no, [], rows, n_batches)
+    def load(self, rows: DataFrame, n_batches: int = 64) -> None:
+        """Store a large table as batch 0, not rewritten before ``n_batches`` more have come."""
+        if not self.holds(0):
+            self._commit(0, [], rows, n_batches)
 
     @property
     def is_empty(self) -> bool:

@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from steadyk import limits
-from steadyk.functions.lloyd import StopRule
+from steadyk.functions.lloyd import Runs, StopRule
 from steadyk.operators.approximate import approximate_fit
 from steadyk.operators.centres import Centres
 from steadyk.operators.grouped_kmeans import Starts, fit_groups
 from steadyk.operators.kmeans import fit_centres, random_starts
+from steadyk.operators.passes import PackedPoints
 from steadyk.queries import fitting, inputs, logged_runs
 from tests import brute_force
 from tests.brute_force import assert_same_rows, assert_settled, blobs, distances, point_table
@@ -31,6 +32,17 @@ def test_a_fit_worked_by_hand(spark, configure, broadcast_values):
     assert set(zip(rows.n_passes, rows.converged)) == {(3, True)}
 
 
+def test_a_pass_rebuilds_blocks_that_were_lost(spark):
+    vectors = blobs(900)
+    runs = Runs.single(vectors[:3])
+    with PackedPoints(point_table(spark, vectors).repartition(3), 2) as packed:
+        before = packed.measure(runs)
+        spark.catalog.clearCache()
+        after = packed.measure(runs)
+    assert list(before.size) == list(after.size) == [300, 300, 300]
+    np.testing.assert_allclose(after.sums, before.sums)
+
+
 def test_an_empty_cluster_keeps_its_centre(spark):
     points = point_table(spark, [[0, 0], [0, 0], [4, 0]])
     starts = Centres.from_vectors(spark, np.zeros((2, 2)))

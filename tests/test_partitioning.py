@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from steadyk import limits
-from steadyk.operators.partitioning import lookup, number_rows, split_by_size
+from steadyk.operators.partitioning import attach, lookup, number_rows, split_by_size
 from steadyk.operators.runs import group_members
 
 
@@ -36,6 +36,15 @@ def test_groups_are_split_by_size(skewed, configure, broadcast_rows):
     assert split_by_size(skewed, ["key"], 10_000)[1] is None
 
 
+@pytest.mark.parametrize("broadcast_rows", [2, 3])
+def test_broadcasts_stay_within_their_bound(spark, skewed, configure, capsys, broadcast_rows):
+    configure({limits.BROADCAST_ROWS: broadcast_rows, "spark.sql.autoBroadcastJoinThreshold": -1})
+    joined = attach(skewed, spark.range(3).toDF("key"), ["key"])
+    joined.explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == (broadcast_rows == 3)
+    assert joined.count() == 10_004
+
+
 def test_a_large_group_is_numbered_across_tasks(skewed, configure):
     configure({limits.TASK_ROWS: 100, "spark.sql.adaptive.coalescePartitions.enabled": False})
     numbered = number_rows(skewed, ["key"], ["id"], "place")

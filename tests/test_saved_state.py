@@ -37,8 +37,10 @@ def test_a_resumed_fit_equals_an_unbroken_one(spark, tmp_path):
     expected = brute_force.lloyd(vectors, vectors[:3], 0.001, 5)[0]
     np.testing.assert_allclose(np.loadtxt(next(tmp_path.glob("centres/*.txt"))), expected)
 
-    unreadable = points.selectExpr("CAST(raise_error('read again') AS array<double>) AS features")
+    unreadable = spark.range(1).selectExpr("array(double(raise_error('read again'))) AS features")
     assert_same_rows(resumable_fit(unreadable, starts, rule, folder), unbroken)
+    with pytest.raises(Exception, match="read again"):
+        resumable_fit(unreadable, starts, rule, f"{tmp_path}/unfinished")
     with pytest.raises(ValueError, match="other arguments"):
         resumable_fit(points, starts, StopRule(0.5), folder)
 
