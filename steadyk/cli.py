@@ -4,6 +4,7 @@ import argparse
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from steadyk.functions.lloyd import StopRule
@@ -24,6 +25,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return options.run(options)
     except ValueError as error:
         parser.error(str(error))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        parser.error(f"there is no input at {options.input}")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -87,10 +92,10 @@ def _kmeans(options: argparse.Namespace) -> int:
 
 
 def _open(options: argparse.Namespace) -> tuple[SparkSession, str, str, int]:
+    if options.dim is not None and options.dim < 1:
+        raise ValueError(f"a vector has at least one coordinate: {options.dim}")
     spark = build_session(options.master)
-    dim = options.dim
-    if dim is None:
-        dim = usual_dimension(read_lines(spark, options.input))
+    dim = options.dim or usual_dimension(read_lines(spark, options.input))
     return spark, options.input, options.output, dim
 
 

@@ -162,8 +162,10 @@ def test_command_line_jobs(spark, configure, tmp_path, capsys):
     assert cli.main(["kmeans", *paths, "--k", "1", "--dim", "3"]) == 0
     np.testing.assert_allclose(read_centres(tmp_path), vectors.mean(axis=0))
     assert cli.main(["kmeans", *paths, "--k", "91"]) == 1
-    with pytest.raises(SystemExit, match="2"):
-        cli.main(["kmeans", *paths, "--k", "0"])
+    missing = [str(tmp_path / "missing"), str(tmp_path), "--k", "2"]
+    for bad in ([*paths, "--k", "0"], [*paths, "--k", "2", "--dim", "0"], missing):
+        with pytest.raises(SystemExit, match="2"):
+            cli.main(["kmeans", *bad])
 
 
 @pytest.mark.parametrize(("source", "output"), [("out/labels/a.txt", "out"), ("in", "in/out")])
