@@ -18,11 +18,11 @@ from steadyk.operators.kmeans import fit_centres
 from steadyk.operators.partitioning import map_batches, map_partitions, schema_of
 from steadyk.operators.passes import cluster_totals
 from steadyk.operators.sampling import DEFAULT_SEED, ticket
-from steadyk.sources.workspace import checkpoint
 
 
 def approximate_fit(
     points: DataFrame,
+    n_rows: int,
     starts: Centres,
     rule: StopRule,
     points_per_centre: int = 4000,
@@ -33,24 +33,26 @@ def approximate_fit(
 
     The measuring pass also shows how much moving the centres would still gain. Only while that
     exceeds ``worthwhile_gain`` of the cost, as when the sample missed a far group, are they
-    moved and measured again.
+    moved and measured again. ``n_rows`` sets the sampling rate and may exceed the number of
+    points, so a table's row count will do, which needs no scan.
     """
-    n_wanted = points_per_centre * starts.table.count()
-    n_points = max(1, points.count())
-    sample = points.where(F.pmod(ticket(seed, "fit", "point_id"), F.lit(n_points)) < n_wanted)
-    fits_a_task = min(n_wanted, n_points) * starts.dim <= limits.TASK_VALUES.of(points)
-    if starts.arrays is not None and fits_a_task:
+    n_centres = starts.table.count() if starts.arrays is None else len(starts.arrays.vectors)
+    n_wanted = min(points_per_centre * n_centres, n_rows)
+    sample = points.where(F.pmod(ticket(seed, "fit", "point_id"), F.lit(max(1, n_rows))) < n_wanted)
+    if starts.arrays is not None and n_wanted * starts.dim <= limits.TASK_VALUES.of(points):
         table = _fit_in_one_task(sample, starts, rule)
     else:
         table = fit_centres(sample, starts, rule)
 
+    dim, keys = starts.dim, starts.keys
+    centres = Centres(table, dim, keys).computed()
+    worth_moving = f"sum(size * move) > {worthwhile_gain} * sum(sse)"
     for _ in range(rule.max_passes):
-        table = checkpoint(table.select(*starts.names, "centroid"))
-        totals = cluster_totals(points, Centres(table, starts.dim, starts.keys))
-        table = checkpoint(move_centres(table, totals, starts.keys, starts.dim).fillna(0, "sse"))
-        if not table.selectExpr(f"sum(size * move) > {worthwhile_gain} * sum(sse)").first()[0]:
+        moved = move_centres(centres.table, cluster_totals(points, centres), keys, dim)
+        centres = Centres(moved.fillna(0, "sse"), dim, keys).computed()
+        if not centres.table.selectExpr(worth_moving).first()[0]:
             break
-    return table.selectExpr(*starts.names, "previous AS centroid", "size", "sse")
+    return centres.table.selectExpr(*starts.names, "previous AS centroid", "size", "sse")
 
 
 def _fit_in_one_task(sample: DataFrame, starts: Centres, rule: StopRule) -> DataFrame:

@@ -1,6 +1,7 @@
 """Tables of centres, and the steps of a k-means pass that work on them."""
 
 from collections.abc import Sequence
+from copy import copy
 from functools import cached_property
 from typing import NamedTuple
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from steadyk import limits
 from steadyk.functions.batches import group_bounds, to_batch, to_matrix, to_vectors
 from steadyk.functions.vectors import elementwise, is_usable, squared_distance
+from steadyk.sources.workspace import checkpoint
 
 
 class CentreArrays(NamedTuple):
@@ -59,6 +61,19 @@ class Centres:
         rows = limits.collect_up_to(self.table, limits.BROADCAST_VALUES.of(self.table) // self.dim)
         return None if rows is None else CentreArrays.from_arrow(rows, self.keys, self.dim)
 
+    def computed(self) -> "Centres":
+        """The same centres computed once: held in memory if they fit, or else checkpointed."""
+        frozen = copy(self)
+        frozen.arrays = self.arrays
+        if self.arrays is None:
+            frozen.table = checkpoint(self.table)
+        elif not self.arrays.sets():
+            frozen.table = self.table.limit(0)
+        else:
+            rows = self.arrays.names.append_column("centroid", to_vectors(self.arrays.vectors))
+            frozen.table = self.table.sparkSession.createDataFrame(pa.table(rows)).coalesce(1)
+        return frozen
+
     def single_set(self) -> tuple[list[int], np.ndarray]:
         """The cluster numbers and vectors, for jobs that keep one set in their saved state."""
         if self.arrays is None or len(self.arrays.sets()) > 1:

@@ -56,29 +56,10 @@ def signatures(points: DataFrame, centres: Centres, label: str = "cluster_no") -
 
 def signature_counts(points: DataFrame, centres: Centres, label: str = "cluster_no") -> DataFrame:
     """The ``size`` and ``first_point_id`` of each ensemble's signatures."""
-    arrays = centres.arrays
-    by = centres.keys[:-1]
-    dim = centres.dim
-
-    def count(batch: pa.RecordBatch) -> Iterator[list]:
-        for slots in _nearest_slots(to_matrix(batch["features"], dim), arrays, by):
-            places = [str(place) for place in range(len(slots))]
-            counted = (
-                pa.table([*slots, batch["point_id"]], names=[*places, "id"])
-                .group_by(places, use_threads=False)
-                .aggregate([("id", "min"), ("id", "count")])
-            )
-            distinct = np.array([counted[place].to_numpy() for place in places])
-            totals = [counted[name].to_numpy() for name in ("id_min", "id_count")]
-            yield [*_describe(distinct, arrays, by, label), *totals]
-
-    if arrays is None:
-        partial = signatures(points, centres, label).withColumn("size", F.lit(1))
-    else:
-        schema = f"{_signature_schema(centres, label)}, point_id bigint, size bigint"
-        partial = map_batches(points.select("point_id", "features"), count, schema)
-    return partial.groupBy(*by, "signature").agg(
-        F.sum("size").alias("size"), F.min("point_id").alias("first_point_id")
+    return (
+        _counts_per_batch(points, centres, label)
+        .groupBy(*centres.keys[:-1], "signature")
+        .agg(F.sum("size").alias("size"), F.min("point_id").alias("first_point_id"))
     )
 
 
@@ -100,7 +81,7 @@ def all_pairs_consensus(points: DataFrame, centres: Centres) -> DataFrame:
     own = F.expr("place_a = place_b")
     pairs = wide_pair_count("n")
     sums = (
-        _label_tables(signature_counts(points, centres), by)
+        _label_tables(_counts_per_batch(points, centres), by)
         .groupBy(*by)
         .agg(
             F.expr("max(place_b) + 1L AS n_sets"),
@@ -210,6 +191,30 @@ def cluster_transitions(points: DataFrame, centres: Centres) -> DataFrame:
     )
 
 
+def _counts_per_batch(points: DataFrame, centres: Centres, label: str = "cluster_no") -> DataFrame:
+    """Signatures with a partial ``size`` and lowest ``point_id``, ahead of any shuffle."""
+    arrays = centres.arrays
+    by = centres.keys[:-1]
+    dim = centres.dim
+
+    def count(batch: pa.RecordBatch) -> Iterator[list]:
+        for slots in _nearest_slots(to_matrix(batch["features"], dim), arrays, by):
+            places = [str(place) for place in range(len(slots))]
+            counted = (
+                pa.table([*slots, batch["point_id"]], names=[*places, "id"])
+                .group_by(places, use_threads=False)
+                .aggregate([("id", "min"), ("id", "count")])
+            )
+            distinct = np.array([counted[place].to_numpy() for place in places])
+            totals = [counted[name].to_numpy() for name in ("id_min", "id_count")]
+            yield [*_describe(distinct, arrays, by, label), *totals]
+
+    if arrays is None:
+        return signatures(points, centres, label).withColumn("size", F.lit(1))
+    schema = f"{_signature_schema(centres, label)}, point_id bigint, size bigint"
+    return map_batches(points.select("point_id", "features"), count, schema)
+
+
 def _label_pairs(counts: DataFrame) -> DataFrame:
     """Each signature once for every two of its places, a place with itself included."""
     later = counts.selectExpr("*", "posexplode(signature) AS (place_b, label_b)")

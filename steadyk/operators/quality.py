@@ -15,7 +15,6 @@ from steadyk.operators.assignment import assign_nearest
 from steadyk.operators.centres import Centres, move_centres
 from steadyk.operators.partitioning import attach, lookup, map_partitions, schema_of
 from steadyk.operators.passes import cluster_totals
-from steadyk.sources.workspace import checkpoint
 
 
 def exemplars(labelled: DataFrame, clusters: Sequence[str], n: int) -> DataFrame:
@@ -55,14 +54,13 @@ def separation(points: DataFrame, centres: Centres) -> DataFrame:
 
     The ratio is that of Calinski and Harabasz (1974); higher is better.
     """
-    same_set = f"OVER (PARTITION BY {', '.join([*centres.keys, 'size > 0'])})"
-    overall = (
-        f"sum(size * mean[{i}]) {same_set} / sum(size) {same_set}" for i in range(centres.dim)
-    )
+    same_set = Window.partitionBy(*centres.keys)
+    overall = (F.sum(F.expr(f"share * mean[{i}]")).over(same_set) for i in range(centres.dim))
     between = F.sum(F.col("size") * squared_distance("mean", "overall", centres.dim))
     return (
         cluster_moments(points, centres)
-        .withColumn("overall", F.expr(f"array({', '.join(overall)})"))
+        .withColumn("share", F.col("size") / F.sum("size").over(same_set))
+        .withColumn("overall", F.array(*overall))
         .groupBy(*centres.keys)
         .agg(
             F.count("*").alias("n_clusters"),
@@ -89,17 +87,18 @@ def silhouette(points: DataFrame, centres: Centres) -> DataFrame:
     moments = cluster_moments(points, centres).selectExpr(
         "* EXCEPT (mean, scatter)", "array_append(mean, sqrt(scatter / size)) AS lifted"
     )
-    if centres.arrays is None:
-        moments = checkpoint(moments)
-        partial = _silhouettes_by_join(points, Centres(moments, centres.dim, centres.keys))
+    clusters = Centres(moments, centres.dim, centres.keys).computed()
+    if clusters.arrays is None:
+        partial = _silhouettes_by_join(points, clusters)
     else:
-        partial = _silhouettes_in_tasks(points, Centres(moments, centres.dim, centres.keys))
+        partial = _silhouettes_in_tasks(points, clusters)
     return partial.groupBy(*centres.names, "size").agg(
         F.expr("sum(silhouette) / size AS mean_silhouette")
     )
 
 
 def _silhouettes_in_tasks(points: DataFrame, clusters: Centres) -> DataFrame:
+    """Silhouettes summed per task; ``a`` measures a point's own cluster and ``b`` the next."""
     arrays = clusters.arrays
     names = [*clusters.names, "size"]
     dim = clusters.dim
@@ -127,6 +126,7 @@ def _silhouettes_in_tasks(points: DataFrame, clusters: Centres) -> DataFrame:
 
 
 def _silhouettes_by_join(points: DataFrame, clusters: Centres) -> DataFrame:
+    """The same per point, for clusters that are too many to send to every task."""
     keys = clusters.keys
     names = clusters.names
     dim = clusters.dim + 1

@@ -10,6 +10,7 @@ Running a job again into the same folder replaces its earlier results.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -46,15 +47,24 @@ def cluster_table(
     criterion: str = "ambiguity",
     label: bool = True,
 ) -> JobResult:
-    """Choose K for a table of unique ``point_id`` and ``features``, and partition it."""
+    """Choose K for a table of unique ``point_id`` and ``features``, and partition it.
+
+    The labels keep the table's other columns. They leave out the vectors, which the id leads to.
+    """
     check_criterion(criterion)
+    # The scan that sets bad rows aside also counts the good ones.
     counted = Observation()
     flagged = points.withColumn("_usable", is_usable("features", dim))
     watched = flagged.observe(counted, F.count_if("_usable").alias("n_points")).drop("_usable")
     write_table(rejected(watched, dim), f"{output}/rejected")
     points = usable(points, dim)
     clustering = consensus_cluster(points, dim, arguments, criterion, counted.get["n_points"])
-    return _deliver(clustering, points if label else None, output, dim, criterion)
+    _write_model(clustering, criterion, output)
+    if not label:
+        return JobResult(clustering, None)
+    keep = points.drop("features").columns
+    centres = Centres(clustering.centres, dim)
+    return JobResult(clustering, write_partition(points, centres, f"{output}/labels", keep))
 
 
 def cluster_text(
@@ -70,7 +80,11 @@ def cluster_text(
     check_criterion(criterion)
     text = _load_text(spark, path, output, dim)
     clustering = consensus_cluster(text.points, dim, arguments, criterion, text.n_points)
-    return _deliver(clustering, text.points if label else None, output, dim, criterion)
+    _write_model(clustering, criterion, output)
+    if not label:
+        return JobResult(clustering, None)
+    centres = Centres(clustering.centres, dim)
+    return JobResult(clustering, write_partition(text.points, centres, f"{output}/labels"))
 
 
 def kmeans_text(
@@ -91,9 +105,11 @@ def kmeans_text(
     return fit
 
 
-def write_partition(points: DataFrame, centres: Centres, path: str) -> DataFrame:
+def write_partition(
+    points: DataFrame, centres: Centres, path: str, keep: Sequence[str] | None = None
+) -> DataFrame:
     """Write the points with their nearest centre, so that each cluster can be read by itself."""
-    labelled = assign_nearest(points, centres, points.columns)
+    labelled = assign_nearest(points, centres, keep or points.columns)
     return write_table(labelled, path, partition_by=tuple(centres.names))
 
 
@@ -115,16 +131,9 @@ def _load_text(spark: SparkSession, path: str, output: str, dim: int) -> LoadedT
     return load_points(spark, path, dim, f"{output}/parsed")
 
 
-def _deliver(
-    clustering: Clustering, points: DataFrame | None, output: str, dim: int, criterion: str
-) -> JobResult:
-    best_k = clustering.best_k
-    score = clustering.score
+def _write_model(clustering: Clustering, criterion: str, output: str) -> None:
+    best_k, score = clustering.best_k, clustering.score
     log.info("%d points: best K is %s with %s %s", clustering.n_points, best_k, criterion, score)
     scores = clustering.scores.withColumn("is_best", F.col("k").eqNullSafe(best_k))
     write_table(scores.sortWithinPartitions("k"), f"{output}/scores")
     write_centres(clustering.centres, f"{output}/centres")
-    if points is None:
-        return JobResult(clustering, None)
-    labels = write_partition(points, Centres(clustering.centres, dim), f"{output}/labels")
-    return JobResult(clustering, labels)

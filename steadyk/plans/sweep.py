@@ -13,10 +13,10 @@ from steadyk.operators.centres import Centres
 from steadyk.operators.ensembles import all_pairs_consensus
 from steadyk.operators.grouped_kmeans import Starts, fit_groups
 from steadyk.operators.kmeans import fit_centres
+from steadyk.operators.partitioning import attach
 from steadyk.operators.runs import average_connectivity
 from steadyk.operators.sampling import DEFAULT_SEED, bootstrap, subsample, ticket
 from steadyk.operators.selection import CRITERIA, choose_k
-from steadyk.sources.workspace import checkpoint
 
 # Scores that take a pass over all points, and so are computed only when they are asked for.
 _PAIRWISE_SCORES = ("mean_consensus", "ambiguity")
@@ -94,10 +94,10 @@ def sweep(
     """
     n_points = points.count() if n_points is None else n_points
     size = min(arguments.sample_size, n_points) if n_points >= max(arguments.ks) else 0
-    runs = checkpoint(_cluster_resamples(points, dim, arguments, n_points, size))
+    fitted = _cluster_resamples(points, dim, arguments, n_points, size)
+    runs = Centres(fitted, dim, ["k", "h"]).computed()
 
-    # One row per centre, so the arguments bound this table and not the data.
-    totals = average_connectivity(runs.coalesce(1), ["k"], totals=["size", "sse"])
+    totals = average_connectivity(runs.table, ["k"], totals=["size", "sse"])
     scores = totals.withColumns(
         {
             "coverage": coverage(F.expr("size / n_runs"), F.lit(n_points)),
@@ -105,10 +105,10 @@ def sweep(
         }
     ).drop("size", "sse")
     if pairwise:
-        centres = Centres(runs.select("k", "h", "cluster_no", "centroid"), dim, ["k", "h"])
-        consensus = all_pairs_consensus(points, centres).select("k", *_PAIRWISE_SCORES)
-        scores = scores.join(consensus, "k", "left")
-    return Sweep(n_points, runs, scores)
+        consensus = all_pairs_consensus(points, runs).select("k", *_PAIRWISE_SCORES)
+        # One row per K, so the arguments bound the score table and not the data.
+        scores = F.broadcast(scores).join(consensus, "k")
+    return Sweep(n_points, runs.table, scores)
 
 
 def consensus_cluster(
@@ -131,7 +131,6 @@ def consensus_cluster(
 
     tightest = (
         swept.runs.where(F.col("k") == best_k)
-        .coalesce(1)
         .withColumn("cost", F.sum("sse").over(Window.partitionBy("h")))
         .orderBy("cost", "h")
         .limit(best_k or 0)
@@ -155,7 +154,7 @@ def _cluster_resamples(
     n_resamples = arguments.n_resamples
     if arguments.bootstrap:
         drawn = bootstrap(points, n_points, size, n_resamples, arguments.seed)
-        drawn = drawn.withColumnRenamed("times", "weight").join(points, "point_id")
+        drawn = attach(points, drawn.withColumnRenamed("times", "weight"), ["point_id"])
     else:
         drawn = subsample(points, n_points, size, n_resamples, arguments.seed)
 

@@ -136,7 +136,8 @@ def approx_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centres nearly as good as a full fit's, learnt from a sample and measured on all points."""
     points = inputs.points(spark, data_dir)
     starts = inputs.centre_set(spark, data_dir)
-    fit = approximate_fit(points, starts, STANDARD_RULE)
+    n_rows = read_table(spark, data_dir, "points").count()
+    fit = approximate_fit(points, n_rows, starts, STANDARD_RULE)
     return by_coordinate(fit, "cluster_no", "dim", "coord", "size", "sse")
 
 

@@ -89,6 +89,13 @@ def test_silhouettes_equal_those_from_all_distances(spark, odd_dir, stored, eith
     assert found == pytest.approx(expected)
 
 
+def test_no_points_give_no_scores(spark):
+    points = point_table(spark, [])
+    centres = Centres(centre_table(spark, {(2, 0): np.eye(2)}), 2, ["k", "h"])
+    for score in (quality.silhouette, quality.separation, ensembles.all_pairs_consensus):
+        assert score(points, centres).isEmpty()
+
+
 def test_identical_points_have_no_scatter(spark):
     points = point_table(spark, [[1234.5678, 0.1]] * 500 + [[-4321.1, 0.7]] * 500)
     centres = Centres.from_vectors(spark, np.array([[1e5, 0.0], [-1e5, 0.0]]))

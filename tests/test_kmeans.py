@@ -136,7 +136,8 @@ def test_approximate_fit_follows_up_on_points_that_its_sample_missed(spark):
     vectors = np.vstack([blobs(3000), [[5000.0, 5000.0]]])
     starts = np.vstack([vectors[:3], [[4000.0, 4000.0]]])
     points, centres = point_table(spark, vectors), Centres.from_vectors(spark, starts)
-    found, rows = fitted(approximate_fit(points, centres, StopRule(0.01), points_per_centre=20))
+    fit = approximate_fit(points, len(vectors), centres, StopRule(0.01), points_per_centre=20)
+    found, rows = fitted(fit)
     assert rows.sse.sum() == pytest.approx(cost(vectors, found))
     assert rows.sse.sum() <= 1.02 * cost(vectors, brute_force.lloyd(vectors, starts, 0.01, 20)[0])
 
