@@ -32,6 +32,16 @@ def unpack(rows: DataFrame, *results: str | Column) -> DataFrame:
     return rows.select(*(F.col("kept")[name].alias(name) for name in names), *results)
 
 
+def beside_text(docs: DataFrame) -> Column:
+    """All columns but ``text``, packed into the struct ``others``."""
+    return carried(without(docs.columns, ["text"])).alias("others")
+
+
+def with_columns_of(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Give rows of ``text`` and ``beside_text(docs)`` the columns of ``docs`` again."""
+    return rows.select("others.*", "text").select(*map(named, docs.columns))
+
+
 def bind(rows: DataFrame, **values: Column) -> DataFrame:
     """Add columns that are computed once per row.
 
