@@ -9,11 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steadyk.llm import licenses, quality
+from steadyk.llm.columns import in_fold
+from steadyk.llm.language_id import fit_languages, identify_languages
 from steadyk.llm.mixing import mix_sources
+from steadyk.llm.near_duplicates import near_duplicates
+from steadyk.llm.piece_lattice import decode, encode
+from steadyk.llm.pieces import PieceModel, tokenizer_path
+from steadyk.llm.secrets import fit_secrets, scan_secrets
+from steadyk.llm.token_counts import count_tokens
 from steadyk.llm.top_k import quantize, top_k
 from steadyk.sources.tables import read_table
 
 MIX = {"weights": (3, 1, 2), "budget": 1.5, "max_repeats": 2, "hold": "lang"}
+TOKENIZER = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 4096
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +38,30 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, and how much of it fits a context of 4,096 tokens."""
+    model = PieceModel(tokenizer_path(TOKENIZER))
+    return count_tokens(read_documents(spark, data_dir), model, CONTEXT_TOKENS)
+
+
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token ``ids``, and whether decoding them gives its text back."""
+    model = PieceModel(tokenizer_path(TOKENIZER))
+    digest = F.xxhash64(F.coalesce("text", F.lit("")))
+    docs = read_documents(spark, data_dir).withColumn("digest", digest)
+    return encode(docs, model, keep=["doc_id", "digest"]).select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        (F.xxhash64(decode(F.col("ids"), model)) == F.col("digest")).alias("round_trip"),
+    )
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard similarity of 0.75 between five-word shingle sets."""
+    return near_duplicates(read_documents(spark, data_dir))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licence labels, the places of the base phrases, and the best confidence."""
     found = licenses.reported(F.col("detections"))
@@ -45,6 +78,19 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many candidates and secrets each document has, with the secrets' kinds and spans."""
+    docs = read_documents(spark, data_dir)
+    return scan_secrets(docs, fit_secrets(docs), path="source").selectExpr(
+        "doc_id",
+        "n_candidates",
+        "bigint(size(secrets)) AS n_secrets",
+        "size(secrets) > 0 AS has_secret",
+        "array_join(sort_array(array_distinct(secrets.kind)), ',') AS kinds",
+        "secrets",
+    )
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main measurements, and its verdicts under the minimal and standard policy."""
     ledger = quality.rule_ledger(read_documents(spark, data_dir))
@@ -63,6 +109,13 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, by models that never saw the ``held_out`` quarter."""
+    docs = read_documents(spark, data_dir).withColumn("held_out", in_fold(4, 2))
+    model = fit_languages(docs.where("NOT held_out"))
+    return identify_languages(docs, model, keep=["doc_id", "held_out"])
+
+
 def top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every embedding whose id is divisible by 50, the five others that score highest."""
     vectors = quantize(read_table(spark, data_dir, "embeddings"), scale=256)
