@@ -18,11 +18,13 @@ from steadyk.llm.pieces import PieceModel, tokenizer_path
 from steadyk.llm.secrets import fit_secrets, scan_secrets
 from steadyk.llm.token_counts import count_tokens
 from steadyk.llm.top_k import quantize, top_k
+from steadyk.llm.toxicity import fit_toxicity, score_toxicity
 from steadyk.sources.tables import read_table
 
 MIX = {"weights": (3, 1, 2), "budget": 1.5, "max_repeats": 2, "hold": "lang"}
 TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
+TOXIC_SCORE = 0.7
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +40,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of the ``held_out`` third."""
+    held_out = in_fold(3, 1)
+    docs = read_documents(spark, data_dir).withColumn("held_out", held_out)
+    model = fit_toxicity(docs, spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out))
+    scored = score_toxicity(docs, model, keep=["doc_id", "held_out"])
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and how much of it fits a context of 4,096 tokens."""
     model = PieceModel(tokenizer_path(TOKENIZER))
