@@ -2,7 +2,7 @@
 
 The tables are ``documents`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``), ``labels``
 (``doc_id``, ``toxic``) and ``embeddings`` (``vec_id``, ``embedding``). Where SQL can state a job's
-result, the DuckDB statement is in the folder ``sql`` under the job's name.
+result, the statement is in ``statements``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
