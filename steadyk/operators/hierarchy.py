@@ -1,17 +1,17 @@
 """A merge tree over each consensus matrix, and the point order that shows its blocks.
 
-The consensus between two clusters is pooled over their pairs: times joined divided by times
-drawn together. That is average linkage in which a pair weighs as much as it was observed, so
-pairs that never met say nothing and one lucky pair cannot chain two clusters together.
-
-Many merges happen per step. Two clusters that are each other's best match merge, and so does
-every cluster whose best match is one of the two at the same consensus level. Merging never
-raises a pooled value, so levels only fall towards the root. The idea of merging all near-best
-matches at once follows Dhulipala, Lee, Lacki and Mirrokni (2023).
+The consensus between two clusters is pooled over their pairs: times joined divided by times drawn
+together. All points start alone, a cluster is named after its lowest point, and the two clusters
+with the highest consensus merge; ties go to the highest names. Pooling never improves a match, so
+merging any two that are each other's best gives that same tree, in whatever order it is done.
+
+No pair of points is stored. A group whose label counts fit a task is finished there. A larger one
+is cut into blocks. Tiles find each cluster's best match in the other blocks, each block makes the
+merges that those matches cannot upset, and this repeats on the pooled counts.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steadyk import limits
-from steadyk.functions.batches import bounds_from_keys, owners, sum_by
-from steadyk.functions.pair_counts import DIAGONAL, Cells, TileBatch
-from steadyk.operators.components import follow_ends, number_nodes
-from steadyk.operators.pairs import LargeGroups, Reduced, Reducer, split_by_work
+from steadyk.functions.batches import group_bounds
+from steadyk.functions.linkage import LabelCounts, Match
+from steadyk.functions.scores import pair_count
 from steadyk.operators.partitioning import (
     lookup,
-    map_batches,
     map_groups,
     number_rows,
     schema_of,
@@ -35,41 +33,35 @@ from steadyk.operators.partitioning import (
 )
 from steadyk.sources.workspace import checkpoint, write_scratch
 
-_LINK_FIELDS = "a bigint, b bigint, size_a bigint, size_b bigint, together bigint, cosampled bigint"
-_TREE_FIELDS = (
-    "point_id bigint, parent_id bigint, level int, size bigint, root_id bigint, offset bigint"
+_COUNTS = ["node", "run", "cluster_no", "n"]
+_TREE = ["point_id", "parent_id", "merge_consensus", "size", "root_id", "offset"]
+_STEP_FIELDS = (
+    "point_id bigint, parent_id bigint, merge_consensus double, size bigint, root_id bigint, "
+    "offset bigint, rival struct<share: double, id: bigint>"
 )
 
-# Keeps a consensus that lies exactly on a level from falling below it in floating point.
-_NUDGE = 1e-9
 
-
-def consensus_hierarchy(labels: DataFrame, keys: Sequence[str], levels: int = 20) -> DataFrame:
+def consensus_hierarchy(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per point: its ``position`` in the heat map and its place in the merge tree.
 
-    A cluster is named after its first point. Each row says that the cluster of ``size`` points
-    which begins at this position was appended to the cluster ``parent_id`` when the consensus
-    had fallen to ``merge_consensus``, a multiple of ``1 / levels``. Both are null for a root.
-    Cutting the order before every row whose ``merge_consensus`` is null or below some value
-    leaves the clusters that hold together at that value.
+    Each row says that the cluster of ``size`` points which begins at this position was appended to
+    the cluster ``parent_id``, with which it had exactly ``merge_consensus``. Clusters that no run
+    ever joined stay apart as roots, where both are null, and follow each other by name. Cutting the
+    order before every row whose ``merge_consensus`` is null or below some value leaves the clusters
+    that hold together at that value.
     """
-
-    def grow(tiles: TileBatch) -> Reduced:
-        ids = tiles.points["point_id"].to_numpy()
-        no_cells = Cells(*np.empty((4, 0), dtype=np.int64))
-        cells = Cells(*map(np.concatenate, zip(no_cells, *tiles.cells())))
-        yield np.arange(len(ids)), _merge_in_task(ids, np.ones_like(ids), cells, levels)
-
-    small, large = split_by_work(labels, keys)
-    order = ["root_id", "offset", "point_id"]
-    trees = Reducer(grow, _TREE_FIELDS).on_small(small, keys)
+    counts = labels.selectExpr(
+        *keys, "point_id AS node", "h AS run", "cluster_no", "1L AS n", "1L AS size"
+    )
+    small, large = split_by_size(counts, keys, limits.TASK_ROWS.of(labels))
+    order = ["root_id", "offset"]
+    alone = small.selectExpr("*", "0 AS block", "struct(0d AS share, 0L AS id) AS rival")
+    trees = _merge_in_blocks(alone, keys)
     trees = trees.withColumn("position", total_before(F.lit(1), keys, order))
     if large is not None:
-        large_trees = checkpoint(_grow_across_tasks(large, keys, levels))
-        trees = trees.unionByName(with_offsets(large_trees, keys, order, F.lit(1), "position"))
-    return trees.selectExpr(
-        *keys, "point_id", "position", "parent_id", f"level / {levels} AS merge_consensus", "size"
-    )
+        placed = with_offsets(_merge_across_tasks(large, keys), keys, order, F.lit(1), "position")
+        trees = trees.select(placed.columns).union(placed)
+    return trees.select(*keys, "point_id", "position", "parent_id", "merge_consensus", "size")
 
 
 def cut_hierarchy(tree: DataFrame, keys: Sequence[str], min_consensus: float) -> DataFrame:
@@ -83,168 +75,151 @@ def cut_hierarchy(tree: DataFrame, keys: Sequence[str], min_consensus: float) ->
     return numbered.select(*keys, "point_id", cluster_no)
 
 
-def _grow_across_tasks(labels: DataFrame, keys: Sequence[str], levels: int) -> DataFrame:
-    """The trees of large groups. Twins never part, so they begin as one cluster."""
-    groups = LargeGroups(labels, keys, merge_twins=True)
-    tree = _merge(Reducer(_list_links, _LINK_FIELDS).on_large(groups), keys, levels)
-    by_stand_in = tree.withColumnRenamed("point_id", "stand_in")
-    return lookup(groups.twins(), by_stand_in, [*keys, "stand_in"]).selectExpr(
-        *keys,
-        "point_id",
-        "IF(point_id = stand_in, parent_id, stand_in) AS parent_id",
-        f"IF(point_id = stand_in, level, {levels}) AS level",
-        "IF(point_id = stand_in, size, 1) AS size",
-        "root_id",
-        "offset",
+def heat_map(labels: DataFrame, keys: Sequence[str], n_bands: int = 32) -> DataFrame:
+    """Each consensus matrix in the order of its tree, pooled into a grid of even bands.
+
+    There is one row per ``band_i <= band_j``, with the exact ``cosampled`` and ``together`` of the
+    pairs between them and their ratio ``consensus``. Fewer points than bands get one band each.
+    """
+    tree = write_scratch(consensus_hierarchy(labels, keys), "tree")
+    sizes = tree.groupBy(*keys).agg(
+        F.count("*").alias("n_points"), F.expr(f"int(least(count(*), {n_bands})) AS n_bands")
+    )
+    bands = lookup(tree, sizes, keys).selectExpr(
+        *keys, "point_id", "int(position * n_bands DIV n_points) AS band", "n_bands"
+    )
+    distinct = labels.select(*keys, "h", "point_id", "cluster_no").distinct()
+    run = [*keys, "n_bands", "h"]
+    # The rows without a label count the points of the whole run.
+    profiles = (
+        lookup(distinct, bands, [*keys, "point_id"])
+        .withColumn("label", F.explode(F.array("cluster_no", F.lit(None))))
+        .groupBy(*run, "label", "band")
+        .count()
+        .groupBy(*run, "label")
+        .agg(F.map_from_entries(F.collect_list(F.struct("band", "count"))).alias("n"))
+    )
+    within = F.when(F.expr("band_i = band_j"), pair_count("n[band_i]"))
+    cases = F.zeroifnull(within.otherwise(F.expr("n[band_i] * n[band_j]")))
+    return (
+        profiles.withColumn("band_i", F.expr("explode(sequence(0, n_bands - 1))"))
+        .withColumn("band_j", F.expr("explode(sequence(band_i, n_bands - 1))"))
+        .groupBy(*keys, "band_i", "band_j")
+        .agg(
+            F.sum(F.when(F.isnull("label"), cases).otherwise(0)).alias("cosampled"),
+            F.sum(F.when(F.isnotnull("label"), cases).otherwise(0)).alias("together"),
+        )
+        .withColumn("consensus", F.try_divide("together", "cosampled"))
     )
 
 
-def _list_links(tiles: TileBatch) -> Reduced:
-    """Every cell, and a link from each point to itself, so that a point without pairs is kept."""
-    ids = tiles.points["point_id"].to_numpy()
-    size = tiles.points["weight"].to_numpy()
-    own = np.flatnonzero(tiles.points["side"].to_numpy() == DIAGONAL)
-    for i, j, together, cosampled in chain([Cells(own, own, 0, 0)], tiles.cells()):
-        n_pairs = size[i] * size[j]
-        yield i, [ids[i], ids[j], size[i], size[j], n_pairs * together, n_pairs * cosampled]
-
-
-def _merge_in_task(ids: np.ndarray, size: np.ndarray, cells: Cells, levels: int) -> list:
-    """Finish the trees over clusters numbered by ascending id; returns ``_TREE_FIELDS``."""
-    n, size = len(ids), size.copy()
-    own, parent = np.arange(n), np.arange(n)
-    merge_level, offset = np.zeros((2, n), dtype=np.int64)
-    a, b, together, cosampled = cells
-    while len(a):
-        match, consensus = _best_matches(ids, a, b, together / cosampled)
-        level = np.floor(consensus * levels + _NUDGE)
-        keeper = np.minimum(match, match[match])
-        mutual = match[match] == own
-        moved = np.flatnonzero(mutual[match] & (level == level[match]) & (keeper != own))
-        moved = moved[np.lexsort((-consensus[moved], keeper[moved]))]
-
-        queues = bounds_from_keys(len(moved), [keeper[moved]])
-        ahead = np.cumsum(size[moved]) - size[moved]
-        offset[moved] = size[keeper[moved]] + ahead - ahead[queues[owners(queues)]]
-        parent[moved] = keeper[moved]
-        merge_level[moved] = level[moved]
-        np.add.at(size, keeper[moved], size[moved])
-
-        a, b = parent[a], parent[b]
-        apart = a != b
-        link = np.minimum(a, b) * n + np.maximum(a, b)
-        link, together, cosampled = sum_by(link[apart], together[apart], cosampled[apart])
-        a, b = np.divmod(link, n)
-
-    root = parent
-    while (root != root[root]).any():
-        offset = offset + offset[root]
-        root = root[root]
-    merged = [pa.array(column, mask=parent == own) for column in (ids[parent], merge_level)]
-    return [ids, *merged, size, ids[root], offset]
-
-
-def _best_matches(
-    ids: np.ndarray, a: np.ndarray, b: np.ndarray, consensus: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each cluster's best match and their consensus; a cluster without links matches itself.
-
-    Ties go to the least XOR of the two ids. Both ends agree on that order, and it pairs up most
-    members of a group that is tied throughout.
-    """
-    best = np.full(len(ids), -1.0)
-    np.maximum.at(best, a, consensus)
-    np.maximum.at(best, b, consensus)
-    for_a = consensus == best[a]
-    for_b = consensus == best[b]
-    node = np.append(a[for_a], b[for_b])
-    other = np.append(b[for_a], a[for_b])
-    gap = ids[node] ^ ids[other]
-    least = np.full(len(ids), np.iinfo(np.int64).max)
-    np.minimum.at(least, node, gap)
-    match = np.arange(len(ids))
-    chosen = gap == least[node]
-    match[node[chosen]] = other[chosen]
-    return match, best
-
-
-def _merge(links: DataFrame, keys: Sequence[str], levels: int) -> DataFrame:
-    """The trees over linked clusters, taking steps as joins until a group fits one task.
-
-    A link from a cluster to itself only declares the cluster.
-    """
+def _read_counts(
+    batch: pa.RecordBatch, keys: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, LabelCounts]]:
+    """For each value of ``keys``: one row per cluster, and the counts. Repeated rows count once."""
+    batch = batch.take(group_bounds(batch, [*keys, *_COUNTS])[:-1])
+    for start, stop in pairwise(group_bounds(batch, keys)):
+        rows = batch.slice(start, stop - start)
+        counts = LabelCounts(*(rows[name].to_numpy() for name in _COUNTS))
+        yield rows.take(group_bounds(rows, ["node"])[:-1]), counts
+
+
+def _merge_in_blocks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The forest over each block's clusters; ``rival`` stays set where it is the best match."""
+    block = [*keys, "block"]
+
+    def merge(batch: pa.RecordBatch) -> Iterator[list]:
+        for nodes, table in _read_counts(batch, block):
+            rivals = [*map(Match, *(field.to_numpy() for field in nodes["rival"].flatten()))]
+            beaten = [not r.share or r < table.best(slot)[0] for slot, r in enumerate(rivals)]
+            forest, ids = table.agglomerate(nodes["size"].to_numpy(), rivals), table.ids
+            own = np.arange(len(ids))
+            is_root = forest.parent == own
+            merges = (pa.array(c, mask=is_root) for c in (ids[forest.parent], forest.share))
+            rival = nodes["rival"].take(pa.array(own, mask=np.array(beaten)))
+            tree = [ids, *merges, forest.size, ids[forest.root], forest.offset]
+            yield [*nodes.select(keys).columns, *tree, rival]
+
+    return map_groups(counts, block, _COUNTS, merge, schema_of(counts, keys, _STEP_FIELDS))
+
+
+def _with_rivals(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each cluster's best match in other blocks; two blocks meet in the runs they share."""
+    tile = [*keys, "low", "high"]
+
+    def compare(batch: pa.RecordBatch) -> Iterator[list]:
+        for nodes, table in _read_counts(batch, tile):
+            blocks = nodes["block"].to_numpy()
+            others = {block: blocks != block for block in set(blocks)}
+            matches = (table.best(slot, others[block])[0] for slot, block in enumerate(blocks))
+            yield [*nodes.select([*keys, "node"]).columns, *map(np.array, zip(*matches))]
+
+    blocks_of_run = counts.selectExpr(*keys, "run", "block AS other").distinct()
+    tiles = (
+        lookup(counts, blocks_of_run, [*keys, "run"])
+        .where("block != other")
+        .selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
+    )
+    schema = schema_of(counts, [*keys, "node"], "share double, id bigint")
+    rivals = (
+        map_groups(tiles, tile, _COUNTS, compare, schema)
+        .groupBy(*keys, "node")
+        .agg(F.max(F.struct("share", "id")).alias("rival"))
+    )
+    rival = F.expr("coalesce(rival, struct(0d AS share, 0L AS id))")
+    return lookup(counts, rivals, [*keys, "node"], "left").withColumn("rival", rival)
 
-    def finish(batch: pa.RecordBatch) -> Iterator[list]:
-        groups, ids, size, cells = _read_links(batch, keys)
-        yield [*groups.columns, *_merge_in_task(ids, size, cells, levels)]
-
-    links = write_scratch(links, "links")
-    small, large = split_by_size(links, keys, limits.TASK_ROWS.of(links))
-    trees = map_groups(small, keys, [], finish, schema_of(links, keys, _TREE_FIELDS))
-    if large is None:
-        return trees
-
-    moves = checkpoint(_one_step(large, keys, levels))
-    targets = moves.selectExpr(*keys, "node", "struct(keeper AS id, merged_size AS size) AS target")
-    merged = (
-        follow_ends(large.drop("size_a", "size_b"), targets, keys)
-        .selectExpr("* EXCEPT (a, b)", "a.id a", "b.id b", "a.size size_a", "b.size size_b")
-        .groupBy(*keys, "a", "b", "size_a", "size_b")
-        .agg(F.sum("together").alias("together"), F.sum("cosampled").alias("cosampled"))
+
+def _one_step(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The forest of the merges inside blocks, and of the mutual best matches between blocks."""
+    # Ties are settled from the highest name down, so the blocks follow that order.
+    lengths = counts.groupBy(*keys, "node").count().withColumn("turn", F.bitwise_not("node"))
+    blocks = with_offsets(lengths, keys, ["turn"], F.col("count"), "ahead").selectExpr(
+        *keys, "node", f"ahead DIV {max(1, limits.TASK_ROWS.of(counts))} AS block"
     )
-    above = _merge(merged, keys, levels).selectExpr(
-        *keys, "point_id AS keeper", "struct(parent_id, level, size, root_id, offset) AS above"
+    counts = write_scratch(lookup(counts, blocks, [*keys, "node"]), "label-counts")
+    forest = write_scratch(_merge_in_blocks(_with_rivals(counts, keys), keys), "merges")
+
+    suitors = forest.where("rival IS NOT NULL").selectExpr(
+        *keys, "rival.id AS point_id", "point_id AS partner", "size AS partner_size"
     )
-    below = lookup(moves, above, [*keys, "keeper"], "left").selectExpr(
+    paired = forest.withColumn("partner", F.col("rival.id"))
+    follows = "partner_size IS NOT NULL AND partner < point_id"
+    return paired.join(suitors, [*keys, "point_id", "partner"], "left").selectExpr(
         *keys,
-        "node AS point_id",
-        "IF(moved, keeper, above.parent_id) AS parent_id",
-        "IF(moved, level, above.level) AS level",
-        "IF(moved, size, coalesce(above.size, merged_size)) AS size",
-        "coalesce(above.root_id, keeper) AS root_id",
-        "offset + coalesce(above.offset, 0) AS offset",
+        "point_id",
+        f"IF({follows}, partner, parent_id) AS parent_id",
+        f"IF({follows}, rival.share, merge_consensus) AS merge_consensus",
+        f"IF({follows}, size, size + coalesce(partner_size, 0)) AS size",
+        f"IF({follows}, partner, root_id) AS root_id",
+        f"IF({follows}, partner_size, offset) AS offset",
     )
-    return trees.unionByName(below)
 
 
-def _read_links(
-    batch: pa.RecordBatch, keys: Sequence[str]
-) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray, Cells]:
-    """The keys, ids and sizes of the clusters in a batch of links, and the links between them."""
-    ids, occurrences, a, b = number_nodes(batch, keys)
-    size = np.append(batch["size_a"].to_numpy(), batch["size_b"].to_numpy())[occurrences]
-    columns = (a, b, batch["together"].to_numpy(), batch["cosampled"].to_numpy())
-    groups = batch.select(keys).take(occurrences % len(batch))
-    return groups, ids, size, Cells(*(column[a != b] for column in columns))
-
-
-def _one_step(links: DataFrame, keys: Sequence[str], levels: int) -> DataFrame:
-    """Give each cluster its ``keeper``, which may be itself, and its ``offset`` within that."""
-
-    def nominate(batch: pa.RecordBatch) -> Iterator[list]:
-        groups, ids, size, (a, b, together, cosampled) = _read_links(batch, keys)
-        match, consensus = _best_matches(ids, a, b, together / cosampled)
-        yield [*groups.columns, ids, size, ids[match], consensus]
-
-    fields = "node bigint, size bigint, match bigint, consensus double"
-    best = checkpoint(
-        map_batches(links, nominate, schema_of(links, keys, fields))
-        .groupBy(*keys, "node", "size")
-        .agg(F.expr("min(struct(-consensus AS rank, node ^ match AS gap, match)) AS best"))
-        .selectExpr(
-            "* EXCEPT (best)",
-            "best.match",
-            "best.rank",
-            f"int(floor(-best.rank * {levels} + {_NUDGE})) AS level",
+def _merge_across_tasks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The finished forest of large groups. Every step makes at least the best remaining merge."""
+    counts, tree = counts.distinct(), None
+    while True:
+        step = write_scratch(_one_step(counts, keys), "merges")
+        tree = step if tree is None else write_scratch(_graft(tree, step, keys), "tree")
+        if step.where("parent_id IS NOT NULL").isEmpty():
+            return tree
+        roots = step.where("parent_id IS NULL").selectExpr(*keys, "root_id AS node", "size")
+        pooled = (
+            lookup(counts, step.selectExpr(*keys, "point_id AS node", "root_id"), [*keys, "node"])
+            .groupBy(*keys, F.col("root_id").alias("node"), "run", "cluster_no")
+            .agg(F.sum("n").alias("n"))
         )
+        counts = write_scratch(lookup(pooled, roots, [*keys, "node"]), "label-counts")
+
+
+def _graft(tree: DataFrame, step: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Extend a forest by a later one whose leaves are its roots."""
+    above = step.select(*keys, F.col("point_id").alias("root_id"), F.struct(*_TREE).alias("above"))
+    return lookup(tree, above, [*keys, "root_id"]).selectExpr(
+        *keys,
+        "point_id",
+        *(f"IF(point_id = root_id, above.{name}, {name}) AS {name}" for name in _TREE[1:4]),
+        "above.root_id",
+        "offset + above.offset AS offset",
     )
-    turned = best.selectExpr(*keys, "match AS node", "node AS match")
-    mutual = lookup(best, turned, [*keys, "node", "match"], "left_semi").selectExpr(
-        *keys, "node AS match", "level", "least(node, match) AS keeper"
-    )
-    moves = lookup(best, mutual, [*keys, "match", "level"], "left").selectExpr(
-        "* EXCEPT (keeper)", "coalesce(keeper, node) AS keeper", "(keeper != node) IS TRUE AS moved"
-    )
-    merger = [*keys, "keeper"]
-    moves = with_offsets(moves, merger, ["moved", "rank", "node"], F.col("size"), "offset")
-    return lookup(moves, moves.groupBy(*merger).agg(F.sum("size").alias("merged_size")), merger)

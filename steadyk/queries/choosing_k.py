@@ -13,13 +13,12 @@ from steadyk.plans.sweep import SweepArguments, sweep
 from steadyk.queries import inputs
 from steadyk.queries import sql_parts as sql
 from steadyk.queries.fitting import FITTED_RESAMPLES
-from steadyk.queries.inputs import DIM, MATRIX, STANDARD_RULE, STORED_KS
+from steadyk.queries.inputs import DIM, MATRIX, STANDARD_RULE, STORED_KS, WIDE_DIM
 from steadyk.sources.tables import read_table
 from steadyk.sources.workspace import new_folder
 
 STANDARD_SWEEP = SweepArguments("2,...,6", sample_size=500, converge_dist=0.01, n_resamples=10)
 
-_WIDE_DIM = 256
 _WIDE_SWEEP = SweepArguments("2,...,5", 200, converge_dist=0.01, n_resamples=10, bootstrap=True)
 
 
@@ -32,7 +31,7 @@ def consensus_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
 def consensus_cluster_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same job for long profiles, on bootstrap resamples."""
     points = read_table(spark, data_dir, "wide_points").withColumnRenamed("wide_id", "point_id")
-    result = cluster_table(points, new_folder(spark, "wide-consensus"), _WIDE_DIM, _WIDE_SWEEP)
+    result = cluster_table(points, new_folder(spark, "wide-consensus"), WIDE_DIM, _WIDE_SWEEP)
     return _labels(result).withColumnRenamed("point_id", "wide_id")
 
 

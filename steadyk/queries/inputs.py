@@ -8,8 +8,9 @@ from steadyk.operators.centres import Centres
 from steadyk.operators.points import usable
 from steadyk.sources.tables import read_table
 
-# Coordinates of an instrument reading.
+# Coordinates of an instrument reading, and of a long profile.
 DIM = 8
+WIDE_DIM = 256
 
 STANDARD_RULE = StopRule(converge_dist=0.01, max_passes=20)
 
@@ -44,9 +45,9 @@ def codebook(spark: SparkSession, data_dir: str) -> Centres:
     return Centres(table.withColumnRenamed("code_id", "cluster_no"), DIM)
 
 
-def logged_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def logged_labels(spark: SparkSession, data_dir: str, table: str = "memberships") -> DataFrame:
     """The logged rows whose label was not lost, repeats included."""
-    return read_table(spark, data_dir, "memberships").where("cluster_no IS NOT NULL")
+    return read_table(spark, data_dir, table).where("cluster_no IS NOT NULL")
 
 
 def distinct_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -171,6 +171,11 @@ def consensus_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.consensus_hierarchy(logged_labels(spark, data_dir), MATRIX)
 
 
+def consensus_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The consensus matrices of the studies with very large runs, as grids ready to be drawn."""
+    return hierarchy.heat_map(logged_labels(spark, data_dir, "large_memberships"), MATRIX)
+
+
 def consensus_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's clusters as its runs agree on them, for labels whose vectors are not at hand.
 

@@ -24,6 +24,8 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>",
     "lineitem": "l_quantity double, l_extendedprice double, l_discount double, l_tax double",
 }
+SCHEMAS["large_memberships"] = SCHEMAS["memberships"]
+SCHEMAS["shifting_feed"] = SCHEMAS["point_feed"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

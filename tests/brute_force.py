@@ -1,6 +1,7 @@
 """Slow, obvious versions of the computations, and ways to compare results with them."""
 
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import combinations
 
 import duckdb
@@ -77,6 +78,24 @@ def pair_counts(labels):
     return {pair: (together[pair], n) for pair, n in cosampled.items()}
 
 
+def merge_tree(labels):
+    """One group's ``(point, position, parent, consensus, size)``, by greedy merging."""
+    links = {pair[1:]: np.array(counts) for pair, counts in pair_counts(labels).items()}
+    members, merges = {row[2]: [row[2]] for row in labels}, {}
+    while any(together for together, _ in links.values()):
+        share, a, b = max((Fraction(*counts.tolist()), *pair) for pair, counts in links.items())
+        merges[b] = a, float(share), len(members[b])
+        members[a] += members.pop(b)
+        for other in members:
+            counts = links.pop((min(b, other), max(b, other)), None)
+            if counts is not None and other != a:
+                pair = min(a, other), max(a, other)
+                links[pair] = links.get(pair, 0) + counts
+    merges |= {root: (None, None, len(points)) for root, points in members.items()}
+    order = (point for root in sorted(members) for point in members[root])
+    return [(point, position, *merges[point]) for position, point in enumerate(order)]
+
+
 def consensus_values(points, sets):
     """The full consensus matrix of all points under some centre sets."""
     labels = [distances(points, centres).argmin(axis=1) for centres in sets]

@@ -33,7 +33,7 @@ _FILE_NAMES = ["a.txt", "_hidden", "two words+%20", "", "dir/ü.txt.gz"]
 _K_LISTS = [
     *("2,...,4", "6,...,4,x, 3,+2", "1", "3,x,...,5", "2,...,2", "000000000000002", "2\n,3"),
     *("", "...", "2,...", "...,2", "2,...,...,4", "2,...,99999999999", "0,2", "-0", "٣", None),
-    "1,...,2147483647",
+    *("1,...,2147483647", ",,", ",2,,..,…,x,x,,", "x,...,y,...", "2,...,,"),
 ]
 
 
@@ -104,6 +104,8 @@ def _tables(random):
         "studies": [(study, *rest) for study, rest in enumerate(arguments, start=1)],
         "samples": samples + samples[::6],
         "memberships": memberships + memberships[::9],
+        "large_memberships": memberships + memberships[::9],
+        "shifting_feed": feed,
         "centroids": centroids,
         "codebook": [(2**40 - i, vector) for i, vector in enumerate(daily + vectors[60:70])],
         "embeddings": list(enumerate(_vectors(random, 60, 64))),

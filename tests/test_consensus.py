@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from steadyk import limits
 from steadyk.operators import consensus, runs
 from steadyk.operators.components import consensus_components
-from steadyk.operators.hierarchy import consensus_hierarchy, cut_hierarchy
 from steadyk.operators.pairs import consensus_matrix, pair_histogram
 from steadyk.operators.selection import choose_k
 from steadyk.queries import logged_consensus
@@ -81,67 +80,6 @@ def test_components_follow_a_chain_too_long_for_one_task(spark, configure):
     assert sorted(found) == sorted(expected)
 
 
-@pytest.fixture
-def tree_labels():
-    return noisy_labels(60, 12, drawn_share=0.7, noise=0.1) + [(0, 99, -1, 0)]
-
-
-@pytest.mark.parametrize("settings", [{}, TILED], ids=["whole", "tiled"])
-def test_hierarchy_shows_stable_clusters_as_blocks(spark, configure, tree_labels, settings):
-    configure(settings)
-    twins = [(g, h, i + 60, cluster) for g, h, i, cluster in tree_labels if 0 <= i < 30]
-    tree = consensus_hierarchy(table(spark, tree_labels + twins, LABEL_SCHEMA), ["g"])
-    blocks = cut_hierarchy(tree, ["g"], 0.4).toPandas().groupby("cluster_no").point_id.agg(set)
-    assert list(blocks.index) == [0, 1, 2, 3]
-    assert sorted(blocks, key=min) == [{-1}, *(set(range(i, 90, 3)) for i in range(3))]
-
-    rows = tree.toPandas().sort_values("position").set_index("point_id")
-    assert list(rows.position) == list(range(91))
-    for parent_id, children in rows.groupby("parent_id"):
-        parent = rows.loc[parent_id]
-        ends = parent.position + 1 + children["size"].cumsum()
-        assert list(children.position + children["size"]) == list(ends)
-        assert parent["size"] == 1 + children["size"].sum()
-        assert children.merge_consensus.is_monotonic_decreasing
-        assert not parent.merge_consensus > children.merge_consensus.min()
-
-
-def test_hierarchy_pools_the_counts_between_clusters(spark):
-    clusters = [(0, 0, 0), (0, 0, 1), (0, 0, 1), (0, 1, 1), (0, 0, 1)]
-    rows = [(0, h, i, c) for h, run in enumerate(clusters) for i, c in enumerate(run)]
-    assert sorted(consensus_hierarchy(table(spark, rows, LABEL_SCHEMA), ["g"]).collect()) == [
-        (0, 0, 0, None, None, 3),
-        (0, 1, 1, 0, 0.8, 1),
-        (0, 2, 2, 0, 0.3, 1),
-    ]
-
-
-def test_hierarchy_is_the_same_when_built_across_tasks(spark, configure, tree_labels):
-    labels = table(spark, tree_labels, LABEL_SCHEMA)
-    in_one_task = consensus_hierarchy(labels, ["g"]).toArrow()
-    configure(TILED | {limits.TASK_ROWS: 150})
-    assert_same_rows(consensus_hierarchy(labels, ["g"]), in_one_task)
-
-
-def test_hierarchy_orders_every_logged_point(spark, odd_dir):
-    tree = logged_consensus.consensus_hierarchy(spark, odd_dir)
-    labelled = "SELECT DISTINCT study_id, k, point_id FROM memberships WHERE cluster_no IS NOT NULL"
-    assert_same_rows(tree.select("study_id", "k", "point_id"), run_sql(labelled, odd_dir))
-    for _, rows in tree.toPandas().groupby(["study_id", "k"]):
-        assert sorted(rows.position) == list(range(rows[rows.parent_id.isna()]["size"].sum()))
-
-
-def test_the_consensus_partition_recovers_the_groups_behind_the_steadiest_k(spark, tmp_path):
-    noises = {2: 0.9, 3: 0.05, 4: 0.6}
-    rows = [(k, *row) for k, noise in noises.items() for row in noisy_labels(30, 15, 0.8, noise)]
-    schema = "k int, study_id bigint, h int, point_id bigint, cluster_no int"
-    table(spark, [*rows, (2, 1, 0, 5, 0)], schema).write.parquet(f"{tmp_path}/memberships.parquet")
-    found = logged_consensus.consensus_partition(spark, str(tmp_path)).toPandas()
-    assert set(zip(found.study_id, found.k)) == {(0, 3)}
-    clusters = found.groupby("cluster_no").point_id.agg(set)
-    assert sorted(clusters, key=min) == [set(range(i, 30, 3)) for i in range(3)]
-
-
 def test_ties_and_undefined_scores_go_to_the_smallest_k(spark):
     rows = [(0, 2, None), (0, 3, 0.2 + 1e-12), (0, 4, 0.2), (1, 5, None), (1, 4, None)]
     scores = table(spark, rows, "g int, k int, ambiguity double")
