@@ -27,29 +27,38 @@ _VALUES_PER_STEP = 1 << 16
 _INDICATOR_CENTRES = 24
 
 # A squared distance this small next to a vector's squared length is floating-point noise.
-_RELATIVE_NOISE = 1e-24
+RELATIVE_NOISE = 1e-24
+
+# A fit without a limit that needs more passes than this has met overflow or a numerical cycle.
+_HOPELESS_PASSES = 20_000
 
 
 @dataclass(frozen=True)
 class StopRule:
     """A fit ends once a pass's summed squared moves are at most ``converge_dist``.
 
-    It also ends, unconverged, after ``max_passes``. Normally the last move is kept. With
+    Only with ``max_passes`` can it also end unconverged. Normally the last move is kept. With
     ``settle`` the fit keeps the centres that the last pass started from, which proves that one
     more pass would stay within the limit, and it moves empty centres onto far points, so that
     none stays empty while there are enough distinct vectors.
     """
 
     converge_dist: float
-    max_passes: int = 1000
+    max_passes: int | None = None
     settle: bool = False
 
     def __post_init__(self) -> None:
         if not 0 <= self.converge_dist < math.inf:
             raise ValueError(f"converge distance must be finite and >= 0: {self.converge_dist}")
-        if self.max_passes < 1:
+        if self.max_passes is not None and self.max_passes < 1:
             raise ValueError(f"a fit needs at least one pass: {self.max_passes}")
 
+    def is_spent(self, n_passes: int) -> bool:
+        """Whether a fit that has not converged ends here. One that never will is an error."""
+        if self.max_passes is None and n_passes >= _HOPELESS_PASSES:
+            raise ArithmeticError(f"a fit has not converged after {n_passes} passes")
+        return n_passes == self.max_passes
+
 
 @dataclass(frozen=True)
 class Block:
@@ -268,7 +277,9 @@ def iterate(
         fit.converged[moving] = converged[moving]
         unmeasured = moving & ~(converged if rule.settle else shift == 0)
         np.copyto(centres, targets, where=unmeasured[run_of, None])
-        moving = moving & ~converged & (fit.n_passes < rule.max_passes)
+        moving = moving & ~converged
+        if moving.any() and rule.is_spent(fit.n_passes.max()):
+            moving = np.zeros(n_runs, dtype=bool)
     return fit
 
 
@@ -278,7 +289,7 @@ def fit_block(block: Block, runs: Runs, rule: StopRule) -> Fit:
 
 
 def _above_noise(dist2: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    noise = _RELATIVE_NOISE * np.einsum("ij,ij->i", vectors, vectors)
+    noise = RELATIVE_NOISE * np.einsum("ij,ij->i", vectors, vectors)
     return np.where(dist2 < noise, 0.0, dist2)
 
 
@@ -291,7 +302,7 @@ def _refill_empty(
     refilled = moving & has_empty & (np.maximum.reduceat(reach, bounds[:-1]) > 0)
     for run in np.flatnonzero(refilled):
         own = np.arange(bounds[run], bounds[run + 1])
-        donors = own[reach[own] > 0]
-        for empty, donor in zip(own[totals.size[own] == 0], donors[np.argsort(-reach[donors])]):
+        donors = sorted(own[reach[own] > 0], key=lambda donor: -reach[donor])
+        for empty, donor in zip(own[totals.size[own] == 0], donors):
             targets[empty] = totals.far_point[donor]
     return refilled

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -9,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steadyk import limits
-from steadyk.functions.batches import to_matrix, to_vectors
+from steadyk.functions.batches import to_batch, to_matrix, to_vectors
 from steadyk.functions.geometry import Search, squared_distances
 from steadyk.functions.lloyd import Block, Runs, StopRule, fit_block
 from steadyk.operators.assignment import assign_nearest
-from steadyk.operators.centres import Centres, move_centres
+from steadyk.operators.centres import Centres
 from steadyk.operators.kmeans import fit_centres
-from steadyk.operators.partitioning import map_batches, map_partitions, schema_of
-from steadyk.operators.passes import cluster_totals
+from steadyk.operators.partitioning import map_batches, schema_of
+from steadyk.operators.passes import measure_set
 from steadyk.operators.sampling import DEFAULT_SEED, ticket
 
 
@@ -25,49 +26,42 @@ def approximate_fit(
     n_rows: int,
     starts: Centres,
     rule: StopRule,
-    points_per_centre: int = 4000,
-    worthwhile_gain: float = 0.005,
+    excess: float = 0.05,
+    miss_chance: float = 0.01,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Fit centres on a random sample, then give their exact ``size`` and ``sse`` on all points.
+    """Fit one set on a random sample, then give the exact ``size`` and ``sse`` on all points.
 
-    The measuring pass also shows how much moving the centres would still gain. Only while that
-    exceeds ``worthwhile_gain`` of the cost, as when the sample missed a far group, are they
-    moved and measured again. ``n_rows`` sets the sampling rate and may exceed the number of
-    points, so a table's row count will do, which needs no scan.
+    The means of ``k`` clusters, taken from ``m`` sampled points, are expected to raise the cost by
+    the share ``k / m``. By Markov's inequality ``k / (excess * miss_chance)`` points therefore keep
+    that share below ``excess``, however large the table is. The measuring pass shows what moving
+    the centres would still gain. While that is over a tenth of ``excess``, as when the sample
+    missed a far group, they are moved and measured again.
+
+    ``n_rows`` sets the sampling rate and may exceed the number of points, so a table's row count
+    will do, which needs no scan.
     """
-    n_centres = starts.table.count() if starts.arrays is None else len(starts.arrays.vectors)
-    n_wanted = min(points_per_centre * n_centres, n_rows)
+    numbers, vectors = starts.single_set()
+    n_wanted = math.ceil(len(vectors) / (excess * miss_chance))
     sample = points.where(F.pmod(ticket(seed, "fit", "point_id"), F.lit(max(1, n_rows))) < n_wanted)
-    if starts.arrays is not None and n_wanted * starts.dim <= limits.TASK_VALUES.of(points):
-        table = _fit_in_one_task(sample, starts, rule)
+    max_rows = limits.TASK_VALUES.of(points) // starts.dim
+    rows = limits.collect_up_to(sample.select("features"), max_rows)
+    if rows is None:
+        _, vectors = Centres(fit_centres(sample, starts, rule), starts.dim).single_set()
     else:
-        table = fit_centres(sample, starts, rule)
-
-    dim, keys = starts.dim, starts.keys
-    centres = Centres(table, dim, keys).computed()
-    worth_moving = f"sum(size * move) > {worthwhile_gain} * sum(sse)"
-    for _ in range(rule.max_passes):
-        moved = move_centres(centres.table, cluster_totals(points, centres), keys, dim)
-        centres = Centres(moved.fillna(0, "sse"), dim, keys).computed()
-        if not centres.table.selectExpr(worth_moving).first()[0]:
+        block = Block.ungrouped(to_matrix(to_batch(rows)["features"], starts.dim))
+        vectors = fit_block(block, Runs.single(vectors), rule).runs.centres
+
+    for n_passes in count(1):
+        totals = measure_set(points, vectors)
+        means = totals.means(vectors)
+        gain = totals.size @ squared_distances(means, vectors)
+        if gain <= excess / 10 * totals.sse.sum() or rule.is_spent(n_passes):
             break
-    return centres.table.selectExpr(*starts.names, "previous AS centroid", "size", "sse")
-
-
-def _fit_in_one_task(sample: DataFrame, starts: Centres, rule: StopRule) -> DataFrame:
-    arrays = starts.arrays
-    names = starts.names
-    dim = starts.dim
-
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        points = np.vstack([np.empty((0, dim)), *(to_matrix(b["features"], dim) for b in batches)])
-        runs = Runs.ungrouped(arrays.vectors, arrays.bounds)
-        fitted = fit_block(Block.ungrouped(points), runs, rule).runs.centres
-        yield [*arrays.names.select(names).columns, to_vectors(fitted)]
-
-    schema = schema_of(starts.table, [*names, "centroid"])
-    return map_partitions(sample.select("features").repartition(1), fit, schema)
+        vectors = means
+    columns = [pa.array(numbers, pa.int32()), to_vectors(vectors), totals.size, totals.sse]
+    fit = pa.table(columns, names=["cluster_no", "centroid", "size", "sse"])
+    return points.sparkSession.createDataFrame(fit)
 
 
 def assign_approximately(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from steadyk import limits
 from steadyk.functions.batches import group_bounds, to_batch, to_matrix, to_vectors
 from steadyk.functions.vectors import elementwise, is_usable, squared_distance
+from steadyk.sources.journal import content_digest
 from steadyk.sources.workspace import checkpoint
 
 
@@ -74,11 +75,17 @@ class Centres:
             frozen.table = self.table.sparkSession.createDataFrame(pa.table(rows)).coalesce(1)
         return frozen
 
+    @cached_property
+    def digest(self) -> str:
+        """What a job notes about its centres, to refuse being continued with others."""
+        return content_digest(self.table.select(*self.names, "centroid"))
+
     def single_set(self) -> tuple[list[int], np.ndarray]:
         """The cluster numbers and vectors, for jobs that keep one set in their saved state."""
-        if self.arrays is None or len(self.arrays.sets()) > 1:
-            raise ValueError(f"expected one set of centres within {limits.BROADCAST_VALUES.key}")
-        return self.arrays.names["cluster_no"].to_pylist(), self.arrays.vectors
+        arrays = self.arrays or CentreArrays.from_arrow(self.table.toArrow(), self.keys, self.dim)
+        if len(arrays.sets()) > 1:
+            raise ValueError("expected one set of centres")
+        return arrays.names["cluster_no"].to_pylist(), arrays.vectors
 
 
 def cluster_means(labelled: DataFrame, keys: Sequence[str], dim: int, *more: Column) -> DataFrame:

@@ -6,7 +6,9 @@ is the share of places in which their signatures agree, so sums over all pairs f
 many points carry each label and each two labels. No pair is ever formed.
 """
 
+import math
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +20,8 @@ from steadyk.functions.geometry import Search
 from steadyk.functions.scores import ambiguity, wide_pair_count
 from steadyk.operators.assignment import assign_in_groups, assign_nearest
 from steadyk.operators.centres import CentreArrays, Centres
-from steadyk.operators.consensus import cumulative_distribution
-from steadyk.operators.pairs import pair_histogram
-from steadyk.operators.partitioning import attach, lookup, map_batches, schema_of
-from steadyk.operators.sampling import DEFAULT_SEED, ticket
+from steadyk.operators.partitioning import attach, lookup, map_batches, map_groups, schema_of
+from steadyk.operators.sampling import DEFAULT_SEED, subsample, ticket
 from steadyk.sources.workspace import checkpoint
 
 _CELL = ["place_a", "place_b", "label_a", "label_b"]
@@ -119,30 +119,37 @@ def point_stability(points: DataFrame, centres: Centres) -> DataFrame:
 
 
 def approximate_distribution(
-    points: DataFrame, centres: Centres, resolution: int = 100_000, seed: int = DEFAULT_SEED
+    points: DataFrame,
+    centres: Centres,
+    error: float = 0.01,
+    miss_chance: float = 1e-6,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Each ensemble's share ``cdf`` of pairs with a consensus of at most ``tenth / 10``.
 
-    It is exact for up to ``resolution`` distinct signatures. With more, the rare ones are
-    thinned and reweighted without bias (threshold sampling; Duffield, Lund and Thorup, 2005),
-    for a standard error below ``1 / sqrt(resolution)``.
+    It is estimated from random pairs, as many as keep all of an ensemble's shares within ``error``
+    but for ``miss_chance`` (the Dvoretzky-Kiefer-Wolfowitz inequality). Their number depends on
+    neither the table nor the ensemble, and only their points are labelled.
     """
-    by = centres.keys[:-1]
-    counts = checkpoint(signature_counts(points, centres))
-    thresholds = counts.groupBy(*by).agg(
-        F.expr(f"IF(count(*) > {resolution}, sum(size) DIV {resolution}, 1) AS threshold")
-    )
-    labels = (
-        lookup(counts, thresholds, by)
-        .where(F.pmod(ticket(seed, "signature", "first_point_id"), "threshold") < F.col("size"))
-        .selectExpr(
-            *by,
-            "first_point_id AS point_id",
-            "double(greatest(size, threshold)) AS weight",
-            "posexplode(signature) AS (h, cluster_no)",
-        )
-    )
-    return cumulative_distribution(pair_histogram(labels, by), by).drop("n_pairs")
+    by, n_points = centres.keys[:-1], points.count()
+    n_pairs = math.ceil(math.log(2 / miss_chance) / (2 * error**2)) if n_points > 1 else 0
+    # Pairs are drawn as numbers. The distinct numbers then stand for as many random points.
+    random = np.random.default_rng(seed % 2**64)
+    first = random.integers(n_points, size=n_pairs)
+    second = (first + random.integers(1, max(n_points, 2), size=n_pairs)) % n_points
+    drawn, ends = np.unique(np.stack([first, second]), return_inverse=True)
+
+    def tally(batch: pa.RecordBatch) -> Iterator[list]:
+        tenths = np.arange(11)
+        for start, stop in pairwise(group_bounds(batch, by)):
+            sets = batch["signature"][start:stop].flatten().to_numpy().reshape(stop - start, -1).T
+            together = sum(labels[ends[0]] == labels[ends[1]] for labels in sets)
+            cdf = (10 * together <= len(sets) * tenths[:, None]).mean(axis=1)
+            yield [*batch.select(by).take([start] * len(tenths)).columns, tenths, cdf]
+
+    sample = subsample(points.select("point_id", "features"), n_points, len(drawn), seed=seed)
+    signed = signatures(sample, centres).withColumn("turn", ticket(seed, "pair", "point_id"))
+    return map_groups(signed, by, ["turn"], tally, schema_of(signed, by, "tenth int, cdf double"))
 
 
 def majority_vote(points: DataFrame, centres: Centres) -> DataFrame:

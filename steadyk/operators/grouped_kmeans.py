@@ -5,7 +5,6 @@ groups stay spread over the cluster and advance together, one Spark job per pass
 the same starts, the same stop rule and the same choice among attempts.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal, NamedTuple
@@ -29,11 +28,13 @@ from steadyk.functions.geometry import first_occurrences
 from steadyk.functions.lloyd import Block, Fit, Measure, Runs, StopRule, iterate, label_block
 from steadyk.operators.kmeans import check_k
 from steadyk.operators.partitioning import (
+    lookup,
     map_batches,
     map_groups,
     schema_of,
     split_by_size,
     union_all,
+    with_offsets,
 )
 from steadyk.operators.passes import PackedPoints, read_block
 from steadyk.sources.workspace import checkpoint
@@ -235,13 +236,13 @@ def _distinct_vectors(block: Block) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _fit_across_tasks(rows: DataFrame, job: _Job, schema: str) -> Iterator[DataFrame]:
-    """Fit large groups in waves, each with no more centres than may be sent to every task."""
+    """Fit large groups in waves, which exceed what may be broadcast by one K at most."""
     keys, attempts = job.keys, job.starts.attempts
     ordered = rows.sortWithinPartitions(*keys, "turn")
     candidates = map_batches(ordered, job.possible_starts, schema_of(rows, rows.columns))
     candidates = checkpoint(candidates)
 
-    ks = candidates.select(*keys, "ks").distinct().select(F.explode("ks").alias("k"))
+    ks = candidates.select(*keys, "ks").distinct().select(*keys, F.explode("ks").alias("k"))
     n_centres, largest_k = ks.agg(F.zeroifnull(F.sum("k")), F.zeroifnull(F.max("k"))).first()
     leading = (
         candidates.groupBy(*keys, "ks", "converge_dist", "features")
@@ -249,16 +250,28 @@ def _fit_across_tasks(rows: DataFrame, job: _Job, schema: str) -> Iterator[DataF
         .withColumn("turn", F.row_number().over(Window.partitionBy(*keys).orderBy("turn")))
         # The constant bound lets Spark discard all but the leaders before the window's shuffle.
         .where(F.col("turn") <= attempts * largest_k)
-        .where(F.col("turn") <= attempts * F.array_max("ks"))
     )
-    n_waves = math.ceil(n_centres * attempts * job.dim / limits.BROADCAST_VALUES.of(rows))
-    for wave in range(n_waves):
-        starts = leading.where(F.pmod(F.hash(*keys), F.lit(n_waves)) == wave).toArrow()
+    wave_centres = max(1, limits.BROADCAST_VALUES.of(rows) // (attempts * job.dim))
+    for wave in [leading] if n_centres <= wave_centres else _waves(leading, ks, wave_centres):
+        starts = wave.where(F.col("turn") <= attempts * F.array_max("ks")).toArrow()
         if len(starts):
             starts = to_batch(starts.sort_by([(name, "ascending") for name in (*keys, "turn")]))
             yield from _fit_wave(rows, starts, job, schema)
 
 
+def _waves(leading: DataFrame, ks: DataFrame, wave_centres: int) -> Iterator[DataFrame]:
+    """Cut the groups, and a long K list too, by the running total of their centres."""
+    keys = ks.columns[:-1]
+    parts = checkpoint(
+        with_offsets(ks, [], ks.columns, F.col("k"), "ahead")
+        .groupBy(*keys, F.expr(f"ahead DIV {wave_centres} AS wave"))
+        .agg(F.sort_array(F.collect_list("k")).alias("ks"))
+    )
+    leading = checkpoint(lookup(leading.drop("ks"), parts, keys))
+    for wave in parts.agg(F.collect_set("wave")).first()[0]:
+        yield leading.where(F.col("wave") == wave)
+
+
 def _fit_wave(
     rows: DataFrame, starts: pa.RecordBatch, job: _Job, schema: str
 ) -> Iterator[DataFrame]:

@@ -5,16 +5,21 @@ A fit is a table with one row per centre: the keys of its set, ``cluster_no``, t
 and ``converged``.
 """
 
+from collections.abc import Iterator
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from steadyk.functions.batches import owners, to_batch, to_matrix, to_vectors
-from steadyk.functions.lloyd import Runs, StopRule, iterate
+from steadyk.functions.geometry import first_occurrences
+from steadyk.functions.lloyd import RELATIVE_NOISE, Runs, StopRule, iterate
 from steadyk.functions.vectors import elementwise
-from steadyk.operators.centres import Centres, centre_shift, move_centres
-from steadyk.operators.partitioning import lookup, spread, union_all
+from steadyk.operators.assignment import assign_nearest
+from steadyk.operators.centres import Centres, cluster_means, move_centres
+from steadyk.operators.partitioning import lookup, map_batches, spread, union_all
 from steadyk.operators.passes import PackedPoints, cluster_totals
 from steadyk.operators.sampling import DEFAULT_SEED, ticket
 from steadyk.sources.workspace import checkpoint
@@ -77,6 +82,24 @@ def random_starts(points: DataFrame, dim: int, k: int, seed: int = DEFAULT_SEED)
     return Centres.from_vectors(points.sparkSession, vectors)
 
 
+def leading_starts(points: DataFrame, dim: int, k: int) -> Centres:
+    """The first ``k`` numerically distinct vectors by ``point_id``; none if there are fewer.
+
+    Only each batch's own first ``k`` can be among them, so hardly any vector is shuffled.
+    """
+    check_k(k)
+
+    def nominate(batch: pa.RecordBatch) -> Iterator[list]:
+        batch = batch.sort_by("point_id")
+        yield batch.take(first_occurrences(to_matrix(batch["features"], dim))[:k]).columns
+
+    schema = "point_id bigint, features array<double>"
+    nominees = map_batches(points.select("point_id", "features"), nominate, schema)
+    distinct = nominees.groupBy("features").agg(F.min("point_id").alias("first"))
+    vectors = to_matrix(to_batch(distinct.orderBy("first").limit(k).toArrow())["features"], dim)
+    return Centres.from_vectors(points.sparkSession, vectors if len(vectors) == k else vectors[:0])
+
+
 def check_k(k: int) -> None:
     """Refuse a number of clusters below 1."""
     if k < 1:
@@ -100,22 +123,25 @@ def summarise_restarts(fit: DataFrame, slack: float = 0.001) -> DataFrame:
 
 
 def _fit_as_tables(points: DataFrame, starts: Centres, rule: StopRule) -> DataFrame:
-    """The same fit for centres too many to collect; empty ones stay even if the rule settles."""
+    """The same fit for centres too many to collect."""
     # The constant key gives a lone set, which has no keys of its own, something to join on.
     dim, keys = starts.dim, [*starts.keys, "_set"]
     moving = starts.table.select(*starts.names, "centroid", F.lit(0).alias("_set"))
     finished = []
-    for n_passes in range(1, rule.max_passes + 1):
-        totals = cluster_totals(points, Centres(moving, dim, keys))
-        moved = checkpoint(move_centres(moving, totals, keys, dim))
-        ended = centre_shift(moved, keys, rule.converge_dist).select(
-            *keys, F.lit(n_passes).alias("n_passes"), "converged"
-        )
+    farthest = F.max(F.struct("dist2", "features")).alias("farthest")
+    converged = (F.sum("move") <= rule.converge_dist).alias("converged")
+    for n_passes in count(1):
+        labelled = assign_nearest(points, Centres(moving, dim, keys), ["features"])
+        means = cluster_means(labelled, keys, dim, farthest)
+        moved = checkpoint(move_centres(moving, means, keys, dim))
+        if rule.settle:
+            moved = checkpoint(_refill_empty(moved, keys))
+        ended = moved.groupBy(*keys).agg(converged).withColumn("n_passes", F.lit(n_passes))
         moved = moved.select(moving.columns)
         finished.append(lookup(moving if rule.settle else moved, ended.where("converged"), keys))
         unfinished = lookup(moved, ended.where("NOT converged"), keys)
         moving = unfinished.select(moving.columns)
-        if moving.isEmpty():
+        if moving.isEmpty() or rule.is_spent(n_passes):
             break
     final = checkpoint(union_all([*finished, unfinished]))
     totals = cluster_totals(points, Centres(final, dim, keys)).drop("centroid")
@@ -124,3 +150,22 @@ def _fit_as_tables(points: DataFrame, starts: Centres, rule: StopRule) -> DataFr
         .fillna(0, ["size", "sse"])
         .select(*starts.names, "centroid", "size", "sse", "n_passes", "converged")
     )
+
+
+def _refill_empty(moved: DataFrame, keys: list[str]) -> DataFrame:
+    """Aim empty centres at the farthest points of other clusters, which is never a last move."""
+    same_set = Window.partitionBy(*keys)
+    noise = f"{RELATIVE_NOISE}d * aggregate(farthest.features, 0d, (total, x) -> total + x * x)"
+    donors = moved.where(f"farthest.dist2 > {noise}").select(
+        *keys,
+        F.row_number().over(same_set.orderBy(F.desc("farthest.dist2"), "cluster_no")).alias("turn"),
+        F.col("farthest.features").alias("refill"),
+    )
+    empty = F.col("size") == 0
+    turn = F.when(empty, F.count_if(empty).over(same_set.orderBy("cluster_no")))
+    return (
+        moved.withColumn("turn", turn)
+        .join(donors, [*keys, "turn"], "left")
+        .withColumn("move", F.expr("IF(refill IS NULL, move, double('inf'))"))
+        .withColumn("centroid", F.coalesce("refill", "centroid"))
+    )

@@ -57,6 +57,16 @@ def cluster_totals(points: DataFrame, centres: Centres) -> DataFrame:
     )
 
 
+def measure_set(points: DataFrame, vectors: np.ndarray) -> Totals:
+    """One pass for a set of any size that is held in memory: ``size``, ``sums`` and ``sse``."""
+    centres = Centres.from_vectors(points.sparkSession, vectors)
+    rows, totals = to_batch(cluster_totals(points, centres).toArrow()), Totals(*vectors.shape)
+    slots = rows["cluster_no"].to_numpy()
+    totals.size[slots], totals.sse[slots] = rows["size"], rows["sse"]
+    totals.sums[slots] = to_matrix(rows["centroid"], centres.dim) * totals.size[slots, None]
+    return totals
+
+
 def read_block(batch: pa.RecordBatch, dim: int) -> Block:
     """A batch of ``features``, with optional sorted ``group_no`` and ``weight``, as a block."""
     block = Block.ungrouped(to_matrix(batch["features"], dim))

@@ -13,6 +13,7 @@ from steadyk.functions.scores import coverage, pair_count
 from steadyk.operators.pairs import consensus_matrix, pair_histogram
 from steadyk.operators.partitioning import lookup, number_rows
 from steadyk.operators.runs import with_previous_run
+from steadyk.sources.workspace import write_scratch
 
 
 def drawn_points(draws: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -110,7 +111,7 @@ def append_resamples(
     old_names = [f"_old_{name}" for name in named_by]
     more = more.withColumnsRenamed(dict(zip(named_by, old_names)))
     resample = [*keys, *old_names]
-    sizes = more.groupBy(*resample).count()
+    sizes = write_scratch(more.groupBy(*resample).count(), "resample-sizes")
 
     places = number_rows(sizes.drop("count"), keys, old_names, "_place")
     last = draws.groupBy(*keys).agg(F.max("h").alias("_last"))

@@ -22,12 +22,22 @@ DEFAULT_SEED = 42
 # Points per bucket that a bootstrap aims for.
 _BUCKET_POINTS = 4096
 
+# Quotas, one per bucket and resample, that every task of a bootstrap is sent (32 MB). The buckets
+# decide which rows a seed draws, so this is no setting.
+_MAX_QUOTAS = 4_000_000
 
-def ticket(seed: int, purpose: str, *columns: str) -> Column:
+
+def ticket(seed: int, purpose: str, *columns: str | Column) -> Column:
     """A uniform 64-bit number. Rows that differ only in a last, bigint column never tie."""
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), *columns)
 
 
+def small_sample(points: DataFrame, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The first ``subsample`` in a single scan, for a ``size`` that every task may send to one."""
+    _check_draws(size, 1)
+    return points.orderBy(ticket(seed, "subsample", F.lit(0), "point_id")).limit(size)
+
+
 def subsample(
     points: DataFrame, n_points: int, size: int, n_resamples: int = 1, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -85,8 +95,7 @@ def bootstrap(
     uniform. The ids are shuffled once however many resamples there are.
     """
     _check_draws(size, n_resamples)
-    most_buckets = limits.BROADCAST_VALUES.of(points) // n_resamples
-    n_buckets = max(1, min(math.ceil(n_points / _BUCKET_POINTS), most_buckets))
+    n_buckets = max(1, min(math.ceil(n_points / _BUCKET_POINTS), _MAX_QUOTAS // n_resamples))
     bucket = F.pmod(ticket(seed, "bootstrap", "point_id"), F.lit(n_buckets))
     ids = points.select(bucket.alias("bucket"), "point_id")
 

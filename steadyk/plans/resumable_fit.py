@@ -1,18 +1,21 @@
 """A k-means fit that saves its centres after every pass and can go on from there."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict
+from functools import partial
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from steadyk import limits
 from steadyk.functions.geometry import Search, squared_distances
 from steadyk.functions.lloyd import Block, Runs, StopRule, Totals
+from steadyk.operators.assignment import assign_nearest
 from steadyk.operators.centres import Centres
-from steadyk.operators.passes import PackedPoints
-from steadyk.sources.journal import Journal, input_digest
+from steadyk.operators.passes import PackedPoints, measure_set
+from steadyk.sources.journal import Journal, content_digest
 from steadyk.sources.vector_text import write_centres
 
 _LOG = pa.schema(
@@ -33,17 +36,20 @@ def resumable_fit(
         raise ValueError("a resumable fit keeps every move, so its rule cannot settle")
     spark = points.sparkSession
     numbers, vectors = starts.single_set()
-    arguments = {"starts": vectors.tolist(), "rule": asdict(rule), "input": input_digest(points)}
+    points = points.select("features")
+    arguments = {"starts": starts.digest, "rule": asdict(rule), "points": content_digest(points)}
     journal = Journal(spark, folder).bind(arguments)
     passes = [journal.read(step) for step in journal.steps()]
 
     def ended() -> bool:
-        return bool(passes) and (passes[-1]["converged"] or len(passes) == rule.max_passes)
+        return bool(passes) and (passes[-1]["converged"] or rule.is_spent(len(passes)))
 
     if not ended():
         previous, centres = [None, vectors, *(np.array(saved["centres"]) for saved in passes)][-2:]
-        with PackedPoints(points.select("features"), starts.dim) as packed:
-            for record in islice(_further_passes(packed, centres, previous, rule), stop_after):
+        with PackedPoints(points, starts.dim) as packed:
+            few = vectors.size <= limits.BROADCAST_VALUES.of(points)
+            measure = partial(_measure, packed) if few else partial(_measure_in_tiles, points)
+            for record in islice(_further_passes(measure, centres, previous, rule), stop_after):
                 passes.append({"pass_no": len(passes) + 1, **record})
                 journal.commit(len(passes), passes[-1])
                 if ended():
@@ -55,11 +61,11 @@ def resumable_fit(
 
 
 def _further_passes(
-    packed: PackedPoints, centres: np.ndarray, previous: np.ndarray | None, rule: StopRule
+    measure: Callable, centres: np.ndarray, previous: np.ndarray | None, rule: StopRule
 ) -> Iterator[dict]:
     """The record of one pass after another; there are none without points or centres."""
     while len(centres):
-        totals, n_changed = _measure(packed, centres, previous)
+        totals, n_changed = measure(centres, previous)
         if not totals.size.any():
             return
         previous = centres
@@ -93,3 +99,15 @@ def _measure(
     rows = packed.gather(packed.map(total, f"slot int, {Totals.FIELDS}, newcomers bigint"), runs)
     totals = Totals(*centres.shape).merge(rows["slot"].to_numpy(), rows)
     return totals, int(rows["newcomers"].to_numpy().sum())
+
+
+def _measure_in_tiles(
+    points: DataFrame, centres: np.ndarray, previous: np.ndarray | None
+) -> tuple[Totals, int]:
+    """The same pass for centres too many to send to every task."""
+    totals = measure_set(points, centres)
+    if previous is None:
+        return totals, int(totals.size.sum())
+    old, new = (Centres.from_vectors(points.sparkSession, v) for v in (previous, centres))
+    earlier = assign_nearest(points, old, ["features"]).withColumnRenamed("cluster_no", "before")
+    return totals, assign_nearest(earlier, new, ["before"]).where("before != cluster_no").count()

@@ -12,7 +12,7 @@ from steadyk.operators.grouped_kmeans import GroupFits, Starts, fit_groups
 from steadyk.operators.pairs import pair_histogram
 from steadyk.operators.partitioning import lookup
 from steadyk.operators.resamples import drawn_points
-from steadyk.sources.journal import Journal, input_digest
+from steadyk.sources.journal import Journal, content_digest
 from steadyk.sources.workspace import write_scratch
 
 _RESAMPLE = ["study_id", "h"]
@@ -66,7 +66,7 @@ def resumable_sweep(
     """
     arguments = {"ks": sorted(set(ks)), "dim": dim, "rule": asdict(rule)}
     journal = Journal(draws.sparkSession, folder)
-    journal.bind(arguments | {"input": input_digest(draws, points)})
+    journal.bind(arguments | {"draws": content_digest(draws), "points": content_digest(points)})
     finished = journal.steps()
     if _INPUT_STEP not in finished:
         journal.commit(_INPUT_STEP, journal.store(_members(draws, points), "members"))

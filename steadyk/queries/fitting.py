@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from steadyk.functions.lloyd import StopRule
 from steadyk.functions.scores import zero_below
 from steadyk.operators.approximate import approximate_fit
-from steadyk.operators.centres import move_centres
+from steadyk.operators.assignment import assign_nearest
+from steadyk.operators.centres import Centres, move_centres
 from steadyk.operators.grouped_kmeans import GroupFits, Starts, fit_groups
-from steadyk.operators.kmeans import fit_centres, random_starts, summarise_restarts
+from steadyk.operators.kmeans import fit_centres, leading_starts, random_starts, summarise_restarts
 from steadyk.operators.passes import cluster_totals
 from steadyk.operators.points import Scaling, usable
 from steadyk.plans.resumable_fit import resumable_fit
@@ -143,13 +144,16 @@ def approx_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's place among ten clusters, started from the first ten distinct vectors."""
-    vectors = read_table(spark, data_dir, "embeddings").selectExpr(
-        "0 AS corpus", "vec_id AS point_id", "vec_id AS turn", "embedding AS features"
+    dim = _EMBEDDING_DIM
+    points = usable(read_table(spark, data_dir, "embeddings").toDF("point_id", "features"), dim)
+    fit = fit_centres(points, leading_starts(points, dim, 10), StopRule(0.001, max_passes=20))
+    (n_passes,) = fit.select("n_passes").first() or [0]
+    return assign_nearest(points, Centres(fit, dim), ["point_id"]).select(
+        F.col("point_id").alias("vec_id"),
+        "cluster_no",
+        zero_below(F.col("dist2")).alias("dist2"),
+        F.lit(n_passes).alias("n_passes"),
     )
-    rule = StopRule(0.001, max_passes=20)
-    fits = fit_groups(usable(vectors, _EMBEDDING_DIM), ["corpus"], _EMBEDDING_DIM, [10], rule)
-    dist2 = zero_below(F.col("dist2")).alias("dist2")
-    return fits.labels.select(F.col("point_id").alias("vec_id"), "cluster_no", dist2, "n_passes")
 
 
 KMEANS_EMBEDDINGS_SQL = f"""

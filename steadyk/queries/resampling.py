@@ -10,6 +10,7 @@ from steadyk.queries import inputs
 from steadyk.queries import sql_parts as sql
 from steadyk.queries.inputs import STORED_KS, STUDY
 from steadyk.sources.tables import read_table
+from steadyk.sources.workspace import write_scratch
 
 _MEMBERS = "members AS (SELECT DISTINCT study_id, h, point_id FROM samples)"
 
@@ -23,7 +24,7 @@ met AS (
 def sample_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly 500 different points, each equally likely, or all if there are fewer."""
     points = inputs.points(spark, data_dir).select("point_id", "study_id")
-    return sampling.subsample(points, points.count(), 500).drop("h")
+    return sampling.small_sample(points, 500)
 
 
 def resample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,9 +36,9 @@ def resample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resample_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five independent resamples with replacement, each with as many draws as there are points."""
-    points = inputs.points(spark, data_dir)
-    n_points = points.count()
-    return sampling.bootstrap(points, n_points, n_points, 5)
+    ids = write_scratch(inputs.points(spark, data_dir).select("point_id"), "usable-ids")
+    n_points = ids.count()
+    return sampling.bootstrap(ids, n_points, n_points, 5)
 
 
 def init_centroids(spark: SparkSession, data_dir: str) -> DataFrame:

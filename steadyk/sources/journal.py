@@ -5,12 +5,12 @@ them. The record is there whole or not at all, so whatever a stopped step left b
 read. Nothing is overwritten or removed. A journal has one writer at a time.
 """
 
-import hashlib
 import json
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from steadyk.sources.files import Location
@@ -18,10 +18,13 @@ from steadyk.sources.files import Location
 _ARGUMENTS = "arguments.json"
 
 
-def input_digest(*tables: DataFrame) -> str:
-    """A short stand-in for the files behind some tables, to be bound as one of the arguments."""
-    files = sorted(file for table in tables for file in table.inputFiles())
-    return hashlib.sha256("\n".join(files).encode()).hexdigest()
+def content_digest(table: DataFrame) -> str:
+    """A short stand-in for a table's rows in any order, to be bound as one of the arguments.
+
+    It costs one scan, and unlike file names it notices another filter or a rewritten file.
+    """
+    n_rows, total = table.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(20)"))).first()
+    return f"{n_rows}:{total}"
 
 
 class Journal:

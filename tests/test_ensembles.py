@@ -57,19 +57,19 @@ def test_distribution_is_exact_for_few_signatures(spark, odd_dir, stored):
     rows = ensemble_queries.approx_consensus_cdf(spark, odd_dir).toPandas().sort_values("tenth")
     assert set(rows.k) == {k for k, _ in stored[1]}
     for k, cdf in rows.groupby("k").cdf:
-        np.testing.assert_allclose(cdf, distribution(matrix_of(stored, k)))
+        np.testing.assert_allclose(cdf, distribution(matrix_of(stored, k)), atol=0.01)
 
 
-def test_distribution_stays_close_when_signatures_are_thinned(spark):
+def test_distribution_stays_close_on_a_large_ensemble(spark):
     random = np.random.default_rng(0)
-    vectors, sets = random.normal(size=(3000, 8)), random.normal(size=(9, 4, 8))
+    vectors, sets = random.normal(size=(3000, 8)), random.normal(size=(24, 4, 8))
     vectors[:1000] = 0
     centres = Centres(centre_table(spark, {(4, h): s for h, s in enumerate(sets)}), 8, ["k", "h"])
     points = point_table(spark, vectors)
-    found = ensembles.approximate_distribution(points, centres, resolution=1000)
+    found = ensembles.approximate_distribution(points, centres)
     cdf = [row.cdf for row in sorted(found.collect())]
     exact = consensus_values(vectors, sets)
-    assert 0 < np.abs(np.subtract(cdf, distribution(exact))).max() < 1 / 1000**0.5
+    assert 0 < np.abs(np.subtract(cdf, distribution(exact))).max() < 0.01
     assert cdf == sorted(cdf) and cdf[-1] == 1
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from steadyk import limits
+from steadyk.functions import lloyd
 from steadyk.functions.lloyd import Runs, StopRule
 from steadyk.operators.approximate import approximate_fit
 from steadyk.operators.centres import Centres
@@ -51,11 +52,27 @@ def test_an_empty_cluster_keeps_its_centre(spark):
     assert list(rows["size"]) == [1, 2] and not rows.converged.any()
 
 
-def test_settling_refills_empty_clusters(spark):
-    vectors, starts = blobs(90), Centres.from_vectors(spark, np.full((4, 2), 900.0))
-    rule = StopRule(0.01, settle=True)
-    centres, rows = fitted(fit_centres(point_table(spark, vectors), starts, rule))
-    assert_settled(vectors, centres, rows["size"])
+def test_settling_refills_empty_clusters_however_many_centres_there_are(spark, configure):
+    vectors, rule, fits = blobs(90), StopRule(0.01, settle=True), []
+    for broadcast_values in (1000, 0):
+        configure({limits.BROADCAST_VALUES: broadcast_values, "spark.sql.shuffle.partitions": 2})
+        starts = Centres.from_vectors(spark, np.full((3, 2), 900.0))
+        centres, rows = fitted(fit_centres(point_table(spark, vectors), starts, rule))
+        assert_settled(vectors, centres, rows["size"])
+        fits.append(np.column_stack([centres, rows.n_passes, rows.converged]))
+    np.testing.assert_allclose(*fits)
+
+
+def test_a_fit_without_a_pass_limit_converges_or_raises(spark, monkeypatch):
+    monkeypatch.setattr(lloyd, "_HOPELESS_PASSES", 2)
+    points, starts = point_table(spark, SEVEN), Centres.from_vectors(spark, SEVEN[[0, 3]])
+    with pytest.raises(ArithmeticError, match="not converged"):
+        fit_centres(points, starts, StopRule(0.0))
+
+
+def test_embeddings_are_labelled_where_they_are_read(spark, odd_dir, capsys):
+    fitting.kmeans_embeddings(spark, odd_dir).explain()
+    assert "Exchange" not in capsys.readouterr().out
 
 
 def test_settling_ends_with_too_few_distinct_vectors(spark):
@@ -136,7 +153,7 @@ def test_approximate_fit_follows_up_on_points_that_its_sample_missed(spark):
     vectors = np.vstack([blobs(3000), [[5000.0, 5000.0]]])
     starts = np.vstack([vectors[:3], [[4000.0, 4000.0]]])
     points, centres = point_table(spark, vectors), Centres.from_vectors(spark, starts)
-    fit = approximate_fit(points, len(vectors), centres, StopRule(0.01), points_per_centre=20)
+    fit = approximate_fit(points, len(vectors), centres, StopRule(0.01), miss_chance=1)
     found, rows = fitted(fit)
     assert rows.sse.sum() == pytest.approx(cost(vectors, found))
     assert rows.sse.sum() <= 1.02 * cost(vectors, brute_force.lloyd(vectors, starts, 0.01, 20)[0])
