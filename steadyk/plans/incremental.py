@@ -9,7 +9,7 @@ from steadyk.operators.pairs import consensus_matrix
 from steadyk.operators.partitioning import restrict
 from steadyk.operators.points import usable
 from steadyk.sources.journal import Journal
-from steadyk.sources.merged_table import MergedTable, summing
+from steadyk.sources.merged_table import FamilyTable, MergedTable, summing
 
 _MATRIX = ["study_id", "k"]
 _RUN = [*_MATRIX, "h"]
@@ -30,9 +30,11 @@ class LabelTable:
 
     A point's row remembers the message that set it, and a withdrawn point leaves a marker, so
     an older message that arrives late can neither undo a newer one nor revive the point.
+    A folder that was saved with other centres is refused.
     """
 
     def __init__(self, spark: SparkSession, folder: str, centres: Centres):
+        Journal(spark, folder).bind({"centres": centres.digest})
         self._table = MergedTable(spark, folder, self._newest)
         self._centres = centres
 
@@ -74,7 +76,7 @@ class PairCountTable:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._labels = Journal(spark, f"{folder}/labels")
-        self._counts = MergedTable(spark, f"{folder}/counts", summing(_PAIR), family=_MATRIX)
+        self._counts = FamilyTable(spark, f"{folder}/counts", summing(_PAIR), _MATRIX)
 
     def merge(self, batch_no: int, labels: DataFrame) -> None:
         """Count a batch of labels. Those seen before, under any batch number, add nothing."""
@@ -90,8 +92,12 @@ class PairCountTable:
 
         new = self._labels.load([self._labels.read(batch_no)]).withColumn("counted", F.lit(False))
         marked = new.unionByName(known.withColumn("counted", F.lit(True)))
-        self._counts.merge(batch_no, consensus_matrix(marked, _MATRIX).drop("consensus"))
+        self._counts.merge(batch_no, marked, self._count_pairs)
 
     def read(self) -> DataFrame:
         """One row per study, K and pair of points that share a run."""
         return self._counts.read()
+
+    @staticmethod
+    def _count_pairs(labels: DataFrame) -> DataFrame:
+        return consensus_matrix(labels, _MATRIX).drop("consensus")

@@ -1,12 +1,11 @@
-"""A stored table that takes in numbered batches exactly once."""
+"""Stored tables that take in numbered batches exactly once."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from steadyk import limits
+from steadyk.operators.partitioning import attach
 from steadyk.sources.journal import Journal
 
 
@@ -28,22 +27,12 @@ class MergedTable:
     gathered so far. Each row is then rewritten a logarithmic number of times, and a reader
     combines a logarithmic number of parts.
 
-    Args:
-        combine: reduces rows to one per key, such as by summing or by keeping the newest.
-        family: leading key columns whose values mostly stay within one batch, if there are any.
-            Families that only one part holds then pass through a merge without being shuffled.
+    ``combine`` reduces rows to one per key, such as by summing or by keeping the newest.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        combine: Callable[[DataFrame], DataFrame],
-        family: Sequence[str] = (),
-    ):
+    def __init__(self, spark: SparkSession, folder: str, combine: Callable[[DataFrame], DataFrame]):
         self._journal = Journal(spark, folder)
         self._combine = combine
-        self._family = list(family)
         self._last_batch, record = self._journal.latest()
         self._parts = record["parts"] if record else []
 
@@ -64,9 +53,7 @@ class MergedTable:
         while kept and kept[-1]["n_batches"] <= n_batches:
             absorbed.append(kept.pop())
             n_batches += absorbed[-1]["n_batches"]
-        if absorbed and self._family:
-            rows = self._combined([*absorbed, self._journal.store(rows, f"batch-{batch_no}")])
-        elif absorbed:
+        if absorbed:
             rows = self._combine(self._journal.load(absorbed).unionByName(rows))
         self._commit(batch_no, kept, rows, n_batches)
 
@@ -82,7 +69,7 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The table with one row per key."""
-        return self._combined(self._parts) if len(self._parts) > 1 else self.read_parts()
+        return self._combine(self.read_parts()) if len(self._parts) > 1 else self.read_parts()
 
     def read_parts(self) -> DataFrame:
         """The stored rows as they are, for a reader that narrows them before combining."""
@@ -90,26 +77,86 @@ class MergedTable:
             raise LookupError("no batch has been merged into the table yet")
         return self._journal.load(self._parts)
 
-    def _combined(self, parts: list[dict]) -> DataFrame:
-        rows = self._journal.load(parts)
-        shared = self._shared_families(parts) if self._family else None
-        if shared is None:
-            return self._combine(rows)
-        overlap = self._combine(rows.join(shared, self._family, "left_semi"))
-        return rows.join(shared, self._family, "left_anti").unionByName(overlap)
-
-    def _shared_families(self, parts: list[dict]) -> DataFrame | None:
-        """The families found in several parts, if they are few enough to broadcast."""
-        numbered = (
-            self._journal.load([part]).withColumn("_part", F.lit(number))
-            for number, part in enumerate(parts)
-        )
-        families = reduce(DataFrame.union, numbered).groupBy(self._family)
-        shared = families.agg(F.expr("min(_part) < max(_part) AS _shared")).where("_shared")
-        return limits.bounded_broadcast(shared.select(self._family))
-
     def _commit(self, batch_no: int, kept: list[dict], rows: DataFrame, n_batches: int) -> None:
         parts = [*kept, self._journal.store(rows, f"part-{batch_no}") | {"n_batches": n_batches}]
         self._journal.commit(batch_no, {"parts": parts})
         self._last_batch = batch_no
         self._parts = parts
+
+
+class FamilyTable:
+    """A ``MergedTable`` for rows that fall into families, of which a batch touches only a few.
+
+    A narrow directory lists the parts that hold each family, and each family follows the merging
+    schedule by itself. A batch's rows are written once, and no row of another family is rewritten.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        combine: Callable[[DataFrame], DataFrame],
+        family: Sequence[str],
+    ):
+        self._journal = Journal(spark, folder)
+        self._combine, self._family = combine, list(family)
+        self._last_batch, self._record = self._journal.latest()
+
+    def holds(self, batch_no: int) -> bool:
+        """Whether this batch was merged before. Batches come in ascending order."""
+        return batch_no <= self._last_batch
+
+    def merge(
+        self,
+        batch_no: int,
+        source: DataFrame,
+        derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Merge the rows that ``derive`` makes of each family in ``source``, unless done before."""
+        if self.holds(batch_no):
+            return
+        directory = self._journal.store(self._next_directory(source, batch_no), "directory")
+        absorbing = self._journal.load([directory]).where("size(absorbed) > 0")
+        if self._record is None or absorbing.isEmpty():
+            rows = derive(source)
+        else:
+            shared, own = (
+                attach(source, absorbing.select(self._family), self._family, how)
+                for how in ("left_semi", "left_anti")
+            )
+            overlap = self._stored(absorbing, "absorbed").unionByName(derive(shared))
+            rows = derive(own).unionByName(self._combine(overlap))
+        part = self._journal.store(rows.withColumn("part", F.lit(batch_no)), f"part-{batch_no}")
+        self._journal.commit(batch_no, record := {"directory": directory, "part": part})
+        self._last_batch, self._record = batch_no, record
+
+    def read(self) -> DataFrame:
+        """The table with one row per key; only the families in several parts are combined."""
+        if self._record is None:
+            raise LookupError("no batch has been merged into the table yet")
+        directory = self._journal.load([self._record["directory"]])
+        whole, split = (self._stored(directory.where(f"size(parts) {c} 1"), "parts") for c in "=>")
+        return whole.unionByName(self._combine(split))
+
+    def _next_directory(self, source: DataFrame, batch_no: int) -> DataFrame:
+        """A family that has been in ``n`` batches lies in as many parts as ``n`` has bits set."""
+        entries = source.select(self._family).distinct().withColumn("added", F.lit(1))
+        if self._record is None:
+            entries = entries.selectExpr("*", "0 AS n_batches", "array_repeat(0, 0) AS parts")
+        else:
+            earlier = self._journal.load([self._record["directory"]])
+            entries = earlier.join(entries, self._family, "full").fillna(0, ["added", "n_batches"])
+        kept = "slice(coalesce(parts, array()), 1, bit_count(n_batches + 1) - 1)"
+        return entries.selectExpr(
+            *self._family,
+            "n_batches + added AS n_batches",
+            f"IF(added = 1, array_append({kept}, {batch_no}), parts) AS parts",
+            f"IF(added = 1, array_except(parts, {kept}), NULL) AS absorbed",
+        )
+
+    def _stored(self, entries: DataFrame, column: str) -> DataFrame:
+        """The rows of some families in the parts that ``column`` lists for each."""
+        wanted = entries.select(*self._family, F.explode(column).alias("part"))
+        numbers = wanted.agg(F.collect_set("part")).first()[0] or [self._last_batch]
+        rows = self._journal.load([self._journal.read(number)["part"] for number in numbers])
+        return attach(rows, wanted, wanted.columns, "left_semi").drop("part")

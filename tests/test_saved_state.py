@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from steadyk import limits
@@ -12,7 +13,7 @@ from steadyk.plans.incremental import LabelTable, PairCountTable
 from steadyk.plans.resumable_fit import resumable_fit
 from steadyk.plans.stored_resamples import fit_resamples, resumable_sweep
 from steadyk.sources.journal import Journal
-from steadyk.sources.merged_table import MergedTable
+from steadyk.sources.merged_table import FamilyTable, summing
 from steadyk.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.brute_force import assert_same_rows, blobs, point_table, table
@@ -37,10 +38,8 @@ def test_a_resumed_fit_equals_an_unbroken_one(spark, tmp_path):
     expected = brute_force.lloyd(vectors, vectors[:3], 0.001, 5)[0]
     np.testing.assert_allclose(np.loadtxt(next(tmp_path.glob("centres/*.txt"))), expected)
 
-    unreadable = spark.range(1).selectExpr("array(double(raise_error('read again'))) AS features")
-    assert_same_rows(resumable_fit(unreadable, starts, rule, folder), unbroken)
-    with pytest.raises(Exception, match="read again"):
-        resumable_fit(unreadable, starts, rule, f"{tmp_path}/unfinished")
+    with pytest.raises(ValueError, match="other arguments: points"):
+        resumable_fit(points.where("point_id > 0"), starts, rule, folder)
     with pytest.raises(ValueError, match="other arguments"):
         resumable_fit(points, starts, StopRule(0.5), folder)
 
@@ -68,8 +67,8 @@ def test_late_and_replayed_messages_never_undo_newer_ones(spark, tmp_path):
         when = day and datetime(2025, 3, day, tzinfo=UTC)
         return feed_id, point_id, x is None, x and [x], when, when
 
-    def reopened():
-        centres = Centres.from_vectors(spark, np.array([[0.0], [10.0]]))
+    def reopened(second_centre=10.0):
+        centres = Centres.from_vectors(spark, np.array([[0.0], [second_centre]]))
         return LabelTable(spark, str(tmp_path), centres)
 
     newer = [message(5, 0, None, 5), message(6, 1, 9.0, 5), message(7, 8, 1.0, 5)]
@@ -80,6 +79,8 @@ def test_late_and_replayed_messages_never_undo_newer_ones(spark, tmp_path):
         reopened().merge(batch_no, table(spark, batch, SCHEMAS["point_feed"]))
     expected = [(1, 1, 1.0, 6), (2, 1, 4.0, 2), (3, 0, 9.0, None), (8, 0, 1.0, 7)]
     assert sorted(reopened().read().collect()) == expected
+    with pytest.raises(ValueError, match="other arguments: centres"):
+        reopened(second_centre=11.0)
 
 
 @pytest.mark.parametrize("task_cells", [10**6, 0], ids=["whole", "tiled"])
@@ -93,9 +94,20 @@ def test_pair_counts_ignore_batching(spark, configure, tmp_path, monkeypatch, ta
 
     PairCountTable(spark, str(tmp_path)).merge(0, first)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(MergedTable, "merge", stop)
+        patch.setattr(FamilyTable, "merge", stop)
         PairCountTable(spark, str(tmp_path)).merge(1, second)
     for batch_no, batch in [(1, second), (1, second), (2, first)]:
         PairCountTable(spark, str(tmp_path)).merge(batch_no, batch)
     counts = PairCountTable(spark, str(tmp_path)).read().drop("k").collect()
     assert sorted(counts) == sorted((*p, *n) for p, n in brute_force.pair_counts(rows).items())
+
+
+def test_a_batch_rewrites_only_the_families_that_it_touches(spark, tmp_path):
+    totals = FamilyTable(spark, str(tmp_path), summing(["study", "pair"]), ["study"])
+    batches = [(1, 2, 3), (1,), (1, 4), (1, 2)]
+    for batch_no, studies in enumerate(batches):
+        rows = table(spark, [(study, 0, 1) for study in studies], "study int, pair int, n bigint")
+        totals.merge(batch_no, rows)
+        (part,) = tmp_path.glob(f"part-{batch_no}-*")
+        assert sorted(pd.read_parquet(part).study) == list(studies)
+    assert sorted(totals.read().collect()) == [(1, 0, 4), (2, 0, 2), (3, 0, 1), (4, 0, 1)]
