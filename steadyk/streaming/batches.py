@@ -1,36 +1,22 @@
-"""Reading landing folders as streams, and handling each micro-batch exactly once.
+"""Reading landing folders as streams, and handling each micro-batch and each message exactly once.
 
 Every job keeps all that it needs under one folder, including Spark's own checkpoint, so starting
 it again on the same folder continues where it stopped.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from steadyk.operators.partitioning import map_batches, schema_of
 from steadyk.operators.points import usable
 from steadyk.session import default_settings, shuffle_width
+from steadyk.sources.journal import Journal
 from steadyk.sources.tables import SCHEMAS
 
-# How far out of ``arrived_at`` order the first delivery of a message may reach the stream.
-DEFAULT_DISORDER = "2 days"
-
-# Used unless the session says otherwise: state lives off the heap and only changes are uploaded.
-_STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
 
 def landing_reader(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
     """A reader of the files at or below a folder, taking at most ``max_files`` per batch."""
@@ -45,39 +31,50 @@ def read_table_stream(
     return landing_reader(spark, max_files).schema(SCHEMAS[name]).parquet(folder)
 
 
-def first_deliveries(
-    stream: DataFrame, keys: Sequence[str], received: str, disorder: str | None
-) -> DataFrame:
-    """Each row once, where rows equal in ``keys`` are copies and ``received`` is the first receipt.
-
-    A copy keeps that time however late it comes. It is recognised while the time is recent and
-    falls behind the watermark afterwards, so it never counts, and the state stays bounded. This
-    is exact as long as first deliveries are at most ``disorder`` out of order. For a stream in no
-    order at all, None remembers every key instead.
-    """
+def new_vectors(feed: DataFrame, dim: int) -> DataFrame:
+    """The messages that set a usable vector. A ``FeedJob`` drops the copies among them."""
+    return usable(feed.where("NOT is_delete"), dim)
 
-    def drop_nearby_copies(batch: pa.RecordBatch) -> Iterator[list]:
-        yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy()).columns
 
-    # A stream's own de-duplication sends every copy to one task, which a retry storm would swamp.
-    stream = map_batches(stream, drop_nearby_copies, schema_of(stream, stream.columns))
-    if disorder is not None:
-        stream = stream.withWatermark(received, disorder)
-    return stream.dropDuplicates([*keys, received])
+def utc_day(timestamp: str) -> Column:
+    """Days since 1970 in UTC, whatever the session's time zone."""
+    return F.floor(F.unix_seconds(timestamp) / 86_400)
 
 
-def new_vectors(feed: DataFrame, dim: int, disorder: str | None = DEFAULT_DISORDER) -> DataFrame:
-    """The ``first_deliveries`` of the messages that set a usable vector.
+class MessageLog:
+    """The first delivery of every row of a stream, stored with the ``day`` of its first receipt.
 
-    Only the order of ``arrived_at`` matters, so a reading that was measured long ago still counts.
+    Rows equal in ``keys`` are copies, and a copy keeps the time ``received``. A batch is therefore
+    compared only with the stored rows of the days that it touches. That bounds the work as a
+    watermark would, and no row is ever too late.
     """
-    vectors = usable(feed.where("NOT is_delete"), dim)
-    return first_deliveries(vectors, ["feed_id"], "arrived_at", disorder)
 
-
-def utc_day(timestamp: str) -> Column:
-    """Days since 1970 in UTC, whatever the session's time zone."""
-    return F.floor(F.unix_seconds(timestamp) / 86_400)
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], received: str):
+        self._journal = Journal(spark, folder)
+        self._keys, self._received = list(keys), received
+        self._parts = {step: self._journal.read(step) for step in self._journal.steps()}
+
+    def admit(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        """Store and return the rows that no earlier batch had; the same ones if it is repeated."""
+        if batch_no not in self._parts:
+            rows = batch.withColumn("day", utc_day(self._received))
+            days = rows.agg(F.collect_set("day")).first()[0]
+            unseen = rows.dropDuplicates(self._keys)
+            if self.days() & set(days):
+                unseen = unseen.join(self.read(days), self._keys, "left_anti").select(rows.columns)
+            part = self._journal.store(unseen, f"batch-{batch_no}") | {"days": days}
+            self._journal.commit(batch_no, part)
+            self._parts[batch_no] = part
+        return self._journal.load([self._parts[batch_no]])
+
+    def days(self) -> set[int]:
+        """The days that have rows."""
+        return {day for part in self._parts.values() for day in part["days"]}
+
+    def read(self, days: Collection[int]) -> DataFrame:
+        """The rows of some days, at least one of which has any."""
+        parts = [part for part in self._parts.values() if set(part["days"]) & set(days)]
+        return self._journal.load(parts).where(F.col("day").isin(*days))
 
 
 class StreamJob(ABC):
@@ -100,7 +97,7 @@ class StreamJob(ABC):
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         width = {"spark.sql.shuffle.partitions": str(shuffle_width(stream.sparkSession))}
         # A query copies the session's settings when it starts, so they are needed only that long.
-        with default_settings(stream.sparkSession, _STREAM_DEFAULTS | width):
+        with default_settings(stream.sparkSession, width):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -108,13 +105,19 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
 
     def _process_once(self, batch: DataFrame, batch_no: int) -> None:
-        if self.holds(batch_no):
-            # The stream's own state still has to see the rows of a batch that is skipped.
-            batch.count()
-        else:
+        if not self.holds(batch_no):
             self.process(batch, batch_no)
 
 
+class FeedJob(StreamJob):
+    """A job on the stream of ``new_vectors``. State saved with other ``arguments`` is refused."""
+
+    def __init__(self, spark: SparkSession, folder: str, **arguments: object):
+        super().__init__(spark, folder)
+        self._journal = Journal(spark, folder).bind(arguments)
+        self._messages = MessageLog(spark, f"{folder}/messages", ["feed_id"], "arrived_at")
+
+
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Keep a table that is read several times for the length of a ``with`` statement."""

@@ -6,32 +6,28 @@ from pyspark.sql import functions as F
 from steadyk.functions.scores import pair_count
 from steadyk.operators.partitioning import restrict
 from steadyk.sources.merged_table import MergedTable, summing
-from steadyk.streaming.batches import StreamJob, cached, first_deliveries
+from steadyk.streaming.batches import MessageLog, StreamJob, cached
 
 _MATRIX = ["study_id", "k"]
 _RUN = [*_MATRIX, "h"]
 _CLUSTER = [*_RUN, "cluster_no"]
 
 
-def new_labels(memberships: DataFrame, disorder: str | None = None) -> DataFrame:
-    """The stream's rows that hold a label, each once.
-
-    By default no row is ever too late, at the price of remembering all. If first deliveries are
-    at most ``disorder`` out of ``logged_at`` order, passing that bounds the state.
-    """
-    labels = memberships.where("cluster_no IS NOT NULL")
-    return first_deliveries(labels, [*_RUN, "point_id"], "logged_at", disorder)
+def new_labels(memberships: DataFrame) -> DataFrame:
+    """The stream's rows that hold a label. The job drops the copies among them."""
+    return memberships.where("cluster_no IS NOT NULL")
 
 
 class ConnectivityScores(StreamJob):
     """Updates a stored score table after each batch of ``new_labels``.
 
-    The pairs in a cluster or run depend only on its size. So sizes are all that is stored, and
+    The pairs in a cluster or run depend only on its size. So no pair is stored, and
     a batch adds the pairs by which it makes the clusters and runs that it touches grow.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
+        self._labels = MessageLog(spark, f"{folder}/labels", [*_RUN, "point_id"], "logged_at")
         self._sizes = MergedTable(spark, f"{folder}/sizes", summing(_CLUSTER))
         self._pairs = MergedTable(spark, f"{folder}/scores", summing(_MATRIX))
 
@@ -39,7 +35,8 @@ class ConnectivityScores(StreamJob):
         return self._sizes.holds(batch_no)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        with cached(batch.groupBy(*_CLUSTER).agg(F.count("*").alias("size"))) as arrivals:
+        unseen = self._labels.admit(batch, batch_no)
+        with cached(unseen.groupBy(*_CLUSTER).agg(F.count("*").alias("size"))) as arrivals:
             # The scores go first because they need the sizes from before this batch.
             self._pairs.merge(batch_no, self._new_pairs(arrivals))
             self._sizes.merge(batch_no, arrivals)

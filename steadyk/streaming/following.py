@@ -1,99 +1,99 @@
 """Centres that follow a drifting feed, updated after each day with older days fading."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from steadyk.functions.batches import to_vectors
-from steadyk.functions.lloyd import Block, Runs
 from steadyk.operators.centres import Centres
-from steadyk.operators.passes import PackedPoints
-from steadyk.sources.journal import Journal
-from steadyk.streaming.batches import StreamJob, utc_day
+from steadyk.operators.passes import measure_set
+from steadyk.streaming.batches import FeedJob
 
 
 @dataclass(frozen=True)
-class _Model:
-    """The centres as of the start of ``day``, and what that day has brought them so far."""
+class _Day:
+    """The centres as of the start of a day, and what that day has brought them so far."""
 
-    day: int | None
     centres: np.ndarray
     weights: np.ndarray
     n_assigned: np.ndarray
-    day_sizes: np.ndarray
-    day_sums: np.ndarray
+    sizes: np.ndarray
+    sums: np.ndarray
 
     @classmethod
-    def starting_at(cls, centres: np.ndarray) -> "_Model":
+    def starting_at(cls, centres: np.ndarray) -> "_Day":
         none = np.zeros(len(centres), dtype=np.int64)
-        return cls(None, centres, np.zeros(len(centres)), none, none, np.zeros_like(centres))
+        return cls(centres, np.zeros(len(centres)), none, none, np.zeros_like(centres))
 
-    @classmethod
-    def from_record(cls, record: dict) -> "_Model":
-        return cls(**{k: v if k == "day" else np.array(v) for k, v in record.items()})
-
-    def to_record(self) -> dict:
-        return {name: np.asarray(value).tolist() for name, value in vars(self).items()}
+    def with_vectors(self, rows: DataFrame) -> "_Day":
+        totals = measure_set(rows, self.centres)
+        return replace(self, sizes=self.sizes + totals.size, sums=self.sums + totals.sums)
 
-    def after_day(self, decay: float) -> "_Model":
+    def following(self, decay: float) -> "_Day":
         """Fade the weights and move each centre that got points to the weighted mean."""
         faded = decay * self.weights
-        weights = faded + self.day_sizes
+        weights = faded + self.sizes
         centres = self.centres.copy()
-        got = self.day_sizes > 0
-        centres[got] = (faded[got, None] * centres[got] + self.day_sums[got]) / weights[got, None]
-        n_assigned = self.n_assigned + self.day_sizes
-        return replace(_Model.starting_at(centres), weights=weights, n_assigned=n_assigned)
+        got = self.sizes > 0
+        centres[got] = (faded[got, None] * centres[got] + self.sums[got]) / weights[got, None]
+        n_assigned = self.n_assigned + self.sizes
+        return replace(_Day.starting_at(centres), weights=weights, n_assigned=n_assigned)
 
 
-class FollowCentres(StreamJob):
-    """Updates centres per UTC day of ``arrived_at``, from the stream of ``batches.new_vectors``.
+class FollowCentres(FeedJob):
+    """Updates centres per UTC day of ``arrived_at``.
 
-    A day's vectors go to the centres as of its start. Its totals are carried over until a later
-    day appears, so it makes no difference where batches are cut. A message from a day that has
-    already been closed counts towards the current one.
+    A day's vectors go to the centres as of its start, and every day's totals are saved. A message
+    for an earlier day is added to that day, and the days after it are worked out again from the
+    stored messages. So neither batch boundaries nor the order of delivery change the result.
     """
 
     def __init__(self, spark: SparkSession, folder: str, starts: Centres, decay: float = 0.5):
-        super().__init__(spark, folder)
-        self._numbers, vectors = starts.single_set()
-        self._dim = starts.dim
+        super().__init__(spark, folder, centres=starts.digest, decay=decay)
+        self._numbers, self._starts = starts.single_set()
         self._decay = decay
-        self._journal = Journal(spark, folder).bind({"starts": vectors.tolist(), "decay": decay})
         self._last_batch, record = self._journal.latest()
-        self._model = _Model.from_record(record) if record else _Model.starting_at(vectors)
+        self._saved_by = dict(record["saved_by"]) if record else {}
 
     def holds(self, batch_no: int) -> bool:
         return batch_no <= self._last_batch or not self._numbers
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        def list_days(blocks: Iterator[Block]) -> Iterator[list]:
-            yield [pa.array(list({day for block in blocks for day in block.groups}), pa.int64())]
-
-        model = self._model
-        by_day = batch.select("features", utc_day("arrived_at").alias("group_no"))
-        with PackedPoints(by_day.sortWithinPartitions("group_no"), self._dim) as packed:
-            for day in np.unique(packed.map(list_days, "day bigint").toArrow()["day"]).tolist():
-                if model.day is None or day > model.day:
-                    model = replace(model.after_day(self._decay), day=day)
-                totals = packed.measure(Runs.single(model.centres)._replace(groups=np.array([day])))
-                sizes = model.day_sizes + totals.size
-                sums = model.day_sums + totals.sums
-                model = replace(model, day_sizes=sizes, day_sums=sums)
-        self._journal.commit(batch_no, model.to_record())
-        self._last_batch = batch_no
-        self._model = model
+        unseen = self._messages.admit(batch, batch_no)
+        first = unseen.agg(F.min("day")).first()[0]
+        changed = {}
+        if first is not None:
+            state = self._load(first) if first in self._saved_by else self._start_of(first)
+            state = changed[first] = state.with_vectors(unseen.where(F.col("day") == first))
+            for day in sorted(day for day in self._messages.days() if day > first):
+                state = state.following(self._decay).with_vectors(self._messages.read([day]))
+                changed[day] = state
+
+        saved_by = self._saved_by | dict.fromkeys(changed, batch_no)
+        days = {day: {k: v.tolist() for k, v in vars(s).items()} for day, s in changed.items()}
+        self._journal.commit(batch_no, {"saved_by": [*saved_by.items()], "days": days})
+        self._last_batch, self._saved_by = batch_no, saved_by
 
     def centres(self) -> DataFrame:
         """Each ``centroid``, its ``weight`` and ``n_assigned``, were the current day to end now."""
-        model = self._model.after_day(self._decay)
+        state = self._start_of(max(self._saved_by, default=0) + 1)
         columns = {
             "cluster_no": pa.array(self._numbers, pa.int32()),
-            "centroid": to_vectors(model.centres),
-            "weight": model.weights,
-            "n_assigned": model.n_assigned,
+            "centroid": to_vectors(state.centres),
+            "weight": state.weights,
+            "n_assigned": state.n_assigned,
         }
         return self.spark.createDataFrame(pa.table(columns))
+
+    def _load(self, day: int) -> _Day:
+        saved = self._journal.read(self._saved_by[day])["days"][str(day)]
+        return _Day(**{name: np.array(values) for name, values in saved.items()})
+
+    def _start_of(self, day: int) -> _Day:
+        earlier = [saved for saved in self._saved_by if saved < day]
+        if not earlier:
+            return _Day.starting_at(self._starts)
+        return self._load(max(earlier)).following(self._decay)

@@ -1,7 +1,4 @@
-"""Labelling arriving vectors against stored centres, and watching the clusters for drift.
-
-Both jobs take the stream that ``batches.new_vectors`` makes.
-"""
+"""Labelling arriving vectors against stored centres, and watching the clusters for drift."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,18 +6,19 @@ from pyspark.sql import functions as F
 from steadyk.operators.assignment import assign_nearest
 from steadyk.operators.centres import Centres
 from steadyk.sources.merged_table import MergedTable, summing
-from steadyk.streaming.batches import StreamJob
+from steadyk.streaming.batches import FeedJob
 
 
-class LabelMessages(StreamJob):
+class LabelMessages(FeedJob):
     """Appends each message's nearest centre to the table ``labels``, one folder per batch."""
 
     def __init__(self, spark: SparkSession, folder: str, centres: Centres):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, centres=centres.digest)
         self._centres = centres
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        labels = assign_nearest(batch, self._centres, ["feed_id", "point_id"])
+        unseen = self._messages.admit(batch, batch_no)
+        labels = assign_nearest(unseen, self._centres, ["feed_id", "point_id"])
         labels.write.mode("overwrite").parquet(f"{self.folder}/labels/batch_no={batch_no}")
 
     def labels(self) -> DataFrame:
@@ -28,7 +26,7 @@ class LabelMessages(StreamJob):
         return self.spark.read.parquet(f"{self.folder}/labels").drop("batch_no")
 
 
-class ClusterWindows(StreamJob):
+class ClusterWindows(FeedJob):
     """Keeps each cluster's size, share and fit per window of ``measured_at``.
 
     A message that arrives more than ``lateness`` after it was measured is counted apart. The
@@ -46,7 +44,7 @@ class ClusterWindows(StreamJob):
         width: str = "6 hours",
         lateness: str = "1 hour",
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, centres=centres.digest, width=width, lateness=lateness)
         self._centres = centres
         self._width = width
         self._lateness = lateness
@@ -56,7 +54,7 @@ class ClusterWindows(StreamJob):
         return self._totals.holds(batch_no)
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        dated = batch.where("measured_at IS NOT NULL")
+        dated = self._messages.admit(batch, batch_no).where("measured_at IS NOT NULL")
         late = F.expr(f"arrived_at > measured_at + INTERVAL {self._lateness}")
         totals = (
             assign_nearest(dated, self._centres, ["measured_at", "arrived_at"])

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from steadyk.operators.assignment import assign_nearest
 from steadyk.operators.centres import Centres
 from steadyk.plans.sweep import SweepArguments, consensus_cluster
-from steadyk.sources.journal import Journal
 from steadyk.sources.tables import write_table
 from steadyk.sources.vector_text import write_centres
-from steadyk.streaming.batches import StreamJob, cached, utc_day
+from steadyk.streaming.batches import FeedJob
 
 
 @dataclass(frozen=True)
@@ -53,12 +52,13 @@ class _State:
         return _State(self.model_no, self.numbers, self.centres, best_fit)
 
 
-class ReselectK(StreamJob):
+class ReselectK(FeedJob):
     """Labels the stream of ``batches.new_vectors`` and replaces centres that fit it no longer.
 
     After a worse period, consensus clustering runs on that period's vectors and its centres take
     over from the next day. Decisions fall between days, so batch boundaries and restarts change
-    nothing. Each new model's centres and K scores are written under ``models``.
+    nothing. A message that is delivered out of order goes to the centres then in use. Each new
+    model's centres and K scores are written under ``models``.
     """
 
     def __init__(
@@ -69,12 +69,11 @@ class ReselectK(StreamJob):
         arguments: SweepArguments,
         rule: DriftRule = DriftRule(),
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, centres=starts.digest, **asdict(arguments), **asdict(rule))
         numbers, vectors = starts.single_set()
         self._dim = starts.dim
         self._arguments = arguments
         self._rule = rule
-        self._journal = Journal(spark, folder).bind({"starts": vectors.tolist()})
         self._last_batch, record = self._journal.latest()
         self._state = _State(**record) if record else _State(0, numbers, vectors.tolist())
 
@@ -84,16 +83,16 @@ class ReselectK(StreamJob):
     def process(self, batch: DataFrame, batch_no: int) -> None:
         state = self._state
         keep = ["feed_id", "point_id", "features", "day"]
-        with cached(batch.withColumn("day", utc_day("arrived_at")).select(keep)) as pending:
-            while True:
-                labelled = assign_nearest(pending, self._centres(state), keep)
-                state, handover_day = self._watch(state, labelled)
-                if handover_day is None:
-                    self._append(labelled, state, batch_no)
-                    break
-                self._append(labelled.where(F.col("day") < handover_day), state, batch_no)
-                state = self._reselect(state)
-                pending = pending.where(F.col("day") >= handover_day)
+        pending = self._messages.admit(batch, batch_no)
+        while True:
+            labelled = assign_nearest(pending, self._centres(state), keep)
+            state, handover_day = self._watch(state, labelled)
+            if handover_day is None:
+                break
+            self._append(labelled.where(F.col("day") < handover_day), state, batch_no)
+            state = self._reselect(state)
+            pending = pending.where(F.col("day") >= handover_day)
+        self._append(labelled, state, batch_no)
         self._journal.commit(batch_no, asdict(state))
         self._last_batch = batch_no
         self._state = state

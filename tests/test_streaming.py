@@ -1,6 +1,7 @@
 """Streaming jobs under awkward batch boundaries, redelivery and a crash before a commit."""
 
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,7 @@ VECTORS = blobs(144)
 VECTORS[2:48:3] = VECTORS[0:48:3]
 DELAYS = np.array([0, 1, 2, 0, 0, 200])[np.arange(144) % 6]
 NEAREST = distances(VECTORS, CENTRES).argmin(axis=1)
+LATE = (5, 23, *range(24, 48), 90)
 
 
 def run_with_restarts(deliveries, land, read, open_job):
@@ -65,9 +67,13 @@ def run_on_feed(spark, configure, tmp_path):
         for i, (vector, delay) in enumerate(zip(VECTORS.tolist(), DELAYS.tolist()))
     ]
     ignored = [(900, 1, True, [1.0, 1.0], START, START), (901, 1, False, [1.0], None, START)]
-    deliveries = [rows[:30] + ignored + rows[:3], rows[25:100], rows[100:] + rows[::7]]
 
-    def run(job_type, *arguments):
+    def run(job_type, *arguments, late=()):
+        """The messages ``late`` are first delivered at the very end, days out of order."""
+        timely = [row for row in rows if row[0] not in late]
+        last = timely[100:] + [rows[i] for i in late] + rows[::7]
+        deliveries = [timely[:30] + ignored + timely[:3], timely[25:100], last]
+
         def open_job():
             centres = Centres.from_vectors(spark, CENTRES)
             return job_type(spark, f"{tmp_path}/job", centres, *arguments)
@@ -80,12 +86,12 @@ def run_on_feed(spark, configure, tmp_path):
 
 
 def test_each_message_is_labelled_once(run_on_feed):
-    labels = run_on_feed(LabelMessages).labels().select("feed_id", "cluster_no")
+    labels = run_on_feed(LabelMessages, late=LATE).labels().select("feed_id", "cluster_no")
     assert sorted(labels.collect()) == list(enumerate(NEAREST))
 
 
 def test_windows_count_late_messages_apart(run_on_feed):
-    windows = run_on_feed(ClusterWindows).windows()
+    windows = run_on_feed(ClusterWindows, late=LATE).windows()
     rows = windows.selectExpr("*", "unix_seconds(window_start) AS second").collect()
     assert sum(row.n_timely + row.n_late for row in rows) == 144
     for row in rows:
@@ -97,7 +103,8 @@ def test_windows_count_late_messages_apart(run_on_feed):
         assert row.mean_dist2 == (pytest.approx(fit.mean()) if len(fit) else None)
 
 
-def test_centres_follow_the_feed_day_by_day(run_on_feed):
+@pytest.mark.parametrize("late", [(), (47,), LATE], ids=["in order", "over midnight", "days late"])
+def test_centres_follow_the_feed_day_by_day(run_on_feed, late):
     centres, weights = CENTRES.copy(), np.zeros(3)
     for day in np.split(VECTORS, 6):
         nearest, weights = distances(day, centres).argmin(axis=1), weights / 2
@@ -105,24 +112,51 @@ def test_centres_follow_the_feed_day_by_day(run_on_feed):
             own = day[nearest == j]
             centres[j] = (weights[j] * centres[j] + own.sum(axis=0)) / (weights[j] + len(own))
             weights[j] += len(own)
-    rows = run_on_feed(FollowCentres).centres().toPandas()
+    rows = run_on_feed(FollowCentres, late=late).centres().toPandas()
     np.testing.assert_allclose(np.stack(rows.centroid), centres)
     assert list(rows.weight) == list(weights) and rows.n_assigned.sum() == 144
 
 
 def test_k_is_chosen_again_after_a_new_group_appears(run_on_feed, tmp_path):
     arguments = SweepArguments([2, 3, 4], 20, converge_dist=0.0, n_resamples=10, n_starts=6)
-    job = run_on_feed(ReselectK, arguments, DriftRule(tolerance=2.0, min_messages=20))
+    job = run_on_feed(ReselectK, arguments, DriftRule(tolerance=2.0, min_messages=20), late=[4])
     labels = job.labels().toPandas().sort_values("feed_id")
     assert list(labels.feed_id) == list(range(144))
-    assert list(labels.model_no) == [0] * 72 + [1] * 72
+    assert list(labels.model_no) == [int(i == 4 or i >= 72) for i in range(144)]
     after = labels[labels.model_no == 1]
     assert len(set(zip(after.cluster_no, after.feed_id % 3))) == 3 and after.dist2.max() < 30
     assert len(pd.read_parquet(tmp_path / "job/models/1/scores")) == 3
 
 
-@pytest.mark.parametrize("disorder", [None, "1 hour"])
-def test_scores_are_right_when_runs_span_batches(spark, configure, tmp_path, disorder):
+@pytest.mark.parametrize(
+    ("job_type", "arguments", "others", "count"),
+    [
+        (LabelMessages, [], [], lambda job: job.labels().count()),
+        (ClusterWindows, [], ["1 day"], lambda job: job.windows().toPandas().n_timely.sum()),
+        (FollowCentres, [], [0.9], lambda job: job.centres().toPandas().n_assigned.sum()),
+        (ReselectK, [SweepArguments([2], 9, 0.0, 2)], [DriftRule(1)], lambda j: j.labels().count()),
+    ],
+    ids=["labels", "windows", "following", "reselection"],
+)
+def test_no_message_is_too_old_and_no_restart_changes_the_job(
+    spark, configure, tmp_path, job_type, arguments, others, count
+):
+    configure({"spark.sql.shuffle.partitions": 2})
+    times = [START + timedelta(days=10), START, datetime(1970, 1, 1, tzinfo=UTC)]
+    deliveries = [[(i, i, False, [1.0, 2.0], time, time)] * 2 for i, time in enumerate(times)]
+
+    def open_job(centres=CENTRES, *more):
+        starts = Centres.from_vectors(spark, centres)
+        return job_type(spark, f"{tmp_path}/job", starts, *arguments, *more)
+
+    prepare = partial(new_vectors, dim=2)
+    assert count(run_on_table(spark, tmp_path, "point_feed", deliveries, prepare, open_job)) == 3
+    for changed in [(CENTRES + 1,), *((CENTRES, other) for other in others)]:
+        with pytest.raises(ValueError, match="other arguments"):
+            open_job(*changed)
+
+
+def test_scores_are_right_when_runs_span_batches(spark, configure, tmp_path):
     configure({"spark.sql.shuffle.partitions": 2})
     labels = [(k, h, i, (i * i + h) % k) for i in range(9) for k in (2, 3) for h in range(3)]
     rows = [(1, *label, START + timedelta(hours=n)) for n, label in enumerate(labels)]
@@ -132,7 +166,7 @@ def test_scores_are_right_when_runs_span_batches(spark, configure, tmp_path, dis
         tmp_path,
         "memberships",
         [rows[:20] + odd, rows[15:40], rows[40:] + rows[:5]],
-        lambda stream: new_labels(stream, disorder),
+        new_labels,
         lambda: ConnectivityScores(spark, f"{tmp_path}/job"),
     )
     counts = pair_counts(labels)
