@@ -14,7 +14,7 @@ from steadyk.operators.selection import CRITERIA
 from steadyk.plans.jobs import cluster_text, kmeans_text
 from steadyk.plans.sweep import SweepArguments
 from steadyk.session import build_session
-from steadyk.sources.vector_text import read_lines, usual_dimension
+from steadyk.sources.vector_text import BadLineError, read_lines, usual_dimension
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -23,6 +23,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = parser.parse_args(argv)
     try:
         return options.run(options)
+    except BadLineError as error:
+        print(error, file=sys.stderr)
+        return 1
     except ValueError as error:
         parser.error(str(error))
     except AnalysisException as error:
@@ -43,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     shared.add_argument("--dim", type=int, help="coordinates per vector (default: the most common)")
     shared.add_argument("--seed", type=int, default=DEFAULT_SEED, help="fixes all random choices")
+    shared.add_argument("--strict", action="store_true", help="fail on a line that is no vector")
     shared.add_argument("--master", help="Spark master URL, unless spark-submit gives it")
 
     parser = argparse.ArgumentParser(prog="steadyk", description="Consensus k-means on Spark.")
@@ -77,7 +81,8 @@ def _consensus(options: argparse.Namespace) -> int:
         seed=options.seed,
     )
     label = not options.centres_only
-    found = cluster_text(*_open(options), arguments, options.criterion, label).clustering
+    result = cluster_text(*_open(options), arguments, options.criterion, label, options.strict)
+    found = result.clustering
     found.scores.orderBy("k").show(len(arguments.ks))
     if found.best_k is not None:
         print(f"best K: {found.best_k} ({options.criterion} {found.score})")
@@ -87,8 +92,8 @@ def _consensus(options: argparse.Namespace) -> int:
 def _kmeans(options: argparse.Namespace) -> int:
     check_k(options.k)
     StopRule(options.converge_dist)
-    fit = kmeans_text(*_open(options), options.k, options.converge_dist, options.seed)
-    return _print_centres(fit)
+    settings = options.k, options.converge_dist, options.seed, options.strict
+    return _print_centres(kmeans_text(*_open(options), *settings).centres)
 
 
 def _open(options: argparse.Namespace) -> tuple[SparkSession, str, str, int]:

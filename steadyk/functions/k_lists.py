@@ -2,14 +2,18 @@
 
 Tokens are separated by commas and never trimmed. A token that is a 32-bit integer is a K, and
 ``...`` fills in the integers, up or down, between the last K so far and the token after it.
-Anything else is ignored.
+Anything else is ignored, with a warning.
 """
 
+import logging
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 _INTEGER = "[+-]?[0-9]+"
 _FILL = "..."
 
@@ -58,11 +62,38 @@ def with_k_ranges(table: DataFrame, text: str) -> DataFrame:
     )
 
 
+def faulty_tokens(table: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
+    """The tokens of each K list that give no K, with their ``token_no`` from 0 and a ``verdict``.
+
+    That is ``ignored``, or ``bad_range`` for a fill that lacks an end, after which nothing is read.
+    Commas at the end of a list add no token.
+    """
+    is_k = rf"token RLIKE r'\A{_INTEGER}\z' AND try_cast(token AS int) IS NOT NULL"
+    verdict = f"""CASE WHEN is_k[i] THEN NULL WHEN token != '{_FILL}' THEN 'ignored'
+        WHEN first_k BETWEEN 1 AND i AND get(is_k, i + 1) THEN NULL ELSE 'bad_range' END"""
+    trimmed = F.rtrim(text, F.lit(","))
+    tokens = F.when((trimmed != "") | (F.col(text) == ""), F.split(trimmed, ","))
+    return (
+        table.select(*keys, tokens.alias("tokens"))
+        .withColumn("is_k", F.expr(f"transform(tokens, token -> {is_k})"))
+        # Behind a generator the position is found once, and not again for every token.
+        .withColumn("first_k", F.expr("explode(array(array_position(is_k, true)))"))
+        .withColumn("verdicts", F.expr(f"transform(tokens, (token, i) -> {verdict})"))
+        .withColumn("stop", F.expr("array_position(verdicts, 'bad_range')"))
+        .selectExpr(*keys, "stop", "posexplode(arrays_zip(tokens, verdicts)) AS (token_no, entry)")
+        .where("entry.verdicts IS NOT NULL AND (stop = 0 OR token_no < stop)")
+        .selectExpr(*keys, "token_no", "entry.tokens AS token", "entry.verdicts AS verdict")
+    )
+
+
 def k_ranges(text: str) -> list[range]:
     """The ascending ranges that one K list names, for checking a job's own arguments."""
-    tokens = text.split(",")
+    tokens = text.rstrip(",").split(",")
     integers = {i: int(token) for i, token in enumerate(tokens) if re.fullmatch(_INTEGER, token)}
     ks = {i: k for i, k in integers.items() if -(2**31) <= k < 2**31}
+    for i, token in enumerate(tokens):
+        if i not in ks and token != _FILL:
+            log.warning("ignoring the token %r in the K list %r", token, text)
     earlier = dict(zip(list(ks)[1:], ks.values()))
     filled = [i + 1 for i, token in enumerate(tokens) if token == _FILL]
     if any(i not in earlier for i in filled):

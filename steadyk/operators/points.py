@@ -19,10 +19,15 @@ def usable(points: DataFrame, dim: int) -> DataFrame:
     return kept.withColumn("features", F.col("features").cast("array<double>"))
 
 
-def rejected(points: DataFrame, dim: int) -> DataFrame:
-    """The points that ``usable`` leaves out, with the ``reason`` and their number ``n_dims``."""
+def with_faults(points: DataFrame, dim: int) -> DataFrame:
+    """Add the ``reason`` why a point is not usable, null if it is, and its number ``n_dims``."""
     details = {"reason": fault("features", dim), "n_dims": F.array_size("features")}
-    return points.where(~is_usable("features", dim)).withColumns(details)
+    return points.withColumns(details)
+
+
+def rejected(points: DataFrame, dim: int) -> DataFrame:
+    """The points that ``usable`` leaves out, ``with_faults``."""
+    return with_faults(points.where(~is_usable("features", dim)), dim)
 
 
 def dataset_size(points: DataFrame, dim: int) -> DataFrame:

@@ -6,7 +6,8 @@
 * ``centres``: the final centres as text, one line each in cluster order
 * ``labels``: the labelled points, one folder per cluster
 
-Running a job again into the same folder replaces its earlier results.
+Running a job again into the same folder replaces its earlier results. A text job that is ``strict``
+raises ``BadLineError`` instead of setting lines aside, and then writes nothing but ``parsed``.
 """
 
 import logging
@@ -21,7 +22,7 @@ from steadyk.functions.vectors import is_usable
 from steadyk.operators.assignment import assign_nearest
 from steadyk.operators.centres import Centres
 from steadyk.operators.kmeans import check_k, fit_centres, random_starts
-from steadyk.operators.points import rejected, usable
+from steadyk.operators.points import rejected, usable, with_faults
 from steadyk.operators.sampling import DEFAULT_SEED
 from steadyk.plans.sweep import Clustering, SweepArguments, check_criterion, consensus_cluster
 from steadyk.sources.files import Location
@@ -33,10 +34,19 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class JobResult:
-    """The clustering, and the labelled points as written, if they were asked for."""
+    """The clustering, the labelled points if they were asked for, and the rows set aside."""
 
     clustering: Clustering
     labels: DataFrame | None
+    n_rejected: int
+
+
+@dataclass(frozen=True)
+class TextFit:
+    """The ``centres`` of a fit, and the ``text`` that it was made from, bad lines included."""
+
+    centres: DataFrame
+    text: LoadedText
 
 
 def cluster_table(
@@ -55,16 +65,15 @@ def cluster_table(
     # The scan that sets bad rows aside also counts the good ones.
     counted = Observation()
     flagged = points.withColumn("_usable", is_usable("features", dim))
-    watched = flagged.observe(counted, F.count_if("_usable").alias("n_points")).drop("_usable")
+    totals = F.count_if("_usable").alias("n_points"), F.count_if(~F.col("_usable")).alias("n_bad")
+    watched = flagged.observe(counted, *totals).drop("_usable")
     write_table(rejected(watched, dim), f"{output}/rejected")
     points = usable(points, dim)
     clustering = consensus_cluster(points, dim, arguments, criterion, counted.get["n_points"])
     _write_model(clustering, criterion, output)
-    if not label:
-        return JobResult(clustering, None)
-    keep = points.drop("features").columns
-    centres = Centres(clustering.centres, dim)
-    return JobResult(clustering, write_partition(points, centres, f"{output}/labels", keep))
+    keep, centres = points.drop("features").columns, Centres(clustering.centres, dim)
+    labels = write_partition(points, centres, f"{output}/labels", keep) if label else None
+    return JobResult(clustering, labels, counted.get["n_bad"])
 
 
 def cluster_text(
@@ -75,16 +84,16 @@ def cluster_text(
     arguments: SweepArguments,
     criterion: str = "ambiguity",
     label: bool = True,
+    strict: bool = False,
 ) -> JobResult:
     """Choose K for the vectors in the text files at ``path``, and partition them."""
     check_criterion(criterion)
-    text = _load_text(spark, path, output, dim)
+    text = _load_text(spark, path, output, dim, strict)
     clustering = consensus_cluster(text.points, dim, arguments, criterion, text.n_points)
     _write_model(clustering, criterion, output)
-    if not label:
-        return JobResult(clustering, None)
     centres = Centres(clustering.centres, dim)
-    return JobResult(clustering, write_partition(text.points, centres, f"{output}/labels"))
+    labels = write_partition(text.points, centres, f"{output}/labels") if label else None
+    return JobResult(clustering, labels, text.n_rejected)
 
 
 def kmeans_text(
@@ -95,14 +104,40 @@ def kmeans_text(
     k: int,
     converge_dist: float,
     seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Fit a given K to the vectors in the text files at ``path``, and return the fit."""
+    strict: bool = False,
+) -> TextFit:
+    """Fit a given K to the vectors in the text files at ``path``; fewer give no centres."""
     check_k(k)
     rule = StopRule(converge_dist, settle=True)
-    points = _load_text(spark, path, output, dim).points
-    fit = fit_centres(points, random_starts(points, dim, k, seed), rule)
+    text = _load_text(spark, path, output, dim, strict)
+    fit = fit_centres(text.points, random_starts(text.points, dim, k, seed), rule)
     write_centres(fit, f"{output}/centres")
-    return fit
+    return TextFit(fit, text)
+
+
+def audit_kmeans_text(
+    spark: SparkSession,
+    path: str,
+    output: str,
+    dim: int,
+    k: int,
+    converge_dist: float,
+    strict: bool = False,
+) -> DataFrame:
+    """Run ``kmeans_text`` and say what became of each file's lines, even if the job fails on them.
+
+    ``status`` is ``failed``, ``few_points`` or ``done``, and ``n_clustered`` counts the file's
+    labelled points. The other columns are those of ``LoadedText.file_report``.
+    """
+    try:
+        fit = kmeans_text(spark, path, output, dim, k, converge_dist, strict=strict)
+    except BadLineError as error:
+        return error.text.file_report().selectExpr("*", "0L AS n_clustered", "'failed' AS status")
+    points = fit.text.lines.where("kind = 'points'")
+    labelled = assign_nearest(points, Centres(fit.centres, dim), ["file_name"])
+    counts = labelled.groupBy("file_name").agg(F.count("*").alias("n_clustered"))
+    report = fit.text.file_report().join(counts, "file_name", "left").fillna(0, "n_clustered")
+    return report.withColumn("status", F.lit("done" if fit.text.n_points >= k else "few_points"))
 
 
 def write_partition(
@@ -114,21 +149,22 @@ def write_partition(
 
 
 def split_points(points: DataFrame, output: str, dim: int) -> tuple[DataFrame, DataFrame]:
-    """Write the ``usable`` and the ``rejected`` points as two tables, and return both."""
-    return (
-        write_table(usable(points, dim), f"{output}/usable"),
-        write_table(rejected(points, dim), f"{output}/rejected"),
-    )
+    """In one scan, write ``points/kind=usable`` and ``points/kind=rejected``, and return both."""
+    kind = F.when(F.isnull("reason"), "usable").otherwise("rejected")
+    judged = with_faults(points, dim).withColumn("kind", kind)
+    table = write_table(judged, f"{output}/points", partition_by=("kind",))
+    good, bad = (table.where(F.col("kind") == name) for name in ("usable", "rejected"))
+    return good.select(points.columns), bad.drop("kind")
 
 
-def _load_text(spark: SparkSession, path: str, output: str, dim: int) -> LoadedText:
+def _load_text(spark: SparkSession, path: str, output: str, dim: int, strict: bool) -> LoadedText:
     source = Location(spark, path)
     for name in ("parsed", "scores", "centres", "labels"):
         if Location(spark, f"{output}/{name}").contains(source):
             raise ValueError(f"the input lies in {output}/{name}, which the job would replace")
     if source.contains(Location(spark, output)):
         raise ValueError(f"the output lies in {path}, so a later run would read it as input")
-    return load_points(spark, path, dim, f"{output}/parsed")
+    return load_points(spark, path, dim, f"{output}/parsed", strict)
 
 
 def _write_model(clustering: Clustering, criterion: str, output: str) -> None:

@@ -3,11 +3,13 @@
 A study is only a key: all of them go through the same few Spark jobs, however many there are.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from steadyk.functions.k_lists import faulty_tokens
 from steadyk.functions.lloyd import StopRule
 from steadyk.operators.consensus import MIN_COSAMPLED, measure
 from steadyk.operators.grouped_kmeans import GroupFits, Starts, fit_groups
@@ -18,7 +20,10 @@ from steadyk.operators.selection import check_arguments, choose_k
 from steadyk.sources.tables import write_table
 from steadyk.sources.workspace import write_scratch
 
+log = logging.getLogger(__name__)
+
 _STUDY = ["study_id"]
+_MATRIX = [*_STUDY, "k"]
 
 # A longer K list is cut into parts, so that one study's arguments cannot overload a task.
 _KS_PER_TASK = 8
@@ -26,8 +31,12 @@ _KS_PER_TASK = 8
 
 @dataclass(frozen=True)
 class StudyResults:
-    """The written results: why studies were ``skipped``, and everything about the others."""
+    """The written results: why studies were ``skipped``, and everything about the others.
+
+    ``warnings`` lists every token of a K list that gave no K.
+    """
 
+    warnings: DataFrame
     skipped: DataFrame
     scores: DataFrame
     choices: DataFrame
@@ -47,33 +56,39 @@ def cluster_studies(
 
     ``studies`` holds the arguments as ``selection.check_arguments`` describes them, and
     ``points`` the usable points with their ``study_id``. A study that cannot run is listed with
-    the reason and never stops the others.
+    the reason and never stops the others. The final fit starts from the tightest resample.
     """
     points = points.select(*_STUDY, "point_id", "features")
     checked = write_table(check_arguments(studies, points, _STUDY), f"{output}/studies")
     plans = checked.where("status = 'ok'").drop("k_values", "status")
     plans = plans.withColumn("sample_size", F.least("sample_size", "n_points"))
-    starts = Starts(n_starts, wrap=True)
+    warnings = _warn_of_tokens(checked, f"{output}/warnings")
 
-    scores = write_table(_score(plans, points, dim, starts, seed), f"{output}/scores")
+    runs = _cluster_resamples(plans, points, dim, Starts(n_starts, wrap=True), seed)
+    scores = measure(pair_histogram(runs, _MATRIX, MIN_COSAMPLED), _MATRIX)
+    scores = write_table(scores, f"{output}/scores")
     choices = choose_k(scores, _STUDY, ["ambiguity"])
     choices = choices.selectExpr(*_STUDY, "best_k", "score AS ambiguity")
     choices = write_table(choices, f"{output}/choices")
 
     final_plans = choices.join(plans, _STUDY).select(*_STUDY, "best_k", "converge_dist")
-    members = attach(points, final_plans, _STUDY)
+    members = attach(points, final_plans.join(_best_starts(runs), [*_STUDY, "best_k"]), _STUDY)
+    # The starts take the negative turns. Other points follow, should the starts be too few.
+    later = F.shiftrightunsigned(ticket(seed, "final start", "point_id"), 1)
+    turn = F.coalesce(-F.nullifzero(F.array_position("starts", F.col("point_id"))), later)
     fits = fit_groups(
-        members.withColumn("turn", ticket(seed, "final start", "point_id")),
+        members.withColumn("turn", turn),
         _STUDY,
         dim,
         F.array("best_k"),
         StopRule(0.0, settle=True),
-        starts=starts,
+        starts=Starts(wrap=True),
         converge_dist=F.col("converge_dist"),
         sizes=plans.selectExpr(*_STUDY, "n_points AS count"),
     )
     fits = GroupFits(write_table(fits.table, f"{output}/fits"))
     return StudyResults(
+        warnings,
         checked.where("status != 'ok'").selectExpr(*_STUDY, "status AS reason"),
         scores,
         choices,
@@ -82,16 +97,44 @@ def cluster_studies(
     )
 
 
-def _score(plans: DataFrame, points: DataFrame, dim: int, starts: Starts, seed: int) -> DataFrame:
-    """Each study's consensus measures per K, from clustering fresh resamples of its points."""
-    # Draws depend only on the points and on h, so every part of a K list sees the same ones.
-    part = [*_STUDY, "list_place"]
-    parts = plans.selectExpr("*", f"explode(sequence(1, size(ks), {_KS_PER_TASK})) AS list_place")
-    parts = parts.withColumn("ks", F.slice("ks", "list_place", _KS_PER_TASK))
+def _warn_of_tokens(studies: DataFrame, path: str) -> DataFrame:
+    warnings = write_table(faulty_tokens(studies, _STUDY, "k_values"), path)
+    ignored = warnings.where("verdict = 'ignored'").groupBy("token").count()
+    for token, n_uses in ignored.toLocalIterator():
+        log.warning("ignoring the token %r in K lists (%d times, see %s)", token, n_uses, path)
+    return warnings
+
+
+def _best_starts(runs: DataFrame) -> DataFrame:
+    """For each study and K, the points nearest to the centres of its tightest run."""
+    return (
+        runs.groupBy(*_MATRIX, "h", "cluster_no")
+        .agg(F.sum("dist2").alias("sse"), F.min(F.struct("dist2", "point_id")).alias("nearest"))
+        .groupBy(*_MATRIX, "h")
+        # Single precision keeps the order of summing from deciding between equal runs.
+        .agg(F.expr("float(sum(sse)) AS cost"), F.collect_list("nearest.point_id").alias("ids"))
+        .groupBy(*_STUDY, F.col("k").alias("best_k"))
+        .agg(F.sort_array(F.min_by("ids", F.struct("cost", "h"))).alias("starts"))
+    )
+
+
+def _in_parts(rows: DataFrame) -> DataFrame:
+    """Each row once for every part of its K list."""
+    parts = rows.selectExpr("*", f"explode(sequence(1, size(ks), {_KS_PER_TASK})) AS list_place")
+    return parts.withColumn("ks", F.slice("ks", "list_place", _KS_PER_TASK))
 
+
+def _cluster_resamples(
+    plans: DataFrame, points: DataFrame, dim: int, starts: Starts, seed: int
+) -> DataFrame:
+    """The labels of fresh resamples of each study's points, drawn once for all of its Ks."""
+    part = [*_STUDY, "list_place"]
     largest = plans.agg(F.max("sample_size")).first()[0] or 0
-    drawn = subsample_groups(lookup(points, parts, _STUDY), part, largest, seed)
-    resamples = parts.selectExpr(
+    draws = plans.select(*_STUDY, "n_points", "sample_size", "n_resamples")
+    ids = subsample_groups(attach(points.drop("features"), draws, _STUDY), _STUDY, largest, seed)
+    drawn = lookup(ids.select("h", "point_id"), points, ["point_id"])
+    drawn = lookup(drawn, _in_parts(plans.select(*_STUDY, "ks", "converge_dist")), _STUDY)
+    resamples = _in_parts(plans).selectExpr(
         *part, "explode(sequence(0, n_resamples - 1)) AS h", "sample_size AS count"
     )
     labels = fit_groups(
@@ -104,6 +147,5 @@ def _score(plans: DataFrame, points: DataFrame, dim: int, starts: Starts, seed:
         converge_dist=F.col("converge_dist"),
         sizes=resamples,
     ).labels
-    matrix = [*_STUDY, "k"]
-    labels = write_scratch(labels.select(*matrix, "h", "point_id", "cluster_no"), "run-labels")
-    return measure(pair_histogram(labels, matrix, MIN_COSAMPLED), matrix)
+    labels = labels.select(*_MATRIX, "h", "point_id", "cluster_no", "dist2")
+    return write_scratch(labels, "run-labels")

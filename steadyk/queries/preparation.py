@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from steadyk.functions.k_lists import faulty_tokens
 from steadyk.operators import points as point_ops
 from steadyk.operators.selection import check_arguments
 from steadyk.plans.jobs import split_points, write_partition
@@ -144,6 +145,29 @@ FROM checked LEFT JOIN ks USING (study_id) GROUP BY ALL
 """
 
 
+def ignored_k_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every token of a submitted K list that is ignored or stops its reading."""
+    return faulty_tokens(read_table(spark, data_dir, "studies"), STUDY, "k_values")
+
+
+IGNORED_K_TOKENS_SQL = """
+WITH tokens AS (
+  SELECT study_id, (place - 1)::INT AS token_no, token,
+         regexp_full_match(token, '[+-]?[0-9]+') AND try_cast(token AS INT) IS NOT NULL AS is_k
+  FROM studies, unnest(string_split(k_values, ',')) WITH ORDINALITY AS t(token, place)
+  QUALIFY k_values = '' OR bool_or(token != '') OVER (PARTITION BY study_id ORDER BY place DESC)
+),
+faults AS (
+  SELECT study_id, token_no, token, IF(token = '...', 'bad_range', 'ignored') AS verdict
+  FROM tokens WINDOW listed AS (PARTITION BY study_id ORDER BY token_no)
+  QUALIFY NOT is_k
+      AND NOT (token = '...' AND bool_or(is_k) OVER listed AND lead(is_k, 1, false) OVER listed)
+)
+SELECT * FROM faults QUALIFY token_no <= coalesce(
+  min(token_no) FILTER (verdict = 'bad_range') OVER (PARTITION BY study_id), token_no)
+"""
+
+
 def centroid_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each centre set as a text file in cluster order, and return what reads back."""
     centres = inputs.centre_sets(spark, data_dir)

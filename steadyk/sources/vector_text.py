@@ -1,14 +1,17 @@
 """Vectors as text: one per line, coordinates separated by single spaces, no header."""
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from steadyk.functions.vectors import is_finite
 from steadyk.sources.tables import write_table
 
+log = logging.getLogger(__name__)
+
 # A token that is a number: a decimal with optional exponent and type suffix, NaN or Infinity.
 # The quantifiers are possessive, so that a long or hostile line cannot cause backtracking.
 _DECIMAL = r"(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+[fFdD]?+"
@@ -17,13 +20,50 @@ _NUMBERS = rf"\A{_NUMBER}(?: {_NUMBER})*+\z"
 
 
 class LoadedText(NamedTuple):
-    """The usable ``points`` of a folder, its ``rejected`` lines, and how many each has."""
+    """The parsed ``lines`` of a folder, and how many of them are usable and rejected."""
 
-    points: DataFrame
-    rejected: DataFrame
+    lines: DataFrame
     n_points: int
     n_rejected: int
 
+    @property
+    def points(self) -> DataFrame:
+        """The ``point_id`` and ``features`` of the good lines."""
+        return self.lines.where("kind = 'points'").select("point_id", "features")
+
+    @property
+    def rejected(self) -> DataFrame:
+        """Each bad line's ``file_name``, ``line_no`` from 1, ``line_text`` and ``reason``."""
+        # A file is read in splits, and the ids within one split are consecutive.
+        so_far = Window.partitionBy("file_name").orderBy("split")
+        shifts = (
+            self.lines.groupBy("file_name", "split")
+            .agg(F.count("*").alias("n_lines"), F.max("point_id").alias("last_id"))
+            .withColumn("shift", F.sum("n_lines").over(so_far) - F.col("last_id"))
+        )
+        bad = self.lines.where("kind = 'rejected'").join(shifts, ["file_name", "split"])
+        return bad.selectExpr("file_name", "point_id + shift AS line_no", "line_text", "reason")
+
+    def file_report(self) -> DataFrame:
+        """Per file with lines: ``n_lines``, ``n_bad`` and the number ``first_bad_line``, if any."""
+        counts = self.lines.groupBy("file_name").agg(
+            F.count("*").alias("n_lines"), F.count("reason").alias("n_bad")
+        )
+        first = self.rejected.groupBy("file_name").agg(F.min("line_no").alias("first_bad_line"))
+        return counts.join(first, "file_name", "left")
+
+
+class BadLineError(Exception):
+    """A strict job met bad lines. The message names the first, and ``text`` holds them all."""
+
+    def __init__(self, text: LoadedText):
+        line = text.rejected.orderBy("file_name", "line_no").first()
+        super().__init__(
+            f"{line.file_name}:{line.line_no}: bad vector line ({line.reason}): "
+            f"{line.line_text!r:.200}; bad lines in all: {text.n_rejected}"
+        )
+        self.text = text
+
 
 def classify_lines(lines: DataFrame, dim: int) -> DataFrame:
     """Add ``features``, ``n_tokens`` and ``reason`` to a table with ``line_text``.
@@ -83,30 +123,37 @@ def usual_dimension(lines: DataFrame) -> int:
     return dim
 
 
-def load_points(spark: SparkSession, path: str, dim: int, table_path: str) -> LoadedText:
+def load_points(
+    spark: SparkSession, path: str, dim: int, table_path: str, strict: bool = False
+) -> LoadedText:
     """Parse text files into a table, with the bad lines set aside in a folder of their own.
 
     The text is read once. Lines have no ids, so each gets one from its position; the write
-    fixes them, which keeps them the same for every later pass.
+    fixes them, which keeps them the same for every later pass. Bad lines are counted in a warning,
+    or raise ``BadLineError`` if the job is ``strict``.
     """
     counts = Observation()
+    split = F.col("_metadata.file_block_start")
     lines = (
-        classify_lines(read_lines(spark, path), dim)
+        classify_lines(read_lines(spark, path).withColumn("split", split), dim)
         .observe(counts, F.count("features").alias("good"), F.count("reason").alias("bad"))
         .selectExpr(
             "monotonically_increasing_id() AS point_id",
             "features",
-            "IF(reason IS NULL, NULL, struct(file_name, line_text, reason)) AS line",
+            "file_name",
+            "split",
+            "IF(reason IS NULL, NULL, line_text) AS line_text",
+            "reason",
             "IF(reason IS NULL, 'points', 'rejected') AS kind",
         )
     )
     table = write_table(lines, table_path, partition_by=("kind",))
-    return LoadedText(
-        table.where("kind = 'points'").select("point_id", "features"),
-        table.where("kind = 'rejected'").select("line.*"),
-        counts.get["good"],
-        counts.get["bad"],
-    )
+    text = LoadedText(table, counts.get["good"], counts.get["bad"])
+    if text.n_rejected and strict:
+        raise BadLineError(text)
+    if text.n_rejected:
+        log.warning("set %d bad lines aside in %s/kind=rejected", text.n_rejected, table_path)
+    return text
 
 
 def write_centres(centres: DataFrame, path: str, keys: Sequence[str] = ()) -> None:

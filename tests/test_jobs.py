@@ -4,12 +4,13 @@ import pytest
 
 from steadyk import cli
 from steadyk.operators.centres import Centres
-from steadyk.plans.jobs import cluster_table, kmeans_text, write_partition
+from steadyk.plans.jobs import cluster_table, cluster_text, kmeans_text, write_partition
 from steadyk.plans.per_study import cluster_studies
 from steadyk.plans.sweep import SweepArguments, sweep
 from steadyk.queries import choosing_k
 from steadyk.queries.preparation import STUDY_ARGUMENT_CHECK_SQL
 from steadyk.sources.tables import SCHEMAS
+from steadyk.sources.vector_text import BadLineError
 from tests import brute_force
 from tests.brute_force import assert_labels_settled, blobs, point_table, stored_vectors, table
 
@@ -40,13 +41,18 @@ def test_bad_arguments_are_refused_without_spark(bad):
         SweepArguments(**ARGUMENTS | bad)
 
 
+def test_ignored_k_tokens_are_named_in_a_warning(caplog):
+    assert SweepArguments(**ARGUMENTS | {"ks": "2, 3,4,x,"}).ks == (2, 4)
+    assert [record.args[0] for record in caplog.records] == [" 3", "x"]
+
+
 def test_the_job_finds_three_groups_and_writes_its_results(spark, tmp_path):
     vectors = blobs(150)
     rows = [*enumerate(vectors.tolist()), (900, None), (901, [1.0]), (902, [1.0, float("nan")])]
     points = table(spark, rows, "point_id bigint, features array<double>")
     result = cluster_table(points, str(tmp_path), 2, SweepArguments(**ARGUMENTS, n_starts=6))
 
-    assert (result.clustering.best_k, result.clustering.n_points) == (3, 150)
+    assert (result.clustering.best_k, result.clustering.n_points, result.n_rejected) == (3, 150, 3)
     scores = pd.read_parquet(tmp_path / "scores")
     assert dict(zip(scores.k, scores.is_best)) == {2: False, 3: True, 4: False, 5: False}
     assert sorted(pd.read_parquet(tmp_path / "rejected").point_id) == [900, 901, 902]
@@ -115,13 +121,16 @@ def test_stored_points_are_all_labelled_by_a_settled_fit(spark, odd_dir, query,
     assert_labels_settled(vectors, labels)
 
 
-def test_each_study_gets_its_own_k_and_bad_studies_are_listed(spark, tmp_path):
+def test_each_study_gets_its_own_k_and_bad_studies_are_listed(spark, tmp_path, caplog):
     points = point_table(spark, blobs(300)).selectExpr("*", "point_id DIV 100 AS study_id")
     points = points.where("study_id != 1 OR point_id % 3 > 0")
-    arguments = [(0, "2,...,12"), (1, "4,...,2"), (2, "1"), (3, "2"), (4, "2,...")]
+    arguments = [(0, "2,...,12"), (1, "4,...,2"), (2, "1, 2"), (3, "2"), (4, "2,...")]
     studies = table(spark, [(*row, 50, 0.0, 12) for row in arguments], SCHEMAS["studies"])
     results = cluster_studies(studies, points, str(tmp_path), 2, n_starts=6)
 
+    faults = [(2, 1, " 2", "ignored"), (4, 1, "...", "bad_range")]
+    assert sorted(results.warnings.collect()) == faults
+    assert "' 2'" in caplog.text
     assert dict(results.skipped.collect()) == {3: "few_points", 4: "bad_range"}
     assert sorted(results.choices.collect()) == [(0, 3, 0.0), (1, 2, 0.0), (2, 1, None)]
     assert (results.scores.count(), results.centres.count()) == (11 + 3 + 1, 3 + 2 + 1)
@@ -162,6 +171,7 @@ def test_command_line_jobs(spark, configure, tmp_path, capsys):
     assert cli.main(["kmeans", *paths, "--k", "1", "--dim", "3"]) == 0
     np.testing.assert_allclose(read_centres(tmp_path), vectors.mean(axis=0))
     assert cli.main(["kmeans", *paths, "--k", "91"]) == 1
+    assert cli.main(["kmeans", *paths, "--k", "1", "--strict"]) == 1
     missing = [str(tmp_path / "missing"), str(tmp_path), "--k", "2"]
     for bad in ([*paths, "--k", "0"], [*paths, "--k", "2", "--dim", "0"], missing):
         with pytest.raises(SystemExit, match="2"):
@@ -172,3 +182,15 @@ def test_command_line_jobs(spark, configure, tmp_path, capsys):
 def test_a_job_neither_replaces_its_input_nor_reads_its_output(spark, tmp_path, source, output):
     with pytest.raises(ValueError, match="lies in"):
         kmeans_text(spark, f"{tmp_path}/{source}", f"{tmp_path}/{output}", 2, 2, 0.01)
+
+
+def test_text_jobs_report_bad_lines_or_fail_on_them(spark, tmp_path, caplog):
+    # The damaged line is made up for the test.
+    (tmp_path / "in.txt").write_text("1 2\n3 4\n5,6\n")
+    job = spark, f"{tmp_path}/in.txt", f"{tmp_path}/out", 2
+    with pytest.raises(BadLineError, match="in.txt:3: .*'5,6'"):
+        kmeans_text(*job, 2, 0.01, strict=True)
+    with pytest.raises(BadLineError):
+        cluster_text(*job, SweepArguments(**ARGUMENTS), strict=True)
+    assert not (tmp_path / "out/centres").exists()
+    assert kmeans_text(*job, 2, 0.01).text.n_rejected == 1 and "1 bad lines" in caplog.text

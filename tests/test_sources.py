@@ -7,7 +7,7 @@ from pyspark.errors import SparkRuntimeException
 from steadyk import limits
 from steadyk.sources import vector_text
 from steadyk.sources.journal import Journal
-from steadyk.sources.merged_table import MergedTable, summing
+from steadyk.sources.merged_table import FamilyTable, MergedTable, summing
 from steadyk.sources.workspace import shared_folder
 from tests.brute_force import centre_table, table
 
@@ -31,10 +31,10 @@ def test_loading_gives_ids_and_sets_bad_lines_aside(spark, tmp_path):
     assert sorted(points.values()) == [[1, 2], [1, 2], [3, 4]]
     assert (text.n_points, text.n_rejected) == (3, 4)
     assert sorted((r.file_name.rsplit("/")[-1], *r[1:]) for r in text.rejected.collect()) == [
-        ("a b+c.txt", "", "empty"),
-        ("a b+c.txt", "x y", "bad_token"),
-        ("b.txt", "1 2 3", "wrong_dimension"),
-        ("b.txt", "NaN 1", "not_finite"),
+        ("a b+c.txt", 3, "", "empty"),
+        ("a b+c.txt", 4, "x y", "bad_token"),
+        ("b.txt", 2, "1 2 3", "wrong_dimension"),
+        ("b.txt", 3, "NaN 1", "not_finite"),
     ]
 
 
@@ -73,9 +73,11 @@ def test_merged_table_takes_each_batch_once(spark, configure, tmp_path, family,
     configure({limits.BROADCAST_ROWS: broadcast_rows})
 
     def reopened():
-        return MergedTable(spark, str(tmp_path), summing(["a", "b"]), family)
+        arguments = spark, str(tmp_path), summing(["a", "b"])
+        return FamilyTable(*arguments, family) if family else MergedTable(*arguments)
 
-    assert reopened().is_empty
+    with pytest.raises(LookupError):
+        reopened().read()
     for batch_no in (1, 2, 2, 3, 1):
         batch = table(spark, [(0, 0, 1), (batch_no, 0, 5)], "a int, b int, n bigint")
         reopened().merge(batch_no, batch)
@@ -85,3 +87,11 @@ def test_merged_table_takes_each_batch_once(spark, configure, tmp_path, family,
     with pytest.raises(Exception, match="stopped midway"):
         reopened().merge(4, failing)
     assert sorted(reopened().read().collect()) == [(0, 0, 3), (1, 0, 5), (2, 0, 5), (3, 0, 5)]
+
+
+def test_bad_lines_are_numbered_across_the_splits_of_a_file(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": 300})
+    (tmp_path / "in.txt").write_text(("1 2\n" * 99 + "x\n") * 3)
+    text = vector_text.load_points(spark, f"{tmp_path}/in.txt", 2, f"{tmp_path}/table")
+    assert sorted(row.line_no for row in text.rejected.collect()) == [100, 200, 300]
+    assert text.file_report().first()[1:] == (300, 3, 100)
