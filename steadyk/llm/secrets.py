@@ -99,7 +99,8 @@ def fit_secrets(
         raise ValueError("the findings must hold both secrets and false alarms")
     learner = RandomForestClassifier(numTrees=n_trees, maxDepth=10, maxMemoryInMB=32, seed=0)
     forest = learner.fit(examples.withColumn("features", array_to_vector("features")))
-    return SecretModel(features, forest)
+    # A copy sheds the training summary, which holds the session and cannot always be serialised.
+    return SecretModel(features, forest.copy())
 
 
 def scan_secrets(

@@ -4,6 +4,7 @@ import random
 from string import ascii_letters, ascii_uppercase, digits
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from steadyk import limits
@@ -42,6 +43,8 @@ HARMLESS = [
 
 @pytest.fixture(scope="module")
 def model(spark):
+    # A session that has observed a metric can no longer be serialised along with a model.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     return fit_secrets(documents(spark, [prose(0, 5000), None]))
 
 
@@ -68,7 +71,8 @@ def test_accuracy_on_findings_that_were_not_trained_on(spark, model):
 
 def test_rows_with_null_or_repeated_ids_are_answered_by_their_own_text(spark, model):
     leak = f"secret={chars(32)}"
-    docs = documents(spark, [leak, "none"] * 2 + [leak], ids=[None, None, 1, 1, 1], sources=[None] * 5)
+    texts = [leak, "none"] * 2 + [leak]
+    docs = documents(spark, texts, ids=[None, None, 1, 1, 1], sources=[None] * 5)
     rows = scan_secrets(docs, model, path="source", keep=["text"]).collect()
     spans = sorted((row.text, [secret[:3] for secret in row.secrets]) for row in rows)
     assert spans == [("none", [])] * 2 + [(leak, [(7, 39, "assignment")])] * 3
