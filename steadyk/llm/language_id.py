@@ -109,7 +109,7 @@ class CharModels:
     def probabilities(self, grams: pa.Array) -> Iterator[np.ndarray]:
         """Language by language, the probability of each n-gram's last character after the others.
 
-        What a context's n-grams leave over, by discounts or by pruning, goes to the shorter context.
+        What a context's n-grams leave over, by discounts or pruning, goes to the shorter context.
         """
         levels = []
         for _ in range(self.order):
@@ -126,7 +126,7 @@ class CharModels:
             yield chances
 
     def rank(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """Each text's ``best`` and ``second`` language, their bits per character, and ``n_chars``."""
+        """Each text's ``best`` and ``second`` language, their cross-entropies, and ``n_chars``."""
         names = pa.array([*self.languages, None, None], pa.string())
 
         def compare(batch: pa.RecordBatch) -> list:
@@ -169,7 +169,7 @@ def fit_languages(
     """Learn from ``text`` and ``lang`` of all rows; those with a null or no letter add nothing.
 
     The models keep at most ``max_grams`` n-grams in all, those most frequent in their language.
-    Rejection is set to hit at most the share ``false_rejections`` of the texts in learned languages.
+    Rejection is set to hit at most the share ``false_rejections`` of texts in learned languages.
     """
     if order < 2:
         raise ValueError("the order must be at least 2")
@@ -203,7 +203,7 @@ def fit_languages(
 def identify_languages(
     docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """Give each row the ``lang_pred`` of its whole text, a ``score`` and whether it is ``rejected``.
+    """Give each row the ``lang_pred`` of its whole text, a ``score`` and the flag ``rejected``.
 
     ``bits_per_char`` is the cross-entropy, and ties go to the first language by name. The score,
     from 0 to 1, is the chance that the text is in a learned language, times that of this language
@@ -227,7 +227,7 @@ def identify_languages(
 
 
 def _count_grams(rows: DataFrame, order: int) -> DataFrame:
-    """The ``uses`` of each longest n-gram, without and (``is_final``) with the calibrating texts."""
+    """The ``uses`` of each n-gram, without and (``is_final``) with the calibrating texts."""
 
     def by_language(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         kinds = 2 * batch["lang"].dictionary_encode().indices.to_numpy()

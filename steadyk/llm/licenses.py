@@ -103,6 +103,5 @@ def _resolve(by_start: Column) -> Column:
         lost = F.exists(nearby, lambda i: F.exists(by_start[i], lambda rival: beats(rival, own)))
         return own.withField("suppressed", lost)
 
-    return F.flatten(
-        F.transform(by_start, lambda found, place: F.transform(found, lambda own: judge(own, place)))
-    )
+    judged = F.transform(by_start, lambda found, i: F.transform(found, lambda own: judge(own, i)))
+    return F.flatten(judged)

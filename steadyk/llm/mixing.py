@@ -89,7 +89,7 @@ def mix_sources(
         return rated.withColumn("turn", F.try_divide(luck, F.col("rate") % 1))
 
     # Sequential Poisson sampling: documents round up in turn while their source is due more words.
-    queue = with_rates(sizes, rates).where("turn IS NOT NULL").select("source", "turn", "size", "due")
+    queue = with_rates(sizes, rates).select("source", "turn", "size", "due").dropna()
     last_turns = (
         with_offsets(queue, ["source"], ["turn"], F.col("size"), "ahead")
         .where("ahead + size / 2 <= due")
@@ -148,9 +148,8 @@ def _with_targets(sources: DataFrame, budget: float, max_repeats: int) -> DataFr
     level = 0.0
     while True:
         full = (F.col("weight") > 0) & (F.col("weight") * level >= ceiling)
-        words, held, open_weight = sources.agg(
-            F.sum("source_size"), F.sum(F.when(full, ceiling)), F.sum(F.when(~full, F.col("weight")))
-        ).first()
+        amounts = "source_size", F.when(full, ceiling), F.when(~full, F.col("weight"))
+        words, held, open_weight = sources.agg(*map(F.sum, amounts)).first()
         raised = (budget * words - (held or 0)) / open_weight if open_weight else level
         if raised <= level:
             return sources.withColumn("target", F.least(F.col("weight") * level, ceiling))

@@ -30,7 +30,7 @@ NO_PIECE = -1
 class Piece(NamedTuple):
     """An edge of ``size`` characters, which is number ``node`` among the model's pieces.
 
-    It may end a prefix if the prefix that is ``tail`` shorter ends in a node of ``low`` to ``high``.
+    It may end a prefix if the one that is ``tail`` shorter ends in a node of ``low`` to ``high``.
     """
 
     id: int
@@ -58,8 +58,8 @@ class PieceModel:
         library = SentencePieceProcessor(model_file=path)
         self.unknown_id = library.unk_id()
         self.byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        unchanged = " Ａ  b\tc\n"
-        if self.unknown_id in self.byte_ids or library.decode(library.encode(unchanged)) != unchanged:
+        untidy = " Ａ  b\tc\n"
+        if self.unknown_id in self.byte_ids or library.decode(library.encode(untidy)) != untidy:
             raise ValueError(f"{path} normalises text or has no byte fallback")
 
         self.surfaces = [library.decode([number]).encode() for number in range(len(library))]

@@ -144,7 +144,7 @@ def ablations(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
             F.expr("sum(IF(bits = own, docs, 0)) AS n_rescued"),
             F.expr("sum(IF(bits = own, words, 0)) AS rescued_words"),
             F.expr("sum(IF(bits & ~own = 0, docs, 0)) AS n_kept_without"),
-            F.expr("coalesce(bit_and(bits ^ own) FILTER (WHERE bits & own != 0), 0) AS always_with"),
+            F.expr("zeroifnull(bit_and(IF(bits & own != 0, bits ^ own, NULL))) AS always_with"),
             F.expr("bit_or(IF(bits & own != 0, bits ^ own, 0)) AS ever_with"),
         )
     )

@@ -40,7 +40,9 @@ _SECRET_CUE = re.compile(r"pass|pwd|secret|token|key|credential|auth|bearer|priv
 _HARMLESS_CUE = re.compile(
     r"commit|\bsha\b|\bmd\b|hash|checksum|digest|integrity|etag|uuid|\bid\b|version|revision|public"
 )
-_PLACEHOLDER = re.compile(r"example|your|change_?me|redacted|dummy|sample|xxxx|^[$<{%*]|[.(]\w*[(\[]")
+_PLACEHOLDER = re.compile(
+    r"example|your|change_?me|redacted|dummy|sample|xxxx|^[$<{%*]|[.(]\w*[(\[]"
+)
 _TEST_PATH = re.compile(r"test|example|sample|fixture|mock|docs?/|readme|\.md$")
 _SETTINGS_PATH = re.compile(r"\.env|config|settings|credential|secret|deploy|\.(ya?ml|ini|pem)$")
 _GENERATED_PATH = re.compile(r"lock|\.sum$|\.min\.|vendor|\.svg$|changelog")
@@ -82,7 +84,7 @@ class SecretFeatures:
         lowered, path, size = value.lower(), path.lower(), max(len(value), 1)
         classes = [char.islower() + 2 * char.isupper() + 3 * char.isdigit() for char in value]
         earlier, later = (re.findall(r"[^\W\d_]+", side.lower()) for side in (before, after))
-        neighbours = [" ".join(words) for words in (earlier[-1:], earlier[-3:], later[:2])]
+        nearby = [" ".join(words) for words in (earlier[-1:], earlier[-3:], later[:2])]
         features = [
             len(value),
             *(classes.count(kind) / size for kind in range(4)),
@@ -97,7 +99,7 @@ class SecretFeatures:
             *(bool(kind.search(path)) for kind in (_TEST_PATH, _SETTINGS_PATH, _GENERATED_PATH)),
             before.rstrip("\"' \t").endswith(("=", ":", "=>")),
             after.startswith("@"),
-            *(bool(cue.search(near)) for cue in (_SECRET_CUE, _HARMLESS_CUE) for near in neighbours),
+            *(bool(cue.search(near)) for cue in (_SECRET_CUE, _HARMLESS_CUE) for near in nearby),
         ]
         return [*map(float, features)]
 

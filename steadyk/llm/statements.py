@@ -1,10 +1,13 @@
 """Brute-force DuckDB statements of what the jobs in ``queries`` return, where SQL can say it."""
 
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _WORD = r"'[^\x20\x09-\x0D]+'"
 
 DUPLICATE_GROUPS_SQL = f"""
-WITH RECURSIVE words AS (SELECT doc_id, regexp_extract_all({_LOWERED}, {_WORD}) AS w FROM documents),
+WITH RECURSIVE
+words AS (SELECT doc_id, regexp_extract_all({_LOWERED}, {_WORD}) AS w FROM documents),
 shingles AS MATERIALIZED (
   SELECT doc_id, unnest(list_distinct(list_transform(
     range(greatest(len(w) - 4, 1)), lambda i: array_to_string(w[i + 1 : i + 5], ' ')))) AS shingle

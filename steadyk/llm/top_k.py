@@ -110,7 +110,7 @@ def _to_matrix(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 def _search(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, shard: np.ndarray, k: int
 ) -> Iterator[tuple[np.ndarray, pa.ListArray]]:
-    """The best hits in one shard, for one tile of queries at a time; ``loss`` is minus the score."""
+    """The best hits in one shard, a tile of queries at a time; ``loss`` is minus the score."""
     width = min(queries.shape[1], shard.shape[1])
     for first in range(0, len(queries), _TILE_QUERIES):
         rows = slice(first, first + _TILE_QUERIES)

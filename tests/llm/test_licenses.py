@@ -66,7 +66,8 @@ def test_containment_comes_before_priority(spark):
     rules = [Rule(pattern, pattern, 1.0) for pattern in patterns]
     row = scan_licenses(documents(spark, ["a b c x y c d e"]), rules).first()
     assert len(row.detections) == len(rules)
-    assert [found.label for found in row.detections if not found.suppressed] == ["b c", "x y", "c d e"]
+    standing = [found.label for found in row.detections if not found.suppressed]
+    assert standing == ["b c", "x y", "c d e"]
 
 
 def test_a_long_text_repeated_rows_and_an_empty_table(spark):

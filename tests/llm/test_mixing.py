@@ -47,8 +47,8 @@ def test_rates_are_an_exponential_tilt_that_holds_the_language_shares(spark):
 
 
 def test_source_targets_win_where_the_strata_contradict_them(spark):
-    names = ["x"] * 50 + ["y"] * 50
-    docs = documents(spark, ["w"] * 100, ids=[None, 1, 1, *range(3, 100)], sources=names, langs=names)
+    names, ids = ["x"] * 50 + ["y"] * 50, [None, 1, 1, *range(3, 100)]
+    docs = documents(spark, ["w"] * 100, ids=ids, sources=names, langs=names)
     rows = mix_sources(docs, (4, 1), hold="lang", keep=KEEP).toPandas()
     assert dict(rows.groupby("source").rate.first()) == pytest.approx({"x": 1.6, "y": 0.4})
     assert len(rows) == 100 and rows[rows.doc_id == 1].copies.nunique() == 1

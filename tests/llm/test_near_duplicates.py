@@ -24,7 +24,8 @@ def hard_dir(tmp_path_factory):
     draw, passage = random.Random(0), prose(0, 64)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "two WORDS", "é", "É", "a b c d e", "a b c d"]
     texts += [numbered(5 * i, 5 * i + 50) for i in range(40)]
-    texts += [numbered(1000, 1079), numbered(1000, 1104), numbered(2000, 2078), numbered(2000, 2104)]
+    texts += [numbered(1000, 1079), numbered(1000, 1104)]
+    texts += [numbered(2000, 2078), numbered(2000, 2104)]
     texts += [f"{passage} {prose(i, draw.randint(7, 40))}" for i in range(1, 150)]
     for i in range(200):
         words = prose(f"original {i % 4}", 120).split()
@@ -51,7 +52,7 @@ def test_no_link_is_lost_when_all_documents_share_a_bucket(spark, configure, har
 def test_signatures_are_circular_shifts_and_estimate_the_similarity():
     minhash = CirculantMinHash()
     permutations = minhash.permutations()
-    texts = [numbered(start + shift, start + shift + 74) for start in range(0, 20_000, 100) for shift in (0, 10)]
+    texts = [numbered(start, start + 74) for start in range(20_000) if start % 100 in (0, 10)]
     sets = shingle_sets(pa.array(texts), 5)
     signatures = minhash.signatures(sets, permutations)
     assert (signatures[::2] == signatures[1::2]).mean() == pytest.approx(0.75, abs=0.01)

@@ -35,7 +35,7 @@ def test_many_ties_go_to_the_smallest_ids(spark, block_values):
 
 
 def test_odd_vectors(spark):
-    rows = [(0, [2.0**40, -0.5]), (0, [2.0**40, -0.5]), (1, [2.0**20, 3.0]), (2, [2.0**40]), (3, [])]
+    rows = [(0, [2.0**40, -0.5])] * 2 + [(1, [2.0**20, 3.0]), (2, [2.0**40]), (3, [])]
     rows += [(1, [2.0**21]), (None, [1.0]), (4, None), (5, [None]), (6, [np.nan]), (7, [-np.inf])]
     everything = vectors(spark, rows)
     found = sorted(top_k(everything.where("id = 0"), everything, 5).collect())
