@@ -59,7 +59,7 @@ def positions(count: Column) -> Column:
 
 def text_key() -> list[Column]:
     """The columns ``TEXT_KEY``, which tell texts apart even where ids are null or repeated."""
-    return [F.xxhash64("doc_id").alias("id_key"), F.hash("text").alias("text_key")]
+    return [F.zeroifnull("doc_id").cast("long").alias("id_key"), F.hash("text").alias("text_key")]
 
 
 def in_fold(n_folds: int, fold: int) -> Column:

@@ -18,79 +18,81 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from steadyk.functions.batches import bounds_from_counts
 from steadyk.llm.columns import TEXT_KEY, bind, carried, text_key, unpack
 from steadyk.llm.pieces import NO_PIECE, Piece, PieceModel
-from steadyk.llm.texts import Words, common_words, map_slices, ragged, slices, text_slices
+from steadyk.llm.texts import Words, common_words, map_slices, ragged, slices
 from steadyk.session import shuffle_width
-from steadyk.sources.workspace import write_scratch
 
 # A word's lattice is one row, so longer words are first cut between their tokens.
-MAX_WORD_BYTES = 64
+MAX_WORD_BYTES = 63
 
 _RARE = 0
-_LARGE_SLICES = partial(text_slices, limit=6 << 20)
-
-# ``best[i]`` is the last edge and the weight of the best path over the first ``i`` characters.
-# Edges come by their end, longest first, so the longest wins a tie.
-_VITERBI = f"""aggregate(
-    edges,
-    array(struct(0 AS start, int(NULL) AS id, {NO_PIECE} AS node, 0D AS total)),
-    (best, e) -> IF(
-        (e.stop = size(best) OR best[e.start].total + e.score > best[e.stop].total)
-            AND best[e.stop - e.tail].node >= e.low AND best[e.stop - e.tail].node <= e.high,
-        array_append(
-            IF(e.stop = size(best), best, slice(best, 1, e.stop)),
-            struct(e.start, e.id, e.node, best[e.start].total + e.score AS total)),
-        best))"""
-
-# The ends of the best path's edges, traced back from the end of the word.
-_STOPS = """aggregate(
-    sequence(size(best) - 1, 1),
-    array(size(best) - 1),
-    (stops, i) -> IF(i = best[stops[0]].start, array_prepend(stops, i), stops))"""
+
+# Spark copies a fold's state at every step, so a path is just one number. From the top, its bits
+# hold its weight in millionths, 63 minus the start of its last edge, and that edge's node plus 1.
+# The greater number is the better path, and of equal weights the longer last edge wins.
+_NODE_BITS = 24
+_WEIGHT_SHIFT = _NODE_BITS + 6
+_EDGE = f"""struct(
+    stop,
+    start,
+    id,
+    stop - tail AS seam,
+    low + 1L AS low,
+    high + 1L AS high,
+    (bigint(score * 1e6) << {_WEIGHT_SHIFT}) + ((63L - start) << {_NODE_BITS}) + node + 1 AS gain
+)"""
+_PATH = f"(best[e.start] & {-1 << _WEIGHT_SHIFT}L) + e.gain"
+_NODE_AT_SEAM = f"best[e.seam] & {(1 << _NODE_BITS) - 1}L"
+_LAST_START = f"63 - ((best[%s] >> {_NODE_BITS}) & 63)"
+
+# ``best[i]`` is the best path over the first ``i`` characters. Edges come by their end.
+_VITERBI = f"""aggregate(edges, array(0L), (best, e) -> IF(
+    (e.stop = size(best) OR {_PATH} > best[e.stop])
+        AND {_NODE_AT_SEAM} >= e.low AND {_NODE_AT_SEAM} <= e.high,
+    array_append(IF(e.stop = size(best), best, slice(best, 1, e.stop)), {_PATH}),
+    best))"""
+
+# One bit for the end of each edge of the best path, traced back from the end of the word.
+_STOPS = f"""aggregate(sequence(size(best) - 1, 1), 1L << (size(best) - 1), (stops, i) ->
+    IF(getbit(stops, i) = 1, stops | (1L << int({_LAST_START % 'i'})), stops))"""
+_ON_PATH = f"filter(edges, e -> getbit(stops, e.stop) = 1 AND e.start = {_LAST_START % 'e.stop'})"
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """The ``ids`` of each distinct ``word``; words are not empty and of bounded length."""
-    spark = words.sparkSession
+    """The ``ids`` of each ``word``; words are distinct and have 1 to 63 characters.
+
+    If they come partitioned by word, no substring or edge is ever shuffled.
+    """
     columns = dict(zip(Piece._fields, zip(*model.pieces.values())))
-    table = spark.createDataFrame(
+    table = words.sparkSession.createDataFrame(
         pa.table({"piece": list(model.pieces), **columns}),
         "piece string, id int, node int, size int, tail int, low int, high int, score double",
     )
-    substrings = (
-        words.select("word")
-        .repartition(shuffle_width(spark), "word")
-        .distinct()
-        .selectExpr("word", "explode(sequence(1, length(word))) AS stop")
-        .withColumn(
-            "start",
-            F.expr(f"explode(sequence(greatest(stop - {max(columns['size'])}, 0), stop - 1))"),
-        )
-        .withColumn("piece", F.expr("substring(word, start + 1, stop - start)"))
-    )
+    starts = f"sequence(greatest(stop - {max(columns['size'])}, 0), stop - 1)"
     # A character that is no piece gets an edge without an id, and is spelled in bytes below.
     fallback = {"node": NO_PIECE, "tail": 1, "low": NO_PIECE, "high": len(model.pieces), "score": 0}
-    edge = F.struct("stop", "start", "id", "node", "tail", "low", "high", "score")
-    lattices = (
-        substrings.join(F.broadcast(table), "piece", "left")
+    edges = (
+        words.selectExpr("word", "explode(sequence(1, length(word))) AS stop")
+        .selectExpr("*", f"explode({starts}) AS start")
+        .selectExpr("*", "substring(word, start + 1, stop - start) AS piece")
+        .join(F.broadcast(table), "piece", "left")
         .where("id IS NOT NULL OR stop - start = 1")
         .fillna(fallback)
-        .groupBy("word")
-        .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
     )
+    listed = F.sort_array(F.collect_list("edge")).alias("edges")
+    lattices = bind(edges, edge=F.expr(_EDGE)).groupBy("word").agg(listed)
 
-    def ids_ending_at(stop: Column) -> Column:
-        piece = F.col("best")[stop].id
-        spelled = _byte_ids(F.substring("word", stop, 1), model)
-        return F.when(piece.isNotNull(), F.array(piece)).otherwise(spelled)
+    def ids_of(edge: Column) -> Column:
+        spelled = _byte_ids(F.substring("word", edge.stop, 1), model)
+        return F.when(edge.id.isNotNull(), F.array(edge.id)).otherwise(spelled)
 
-    ids = F.flatten(F.transform(F.expr(_STOPS), ids_ending_at))
-    return bind(lattices, best=F.expr(_VITERBI)).select("word", ids.alias("ids"))
+    traced = bind(bind(lattices, best=F.expr(_VITERBI)), stops=F.expr(_STOPS))
+    return traced.select("word", F.flatten(F.transform(F.expr(_ON_PATH), ids_of)).alias("ids"))
 
 
 def encode(
@@ -105,7 +107,7 @@ def encode(
     get no ids. Repeated rows and rows with null or repeated ids are each encoded by their own text.
     """
     split = partial(model.split, max_bytes=MAX_WORD_BYTES)
-    common = common_words(docs, split, "true", max_common_words)
+    common = _by_word(common_words(docs, split, "true", max_common_words))
     listed = segment_words(common, model).join(common, "word").toArrow()
     listed = listed.sort_by([("recurrences", "descending")]).combine_chunks()
     spellings, known_ids = map(docs.sparkSession.sparkContext.broadcast, listed.select([0, 1]))
@@ -142,9 +144,9 @@ def encode(
         return [ragged(ids.values, ids.offsets.to_numpy()[bounds_from_counts(n_words)])]
 
     keyed = docs.select(carried(keep), "text", *text_key())
-    rare = map_slices(keyed, list_rare, "words array<string>", TEXT_KEY).where("size(words) > 0")
+    rare = map_slices(keyed, list_rare, "words array<string>", TEXT_KEY)
     packed = map_slices(keyed, pack, "n_words long, packed binary", ["kept", *TEXT_KEY])
-    whole = packed.join(_rare_ids(write_scratch(rare, "rare-words"), model), TEXT_KEY, "left")
+    whole = packed.join(_rare_ids(rare, model), TEXT_KEY, "left")
     reads = ["n_words", "packed", "rare_ids"]
     return unpack(map_slices(whole, assemble, "ids array<int>", ["kept"], reads, by_words), "ids")
 
@@ -167,12 +169,21 @@ def decode(ids: Column, model: PieceModel) -> Column:
     return F.transform(F.array(F.make_valid_utf8(text)), without_leading_space)[0]
 
 
+def _by_word(rows: DataFrame) -> DataFrame:
+    """A word costs far more than its bytes, so its partitions must not be merged by size."""
+    return rows.repartition(shuffle_width(rows.sparkSession), "word")
+
+
 def _rare_ids(rare: DataFrame, model: PieceModel) -> DataFrame:
     """Per text, the ids of each of its rare ``words`` in their order."""
     uses = rare.select(*TEXT_KEY, F.posexplode("words").alias("slot", "word"))
+    # Both sides of the join read the same columns under the same filter, and so share one shuffle.
+    uses = _by_word(uses.where(" AND ".join(f"{name} IS NOT NULL" for name in uses.columns)))
+    turn = F.row_number().over(Window.partitionBy("word").orderBy(*TEXT_KEY, "slot"))
+    distinct = uses.withColumn("turn", turn).where("turn = 1")
+    encoded = uses.join(segment_words(distinct, model), "word")
     in_order = F.sort_array(F.collect_set(F.struct("slot", "ids")))
-    encoded = uses.join(segment_words(uses, model), "word")
-    return encoded.groupBy(*TEXT_KEY).agg(in_order.ids.alias("rare_ids"))
+    return encoded.repartition(*TEXT_KEY).groupBy(*TEXT_KEY).agg(in_order.ids.alias("rare_ids"))
 
 
 def _byte_ids(character: Column, model: PieceModel) -> Column:

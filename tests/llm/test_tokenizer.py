@@ -12,7 +12,7 @@ from steadyk.llm import queries
 from steadyk.llm.piece_lattice import decode, encode
 from steadyk.llm.pieces import PieceModel, tokenizer_path
 from steadyk.llm.token_counts import count_tokens, prefix_counts, tokens_in_prefix, truncate
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan_of, prose
 
 TEXTS = [
     *ODD_TEXTS,
@@ -36,21 +36,23 @@ def model():
 def test_the_lattice_reproduces_the_merges_on_pieces_run_together(model, library):
     draw, pieces = random.Random(0), list(model.pieces)
     texts = ["".join(draw.choices(pieces, k=5)) for _ in range(5000)]
-    texts += ["".join(c * draw.randint(1, 35) for c in draw.sample(" a=.\n", 3)) for _ in range(500)]
+    for _ in range(500):
+        texts.append("".join(char * draw.randint(1, 35) for char in draw.sample(" a=.\n", 3)))
     assert [model.encode_word(f" {text}") for text in texts] == library.encode(texts)
 
 
 def test_every_prefix_has_the_count_of_encoding_it_anew(spark, model, library):
     tables = prefix_counts(documents(spark, TEXTS), model, keep=["doc_id", "text"])
     counts = F.col("prefix_tokens")
-    answers = {"cut": truncate(F.col("text"), counts, 4), "head": tokens_in_prefix(counts, F.lit(9))}
+    answers = truncate(F.col("text"), counts, 4), tokens_in_prefix(counts, F.lit(9))
     summaries = by_id(count_tokens(documents(spark, TEXTS), model, budget=4))
-    for row, summary, text in zip(by_id(tables.withColumns(answers)), summaries, TEXTS):
+    for row, summary, text in zip(by_id(tables.select("*", *answers)), summaries, TEXTS):
         whole = text or ""
         expected = [len(library.encode(whole[:n])) for n in range(len(whole) + 1)]
         fit = max(n for n, count in enumerate(expected) if count <= 4)
         assert row[2:] == (expected, text and text[:fit], expected[:10][-1])
-        assert summary[1:] == (len(whole.encode()), expected[-1], expected[-1] > 4, fit, expected[fit])
+        assert summary[1:4] == (len(whole.encode()), expected[-1], expected[-1] > 4)
+        assert (summary.fit_chars, summary.fit_tokens) == (fit, expected[fit])
 
 
 def test_long_texts_and_repeated_rows_are_counted_whole(spark, model, library):
@@ -109,7 +111,9 @@ def test_a_unigram_model_takes_its_likeliest_path(spark, tmp_path):
 def test_stored_documents(spark, data_dir, library):
     texts = pd.read_parquet(f"{data_dir}/documents.parquet").sort_values("doc_id").text
     expected = library.encode(list(texts))
-    encoded = by_id(queries.piece_encoding(spark, data_dir))
+    result = queries.piece_encoding(spark, data_dir)
+    encoded = by_id(result)
+    assert "ReusedExchange" in plan_of(result)
     assert [row.ids for row in encoded] == expected and all(row.round_trip for row in encoded)
     counted = by_id(queries.token_counts(spark, data_dir))
     assert [row[2:4] for row in counted] == [(len(ids), len(ids) > 4096) for ids in expected]
