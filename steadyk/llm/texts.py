@@ -58,6 +58,9 @@ def map_slices(
             for part in cut(batch):
                 result = pa.record_batch(kernel(part), names=target.names).cast(target)
                 yield pa.record_batch([*part.select(keep).columns, *result.columns], schema.names)
+            # Workers outlive their tasks, and the allocators would keep every task's peak.
+            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                pool.release_unused()
 
     return rows.mapInArrow(run, schema)
 
