@@ -51,6 +51,7 @@ class HashedFeatures:
     max_skip: int = 2
     stem_lengths: tuple[int, ...] = (4, 6)
     length_power: float = 0.25
+    max_count: int = 2
 
     @property
     def size(self) -> int:
@@ -62,7 +63,8 @@ class HashedFeatures:
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The row, coordinate and value of each feature present, by row; only ``used`` ones if set.
 
-        A feature counts once per text, and less in a long text, which has more by chance.
+        A feature counts up to ``max_count`` times, and less in a long text, where chance is
+        likelier to have put it.
         """
         data, bounds = to_bytes(texts)
         words = Words.split(from_bytes(np.frombuffer(_BLANK_PUNCTUATION, np.uint8)[data], bounds))
@@ -72,9 +74,11 @@ class HashedFeatures:
             wanted = slice(None) if used is None else used[slots]
             cells.append(rows[wanted] * self.size + slots[wanted])
         cells = np.sort(np.concatenate(cells))
-        rows, slots = np.divmod(cells[bounds_from_keys(len(cells), [cells])[:-1]], self.size)
+        distinct = bounds_from_keys(len(cells), [cells])
+        rows, slots = np.divmod(cells[distinct[:-1]], self.size)
+        counts = np.minimum(np.diff(distinct), self.max_count)
         scale = (1 + np.diff(words.bounds) / 100) ** -self.length_power
-        return rows, slots, np.where(slots == _BIAS, 1.0, scale[rows])
+        return rows, slots, np.where(slots == _BIAS, 1.0, counts * scale[rows])
 
     def examples(self, rows: pa.RecordBatch) -> Iterator[Example]:
         """Rows of ``text`` and ``toxic`` in the form that is learned from."""
@@ -101,9 +105,9 @@ class HashedFeatures:
 class Ftrl:
     """The settings of FTRL-proximal, under the names of its paper."""
 
-    alpha: float = 4.0
+    alpha: float = 3.0
     beta: float = 1.0
-    l1: float = 3.0
+    l1: float = 4.0
     l2: float = 0.1
     epochs: int = 5
 
