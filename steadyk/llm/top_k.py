@@ -88,7 +88,7 @@ def top_k(
         best = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k).alias("hits")
         lists = lists.groupBy("query_id", F.expr(f"shard DIV {fan_in} AS shard")).agg(best)
         n_shards = math.ceil(n_shards / fan_in)
-    return lists.selectExpr("query_id", "posexplode(hits) AS (place, hit)").selectExpr(
+    return lists.selectExpr("query_id", "posexplode(sort_array(hits)) AS (place, hit)").selectExpr(
         "query_id", "place + 1 AS rank", "hit.vec_id", "-hit.loss AS score"
     )
 

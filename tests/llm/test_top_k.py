@@ -34,6 +34,12 @@ def test_many_ties_go_to_the_smallest_ids(spark, block_values):
     assert sorted(found.collect()) == expected
 
 
+def test_a_single_shard_needs_no_merge_and_is_still_ranked(spark):
+    everything = vectors(spark, [(i, [float(i)]) for i in range(1, 1000)])
+    found = top_k(everything, everything.where("id <= 3"), 2, block_values=6)
+    assert sorted(found.where("query_id = 7").collect()) == [(7, 1, 3, 21), (7, 2, 2, 14)]
+
+
 def test_odd_vectors(spark):
     rows = [(0, [2.0**40, -0.5])] * 2 + [(1, [2.0**20, 3.0]), (2, [2.0**40]), (3, [])]
     rows += [(1, [2.0**21]), (None, [1.0]), (4, None), (5, [None]), (6, [np.nan]), (7, [-np.inf])]
