@@ -163,12 +163,12 @@ class LanguageModel:
 def fit_languages(
     docs: DataFrame,
     order: int = 5,
-    max_grams: int = 2_000_000,
+    max_grams: int = 4_000_000,
     false_rejections: float = 0.001,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of all rows; those with a null or no letter add nothing.
 
-    The models keep at most ``max_grams`` n-grams in all, those most frequent in their language.
+    All models together keep at most ``max_grams`` n-grams, those most frequent in their language.
     Rejection is set to hit at most the share ``false_rejections`` of texts in learned languages.
     """
     if order < 2:
@@ -177,7 +177,7 @@ def fit_languages(
     # Going by the text keeps copies on one side, where they cannot vouch for each other.
     rows = rows.withColumn("calibrates", F.pmod(F.xxhash64("text"), F.lit(10)) == 0)
     counts = write_scratch(_count_grams(rows, order), "grams")
-    masses = heaviest(_kneser_ney(counts, order), "share", 2 * max_grams)
+    masses = heaviest(_kneser_ney(counts, order), "share", max_grams)
     trial, final = (
         CharModels.of(masses.where(which).select("lang", "gram", "mass").toArrow(), order)
         for which in ("NOT is_final", "is_final")

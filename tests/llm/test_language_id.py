@@ -74,7 +74,7 @@ def test_texts_without_letters_are_undetermined(spark, model):
 @pytest.mark.parametrize(("lang", "expected"), [(None, ("und", True)), ("aa", ("aa", False))])
 def test_learning_from_one_text_or_none(spark, lang, expected):
     docs = documents(spark, TEXTS[:1], langs=[lang])
-    row = identify_languages(docs, fit_languages(docs, max_grams=200)).first()
+    row = identify_languages(docs, fit_languages(docs, max_grams=400)).first()
     assert (row.lang_pred, row.rejected) == expected
 
 
