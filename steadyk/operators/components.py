@@ -59,7 +59,7 @@ def consensus_components(
     return finished.unionByName(lookup(members, components, [*keys, "root"]).drop("root"))
 
 
-def number_nodes(
+def _number_nodes(
     links: pa.RecordBatch, keys: Sequence[str]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Number the ends ``a`` and ``b`` of links sorted by ``keys``, by group and then by id.
@@ -77,7 +77,7 @@ def number_nodes(
     return ids[occurrences], occurrences, *np.split(numbers, 2)
 
 
-def follow_ends(links: DataFrame, nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _follow_ends(links: DataFrame, nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace the ends ``a`` and ``b`` by their nodes' ``target``, the lower one first.
 
     Links whose ends have the same target are dropped.
@@ -99,7 +99,7 @@ def _roots(links: DataFrame, keys: Sequence[str], depth: int = 0) -> DataFrame:
     """
 
     def connect(batch: pa.RecordBatch) -> Iterator[list]:
-        ids, occurrences, a, b = number_nodes(batch, keys)
+        ids, occurrences, a, b = _number_nodes(batch, keys)
         groups = batch.select(keys).take(occurrences % len(batch))
         yield [*groups.columns, ids, ids[_unite(np.arange(len(ids)), a, b)]]
 
@@ -117,7 +117,7 @@ def _roots(links: DataFrame, keys: Sequence[str], depth: int = 0) -> DataFrame:
         .groupBy(*keys, "node")
         .agg(F.expr(f"min_by(target, xxhash64({depth}, target)) AS target"))
     )
-    above = _roots(checkpoint(follow_ends(large, targets, keys).distinct()), keys, depth + 1)
+    above = _roots(checkpoint(_follow_ends(large, targets, keys).distinct()), keys, depth + 1)
     followed = lookup(targets, above.withColumnRenamed("node", "target"), [*keys, "target"], "left")
     return roots.unionByName(followed.selectExpr(*keys, "node", "coalesce(root, target) AS root"))
 

@@ -164,8 +164,7 @@ def pair_histogram(labels: DataFrame, keys: Sequence[str], min_cosampled: int =
     The rows are partial counts, to be summed. Every group also gets a row of zeros, so that
     one without pairs is not lost.
     """
-    count_type = dict(labels.dtypes).get("weight", "bigint")
-    fields = f"cosampled bigint, together bigint, n_pairs {count_type}"
+    fields = "cosampled bigint, together bigint, n_pairs bigint"
     return Reducer(_count_cells, fields, min_cosampled).on_all(labels, keys, merge_twins=True)
 
 
