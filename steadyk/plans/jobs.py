@@ -27,7 +27,7 @@ from steadyk.operators.sampling import DEFAULT_SEED
 from steadyk.plans.sweep import Clustering, SweepArguments, check_criterion, consensus_cluster
 from steadyk.sources.files import Location
 from steadyk.sources.tables import write_table
-from steadyk.sources.vector_text import LoadedText, load_points, write_centres
+from steadyk.sources.vector_text import BadLineError, LoadedText, load_points, write_centres
 
 log = logging.getLogger(__name__)
 
