@@ -12,7 +12,7 @@ from steadyk.llm.columns import beside_text, with_columns_of
 from steadyk.llm.language_id import fit_languages, identify_languages
 from steadyk.llm.mixing import mix_sources, repeat_rows
 from steadyk.llm.near_duplicates import drop_near_duplicates
-from steadyk.llm.piece_lattice import encode
+from steadyk.llm.piece_lattice import encode_and_verify
 from steadyk.llm.pieces import PieceModel, tokenizer_path
 from steadyk.llm.queries import MIX, TOKENIZER, read_documents
 from steadyk.llm.secrets import MASK, fit_secrets, redact_secrets
@@ -44,10 +44,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of ``doc_id``, ``lang``, ``source``, ``ids`` and ``n_tokens`` for each row."""
+    """Each row's token ``ids``, their number, and whether decoding them gives its text back."""
     model = PieceModel(tokenizer_path(TOKENIZER))
-    encoded = encode(docs, model, keep=["doc_id", "lang", "source"])
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    return encode_and_verify(docs, model, keep=["doc_id", "lang", "source"])
 
 
 STAGES = [

@@ -169,6 +169,20 @@ def decode(ids: Column, model: PieceModel) -> Column:
     return F.transform(F.array(F.make_valid_utf8(text)), without_leading_space)[0]
 
 
+def encode_and_verify(
+    docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """``encode``, with ``n_tokens`` and whether decoding gives the text back as ``round_trip``."""
+    digest = F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest")
+    rows = docs.select(carried(keep), "doc_id", "text", digest)
+    return unpack(
+        encode(rows, model, keep=["kept", "digest"]),
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        (F.xxhash64(decode(F.col("ids"), model)) == F.col("digest")).alias("round_trip"),
+    )
+
+
 def _by_word(rows: DataFrame) -> DataFrame:
     """A word costs far more than its bytes, so its partitions must not be merged by size."""
     return rows.repartition(shuffle_width(rows.sparkSession), "word")

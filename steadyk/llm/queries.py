@@ -13,7 +13,7 @@ from steadyk.llm.columns import in_fold
 from steadyk.llm.language_id import fit_languages, identify_languages
 from steadyk.llm.mixing import mix_sources
 from steadyk.llm.near_duplicates import near_duplicates
-from steadyk.llm.piece_lattice import decode, encode
+from steadyk.llm.piece_lattice import encode_and_verify
 from steadyk.llm.pieces import PieceModel, tokenizer_path
 from steadyk.llm.secrets import fit_secrets, scan_secrets
 from steadyk.llm.token_counts import count_tokens
@@ -58,14 +58,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token ``ids``, and whether decoding them gives its text back."""
     model = PieceModel(tokenizer_path(TOKENIZER))
-    digest = F.xxhash64(F.coalesce("text", F.lit("")))
-    docs = read_documents(spark, data_dir).withColumn("digest", digest)
-    return encode(docs, model, keep=["doc_id", "digest"]).select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (F.xxhash64(decode(F.col("ids"), model)) == F.col("digest")).alias("round_trip"),
-    )
+    return encode_and_verify(read_documents(spark, data_dir), model)
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,8 +43,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     library = SentencePieceProcessor(model_file=tokenizer_path(TOKENIZER))
     expected = Counter((row.doc_id, *library.encode(row.text)) for row in mixed)
     assert Counter((row.doc_id, *row.ids) for row in encoded) == expected
+    assert all(row.round_trip for row in encoded)
 
 
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_documents(tmp_path, []))
-    assert result.columns == ["doc_id", "lang", "source", "ids", "n_tokens"] and result.isEmpty()
+    assert result.columns == ["doc_id", "lang", "source", "ids", "n_tokens", "round_trip"]
+    assert result.isEmpty()
