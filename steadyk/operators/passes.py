@@ -59,6 +59,9 @@ def cluster_totals(points: DataFrame, centres: Centres) -> DataFrame:
 
 def measure_set(points: DataFrame, vectors: np.ndarray) -> Totals:
     """One pass for a set of any size that is held in memory: ``size``, ``sums`` and ``sse``."""
+    if vectors.size <= limits.BROADCAST_VALUES.of(points):
+        blocks = PointBlocks(points.select("features"), vectors.shape[1])
+        return blocks.measure(Runs.single(vectors))
     centres = Centres.from_vectors(points.sparkSession, vectors)
     rows, totals = to_batch(cluster_totals(points, centres).toArrow()), Totals(*vectors.shape)
     slots = rows["cluster_no"].to_numpy()
@@ -77,30 +80,11 @@ def read_block(batch: pa.RecordBatch, dim: int) -> Block:
     return block
 
 
-class PackedPoints:
-    """Points cached as dense binary blocks for the length of a ``with`` statement.
-
-    A block reaches NumPy without being converted row by row, which is most of the cost of a
-    pass over plain rows. The cache keeps its lineage, so lost blocks are simply rebuilt.
-    ``points`` has the columns that ``read_block`` describes.
-    """
+class PointBlocks:
+    """Passes over points with the columns that ``read_block`` describes, a batch at a time."""
 
     def __init__(self, points: DataFrame, dim: int):
-        def pack(batch: pa.RecordBatch) -> Iterator[list]:
-            block = read_block(batch, dim)
-            parts = (block.points, block.groups, block.bounds, block.weights)
-            yield [pa.array([None if p is None else p.tobytes()], pa.binary()) for p in parts]
-
-        schema = "points binary, groups binary, bounds binary, weights binary"
-        self._dim = dim
-        self._blocks = map_batches(points, pack, schema)
-
-    def __enter__(self) -> "PackedPoints":
-        self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self._blocks.unpersist()
+        self._blocks, self._dim = points, dim
 
     @cached_property
     def _n_tasks(self) -> int:
@@ -108,8 +92,8 @@ class PackedPoints:
 
     def map(self, kernel: Callable[[Iterator[Block]], Iterable[list]], schema: str) -> DataFrame:
         """Run ``kernel`` on the blocks of each partition; it yields lists of columns."""
-        dim = self._dim
-        return map_partitions(self._blocks, lambda batches: kernel(_unpack(batches, dim)), schema)
+        dim, unpack = self._dim, self._unpack
+        return map_partitions(self._blocks, lambda batches: kernel(unpack(batches, dim)), schema)
 
     def measure(self, runs: Runs, active: np.ndarray | None = None) -> Totals:
         """Total the points of every active run in one Spark job."""
@@ -135,15 +119,43 @@ class PackedPoints:
             partial = partial.groupBy("slot").agg(*(c.alias(n) for n, c in combined.items()))
         return to_batch(partial.toArrow())
 
+    @staticmethod
+    def _unpack(batches: Iterator[pa.RecordBatch], dim: int) -> Iterator[Block]:
+        return (read_block(batch, dim) for batch in batches)
+
+
+class PackedPoints(PointBlocks):
+    """Points cached as dense binary blocks for the length of a ``with`` statement.
+
+    A block reaches NumPy without being converted row by row, which is most of the cost of a
+    pass over plain rows. The cache keeps its lineage, so lost blocks are simply rebuilt.
+    """
+
+    def __init__(self, points: DataFrame, dim: int):
+        def pack(batch: pa.RecordBatch) -> Iterator[list]:
+            block = read_block(batch, dim)
+            parts = (block.points, block.groups, block.bounds, block.weights)
+            yield [pa.array([None if p is None else p.tobytes()], pa.binary()) for p in parts]
+
+        schema = "points binary, groups binary, bounds binary, weights binary"
+        super().__init__(map_batches(points, pack, schema), dim)
+
+    def __enter__(self) -> "PackedPoints":
+        self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._blocks.unpersist()
 
-def _unpack(batches: Iterator[pa.RecordBatch], dim: int) -> Iterator[Block]:
-    for batch in batches:
-        for points, groups, bounds, weights in zip(*batch.columns):
-            # A binary value can start at any byte, and fast matrix products need aligned input.
-            matrix = np.require(np.frombuffer(points.as_buffer()), requirements="A")
-            yield Block(
-                matrix.reshape(-1, dim),
-                np.frombuffer(groups.as_buffer(), np.int64),
-                np.frombuffer(bounds.as_buffer(), np.int64),
-                np.frombuffer(weights.as_buffer()) if weights.is_valid else None,
-            )
+    @staticmethod
+    def _unpack(batches: Iterator[pa.RecordBatch], dim: int) -> Iterator[Block]:
+        for batch in batches:
+            for points, groups, bounds, weights in zip(*batch.columns):
+                # A binary value can start at any byte, and fast matrix products need aligned input.
+                matrix = np.require(np.frombuffer(points.as_buffer()), requirements="A")
+                yield Block(
+                    matrix.reshape(-1, dim),
+                    np.frombuffer(groups.as_buffer(), np.int64),
+                    np.frombuffer(bounds.as_buffer(), np.int64),
+                    np.frombuffer(weights.as_buffer()) if weights.is_valid else None,
+                )
