@@ -8,13 +8,16 @@ No bucket is capped and none is expanded into its pairs.
 3. A bucket that still spans several components, typically because its members share a passage, may
    hide further links. Its members are indexed by their rarest shingles, of which two similar sets
    must share one (Xiao et al., 2008). Documents that have only the passage in common fall out of
-   that index. The rest are verified against a pivot once more, and then against every partner from
-   another component that the sizes of the sets still allow.
+   that index. The rest are verified against a pivot once more.
+4. Of documents that share the same shingles with other components, the smallest is the most similar
+   to any partner and leads them. What is left of the index is verified against those leaders that
+   neither the sizes nor the bitmaps of the sets (Sandes et al., 2020) rule out.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,8 @@ from steadyk.llm.texts import SLICE_BYTES, byte_lengths, hash_strings, map_slice
 from steadyk.operators.partitioning import attach, lookup, restrict
 from steadyk.sources.workspace import write_scratch
 
+_BITMAP_WORDS = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -60,7 +65,8 @@ def near_duplicates(
         "originals",
     )
     members = write_scratch(_shared_buckets(originals), "buckets")
-    texts = write_scratch(restrict(docs.select("doc_id", "text"), members, ["doc_id"]), "candidates")
+    texts = restrict(docs.select("doc_id", "text"), members, ["doc_id"])
+    texts = write_scratch(texts, "candidates")
 
     to_pivots = members.where("doc_id != pivot").selectExpr("doc_id AS a", "pivot AS b")
     stars = connect(_confirm(to_pivots, texts, similarity))
@@ -68,7 +74,7 @@ def near_duplicates(
     unsettled = _spanning(_in_components(members.where("size > 2"), stars))
     texts = _in_components(restrict(texts, unsettled, ["doc_id"]), stars)
     index = write_scratch(_index_rare_shingles(texts, similarity), "rare-shingles")
-    for propose in (_pairs_with_smallest, _all_feasible_pairs):
+    for propose in (_pairs_with_smallest, partial(_pairs_with_leaders, similarity=similarity)):
         index = write_scratch(_prune(_in_components(index, stars)), "rare-shingles")
         if index.isEmpty():
             break
@@ -161,8 +167,8 @@ def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     rows = pairs.distinct()
     for end in "ab":
         rows = lookup(rows, texts.selectExpr(f"doc_id AS {end}", f"text AS text_{end}"), [end])
-    verdicts = map_slices(rows, compare, "linked boolean", ["a", "b"], ["text_a", "text_b"], by_size)
-    return write_scratch(verdicts.where("linked").drop("linked"), "links")
+    judged = map_slices(rows, compare, "linked boolean", ["a", "b"], ["text_a", "text_b"], by_size)
+    return write_scratch(judged.where("linked").drop("linked"), "links")
 
 
 def _index_rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -170,7 +176,8 @@ def _index_rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     Only shingles that occur in several components matter. If a document has ``rest`` of them from
     this one on, in the order of rising frequency, the two sets share no more than that. So the
-    partner has at most ``max_partner`` shingles.
+    partner has at most ``max_partner`` shingles. The document's ``core`` sums all of them up: their
+    number, their hash, and a bitmap in which each flips one bit.
     """
 
     def invert(batch: pa.RecordBatch) -> list:
@@ -198,20 +205,29 @@ def _index_rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     lists = write_scratch(lists, "shingle-lists")
     shared = (
         lists.groupBy("shingle")
-        .agg(F.expr("sum(size(holders)) AS frequency"), F.expr("min(lowest) < max(highest) AS spans"))
+        .agg(
+            F.expr("sum(size(holders)) AS frequency"), F.expr("min(lowest) < max(highest) AS spans")
+        )
         .where("spans")
     )
     commonest_first = Window.partitionBy("slice", "doc_id").orderBy(F.desc("frequency"), "shingle")
+    whole = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    word_no, bit = f"pmod(shingle >> 6, {_BITMAP_WORDS})", "1L << int(shingle & 63)"
+    flips = (F.expr(f"bit_xor(IF({word_no} = {i}, {bit}, 0))") for i in range(_BITMAP_WORDS))
+    core = F.struct(
+        F.count("*").over(whole).alias("size"),
+        F.bit_xor("shingle").over(whole).alias("hash"),
+        F.array(*(word.over(whole) for word in flips)).alias("bitmap"),
+    )
     least, of = similarity.threshold.as_integer_ratio()
+    max_partner = f"rest * {least + of}L DIV {least} - size AS max_partner"
     return (
         lookup(lists, shared, ["shingle"])
         .repartition("slice")
         .select("slice", "shingle", "frequency", F.inline("holders"))
-        .withColumn("rest", F.row_number().over(commonest_first))
-        .where(f"rest * {of} >= size * {least}")
-        .selectExpr(
-            "shingle", "doc_id", "size", f"rest * {least + of} DIV {least} - size AS max_partner"
-        )
+        .withColumns({"rest": F.row_number().over(commonest_first), "core": core})
+        .where(f"rest * {of}L >= size * {least}")
+        .selectExpr("shingle", "doc_id", "size", "core", max_partner)
     )
 
 
@@ -220,7 +236,7 @@ def _prune(index: DataFrame) -> DataFrame:
 
     Each also learns its shingle's ``smallest`` document and its ``main``, or largest, component.
     """
-    index = index.select("shingle", "doc_id", "size", "max_partner", "component")
+    index = index.select("shingle", "doc_id", "size", "core", "max_partner", "component")
     parts = index.groupBy("shingle", "component").agg(
         F.count("*").alias("n"), F.min(F.struct("size", "doc_id", "component")).alias("smallest")
     )
@@ -239,13 +255,30 @@ def _pairs_with_smallest(index: DataFrame) -> DataFrame:
     return apart.selectExpr("doc_id AS a", "smallest.doc_id AS b")
 
 
-def _all_feasible_pairs(index: DataFrame) -> DataFrame:
-    """Every pair from two components that no bound rules out. One of them is outside the main."""
-    entry = F.struct("doc_id", "size", "max_partner", "component")
-    others = index.where("component != main").select("shingle", entry.alias("other"))
+def _pairs_with_leaders(index: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each document with the leaders from other components that no bound rules out.
+
+    If two documents are linked, each is linked with the other's leader, and so are the leaders.
+    The main component, however large, meets only the leaders outside it.
+    """
+    entry = F.struct("size", "doc_id", "core", "max_partner", "component")
+    leaders = (
+        index.groupBy("shingle", "main", "core.hash")
+        .agg(F.min(entry).alias("leader"))
+        .withColumn("in_main", F.explode(F.lit([False, True])))
+        .where("NOT in_main OR leader.component != main")
+        .select("shingle", "in_main", "leader")
+    )
+    differing = " + ".join(
+        f"bit_count(core.bitmap[{i}] ^ leader.core.bitmap[{i}])" for i in range(_BITMAP_WORDS)
+    )
+    most_shared = f"(core.size + leader.core.size - ({differing})) DIV 2"
+    least, of = similarity.threshold.as_integer_ratio()
+    members = index.selectExpr("*", "component = main AS in_main")
     return (
-        lookup(index, others, ["shingle"])
-        .where("component = main OR component < other.component")
-        .where("size <= other.max_partner AND other.size <= max_partner")
-        .selectExpr("least(doc_id, other.doc_id) AS a", "greatest(doc_id, other.doc_id) AS b")
+        lookup(members, leaders, ["shingle", "in_main"])
+        .where("component != leader.component")
+        .where("size <= leader.max_partner AND leader.size <= max_partner")
+        .where(f"{most_shared} * {least + of} >= {least} * (size + leader.size)")
+        .selectExpr("doc_id AS a", "leader.doc_id AS b")
     )
