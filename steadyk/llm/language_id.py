@@ -24,7 +24,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from steadyk.llm.columns import carried, heaviest, unpack
-from steadyk.llm.texts import Words, code_points, hash_strings, map_slices, text_slices, to_objects
+from steadyk.llm.texts import (
+    Words,
+    code_points,
+    hash_strings,
+    map_slices,
+    release_memory,
+    text_slices,
+    to_objects,
+)
 from steadyk.operators.partitioning import lookup, union_all
 from steadyk.sources.workspace import write_scratch
 
@@ -37,7 +45,7 @@ _HALF_TRUST_CHARS = 20
 # A text is never rejected while its odds of a true match are better than these.
 _REJECTION_ODDS = 1 / 9
 _BLANK = ord(" ")
-_LARGE_SLICES = partial(text_slices, limit=4 << 20)
+_LARGE_SLICES = partial(text_slices, limit=3 << 20)
 
 
 @dataclass(frozen=True)
@@ -104,6 +112,7 @@ class CharModels:
             grams, mass = own["gram"].combine_chunks(), own["mass"].to_numpy()
             contexts = pc.utf8_slice_codeunits(grams, 0, -1)
             languages[name] = HashArray.of_sums(grams, mass), HashArray.of_sums(contexts, mass)
+            release_memory()
         return cls(order, languages)
 
     def probabilities(self, grams: pa.Array) -> Iterator[np.ndarray]:
@@ -127,6 +136,7 @@ class CharModels:
 
     def rank(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Each text's ``best`` and ``second`` language, their cross-entropies, and ``n_chars``."""
+        release_memory()
         names = pa.array([*self.languages, None, None], pa.string())
 
         def compare(batch: pa.RecordBatch) -> list:

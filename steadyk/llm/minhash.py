@@ -54,7 +54,7 @@ class CirculantMinHash:
     def permutations(self) -> np.ndarray:
         """The two permutations, each continued circularly for the length of a signature."""
         random = np.random.default_rng(self.seed)
-        tables = np.array([random.permutation(1 << self.bits) for _ in range(2)], np.uint32)
+        tables = [random.permutation(np.arange(1 << self.bits, dtype=np.uint32)) for _ in range(2)]
         return np.pad(tables, [(0, 0), (0, self.bands * self.rows)], "wrap")
 
     def signatures(self, sets: list[np.ndarray], permutations: np.ndarray) -> np.ndarray:

@@ -18,13 +18,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from steadyk.functions.batches import bounds_from_counts
 from steadyk.llm.columns import TEXT_KEY, bind, carried, text_key, unpack
 from steadyk.llm.pieces import NO_PIECE, Piece, PieceModel
-from steadyk.llm.texts import Words, common_words, map_slices, ragged, slices
+from steadyk.llm.texts import Words, common_words, map_slices, ragged, release_memory, slices
 from steadyk.session import shuffle_width
 
 # A word's lattice is one row, so longer words are first cut between their tokens.
@@ -107,10 +108,8 @@ def encode(
     get no ids. Repeated rows and rows with null or repeated ids are each encoded by their own text.
     """
     split = partial(model.split, max_bytes=MAX_WORD_BYTES)
-    common = _by_word(common_words(docs, split, "true", max_common_words))
-    listed = segment_words(common, model).join(common, "word").toArrow()
-    listed = listed.sort_by([("recurrences", "descending")]).combine_chunks()
-    spellings, known_ids = map(docs.sparkSession.sparkContext.broadcast, listed.select([0, 1]))
+    spellings, known_ids = _share(common_words(docs, split, "true", max_common_words), model)
+    release_memory()
 
     def number(batch: pa.RecordBatch) -> tuple[Words, np.ndarray]:
         """The words of some texts, and their places from 1 among the common words."""
@@ -132,7 +131,7 @@ def encode(
         return [np.diff(words.bounds), packed]
 
     def by_words(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        return slices(batch, batch["n_words"].to_numpy(), 1 << 19)
+        return slices(batch, batch["n_words"].to_numpy(), 1 << 18)
 
     def assemble(batch: pa.RecordBatch) -> list:
         n_words = batch["n_words"].to_numpy()
@@ -183,6 +182,14 @@ def encode_and_verify(
     )
 
 
+def _share(common: DataFrame, model: PieceModel) -> list[Broadcast]:
+    """Broadcast the common words, the most frequent first, and their ids."""
+    common = _by_word(common)
+    listed = segment_words(common, model).join(common, "word").toArrow()
+    listed = listed.sort_by([("recurrences", "descending")]).combine_chunks()
+    return [common.sparkSession.sparkContext.broadcast(listed[name]) for name in ("word", "ids")]
+
+
 def _by_word(rows: DataFrame) -> DataFrame:
     """A word costs far more than its bytes, so its partitions must not be merged by size."""
     return rows.repartition(shuffle_width(rows.sparkSession), "word")

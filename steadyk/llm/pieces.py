@@ -10,8 +10,10 @@ qualify are then one range. So a BPE edge weighs 0 if that range test holds, els
 """
 
 import os
+import pickle
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import count
 from typing import NamedTuple
 
@@ -80,10 +82,11 @@ class PieceModel:
         self.separator = next(chr(code) for code in count(1) if chr(code) not in ids)
         self._joinable = _joinable_bytes(self.pieces)
         self._sizes = np.array([*(piece.size for piece in self.pieces.values()), 0], np.int32)
-        self._matcher = ahocorasick.Automaton()
+        matcher = ahocorasick.Automaton()
         for text, piece in self.pieces.items():
-            self._matcher.add_word(text, tuple(piece[1:]))
-        self._matcher.make_automaton()
+            matcher.add_word(text, tuple(piece[1:]))
+        matcher.make_automaton()
+        self._matcher, self._packed_matcher = matcher, pickle.dumps(matcher)
 
         probe = "".join(list(ids)[:500])
         if self.encode_word(f" {probe}") != library.encode(probe):
@@ -91,7 +94,13 @@ class PieceModel:
 
     def __getstate__(self) -> dict:
         """Tasks only cut and match, so the tables that go into plans stay behind."""
-        return {name: value for name, value in vars(self).items() if name != "pieces"}
+        left_behind = ("pieces", "surfaces", "_matcher")
+        return {name: value for name, value in vars(self).items() if name not in left_behind}
+
+    @cached_property
+    def _matcher(self) -> ahocorasick.Automaton:
+        """Finds the pieces that end at each place, longest first. Cutting alone seldom needs it."""
+        return pickle.loads(self._packed_matcher)
 
     def split(self, texts: pa.Array, max_bytes: int | None = None) -> Words:
         """Cut texts, with their leading space, wherever no piece can span the cut.

@@ -18,6 +18,16 @@ from steadyk.llm.columns import heaviest, named, without
 
 SLICE_BYTES = 2 << 20
 
+# Spark's own bound suits narrow rows. A batch of texts that large is held several times over,
+# outside the heap, so this one applies unless the session has its own.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
+
+
+def release_memory() -> None:
+    """Return freed memory to the system; a long-lived process would otherwise keep its peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
 
 def slices(batch: pa.RecordBatch, sizes: np.ndarray, limit: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose sizes total at most ``limit`` and one more row."""
@@ -47,6 +57,8 @@ def map_slices(
 
     If columns are kept, the kernel must return one row for each row that it is given.
     """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     added = StructType.fromDDL(fields)
     keep = without(keep, added.names)
     rows = rows.select(*map(named, dict.fromkeys([*keep, *reads])))
@@ -58,9 +70,7 @@ def map_slices(
             for part in cut(batch):
                 result = pa.record_batch(kernel(part), names=target.names).cast(target)
                 yield pa.record_batch([*part.select(keep).columns, *result.columns], schema.names)
-            # Workers outlive their tasks, and the allocators would keep every task's peak.
-            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-                pool.release_unused()
+            release_memory()
 
     return rows.mapInArrow(run, schema)
 
