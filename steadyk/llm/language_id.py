@@ -44,6 +44,8 @@ _UNSEEN_BITS = 16.0
 _HALF_TRUST_CHARS = 20
 # A text is never rejected while its odds of a true match are better than these.
 _REJECTION_ODDS = 1 / 9
+# Identifiers, keys and addresses: their letters belong to no language.
+_CODE = "^[!-~]*[0-9][!-~]*$"
 _BLANK = ord(" ")
 _LARGE_SLICES = partial(text_slices, limit=3 << 20)
 
@@ -72,10 +74,12 @@ class Grams:
 
     Letters and their marks are lower-cased, and anything else ends a word. An n-gram's last
     character is the one predicted: a letter, or the blank that ends a word. Blanks fill its start.
+    ASCII words that hold a digit are passed over.
     """
 
     def __init__(self, vocabulary: pa.Array, order: int):
-        lowered, gap = pc.utf8_lower(vocabulary), " " * (order - 1)
+        is_code = pc.match_substring_regex(vocabulary, _CODE)
+        lowered, gap = pc.if_else(is_code, "", pc.utf8_lower(vocabulary)), " " * (order - 1)
         chars = code_points(gap.join(["", *to_objects(lowered), " "]))
         symbols = np.full(chars.max() + 1, _BLANK, np.uint32)
         for code in np.flatnonzero(np.bincount(chars)):

@@ -22,6 +22,7 @@ def model(spark):
 
 
 def trigrams(text):
+    text = re.sub(r"(?<!\S)[!-~]*[0-9][!-~]*(?!\S)", "", text)
     words = (f"  {word} " for word in re.findall(r"[^\W\d_]+", text.lower()))
     return [word[i : i + 3] for word in words for i in range(len(word) - 2)]
 
@@ -46,7 +47,7 @@ def cross_entropy(training, text):
 
 
 def test_cross_entropy_equals_textbook_kneser_ney(spark, model):
-    texts = [prose("new", 8, letters) + " x-y2z" for letters in LETTERS.values()]
+    texts = [prose("new", 8, letters) + " x-y2z ä2b-c" for letters in LETTERS.values()]
     training = {lang: " ".join(TEXTS[LANGS.index(lang) :: 3]) for lang in LETTERS}
     for row, text in zip(by_id(identify_languages(documents(spark, texts), model)), texts):
         bits, lang = min((cross_entropy(training[lang], text), lang) for lang in LETTERS)
@@ -62,6 +63,12 @@ def test_unknown_languages_are_rejected_and_known_ones_kept(spark, model):
     assert rows[8].score > 0.9 and rows[9].score < 0.1 and rows[9].lang_pred in LETTERS
 
 
+def test_codes_do_not_count_against_a_text(spark, model):
+    texts = [prose(0, 3, LETTERS["cc"]) + ending for ending in ("", " x9qzw7kv" * 9)] + ["x9"]
+    plain, coded, code_only = by_id(identify_languages(documents(spark, texts), model))
+    assert plain[1:] == coded[1:] and code_only.lang_pred == "aa" and code_only.score <= 0.5
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     texts = ["́", "12 + 3", "12 + 3", *ODD_TEXTS]
     docs = documents(spark, texts, ids=[None, 0, *range(len(texts) - 2)])
