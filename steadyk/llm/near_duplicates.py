@@ -32,7 +32,7 @@ from steadyk.llm.texts import SLICE_BYTES, byte_lengths, hash_strings, map_slice
 from steadyk.operators.partitioning import attach, lookup, restrict
 from steadyk.sources.workspace import write_scratch
 
-_BITMAP_WORDS = 4
+_BITMAP_WORDS = 16
 
 
 @dataclass(frozen=True)
