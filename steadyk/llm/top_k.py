@@ -23,6 +23,9 @@ from steadyk.operators.partitioning import map_groups
 _TILE_QUERIES, _TILE_CANDIDATES = 256, 4096
 _LONG = np.iinfo(np.int64)
 
+# Ascending ids, and their vectors as the rows of a matrix.
+Tile = tuple[np.ndarray, np.ndarray]
+
 
 def quantize(
     rows: DataFrame, scale: float = 256, id_column: str = "vec_id", column: str = "embedding"
@@ -66,8 +69,9 @@ def top_k(
             meeting = batch.slice(start, stop - start)
             split = meeting["is_query"].false_count
             if 0 < split < len(meeting):
-                shard = _to_matrix(meeting.slice(0, split))
-                for ids, hits in _search(*_to_matrix(meeting.slice(split)), *shard, k):
+                shard = [*_tiles(meeting.slice(0, split), _TILE_CANDIDATES)]
+                for ids, vectors in _tiles(meeting.slice(split), _TILE_QUERIES):
+                    hits = _search(ids, vectors, shard, k)
                     yield [ids, pa.repeat(meeting["shard"][0], len(ids)), hits]
 
     def deal(side: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
@@ -98,34 +102,39 @@ def _count_blocks(vectors: DataFrame, block_values: int) -> int:
     return math.ceil((n_values or 1) / block_values)
 
 
-def _to_matrix(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids of rows that are sorted by id, and their vectors padded to one length."""
+def _tiles(rows: pa.RecordBatch, height: int) -> Iterator[Tile]:
+    """Cut rows that are sorted by id into tiles, taking the first row of each id.
+
+    The lengths within a tile differ by less than a factor of two, so one very long vector does not
+    make its neighbours as long.
+    """
     rows = rows.take(bounds_from_keys(len(rows), [rows["id"].to_numpy()])[:-1])
     lengths = rows["vector"].value_lengths().to_numpy()
-    matrix = np.zeros((len(rows), lengths.max()), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = rows["vector"].flatten().to_numpy()
-    return rows["id"].to_numpy(), matrix
-
-
-def _search(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, shard: np.ndarray, k: int
-) -> Iterator[tuple[np.ndarray, pa.ListArray]]:
-    """The best hits in one shard, a tile of queries at a time; ``loss`` is minus the score."""
-    width = min(queries.shape[1], shard.shape[1])
-    for first in range(0, len(queries), _TILE_QUERIES):
-        rows = slice(first, first + _TILE_QUERIES)
-        best_scores = best_ids = np.empty((len(query_ids[rows]), 0), np.int64)
-        for start in range(0, len(shard), _TILE_CANDIDATES):
-            columns = slice(start, start + _TILE_CANDIDATES)
-            scores = _exact_products(queries[rows, :width], shard[columns, :width])
-            scores[query_ids[rows, None] == ids[columns]] = _LONG.min
-            scores, found = _select(scores, np.broadcast_to(ids[columns], scores.shape), k)
-            best_scores, best_ids = _select(
-                np.hstack([best_scores, scores]), np.hstack([best_ids, found]), k
-            )
-        real = best_scores > _LONG.min
-        hits = pa.StructArray.from_arrays([-best_scores[real], best_ids[real]], ["loss", "vec_id"])
-        yield query_ids[rows], ragged(hits, bounds_from_counts(real.sum(axis=1)))
+    _, magnitudes = np.frexp(lengths)
+    for magnitude in np.unique(magnitudes):
+        alike = np.flatnonzero(magnitudes == magnitude)
+        for chosen in np.split(alike, range(height, len(alike), height)):
+            tile = rows.take(chosen)
+            filled = np.arange(lengths[chosen].max()) < lengths[chosen, None]
+            matrix = np.zeros(filled.shape, np.int64)
+            matrix[filled] = tile["vector"].flatten().to_numpy()
+            yield tile["id"].to_numpy(), matrix
+
+
+def _search(query_ids: np.ndarray, queries: np.ndarray, shard: list[Tile], k: int) -> pa.ListArray:
+    """The best hits of one tile of queries in one shard; ``loss`` is minus the score."""
+    best_scores = best_ids = np.empty((len(queries), 0), np.int64)
+    for ids, candidates in shard:
+        width = min(queries.shape[1], candidates.shape[1])
+        scores = _exact_products(queries[:, :width], candidates[:, :width])
+        scores[query_ids[:, None] == ids] = _LONG.min
+        scores, found = _select(scores, np.broadcast_to(ids, scores.shape), k)
+        both = np.hstack([best_scores, scores]), np.hstack([best_ids, found])
+        by_id = np.argsort(both[1], axis=1)
+        best_scores, best_ids = _select(*(np.take_along_axis(x, by_id, 1) for x in both), k)
+    real = best_scores > _LONG.min
+    hits = pa.StructArray.from_arrays([-best_scores[real], best_ids[real]], ["loss", "vec_id"])
+    return ragged(hits, bounds_from_counts(real.sum(axis=1)))
 
 
 def _exact_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:

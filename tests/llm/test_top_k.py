@@ -48,3 +48,20 @@ def test_odd_vectors(spark):
     assert found == [(0, 1, 2, 2**63 - 1), (0, 2, 1, 2**60 - 3), (0, 3, 3, 0)]
     assert top_k(everything.limit(0), everything, 5).isEmpty()
     assert top_k(everything, everything.limit(0), 5).isEmpty()
+
+
+def test_one_huge_vector_among_short_ones_of_mixed_lengths(spark):
+    n = 20_000
+    matrix = np.random.default_rng(1).integers(-2, 3, (n, 9))
+    lengths = np.arange(n) % 10
+    matrix[np.arange(9) >= lengths[:, None]] = 0
+    rows = [(i, matrix[i, : lengths[i]].astype(float).tolist()) for i in range(n)]
+    rows[9] = (9, rows[9][1] + [0.0] * 1_000_000)
+    everything = vectors(spark, rows)
+    found = top_k(everything.where("id < 30"), everything, 7)
+
+    scores = matrix[:30] @ matrix.T
+    np.fill_diagonal(scores, -1000)
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :7]
+    expected = [(q, rank + 1, i, scores[q, i]) for (q, rank), i in np.ndenumerate(best)]
+    assert sorted(found.collect()) == expected
