@@ -58,8 +58,13 @@ def positions(count: Column) -> Column:
 
 
 def text_key() -> list[Column]:
-    """The columns ``TEXT_KEY``, which tell texts apart even where ids are null or repeated."""
-    return [F.zeroifnull("doc_id").cast("long").alias("id_key"), F.hash("text").alias("text_key")]
+    """The columns ``TEXT_KEY``, which tell texts apart even where ids are null or repeated.
+
+    A short hash separates the few texts of one id. Any number of rows may lack an id, so a long
+    hash of the text stands in for it.
+    """
+    id_key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    return [id_key.alias("id_key"), F.hash("text").alias("text_key")]
 
 
 def in_fold(n_folds: int, fold: int) -> Column:

@@ -78,6 +78,16 @@ def test_rows_with_null_or_repeated_ids_are_answered_by_their_own_text(spark, mo
     assert spans == [("none", [])] * 2 + [(leak, [(7, 39, "assignment")])] * 3
 
 
+def test_texts_without_ids_are_told_apart_when_their_short_hashes_collide(spark, model):
+    texts = spark.range(400_000).selectExpr(
+        "concat(IF(id % 2 = 0, 'secret=', 'fixed in commit '), md5(string(id))) AS text"
+    )
+    ends = texts.groupBy(F.hash("text")).agg(F.min("text").alias("a"), F.max("text").alias("b"))
+    _, harmless, leak = ends.where("a LIKE 'fixed%' AND b LIKE 'secret%'").orderBy("a").first()
+    redacted = redact_secrets(documents(spark, [harmless, leak], ids=[None, None]), model)
+    assert sorted(row.text for row in redacted.collect()) == [harmless, f"secret={MASK}"]
+
+
 def test_reviewed_findings_teach_the_forest_what_a_path_means(spark):
     paths = ["deploy/.env", "tests/fixture.py"] * 40
     docs = documents(spark, [f"token={chars(32)}" for _ in paths], sources=paths)
