@@ -1,9 +1,10 @@
 """Toxicity scores from a sparse logistic model, learned by FTRL-proximal (McMahan et al., 2013).
 
-Features are hashed words, word stems, bigrams and skip-grams. Each shard of the labelled texts
-learns by itself, with a learning rate per coordinate and an L1 threshold that leaves a few hundred
-of millions of weights non-zero. The shards' weights are averaged (Zinkevich et al., 2010) and
-broadcast, so scoring is one scan without a shuffle.
+Features are hashed words, word stems, bigrams and skip-grams, each scaled by how strongly it leans
+to the toxic texts (Wang and Manning, 2012). Each shard of the labelled texts learns by itself, with
+a learning rate per coordinate and an L1 threshold that leaves few of the millions of weights
+non-zero. The shards' weights are averaged (Zinkevich et al., 2010) and broadcast, so scoring is one
+scan without a shuffle.
 """
 
 import math
@@ -128,6 +129,35 @@ class Ftrl:
             state[slots, 1] = grown
         return state.T
 
+    def fit(self, examples: Sequence[Example], size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Learn on values scaled by their ``leaning``; the non-zero weights of the plain values."""
+        scale = leaning(examples, size)
+        scaled = []
+        for slots, values, label in examples:
+            telling = scale[slots] > 0
+            scaled.append((slots[telling], (values * scale[slots])[telling], label))
+        z, n = self.learn(scaled, size)
+        slots = np.flatnonzero(np.abs(z) > self.l1)
+        return slots, self.weights(z[slots], n[slots]) * scale[slots]
+
+
+def leaning(examples: Sequence[Example], size: int, prior: float = 10.0) -> np.ndarray:
+    """The log of how much commoner each coordinate is in toxic texts than in clean ones, or 0.
+
+    ``prior`` imagined sightings that favour neither side temper rare features. What leans to clean
+    texts gets 0, so polite filler cannot outweigh an insult. The bias gets 1.
+    """
+    clean, toxic = counts = np.zeros((2, size), np.int32)
+    for slots, _, label in examples:
+        counts[int(label > 0), slots] += 1
+    scale = np.zeros(size, np.float32)
+    if clean.any() and toxic.any():
+        seen, share = np.flatnonzero(toxic), toxic.sum() / counts.sum()
+        ratio = (toxic[seen] / share + prior) / (clean[seen] / (1 - share) + prior)
+        scale[seen] = np.maximum(np.log(ratio), 0)
+    scale[_BIAS] = 1
+    return scale
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -168,9 +198,7 @@ def fit_toxicity(
     def learn(batch: pa.RecordBatch) -> Iterator[list]:
         for start, stop in pairwise(bounds_from_keys(len(batch), [batch["shard"].to_numpy()])):
             shard = batch.slice(start, stop - start)
-            z, n = ftrl.learn([*features.examples(shard)], features.size)
-            slots = np.flatnonzero(np.abs(z) > ftrl.l1)
-            yield [slots, ftrl.weights(z[slots], n[slots])]
+            yield [*ftrl.fit([*features.examples(shard)], features.size)]
 
     dealt = examples.withColumns(
         {"shard": F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)), "turn": F.hash("doc_id")}

@@ -6,7 +6,7 @@ import pandas as pd
 import pyarrow as pa
 
 from steadyk.llm import queries
-from steadyk.llm.toxicity import Ftrl, HashedFeatures, fit_toxicity, score_toxicity
+from steadyk.llm.toxicity import Ftrl, HashedFeatures, fit_toxicity, leaning, score_toxicity
 from tests.brute_force import assert_same_rows, table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, write_documents
 
@@ -37,6 +37,16 @@ def test_updates_follow_the_published_algorithm():
     np.testing.assert_allclose(ftrl.learn(examples, 9), [z, n], atol=1e-4)
 
 
+def test_only_features_that_lean_to_toxic_texts_are_learned_from():
+    toxic, clean = (np.array([0, 1, 2]), np.ones(3), 1), (np.array([0, 2, 3]), np.ones(3), 0)
+    examples = [toxic, clean] * 20
+    np.testing.assert_allclose(leaning(examples, 5), [1, np.log(5), 0, 0, 0], rtol=1e-6)
+    slots, weights = Ftrl(l1=0.1).fit(examples, 5)
+    assert list(slots) == [0, 1] and weights[0] < 0 < weights.sum()
+    for one_sided in ([], [toxic], [clean]):
+        assert list(leaning(one_sided, 5)) == [1, 0, 0, 0, 0]
+
+
 def test_features_never_span_two_texts():
     features, texts = HashedFeatures(), ["a b c", None, "d e"]
     rows, slots, _ = features.of(pa.array(texts))
