@@ -51,17 +51,19 @@ def mix_sources(
     values of the column ``hold`` keep their shares of the words as far as the targets allow.
 
     A document is taken ``rate`` times, rounded up or down so that its source ends within half a
-    document of its target. The seed, its id and its size settle which, so reruns agree and repeated
-    rows get equal copies. Null is a source and a stratum like any other. Texts that are null or
-    have no word get no copies, and an empty table gives an empty result.
+    document of its target. The seed, its size and its id (without one, its text) settle which, so
+    reruns agree. Repeated rows round alike, and may so overshoot a target by their joint size. Null
+    is a source and a stratum like any other. Texts that are null or have no word get no copies, and
+    an empty table gives an empty result.
     """
     listed = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not listed or min(listed) < 0 or budget < 0 or max_repeats < 1:
         raise ValueError("needs weights and a budget of at least 0, and max_repeats of at least 1")
 
+    stand_in = F.when(F.col("doc_id").isNull(), F.col("text"))
     rows = docs.select(
         carried(keep),
-        F.xxhash64(F.lit(seed), "doc_id").alias("id_hash"),
+        F.xxhash64(F.lit(seed), "doc_id", stand_in).alias("id_hash"),
         _null_last(F.col("source")).alias("source"),
         _null_last(named(hold) if hold else F.lit(None)).alias("stratum"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),

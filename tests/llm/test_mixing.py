@@ -63,3 +63,9 @@ def test_nothing_to_mix(spark, texts):
 def test_bad_weights_are_refused(spark):
     with pytest.raises(ValueError):
         mix_sources(documents(spark, []), {"a": -1})
+
+
+def test_documents_without_ids_are_rounded_one_by_one(spark):
+    docs = documents(spark, [f"text number {i}" for i in range(200)], ids=[None] * 200)
+    copies = [row.copies for row in mix_sources(docs, [1], budget=1.5).collect()]
+    assert sorted(copies) == [1] * 100 + [2] * 100
