@@ -1,8 +1,8 @@
 """Ready-made jobs on a folder of Parquet tables, each a function of ``(spark, data_dir)``.
 
 The tables are ``documents`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``), ``labels``
-(``doc_id``, ``toxic``) and ``embeddings`` (``vec_id``, ``embedding``). Where SQL can state a job's
-result, the statement is in ``statements``.
+(``doc_id``, ``toxic``), ``pages`` (``page_id``, ``url``) and ``embeddings`` (``vec_id``,
+``embedding``). Where SQL can state a job's result, the statement is in ``statements``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +19,20 @@ from steadyk.llm.secrets import fit_secrets, scan_secrets
 from steadyk.llm.token_counts import count_tokens
 from steadyk.llm.top_k import quantize, top_k
 from steadyk.llm.toxicity import fit_toxicity, score_toxicity
+from steadyk.llm.url_filter import ALLOW, BLOCK, filter_urls, rule_table
 from steadyk.sources.tables import read_table
 
 MIX = {"weights": (3, 1, 2), "budget": 1.5, "max_repeats": 2, "hold": "lang"}
 TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 TOXIC_SCORE = 0.7
+URL_RULES = [
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+]
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +132,9 @@ def top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every embedding whose id is divisible by 50, the five others that score highest."""
     vectors = quantize(read_table(spark, data_dir, "embeddings"), scale=256)
     return top_k(vectors.where("id % 50 = 0"), vectors, k=5)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's host and path, the longest of ``URL_RULES`` that fits them, and the verdict."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    return filter_urls(pages, rule_table(spark, URL_RULES))

@@ -2,6 +2,8 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
+from steadyk.llm.queries import URL_RULES
+
 _LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _WORD = r"'[^\x20\x09-\x0D]+'"
 
@@ -45,6 +47,21 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, v
 FROM scores QUALIFY rank <= 5
 """
 
+URL_VERDICTS_SQL = f"""
+WITH rules(ruling, domain, prefix) AS (VALUES {', '.join(map(str, URL_RULES))}),
+places AS (
+  SELECT page_id, translate(part.host, '{ascii_uppercase}', '{ascii_lowercase}') AS host, part.path
+  FROM (
+    SELECT *, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS part
+    FROM pages
+  )
+)
+SELECT page_id, host, path, domain || prefix AS rule,
+       coalesce(ruling, CASE WHEN host = '' THEN 'block' ELSE 'allow' END) AS verdict
+FROM places LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
 # The columns of ``source_mix`` that do not depend on which documents are drawn.
 SOURCE_TARGETS_SQL = f"""
 WITH sized AS (
