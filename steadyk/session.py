@@ -5,7 +5,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Spark's own bound on a batch suits narrow rows. A batch of texts that large is held several times
+# over, outside the heap.
+TEXT_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(6 << 20)}
+
 DEFAULT_SETTINGS = {
+    **TEXT_SETTINGS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -31,6 +36,16 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def prepare_for_texts(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere the ``TEXT_SETTINGS`` that it leaves open.
+
+    They must outlast a lazy result, so they stay. Whole jobs call this, and operators never do.
+    """
+    for key, value in TEXT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The partitions of a shuffle that is not merged at run time: as set, or one per core."""
     return int(
