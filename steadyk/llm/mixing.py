@@ -2,36 +2,22 @@
 
 Of all ways to repeat and drop documents that give each source its target number of words and
 leave the shares of some strata, such as languages, as they are, this finds the one closest to the
-corpus in relative entropy. Its rates are exponentially tilted:
-
-    rate = min(max_repeats, exp(tilt of the source + tilt of the stratum))
-
-The tilts minimise a convex dual. Given the strata's tilts it falls apart by source, so each source
-finds its own by Newton steps inside its row. The outer Newton steps, over the strata, sum gradient
-and Hessian across those rows. Sources stay in a table throughout and may number millions. Only
-built-in Spark functions touch the data.
+corpus in relative entropy. Its rates are exponentially tilted, as ``balancing`` works out, and are
+then rounded into copies. Sources and strata may each number millions. Only built-in Spark functions
+touch the data.
 """
 
 from collections.abc import Mapping, Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from steadyk import limits
-from steadyk.llm.columns import WORD, bind, carried, named, positions, unpack
-from steadyk.operators.partitioning import lookup, with_offsets
+from steadyk.llm.balancing import balance
+from steadyk.llm.columns import WORD, carried, named, positions, unpack
+from steadyk.operators.partitioning import lookup, number_rows, with_offsets
 from steadyk.sources.workspace import checkpoint, write_scratch
 
-# Strata that have a tilt of their own; all smaller ones are held together as one more.
-MAX_STRATA = 255
-
-# The share by which a stratum may miss its words per unit of tilt. Source targets are exact, and
-# this slack keeps the problem solvable where they contradict the strata.
-STRATUM_SLACK = 0.01
-
-_TOLERANCE = 1e-12
-
 
 def mix_sources(
     docs: DataFrame,
@@ -52,9 +38,9 @@ def mix_sources(
 
     A document is taken ``rate`` times, rounded up or down so that its source ends within half a
     document of its target. The seed, its size and its id (without one, its text) settle which, so
-    reruns agree. Repeated rows round alike, and may so overshoot a target by their joint size. Null
-    is a source and a stratum like any other. Texts that are null or have no word get no copies, and
-    an empty table gives an empty result.
+    reruns agree. Repeated rows are separate documents, of which only some may round up. Null is a
+    source and a stratum like any other. Texts that are null or have no word get no copies, a long
+    text is counted whole, and an empty table gives an empty result.
     """
     listed = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not listed or min(listed) < 0 or budget < 0 or max_repeats < 1:
@@ -67,39 +53,28 @@ def mix_sources(
         _null_last(F.col("source")).alias("source"),
         _null_last(named(hold) if hold else F.lit(None)).alias("stratum"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        F.xxhash64("text").alias("text_hash"),
     )
-    sizes = write_scratch(rows.drop("kept"), "sizes")
-    n_strata, stratum_no = _number_strata(sizes)
-
-    sources = _with_targets(_sources(sizes, stratum_no, weights), budget, max_repeats)
-    tilts = _balance(sources, n_strata, max_repeats)
+    sizes = write_scratch(rows.drop("kept", "text_hash"), "sizes")
+    sources = balance(_with_targets(_sources(sizes, weights), budget, max_repeats), max_repeats)
+    due = "aggregate(cells, target, (due, c) -> due - floor(round(c.rate, 9)) * c.words) AS due"
     rates = checkpoint(
-        _tilted(sources, tilts, max_repeats).selectExpr(
-            "source",
-            "source_size",
-            "target",
-            "map_from_arrays(cells.stratum_no, transform(cells.rate, r -> round(r, 9))) AS rates",
-            "aggregate(cells, target, (due, c) -> due - floor(round(c.rate, 9)) * c.words) AS due",
-        )
+        sources.selectExpr("source", "source_size", "target", "cells", due)
+        .selectExpr("* EXCEPT (cells)", "inline(cells)")
+        .withColumn("rate", F.round("rate", 9))
     )
-    few = rates.count() * n_strata <= limits.BROADCAST_ROWS.of(docs)
+    few = rates.count() <= limits.BROADCAST_ROWS.of(docs)
 
-    def with_rates(table: DataFrame, per_source: DataFrame) -> DataFrame:
-        joined = lookup(table, F.broadcast(per_source) if few else per_source, ["source"])
+    def with_rates(table: DataFrame, per_cell: DataFrame) -> DataFrame:
+        joined = lookup(table, F.broadcast(per_cell) if few else per_cell, ["source", "stratum"])
         luck = F.shiftrightunsigned(F.xxhash64("id_hash", "size"), 11) / 2.0**53
-        rated = joined.withColumn("rate", F.col("rates")[stratum_no])
-        return rated.withColumn("turn", F.try_divide(luck, F.col("rate") % 1))
-
-    # Sequential Poisson sampling: documents round up in turn while their source is due more words.
-    queue = with_rates(sizes, rates).select("source", "turn", "size", "due").dropna()
-    last_turns = (
-        with_offsets(queue, ["source"], ["turn"], F.col("size"), "ahead")
-        .where("ahead + size / 2 <= due")
-        .groupBy("source")
-        .agg(F.max("turn").alias("last_turn"))
-    )
-    decided = with_rates(rows, checkpoint(rates.join(last_turns, "source", "left")))
-    copies = F.expr("int(IF(size > 0, floor(rate) + IF(turn <= last_turn, 1, 0), 0)) AS copies")
+        return joined.withColumn("turn", F.try_divide(luck, F.col("rate") % 1))
+
+    decisions = checkpoint(rates.join(_last_turns(with_rates(sizes, rates)), "source", "left"))
+    decided = with_rates(rows, decisions).withColumn("rounds_up", F.expr("turn <= last.turn"))
+    if not decisions.where("last.n_up < last.n_rows").isEmpty():
+        decided = _part_repeats(decided)
+    copies = F.expr("int(IF(size > 0, floor(rate) + IF(rounds_up, 1, 0), 0)) AS copies")
     return unpack(decided, "size", "source_size", "target", "rate", copies)
 
 
@@ -113,25 +88,15 @@ def _null_last(value: Column) -> Column:
     return F.coalesce(F.concat(F.lit("0"), value.cast("string")), F.lit("1"))
 
 
-def _number_strata(sizes: DataFrame) -> tuple[int, Column]:
-    """How many strata are balanced, and the expression that numbers a row's stratum."""
-    totals = sizes.groupBy("stratum").agg(F.sum("size").alias("words"))
-    largest = [row.stratum for row in totals.orderBy(F.desc("words"), "stratum").take(MAX_STRATA)]
-    listed = F.array(*map(F.lit, largest)).cast("array<string>")
-    return len(largest) + 1, F.array_position(listed, F.col("stratum")).cast("int")
-
-
-def _sources(
-    sizes: DataFrame, stratum_no: Column, weights: Mapping[str | None, float] | Sequence[float]
-) -> DataFrame:
+def _sources(sizes: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
     """One row per source, with its ``weight`` and its ``cells``: the words of each stratum."""
     sources = checkpoint(
-        sizes.groupBy("source", stratum_no.alias("stratum_no"))
+        sizes.groupBy("source", "stratum")
         .agg(F.sum("size").alias("words"))
         .groupBy("source")
         .agg(
             F.sum("words").alias("source_size"),
-            F.sort_array(F.collect_list(F.struct("stratum_no", "words"))).alias("cells"),
+            F.sort_array(F.collect_list(F.struct("stratum", "words"))).alias("cells"),
         )
     )
     if isinstance(weights, Mapping):
@@ -158,80 +123,27 @@ def _with_targets(sources: DataFrame, budget: float, max_repeats: int) -> DataFr
         level = raised
 
 
-def _tilted(sources: DataFrame, tilts: np.ndarray, max_repeats: int) -> DataFrame:
-    """Give each cell its ``rate`` under the strata's tilts, such that every target is met.
+def _last_turns(rated: DataFrame) -> DataFrame:
+    """Sequential Poisson sampling: rows round up in turn while their source is due more words.
 
-    A source's words are concave and piecewise linear in the factor ``scale`` that its own tilt
-    stands for. Newton's method from 0 is therefore exact after one step per cell.
+    Repeated rows share a turn. Of the ``n_rows`` at a source's ``last`` turn, ``n_up`` round up.
     """
-    rows = bind(sources, tilts=F.lit(np.round(tilts, 9).tolist()))
-    rows = bind(rows, top=F.expr("array_max(transform(cells, c -> tilts[c.stratum_no]))"))
-    factor = "exp(greatest(tilts[c.stratum_no] - top, -200))"
-    full = f"x * {factor} >= {max_repeats}"
-    step = f"""try_divide(
-        target - aggregate(cells, 0D, (sum, c) -> sum + IF({full}, c.words * {max_repeats}, 0)),
-        aggregate(cells, 0D, (sum, c) -> sum + IF({full}, 0, c.words * {factor})))"""
-    rows = bind(rows, scale=F.expr(f"aggregate(cells, 0D, (x, unused) -> greatest(x, {step}))"))
-    rate = f"least(scale * {factor}, {max_repeats})"
-    return rows.withColumn(
-        "cells", F.expr(f"transform(cells, c -> struct(c.stratum_no, c.words, {rate} AS rate))")
+    queue = rated.where("size > 0 AND turn IS NOT NULL").groupBy("source", "turn", "size", "due")
+    queue = queue.agg(F.count("*").alias("n_rows"))
+    return (
+        with_offsets(queue, ["source"], ["turn"], F.expr("size * n_rows"), "ahead")
+        .withColumn("n_up", F.expr("least(floor((due - ahead) / size + 0.5), n_rows)"))
+        .where("n_up > 0")
+        .groupBy("source")
+        .agg(F.max(F.struct("turn", "n_up", "n_rows")).alias("last"))
     )
 
 
-def _dual_terms(
-    sources: DataFrame, tilts: np.ndarray, max_repeats: int
-) -> tuple[float, np.ndarray, np.ndarray]:
-    """The sources' part of the dual, its gradient (words taken per stratum) and its Hessian."""
-    free = f"IF(c.rate < {max_repeats} - 1e-9, c.words * c.rate, 0)"
-    cells = _tilted(sources, tilts, max_repeats).selectExpr(
-        f"transform(cells, c -> struct(c.stratum_no AS other_no, {free} AS other_free)) AS others",
-        f"aggregate(cells, 0D, (sum, c) -> sum + {free}) AS all_free",
-        "explode(cells) AS c",
-    )
-    share = "IF(c.stratum_no = other_no, 1, 0) - try_divide(other_free, all_free)"
-    totals = (
-        cells.selectExpr("c", "all_free", "inline(others)")
-        .groupBy("c.stratum_no", "other_no")
-        .agg(
-            F.expr("sum(c.words * c.rate)"),
-            F.expr("coalesce(sum(c.words * c.rate * (1 - ln(c.rate))), 0)"),
-            F.expr(f"coalesce(sum({free} * ({share})), 0)"),
-        )
-    )
-    value, taken, hessian = 0.0, np.zeros(len(tilts)), np.zeros((len(tilts), len(tilts)))
-    for row, column, words, entropy, curvature in sorted(totals.collect()):
-        hessian[row, column] = curvature
-        if row == column:
-            taken[row] = words
-            value += entropy + words * tilts[row]
-    return value, taken, hessian
-
-
-def _balance(sources: DataFrame, n_strata: int, max_repeats: int) -> np.ndarray:
-    """The strata's tilts, by Newton steps that are halved until the dual falls enough."""
-    tilts, wanted = np.zeros((2, n_strata))
-    per_stratum = sources.select(F.inline("cells")).groupBy("stratum_no").sum("words")
-    for stratum_no, words in per_stratum.collect():
-        wanted[stratum_no] = words
-    total = sources.agg(F.sum("target")).first()[0]
-    if not total:
-        return tilts
-    wanted *= total / wanted.sum()
-    ridge = STRATUM_SLACK * np.maximum(wanted, 1)
-
-    def dual(at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        value, taken, hessian = _dual_terms(sources, at, max_repeats)
-        value += (ridge * at / 2 - wanted) @ at
-        return value, taken - wanted + ridge * at, hessian + np.diag(ridge)
-
-    (value, gradient, hessian), length = dual(tilts), 1.0
-    while True:
-        step = -length * np.linalg.solve(hessian, gradient)
-        promised = -gradient @ step
-        if promised <= _TOLERANCE * total:
-            return tilts
-        trial = dual(tilts + step)
-        if trial[0] <= value - promised / 10:
-            tilts, (value, gradient, hessian), length = tilts + step, trial, min(1.0, 4 * length)
-        else:
-            length /= 2
+def _part_repeats(decided: DataFrame) -> DataFrame:
+    """Let only as many of the repeated rows at a last turn round up as their source is due."""
+    parted = F.expr("turn <=> last.turn AND (last.n_up < last.n_rows) IS TRUE")
+    repeats = decided.where(parted).withColumn("row_no", F.monotonically_increasing_id())
+    repeats = write_scratch(repeats, "repeats")
+    repeats = number_rows(repeats, ["source"], ["text_hash", "row_no"], "place")
+    repeats = repeats.withColumn("rounds_up", F.expr("place < last.n_up")).select(decided.columns)
+    return decided.where(~parted).union(repeats)

@@ -3,6 +3,7 @@ import pytest
 
 from steadyk import limits
 from steadyk.llm import queries
+from steadyk.llm.balancing import STRATUM_SLACK
 from steadyk.llm.mixing import mix_sources, repeat_rows
 from steadyk.llm.statements import SOURCE_TARGETS_SQL
 from tests.brute_force import assert_same_rows
@@ -27,7 +28,7 @@ def test_targets_equal_sql_and_are_met_within_half_a_document(spark, configure,
     for _, own in rows.groupby("source"):
         assert abs(own.taken.sum() - own.target.iloc[0]) <= own["size"].max() / 2 + 1e-6
 
-    configure({limits.BROADCAST_ROWS: 0, "spark.sql.shuffle.partitions": 3})
+    configure({limits.BROADCAST_ROWS: 9, "spark.sql.shuffle.partitions": 3})
     assert_same_rows(queries.source_mix(spark, folder), mixed)
 
 
@@ -51,7 +52,7 @@ def test_source_targets_win_where_the_strata_contradict_them(spark):
     docs = documents(spark, ["w"] * 100, ids=ids, sources=names, langs=names)
     rows = mix_sources(docs, (4, 1), hold="lang", keep=KEEP).toPandas()
     assert dict(rows.groupby("source").rate.first()) == pytest.approx({"x": 1.6, "y": 0.4})
-    assert len(rows) == 100 and rows[rows.doc_id == 1].copies.nunique() == 1
+    assert len(rows) == 100 and dict(rows.groupby("source").copies.sum()) == {"x": 80, "y": 20}
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""]], ids=["no rows", "no words"])
@@ -69,3 +70,42 @@ def test_documents_without_ids_are_rounded_one_by_one(spark):
     docs = documents(spark, [f"text number {i}" for i in range(200)], ids=[None] * 200)
     copies = [row.copies for row in mix_sources(docs, [1], budget=1.5).collect()]
     assert sorted(copies) == [1] * 100 + [2] * 100
+
+
+def test_a_source_of_repeated_rows_meets_its_target(spark):
+    docs = documents(spark, ["one row again"] * 200, ids=[7] * 200)
+    copies = [row.copies for row in mix_sources(docs, [1], budget=1.3).collect()]
+    assert sorted(copies) == [1] * 140 + [2] * 60
+
+
+def plain_rates(words, targets, max_repeats):
+    """Alternate between sources and strata, solving each by bisection."""
+
+    def rates(by_source, by_stratum):
+        return np.minimum(np.exp(by_source[:, None] + by_stratum), max_repeats)
+
+    def root(excess, count):
+        point = np.zeros(count)
+        for width in 8 / 2.0 ** np.arange(40):
+            point -= width * np.sign(excess(point))
+        return point
+
+    wanted = words.sum(axis=0) * targets.sum() / words.sum()
+    slack, b = STRATUM_SLACK * np.maximum(wanted, 1), np.zeros(len(wanted))
+    for _ in range(200):
+        a = root(lambda x: (words * rates(x, b)).sum(axis=1) - targets, len(targets))
+        b = root(lambda x: (words * rates(a, x)).sum(axis=0) - wanted + slack * x, len(wanted))
+        b -= np.average(b, weights=slack)
+    return rates(a, b)
+
+
+@pytest.mark.parametrize("broadcast_rows", [200_000, 0], ids=["collected", "as tables"])
+def test_three_hundred_languages_get_the_rates_of_a_plain_solver(spark, configure, broadcast_rows):
+    configure({limits.BROADCAST_ROWS: broadcast_rows, "spark.sql.shuffle.partitions": 2})
+    words = np.random.default_rng(0).integers(1, 40, (3, 300))
+    sources, langs = ([f"{n:03}" for n in axis.ravel()] for axis in np.indices(words.shape))
+    docs = documents(spark, ["w " * n for n in words.ravel()], sources=sources, langs=langs)
+    rates = mix_sources(docs, (3, 1, 2), hold="lang").toPandas().sort_values("doc_id").rate
+    expected = plain_rates(words, words.sum() * np.array([3, 1, 2]) / 6, 2)
+    assert expected.max() == 2
+    np.testing.assert_allclose(rates, expected.ravel(), atol=1e-4)
