@@ -1,17 +1,15 @@
 """Toxicity scores from a sparse logistic model, learned by FTRL-proximal (McMahan et al., 2013).
 
 Features are hashed words, word stems, bigrams and skip-grams, each scaled by how strongly it leans
-to the toxic texts (Wang and Manning, 2012). Each shard of the labelled texts learns by itself, with
-a learning rate per coordinate and an L1 threshold that leaves few of the millions of weights
-non-zero. The shards' weights are averaged (Zinkevich et al., 2010) and broadcast, so scoring is one
-scan without a shuffle.
+to the toxic texts (Wang and Manning, 2012). Tasks count and extract the features of the labelled
+texts in parallel. One learner then streams over that bounded sample in a fixed order, with a
+learning rate per coordinate and an L1 threshold that leaves few of the millions of weights
+non-zero. Those are broadcast, so scoring is one scan without a shuffle.
 """
 
-import math
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from steadyk.functions.batches import bounds_from_keys, owners
+from steadyk.functions.batches import bounds_from_keys, owners, to_batch
 from steadyk.llm.texts import (
     Words,
     chain_hash,
@@ -29,13 +27,16 @@ from steadyk.llm.texts import (
     text_slices,
     to_bytes,
 )
-from steadyk.operators.partitioning import attach, map_groups
+from steadyk.operators.partitioning import attach, map_partitions, spread
 from steadyk.sources.workspace import write_scratch
 
 _BLANK_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _OUTER_PUNCTUATION = "«»‹›“”„‘’‚…–—¡¿·。、，！？"
 _BIAS = 0
 
+# Each task sends one count per coordinate, so their number is bounded too.
+_COUNTING_TASKS = 16
+
 # A text's coordinates, their values and its label.
 Example = tuple[np.ndarray, np.ndarray, int]
 
@@ -81,12 +82,11 @@ class HashedFeatures:
         scale = (1 + np.diff(words.bounds) / 100) ** -self.length_power
         return rows, slots, np.where(slots == _BIAS, 1.0, counts * scale[rows])
 
-    def examples(self, rows: pa.RecordBatch) -> Iterator[Example]:
+    def examples(self, rows: pa.RecordBatch, used: np.ndarray | None = None) -> Iterator[Example]:
         """Rows of ``text`` and ``toxic`` in the form that is learned from."""
         for part in text_slices(rows, 1 << 20):
-            row_nos, slots, values = self.of(part["text"])
-            cuts = bounds_from_keys(len(slots), [row_nos])[1:-1]
-            columns = slots.astype(np.int32), values.astype(np.float32)
+            row_nos, *columns = self.of(part["text"], used)
+            cuts = bounds_from_keys(len(row_nos), [row_nos])[1:-1]
             yield from zip(*(np.split(c, cuts) for c in columns), part["toxic"].to_pylist())
 
     def _families(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
@@ -117,42 +117,26 @@ class Ftrl:
         shrunk = np.clip(z, -self.l1, self.l1) - z
         return shrunk / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
-    def learn(self, examples: Sequence[Example], size: int) -> np.ndarray:
-        """The state ``z, n`` of ``size`` coordinates, after all examples in each epoch."""
-        state = np.zeros((size, 2), np.float32)
-        for slots, values, label in chain.from_iterable([examples] * self.epochs):
+    def learn(self, examples: Iterable[Example], state: np.ndarray) -> None:
+        """Update the ``state``, one row of ``z, n`` per coordinate, by each example in turn."""
+        for slots, values, label in examples:
             z, n = state.take(slots, axis=0).T
             weights = self.weights(z, n)
             gradient = (_sigmoid((weights * values).sum()) - label) * values
             grown = n + gradient**2
             state[slots, 0] = z + gradient - (np.sqrt(grown) - np.sqrt(n)) / self.alpha * weights
             state[slots, 1] = grown
-        return state.T
-
-    def fit(self, examples: Sequence[Example], size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Learn on values scaled by their ``leaning``; the non-zero weights of the plain values."""
-        scale = leaning(examples, size)
-        scaled = []
-        for slots, values, label in examples:
-            telling = scale[slots] > 0
-            scaled.append((slots[telling], (values * scale[slots])[telling], label))
-        z, n = self.learn(scaled, size)
-        slots = np.flatnonzero(np.abs(z) > self.l1)
-        return slots, self.weights(z[slots], n[slots]) * scale[slots]
 
 
-def leaning(examples: Sequence[Example], size: int, prior: float = 10.0) -> np.ndarray:
+def leaning(clean: np.ndarray, toxic: np.ndarray, prior: float = 10.0) -> np.ndarray:
     """The log of how much commoner each coordinate is in toxic texts than in clean ones, or 0.
 
     ``prior`` imagined sightings that favour neither side temper rare features. What leans to clean
     texts gets 0, so polite filler cannot outweigh an insult. The bias gets 1.
     """
-    clean, toxic = counts = np.zeros((2, size), np.int32)
-    for slots, _, label in examples:
-        counts[int(label > 0), slots] += 1
-    scale = np.zeros(size, np.float32)
+    scale = np.zeros(len(toxic), np.float32)
     if clean.any() and toxic.any():
-        seen, share = np.flatnonzero(toxic), toxic.sum() / counts.sum()
+        seen, share = np.flatnonzero(toxic), toxic.sum() / (clean.sum() + toxic.sum())
         ratio = (toxic[seen] / share + prior) / (clean[seen] / (1 - share) + prior)
         scale[seen] = np.maximum(np.log(ratio), 0)
     scale[_BIAS] = 1
@@ -174,16 +158,15 @@ def fit_toxicity(
     features: HashedFeatures = HashedFeatures(),
     ftrl: Ftrl = Ftrl(),
     max_examples: int = 50_000,
-    shard_bytes: int = 12 << 20,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic`` as 0 or 1) covers.
 
-    At most ``max_examples`` labels are used, chosen by a hash of their ids, and a task holds about
-    ``shard_bytes`` of text. Null ids and null labels are passed over, and an id with several
-    labels is toxic if any says so. Without examples the model has no weights and scores 0.5.
+    At most ``max_examples`` labels are used, chosen by a hash of their ids. The model does not
+    depend on how the rows are laid out. Null ids and null labels are passed over, and an id with
+    several labels is toxic if any says so. Without examples it has no weights and scores 0.5.
     """
     chosen = (
-        labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+        labels.select("doc_id", F.col("toxic").cast("boolean").cast("int").alias("toxic"))
         .dropna()
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
@@ -191,21 +174,14 @@ def fit_toxicity(
         .limit(max_examples)
     )
     examples = attach(docs.select("doc_id", "text"), chosen, ["doc_id"])
-    examples = write_scratch(examples, "toxicity-examples")
-    n_bytes = examples.agg(F.sum(F.octet_length("text"))).first()[0]
-    n_shards = math.ceil((n_bytes or 1) / shard_bytes)
-
-    def learn(batch: pa.RecordBatch) -> Iterator[list]:
-        for start, stop in pairwise(bounds_from_keys(len(batch), [batch["shard"].to_numpy()])):
-            shard = batch.slice(start, stop - start)
-            yield [*ftrl.fit([*features.examples(shard)], features.size)]
-
-    dealt = examples.withColumns(
-        {"shard": F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)), "turn": F.hash("doc_id")}
-    )
-    learned = map_groups(dealt, ["shard"], ["turn", "doc_id"], learn, "slot int, weight double")
-    slots, totals = learned.groupBy("slot").sum("weight").toArrow().sort_by("slot")
-    return ToxicityModel(features, slots.to_numpy(), totals.to_numpy() / n_shards)
+    examples = spread(write_scratch(examples, "toxicity-examples"))
+    slots, scale = _telling_features(examples, features)
+    extracted = write_scratch(_extract(examples, features, slots), "toxicity-features")
+    state = np.zeros((len(slots), 2), np.float32)
+    for _ in range(ftrl.epochs):
+        state = _after_epoch(extracted, ftrl, scale, state)
+    weights = ftrl.weights(*state.T) * scale
+    return ToxicityModel(features, slots[weights != 0], weights[weights != 0])
 
 
 def score_toxicity(
@@ -213,7 +189,8 @@ def score_toxicity(
 ) -> DataFrame:
     """Give each row the ``score``, from 0 to 1, that its whole text is toxic.
 
-    Null and empty texts are scored by the bias alone. Repeated rows are scored once each.
+    Null and empty texts are scored by the bias alone, and a long text by all its features. Repeated
+    rows are scored once each, and an empty table gives an empty result.
     """
     features = model.features
     shared = docs.sparkSession.sparkContext.broadcast((model.slots, model.weights))
@@ -229,5 +206,67 @@ def score_toxicity(
     return map_slices(docs, score, "score double", keep)
 
 
+def _telling_features(examples: DataFrame, features: HashedFeatures) -> list[np.ndarray]:
+    """The coordinates that lean to the toxic texts, and their ``leaning``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        counts = np.zeros((2, features.size), np.int32)
+        for batch in batches:
+            for slots, _, label in features.examples(batch):
+                counts[label, slots] += 1
+        yield [[0, 1], [pa.compress(own, "zstd", asbytes=True) for own in counts]]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        counts = np.zeros((2, features.size), np.int32)
+        for label, packed in (row for batch in batches for row in zip(*batch.columns)):
+            unpacked = pa.decompress(packed.as_buffer(), 4 * features.size, "zstd")
+            counts[label.as_py()] += np.frombuffer(unpacked, np.int32)
+        scale = leaning(*counts)
+        yield [np.flatnonzero(scale), scale[scale > 0]]
+
+    counted = map_partitions(examples.coalesce(_COUNTING_TASKS), count, "toxic int, counts binary")
+    telling = map_partitions(counted.repartition(1), compare, "slot int, scale float")
+    return [column.to_numpy() for column in to_batch(telling.toArrow()).columns]
+
+
+def _extract(examples: DataFrame, features: HashedFeatures, slots: np.ndarray) -> DataFrame:
+    """Each example's ``places`` among the given coordinates, and its ``values`` there."""
+    shared = examples.sparkSession.sparkContext.broadcast(slots)
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        used = np.zeros(features.size, bool)
+        used[shared.value] = True
+        place_of = np.cumsum(used, dtype=np.int32) - 1
+        for batch in batches:
+            own, values, _ = zip(*features.examples(batch, used))
+            places = [place_of[found].tobytes() for found in own]
+            values = [found.astype(np.float32).tobytes() for found in values]
+            yield [batch["turn"], batch["toxic"], places, values]
+
+    rows = examples.withColumn("turn", F.xxhash64("doc_id", "text"))
+    return map_partitions(rows, extract, "turn long, toxic int, places binary, values binary")
+
+
+def _after_epoch(rows: DataFrame, ftrl: Ftrl, scale: np.ndarray, state: np.ndarray) -> np.ndarray:
+    """The state after one task has streamed over all extracted examples."""
+    shared = rows.sparkSession.sparkContext.broadcast((scale, state))
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        factors, own_state = shared.value[0], shared.value[1].copy()
+
+        def example(row: dict) -> Example:
+            places = np.frombuffer(row["places"], np.int32)
+            return places, np.frombuffer(row["values"], np.float32) * factors[places], row["toxic"]
+
+        for batch in batches:
+            ftrl.learn(map(example, batch.to_pylist()), own_state)
+        yield [*own_state.T]
+
+    in_order = rows.coalesce(1).sortWithinPartitions("turn")
+    learned = to_batch(map_partitions(in_order, learn, "z float, n float").toArrow())
+    shared.destroy()
+    return np.column_stack(learned.columns) if len(learned) else state
+
+
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margin))

@@ -1,11 +1,18 @@
+import math
 import random
+import re
+import string
 import zlib
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
+from pyspark.sql import functions as F
 
 from steadyk.llm import queries
+from steadyk.llm.texts import chain_hash
 from steadyk.llm.toxicity import Ftrl, HashedFeatures, fit_toxicity, leaning, score_toxicity
 from tests.brute_force import assert_same_rows, table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, write_documents
@@ -23,28 +30,60 @@ def labelled_texts(n):
     return texts, [int(i % 5 < 2) for i in range(n)]
 
 
-def test_updates_follow_the_published_algorithm():
-    ftrl, draw = Ftrl(alpha=0.5, l1=0.6, epochs=2), np.random.default_rng(0)
-    examples = [(draw.permutation(9)[:3], draw.random(3), i % 2) for i in range(40)]
-    z, n = np.zeros((2, 9))
-    for slots, values, label in examples * 2:
-        scale = (ftrl.beta + np.sqrt(n)) / ftrl.alpha + ftrl.l2
-        w = np.where(abs(z) <= ftrl.l1, 0, -(z - np.sign(z) * ftrl.l1) / scale)
-        error = 1 / (1 + np.exp(-w[slots] @ values)) - label
-        for i, g in zip(slots, error * values):
-            z[i] += g - (np.sqrt(n[i] + g * g) - np.sqrt(n[i])) / ftrl.alpha * w[i]
+def plain_features(text, bits=22):
+    """One text's coordinates and values, word by word."""
+    spaced = re.sub(f"[{re.escape(string.punctuation)}]", " ", text)
+    words, counts = [word.lower() for word in spaced.split()], Counter()
+    hashes = [np.array([xxhash.xxh3_64_intdigest(word.encode())], np.uint64) for word in words]
+    for i, word in enumerate(words):
+        for form in (word, word[:4], word[:6]):
+            counts[1 + (xxhash.xxh3_64_intdigest(form.encode()) >> 64 - bits)] += 1
+        for gap, later in enumerate(hashes[i + 1 : i + 4], 1):
+            counts[1 + 2**bits + (chain_hash(hashes[i] + gap, later).item() >> 64 - bits)] += 1
+    damping = (1 + len(words) / 100) ** -0.25
+    return {0: 1.0} | {slot: min(count, 2) * damping for slot, count in counts.items()}
+
+
+def plain_weights(examples, ftrl=Ftrl()):
+    """The published algorithm on dictionaries, with values scaled by their log-count ratio."""
+    clean, toxic = (Counter(i for x, y in examples if y == label for i in x) for label in (0, 1))
+    share = toxic.total() / (clean + toxic).total()
+    ratios = {i: (toxic[i] / share + 10) / (clean[i] / (1 - share) + 10) for i in clean + toxic}
+    scale = {i: max(math.log(ratio), 0) for i, ratio in ratios.items()} | {0: 1}
+    z, n = Counter(), Counter()
+
+    def weight(i):
+        excess = math.copysign(max(abs(z[i]) - ftrl.l1, 0), z[i])
+        return -excess / ((ftrl.beta + math.sqrt(n[i])) / ftrl.alpha + ftrl.l2)
+
+    for x, y in examples * ftrl.epochs:
+        error = 1 / (1 + math.exp(-sum(weight(i) * scale[i] * x[i] for i in x))) - y
+        for i in x:
+            g = error * scale[i] * x[i]
+            z[i] += g - (math.sqrt(n[i] + g * g) - math.sqrt(n[i])) / ftrl.alpha * weight(i)
             n[i] += g * g
-    np.testing.assert_allclose(ftrl.learn(examples, 9), [z, n], atol=1e-4)
+    return Counter({i: weight(i) * scale[i] for i in scale})
+
+
+def test_scores_equal_a_plain_learner_in_any_layout(spark, configure):
+    texts, toxic = labelled_texts(400)
+    docs, labels = documents(spark, texts), table(spark, [*enumerate(toxic[:300])], LABELS)
+    order = docs.where("doc_id < 300").orderBy(F.xxhash64("doc_id", "text")).collect()
+    weights = plain_weights([(plain_features(row.text), toxic[row.doc_id]) for row in order])
+    margins = [sum(weights[i] * x for i, x in plain_features(text).items()) for text in texts]
+    scored = by_id(score_toxicity(docs, fit_toxicity(docs, labels)))
+    expected = 1 / (1 + np.exp(-np.array(margins)))
+    np.testing.assert_allclose([row.score for row in scored], expected, atol=1e-4)
+
+    configure({"spark.sql.shuffle.partitions": 3})
+    assert by_id(score_toxicity(docs, fit_toxicity(docs.repartition(11), labels))) == scored
 
 
 def test_only_features_that_lean_to_toxic_texts_are_learned_from():
-    toxic, clean = (np.array([0, 1, 2]), np.ones(3), 1), (np.array([0, 2, 3]), np.ones(3), 0)
-    examples = [toxic, clean] * 20
-    np.testing.assert_allclose(leaning(examples, 5), [1, np.log(5), 0, 0, 0], rtol=1e-6)
-    slots, weights = Ftrl(l1=0.1).fit(examples, 5)
-    assert list(slots) == [0, 1] and weights[0] < 0 < weights.sum()
-    for one_sided in ([], [toxic], [clean]):
-        assert list(leaning(one_sided, 5)) == [1, 0, 0, 0, 0]
+    clean, toxic, none = np.array([[20, 0, 20, 20, 0], [20, 20, 20, 0, 0], [0] * 5])
+    np.testing.assert_allclose(leaning(clean, toxic), [1, np.log(5), 0, 0, 0], rtol=1e-6)
+    for one_sided in ((none, none), (none, toxic), (clean, none)):
+        assert list(leaning(*one_sided)) == [1, 0, 0, 0, 0]
 
 
 def test_features_never_span_two_texts():
@@ -69,11 +108,11 @@ def test_held_out_labels_are_predicted_but_never_read(spark, tmp_path):
     assert_same_rows(queries.toxicity_scores(spark, folder), scored)
 
 
-def test_shards_give_a_sparse_model_that_scores_odd_rows(spark):
+def test_the_model_is_sparse_and_scores_odd_rows(spark):
     texts, toxic = labelled_texts(1500)
     labels = [*enumerate(toxic), (0, 0), (1500, 0), (1501, None), (None, 1), (9999, 1)]
     docs = documents(spark, [*texts, None, "unlabelled"])
-    model = fit_toxicity(docs, table(spark, labels, LABELS), shard_bytes=100_000)
+    model = fit_toxicity(docs, table(spark, labels, LABELS))
     assert len(model.slots) < 1000
 
     long = "calm " * 200_000
