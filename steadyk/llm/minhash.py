@@ -1,6 +1,7 @@
 """Shingle sets and their circulant MinHash signatures (Li and Li, 2022)."""
 
 from dataclasses import dataclass
+from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
@@ -13,6 +14,19 @@ from steadyk.llm.texts import Words, chain_hash, hash_strings
 _SHINGLES_AT_ONCE = 1024
 
 
+@dataclass(frozen=True)
+class Similarity:
+    """Two texts are linked if their sets of ``width``-word shingles reach a Jaccard similarity."""
+
+    threshold: Fraction = Fraction(3, 4)
+    width: int = 5
+
+    def holds(self, shared: np.ndarray | int, summed_sizes: np.ndarray | int) -> np.ndarray | bool:
+        """Whether two sets with this intersection are linked, in exact arithmetic."""
+        least, of = self.threshold.as_integer_ratio()
+        return (shared * (least + of) >= least * summed_sizes) & (summed_sizes > 0)
+
+
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct shingles of ``width`` words, as 64-bit hashes in ascending order.
 

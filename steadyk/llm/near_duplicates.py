@@ -1,6 +1,6 @@
 """Groups of near-duplicate documents: circulant MinHash, banding and exact verification.
 
-No bucket is capped and none is expanded into its pairs.
+No bucket is capped, and the pairs of none are listed.
 
 1. Documents with the same shingle set are replaced by one of them.
 2. Each member of a band's bucket is verified against one pivot. That joins a group of near copies
@@ -12,12 +12,11 @@ No bucket is capped and none is expanded into its pairs.
 4. Of documents that share the same shingles with other components, the smallest is the most similar
    to any partner and leads them. What is left of the index is verified against those leaders that
    neither the sizes nor the bitmaps of the sets (Sandes et al., 2020) rule out.
+5. Shingles with many leaders, as in pages made from one template, stay out of that join, which is
+   therefore linear. The documents that they tie together are compared once each, in tiles.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from fractions import Fraction
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,20 +26,16 @@ from pyspark.sql import functions as F
 
 from steadyk.functions.batches import bounds_from_keys, to_vectors
 from steadyk.llm.components import connect
-from steadyk.llm.minhash import CirculantMinHash, shingle_sets
+from steadyk.llm.minhash import CirculantMinHash, Similarity, shingle_sets
+from steadyk.llm.similarity_tiles import link_families
 from steadyk.llm.texts import SLICE_BYTES, byte_lengths, hash_strings, map_slices, ragged, slices
 from steadyk.operators.partitioning import attach, lookup, restrict
 from steadyk.sources.workspace import write_scratch
 
 _BITMAP_WORDS = 16
 
-
-@dataclass(frozen=True)
-class Similarity:
-    """Two texts are linked if their sets of ``width``-word shingles reach a Jaccard similarity."""
-
-    threshold: Fraction = Fraction(3, 4)
-    width: int = 5
+# Under a shingle with more leaders than this, tiles are cheaper than meeting each leader.
+_FEW_LEADERS = 64
 
 
 def near_duplicates(
@@ -74,11 +69,11 @@ def near_duplicates(
     unsettled = _spanning(_in_components(members.where("size > 2"), stars))
     texts = _in_components(restrict(texts, unsettled, ["doc_id"]), stars)
     index = write_scratch(_index_rare_shingles(texts, similarity), "rare-shingles")
-    for propose in (_pairs_with_smallest, partial(_pairs_with_leaders, similarity=similarity)):
+    for find_links in (_links_with_smallest, _remaining_links):
         index = write_scratch(_prune(_in_components(index, stars)), "rare-shingles")
         if index.isEmpty():
             break
-        links = _confirm(propose(index), texts, similarity)
+        links = find_links(index, texts, similarity)
         if not links.isEmpty():
             stars = connect(stars.unionByName(links))
 
@@ -96,7 +91,10 @@ def drop_near_duplicates(
     similarity: Similarity = Similarity(),
     minhash: CirculantMinHash = CirculantMinHash(),
 ) -> DataFrame:
-    """The rows that ``near_duplicates`` keeps, with all their columns and one row for each id."""
+    """The rows that ``near_duplicates`` keeps, with all their columns.
+
+    Of rows that repeat an id, the one with the least text stays.
+    """
     affected = write_scratch(
         near_duplicates(docs, similarity, minhash)
         .groupBy("doc_id")
@@ -106,7 +104,8 @@ def drop_near_duplicates(
     )
     rows = docs.select("doc_id", F.struct("*").alias("whole"))
     single = attach(rows, affected.select("doc_id"), ["doc_id"], "left_anti")
-    repeated = restrict(rows, affected.where("kept"), ["doc_id"]).dropDuplicates(["doc_id"])
+    repeated = restrict(rows, affected.where("kept"), ["doc_id"]).groupBy("doc_id")
+    repeated = repeated.agg(F.min_by("whole", F.struct("whole.text")).alias("whole"))
     return single.unionByName(repeated).select("whole.*")
 
 
@@ -157,11 +156,10 @@ def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     def compare(batch: pa.RecordBatch) -> list:
         coded = pa.concat_arrays([batch["text_a"], batch["text_b"]]).dictionary_encode()
         sets = shingle_sets(coded.dictionary, similarity.width)
-        least, of = similarity.threshold.as_integer_ratio()
         linked = []
         for a, b in coded.indices.to_numpy().reshape(2, -1).T.tolist():
             shared = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-            linked.append(shared * of >= least * (len(sets[a]) + len(sets[b]) - shared) > 0)
+            linked.append(similarity.holds(shared, len(sets[a]) + len(sets[b])))
         return [linked]
 
     rows = pairs.distinct()
@@ -249,10 +247,32 @@ def _prune(index: DataFrame) -> DataFrame:
     return spanning.where("smallest.size <= max_partner")
 
 
-def _pairs_with_smallest(index: DataFrame) -> DataFrame:
+def _links_with_smallest(index: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Among documents that share a passage, the smallest is the most similar to all others."""
     apart = index.where("component != smallest.component")
-    return apart.selectExpr("doc_id AS a", "smallest.doc_id AS b")
+    return _confirm(apart.selectExpr("doc_id AS a", "smallest.doc_id AS b"), texts, similarity)
+
+
+def _remaining_links(index: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links with leaders under most shingles, and those that tiles find under crowded ones."""
+    cores = index.groupBy("shingle", "core.hash").agg(F.expr("count_if(component != main) AS n"))
+    crowded = cores.groupBy("shingle").agg(F.expr("least(count(*), sum(n)) AS n"))
+    crowded = write_scratch(crowded.where(F.col("n") > _FEW_LEADERS).drop("n"), "crowded")
+    if crowded.isEmpty():
+        return _confirm(_pairs_with_leaders(index, similarity), texts, similarity)
+
+    inside, outside = (lookup(index, crowded, ["shingle"], how) for how in ("semi", "anti"))
+    ties = connect(inside.selectExpr("doc_id AS a", "smallest.doc_id AS b").distinct())
+    members = _in_components(inside.selectExpr("doc_id", "component AS known").distinct(), ties)
+    members = write_scratch(members.toDF("doc_id", "component", "family"), "families")
+    tiled = link_families(attach(texts.drop("component"), members, ["doc_id"]), similarity)
+
+    pairs = _pairs_with_leaders(outside, similarity).distinct()
+    for end in "ab":
+        families = members.selectExpr(f"doc_id AS {end}", f"family AS family_{end}")
+        pairs = lookup(pairs, families, [end], "left")
+    untiled = pairs.where("(family_a = family_b) IS NOT TRUE").select("a", "b")
+    return tiled.unionByName(_confirm(untiled, texts, similarity))
 
 
 def _pairs_with_leaders(index: DataFrame, similarity: Similarity) -> DataFrame:

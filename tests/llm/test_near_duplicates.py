@@ -74,7 +74,27 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     long = numbered(0, 150_000)
-    texts = [long, f"{long} more", "same row", "same row", "same row", None]
-    docs = documents(spark, texts, ids=[4, 3, 5, 5, None, 6])
+    texts = [long, f"{long} more", "the same id", "same row", "same row", "same row", None]
+    docs = documents(spark, texts, ids=[4, 3, 5, 5, 5, None, 6])
     kept = drop_near_duplicates(docs)
-    assert kept.columns == docs.columns and [row.doc_id for row in by_id(kept)] == [None, 3, 5, 6]
+    expected = [(None, "same row"), (3, texts[1]), (5, "same row"), (6, None)]
+    assert kept.columns == docs.columns and [row[:2] for row in by_id(kept)] == expected
+
+
+def test_an_empty_table_has_no_groups(spark):
+    assert near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_four_thousand_pages_of_one_template_equal_comparing_all_pairs(spark):
+    fields = np.random.default_rng(0).integers(0, 24, (4000, 12))
+    form = np.tile(np.array(numbered(0, 250).split(), object), (len(fields), 1))
+    form[:, 10:250:20] = fields.astype(str)
+    # Each field in which two pages differ takes five of their 246 shingles.
+    shared = 246 - 5 * sum((column[:, None] != column).astype(np.int16) for column in fields.T)
+    linked, expected = 4 * shared >= 3 * (492 - shared), np.arange(len(fields), dtype=np.int16)
+    while (expected != (lowest := np.where(linked, expected, 4000).min(axis=1))).any():
+        expected = lowest
+
+    groups = by_id(near_duplicates(documents(spark, [*map(" ".join, form)])))
+    assert [row.component_id for row in groups] == list(expected)
+    assert 2000 < len(set(expected)) < 3900
