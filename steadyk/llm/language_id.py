@@ -1,162 +1,30 @@
-"""Language identification by interpolated Kneser-Ney character models (Chen and Goodman, 1999).
-
-Spark counts the character n-grams inside the words of all labelled texts, and derives continuation
-counts, discounts and probabilities from those counts. Each language's model is then two sorted
-arrays of hashes with their values, pruned to a fixed total size and sent to every task. A text gets
-the language that needs the fewest bits per character for it.
+"""Language identification by character models, with calibrated rejection.
 
+A text gets the language whose model in ``char_models`` needs the fewest bits per character for it.
 Rejection is calibrated on a tenth of the texts, under models that have not seen them. Such a text
 shows under its own language what a true match costs, and under the runner-up what a language that
 was never learned would cost.
 """
 
 import math
-import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from steadyk.llm.columns import carried, heaviest, unpack
-from steadyk.llm.texts import (
-    Words,
-    code_points,
-    hash_strings,
-    map_slices,
-    release_memory,
-    text_slices,
-    to_objects,
-)
-from steadyk.operators.partitioning import lookup, union_all
+from steadyk.llm.char_models import UNSEEN_BITS, CharModels, fit_char_models
+from steadyk.llm.columns import bind, carried, unpack
+from steadyk.operators.partitioning import union_all
 from steadyk.sources.workspace import write_scratch
 
 UNDETERMINED = "und"
 
-# What a character costs under the uniform distribution in which all interpolation ends.
-_UNSEEN_BITS = 16.0
 # The characters of evidence at which a text's surplus of bits is half believed.
 _HALF_TRUST_CHARS = 20
 # A text is never rejected while its odds of a true match are better than these.
 _REJECTION_ODDS = 1 / 9
-# Identifiers, keys and addresses: their letters belong to no language.
-_CODE = "^[!-~]*[0-9][!-~]*$"
-_BLANK = ord(" ")
-_LARGE_SLICES = partial(text_slices, limit=3 << 20)
-
-
-@dataclass(frozen=True)
-class HashArray:
-    """Values under sorted 64-bit keys."""
-
-    keys: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def of_sums(cls, strings: pa.Array, values: np.ndarray) -> "HashArray":
-        """The total of the values of each distinct string."""
-        keys, places = np.unique(hash_strings(strings), return_inverse=True)
-        return cls(keys, np.bincount(places, values))
-
-    def get(self, keys: np.ndarray) -> np.ndarray:
-        """The value of each key, or 0."""
-        places = np.searchsorted(self.keys, keys) % len(self.keys)
-        return np.where(self.keys[places] == keys, self.values[places], 0)
-
-
-class Grams:
-    """The distinct character n-grams of a vocabulary, and which word has which.
-
-    Letters and their marks are lower-cased, and anything else ends a word. An n-gram's last
-    character is the one predicted: a letter, or the blank that ends a word. Blanks fill its start.
-    ASCII words that hold a digit are passed over.
-    """
-
-    def __init__(self, vocabulary: pa.Array, order: int):
-        is_code = pc.match_substring_regex(vocabulary, _CODE)
-        lowered, gap = pc.if_else(is_code, "", pc.utf8_lower(vocabulary)), " " * (order - 1)
-        chars = code_points(gap.join(["", *to_objects(lowered), " "]))
-        symbols = np.full(chars.max() + 1, _BLANK, np.uint32)
-        for code in np.flatnonzero(np.bincount(chars)):
-            if unicodedata.category(chr(code))[0] in "LM":
-                symbols[code] = code
-        windows = sliding_window_view(symbols[chars], order)
-        scored = np.flatnonzero((windows[:, -1] != _BLANK) | (windows[:, -2] != _BLANK))
-        spans = pc.utf8_length(lowered).to_numpy() + len(gap)
-        self.word_nos = np.repeat(np.arange(len(spans), dtype=np.int32), spans)[scored]
-
-        rows = [None, pa.py_buffer(windows[scored])]
-        coded = pa.Array.from_buffers(pa.binary(4 * order), len(scored), rows).dictionary_encode()
-        distinct = np.zeros((len(coded.dictionary), order), np.uint32)
-        distinct.flat = np.frombuffer(coded.dictionary.buffers()[1], np.uint32, distinct.size)
-        for column in range(order - 3, -1, -1):
-            distinct[distinct[:, column + 1] == _BLANK, column] = _BLANK
-        self.gram_nos = coded.indices.to_numpy()
-        self.strings = pa.array(distinct.view(f"U{order}").ravel().tolist(), pa.string())
-
-
-@dataclass(frozen=True)
-class CharModels:
-    """For each language, the discounted probability of each n-gram and their sum per context."""
-
-    order: int
-    languages: dict[str, tuple[HashArray, HashArray]]
-
-    @classmethod
-    def of(cls, masses: pa.Table, order: int) -> "CharModels":
-        """Build the arrays from rows of ``lang``, ``gram`` and ``mass``."""
-        languages = {}
-        for name in sorted(masses["lang"].unique().to_pylist()):
-            own = masses.filter(pc.field("lang") == name)
-            grams, mass = own["gram"].combine_chunks(), own["mass"].to_numpy()
-            contexts = pc.utf8_slice_codeunits(grams, 0, -1)
-            languages[name] = HashArray.of_sums(grams, mass), HashArray.of_sums(contexts, mass)
-            release_memory()
-        return cls(order, languages)
-
-    def probabilities(self, grams: pa.Array) -> Iterator[np.ndarray]:
-        """Language by language, the probability of each n-gram's last character after the others.
-
-        What a context's n-grams leave over, by discounts or pruning, goes to the shorter context.
-        """
-        levels = []
-        for _ in range(self.order):
-            contexts = pc.utf8_slice_codeunits(grams, 0, -1).dictionary_encode()
-            shorter = pc.utf8_slice_codeunits(grams, 1, self.order).dictionary_encode()
-            keys = hash_strings(grams), hash_strings(contexts.dictionary)
-            levels.append((*keys, contexts.indices.to_numpy(), shorter.indices.to_numpy()))
-            grams = shorter.dictionary
-        for masses, spent in self.languages.values():
-            chances = np.full(len(grams), 2**-_UNSEEN_BITS)
-            for gram_keys, context_keys, context_nos, shorter_nos in reversed(levels):
-                left_over = (1 - spent.get(context_keys))[context_nos]
-                chances = masses.get(gram_keys) + left_over * chances[shorter_nos]
-            yield chances
-
-    def rank(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """Each text's ``best`` and ``second`` language, their cross-entropies, and ``n_chars``."""
-        release_memory()
-        names = pa.array([*self.languages, None, None], pa.string())
-
-        def compare(batch: pa.RecordBatch) -> list:
-            words = Words.split(batch["text"])
-            grams = Grams(words.vocabulary, self.order)
-            per_word = partial(np.bincount, grams.word_nos, minlength=len(words.vocabulary))
-            n_chars = words.totals(per_word())
-            bits = np.full((len(names), len(batch)), np.inf)
-            for own, chances in zip(bits, self.probabilities(grams.strings)):
-                total = words.totals(per_word(-np.log2(chances)[grams.gram_nos]))
-                own[:] = total / np.maximum(n_chars, 1)
-            top = np.argsort(bits, axis=0, kind="stable")[:2]
-            return [*map(names.take, top), *np.take_along_axis(bits, top, axis=0), n_chars]
-
-        fields = "best string, second string, best_bits double, second_bits double, n_chars long"
-        return map_slices(rows, compare, fields, keep, cut=_LARGE_SLICES)
 
 
 @dataclass(frozen=True)
@@ -175,33 +43,23 @@ class LanguageModel:
 
 
 def fit_languages(
-    docs: DataFrame,
-    order: int = 5,
-    max_grams: int = 4_000_000,
-    false_rejections: float = 0.001,
+    docs: DataFrame, order: int = 5, false_rejections: float = 0.001
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of all rows; those with a null or no letter add nothing.
 
-    All models together keep at most ``max_grams`` n-grams, those most frequent in their language.
+    Every n-gram is kept, and a repeated row counts each time. An empty table teaches no language.
     Rejection is set to hit at most the share ``false_rejections`` of texts in learned languages.
     """
-    if order < 2:
-        raise ValueError("the order must be at least 2")
     rows = docs.select("text", "lang").dropna()
     # Going by the text keeps copies on one side, where they cannot vouch for each other.
-    rows = rows.withColumn("calibrates", F.pmod(F.xxhash64("text"), F.lit(10)) == 0)
-    counts = write_scratch(_count_grams(rows, order), "grams")
-    masses = heaviest(_kneser_ney(counts, order), "share", max_grams)
-    trial, final = (
-        CharModels.of(masses.where(which).select("lang", "gram", "mass").toArrow(), order)
-        for which in ("NOT is_final", "is_final")
-    )
+    rows = rows.withColumn("held_out", F.pmod(F.xxhash64("text"), F.lit(10)) == 0)
+    trial, final = fit_char_models(rows, order)
 
-    ranked = trial.rank(rows.where("calibrates"), ["lang"]).where("best = lang AND n_chars > 0")
+    ranked = _rank(rows.where("held_out"), trial, ["lang"]).where("best = lang AND n_chars > 0")
     ranked = write_scratch(ranked, "calibration")
     means = ranked.groupBy("lang").agg(F.round(F.avg("best_bits"), 6))
     typical = dict(sorted(means.collect()))
-    usual = np.mean([*typical.values()]).item() if typical else _UNSEEN_BITS / 4
+    usual = np.mean([*typical.values()]).item() if typical else UNSEEN_BITS / 4
     typical = {name: typical.get(name, usual) for name in final.languages}
 
     cases = union_all(
@@ -223,10 +81,11 @@ def identify_languages(
     from 0 to 1, is the chance that the text is in a learned language, times that of this language
     against the runner-up. A rejected text still names its nearest language. A text that is null or
     has no letter is ``und``, scores 0 and is rejected, as is every text if nothing was learned.
-    Repeated rows are answered once each.
+    All letters count, also those beside digits, and a long text costs time in proportion. Repeated
+    rows are answered once each, and an empty table gives an empty result.
     """
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered")
-    ranked = model.chars.rank(docs.select(carried(keep), "text", lettered), ["kept", "lettered"])
+    ranked = _rank(docs.select(carried(keep), "text", lettered), model.chars, ["kept", "lettered"])
     known = F.col("lettered") & F.col("best").isNotNull()
     surplus = _surplus("best", model.typical_bits)
     lead = (F.col("second_bits") - F.col("best_bits")) * F.greatest("n_chars", F.lit(1))
@@ -240,56 +99,16 @@ def identify_languages(
     )
 
 
-def _count_grams(rows: DataFrame, order: int) -> DataFrame:
-    """The ``uses`` of each n-gram, without and (``is_final``) with the calibrating texts."""
-
-    def by_language(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        kinds = 2 * batch["lang"].dictionary_encode().indices.to_numpy()
-        kinds += batch["calibrates"].to_numpy(zero_copy_only=False)
-        for kind in np.unique(kinds):
-            yield from _LARGE_SLICES(batch.filter(kinds == kind))
-
-    def count(batch: pa.RecordBatch) -> list:
-        words = Words.split(batch["text"])
-        grams = Grams(words.vocabulary, order)
-        uses = np.bincount(grams.gram_nos, np.bincount(words.codes)[grams.word_nos])
-        kind = (pa.repeat(batch[name][0], len(uses)) for name in ("lang", "calibrates"))
-        return [*kind, grams.strings, uses]
-
-    fields = "lang string, calibrates boolean, gram string, uses long"
-    return (
-        map_slices(rows, count, fields, reads=rows.columns, cut=by_language)
-        .groupBy("lang", "gram")
-        .agg(F.expr("sum(uses) AS uses"), F.expr("sum(IF(calibrates, 0, uses)) AS trial_uses"))
-        .selectExpr("lang", "gram", "stack(2, true, uses, false, trial_uses) AS (is_final, uses)")
-        .where("uses > 0")
-    )
-
-
-def _kneser_ney(counts: DataFrame, order: int) -> DataFrame:
-    """The discounted ``mass`` of the n-grams of all lengths, and their ``share`` of the language.
-
-    A shorter n-gram counts the distinct characters that precede it, however often each does. The
-    discount of each length is Ney's estimate from the n-grams that count 1 and 2.
-    """
-    model = ["is_final", "lang"]
-    levels = [counts.withColumn("n", F.col("uses"))]
-    for _ in range(order - 1):
-        shorter = levels[-1].groupBy(*model, F.expr("substring(gram, 2) AS gram"))
-        levels.append(shorter.agg(F.sum("uses").alias("uses"), F.count("*").alias("n")))
-    grams = write_scratch(union_all(levels).withColumn("length", F.length("gram")), "grams")
-    discounts = grams.groupBy(*model, "length").agg(
-        F.expr("(count_if(n = 1) + 1) / (count_if(n = 1) + 2 * count_if(n = 2) + 2) AS discount"),
-        F.sum("uses").alias("all_uses"),
-    )
-    # A context has at most one row for each character of the alphabet.
-    context = Window.partitionBy(*model, F.expr("left(gram, length - 1)"))
-    return lookup(grams, discounts, [*model, "length"]).select(
-        *model,
-        "gram",
-        (F.expr("n - discount") / F.sum("n").over(context)).alias("mass"),
-        F.expr("uses / all_uses AS share"),
-    )
+def _rank(rows: DataFrame, models: CharModels, keep: Sequence[str]) -> DataFrame:
+    """Each text's ``best`` and ``second`` language, their cross-entropies, and ``n_chars``."""
+    names = F.lit(models.languages).cast("array<string>").alias("name")
+    ranked = bind(models.measure(rows, keep), ranking=F.sort_array(F.arrays_zip("bits", names)))
+    columns = []
+    for number, place in enumerate(("best", "second")):
+        entry = F.get("ranking", number)
+        bits = F.coalesce(entry["bits"] / F.greatest("n_chars", F.lit(1)), F.lit(math.inf))
+        columns += [entry["name"].alias(place), bits.alias(f"{place}_bits")]
+    return ranked.select(*keep, "n_chars", *columns)
 
 
 def _surplus(place: str, typical_bits: dict[str, float]) -> Column:
@@ -306,7 +125,7 @@ def _calibrate(histogram: list[tuple], false_rejections: float) -> tuple[float,
     Two imagined cases and a weak pull towards even odds at 4 bits settle the fit on few rows.
     """
     prior = np.array([4.0, -1.0])
-    surplus, true, counts = np.array([(0, 1, 1), (_UNSEEN_BITS, 0, 1), *histogram], float).T
+    surplus, true, counts = np.array([(0, 1, 1), (UNSEEN_BITS, 0, 1), *histogram], float).T
     design, line = np.column_stack([np.ones(len(surplus)), surplus]), np.zeros(2)
     step = np.ones(2)
     while np.abs(step).max() > 1e-8:

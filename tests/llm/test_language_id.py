@@ -5,6 +5,7 @@ from collections import Counter
 import pandas as pd
 import pytest
 
+from steadyk import limits
 from steadyk.llm import queries
 from steadyk.llm.language_id import fit_languages, identify_languages
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
@@ -18,18 +19,17 @@ TEXTS = [prose(i, 60, LETTERS[lang]).title() + ", 42 it's." for i, lang in enume
 @pytest.fixture(scope="module")
 def model(spark):
     docs = documents(spark, [*TEXTS, None, "", "ignored"], langs=[*LANGS, "aa", "dd", None])
-    return fit_languages(docs, order=3)
+    return fit_languages(docs)
 
 
-def trigrams(text):
-    text = re.sub(r"(?<!\S)[!-~]*[0-9][!-~]*(?!\S)", "", text)
-    words = (f"  {word} " for word in re.findall(r"[^\W\d_]+", text.lower()))
-    return [word[i : i + 3] for word in words for i in range(len(word) - 2)]
+def grams(text):
+    words = (f"    {word} " for word in re.findall(r"[^\W\d_]+", text.lower()))
+    return [word[i : i + 5] for word in words for i in range(len(word) - 4)]
 
 
 def cross_entropy(training, text):
-    counts = {3: Counter(trigrams(training))}
-    for length in (2, 1):
+    counts = {5: Counter(grams(training))}
+    for length in (4, 3, 2, 1):
         counts[length] = Counter(gram[1:] for gram in counts[length + 1])
 
     def probability(gram):
@@ -43,11 +43,12 @@ def cross_entropy(training, text):
         own = max(level[gram] - discount, 0)
         return (own + discount * len(rivals) * lower) / sum(rivals) if rivals else lower
 
-    return sum(-math.log2(probability(gram)) for gram in trigrams(text)) / len(trigrams(text))
+    return sum(-math.log2(probability(gram)) for gram in grams(text)) / len(grams(text))
 
 
 def test_cross_entropy_equals_textbook_kneser_ney(spark, model):
     texts = [prose("new", 8, letters) + " x-y2z ä2b-c" for letters in LETTERS.values()]
+    texts += ["g9 h2i hig3 h264", "ö9 b2ü"]
     training = {lang: " ".join(TEXTS[LANGS.index(lang) :: 3]) for lang in LETTERS}
     for row, text in zip(by_id(identify_languages(documents(spark, texts), model)), texts):
         bits, lang = min((cross_entropy(training[lang], text), lang) for lang in LETTERS)
@@ -63,10 +64,25 @@ def test_unknown_languages_are_rejected_and_known_ones_kept(spark, model):
     assert rows[8].score > 0.9 and rows[9].score < 0.1 and rows[9].lang_pred in LETTERS
 
 
-def test_codes_do_not_count_against_a_text(spark, model):
-    texts = [prose(0, 3, LETTERS["cc"]) + ending for ending in ("", " x9qzw7kv" * 9)] + ["x9"]
-    plain, coded, code_only = by_id(identify_languages(documents(spark, texts), model))
-    assert plain[1:] == coded[1:] and code_only.lang_pred == "aa" and code_only.score <= 0.5
+def test_words_with_digits_are_judged_by_their_letters(spark, model):
+    texts = [prose(0, 9, LETTERS["bb"]).replace(" ", "2 ") + "2", "x9 q2w mp3 z264 " * 5]
+    known, unknown = by_id(identify_languages(documents(spark, texts), model))
+    assert (known.lang_pred, known.rejected, unknown.rejected) == ("bb", False, True)
+
+
+def test_shards_and_partitions_change_no_digit(spark, configure, model):
+    probes = documents(spark, [*TEXTS[:9], *ODD_TEXTS, *ODD_TEXTS])
+    whole = by_id(identify_languages(probes, model))
+    configure({limits.BROADCAST_VALUES: model.chars.size // 2, "spark.sql.shuffle.partitions": 3})
+    sharded = fit_languages(documents(spark, TEXTS, langs=LANGS).repartition(5))
+    assert by_id(identify_languages(probes.repartition(4), sharded)) == whole
+
+
+def test_equal_languages_tie_to_the_first_name(spark):
+    docs = documents(spark, TEXTS[:1] * 2, langs=["zz", "mm"])
+    model = fit_languages(docs, order=2)
+    assert {row.lang_pred for row in identify_languages(docs, model).collect()} == {"mm"}
+    assert identify_languages(documents(spark, []), model).collect() == []
 
 
 def test_texts_without_letters_are_undetermined(spark, model):
@@ -81,7 +97,7 @@ def test_texts_without_letters_are_undetermined(spark, model):
 @pytest.mark.parametrize(("lang", "expected"), [(None, ("und", True)), ("aa", ("aa", False))])
 def test_learning_from_one_text_or_none(spark, lang, expected):
     docs = documents(spark, TEXTS[:1], langs=[lang])
-    row = identify_languages(docs, fit_languages(docs, max_grams=400)).first()
+    row = identify_languages(docs, fit_languages(docs)).first()
     assert (row.lang_pred, row.rejected) == expected
 
 
