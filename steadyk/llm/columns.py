@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from steadyk.operators.partitioning import union_all
 from steadyk.sources.workspace import write_scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
-TEXT_KEY = ["id_key", "text_key"]
 
 
 def named(name: str) -> Column:
@@ -57,16 +57,6 @@ def positions(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
-def text_key() -> list[Column]:
-    """The columns ``TEXT_KEY``, which tell texts apart even where ids are null or repeated.
-
-    A short hash separates the few texts of one id. Any number of rows may lack an id, so a long
-    hash of the text stands in for it.
-    """
-    id_key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
-    return [id_key.alias("id_key"), F.hash("text").alias("text_key")]
-
-
 def in_fold(n_folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, written as text, leaves this remainder; false for null."""
     remainder = F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds
@@ -74,15 +64,19 @@ def in_fold(n_folds: int, fold: int) -> Column:
 
 
 def heaviest(rows: DataFrame, weight: str, max_rows: int) -> DataFrame:
-    """The rows whose positive ``weight`` reaches the lowest cut-off that ``max_rows`` allows.
+    """Of distinct rows, about the ``max_rows`` with the highest positive ``weight``; never more.
 
-    The cut-off is read from a histogram with 16 bins per doubling, so nothing is sorted.
+    The cut-off is read from a histogram with 16 bins per doubling, so nothing is sorted. The bin
+    that does not fit whole is divided again by a hash of its rows.
     """
-    rows = write_scratch(rows, "weights")
-    level = F.floor(16 * F.log2(weight))
-    total = 0
-    for found, count in sorted(rows.groupBy(level).count().collect(), reverse=True):
-        total += count
-        if total > max_rows:
-            return rows.where(level > found)
-    return rows
+    rows, chosen = write_scratch(rows, "weights"), []
+    for rank in (F.floor(16 * F.log2(weight)), F.pmod(F.xxhash64(*rows.columns), F.lit(4096))):
+        for level, count in sorted(rows.groupBy(rank).count().collect(), reverse=True):
+            if count > max_rows:
+                break
+            max_rows -= count
+        else:
+            return union_all([*chosen, rows])
+        chosen.append(rows.where(rank > level))
+        rows = rows.where(rank == level)
+    return union_all(chosen)

@@ -1,223 +1,184 @@
-"""SentencePiece encoding as a relational lattice, and decoding.
+"""Segmenting words as SentencePiece does, in a relational lattice of built-in Spark functions.
 
-Each distinct word of the corpus is segmented once. Its substrings are joined to the piece table,
-the matching edges are grouped by word, and Viterbi's recurrence is folded over them. The edges are
+A word's substrings up to the length of the longest piece are joined to the piece table, the
+matching edges are grouped by word, and Viterbi's recurrence is folded over them. The edges are
 those of ``PieceModel``, so the ids equal the library's for BPE and unigram models alike.
 
-A few words make up most of any corpus and would overload a join. Their ids are broadcast, up to a
-fixed number of words, and only the rare words are joined. Meanwhile a document is carried as the
-compressed list of its words' numbers, about a third the size of its text.
+A long word is read in blocks, each led by enough characters of the one before for any piece to
+begin there, and the fold carries the paths that end among those across.
 """
 
-import base64
 import json
-from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import pairwise
+from collections.abc import Sequence
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from steadyk.functions.batches import bounds_from_counts
-from steadyk.llm.columns import TEXT_KEY, bind, carried, text_key, unpack
+from steadyk.llm.columns import bind, without
 from steadyk.llm.pieces import NO_PIECE, Piece, PieceModel
-from steadyk.llm.texts import Words, common_words, map_slices, ragged, release_memory, slices
-from steadyk.session import shuffle_width
-
-# A word's lattice is one row, so longer words are first cut between their tokens.
-MAX_WORD_BYTES = 63
-
-_RARE = 0
-
-# Spark copies a fold's state at every step, so a path is just one number. From the top, its bits
-# hold its weight in millionths, 63 minus the start of its last edge, and that edge's node plus 1.
-# The greater number is the better path, and of equal weights the longer last edge wins.
-_NODE_BITS = 24
-_WEIGHT_SHIFT = _NODE_BITS + 6
-_EDGE = f"""struct(
-    stop,
-    start,
-    id,
-    stop - tail AS seam,
-    low + 1L AS low,
-    high + 1L AS high,
-    (bigint(score * 1e6) << {_WEIGHT_SHIFT}) + ((63L - start) << {_NODE_BITS}) + node + 1 AS gain
-)"""
-_PATH = f"(best[e.start] & {-1 << _WEIGHT_SHIFT}L) + e.gain"
-_NODE_AT_SEAM = f"best[e.seam] & {(1 << _NODE_BITS) - 1}L"
-_LAST_START = f"63 - ((best[%s] >> {_NODE_BITS}) & 63)"
-
-# ``best[i]`` is the best path over the first ``i`` characters. Edges come by their end.
-_VITERBI = f"""aggregate(edges, array(0L), (best, e) -> IF(
-    (e.stop = size(best) OR {_PATH} > best[e.stop])
-        AND {_NODE_AT_SEAM} >= e.low AND {_NODE_AT_SEAM} <= e.high,
-    array_append(IF(e.stop = size(best), best, slice(best, 1, e.stop)), {_PATH}),
-    best))"""
-
-# One bit for the end of each edge of the best path, traced back from the end of the word.
-_STOPS = f"""aggregate(sequence(size(best) - 1, 1), 1L << (size(best) - 1), (stops, i) ->
-    IF(getbit(stops, i) = 1, stops | (1L << int({_LAST_START % 'i'})), stops))"""
-_ON_PATH = f"filter(edges, e -> getbit(stops, e.stop) = 1 AND e.start = {_LAST_START % 'e.stop'})"
-
-
-def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """The ``ids`` of each ``word``; words are distinct and have 1 to 63 characters.
-
-    If they come partitioned by word, no substring or edge is ever shuffled.
-    """
-    columns = dict(zip(Piece._fields, zip(*model.pieces.values())))
-    table = words.sparkSession.createDataFrame(
-        pa.table({"piece": list(model.pieces), **columns}),
-        "piece string, id int, node int, size int, tail int, low int, high int, score double",
-    )
-    starts = f"sequence(greatest(stop - {max(columns['size'])}, 0), stop - 1)"
-    # A character that is no piece gets an edge without an id, and is spelled in bytes below.
-    fallback = {"node": NO_PIECE, "tail": 1, "low": NO_PIECE, "high": len(model.pieces), "score": 0}
-    edges = (
-        words.selectExpr("word", "explode(sequence(1, length(word))) AS stop")
-        .selectExpr("*", f"explode({starts}) AS start")
-        .selectExpr("*", "substring(word, start + 1, stop - start) AS piece")
-        .join(F.broadcast(table), "piece", "left")
-        .where("id IS NOT NULL OR stop - start = 1")
-        .fillna(fallback)
-    )
-    listed = F.sort_array(F.collect_list("edge")).alias("edges")
-    lattices = bind(edges, edge=F.expr(_EDGE)).groupBy("word").agg(listed)
-
-    def ids_of(edge: Column) -> Column:
-        spelled = _byte_ids(F.substring("word", edge.stop, 1), model)
-        return F.when(edge.id.isNotNull(), F.array(edge.id)).otherwise(spelled)
-
-    traced = bind(bind(lattices, best=F.expr(_VITERBI)), stops=F.expr(_STOPS))
-    return traced.select("word", F.flatten(F.transform(F.expr(_ON_PATH), ids_of)).alias("ids"))
-
-
-def encode(
-    docs: DataFrame,
-    model: PieceModel,
-    max_common_words: int = 500_000,
-    keep: Sequence[str] = ("doc_id",),
-) -> DataFrame:
-    """Give each row the ``ids`` of its whole text, without begin or end tokens.
-
-    ``max_common_words`` bounds the broadcast and never changes the result. Null and empty texts
-    get no ids. Repeated rows and rows with null or repeated ids are each encoded by their own text.
-    """
-    split = partial(model.split, max_bytes=MAX_WORD_BYTES)
-    spellings, known_ids = _share(common_words(docs, split, "true", max_common_words), model)
-    release_memory()
-
-    def number(batch: pa.RecordBatch) -> tuple[Words, np.ndarray]:
-        """The words of some texts, and their places from 1 among the common words."""
-        words = split(batch["text"])
-        found = pc.index_in(spellings.value, words.vocabulary).fill_null(-1).to_numpy()
-        places = np.full(len(words.vocabulary), _RARE, "<u4")
-        places[found[found >= 0]] = 1 + np.flatnonzero(found >= 0)
-        return words, places[words.codes]
-
-    def list_rare(batch: pa.RecordBatch) -> list:
-        words, places = number(batch)
-        rare = np.flatnonzero(places == _RARE)
-        bounds = np.searchsorted(rare, words.bounds)
-        return [ragged(words.vocabulary.take(words.codes[rare]), bounds)]
-
-    def pack(batch: pa.RecordBatch) -> list:
-        words, places = number(batch)
-        packed = [_compress(places[start:stop]) for start, stop in pairwise(words.bounds)]
-        return [np.diff(words.bounds), packed]
-
-    def by_words(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        return slices(batch, batch["n_words"].to_numpy(), 1 << 18)
-
-    def assemble(batch: pa.RecordBatch) -> list:
-        n_words = batch["n_words"].to_numpy()
-        places = np.concatenate([*map(_expand, batch["packed"].to_pylist(), n_words)])
-        rare = places == _RARE
-        places[rare] = 1 + len(known_ids.value) + np.arange(rare.sum())
-        rare_ids = batch["rare_ids"].flatten().cast(known_ids.value.type)
-        ids = pa.concat_arrays([*known_ids.value.chunks, rare_ids]).take(places - 1)
-        return [ragged(ids.values, ids.offsets.to_numpy()[bounds_from_counts(n_words)])]
-
-    keyed = docs.select(carried(keep), "text", *text_key())
-    rare = map_slices(keyed, list_rare, "words array<string>", TEXT_KEY)
-    packed = map_slices(keyed, pack, "n_words long, packed binary", ["kept", *TEXT_KEY])
-    whole = packed.join(_rare_ids(rare, model), TEXT_KEY, "left")
-    reads = ["n_words", "packed", "rare_ids"]
-    return unpack(map_slices(whole, assemble, "ids array<int>", ["kept"], reads, by_words), "ids")
-
-
-def decode(ids: Column, model: PieceModel) -> Column:
-    """The text of a list of ids; null for null.
-
-    It is the encoded text exactly, but that the space mark comes back as a space. Control tokens
-    give nothing, a null or unknown id gives the unknown token's sign, and bytes that form no
-    character give U+FFFD.
-    """
-    listed = json.dumps([base64.b64encode(surface).decode() for surface in model.surfaces])
-    surfaces = F.from_json(F.lit(listed), "array<binary>").cast("array<string>")
-    unknown = model.surfaces[model.unknown_id].decode()
-    text = F.array_join(F.transform(ids, lambda number: F.get(surfaces, number)), "", unknown)
-
-    def without_leading_space(whole: Column) -> Column:
-        return F.when(whole.startswith(" "), F.substr(whole, F.lit(2))).otherwise(whole)
-
-    return F.transform(F.array(F.make_valid_utf8(text)), without_leading_space)[0]
-
+from steadyk.sources.workspace import write_scratch
 
-def encode_and_verify(
-    docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",)
-) -> DataFrame:
-    """``encode``, with ``n_tokens`` and whether decoding gives the text back as ``round_trip``."""
-    digest = F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest")
-    rows = docs.select(carried(keep), "doc_id", "text", digest)
-    return unpack(
-        encode(rows, model, keep=["kept", "digest"]),
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (F.xxhash64(decode(F.col("ids"), model)) == F.col("digest")).alias("round_trip"),
-    )
+# A word's edges share one row, which takes kilobytes of memory per character. An unbroken run of
+# more bytes than this should come in parts.
+MAX_WORD_BYTES = 8192
 
+# The characters of a block with its lead, so that a place in it takes six bits.
+_BLOCK_CHARS = 63
 
-def _share(common: DataFrame, model: PieceModel) -> list[Broadcast]:
-    """Broadcast the common words, the most frequent first, and their ids."""
-    common = _by_word(common)
-    listed = segment_words(common, model).join(common, "word").toArrow()
-    listed = listed.sort_by([("recurrences", "descending")]).combine_chunks()
-    return [common.sparkSession.sparkContext.broadcast(listed[name]) for name in ("word", "ids")]
+# Spark copies a fold's state at every step, so a path is just one number. From the bottom, its bits
+# hold the id of its last edge, 63 minus that edge's start, and what later edges must know about it.
+_ID_BITS = 24
+_TOP_SHIFT = _ID_BITS + 6
+_TOP = f"{-1 << _TOP_SHIFT}L"
+_LAST_EDGE = f"((63L - start) << {_ID_BITS}) + id"
+_LAST_START = f"int(63 - (shiftright(%s, {_ID_BITS}) & 63))"
 
+# A character that is no piece has this id plus its code point, until it is spelled in bytes.
+_FIRST_CHARACTER_ID = 1 << (_ID_BITS - 1)
 
-def _by_word(rows: DataFrame) -> DataFrame:
-    """A word costs far more than its bytes, so its partitions must not be merged by size."""
-    return rows.repartition(shuffle_width(rows.sparkSession), "word")
 
+class _Recurrence(NamedTuple):
+    """SQL for Viterbi's recurrence, in which ``best[i]`` is the best path up to place ``i``.
 
-def _rare_ids(rare: DataFrame, model: PieceModel) -> DataFrame:
-    """Per text, the ids of each of its rare ``words`` in their order."""
-    uses = rare.select(*TEXT_KEY, F.posexplode("words").alias("slot", "word"))
-    # Both sides of the join read the same columns under the same filter, and so share one shuffle.
-    uses = _by_word(uses.where(" AND ".join(f"{name} IS NOT NULL" for name in uses.columns)))
-    turn = F.row_number().over(Window.partitionBy("word").orderBy(*TEXT_KEY, "slot"))
-    distinct = uses.withColumn("turn", turn).where("turn = 1")
-    encoded = uses.join(segment_words(distinct, model), "word")
-    in_order = F.sort_array(F.collect_set(F.struct("slot", "ids")))
-    return encoded.repartition(*TEXT_KEY).groupBy(*TEXT_KEY).agg(in_order.ids.alias("rare_ids"))
-
-
-def _byte_ids(character: Column, model: PieceModel) -> Column:
-    by_hex = {f"{byte:02X}": number for byte, number in enumerate(model.byte_ids)}
-    table = F.from_json(F.lit(json.dumps(by_hex)), "map<string, int>")
-    return F.transform(F.regexp_extract_all(F.hex(character), F.lit(".."), 0), lambda x: table[x])
-
-
-def _compress(places: np.ndarray) -> bytes:
-    """Most numbers are small, so their bytes compress well when laid out by significance."""
-    return pa.compress(places.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
-
+    ``step`` takes in an edge ``e`` with the ``fields``. Edges come by their end, longest first.
+    ``carry`` takes a ``path`` out of the paths ``before`` into the next block.
+    """
 
-def _expand(packed: bytes, count: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, 4 * count, "zstd"), np.uint8)
-    return planes.reshape(4, count).T.ravel().view("<u4")
+    fields: str
+    step: str
+    carry: str
+
+
+# The top bits are the weight in millionths. The greater number is the better path, and of equal
+# weights the longer last edge wins. Each block counts from 0 again, so no weight overflows.
+_EXTENDED = f"(best[e.start] & {_TOP}) + e.gain"
+_BY_WEIGHT = _Recurrence(
+    fields=f"start, (bigint(score * 1e6) << {_TOP_SHIFT}) + {_LAST_EDGE} AS gain",
+    step=f"""IF(e.stop = size(best), array_append(best, {_EXTENDED}),
+        IF({_EXTENDED} > best[e.stop], array_append(slice(best, 1, e.stop), {_EXTENDED}), best))""",
+    carry=f"path - (element_at(before, -1) & {_TOP})",
+)
+
+# Merges weigh 0 or minus infinity, so the first edge that passes its test wins. The top bits are
+# the node that later tests ask for.
+_BY_MERGES = _Recurrence(
+    fields=f"""stop - tail AS seam,
+        (low + 1L) << {_TOP_SHIFT} AS low,
+        (high + 2L) << {_TOP_SHIFT} AS beyond,
+        ((node + 1L) << {_TOP_SHIFT}) + {_LAST_EDGE} AS path""",
+    step="""IF(e.stop = size(best) AND best[e.seam] >= e.low AND best[e.seam] < e.beyond,
+        array_append(best, e.path), best)""",
+    carry="path",
+)
+
+_BLOCK_ENDS = """filter(sequence(1, size(edges)),
+    i -> NOT edges[i - 1].place DIV 4096 <=> get(edges, i).place DIV 4096)"""
+_PREVIOUS = "element_at(states, -1)"
+
+
+class Lattice:
+    """A model whose pieces are stored as a table, which is as large as its vocabulary."""
+
+    def __init__(self, spark: SparkSession, model: PieceModel):
+        if 2 * model.longest > _BLOCK_CHARS:
+            raise ValueError(f"pieces may have at most {_BLOCK_CHARS // 2} characters")
+        columns = dict(zip(Piece._fields, zip(*model.pieces.values())))
+        pieces = spark.createDataFrame(
+            pa.table({"piece": list(model.pieces), **columns}),
+            "piece string, id int, node int, size int, tail int, low int, high int, score double",
+        )
+        self._model, self._pieces = model, write_scratch(pieces.coalesce(1), "pieces")
+        self._recurrence = _BY_WEIGHT if any(columns["score"]) else _BY_MERGES
+
+    def segment(self, words: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Replace each row's ``word``, which is not empty, by its ``ids``.
+
+        Rows are distinct in ``keys``, which may include a short word itself. If they come
+        partitioned by one of the keys, no substring or edge is ever shuffled.
+        """
+        others = without(words.columns, [*keys, "word"])
+        by_word = self._edges(words).groupBy(*keys)
+        lattices = by_word.agg(
+            F.sort_array(F.collect_list("edge")).alias("edges"),
+            *(F.first(name).alias(name) for name in others),
+        )
+        folded = bind(lattices, bests=F.expr(self._forward()))
+        ids = F.flatten(F.transform(F.expr(self._backward()), self._spelled))
+        return folded.select(*keys, *others, ids.alias("ids"))
+
+    def _edges(self, words: DataFrame) -> DataFrame:
+        """One row per ``edge``: each piece in a word, and each character that is no piece."""
+        lead = self._model.longest
+        own = _BLOCK_CHARS - lead
+        cut = f"regexp_extract_all(word, '(?s).{{1,{own}}}', 0)"
+        led = f"transform(parts, (p, b) -> concat_ws('', right(get(parts, b - 1), {lead}), p))"
+        stretches = f"IF(length(word) > {own}, {_let('parts', cut, led)}, array(word))"
+        stops = f"sequence(IF(block = 0, 1, {lead + 1}), length(stretch))"
+        matched = (
+            words.selectExpr("*", f"posexplode({stretches}) AS (block, stretch)")
+            .selectExpr("*", f"explode({stops}) AS stop")
+            .selectExpr("*", f"explode(sequence(greatest(stop - {lead}, 0), stop - 1)) AS start")
+            .selectExpr("*", "substring(stretch, start + 1, stop - start) AS piece")
+            .join(F.broadcast(self._pieces), "piece", "left")
+            .where("id IS NOT NULL OR stop - start = 1")
+            .withColumn("id", F.coalesce("id", F.ascii("piece") + _FIRST_CHARACTER_ID))
+            .fillna(dict(node=NO_PIECE, tail=1, low=NO_PIECE, high=_FIRST_CHARACTER_ID, score=0))
+        )
+        place = "(block * 64L + stop) * 64 + start AS place"
+        return bind(matched, edge=F.expr(f"struct({place}, stop, {self._recurrence.fields})"))
+
+    def _forward(self) -> str:
+        """SQL for ``bests``: by block and place, the best path that the ``edges`` offer."""
+        lead, (_, step, carry) = self._model.longest, self._recurrence
+        # Inside a lambda ``slice`` would copy all edges for each block.
+        own = "transform(sequence(coalesce(get(ends, b - 1), 0), last - 1), i -> edges[i])"
+        blocks = _let("ends", _BLOCK_ENDS, f"transform(ends, (last, b) -> {own})")
+        carried = f"""IF(size(before) = 1, before,
+            transform(slice(before, {-lead - 1}, {lead + 1}), path -> {carry}))"""
+        by_block = f"aggregate(item, {_let('before', _PREVIOUS, carried)}, (best, e) -> {step})"
+        return f"""IF(element_at(edges, -1).place < 4096,
+            array(aggregate(edges, array(0L), (best, e) -> {step})),
+            {_scan(blocks, "array(0L)", by_block)})"""
+
+    def _backward(self) -> str:
+        """SQL for the paths at which the best one stops, traced back from the end of ``bests``."""
+        lead = self._model.longest
+
+        def trace(best: str, end: str, first: str) -> str:
+            step = f"IF({_LAST_START % 'stops[0]'} = i, array_prepend(stops, {best}[i]), stops)"
+            places = f"sequence(size({best}) - 1, {first})"
+            return f"aggregate({places}, array({best}[{end}]), (stops, i) -> {step})"
+
+        blocks = "transform(bests, (best, b) -> struct(best AS best, least(b, 1) AS led))"
+        left_at = f"size(item.best) - {lead + 1} + {_LAST_START % f'{_PREVIOUS}[0]'}"
+        beyond_the_end = f"array({(63 - lead) << _ID_BITS}L)"
+        by_block = trace("item.best", left_at, f"item.led * {lead} + 1")
+        return f"""IF(size(bests) = 1,
+            {_let("best", "bests[0]", trace("best", "size(best) - 1", "1"))},
+            flatten(reverse({_scan(f"reverse({blocks})", beyond_the_end, by_block)})))"""
+
+    def _spelled(self, path: Column) -> Column:
+        """The ids of a path's last edge: its own, those of its bytes, or the unknown id."""
+        own = path.bitwiseAND((1 << _ID_BITS) - 1).cast("int")
+        fallback = F.array(F.lit(self._model.unknown_id))
+        if self._model.byte_ids:
+            by_hex = {f"{byte:02X}": number for byte, number in enumerate(self._model.byte_ids)}
+            table = F.from_json(F.lit(json.dumps(by_hex)), "map<string, int>")
+            code_unit = F.unhex(F.lpad(F.hex(own - _FIRST_CHARACTER_ID), 8, "0"))
+            marked = F.decode(F.concat(F.lit("\ufeff".encode("utf-32-be")), code_unit), "UTF-32")
+            pairs = F.regexp_extract_all(F.hex(marked), F.lit(".."), 0)
+            fallback = F.transform(pairs, lambda pair: table[pair])
+        return F.when(own < _FIRST_CHARACTER_ID, F.array(own)).otherwise(fallback)
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """SQL for ``body`` with ``value`` computed once under a name."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _scan(items: str, start: str, step: str) -> str:
+    """SQL for the list of what ``step`` makes of each ``item`` and the ``_PREVIOUS`` result."""
+    return f"""aggregate({items}, array({start}), (states, item) -> array_append(states, {step}),
+        states -> slice(states, 2, size(states)))"""

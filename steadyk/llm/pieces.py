@@ -9,12 +9,14 @@ piece below its ``right`` part, later merges first, and number the pieces depth
 qualify are then one range. So a BPE edge weighs 0 if that range test holds, else minus infinity.
 """
 
+import math
 import os
-import pickle
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cached_property
 from itertools import count
+from pathlib import Path
 from typing import NamedTuple
 
 import ahocorasick
@@ -23,7 +25,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from steadyk.llm.texts import Words, from_bytes, to_bytes
+from steadyk.functions.batches import bounds_from_counts
+from steadyk.llm.texts import Words, from_bytes, ragged, to_bytes, to_objects
 
 SPACE_MARK = "▁"
 NO_PIECE = -1
@@ -49,81 +52,129 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def tokenizer_words(path: str) -> list[str]:
+    """The words of three or more letters that a model has as pieces, in lower case."""
+    library = SentencePieceProcessor(model_file=path)
+    pieces = map(library.id_to_piece, range(len(library)))
+    words = {piece[1:].lower() for piece in pieces if piece.startswith(SPACE_MARK)}
+    return sorted(word for word in words if word.isalpha() and len(word) >= 3)
+
+
+@dataclass(frozen=True)
+class Splitter:
+    """Cuts normalised texts wherever no piece can span the cut.
+
+    Each resulting word encodes by itself as it does within its text. Null and empty texts have no
+    words. A model ``normalises`` if it does more than put a space before a text.
+    """
+
+    joinable: np.ndarray
+    model_file: bytes
+    normalises: bool
+
+    def __call__(self, texts: pa.Array, max_bytes: float = math.inf) -> Words:
+        """A word of more than ``max_bytes`` is cut between tokens into parts of about that size."""
+        if self.normalises:
+            library = SentencePieceProcessor(model_proto=self.model_file)
+            texts = pa.array(map(library.normalize, to_objects(texts.fill_null(""))), pa.string())
+        data, bounds = to_bytes(pc.replace_substring(texts, SPACE_MARK, " "))
+        if not self.normalises:
+            filled = np.diff(bounds) > 0
+            data = np.insert(data, bounds[:-1][filled], ord(" "))
+            bounds = bounds + bounds_from_counts(filled)
+
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = ~self.joinable[(data[:-1].astype(np.uint16) << 8) | data[1:]]
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        if len(long := np.flatnonzero(np.diff(cuts) > max_bytes)):
+            for start, stop in zip(cuts[long], cuts[long + 1]):
+                starts = self._token_starts(data[start:stop])
+                is_cut[start + starts[np.unique(starts // max_bytes, return_index=True)[1]]] = True
+            cuts = np.flatnonzero(is_cut)
+        coded = from_bytes(data, cuts).dictionary_encode()
+        return Words(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, bounds))
+
+    @cached_property
+    def _model(self) -> "PieceModel":
+        return PieceModel(self.model_file)
+
+    def _token_starts(self, word: np.ndarray) -> np.ndarray:
+        """The places among a word's bytes at which its tokens begin."""
+        sizes = self._model.last_sizes(word.tobytes().decode()).tolist()
+        places = [len(sizes)]
+        while places[-1]:
+            places.append(places[-1] - (sizes[places[-1] - 1] or 1))
+        return np.flatnonzero(word & 0xC0 != 0x80)[places[:0:-1]]
+
+
+@dataclass(frozen=True)
+class Decoder:
+    """Joins lists of ids into texts, given the bytes that each id stands for."""
+
+    surfaces: pa.Array
+    unknown_id: int
+    leading_space: str
+
+    def __call__(self, lists: pa.ListArray) -> pa.Array:
+        ids = lists.flatten().fill_null(self.unknown_id).to_numpy()
+        ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown_id)
+        bounds = bounds_from_counts(lists.value_lengths().fill_null(0).to_numpy())
+        joined = to_objects(pc.binary_join(ragged(self.surfaces.take(ids), bounds), b""))
+        texts = [data.decode(errors="replace").removeprefix(self.leading_space) for data in joined]
+        return pa.array(texts, pa.string(), mask=to_objects(lists.is_null()))
+
+
 class PieceModel:
-    """A model file, read where the job is submitted and sent to the tasks with their code.
+    """A model file, read where the job is submitted. Tasks are sent only the parts that they use.
 
-    The model must fall back to bytes, put a space before each text and change it in no other way.
-    Pieces are kept with plain spaces in place of the space mark.
+    Pieces are kept with plain spaces in place of the space mark. ``byte_ids`` is None if the model
+    does not fall back to bytes, and ``is_lossless`` says that it does and normalises nothing.
     """
 
-    def __init__(self, path: str):
-        library = SentencePieceProcessor(model_file=path)
+    def __init__(self, path_or_content: str | bytes):
+        is_content = isinstance(path_or_content, bytes)
+        content = path_or_content if is_content else Path(path_or_content).read_bytes()
+        library = SentencePieceProcessor(model_proto=content)
         self.unknown_id = library.unk_id()
-        self.byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        untidy = " Ａ  b\tc\n"
-        if self.unknown_id in self.byte_ids or library.decode(library.encode(untidy)) != untidy:
-            raise ValueError(f"{path} normalises text or has no byte fallback")
-
-        self.surfaces = [library.decode([number]).encode() for number in range(len(library))]
-        for byte, number in enumerate(self.byte_ids):
-            self.surfaces[number] = bytes([byte])
+        byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
+        self.byte_ids = None if self.unknown_id in byte_ids else byte_ids
         special = (library.is_byte, library.is_control, library.is_unknown, library.is_unused)
         ids = {
             library.id_to_piece(number).replace(SPACE_MARK, " "): number
             for number in range(len(library))
             if not any(test(number) for test in special)
         }
-        for text, number in ids.items():
-            self.surfaces[number] = text.encode()
-
         scores = {text: library.get_score(number) for text, number in ids.items()}
         scores_are_ranks = all(score.is_integer() for score in scores.values())
         self.pieces = dict((_merge_edges if scores_are_ranks else _unigram_edges)(ids, scores))
+        self.longest = max(map(len, self.pieces))
         self.separator = next(chr(code) for code in count(1) if chr(code) not in ids)
-        self._joinable = _joinable_bytes(self.pieces)
-        self._sizes = np.array([*(piece.size for piece in self.pieces.values()), 0], np.int32)
-        matcher = ahocorasick.Automaton()
-        for text, piece in self.pieces.items():
-            matcher.add_word(text, tuple(piece[1:]))
-        matcher.make_automaton()
-        self._matcher, self._packed_matcher = matcher, pickle.dumps(matcher)
+        self._sizes = np.array([*map(len, self.pieces), 0], np.int32)
+
+        untidy = " Ａ  Be\u0301\tc\n\x01 "
+        normalises = library.normalize(untidy).replace(SPACE_MARK, " ") != f" {untidy}"
+        self.is_lossless = bool(self.byte_ids) and not normalises
+        self.split = Splitter(_joinable_bytes(self.pieces), content, normalises)
+        self.decode = _decoder(library, ids, self.byte_ids or [])
 
         probe = "".join(list(ids)[:500])
-        if self.encode_word(f" {probe}") != library.encode(probe):
-            raise ValueError(f"{path} has settings or pieces that its lattice cannot reproduce")
+        own = self.encode_word(library.normalize(probe).replace(SPACE_MARK, " "))
+        if sorted(own) != sorted(library.encode(probe)):
+            raise ValueError("the model has settings or pieces that its lattice cannot reproduce")
 
     def __getstate__(self) -> dict:
-        """Tasks only cut and match, so the tables that go into plans stay behind."""
-        left_behind = ("pieces", "surfaces", "_matcher")
-        return {name: value for name, value in vars(self).items() if name not in left_behind}
+        """Tasks only cut and match, so the other tables stay behind."""
+        return {name: getattr(self, name) for name in ("split", "separator", "_sizes", "_matcher")}
 
     @cached_property
     def _matcher(self) -> ahocorasick.Automaton:
-        """Finds the pieces that end at each place, longest first. Cutting alone seldom needs it."""
-        return pickle.loads(self._packed_matcher)
-
-    def split(self, texts: pa.Array, max_bytes: int | None = None) -> Words:
-        """Cut texts, with their leading space, wherever no piece can span the cut.
-
-        Each resulting word encodes by itself as it does within its text. One of more than
-        ``max_bytes`` is cut further, between its tokens. Null and empty texts have no words.
-        """
-        data, bounds = to_bytes(pc.replace_substring(texts, SPACE_MARK, " "))
-        filled = np.diff(bounds) > 0
-        data = np.insert(data, bounds[:-1][filled], ord(" "))
-        bounds = bounds + np.append(0, np.cumsum(filled))
-
-        is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = ~self._joinable[(data[:-1].astype(np.uint16) << 8) | data[1:]]
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        if max_bytes and len(long := np.flatnonzero(np.diff(cuts) > max_bytes)):
-            for start, stop in zip(cuts[long], cuts[long + 1]):
-                tokens = self._best_path(data[start:stop].tobytes().decode())
-                is_cut[start + np.cumsum([len(token.encode()) for token in tokens])] = True
-            cuts = np.flatnonzero(is_cut)
-        coded = from_bytes(data, cuts).dictionary_encode()
-        return Words(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, bounds))
+        """Finds the pieces that end at each place, longest first."""
+        matcher = ahocorasick.Automaton()
+        for text, piece in self.pieces.items():
+            matcher.add_word(text, tuple(piece[1:]))
+        matcher.make_automaton()
+        return matcher
 
     def last_sizes(self, text: str) -> np.ndarray:
         """For each prefix, the characters in its last token; 0 if it ends in fallback bytes."""
@@ -137,20 +188,29 @@ class PieceModel:
         return self._sizes[nodes[:-1]]
 
     def encode_word(self, word: str) -> list[int]:
-        """The ids along one word's best path."""
-        ids = []
-        for token in self._best_path(word):
-            piece = self.pieces.get(token)
-            ids += [piece.id] if piece else [self.byte_ids[byte] for byte in token.encode()]
-        return ids
-
-    def _best_path(self, word: str) -> list[str]:
-        sizes, stop, tokens = self.last_sizes(word).tolist(), len(word), []
-        while stop:
-            start = stop - (sizes[stop - 1] or 1)
-            tokens.append(word[start:stop])
-            stop = start
-        return tokens[::-1]
+        """The ids along one word's best path, found plainly in order to try a model's edges."""
+        paths = [(0.0, NO_PIECE, [])]
+        for stop, last in enumerate(word, 1):
+            options = []
+            for start in range(max(stop - self.longest, 0), stop):
+                piece, (total, _, ids) = self.pieces.get(word[start:stop]), paths[start]
+                if piece and piece.low <= paths[stop - piece.tail][1] <= piece.high:
+                    options.append((total + piece.score, piece.node, [*ids, piece.id]))
+            spelled = [self.byte_ids[byte] for byte in last.encode()] if self.byte_ids else None
+            fallback = total, NO_PIECE, ids + (spelled or [self.unknown_id])
+            paths.append(max(options, key=lambda path: path[0], default=fallback))
+        return paths[-1][2]
+
+
+def _decoder(library: SentencePieceProcessor, ids: dict[str, int], byte_ids: list[int]) -> Decoder:
+    surfaces = [b""] * len(library)
+    surfaces[library.unk_id()] = library.decode([library.unk_id()]).encode()
+    for byte, number in enumerate(byte_ids):
+        surfaces[number] = bytes([byte])
+    for text, number in ids.items():
+        surfaces[number] = text.encode()
+    leading_space = " " if library.normalize("a").startswith(SPACE_MARK) else ""
+    return Decoder(pa.array(surfaces), library.unk_id(), leading_space)
 
 
 def _unigram_edges(ids: dict[str, int], scores: dict[str, float]) -> Iterator[tuple[str, Piece]]:

@@ -13,13 +13,14 @@ from steadyk.llm.columns import in_fold
 from steadyk.llm.language_id import fit_languages, identify_languages
 from steadyk.llm.mixing import mix_sources
 from steadyk.llm.near_duplicates import near_duplicates
-from steadyk.llm.piece_lattice import encode_and_verify
-from steadyk.llm.pieces import PieceModel, tokenizer_path
-from steadyk.llm.secrets import fit_secrets, scan_secrets
+from steadyk.llm.piece_encoding import encode
+from steadyk.llm.pieces import PieceModel, tokenizer_path, tokenizer_words
+from steadyk.llm.secrets import SecretModel, fit_secrets, scan_secrets
 from steadyk.llm.token_counts import count_tokens
 from steadyk.llm.top_k import quantize, top_k
 from steadyk.llm.toxicity import fit_toxicity, score_toxicity
 from steadyk.llm.url_filter import ALLOW, BLOCK, filter_urls, rule_table
+from steadyk.session import prepare_for_texts
 from steadyk.sources.tables import read_table
 
 MIX = {"weights": (3, 1, 2), "budget": 1.5, "max_repeats": 2, "hold": "lang"}
@@ -36,10 +37,16 @@ URL_RULES = [
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's documents with all their columns."""
+    """The folder's documents with all their columns, in a session that is prepared for texts."""
+    prepare_for_texts(spark)
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def starter_secret_model(spark: SparkSession) -> SecretModel:
+    """The forest of the generated findings, with the tokenizer's words as its dictionary."""
+    return fit_secrets(spark, tokenizer_words(tokenizer_path(TOKENIZER)))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words ``taken`` from each document by a mix of 150% that keeps the language shares."""
     mixed = mix_sources(read_documents(spark, data_dir), **MIX)
@@ -66,7 +73,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token ``ids``, and whether decoding them gives its text back."""
     model = PieceModel(tokenizer_path(TOKENIZER))
-    return encode_and_verify(read_documents(spark, data_dir), model)
+    return encode(read_documents(spark, data_dir), model, verify=True)
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +100,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many candidates and secrets each document has, with the secrets' kinds and spans."""
     docs = read_documents(spark, data_dir)
-    return scan_secrets(docs, fit_secrets(docs), path="source").selectExpr(
+    return scan_secrets(docs, starter_secret_model(spark), path="source").selectExpr(
         "doc_id",
         "n_candidates",
         "bigint(size(secrets)) AS n_secrets",

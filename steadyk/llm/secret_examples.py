@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
-# Words of source code and settings, which a corpus of prose may lack.
+# Words of source code and settings, which a dictionary of prose may lack.
 CODE_WORDS = """
 access account address admin api application array auth buffer build cache callback change class
 client code config connection context controller create data database default delete enter error
@@ -25,18 +25,38 @@ _BASE62 = ascii_letters + digits
 _BASE64 = _BASE62 + "+/"
 _URL_SAFE = _BASE62 + "_-"
 
-_SECRET_NAMES = """
-password PASSWORD db_password passwd pwd secret client_secret SECRET_KEY token TOKEN access_token
-authToken api_key apiKey API_KEY private_key credentials
+_PASSWORD_NAMES = "password password db_password passwd pwd pass secret passphrase".split()
+_KEY_NAMES = "api_key access_token auth_token client_secret secret_key credentials".split()
+_GENERIC_NAMES = "key token token auth service_key deploy_token".split()
+_DESCRIPTIVE_NAMES = """
+primary_key sort_key cache_key key_name key_id token_type token_url max_tokens password_file
+password_field password_hint secret_name auth_method public_key idempotency_key api_key_header
 """.split()
 _HARMLESS_NAMES = "commit sha1 sha256 md5 hash checksum digest etag id uuid revision".split()
-_ASSIGNMENTS = [("=", ""), (" = ", ""), (' = "', '"'), ("='", "'"), (": ", ""), ('": "', '",')]
+
+# How a name is given a value, as the text before and after that value.
+_QUOTED_FORMS = [
+    ('%s = "', '"'),
+    ("%s='", "'"),
+    ('"%s": "', '",'),
+    ("%s: '", "'"),
+    ("'%s' => '", "',"),
+    ("<%s>", "</value>"),
+    ('%s("', '")'),
+    ("set('%s', '", "');"),
+]
+_BARE_FORMS = [("%s=", ""), ("%s=", ";"), ("%s = ", ""), ("%s: ", ""), ("--%s ", ""), ("--%s=", "")]
+_SPOKEN_FORMS = [("%s ", ""), ("%s is ", ""), ('%s is "', '"'), ("%s '", "'")]
+
 _SETTINGS_PATHS = [".env", "config/production.yml", "deploy/settings.py", "src/client.js"]
 _HARMLESS_PATHS = ["README.md", "docs/setup.rst", "tests/test_login.py", "yarn.lock", "go.sum"]
 
+# A value between the text before and after it.
+Case = tuple[str, str, str]
+
 
 def starter_findings(
-    dictionary: Sequence[str], repeats: int = 150, seed: int = 0
+    dictionary: Sequence[str], repeats: int = 100, seed: int = 0
 ) -> Iterator[tuple[str, str, str, str, bool]]:
     """Rows of ``value, before, after, path, is_secret``, amid words drawn from ``dictionary``."""
     draw = _Draw(dictionary, seed)
@@ -44,28 +64,68 @@ def starter_findings(
         for is_secret, cases in ((True, _credentials(draw)), (False, _lookalikes(draw))):
             likely = _SETTINGS_PATHS if is_secret else _HARMLESS_PATHS
             for before, value, after in cases:
-                path = draw.choice(draw.choice([[""], likely, _SETTINGS_PATHS + _HARMLESS_PATHS]))
-                lead, trail = " ".join(draw.words(4)), " ".join(draw.words(3))
-                yield value, f"{lead} {before}", f"{after} {trail}", path, is_secret
+                path = draw.choice([""] * 9 + likely + _SETTINGS_PATHS + _HARMLESS_PATHS)
+                lead = " ".join(draw.words(4)) + draw.choice(" \n")
+                trail = draw.choice(" \n") + " ".join(draw.words(3))
+                yield value, lead + before, after + trail, path, is_secret
 
 
 class _Draw(random.Random):
     def __init__(self, dictionary: Sequence[str], seed: int):
         super().__init__(seed)
-        self._dictionary = dictionary
+        self._dictionary = [word for word in dictionary if word.isascii()]
 
     def chars(self, alphabet: str, *lengths: int) -> str:
         return "".join(self.choices(alphabet, k=self.choice(lengths)))
 
     def words(self, count: int) -> list[str]:
-        return self.choices(self.choice([self._dictionary] * 3 + [CODE_WORDS]), k=count)
-
-    def assigned(self, value: str, names: Sequence[str] = _SECRET_NAMES) -> tuple[str, str, str]:
-        opening, closing = self.choice(_ASSIGNMENTS)
-        return self.choice(names) + opening, value, closing
-
-
-def _credentials(draw: _Draw) -> Iterator[tuple[str, str, str]]:
+        """Mostly words of the dictionary, and some that are as foreign to it as many real ones."""
+        known = self.choices(self.choice([self._dictionary] * 3 + [CODE_WORDS]), k=count)
+        return [word if self.random() < 0.8 else self._invented() for word in known]
+
+    def named(self, value: str, names: Sequence[str], forms: Sequence = ()) -> Case:
+        forms = forms or _QUOTED_FORMS + _BARE_FORMS * (" " not in value)
+        opening, closing = self.choice(forms)
+        name = self.choice(names)
+        camel = name[0] + name.title().replace("_", "")[1:]
+        spelled = self.choice([name, name, name.upper(), name.title(), camel])
+        return opening % spelled, value, closing
+
+    def token(self) -> str:
+        alphabets = [_HEX, _HEX.upper(), _BASE62, _BASE64, _URL_SAFE, ascii_lowercase + digits]
+        return self.chars(self.choice(alphabets), *range(12, 65))
+
+    def password(self) -> str:
+        """Something that a person or a password manager would choose."""
+        first, second = self.words(2)
+        ending = self.chars(digits, 1, 2, 4) + self.chars("!#$@", 0, 1)
+        return self.choice(
+            [
+                self.choice([first, first.title()]) + ending,
+                first.title() + self.chars("-_&!@", 0, 1) + second.title() + ending,
+                (first.title() + second).translate(str.maketrans("aeos", "@30$")),
+                self.chars(_BASE62, 1) + self.chars(_BASE62 + "!@#$%^&*", *range(7, 20)),
+                self.chars(self.choice([_BASE62, ascii_letters, _HEX]), *range(8, 20)),
+            ]
+        )
+
+    def identifier(self) -> str:
+        words, number = self.words(self.randint(2, 4)), self.chars(digits, 0, 0, 1, 2, 4)
+        return self.choice(
+            [
+                self.choice("__-.:/").join(words) + number,
+                self.choice("_-:/").join([*words, self.chars(digits, 1, 4, 8)]),
+                words[0] + "".join(map(str.title, words[1:])) + number[:1],
+                "_".join(words).upper(),
+            ]
+        )
+
+    def _invented(self) -> str:
+        syllables = range(self.randint(2, 4))
+        return "".join(self.chars("bdghlmnrstv", 1, 1, 2) + self.choice("aeiou") for _ in syllables)
+
+
+def _credentials(draw: _Draw) -> Iterator[Case]:
     chars = draw.chars
     issued = [
         "AKIA" + chars(ascii_uppercase + digits, 16),
@@ -78,42 +138,85 @@ def _credentials(draw: _Draw) -> Iterator[tuple[str, str, str]]:
         ".".join(["eyJ" + chars(_BASE62, 33), chars(_BASE62, 60, 120), chars(_URL_SAFE, 43)]),
     ]
     for value in issued:
-        yield draw.choice([("", value, ""), ("", value, ""), draw.assigned(value)])
-    for alphabet in (_HEX, _HEX, _HEX.upper(), _BASE62, _BASE64, ascii_lowercase + digits):
-        yield draw.assigned(chars(alphabet, *range(10, 65)) + chars("!#$%&*.,", 0, 0, 0, 1, 2, 3))
-    chosen = draw.words(1)[0].title() + chars(digits, 1, 2, 4) + chars("!#$@", 0, 1)
-    yield draw.assigned(chosen, _SECRET_NAMES[:5])
-    yield draw.assigned(chars(_BASE62, 1) + chars(_BASE62 + "!@#$%^&*", *range(7, 20)))
-    yield "Authorization: Bearer ", chars(draw.choice([_URL_SAFE, _HEX]), 32, 40, 64), ""
-    yield "postgres://app:", draw.choice([chosen, chars(_BASE62, 8, 12, 24)]), "@db.example.com"
-    yield "", f"-----BEGIN PRIVATE KEY-----\n{chars(_BASE64, 64, 180, 900)}", ""
-
-
-def _lookalikes(draw: _Draw) -> Iterator[tuple[str, str, str]]:
-    chars, name = draw.chars, draw.choice(_SECRET_NAMES)
+        yield draw.choice([("", value, ""), ("", value, ""), draw.named(value, _DESCRIPTIVE_NAMES)])
+    for _ in range(2):
+        lines = ["Proc-Type: 4,ENCRYPTED", f"DEK-Info: AES,{chars(_HEX, 32)}"] * draw.randrange(2)
+        lines += [chars(_BASE64, 64) for _ in range(draw.choice([1, 3, 12]))]
+        yield "", _key_block(draw, draw.choice(["\n", "\\n", " "]).join(lines)), ""
+
+    for names in (_PASSWORD_NAMES, _KEY_NAMES, _KEY_NAMES, *[_GENERIC_NAMES] * 3):
+        yield draw.named(draw.token(), names)
+    yield draw.named(str(uuid.UUID(int=draw.getrandbits(128))), _KEY_NAMES)
+    yield draw.named(draw.token(), _PASSWORD_NAMES + _KEY_NAMES + _GENERIC_NAMES, _SPOKEN_FORMS)
+    for _ in range(6):
+        yield draw.named(draw.password(), _PASSWORD_NAMES * 3 + _KEY_NAMES)
+    yield draw.named(draw.password(), _PASSWORD_NAMES, _SPOKEN_FORMS)
+    for count in (1, 2, 3):
+        yield draw.named("".join(draw.words(count)), _PASSWORD_NAMES, _QUOTED_FORMS[:6])
+    yield draw.named("".join(draw.words(2)), ["db_password", "admin_pass"], _BARE_FORMS)
+    phrase = [word.title() + chars(digits, 0, 1) for word in draw.words(3)]
+    for words in (phrase, draw.words(4)):
+        yield draw.named(" ".join(words), _PASSWORD_NAMES, _QUOTED_FORMS[:6])
+
+    yield f"Authorization: {draw.choice(['Bearer', 'Basic'])} ", draw.token(), ""
+    yield "postgres://app:", draw.password(), "@db.example.com"
+    opening, closing = draw.choice([("curl -u app:", ""), ("IDENTIFIED BY '", "'")])
+    yield opening, draw.password(), closing
+
+
+def _lookalikes(draw: _Draw) -> Iterator[Case]:
+    yield from _bare_lookalikes(draw)
+    chars, telling = draw.chars, _PASSWORD_NAMES + _KEY_NAMES + _GENERIC_NAMES
+    name, (word, other) = draw.choice(telling), draw.words(2)
+    stand_ins = [
+        draw.choice(["your_%s_here", "<%s>", "${%s}", "{{%s}}", "example-%s", "$%s", "%s"]) % name,
+        draw.choice(["${%s}", "$%s", "%%%s%%", "<%s>", "YOUR_%s", "[%s]"]) % name.upper(),
+        draw.choice(["changeme", "REDACTED", "TODO", draw.choice("xX*0.") * draw.randint(6, 32)]),
+        draw.choice([f"Enter {word} {other}", f"The {word} is not {other}.", f"{word} password"]),
+        draw.choice([f"/etc/{word}/{other}", f"./{word}.pem", f"https://{word}.org/{other}/v2"]),
+    ]
+    yield from (draw.named(value, telling) for value in stand_ins)
+    code = [f"{word}.{other}[", f"{word}.get(", f"{word}_{other}()", f"{word}.{name}"]
+    for value in (draw.choice(code), draw.choice([word, word.title()]), f"{word}_{name}"):
+        yield draw.named(value, telling, _BARE_FORMS)
+    yield draw.named(draw.identifier().rstrip(digits), telling, [("%s = ", ""), ("%s: ", ",")])
+    yield draw.named(draw.choice([word, f"{word} {other}"]), telling, _SPOKEN_FORMS[2:])
+
+    number = chars(digits, 2, 3)
+    ordinary = [
+        draw.identifier(),
+        draw.choice([word, word.title(), word.upper(), f"{word.title()} {other}"]),
+        draw.choice([f"{draw.randrange(10**7):,}", chars(digits, 4, 6), f"20{number}-03"]),
+        f"{draw.choice([word.title(), word[:4].upper()])}-{chars('KMX', 0, 1)}{number}",
+    ]
+    for value in ordinary:
+        yield draw.named(value, _GENERIC_NAMES)
+        yield draw.named(value, _DESCRIPTIVE_NAMES)
+    yield draw.named(draw.choice(ordinary[2:]), telling, _SPOKEN_FORMS[:2])
+    yield draw.named(draw.token(), _DESCRIPTIVE_NAMES)
+    yield "postgres://user:", draw.choice(["password", "pass", "secret", *stand_ins[:3]]), "@host"
+    yield "Authorization: Bearer ", draw.choice([*stand_ins[:2], word + other]), ""
+    yield "", _key_block(draw, draw.choice(["...", "", " ".join(draw.words(9))])), ""
+
+
+def _bare_lookalikes(draw: _Draw) -> Iterator[Case]:
+    chars = draw.chars
     digest = chars(draw.choice([_HEX, _HEX, _HEX.upper()]), 32, 40, 64)
     for value in (digest, str(uuid.UUID(int=draw.getrandbits(128))), chars(digits, 16, 16, 19, 24)):
         yield "", value, ""
-        yield draw.assigned(value, _HARMLESS_NAMES)
+        yield draw.named(value, _HARMLESS_NAMES + draw.words(3))
     yield f"{draw.choice(_HARMLESS_NAMES)} ", digest, ""
     yield "integrity ", f"sha512-{chars(_BASE64, 86)}==", ""
-    yield "data:image/png;base64,", chars(_BASE64, 100, 400), '"'
+    yield draw.choice(["data:image/png;base64,", "ssh-rsa ", ""]), chars(_BASE64, 64, 100, 400), ""
     yield "https://example.", f"com/{draw.words(1)[0]}/{chars(_URL_SAFE, 11, 22)}", ""
-    yield "", f"AKIA{chars(ascii_uppercase + digits, 9)}EXAMPLE", ""
-    yield "postgres://user:", draw.choice(["password", "pass", "secret", "<password>"]), "@host"
-
-    for count in (2, 3, 4):
+    example = f"AKIA{chars(ascii_uppercase + digits, 9)}EXAMPLE"
+    yield draw.choice([("", example, ""), draw.named(example, _KEY_NAMES)])
+    for count in (3, 4):
         yield "", "".join(draw.words(count)).upper(), draw.choice(["", "!!", "."])
-    identifiers = [
-        "".join(map(str.title, draw.words(4))) + chars(digits, 0, 1, 2),
-        draw.choice("_-/").join([*draw.words(3), chars(digits, 1, 4, 8)]),
-    ]
-    yield from (("", value, "") for value in identifiers)
-    placeholders = [
-        draw.choice(["your_%s_here", "<%s>", "${%s}", "{{%s}}", "example-%s", "$%s"]) % name,
-        draw.choice(["os.environ[", "config.get(", f"self.{name}", f"settings.{name}", "changeme"]),
-        draw.choice("xX*0.") * draw.randint(6, 32),
-        "_".join(draw.words(2)),
-        "".join(draw.words(2)) + chars(".,", 0, 1),
-    ]
-    yield from map(draw.assigned, placeholders)
+    yield "", "".join(map(str.title, draw.words(4))) + chars(digits, 0, 1, 2), ""
+    yield "", draw.identifier(), ""
+
+
+def _key_block(draw: _Draw, body: str) -> str:
+    label = draw.choice(["PRIVATE KEY", "RSA PRIVATE KEY", "PGP PRIVATE KEY BLOCK"])
+    return f"-----BEGIN {label}-----\n{body}" + draw.choice([f"\n-----END {label}-----", ""])

@@ -1,72 +1,48 @@
-"""What could be a secret in a text, and the numbers by which a classifier judges it."""
+"""The numbers by which a classifier judges a candidate secret."""
 
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from itertools import pairwise
-from typing import NamedTuple
 
-CONTEXT_CHARS = 48
+from steadyk.llm.secret_candidates import KNOWN_FORMAT, NAMING, cue_of, name_parts
 
-# Credential formats that their issuers publish.
-FORMATS = {
-    "aws_access_key": r"(?:AKIA|ASIA)[0-9A-Z]{16}",
-    "github_token": r"gh[pousr]_[0-9A-Za-z]{30,}|github_pat_\w{40,}",
-    "gitlab_token": r"glpat-[\w-]{20,}",
-    "slack_token": r"xox[abprs]-[0-9A-Za-z-]{12,}",
-    "stripe_key": r"[sr]k_live_[0-9A-Za-z]{16,}",
-    "google_api_key": r"AIza[\w-]{35}",
-    "npm_token": r"npm_[0-9A-Za-z]{36}",
-    "json_web_token": r"eyJ[\w-]+\.[\w-]+\.[\w-]+",
-    "private_key": r"-----BEGIN[\s\S]{80,}",
-}
+_SHORTEST_WORD = 4
+_UNSEEN_PAIR_BITS = 10
 
-# Every candidate holds one of these; the pattern suits Arrow's much faster matcher.
-MAY_HOLD_CANDIDATE = r"[0-9=:]|[a-z][A-Z]|[A-Z]{16}|-----BEGIN"
+_NAMED_BY = re.compile(NAMING + r"""(?:[bru]?["'`])?\Z""", re.VERBOSE)
+_WAYS_OF_NAMING = ["argument", "assignment", "field", "tag", "mention"]
 
-_FORMAT = re.compile("|".join(f"(?P<{name}>{pattern})" for name, pattern in FORMATS.items()))
-_CANDIDATE = re.compile(
-    r"""(?P<private_key>-----BEGIN[A-Z\ ]{0,30}PRIVATE\ KEY-----[A-Za-z0-9+/=\s\\]++
-            (?:-----END[A-Z\ ]{0,30}PRIVATE\ KEY-----)?)
-      | ://[^\s/:@]{1,64}:(?P<url_password>[^\s/@]{3,256})@
-      | (?i:pass|pwd|secret|token|key|credential)\w{0,24}+["']?[\ \t]{0,8}+(?:=>|:=|[:=])
-            [\ \t]{0,8}+["']?(?P<assignment>[^\s"']{6,})
-      | (?<![\w+/-])(?=[A-Za-z0-9+/_-]{16})(?=[A-Za-z+/_-]*?(?:[0-9]|[a-z][A-Z]|[A-Z]{16}))
-            (?P<bare_token>[A-Za-z0-9+/_-]++(?:\.[\w-]{10,}+){0,2}={0,2})""",
+# Parts of names whose value is about a credential, or a key or token of another sort.
+_DESCRIPTIVE = re.compile(
+    r"""\b(algorithm|cache|code|column|count|dir|endpoint|env|error|expir\w+|field|file|foreign
+    |format|header|hint|id|idempotency|label|length|max|message|method|min|mode|name|object
+    |partition|path|pattern|placeholder|policy|prefix|primary|prompt|public|regex|routing|row|size
+    |sort|timeout|title|ttl|type|ur[il]|version)\b""",
     re.VERBOSE,
 )
-_SECRET_CUE = re.compile(r"pass|pwd|secret|token|key|credential|auth|bearer|private")
-_HARMLESS_CUE = re.compile(
-    r"commit|\bsha\b|\bmd\b|hash|checksum|digest|integrity|etag|uuid|\bid\b|version|revision|public"
+_HARMLESS_WORD = re.compile(
+    r"\b(base|checksum|commit|digest|etag|hash|id|integrity|md|public|revision|sha|uuid|version)\b"
 )
-_PLACEHOLDER = re.compile(
-    r"example|your|change_?me|redacted|dummy|sample|xxxx|^[$<{%*]|[.(]\w*[(\[]"
-)
-_TEST_PATH = re.compile(r"test|example|sample|fixture|mock|docs?/|readme|\.md$")
-_SETTINGS_PATH = re.compile(r"\.env|config|settings|credential|secret|deploy|\.(ya?ml|ini|pem)$")
-_GENERATED_PATH = re.compile(r"lock|\.sum$|\.min\.|vendor|\.svg$|changelog")
-
-
-class Candidate(NamedTuple):
-    """A span of characters, counted from 0, with the text on either side of it."""
-
-    start: int
-    stop: int
-    kind: str
-    value: str
-    before: str
-    after: str
+_LOGIN = re.compile(r"(?i)(://[^\s/]*:|-u(ser)?[ =]\S+:|(bearer|basic) |identified by ')\Z")
 
-
-def candidates(text: str) -> Iterator[Candidate]:
-    """Key blocks, passwords in URLs, values given to telling names, and long unwordlike tokens."""
-    for match in _CANDIDATE.finditer(text):
-        start, stop = match.span(match.lastgroup)
-        value = text[start:stop]
-        kind = (_FORMAT.fullmatch(value) or match).lastgroup
-        before = text[max(start - CONTEXT_CHARS, 0) : start]
-        yield Candidate(start, stop, kind, value, before, text[stop : stop + CONTEXT_CHARS])
+# What values look like that stand in for a credential, or speak about one.
+_VALUE_SHAPES = [
+    r"(?i)example|your|change.?me|redacted|dummy|sample|placeholder|todo|xxxx|\*\*\*|\.\.\.",
+    r"^(\$[{(]|\$[A-Za-z_]+$|<[^<]*>$|\{\{|\{\w*\}$|%[\w(]\w*[%)]|\[\w+\]$|--?[a-z-]+$)",
+    r"^[A-Za-z_]++((\.|->|::)[A-Za-z_]++)*+([(\[]|\)*$(?<=\)))|^[A-Za-z_]++(\.[A-Za-z_]++)++$",
+    r"^(https?://|[.~]{0,2}/[\w.-]+/|[A-Z]:\\)|\.(pem|key|json|txt|ya?ml|crt|p12)$",
+    r"^[-+$]?[\d.,:/-]++[a-z%]{0,2}$",
+    r"^([a-z]++\d{0,4}|[A-Z]++\d{0,4})([_.:/-]([a-z]++\d{0,4}|[A-Z]++\d{0,4}|\d++))++$",
+    r"^[a-z]++([A-Z][a-z]{2,}+)++\d?$",
+    r"(?i)(^|\s)(a|at|be|enter|forgot|in|invalid|is|must|not|of|please|required|the|to)(\s|$)",
+]
+_PATH_KINDS = [
+    r"test|example|sample|fixture|mock|docs?/|readme|\.md$",
+    r"\.env|config|settings|credential|secret|deploy|\.(ya?ml|ini|pem)$",
+    r"lock|\.sum$|\.min\.|vendor|\.svg$|changelog",
+]
 
 
 class SecretFeatures:
@@ -77,38 +53,69 @@ class SecretFeatures:
         self._longest = max(map(len, self.dictionary))
         pairs = Counter(pair for word in self.dictionary for pair in pairwise(word))
         firsts = Counter(letter for word in self.dictionary for letter in word[:-1])
-        self._pair_bits = {pair: math.log2(firsts[pair[0]] / n) for pair, n in pairs.items()}
+        self._pair_bits = {
+            pair: min(math.log2(firsts[pair[0]] / n), _UNSEEN_PAIR_BITS)
+            for pair, n in pairs.items()
+        }
 
-    def of(self, value: str, before: str, after: str, path: str) -> list[float]:
+    def of(self, value: str, before: str, after: str, path: str) -> dict[str, float]:
         """Length, character transitions, dictionary coverage, path and neighbouring words."""
-        lowered, path, size = value.lower(), path.lower(), max(len(value), 1)
+        shapes = {f"shape_{i}": re.search(shape, value) for i, shape in enumerate(_VALUE_SHAPES)}
+        places = {f"path_{i}": re.search(kind, path.lower()) for i, kind in enumerate(_PATH_KINDS)}
+        flags = shapes | places | {"known_format": KNOWN_FORMAT.fullmatch(value)}
+        numbers = self._characters(value) | _surroundings(before, after)
+        return {name: float(bool(flag)) for name, flag in flags.items()} | {
+            name: float(number) for name, number in numbers.items()
+        }
+
+    def _characters(self, value: str) -> dict[str, float]:
+        lowered, size = value.lower(), max(len(value), 1)
         classes = [char.islower() + 2 * char.isupper() + 3 * char.isdigit() for char in value]
-        earlier, later = (re.findall(r"[^\W\d_]+", side.lower()) for side in (before, after))
-        nearby = [" ".join(words) for words in (earlier[-1:], earlier[-3:], later[:2])]
-        features = [
-            len(value),
-            *(classes.count(kind) / size for kind in range(4)),
-            sum(n / size * math.log2(size / n) for n in Counter(value).values()),
-            sum(map(lowered.count, "0123456789abcdef")) / size,
-            sum(a != b for a, b in pairwise(classes)) / size,
-            sum(abs(ord(a) - ord(b)) <= 1 for a, b in pairwise(value)) / size,
-            sum(min(self._pair_bits.get(pair, 10), 10) for pair in pairwise(lowered)) / size,
-            self._covered(lowered) / size,
-            bool(_FORMAT.fullmatch(value)),
-            bool(_PLACEHOLDER.search(lowered)),
-            *(bool(kind.search(path)) for kind in (_TEST_PATH, _SETTINGS_PATH, _GENERATED_PATH)),
-            before.rstrip("\"' \t").endswith(("=", ":", "=>")),
-            after.startswith("@"),
-            *(bool(cue.search(near)) for cue in (_SECRET_CUE, _HARMLESS_CUE) for near in nearby),
-        ]
-        return [*map(float, features)]
+        pair_bits = (self._pair_bits.get(pair, _UNSEEN_PAIR_BITS) for pair in pairwise(lowered))
+        counts = {
+            **dict(zip(("symbols", "lower", "upper", "digits"), map(classes.count, range(4)))),
+            "blanks": value.count(" "),
+            "hexadecimal": sum(map(lowered.count, "0123456789abcdef")),
+            "entropy": sum(n * math.log2(size / n) for n in Counter(value).values()),
+            "class_changes": sum(a != b for a, b in pairwise(classes)),
+            "runs": sum(abs(ord(a) - ord(b)) <= 1 for a, b in pairwise(value)),
+            "pair_bits": sum(pair_bits),
+            "coverage": self._covered(lowered),
+        }
+        return {
+            "length": len(value),
+            "is_word": lowered in self.dictionary,
+            "own_cue": cue_of(value) if len(value) <= 80 else 0,
+            **{name: count / size for name, count in counts.items()},
+        }
 
     def _covered(self, text: str) -> int:
-        """The characters that lie inside some dictionary word."""
+        """The characters that lie inside some dictionary word that is too long for chance."""
         covered = reach = 0
         for start in range(len(text)):
-            for stop in range(min(start + self._longest, len(text)), max(start, reach), -1):
+            shortest = max(start + _SHORTEST_WORD, reach + 1)
+            for stop in range(min(start + self._longest, len(text)), shortest - 1, -1):
                 if text[start:stop] in self.dictionary:
                     covered, reach = covered + stop - max(start, reach), stop
                     break
         return covered
+
+
+def _surroundings(before: str, after: str) -> dict[str, float]:
+    naming = _NAMED_BY.search(before)
+    name, way = (naming["name"], naming.lastgroup) if naming else ("", None)
+    earlier, later = (name_parts(side).split() for side in (before, after))
+    nearby = {"last": earlier[-1:], "earlier": earlier[-3:], "later": later[:2]}
+    nearby = {where: " ".join(words) for where, words in nearby.items()}
+    return {
+        "name_cue": cue_of(name),
+        "name_describes": bool(_DESCRIPTIVE.search(name_parts(name))),
+        "name_is_code": not (name.isalpha() and name[1:].islower()),
+        "name_is_flag": name.startswith("-"),
+        **{f"by_{other}": way == other for other in _WAYS_OF_NAMING},
+        "quoted": before.endswith(("'", '"', "`")) and before[-1:] == after[:1],
+        "in_login": bool(_LOGIN.search(before)),
+        "ends_line": after[:1] in ("", "\r", "\n"),
+        **{f"{where}_cue": cue_of(words) for where, words in nearby.items()},
+        **{f"{where}_harmless": bool(_HARMLESS_WORD.search(w)) for where, w in nearby.items()},
+    }

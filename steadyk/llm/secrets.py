@@ -1,47 +1,58 @@
 """Finding credentials in texts, with a random forest that removes the false alarms.
 
-Generous patterns propose candidates in one scan. Only their spans and features leave that scan,
-never their values. The forest is trained from labelled findings: reviewed ones if there are any,
-else a generated starter set.
+Generous patterns propose candidates, and the forest judges them in the same scan, so nothing is
+shuffled and no value leaves its task. The forest is trained from labelled findings: reviewed ones
+if there are any, else a generated starter set. Its dictionary is part of the model, so a text gets
+the same verdict in any corpus and on any cluster.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from steadyk import limits
-from steadyk.llm.columns import (
-    TEXT_KEY,
-    beside_text,
-    carried,
-    named,
-    text_key,
-    unpack,
-    with_columns_of,
-)
+from steadyk.llm.columns import beside_text, carried, named, unpack, with_columns_of
+from steadyk.llm.forest import Forest, train_forest
+from steadyk.llm.secret_candidates import Candidate, find_candidates
 from steadyk.llm.secret_examples import CODE_WORDS, starter_findings
-from steadyk.llm.secret_features import MAY_HOLD_CANDIDATE, Candidate, SecretFeatures, candidates
-from steadyk.llm.texts import Words, common_words, map_slices
-from steadyk.operators.partitioning import lookup
+from steadyk.llm.secret_features import SecretFeatures
+from steadyk.llm.texts import map_slices
+from steadyk.operators.partitioning import spread
 from steadyk.sources.workspace import write_scratch
 
 FINDING_COLUMNS = ["value", "before", "after", "path"]
 MASK = "<SECRET>"
 
+_MAX_DEPTH = 14
+_CANDIDATES_AT_ONCE = 4096
+_SECRET = pa.struct({"start": "int32", "stop": "int32", "kind": "string", "score": "float64"})
+
 
 @dataclass(frozen=True)
 class SecretModel:
     """A forest and the features that it was trained on."""
 
     features: SecretFeatures
-    forest: RandomForestClassificationModel
+    forest: Forest
+
+    def find(
+        self, batch: pa.RecordBatch, threshold: float
+    ) -> tuple[np.ndarray, list[list[dict]]]:
+        """For rows of ``text`` and ``path``, the number of candidates and the secrets."""
+        n_candidates, secrets = np.zeros(len(batch), np.int64), [[] for _ in range(len(batch))]
+        paths = batch["path"].to_pylist()
+        for found in batched(find_candidates(batch["text"]), _CANDIDATES_AT_ONCE):
+            described = [[*self.features.of(*c[3:], paths[row]).values()] for row, c in found]
+            for (row, candidate), score in zip(found, self.forest.scores(np.array(described))):
+                n_candidates[row] += 1
+                if score >= threshold:
+                    _add_secret(secrets[row], dict(zip(_SECRET.names, (*candidate[:3], score))))
+        return n_candidates, secrets
 
 
 def list_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
@@ -51,9 +62,10 @@ def list_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     """
 
     def listing(batch: pa.RecordBatch) -> list:
-        rows, found = _find(batch)
-        columns = ([candidate[i] for candidate in found] for i in range(len(Candidate._fields)))
-        return [batch["doc_id"].take(rows), *columns, batch["path"].take(rows)]
+        found = [*find_candidates(batch["text"])]
+        owners = batch.drop_columns("text").take(pa.array([row for row, _ in found], pa.int64()))
+        columns = ([candidate[i] for _, candidate in found] for i in range(len(Candidate._fields)))
+        return [owners["doc_id"], *columns, owners["path"]]
 
     fields = "doc_id long, start int, stop int, kind string, " + ", ".join(
         f"{name} string" for name in FINDING_COLUMNS
@@ -63,44 +75,40 @@ def list_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
 
 
 def fit_secrets(
-    docs: DataFrame,
+    spark: SparkSession,
+    dictionary: Iterable[str],
     findings: DataFrame | None = None,
     max_findings: int = 200_000,
-    dictionary_words: int = 30_000,
     n_trees: int = 40,
 ) -> SecretModel:
     """Train on ``findings``: the ``FINDING_COLUMNS`` and ``is_secret``; by default the starter set.
 
-    At most ``max_findings`` are used, chosen by a hash. Those without a label are passed over, and
-    other nulls count as empty. The dictionary is the ``dictionary_words`` commonest of ``docs``.
+    ``dictionary`` is any list of ordinary lower-case words, such as ``pieces.tokenizer_words``. At
+    most ``max_findings`` are used, chosen by a hash. Those without a label are passed over, and
+    other nulls count as empty. Findings that lack either label, or are empty, are refused.
     """
-    common = common_words(docs, Words.split, r"word RLIKE r'^\p{Ll}{3,12}$'", dictionary_words)
-    dictionary = sorted({*CODE_WORDS, *common.toArrow()["word"].to_pylist()})
+    dictionary = sorted({*CODE_WORDS, *dictionary})
     features = SecretFeatures(dictionary)
     if findings is None:
         columns = [*map(pa.array, zip(*starter_findings(dictionary)))]
-        starter = pa.table(columns, names=[*FINDING_COLUMNS, "is_secret"])
-        findings = docs.sparkSession.createDataFrame(starter)
+        findings = spark.createDataFrame(pa.table(columns, names=[*FINDING_COLUMNS, "is_secret"]))
 
     def describe(batch: pa.RecordBatch) -> list:
         columns = (batch[name].fill_null("").to_pylist() for name in FINDING_COLUMNS)
-        return [[*map(features.of, *columns)]]
+        return [[[*described.values()] for described in map(features.of, *columns)]]
 
     chosen = (
         findings.select(*FINDING_COLUMNS, F.col("is_secret").cast("double").alias("label"))
         .where("label IS NOT NULL")
-        .orderBy(F.xxhash64(*FINDING_COLUMNS))
+        .orderBy(F.xxhash64(*FINDING_COLUMNS, "label"))
         .limit(max_findings)
     )
-    fields = "features array<double>"
-    described = map_slices(chosen, describe, fields, ["label"], FINDING_COLUMNS, lambda b: [b])
+    fields, reads = "features array<double>", FINDING_COLUMNS
+    described = map_slices(spread(chosen), describe, fields, ["label"], reads, lambda b: [b])
     examples = write_scratch(described, "findings")
     if examples.select("label").distinct().count() < 2:
         raise ValueError("the findings must hold both secrets and false alarms")
-    learner = RandomForestClassifier(numTrees=n_trees, maxDepth=10, maxMemoryInMB=32, seed=0)
-    forest = learner.fit(examples.withColumn("features", array_to_vector("features")))
-    # A copy sheds the training summary, which holds the session and cannot always be serialised.
-    return SecretModel(features, forest.copy())
+    return SecretModel(features, Forest.of(spark, train_forest(examples, n_trees, _MAX_DEPTH)))
 
 
 def scan_secrets(
@@ -112,45 +120,32 @@ def scan_secrets(
 ) -> DataFrame:
     """Give each row its ``n_candidates`` and those ``secrets`` that score at least ``threshold``.
 
-    A secret has ``start`` and ``stop`` in characters from 0, ``kind`` and ``score``; they come in
-    order and never overlap. ``path`` names the column that says where a text is from, and a null
-    there is an unknown place. Null and empty texts have no candidates. Repeated rows and rows with
-    null or repeated ids are each answered for their own text and path.
+    A secret has ``start`` and ``stop`` in characters from 0, ``kind`` and ``score``. They come in
+    order, and those that overlap are joined under the kind and score of the longer. ``path`` names
+    the column that says where a text is from, and a null there is an unknown place.
+
+    Null and empty texts have no candidates, and a long text is scanned whole in linear time. Each
+    row is answered for its own text and path, however its id repeats. An empty table stays empty.
     """
-    features = model.features
-    key = [*TEXT_KEY, "path_key"]
-    rows = _with_path(docs, path, carried(keep), *text_key()).withColumn("path_key", F.hash("path"))
 
-    def describe(batch: pa.RecordBatch) -> list:
-        places, found = _find(batch)
-        paths = batch["path"].take(places).to_pylist()
-        spans = ([candidate[i] for candidate in found] for i in range(3))
-        vectors = [features.of(*candidate[3:], place) for candidate, place in zip(found, paths)]
-        return [*batch.select(key).take(places).columns, *spans, vectors]
-
-    fields = """id_key long, text_key int, path_key int, start int, stop int, kind string,
-        features array<double>"""
-    described = map_slices(rows, describe, fields, reads=[*key, "text", "path"])
-    judged = model.forest.transform(described.withColumn("features", array_to_vector("features")))
-    span = F.struct("start", "stop", "kind", vector_to_array("probability")[1].alias("score"))
-    spans = write_scratch(judged.select(*key, span.alias("span")).distinct(), "secret-spans")
-
-    secret = F.when(F.col("span.score") >= threshold, F.col("span"))
-    per_text = spans.groupBy(*key).agg(
-        F.count("*").alias("n_candidates"), F.sort_array(F.collect_list(secret)).alias("secrets")
-    )
-    few = spans.count() <= limits.BROADCAST_ROWS.of(docs)
-    return unpack(
-        lookup(rows, F.broadcast(per_text) if few else per_text, key, "left"),
-        F.coalesce("n_candidates", F.lit(0)).alias("n_candidates"),
-        F.coalesce("secrets", F.array()).alias("secrets"),
-    )
+    def scan(batch: pa.RecordBatch) -> list:
+        n_candidates, secrets = model.find(batch, threshold)
+        return [n_candidates, pa.array(secrets, pa.list_(_SECRET))]
+
+    fields = """n_candidates long,
+        secrets array<struct<start: int, stop: int, kind: string, score: double>>"""
+    rows = _with_path(docs, path, carried(keep))
+    return unpack(map_slices(rows, scan, fields, ["kept"], rows.columns), "n_candidates", "secrets")
 
 
 def redact_secrets(
-    docs: DataFrame, model: SecretModel, path: str | None = None, mask: str = MASK
+    docs: DataFrame,
+    model: SecretModel,
+    path: str | None = None,
+    threshold: float = 0.5,
+    mask: str = MASK,
 ) -> DataFrame:
-    """All rows and columns, with ``mask`` in place of each secret; other texts stay as they are."""
+    """All rows and columns, with ``mask`` in place of each secret that ``scan_secrets`` finds."""
 
     def cover(text: str, secrets: list[dict]) -> str:
         starts = [0, *(secret["stop"] for secret in secrets)]
@@ -158,15 +153,13 @@ def redact_secrets(
         return mask.join(text[start:stop] for start, stop in zip(starts, stops))
 
     def redact(batch: pa.RecordBatch) -> list:
-        affected = pc.greater(batch["secrets"].value_lengths(), 0)
-        columns = (batch[name].filter(affected).to_pylist() for name in ("text", "secrets"))
-        covered = pa.array(map(cover, *columns), batch["text"].type)
-        return [pc.replace_with_mask(batch["text"], affected, covered)]
+        texts, (_, secrets) = batch["text"], model.find(batch, threshold)
+        covered = [cover(texts[row].as_py(), own) for row, own in enumerate(secrets) if own]
+        affected = pa.array(map(bool, secrets), pa.bool_())
+        return [pc.replace_with_mask(texts, affected, pa.array(covered, texts.type))]
 
-    rows = _with_path(docs, path, "doc_id", beside_text(docs))
-    scanned = scan_secrets(rows, model, "path", keep=["others", "text"])
-    redacted = map_slices(scanned, redact, "text string", ["others"], ["text", "secrets"])
-    return with_columns_of(docs, redacted)
+    rows = _with_path(docs, path, beside_text(docs))
+    return with_columns_of(docs, map_slices(rows, redact, "text string", ["others"], rows.columns))
 
 
 def _with_path(docs: DataFrame, path: str | None, *columns: str | Column) -> DataFrame:
@@ -174,11 +167,10 @@ def _with_path(docs: DataFrame, path: str | None, *columns: str | Column) -> Dat
     return docs.select(*columns, "text", place.alias("path"))
 
 
-def _find(batch: pa.RecordBatch) -> tuple[pa.Array, list[Candidate]]:
-    """All candidates of a slice, and the row of each."""
-    worth_it = pc.match_substring_regex(batch["text"], MAY_HOLD_CANDIDATE).fill_null(False)
-    rows, found = [], []
-    for row in np.flatnonzero(worth_it):
-        found += candidates(batch["text"][row].as_py())
-        rows += [row] * (len(found) - len(rows))
-    return pa.array(rows, pa.int64()), found
+def _add_secret(secrets: list[dict], new: dict) -> None:
+    """Append a secret that starts no earlier than the last one, or join it to that."""
+    if secrets and new["start"] < secrets[-1]["stop"]:
+        last = secrets.pop()
+        longer = max(last, new, key=lambda secret: secret["stop"] - secret["start"])
+        new = longer | {"start": last["start"], "stop": max(last["stop"], new["stop"])}
+    secrets.append(new)

@@ -9,19 +9,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from steadyk.functions.batches import bounds_from_counts, bounds_from_keys
-from steadyk.llm.columns import heaviest, named, without
+from steadyk.llm.columns import named, without
 
 SLICE_BYTES = 2 << 20
 
-# Spark's own bound suits narrow rows. A batch of texts that large is held several times over,
-# outside the heap, so this one applies unless the session has its own.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
-
 
 def release_memory() -> None:
     """Return freed memory to the system; a long-lived process would otherwise keep its peak."""
@@ -57,8 +52,6 @@ def map_slices(
 
     If columns are kept, the kernel must return one row for each row that it is given.
     """
-    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
-        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     added = StructType.fromDDL(fields)
     keep = without(keep, added.names)
     rows = rows.select(*map(named, dict.fromkeys([*keep, *reads])))
@@ -136,23 +129,3 @@ class Words:
         """Each text's sum of a value that is given for each word of the vocabulary."""
         sums = np.add.reduceat(np.append(per_word[self.codes], 0), self.bounds[:-1])
         return np.where(np.diff(self.bounds) > 0, sums, 0)
-
-
-def common_words(
-    docs: DataFrame, split: Callable[[pa.Array], Words], wanted: str, max_words: int
-) -> DataFrame:
-    """Up to ``max_words`` words that meet the SQL condition ``wanted`` and recur most.
-
-    ``recurrences`` counts the uses of a word that follow another one in the same slice of text.
-    The long tail of the vocabulary has none, and never leaves the task that reads it.
-    """
-
-    def count(batch: pa.RecordBatch) -> list:
-        words = split(batch["text"])
-        recurrences = np.bincount(words.codes) - 1
-        recurring = np.flatnonzero(recurrences > 0)
-        return [words.vocabulary.take(recurring), recurrences[recurring]]
-
-    counts = map_slices(docs, count, "word string, recurrences bigint").where(wanted)
-    totals = counts.groupBy("word").agg(F.sum("recurrences").alias("recurrences"))
-    return heaviest(totals, "recurrences", max_words)

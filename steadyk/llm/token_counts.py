@@ -32,8 +32,11 @@ def count_tokens(
 
     ``over_limit`` says that the text does not fit. Its longest prefix that does has ``fit_chars``
     characters and ``fit_tokens`` tokens. No begin or end token is counted, and the names of special
-    tokens are ordinary text. A null text counts as empty: no tokens. Repeated rows count once each.
+    tokens are ordinary text. A null text counts as empty: no tokens. A long text is counted whole,
+    at four bytes of memory per character. Repeated rows count once each, and an empty table gives
+    an empty result. The model must be lossless, or its prefixes would not be those of the text.
     """
+    _require_lossless(model)
     if budget < 0:
         raise ValueError("the budget must be at least 0")
 
@@ -55,8 +58,9 @@ def prefix_counts(
     """Give each row ``prefix_tokens``, whose entry ``i`` counts its first ``i`` characters.
 
     Stored, it serves ``tokens_in_prefix`` and ``truncate`` for any budget without the tokenizer.
-    Null and empty texts get the single entry 0.
+    Null and empty texts get the single entry 0; all else is as for ``count_tokens``.
     """
+    _require_lossless(model)
 
     def tabulate(batch: pa.RecordBatch) -> list:
         return [pa.array(_tables(batch["text"], model), pa.list_(pa.int32()))]
@@ -75,6 +79,11 @@ def truncate(text: Column, prefix_tokens: Column, budget: Column | int) -> Colum
     return F.left(text, F.array_max(fitting))
 
 
+def _require_lossless(model: PieceModel) -> None:
+    if not model.is_lossless:
+        raise ValueError("prefixes need a model with byte fallback that does not normalise text")
+
+
 def _tables(texts: pa.Array, model: PieceModel) -> Iterator[np.ndarray]:
     """Each text's counts from the empty prefix on, which takes the place of the leading space."""
     words = model.split(texts)

@@ -1,101 +1,134 @@
-"""Every credential here is a random string, made up for the test."""
+"""Every credential here is made up for the test."""
 
-import random
-from string import ascii_letters, ascii_uppercase, digits
+import math
+import time
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from steadyk import limits
 from steadyk.llm import queries
+from steadyk.llm.forest import Forest, train_forest
+from steadyk.llm.secret_candidates import Cue, cue_of, find_candidates
 from steadyk.llm.secret_examples import starter_findings
+from steadyk.llm.secret_features import SecretFeatures
 from steadyk.llm.secrets import MASK, fit_secrets, list_candidates, redact_secrets, scan_secrets
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
+from tests.brute_force import table
+from tests.llm import secret_cases as cases
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan_of, prose
+from tests.llm.secret_cases import chars
 
-DRAW = random.Random(7)
 
+@pytest.fixture(scope="module")
+def model(spark):
+    # A session that has observed a metric can no longer be serialised along with a model.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    return queries.starter_secret_model(spark)
 
-def chars(n, alphabet=digits + "abcdef"):
-    return "".join(DRAW.choices(alphabet, k=n))
 
+def filled(leaks, value=None):
+    return [template.replace("§", value or own) for template, own in leaks.items()]
 
-SECRETS = {
-    'naïve 😀 token = "{}" follows': chars(40),
-    "then password={} and more": chars(18),
-    "an id {} in prose": "AKIA" + chars(16, ascii_uppercase + digits),
-    '{{"api_key": "{}"}}': chars(32, ascii_letters + digits),
-    "clone with {}": "ghp_" + chars(36, ascii_letters + digits),
-    "mysql://root:{}@localhost/shop": chars(14, ascii_letters + digits),
-}
-HARMLESS = [
-    f"fixed in commit {chars(40)} yesterday",
-    f"order number {chars(16, digits)} has shipped",
-    'password = "your_password_here"',
-    "api_key = ${API_KEY}",
-    "token: xxxxxxxxxxxxxxxxxxxx",
-    "call AbstractRequestHandlerFactory or mail jo.55@mail4.example.com from 10.2.33.4",
-    prose(0, 5).replace(" ", "").upper(),
-    prose(0, 100_000),
-    *ODD_TEXTS,
-]
 
+def redacted(spark, model, texts):
+    return [row.text for row in by_id(redact_secrets(documents(spark, texts), model, "source"))]
 
-@pytest.fixture(scope="module")
-def model(spark):
-    # A session that has observed a metric can no longer be serialised along with a model.
-    spark.range(1).observe(Observation(), F.count("*")).collect()
-    return fit_secrets(documents(spark, [prose(0, 5000), None]))
+
+def test_secrets_are_masked_and_all_else_is_left_alone(spark, model):
+    leaks, masked = filled(cases.CLEAR_LEAKS), filled(cases.CLEAR_LEAKS, MASK)
+    shouted, long = prose(0, 5).replace(" ", "").upper(), prose(1, 50_000) + " "
+    harmless = [*cases.CLEARLY_HARMLESS, shouted, long, *ODD_TEXTS]
+    found = redacted(spark, model, [*leaks, long + "\n".join(leaks), *harmless])
+    assert found == [*masked, long + "\n".join(masked), *harmless]
 
 
-@pytest.mark.parametrize("broadcast_rows", [1000, 0], ids=["broadcast", "shuffled"])
-def test_secrets_are_masked_and_all_else_is_left_alone(spark, configure, model, broadcast_rows):
-    configure({limits.BROADCAST_ROWS: broadcast_rows})
-    leaks = [template.format(value) for template, value in SECRETS.items()]
-    masked = [template.format(MASK) for template in SECRETS]
-    ending = prose(1, 50_000) + " "
-    docs = documents(spark, [*leaks, ending + "\n".join(leaks), *HARMLESS])
-    redacted = redact_secrets(docs, model, path="source")
-    assert redacted.columns == docs.columns
-    assert [row.text for row in by_id(redacted)] == [*masked, ending + "\n".join(masked), *HARMLESS]
+def test_recall_and_precision_on_hand_written_lines(spark, model):
+    leaks = redacted(spark, model, filled(cases.LEAKS))
+    missed = set(leaks) - set(filled(cases.LEAKS, MASK))
+    harmed = set(redacted(spark, model, cases.HARMLESS)) - set(cases.HARMLESS)
+    caught = len(leaks) - len(missed)
+    assert caught >= 0.9 * len(leaks), missed
+    assert caught >= 0.9 * (caught + len(harmed)), harmed
 
 
-def test_accuracy_on_findings_that_were_not_trained_on(spark, model):
-    cases = list(starter_findings(sorted(model.features.dictionary), repeats=10, seed=99))
-    texts = [before + value + after for value, before, after, _, _ in cases]
-    docs = documents(spark, texts, sources=[case[3] for case in cases])
+def test_accuracy_on_generated_findings_that_were_not_trained_on(spark, model):
+    findings = list(starter_findings(sorted(model.features.dictionary), repeats=10, seed=99))
+    texts = [before + value + after for value, before, after, _, _ in findings]
+    docs = documents(spark, texts, sources=[finding[3] for finding in findings])
     rows = by_id(scan_secrets(docs, model, path="source"))
-    assert sum(bool(row.secrets) == case[4] for row, case in zip(rows, cases)) > 0.96 * len(cases)
+    assert np.mean([bool(row.secrets) == own[4] for row, own in zip(rows, findings)]) > 0.96
     assert sum(row.n_candidates > 0 and not row.secrets for row in rows) > 150
 
 
+def test_spans_equal_judging_each_candidate_by_itself(spark, model):
+    texts = [" ".join(filled(cases.LEAKS)), "\n".join(filled(cases.CLEAR_LEAKS) + cases.HARMLESS)]
+    for text, row in zip(texts, by_id(scan_secrets(documents(spark, texts), model))):
+        candidates, expected = [found for _, found in find_candidates(pa.array([text]))], set()
+        for start, stop, _, *finding in candidates:
+            if model.forest.scores(np.array([[*model.features.of(*finding, "").values()]])) >= 0.5:
+                expected.update(range(start, stop))
+        assert row.n_candidates == len(candidates)
+        assert [i for found in row.secrets for i in range(*found[:2])] == sorted(expected)
+
+
+def test_features_of_a_value_worked_out_by_hand():
+    found = SecretFeatures(["flow", "lower", "sun"]).of("SunFlower12", 'a db_pass = "', '"', ".env")
+    shares = {"upper": 2, "digits": 2, "coverage": 6, "class_changes": 4, "runs": 1}
+    assert {name: found[name] * 11 for name in shares} == pytest.approx(shares)
+    assert found["entropy"] == pytest.approx(math.log2(11)) and found["pair_bits"] == 30 / 11
+    assert (found["length"], found["name_cue"]) == (11, Cue.PASSWORD)
+    assert found["quoted"] == found["by_assignment"] == found["path_1"] == 1 - found["path_0"] == 1
+
+
+def test_cues_are_whole_parts_of_names():
+    assert not any(map(cue_of, ["passengers", "keywords", "monkey", "secretary", "author"]))
+    assert [*map(cue_of, ["row_key", "APIKey", "PGPASSWORD"])] == [*Cue][1:]
+
+
+def test_the_arrays_vote_as_the_trained_trees_do(spark):
+    points = np.random.default_rng(0).integers(0, 9, (400, 3)).astype(float)
+    rows = [(point.tolist(), float(point.sum() % 5 < 2)) for point in points[:300]]
+    trained = train_forest(table(spark, rows, "features array<double>, label double"), 7, 4)
+    expected = [trained.predictProbability(Vectors.dense(point))[1] for point in points[250:]]
+    np.testing.assert_allclose(Forest.of(spark, trained).scores(points[250:]), expected)
+
+
+@pytest.mark.parametrize("unit", ["key=", 'key="', "a", "-----BEGIN PRIVATE KEY-----", "://a:"])
+def test_hostile_texts_are_searched_in_linear_time(unit):
+    started = time.process_time()
+    found = [*find_candidates(pa.array([unit * (400_000 // len(unit))]))]
+    assert sum(len(candidate.value) for _, candidate in found) <= 1_200_000
+    assert time.process_time() - started < 10
+
+
 def test_rows_with_null_or_repeated_ids_are_answered_by_their_own_text(spark, model):
     leak = f"secret={chars(32)}"
     texts = [leak, "none"] * 2 + [leak]
     docs = documents(spark, texts, ids=[None, None, 1, 1, 1], sources=[None] * 5)
-    rows = scan_secrets(docs, model, path="source", keep=["text"]).collect()
-    spans = sorted((row.text, [secret[:3] for secret in row.secrets]) for row in rows)
+    scanned = scan_secrets(docs, model, path="source", keep=["text"])
+    spans = sorted((row.text, [secret[:3] for secret in row.secrets]) for row in scanned.collect())
     assert spans == [("none", [])] * 2 + [(leak, [(7, 39, "assignment")])] * 3
+    assert "Exchange" not in plan_of(scanned)
+    assert redact_secrets(docs, model).columns == docs.columns
+    assert scan_secrets(documents(spark, []), model).collect() == redacted(spark, model, []) == []
 
 
-def test_texts_without_ids_are_told_apart_when_their_short_hashes_collide(spark, model):
-    texts = spark.range(400_000).selectExpr(
-        "concat(IF(id % 2 = 0, 'secret=', 'fixed in commit '), md5(string(id))) AS text"
-    )
-    ends = texts.groupBy(F.hash("text")).agg(F.min("text").alias("a"), F.max("text").alias("b"))
-    _, harmless, leak = ends.where("a LIKE 'fixed%' AND b LIKE 'secret%'").orderBy("a").first()
-    redacted = redact_secrets(documents(spark, [harmless, leak], ids=[None, None]), model)
-    assert sorted(row.text for row in redacted.collect()) == [harmless, f"secret={MASK}"]
-
-
-def test_reviewed_findings_teach_the_forest_what_a_path_means(spark):
+def test_reviewed_findings_teach_what_a_path_means_in_any_layout(spark, configure):
     paths = ["deploy/.env", "tests/fixture.py"] * 40
     docs = documents(spark, [f"token={chars(32)}" for _ in paths], sources=paths)
     findings = list_candidates(docs, "source").withColumn("is_secret", F.col("doc_id") % 2 == 0)
-    model = fit_secrets(docs, findings.where("doc_id < 60"), n_trees=20)
-    assert [len(row.secrets) for row in by_id(scan_secrets(docs, model, "source"))] == [1, 0] * 40
+    results = []
+    for n_partitions in (1, 16):
+        configure({"spark.sql.shuffle.partitions": n_partitions})
+        reviewed = findings.where("doc_id < 60").repartition(n_partitions)
+        model = fit_secrets(spark, [], reviewed, n_trees=20)
+        results.append(by_id(scan_secrets(docs.repartition(n_partitions), model, "source")))
+    assert results[0] == results[1] and [len(row.secrets) for row in results[0]] == [1, 0] * 40
     with pytest.raises(ValueError, match="both"):
-        fit_secrets(docs, findings.where("is_secret"))
+        fit_secrets(spark, [], findings.where("is_secret"))
 
 
 def test_stored_documents(spark, data_dir):

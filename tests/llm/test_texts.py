@@ -2,6 +2,7 @@ import pyarrow as pa
 
 from steadyk.llm.columns import heaviest
 from steadyk.llm.texts import Words, map_slices
+from steadyk.session import TEXT_SETTINGS, prepare_for_texts
 from tests.brute_force import table
 
 
@@ -18,6 +19,18 @@ def test_words_are_cut_at_ascii_white_space_only():
     assert list(words.bounds) == [0, 2, 2, 2, 4]
 
 
-def test_the_heaviest_rows_never_exceed_their_bound(spark):
-    rows = table(spark, [(9,), (5,), (5,), (2,), (2,), (2,)], "weight int")
-    assert sorted(heaviest(rows, "weight", 5).collect()) == [(5,), (5,), (9,)]
+def test_the_heaviest_rows_fill_their_bound_also_when_tied(spark):
+    rows = table(spark, [*enumerate([9, 5, 5, 2, 2, 2])], "id int, weight int")
+    assert sorted(row.weight for row in heaviest(rows, "weight", 5).collect()) == [2, 2, 5, 5, 9]
+    tied = spark.range(101).selectExpr("id", "7 AS weight")
+    assert [heaviest(tied, "weight", bound).count() for bound in (0, 100, 500)] == [0, 100, 101]
+
+
+def test_operators_leave_the_session_as_it_is(spark):
+    other = spark.newSession()
+    for key in TEXT_SETTINGS:
+        other.conf.unset(key)
+    map_slices(other.range(1).selectExpr("'a' AS text"), lambda batch: [[1]], "n long")
+    assert not any(other.conf.get(key, None) for key in TEXT_SETTINGS)
+    prepare_for_texts(other)
+    assert {key: other.conf.get(key) for key in TEXT_SETTINGS} == TEXT_SETTINGS

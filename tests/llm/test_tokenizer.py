@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from steadyk.llm import queries
-from steadyk.llm.piece_lattice import decode, encode
+from steadyk.llm.piece_encoding import decode, encode
 from steadyk.llm.pieces import PieceModel, tokenizer_path
 from steadyk.llm.token_counts import count_tokens, prefix_counts, tokens_in_prefix, truncate
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan_of, prose
@@ -17,10 +17,12 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan_of, prose
 TEXTS = [
     *ODD_TEXTS,
     "The internationalization of tokenizers, unbelievably, works.\r\n",
-    "a" + " " * 40 + "b ▁ c▁▁d",
+    "a" + " " * 40 + "b ▁ c▁▁d \ufeff\ufffe\U0010ffff",
     "=" * 90 + "abracadabra" * 9 + "Достопримечательности" * 3,
 ]
 LONG_TEXTS = ["a" * 300_000, prose(0, 60_000), "語" * 20_000]
+LONG_WORDS = [prose(n, n).replace(" ", "") for n in (1500, 6000)] + [" " * 5000, "éa" * 4000]
+LONG_WORDS += ["=" * n for n in range(44, 98)]
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +65,7 @@ def test_long_texts_and_repeated_rows_are_counted_whole(spark, model, library):
 
 @pytest.mark.parametrize("max_common_words", [0, 50])
 def test_ids_equal_the_library_and_decode_to_the_text(spark, model, library, max_common_words):
-    texts = [*TEXTS, *LONG_TEXTS, "same row", "same row", "same id", "no id", "none either"]
+    texts = [*TEXTS, *LONG_TEXTS, *LONG_WORDS, "same row", "same row", "same id", "no id", "none"]
     docs = documents(spark, texts, ids=[*range(len(texts) - 5), 99, 99, 99, None, None])
     encoded = encode(docs, model, max_common_words, keep=["text", "ids", "a.b"])
     rows = encoded.withColumn("decoded", decode(F.col("ids"), model)).collect()
@@ -80,7 +82,7 @@ def test_decoding_odd_ids(spark, model, library):
     assert decoded == [*library.decode(lists), None, "⁇  ⁇ "]
 
 
-def write_unigram_model(path, scores, byte_fallback=True):
+def write_unigram_model(path, scores, lossless=True):
     """A model file in the protocol buffer wire format, with pieces made up for the test."""
 
     def piece(text, score, kind):
@@ -88,24 +90,29 @@ def write_unigram_model(path, scores, byte_fallback=True):
         return bytes([10, len(body) + 2]) + body + bytes([24, kind])
 
     pieces = [piece("<unk>", 0, 2), *(piece(text, score, 1) for text, score in scores.items())]
-    pieces += [piece(f"<0x{byte:02X}>", 0, 6) for byte in range(256 * byte_fallback)]
-    trainer, keep_blanks = bytes([18, 5, 24, 1, 152, 2, byte_fallback]), bytes([26, 2, 32, 0])
-    path.write_bytes(b"".join([*pieces, trainer, keep_blanks]))
+    pieces += [piece(f"<0x{byte:02X}>", 0, 6) for byte in range(256 * lossless)]
+    byte_fallback = bytes([18, 5, 24, 1, 152, 2, lossless])
+    tidy_blanks = bytes([26, 2, 32, not lossless])
+    path.write_bytes(b"".join([*pieces, byte_fallback, tidy_blanks]))
     return str(path)
 
 
-def test_a_unigram_model_takes_its_likeliest_path(spark, tmp_path):
+@pytest.mark.parametrize("lossless", [True, False], ids=["lossless", "normalising"])
+def test_a_unigram_model_takes_its_likeliest_path(spark, tmp_path, lossless):
     draw = random.Random(0)
     pieces = ["▁", *"abc", *("".join(draw.choices("▁abc", k=2 + n % 3)) for n in range(60))]
-    scores = {text: -draw.uniform(1, 9) for text in pieces}
-    path = write_unigram_model(tmp_path / "unigram.model", scores)
-    texts = ["".join(draw.choices("aabbcc é", k=n)) for n in range(60)]
-    library = SentencePieceProcessor(model_file=path)
-    for row, text in zip(by_id(encode(documents(spark, texts), PieceModel(path))), texts):
-        own, best = (sum(map(library.get_score, ids)) for ids in (row.ids, library.encode(text)))
-        assert library.decode(row.ids) == text and own == pytest.approx(best)
-    with pytest.raises(ValueError, match="byte fallback"):
-        PieceModel(write_unigram_model(tmp_path / "lossy.model", scores, byte_fallback=False))
+    scores = {text: -draw.randint(9, 72) / 8 for text in pieces}
+    path = write_unigram_model(tmp_path / "unigram.model", scores, lossless)
+    texts = ["".join(draw.choices("aabbcc  éü", k=n)) for n in range(60)]
+    texts += ["".join(draw.choices("abc", k=20_000)), "é", "é", "   "]
+    library, model = SentencePieceProcessor(model_file=path), PieceModel(path)
+    encoded = encode(documents(spark, texts), model)
+    rows = by_id(encoded.withColumn("decoded", decode(F.col("ids"), model)))
+    assert [row.ids for row in rows] == library.encode(texts)
+    assert [row.decoded for row in rows] == library.decode(library.encode(texts))
+    if not lossless:
+        with pytest.raises(ValueError, match="byte fallback"):
+            count_tokens(documents(spark, texts), model, 1)
 
 
 def test_stored_documents(spark, data_dir, library):
@@ -113,11 +120,13 @@ def test_stored_documents(spark, data_dir, library):
     expected = library.encode(list(texts))
     result = queries.piece_encoding(spark, data_dir)
     encoded = by_id(result)
-    assert "ReusedExchange" in plan_of(result)
+    plan = plan_of(result).partition("Initial Plan")[0]
+    assert (plan.count("Exchange hash"), plan.count("SortMergeJoin")) == (1, 0)
     assert [row.ids for row in encoded] == expected and all(row.round_trip for row in encoded)
     counted = by_id(queries.token_counts(spark, data_dir))
     assert [row[2:4] for row in counted] == [(len(ids), len(ids) > 4096) for ids in expected]
 
 
-def test_an_empty_table_has_no_counts(spark, model):
+def test_an_empty_table_has_no_counts_and_no_ids(spark, model):
+    assert encode(documents(spark, []), model, verify=True).collect() == []
     assert count_tokens(documents(spark, []), model, 1).isEmpty()

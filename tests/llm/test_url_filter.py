@@ -18,8 +18,9 @@ LONG = "/" + "a" * 200_000
 ODD_URLS = [
     *(None, "", "example.com/en/", "://", "x:///en/", "http://com", "http://com/", "http://.com/"),
     *("HTTP://WWW.Example.COM/en/A?b/c#d", "http://www.example.com/EN/", "http://example.com?/en/"),
-    *("http://notexample.com/en/", "http://example.com.evil/en/", "http://a.comics/", "a://b#c://d"),
-    *("http://example.com:80/en/", "http://ÄB.net/es/é\n", "see\nhttp://a.net/fr/", "http://net/es"),
+    *("http://notexample.com/en/", "http://example.com.evil/en/", "http://a.comics/"),
+    *("http://example.com:80/en/", "http://ÄB.net/es/é\n", "see\nhttp://a.net/fr/"),
+    *("a://b#c://d", "http://net/es"),
     *(f"http://a.com{LONG}b", f"http://a.com{LONG}c", f"http://{'a.' * 50_000}net/fr/"),
 ]
 
