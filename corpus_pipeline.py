@@ -12,15 +12,17 @@ from steadyk.llm.columns import beside_text, with_columns_of
 from steadyk.llm.language_id import fit_languages, identify_languages
 from steadyk.llm.mixing import mix_sources, repeat_rows
 from steadyk.llm.near_duplicates import drop_near_duplicates
-from steadyk.llm.piece_lattice import encode_and_verify
+from steadyk.llm.piece_encoding import encode
 from steadyk.llm.pieces import PieceModel, tokenizer_path
-from steadyk.llm.queries import MIX, TOKENIZER, read_documents
-from steadyk.llm.secrets import MASK, fit_secrets, redact_secrets
+from steadyk.llm.queries import MIX, TOKENIZER, read_documents, starter_secret_model
+from steadyk.llm.secrets import MASK, redact_secrets
+from steadyk.session import prepare_for_texts
 from steadyk.sources.workspace import write_scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is in none of the labelled languages, and texts that are null or have no letter."""
+    prepare_for_texts(spark)
     rows = docs.select("text", beside_text(docs))
     judged = identify_languages(rows, fit_languages(docs), keep=rows.columns)
     return with_columns_of(docs, judged.where("NOT rejected"))
@@ -28,13 +30,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates keep the lowest id, and of repeated rows one."""
+    prepare_for_texts(spark)
     return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every credential and bring ``n_chars`` up to date; all documents stay."""
+    prepare_for_texts(spark)
     n_chars = F.when(F.col("text").contains(MASK), F.length("text")).otherwise(F.col("n_chars"))
-    return redact_secrets(docs, fit_secrets(docs), path="source").withColumn("n_chars", n_chars)
+    masked = redact_secrets(docs, starter_secret_model(spark), path="source")
+    return masked.withColumn("n_chars", n_chars)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +50,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ``ids``, their number, and whether decoding them gives its text back."""
+    prepare_for_texts(spark)
     model = PieceModel(tokenizer_path(TOKENIZER))
-    return encode_and_verify(docs, model, keep=["doc_id", "lang", "source"])
+    return encode(docs, model, keep=["doc_id", "lang", "source"], verify=True)
 
 
 STAGES = [
