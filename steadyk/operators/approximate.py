@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 from steadyk import limits
 from steadyk.functions.batches import to_batch, to_matrix, to_vectors
 from steadyk.functions.geometry import Search, squared_distances
-from steadyk.functions.lloyd import Block, Runs, StopRule, fit_block
-from steadyk.operators.assignment import assign_nearest
-from steadyk.operators.centres import Centres
+from steadyk.functions.lloyd import Block, Measure, Runs, StopRule, fit_block, iterate
+from steadyk.operators.assignment import assign_in_groups, assign_nearest
+from steadyk.operators.centres import Centres, move_centres
 from steadyk.operators.kmeans import fit_centres
-from steadyk.operators.partitioning import map_batches, schema_of
-from steadyk.operators.passes import measure_set
+from steadyk.operators.partitioning import map_batches, number_rows, schema_of
+from steadyk.operators.passes import PointBlocks, cluster_totals, measure_set
 from steadyk.operators.sampling import DEFAULT_SEED, ticket
+from steadyk.sources.workspace import checkpoint, write_scratch
+
+# Every task is sent the pivots. Their number decides which centres are searched, so it is fixed.
+_MAX_PIVOTS = 1024
 
 
 def approximate_fit(
@@ -41,16 +45,20 @@ def approximate_fit(
     ``n_rows`` sets the sampling rate and may exceed the number of points, so a table's row count
     will do, which needs no scan.
     """
-    numbers, vectors = starts.single_set()
-    n_wanted = math.ceil(len(vectors) / (excess * miss_chance))
+    starts = starts.only_set()
+    n_wanted = math.ceil(starts.count / (excess * miss_chance))
     sample = points.where(F.pmod(ticket(seed, "fit", "point_id"), F.lit(max(1, n_rows))) < n_wanted)
+    if starts.arrays is None:
+        rough = Centres(fit_centres(sample, starts, rule), starts.dim)
+        return _refine_as_tables(points, rough.computed(), rule, excess)
+
     max_rows = limits.TASK_VALUES.of(points) // starts.dim
     rows = limits.collect_up_to(sample.select("features"), max_rows)
     if rows is None:
-        _, vectors = Centres(fit_centres(sample, starts, rule), starts.dim).single_set()
+        vectors = Centres(fit_centres(sample, starts, rule), starts.dim).arrays.vectors
     else:
         block = Block.ungrouped(to_matrix(to_batch(rows)["features"], starts.dim))
-        vectors = fit_block(block, Runs.single(vectors), rule).runs.centres
+        vectors = fit_block(block, Runs.single(starts.arrays.vectors), rule).runs.centres
 
     for n_passes in count(1):
         totals = measure_set(points, vectors)
@@ -59,7 +67,7 @@ def approximate_fit(
         if gain <= excess / 10 * totals.sse.sum() or rule.is_spent(n_passes):
             break
         vectors = means
-    columns = [pa.array(numbers, pa.int32()), to_vectors(vectors), totals.size, totals.sse]
+    columns = [starts.arrays.names["cluster_no"], to_vectors(vectors), totals.size, totals.sse]
     fit = pa.table(columns, names=["cluster_no", "centroid", "size", "sse"])
     return points.sparkSession.createDataFrame(fit)
 
@@ -70,49 +78,115 @@ def assign_approximately(
     """Like ``assign_nearest`` for one large set, but searching only the promising centres.
 
     The centres are divided into cells around pivots. A point searches its own cell, and another
-    only if the wall to that cell is ``slack`` times closer than the best centre so far. The
+    only if the wall to that cell is ``slack`` times closer than the best centre at home. The
     centre found is therefore at most ``slack`` times as far as the nearest, and nearly always
-    is the nearest. ``dist2`` is the true squared distance to it.
+    is the nearest. ``dist2`` is the true squared distance to it. A set that is too large to be sent
+    to the tasks is joined to the points by cell, with the same result.
     """
-    arrays = centres.arrays
-    names = centres.names
-    dim = centres.dim
-    if arrays is None or len(arrays.sets()) != 1:
+    if centres.keys or not centres.count:
         return assign_nearest(points, centres, keep)
-    pivots, cells = _divide(arrays.vectors)
-    spacing = 2 * np.sqrt([squared_distances(pivots, pivot) for pivot in pivots])
+    points = points.select(*dict.fromkeys([*keep, "features"]))
+    # Checking a pivot costs about as much as searching sixteen centres.
+    stride = max(math.isqrt(16 * centres.count), math.ceil(centres.count / _MAX_PIVOTS))
+    if centres.arrays is None:
+        return _search_joined_cells(points, centres, keep, stride, slack)
+
+    numbers, vectors = centres.arrays.names["cluster_no"], centres.arrays.vectors
+    pivots, _ = _pivots(Block.ungrouped(vectors).measure, vectors[::stride])
+    cell_of = Search(vectors).nearest(pivots)
+    cells = [np.flatnonzero(cell_of == cell) for cell in range(len(pivots))]
 
     def search(batch: pa.RecordBatch) -> Iterator[list]:
-        matrix = to_matrix(batch["features"], dim)
-        found = np.zeros(len(matrix), dtype=np.int64)
-        dist2 = np.full(len(matrix), np.inf)
+        matrix = to_matrix(batch["features"], vectors.shape[1])
+        found, dist2 = np.zeros(len(matrix), dtype=np.int64), np.full(len(matrix), np.inf)
+
+        def visit(visits: Iterator[tuple[int, np.ndarray]]) -> None:
+            for cell, rows in visits:
+                best, reach = Search(matrix.take(rows, axis=0)).label(vectors[cells[cell]])
+                best = cells[cell][best]
+                wins = (reach < dist2[rows]) | ((reach == dist2[rows]) & (best < found[rows]))
+                found[rows[wins]], dist2[rows[wins]] = best[wins], reach[wins]
+
+        routes = _Routes(matrix, pivots)
+        visit(routes.home())
+        visit(routes.abroad(np.sqrt(dist2) / slack))
+        yield [*batch.select(keep).columns, numbers.take(found), dist2]
+
+    schema = schema_of(points, keep, schema_of(centres.table, ["cluster_no"]), "dist2 double")
+    return map_batches(points, search, schema)
+
 
-        def visit(rows: np.ndarray, cell: np.ndarray) -> None:
-            best, reach = Search(matrix.take(rows, axis=0)).label(arrays.vectors[cell])
-            closer = reach < dist2[rows]
-            found[rows[closer]] = cell[best[closer]]
-            dist2[rows[closer]] = reach[closer]
+class _Routes:
+    """Which of some points search which cell."""
 
-        by_coordinate = np.asfortranarray(matrix)
+    def __init__(self, points: np.ndarray, pivots: np.ndarray):
+        by_coordinate = np.asfortranarray(points)
         to_pivot = np.array([squared_distances(by_coordinate, pivot) for pivot in pivots])
-        home = to_pivot.argmin(axis=0)
-        beyond = to_pivot - to_pivot.min(axis=0)
-        for number, cell in enumerate(cells):
-            visit(np.flatnonzero(home == number), cell)
-        for number, cell in enumerate(cells):
-            near_wall = slack * beyond[number] < spacing[number][home] * np.sqrt(dist2)
-            visit(np.flatnonzero(near_wall), cell)
-        yield [*batch.select(keep).columns, *arrays.names.select(names).take(found).columns, dist2]
+        self._pivots, self._homes = pivots, to_pivot.argmin(axis=0)
+        self._beyond = to_pivot - to_pivot.min(axis=0)
 
-    schema = schema_of(points, keep, schema_of(centres.table, names), "dist2 double")
-    return map_batches(points.select(*dict.fromkeys([*keep, "features"])), search, schema)
+    def home(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Each cell with the points that lie in it."""
+        return ((cell, np.flatnonzero(self._homes == cell)) for cell in range(len(self._pivots)))
 
+    def abroad(self, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each cell with the points outside it that have its wall within their ``reach``."""
+        for cell, pivot in enumerate(self._pivots):
+            spacing = 2 * np.sqrt(squared_distances(self._pivots, pivot))
+            yield cell, np.flatnonzero(self._beyond[cell] < spacing[self._homes] * reach)
 
-def _divide(centres: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Cluster the centres themselves: the pivots, and the positions of each pivot's centres."""
-    # Checking a pivot costs about as much as searching sixteen centres.
-    runs = Runs.single(centres[:: math.isqrt(16 * len(centres))])
-    pivots = fit_block(Block.ungrouped(centres), runs, StopRule(0.0, max_passes=5)).runs.centres
-    cell_of = Search(centres).nearest(pivots)
-    used = np.unique(cell_of)
-    return pivots[used], [np.flatnonzero(cell_of == cell) for cell in used]
+
+def _pivots(measure: Measure, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cluster the centres themselves: the pivots that attract any, and how many."""
+    fit = iterate(measure, Runs.single(starts), StopRule(0.0, max_passes=5))
+    return fit.runs.centres[fit.totals.size > 0], fit.totals.size[fit.totals.size > 0]
+
+
+def _search_joined_cells(
+    points: DataFrame, centres: Centres, keep: Sequence[str], stride: int, slack: float
+) -> DataFrame:
+    """Join the points to their own cells and then to the near ones, in parts that fit a task."""
+    dim, table = centres.dim, centres.table.select("cluster_no", "centroid")
+    numbered = number_rows(table, [], ["cluster_no"], "place", centres.count)
+    starts = numbered.where(f"place % {stride} = 0").toArrow().sort_by("place")
+    as_points = PointBlocks(table.selectExpr("centroid AS features"), dim)
+    pivots, sizes = _pivots(as_points.measure, to_matrix(to_batch(starts)["centroid"], dim))
+    n_parts = F.lit((1 + sizes * dim // limits.TASK_VALUES.of(points)).tolist())[F.col("_cell")]
+
+    def place(batch: pa.RecordBatch) -> Iterator[list]:
+        yield [*batch.columns, Search(to_matrix(batch["centroid"], dim)).nearest(pivots)]
+
+    def route(batch: pa.RecordBatch) -> Iterator[list]:
+        routes = _Routes(to_matrix(batch["features"], dim), pivots)
+        at_home = "dist2" not in batch.column_names
+        visits = routes.home() if at_home else routes.abroad(np.sqrt(batch["dist2"]) / slack)
+        for cell, own in visits:
+            yield [*batch.select(["_row", "features"]).take(own).columns, np.full(len(own), cell)]
+
+    def best_found(searchers: DataFrame) -> DataFrame:
+        routed = map_batches(searchers, route, "_row bigint, features array<double>, _cell int")
+        routed = routed.withColumn("_part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+        found = assign_in_groups(routed, cells, ["_cell", "_part"], dim)
+        return found.groupBy("_row").agg(F.min(F.struct("dist2", "cluster_no")).alias("_best"))
+
+    cells = map_batches(table, place, schema_of(table, table.columns, "_cell int"))
+    cells = write_scratch(cells.withColumn("_part", F.pmod(F.hash("cluster_no"), n_parts)), "cells")
+    rows = write_scratch(points.withColumn("_row", F.monotonically_increasing_id()), "points")
+    rows = rows.join(best_found(rows.select("_row", "features")), "_row")
+    rows = write_scratch(rows.withColumnRenamed("_best", "_at_home"), "points")
+    abroad = best_found(rows.select("_row", "features", "_at_home.dist2"))
+    both = rows.join(abroad, "_row", "left").withColumn("_best", F.least("_at_home", "_best"))
+    return both.select(*keep, "_best.cluster_no", "_best.dist2")
+
+
+def _refine_as_tables(
+    points: DataFrame, centres: Centres, rule: StopRule, excess: float
+) -> DataFrame:
+    """The measuring passes of ``approximate_fit``, for centres too many to collect."""
+    for n_passes in count(1):
+        means = cluster_totals(points, centres)
+        moved = checkpoint(move_centres(centres.table, means, [], centres.dim).fillna(0, ["sse"]))
+        gain, sse = moved.selectExpr("sum(size * move)", "sum(sse)").first()
+        if gain <= excess / 10 * sse or rule.is_spent(n_passes):
+            return moved.selectExpr("cluster_no", "previous AS centroid", "size", "sse")
+        centres = Centres(moved, centres.dim)

@@ -80,12 +80,18 @@ class Centres:
         """What a job notes about its centres, to refuse being continued with others."""
         return content_digest(self.table.select(*self.names, "centroid"))
 
-    def single_set(self) -> tuple[list[int], np.ndarray]:
-        """The cluster numbers and vectors, for jobs that keep one set in their saved state."""
-        arrays = self.arrays or CentreArrays.from_arrow(self.table.toArrow(), self.keys, self.dim)
-        if len(arrays.sets()) > 1:
+    @cached_property
+    def count(self) -> int:
+        """The number of centres in all sets."""
+        return self.table.count() if self.arrays is None else len(self.arrays.vectors)
+
+    def only_set(self) -> "Centres":
+        """The same centres without keys, for a job that works on one set of any size."""
+        if not self.keys:
+            return self
+        if self.table.select(self.keys).distinct().count() > 1:
             raise ValueError("expected one set of centres")
-        return arrays.names["cluster_no"].to_pylist(), arrays.vectors
+        return Centres(self.table.drop(*self.keys), self.dim)
 
 
 def cluster_means(labelled: DataFrame, keys: Sequence[str], dim: int, *more: Column) -> DataFrame:

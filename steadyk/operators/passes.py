@@ -4,9 +4,11 @@ Each task reduces its points to one row of totals per centre, so no point is eve
 cluster that holds most of the points costs no more than any other.
 """
 
+import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import replace
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,9 @@ from steadyk.operators.assignment import assign_nearest
 from steadyk.operators.centres import Centres
 from steadyk.operators.partitioning import map_batches, map_partitions, schema_of
 
+# Summaries that one task, or at last the driver, merges.
+_FAN_IN = 16
+
 
 def cluster_totals(points: DataFrame, centres: Centres) -> DataFrame:
     """For each centre that attracts points: their ``size``, mean ``centroid`` and ``sse``.
@@ -58,16 +63,8 @@ def cluster_totals(points: DataFrame, centres: Centres) -> DataFrame:
 
 
 def measure_set(points: DataFrame, vectors: np.ndarray) -> Totals:
-    """One pass for a set of any size that is held in memory: ``size``, ``sums`` and ``sse``."""
-    if vectors.size <= limits.BROADCAST_VALUES.of(points):
-        blocks = PointBlocks(points.select("features"), vectors.shape[1])
-        return blocks.measure(Runs.single(vectors))
-    centres = Centres.from_vectors(points.sparkSession, vectors)
-    rows, totals = to_batch(cluster_totals(points, centres).toArrow()), Totals(*vectors.shape)
-    slots = rows["cluster_no"].to_numpy()
-    totals.size[slots], totals.sse[slots] = rows["size"], rows["sse"]
-    totals.sums[slots] = to_matrix(rows["centroid"], centres.dim) * totals.size[slots, None]
-    return totals
+    """One pass for a set that is small enough to be sent to every task."""
+    return PointBlocks(points.select("features"), vectors.shape[1]).measure(Runs.single(vectors))
 
 
 def read_block(batch: pa.RecordBatch, dim: int) -> Block:
@@ -108,6 +105,29 @@ class PointBlocks:
         rows = self.gather(self.map(total, f"slot int, {Totals.FIELDS}"), runs)
         return Totals(*runs.centres.shape).merge(rows["slot"].to_numpy(), rows)
 
+    def reduce[T](self, summarise: Callable[[Block], T], merge: Callable[[T, T], T]) -> T | None:
+        """Merge the summaries of all blocks in a tree of tasks; None if there is no point.
+
+        A summary is made of arrays and tuples, and its size must not grow with the points.
+        """
+
+        def fold(summaries: Iterator[T]) -> Iterator[list]:
+            for first in summaries:
+                yield [[pickle.dumps(reduce(merge, summaries, first))]]
+
+        def read(batches: Iterable[pa.RecordBatch]) -> Iterator[T]:
+            return (pickle.loads(packed.as_buffer()) for batch in batches for packed in batch[0])
+
+        schema, n_parts = "summary binary", self._n_tasks
+        parts = self.map(lambda blocks: fold(map(summarise, blocks)), schema)
+        while n_parts > _FAN_IN:
+            n_parts = math.ceil(n_parts / _FAN_IN)
+            fewer = parts.withColumn("task", F.spark_partition_id())
+            fewer = fewer.repartitionById(n_parts, "task")
+            parts = map_partitions(fewer, lambda batches: fold(read(batches)), schema)
+        last = [*read(parts.toArrow().to_batches())]
+        return reduce(merge, last) if last else None
+
     def gather(self, partial: DataFrame, runs: Runs) -> pa.RecordBatch:
         """Collect the tasks' totals per ``slot``, first summing them on the cluster if many."""
         if self._n_tasks * runs.centres.size > limits.BROADCAST_VALUES.of(partial):

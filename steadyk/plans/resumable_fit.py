@@ -1,22 +1,23 @@
 """A k-means fit that saves its centres after every pass and can go on from there."""
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Iterator
 from dataclasses import asdict
-from functools import partial
-from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from steadyk import limits
 from steadyk.functions.geometry import Search, squared_distances
 from steadyk.functions.lloyd import Block, Runs, StopRule, Totals
 from steadyk.operators.assignment import assign_nearest
-from steadyk.operators.centres import Centres
-from steadyk.operators.passes import PackedPoints, measure_set
+from steadyk.operators.centres import Centres, move_centres
+from steadyk.operators.passes import PackedPoints, cluster_totals
 from steadyk.sources.journal import Journal, content_digest
 from steadyk.sources.vector_text import write_centres
+from steadyk.sources.workspace import checkpoint
 
 _LOG = pa.schema(
     {"pass_no": pa.int32(), "sse": pa.float64(), "n_changed": pa.int64(), "converged": pa.bool_()}
@@ -35,7 +36,7 @@ def resumable_fit(
     if rule.settle:
         raise ValueError("a resumable fit keeps every move, so its rule cannot settle")
     spark = points.sparkSession
-    numbers, vectors = starts.single_set()
+    starts = starts.only_set()
     points = points.select("features")
     arguments = {"starts": starts.digest, "rule": asdict(rule), "points": content_digest(points)}
     journal = Journal(spark, folder).bind(arguments)
@@ -44,44 +45,47 @@ def resumable_fit(
     def ended() -> bool:
         return bool(passes) and (passes[-1]["converged"] or rule.is_spent(len(passes)))
 
-    if not ended():
-        previous, centres = [None, vectors, *(np.array(saved["centres"]) for saved in passes)][-2:]
-        with PackedPoints(points, starts.dim) as packed:
-            few = vectors.size <= limits.BROADCAST_VALUES.of(points)
-            measure = partial(_measure, packed) if few else partial(_measure_in_tiles, points)
-            for record in islice(_further_passes(measure, centres, previous, rule), stop_after):
-                passes.append({"pass_no": len(passes) + 1, **record})
-                journal.commit(len(passes), passes[-1])
-                if ended():
-                    break
+    def centres_of(record: dict) -> Centres:
+        return Centres(journal.load([record["centres"]]), starts.dim)
+
+    previous, centres = [None, starts, *map(centres_of, passes[-2:])][-2:]
+    last_pass = math.inf if stop_after is None else len(passes) + stop_after
+    with PackedPoints(points, starts.dim) as packed:
+        while starts.count and len(passes) < last_pass and not ended():
+            if centres.arrays is None:
+                made = _pass_on_tables(points, centres, previous)
+            else:
+                made = _pass_in_memory(packed, centres, previous)
+            if not made.n_points:
+                break
+            record = {
+                "pass_no": len(passes) + 1,
+                "sse": float(made.sse),
+                "n_changed": int(made.n_changed),
+                "converged": bool(made.shift <= rule.converge_dist),
+                "centres": journal.store(made.centres, "centres"),
+            }
+            journal.commit(record["pass_no"], record)
+            passes.append(record)
+            previous, centres = centres, centres_of(record)
     if ended():
-        final = Centres.from_vectors(spark, np.array(passes[-1]["centres"]), numbers)
-        write_centres(final.table, f"{folder}/centres")
+        write_centres(centres.table, f"{folder}/centres")
     return spark.createDataFrame(pa.Table.from_pylist(passes, _LOG))
 
 
-def _further_passes(
-    measure: Callable, centres: np.ndarray, previous: np.ndarray | None, rule: StopRule
-) -> Iterator[dict]:
-    """The record of one pass after another; there are none without points or centres."""
-    while len(centres):
-        totals, n_changed = measure(centres, previous)
-        if not totals.size.any():
-            return
-        previous = centres
-        centres = totals.means(centres)
-        yield {
-            "sse": float(totals.sse.sum()),
-            "n_changed": n_changed,
-            "converged": bool(squared_distances(previous, centres).sum() <= rule.converge_dist),
-            "centres": centres.tolist(),
-        }
-
-
-def _measure(
-    packed: PackedPoints, centres: np.ndarray, previous: np.ndarray | None
-) -> tuple[Totals, int]:
-    """One pass. Earlier labels are worked out again from ``previous`` instead of being stored."""
+class _Pass(NamedTuple):
+    """The moved centres, and what a pass measured on its way."""
+
+    centres: DataFrame
+    n_points: int
+    sse: float
+    shift: float
+    n_changed: int
+
+
+def _pass_in_memory(packed: PackedPoints, current: Centres, earlier: Centres | None) -> _Pass:
+    """One pass. The ``earlier`` labels are worked out again instead of being stored."""
+    centres, previous = current.arrays.vectors, earlier and earlier.arrays.vectors
     runs = Runs.single(centres)
 
     def total(blocks: Iterator[Block]) -> Iterator[list]:
@@ -98,16 +102,23 @@ def _measure(
 
     rows = packed.gather(packed.map(total, f"slot int, {Totals.FIELDS}, newcomers bigint"), runs)
     totals = Totals(*centres.shape).merge(rows["slot"].to_numpy(), rows)
-    return totals, int(rows["newcomers"].to_numpy().sum())
-
-
-def _measure_in_tiles(
-    points: DataFrame, centres: np.ndarray, previous: np.ndarray | None
-) -> tuple[Totals, int]:
-    """The same pass for centres too many to send to every task."""
-    totals = measure_set(points, centres)
-    if previous is None:
-        return totals, int(totals.size.sum())
-    old, new = (Centres.from_vectors(points.sparkSession, v) for v in (previous, centres))
-    earlier = assign_nearest(points, old, ["features"]).withColumnRenamed("cluster_no", "before")
-    return totals, assign_nearest(earlier, new, ["before"]).where("before != cluster_no").count()
+    means, numbers = totals.means(centres), current.arrays.names["cluster_no"].to_pylist()
+    return _Pass(
+        Centres.from_vectors(current.table.sparkSession, means, numbers).table.coalesce(1),
+        totals.size.sum(),
+        totals.sse.sum(),
+        squared_distances(means, centres).sum(),
+        rows["newcomers"].to_numpy().sum(),
+    )
+
+
+def _pass_on_tables(points: DataFrame, current: Centres, earlier: Centres | None) -> _Pass:
+    """The same pass for centres too many to collect."""
+    means = cluster_totals(points, current)
+    moved = checkpoint(move_centres(current.table, means, [], current.dim))
+    n_points, sse, shift = moved.agg(*map(F.sum, ("size", "sse", "move"))).first()
+    n_changed = n_points
+    if earlier is not None:
+        old = assign_nearest(points, earlier, ["features"]).withColumnRenamed("cluster_no", "old")
+        n_changed = assign_nearest(old, current, ["old"]).where("old != cluster_no").count()
+    return _Pass(moved.select("cluster_no", "centroid"), n_points, sse, shift, n_changed)

@@ -9,14 +9,19 @@ from pyspark.sql import functions as F
 
 from steadyk.functions.batches import to_vectors
 from steadyk.operators.centres import Centres
-from steadyk.operators.passes import measure_set
+from steadyk.operators.passes import cluster_totals, measure_set
+from steadyk.sources.journal import Journal
+from steadyk.sources.workspace import write_scratch
 from steadyk.streaming.batches import FeedJob
 
+_COLUMNS = ["cluster_no", "centroid", "weight", "n_assigned"]
+
 
 @dataclass(frozen=True)
 class _Day:
     """The centres as of the start of a day, and what that day has brought them so far."""
 
+    numbers: np.ndarray
     centres: np.ndarray
     weights: np.ndarray
     n_assigned: np.ndarray
@@ -24,9 +29,9 @@ class _Day:
     sums: np.ndarray
 
     @classmethod
-    def starting_at(cls, centres: np.ndarray) -> "_Day":
+    def starting_at(cls, numbers: np.ndarray, centres: np.ndarray) -> "_Day":
         none = np.zeros(len(centres), dtype=np.int64)
-        return cls(centres, np.zeros(len(centres)), none, none, np.zeros_like(centres))
+        return cls(numbers, centres, np.zeros(len(centres)), none, none, np.zeros_like(centres))
 
     def with_vectors(self, rows: DataFrame) -> "_Day":
         totals = measure_set(rows, self.centres)
@@ -40,7 +45,55 @@ class _Day:
         got = self.sizes > 0
         centres[got] = (faded[got, None] * centres[got] + self.sums[got]) / weights[got, None]
         n_assigned = self.n_assigned + self.sizes
-        return replace(_Day.starting_at(centres), weights=weights, n_assigned=n_assigned)
+        fresh = _Day.starting_at(self.numbers, centres)
+        return replace(fresh, weights=weights, n_assigned=n_assigned)
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        numbers = self.numbers.astype(np.int32)
+        columns = [numbers, to_vectors(self.centres), self.weights, self.n_assigned]
+        return spark.createDataFrame(pa.table(columns, names=_COLUMNS))
+
+    def to_record(self, journal: Journal) -> dict:
+        return {name: values.tolist() for name, values in vars(self).items()}
+
+
+@dataclass(frozen=True)
+class _LargeDay:
+    """A ``_Day`` as a table with ``size`` and ``sums``, for centres too many to collect."""
+
+    table: DataFrame
+    dim: int
+
+    @classmethod
+    def starting_at(cls, centres: DataFrame, dim: int) -> "_LargeDay":
+        nothing_yet = "0L AS size", f"array_repeat(0d, {dim}) AS sums"
+        return cls(centres.selectExpr(*_COLUMNS, *nothing_yet), dim)
+
+    def with_vectors(self, rows: DataFrame) -> "_LargeDay":
+        totals = cluster_totals(rows, Centres(self.table, self.dim))
+        totals = totals.selectExpr("cluster_no", "size AS n", "centroid AS mean")
+        added = self.table.join(totals, "cluster_no", "left").selectExpr(
+            *_COLUMNS,
+            "size + zeroifnull(n) AS size",
+            "transform(sums, (total, i) -> total + zeroifnull(n * mean[i])) AS sums",
+        )
+        return _LargeDay(write_scratch(added, "day"), self.dim)
+
+    def following(self, decay: float) -> "_LargeDay":
+        moved = "transform(centroid, (x, i) -> (faded * x + sums[i]) / (faded + size))"
+        centres = self.table.withColumn("faded", decay * F.col("weight")).selectExpr(
+            "cluster_no",
+            f"IF(size > 0, {moved}, centroid) AS centroid",
+            "faded + size AS weight",
+            "n_assigned + size AS n_assigned",
+        )
+        return _LargeDay.starting_at(centres, self.dim)
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        return self.table.select(_COLUMNS)
+
+    def to_record(self, journal: Journal) -> dict:
+        return {"table": journal.store(self.table, "day")}
 
 
 class FollowCentres(FeedJob):
@@ -53,13 +106,13 @@ class FollowCentres(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str, starts: Centres, decay: float = 0.5):
         super().__init__(spark, folder, centres=starts.digest, decay=decay)
-        self._numbers, self._starts = starts.single_set()
+        self._starts = starts.only_set()
         self._decay = decay
         self._last_batch, record = self._journal.latest()
         self._saved_by = dict(record["saved_by"]) if record else {}
 
     def holds(self, batch_no: int) -> bool:
-        return batch_no <= self._last_batch or not self._numbers
+        return batch_no <= self._last_batch or not self._starts.count
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         unseen = self._messages.admit(batch, batch_no)
@@ -73,27 +126,25 @@ class FollowCentres(FeedJob):
                 changed[day] = state
 
         saved_by = self._saved_by | dict.fromkeys(changed, batch_no)
-        days = {day: {k: v.tolist() for k, v in vars(s).items()} for day, s in changed.items()}
+        days = {day: state.to_record(self._journal) for day, state in changed.items()}
         self._journal.commit(batch_no, {"saved_by": [*saved_by.items()], "days": days})
         self._last_batch, self._saved_by = batch_no, saved_by
 
     def centres(self) -> DataFrame:
         """Each ``centroid``, its ``weight`` and ``n_assigned``, were the current day to end now."""
-        state = self._start_of(max(self._saved_by, default=0) + 1)
-        columns = {
-            "cluster_no": pa.array(self._numbers, pa.int32()),
-            "centroid": to_vectors(state.centres),
-            "weight": state.weights,
-            "n_assigned": state.n_assigned,
-        }
-        return self.spark.createDataFrame(pa.table(columns))
-
-    def _load(self, day: int) -> _Day:
+        return self._start_of(max(self._saved_by, default=0) + 1).to_table(self.spark)
+
+    def _load(self, day: int) -> _Day | _LargeDay:
         saved = self._journal.read(self._saved_by[day])["days"][str(day)]
+        if "table" in saved:
+            return _LargeDay(self._journal.load([saved["table"]]), self._starts.dim)
         return _Day(**{name: np.array(values) for name, values in saved.items()})
 
-    def _start_of(self, day: int) -> _Day:
-        earlier = [saved for saved in self._saved_by if saved < day]
-        if not earlier:
-            return _Day.starting_at(self._starts)
-        return self._load(max(earlier)).following(self._decay)
+    def _start_of(self, day: int) -> _Day | _LargeDay:
+        if earlier := [saved for saved in self._saved_by if saved < day]:
+            return self._load(max(earlier)).following(self._decay)
+        if arrays := self._starts.arrays:
+            return _Day.starting_at(arrays.names["cluster_no"].to_numpy(), arrays.vectors)
+        unweighted = self._starts.table.select("cluster_no", "centroid")
+        unweighted = unweighted.selectExpr("*", "0d AS weight", "0L AS n_assigned")
+        return _LargeDay.starting_at(unweighted, self._starts.dim)

@@ -2,7 +2,6 @@
 
 from dataclasses import asdict, dataclass, replace
 
-import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,11 +28,11 @@ class DriftRule:
 
 @dataclass(frozen=True)
 class _State:
-    """The centres in use, their best fit so far and the totals of the open period."""
+    """The stored ``k`` centres in use, their best fit so far and the totals of the open period."""
 
     model_no: int
-    numbers: list[int]
-    centres: list[list[float]]
+    k: int
+    centres: dict | None = None
     best_fit: float | None = None
     first_day: int | None = None
     last_day: int | None = None
@@ -49,7 +48,7 @@ class _State:
     def next_period(self) -> "_State":
         fit = self.sse / self.n_messages
         best_fit = fit if self.best_fit is None else min(fit, self.best_fit)
-        return _State(self.model_no, self.numbers, self.centres, best_fit)
+        return _State(self.model_no, self.k, self.centres, best_fit)
 
 
 class ReselectK(FeedJob):
@@ -70,12 +69,12 @@ class ReselectK(FeedJob):
         rule: DriftRule = DriftRule(),
     ):
         super().__init__(spark, folder, centres=starts.digest, **asdict(arguments), **asdict(rule))
-        numbers, vectors = starts.single_set()
+        self._starts = starts.only_set()
         self._dim = starts.dim
         self._arguments = arguments
         self._rule = rule
         self._last_batch, record = self._journal.latest()
-        self._state = _State(**record) if record else _State(0, numbers, vectors.tolist())
+        self._state = _State(**record) if record else _State(0, self._starts.count)
 
     def holds(self, batch_no: int) -> bool:
         return batch_no <= self._last_batch
@@ -102,8 +101,9 @@ class ReselectK(FeedJob):
         return self.spark.read.parquet(f"{self.folder}/labels").drop("batch_no")
 
     def _centres(self, state: _State) -> Centres:
-        vectors = np.array(state.centres).reshape(-1, self._dim)
-        return Centres.from_vectors(self.spark, vectors, state.numbers)
+        if state.centres is None:
+            return self._starts
+        return Centres(self._journal.load([state.centres]), self._dim)
 
     def _watch(self, state: _State, labelled: DataFrame) -> tuple[_State, int | None]:
         """Go through the days until one follows a worse period; return that day, if any."""
@@ -119,7 +119,7 @@ class ReselectK(FeedJob):
 
     def _append(self, labelled: DataFrame, state: _State, batch_no: int) -> None:
         path = f"{self.folder}/labels/model_no={state.model_no}/batch_no={batch_no}"
-        labelled.withColumn("k", F.lit(len(state.numbers))).write.mode("overwrite").parquet(path)
+        labelled.withColumn("k", F.lit(state.k)).write.mode("overwrite").parquet(path)
 
     def _reselect(self, state: _State) -> _State:
         """The next model; it keeps the old centres if the period is too uniform to choose a K."""
@@ -131,5 +131,5 @@ class ReselectK(FeedJob):
 
         write_table(found.scores, f"{self.folder}/models/{model_no}/scores")
         write_centres(centres.table, f"{self.folder}/models/{model_no}/centres")
-        numbers, vectors = centres.single_set()
-        return _State(model_no, numbers, vectors.tolist())
+        stored = self._journal.store(centres.table.select("cluster_no", "centroid"), "centres")
+        return _State(model_no, found.best_k or state.k, stored)

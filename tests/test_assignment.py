@@ -6,7 +6,7 @@ from steadyk.operators.approximate import assign_approximately
 from steadyk.operators.assignment import assign_in_groups, assign_nearest, point_distances
 from steadyk.operators.centres import Centres
 from steadyk.queries import labelling
-from tests.brute_force import centre_table, distances, point_table, stored_vectors
+from tests.brute_force import assert_same_rows, centre_table, distances, point_table, stored_vectors
 
 PLANS = {
     "literals": {},
@@ -77,6 +77,19 @@ def test_approximate_search_rarely_misses(spark, dim):
     assert list(rows.cluster_no[:600]) == list(rows.cluster_no[600:])
 
 
+def test_a_joined_codebook_makes_the_same_near_misses(spark, configure):
+    vectors, codes = np.split(np.random.default_rng(0).normal(size=(4400, 3)), [4000])
+
+    def search():
+        centres = Centres.from_vectors(spark, np.vstack([codes, codes[:50]]))
+        return assign_approximately(point_table(spark, vectors), centres, ["point_id"]).toArrow()
+
+    within = search().sort_by("point_id")
+    assert (within["cluster_no"].to_numpy() != distances(vectors, codes).argmin(axis=1)).any()
+    configure({limits.BROADCAST_VALUES: 0, limits.TASK_VALUES: 100})
+    assert_same_rows(search(), within)
+
+
 def test_approximate_codes_of_stored_points(spark, data_dir):
     vectors, codes = stored_vectors(data_dir), stored_vectors(data_dir, "codebook")
     rows = labelling.approx_assign_codebook(spark, data_dir).toPandas().sort_values("point_id")

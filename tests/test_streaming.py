@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from steadyk import limits
 from steadyk.operators.centres import Centres
 from steadyk.plans.sweep import SweepArguments
 from steadyk.sources.tables import SCHEMAS
@@ -103,8 +104,13 @@ def test_windows_count_late_messages_apart(run_on_feed):
         assert row.mean_dist2 == (pytest.approx(fit.mean()) if len(fit) else None)
 
 
-@pytest.mark.parametrize("late", [(), (47,), LATE], ids=["in order", "over midnight", "days late"])
-def test_centres_follow_the_feed_day_by_day(run_on_feed, late):
+@pytest.mark.parametrize(
+    ("late", "bounds"),
+    [((), {}), ((47,), {}), (LATE, {}), ((47,), {limits.BROADCAST_VALUES: 0})],
+    ids=["in order", "over midnight", "days late", "as tables"],
+)
+def test_centres_follow_the_feed_day_by_day(run_on_feed, configure, late, bounds):
+    configure(bounds)
     centres, weights = CENTRES.copy(), np.zeros(3)
     for day in np.split(VECTORS, 6):
         nearest, weights = distances(day, centres).argmin(axis=1), weights / 2
@@ -112,7 +118,7 @@ def test_centres_follow_the_feed_day_by_day(run_on_feed, late):
             own = day[nearest == j]
             centres[j] = (weights[j] * centres[j] + own.sum(axis=0)) / (weights[j] + len(own))
             weights[j] += len(own)
-    rows = run_on_feed(FollowCentres, late=late).centres().toPandas()
+    rows = run_on_feed(FollowCentres, late=late).centres().toPandas().sort_values("cluster_no")
     np.testing.assert_allclose(np.stack(rows.centroid), centres)
     assert list(rows.weight) == list(weights) and rows.n_assigned.sum() == 144
 
