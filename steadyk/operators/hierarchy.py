@@ -5,9 +5,9 @@ together. All points start alone, a cluster is named after its lowest point, and
 with the highest consensus merge; ties go to the highest names. Pooling never improves a match, so
 merging any two that are each other's best gives that same tree, in whatever order it is done.
 
-No pair of points is stored. A group whose label counts fit a task is finished there. A larger one
-is cut into blocks. Tiles find each cluster's best match in the other blocks, each block makes the
-merges that those matches cannot upset, and this repeats on the pooled counts.
+No pair of points is stored. A group whose labels and work fit a task is finished there. A larger
+one is cut into blocks. Tiles find each cluster's best match in the other blocks, each block makes
+the merges that those matches cannot upset, and this repeats on the pooled counts.
 """
 
 from collections.abc import Iterator, Sequence
@@ -33,6 +33,9 @@ from steadyk.operators.partitioning import (
 )
 from steadyk.sources.workspace import checkpoint, write_scratch
 
+# Distributed steps cost so much that a task merges far more cells than it would count pairs in.
+_CELLS_FACTOR = 100
+
 _COUNTS = ["node", "run", "cluster_no", "n"]
 _TREE = ["point_id", "parent_id", "merge_consensus", "size", "root_id", "offset"]
 _STEP_FIELDS = (
@@ -53,7 +56,7 @@ def consensus_hierarchy(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = labels.selectExpr(
         *keys, "point_id AS node", "h AS run", "cluster_no", "1L AS n", "1L AS size"
     )
-    small, large = split_by_size(counts, keys, limits.TASK_ROWS.of(labels))
+    small, large = _split_by_work(counts, keys)
     order = ["root_id", "offset"]
     alone = small.selectExpr("*", "0 AS block", "struct(0d AS share, 0L AS id) AS rival")
     trees = _merge_in_blocks(alone, keys)
@@ -223,3 +226,12 @@ def _graft(tree: DataFrame, step: DataFrame, keys: Sequence[str]) -> DataFrame:
         "above.root_id",
         "offset + above.offset AS offset",
     )
+
+
+def _split_by_work(counts: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """A task's memory follows a group's labels, and its time the squared sizes of the runs."""
+    max_labels = limits.TASK_ROWS.of(counts)
+    max_cells = _CELLS_FACTOR * limits.TASK_CELLS.of(counts)
+    too_much = (F.sum("count") > max_labels) | (F.sum(F.pow("count", 2)) > max_cells)
+    groups = counts.groupBy(*keys, "run").count().groupBy(*keys)
+    return split_by_size(counts, keys, 0, groups.agg(too_much.cast("int").alias("count")))

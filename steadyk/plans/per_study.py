@@ -22,6 +22,7 @@ from steadyk.sources.workspace import write_scratch
 
 log = logging.getLogger(__name__)
 
+_TOKENS_LOGGED = 50
 _STUDY = ["study_id"]
 _MATRIX = [*_STUDY, "k"]
 
@@ -100,8 +101,11 @@ def cluster_studies(
 def _warn_of_tokens(studies: DataFrame, path: str) -> DataFrame:
     warnings = write_table(faulty_tokens(studies, _STUDY, "k_values"), path)
     ignored = warnings.where("verdict = 'ignored'").groupBy("token").count()
-    for token, n_uses in ignored.toLocalIterator():
+    commonest = ignored.orderBy(F.desc("count"), "token").take(_TOKENS_LOGGED + 1)
+    for token, n_uses in commonest[:_TOKENS_LOGGED]:
         log.warning("ignoring the token %r in K lists (%d times, see %s)", token, n_uses, path)
+    if len(commonest) > _TOKENS_LOGGED:
+        log.warning("ignoring further tokens in K lists; all are listed in %s", path)
     return warnings
 
 
