@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from steadyk.functions.lloyd import StopRule
+from steadyk.operators.assignment import assign_nearest
 from steadyk.operators.centres import Centres
 from steadyk.operators.ensembles import all_pairs_consensus
 from steadyk.operators.kmeans import fit_centres
 from steadyk.operators.partitioning import with_offsets
-from steadyk.sources.workspace import write_scratch
+from steadyk.operators.runs import partition_agreement
+from steadyk.sources.workspace import checkpoint, write_scratch
 
 
 def scramble(points: DataFrame, dim: int, n_points: int) -> DataFrame:
@@ -81,3 +83,23 @@ def cluster_markers(labelled: DataFrame, min_spread: float = 1e-4) -> DataFrame:
             f"IF(spread >= {min_spread}d, (mean - mean_outside) / spread, NULL) AS signal",
         )
     )
+
+
+def class_agreement(points: DataFrame, centres: Centres, label: str) -> DataFrame:
+    """How well each named set of centres recovers the known classes in the column ``label``.
+
+    Of the ``n_scored`` points that have a class, ``purity`` is the share that belongs to the
+    commonest class of its cluster, and ``agreement`` is the adjusted Rand index. Both are null if
+    no point has a class. Only counts per cluster and class are shuffled.
+    """
+    classed = points.select("features", F.col(label).alias("before")).dropna(subset="before")
+    cells = assign_nearest(classed, centres, ["before"]).groupBy(*centres.names, "before").count()
+    cells, keys = checkpoint(cells.withColumnRenamed("cluster_no", "now")), centres.keys
+    majorities = cells.groupBy(*keys, "now").agg(F.max("count").alias("most"))
+    scores = partition_agreement(cells, keys, "count").join(
+        majorities.groupBy(*keys).agg(F.sum("most").alias("most")), keys
+    )
+    sets = centres.table.select(keys).distinct()
+    return sets.join(scores, keys, "left").selectExpr(
+        *keys, "zeroifnull(n_shared) AS n_scored", "most / n_shared AS purity", "agreement"
+    )

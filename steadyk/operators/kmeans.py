@@ -5,7 +5,7 @@ A fit is a table with one row per centre: the keys of its set, ``cluster_no``, t
 and ``converged``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import count
 
 import numpy as np
@@ -83,10 +83,21 @@ def random_starts(points: DataFrame, dim: int, k: int, seed: int = DEFAULT_SEED)
 
 
 def leading_starts(points: DataFrame, dim: int, k: int) -> Centres:
-    """The first ``k`` numerically distinct vectors by ``point_id``; none if there are fewer.
+    """The first ``k`` numerically distinct vectors by ``point_id``; none if there are fewer."""
+    vectors = _leading_vectors(points, dim, k)
+    return Centres.from_vectors(points.sparkSession, vectors if len(vectors) == k else vectors[:0])
 
-    Only each batch's own first ``k`` can be among them, so hardly any vector is shuffled.
-    """
+
+def leading_start_sets(points: DataFrame, dim: int, ks: Sequence[int]) -> Centres:
+    """The ``leading_starts`` of several Ks from one scan, as sets named by ``k``."""
+    vectors = _leading_vectors(points, dim, max(ks))
+    possible = F.lit([k for k in ks if k <= len(vectors)]).cast("array<int>")
+    table = Centres.from_vectors(points.sparkSession, vectors).table
+    return Centres(table.withColumn("k", F.explode(possible)).where("cluster_no < k"), dim, ["k"])
+
+
+def _leading_vectors(points: DataFrame, dim: int, k: int) -> np.ndarray:
+    """Only each batch's own first ``k`` can be among them, so hardly any vector is shuffled."""
     check_k(k)
 
     def nominate(batch: pa.RecordBatch) -> Iterator[list]:
@@ -96,8 +107,7 @@ def leading_starts(points: DataFrame, dim: int, k: int) -> Centres:
     schema = "point_id bigint, features array<double>"
     nominees = map_batches(points.select("point_id", "features"), nominate, schema)
     distinct = nominees.groupBy("features").agg(F.min("point_id").alias("first"))
-    vectors = to_matrix(to_batch(distinct.orderBy("first").limit(k).toArrow())["features"], dim)
-    return Centres.from_vectors(points.sparkSession, vectors if len(vectors) == k else vectors[:0])
+    return to_matrix(to_batch(distinct.orderBy("first").limit(k).toArrow())["features"], dim)
 
 
 def check_k(k: int) -> None:

@@ -93,10 +93,21 @@ def run_agreement(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     run = [*keys, "h"]
     shared = with_previous_run(labels, keys, F.col("cluster_no")).dropna(subset=["now", "before"])
-    margins = [[*run, *labelled] for labelled in ([], ["before"], ["now"], ["before", "now"])]
+    scores = partition_agreement(shared, run).where("n_shared >= 2")
+    return scores.withColumn("h", F.col("h").cast("int"))
+
+
+def partition_agreement(
+    rows: DataFrame, keys: Sequence[str], weight: str | None = None
+) -> DataFrame:
+    """The adjusted Rand index as ``agreement`` between the labels ``before`` and ``now``.
+
+    Each row is one of a group's ``n_shared`` points, or as many as its column ``weight`` says.
+    """
+    margins = [[*keys, *labelled] for labelled in ([], ["before"], ["now"], ["before", "now"])]
     table = (
-        shared.groupBy(*margins[-1])
-        .count()
+        rows.groupBy(*margins[-1])
+        .agg((F.sum(weight) if weight else F.count("*")).alias("count"))
         .groupingSets(margins, *margins[-1])
         .agg(F.sum("count").alias("n"))
     )
@@ -104,7 +115,7 @@ def run_agreement(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
     def total(value: Column, before: bool, now: bool) -> Column:
         return F.sum(F.when((F.isnotnull("before") == before) & (F.isnotnull("now") == now), value))
 
-    counts = table.groupBy(*run).agg(
+    counts = table.groupBy(*keys).agg(
         total(F.col("n"), before=False, now=False).alias("n_shared"),
         total(pair_count("n"), before=True, now=False).alias("joined_before"),
         total(pair_count("n"), before=False, now=True).alias("joined_now"),
@@ -118,6 +129,4 @@ def run_agreement(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
     gained = 2 * (p * c - a * b)
     possible = p * (a + b) - 2 * a * b
     agreement = F.coalesce(F.try_divide(gained.cast("double"), possible.cast("double")), F.lit(1.0))
-    return counts.where("n_shared >= 2").withColumns(
-        {"h": F.col("h").cast("int"), "agreement": agreement}
-    )
+    return counts.withColumn("agreement", agreement)

@@ -7,12 +7,12 @@ from steadyk.functions.scores import zero_below
 from steadyk.operators import explaining
 from steadyk.operators.assignment import assign_nearest
 from steadyk.operators.centres import Centres
-from steadyk.operators.kmeans import fit_centres, leading_starts
-from steadyk.operators.points import usable
+from steadyk.operators.kmeans import fit_centres, leading_start_sets, leading_starts
 from steadyk.queries import inputs
 from steadyk.queries import sql_parts as sql
-from steadyk.queries.inputs import DIM, STANDARD_RULE, WIDE_DIM
-from steadyk.sources.tables import read_table
+from steadyk.queries.inputs import DIM, EMBEDDING_DIM, EMBEDDING_RULE, STANDARD_RULE, WIDE_DIM
+
+_CLASS_KS = range(2, 13)
 
 
 def structure_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,10 +66,43 @@ FROM costs JOIN scores USING (data, k) GROUP BY ALL
 
 def cluster_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long profiles in three clusters, and how strongly each coordinate marks each of them."""
-    profiles = read_table(spark, data_dir, "wide_points").withColumnRenamed("wide_id", "point_id")
-    points = usable(profiles, WIDE_DIM)
+    points = inputs.wide_points(spark, data_dir)
     fit = fit_centres(points, leading_starts(points, WIDE_DIM, 3), STANDARD_RULE)
     labelled = assign_nearest(points, Centres(fit, WIDE_DIM), ["features"])
     return explaining.cluster_markers(labelled).withColumns(
         {name: zero_below(F.col(name)) for name in ("mean_inside", "mean_outside", "signal")}
     )
+
+
+def class_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well k-means on the embeddings recovers their known classes, for each K from 2 to 12."""
+    points = inputs.embeddings(spark, data_dir)
+    fit = fit_centres(points, leading_start_sets(points, EMBEDDING_DIM, _CLASS_KS), EMBEDDING_RULE)
+    return explaining.class_agreement(points, Centres(fit, EMBEDDING_DIM, ["k"]), "label")
+
+
+CLASS_AGREEMENT_SQL = f"""
+WITH RECURSIVE members AS MATERIALIZED (
+  SELECT run, vec_id AS turn, embedding::DOUBLE[] AS features, label
+  FROM embeddings, unnest({list(_CLASS_KS)}) AS t(run)
+  WHERE {sql.usable('embedding', EMBEDDING_DIM)}
+),
+{sql.first_distinct_starts('run')}, {sql.lloyd(0.001, dim=EMBEDDING_DIM)},
+scored AS MATERIALIZED (SELECT run, turn, cluster_no, label FROM nearest WHERE label IS NOT NULL),
+pairs AS (
+  SELECT run, count(*)::HUGEINT AS p, sum((x.cluster_no = y.cluster_no)::INT) AS a,
+         sum((x.label = y.label)::INT) AS b,
+         sum((x.cluster_no = y.cluster_no AND x.label = y.label)::INT) AS c
+  FROM scored x JOIN scored y USING (run) WHERE x.turn < y.turn GROUP BY run
+),
+majorities AS (
+  SELECT run, sum(n) AS n, max(n) AS most
+  FROM (SELECT run, cluster_no, label, count(*) AS n FROM scored GROUP BY ALL)
+  GROUP BY run, cluster_no
+)
+SELECT run AS k, coalesce(sum(n), 0)::BIGINT AS n_scored, sum(most) / sum(n) AS purity,
+       CASE WHEN n_scored > 0 THEN
+         coalesce(2 * (p * c - a * b) / nullif(p * (a + b) - 2 * a * b, 0), 1) END AS agreement
+FROM (SELECT DISTINCT run FROM starts) LEFT JOIN majorities USING (run) LEFT JOIN pairs USING (run)
+GROUP BY run, p, a, b, c
+"""

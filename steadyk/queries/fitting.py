@@ -20,8 +20,6 @@ from steadyk.queries.inputs import DIM, STANDARD_RULE, STORED_KS, STUDY, by_coor
 from steadyk.sources.tables import read_table, write_table
 from steadyk.sources.workspace import new_folder
 
-_EMBEDDING_DIM = 64
-
 _DRAWS = f"""{sql.POINTS},
 draws AS (
   SELECT DISTINCT samples.study_id, h, draw_no AS turn, point_id, features
@@ -144,9 +142,8 @@ def approx_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's place among ten clusters, started from the first ten distinct vectors."""
-    dim = _EMBEDDING_DIM
-    points = usable(read_table(spark, data_dir, "embeddings").toDF("point_id", "features"), dim)
-    fit = fit_centres(points, leading_starts(points, dim, 10), StopRule(0.001, max_passes=20))
+    dim, points = inputs.EMBEDDING_DIM, inputs.embeddings(spark, data_dir)
+    fit = fit_centres(points, leading_starts(points, dim, 10), inputs.EMBEDDING_RULE)
     (n_passes,) = fit.select("n_passes").first() or [0]
     return assign_nearest(points, Centres(fit, dim), ["point_id"]).select(
         F.col("point_id").alias("vec_id"),
@@ -159,9 +156,9 @@ def kmeans_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 KMEANS_EMBEDDINGS_SQL = f"""
 WITH RECURSIVE members AS (
   SELECT 0 AS run, vec_id AS turn, embedding::DOUBLE[] AS features FROM embeddings
-  WHERE {sql.usable('embedding', _EMBEDDING_DIM)}
+  WHERE {sql.usable('embedding', inputs.EMBEDDING_DIM)}
 ),
-{sql.first_distinct_starts('10')}, {sql.lloyd(0.001, dim=_EMBEDDING_DIM)}
+{sql.first_distinct_starts('10')}, {sql.lloyd(0.001, dim=inputs.EMBEDDING_DIM)}
 SELECT turn AS vec_id, cluster_no, {sql.zero_below('dist2')} AS dist2, n_passes FROM nearest
 """
 

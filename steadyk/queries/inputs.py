@@ -8,11 +8,13 @@ from steadyk.operators.centres import Centres
 from steadyk.operators.points import usable
 from steadyk.sources.tables import read_table
 
-# Coordinates of an instrument reading, and of a long profile.
+# Coordinates of an instrument reading, a long profile and an embedding.
 DIM = 8
 WIDE_DIM = 256
+EMBEDDING_DIM = 64
 
 STANDARD_RULE = StopRule(converge_dist=0.01, max_passes=20)
+EMBEDDING_RULE = StopRule(converge_dist=0.001, max_passes=20)
 
 # The cluster counts tried on stored resamples.
 STORED_KS = (2, 3, 4)
@@ -28,6 +30,18 @@ def points(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable(read_table(spark, data_dir, "points"), DIM)
 
 
+def wide_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable long profiles as points."""
+    profiles = read_table(spark, data_dir, "wide_points")
+    return usable(profiles.withColumnRenamed("wide_id", "point_id"), WIDE_DIM)
+
+
+def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable embeddings as points, each with its class ``label``."""
+    rows = read_table(spark, data_dir, "embeddings")
+    return usable(rows.toDF("point_id", "features", "label"), EMBEDDING_DIM)
+
+
 def centre_sets(spark: SparkSession, data_dir: str) -> Centres:
     """All the analysts' centre sets, each named by ``k`` and ``h``."""
     return Centres(read_table(spark, data_dir, "centroids"), DIM, ["k", "h"])

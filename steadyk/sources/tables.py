@@ -21,7 +21,7 @@ SCHEMAS = {
     ),
     "centroids": "k int, h int, cluster_no int, centroid array<double>",
     "codebook": "code_id bigint, centroid array<double>",
-    "embeddings": "vec_id bigint, embedding array<float>",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
     "lineitem": "l_quantity double, l_extendedprice double, l_discount double, l_tax double",
 }
 SCHEMAS["large_memberships"] = SCHEMAS["memberships"]

@@ -108,6 +108,9 @@ def _tables(random):
         "shifting_feed": feed,
         "centroids": centroids,
         "codebook": [(2**40 - i, vector) for i, vector in enumerate(daily + vectors[60:70])],
-        "embeddings": list(enumerate(_vectors(random, 60, 64))),
+        "embeddings": [
+            (i, vector, None if i % 9 == 0 else i % 4 - 1)
+            for i, vector in enumerate(_vectors(random, 60, 64))
+        ],
         "lineitem": [(i % 7, 1e3 * (i % 11), 0.1, [0.0, 0.5, None, inf][i % 4]) for i in range(80)],
     }
