@@ -80,6 +80,8 @@ class MessageLog:
 class StreamJob(ABC):
     """A streaming job whose results and checkpoint live under ``folder``."""
 
+    output_mode = "append"
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
@@ -93,7 +95,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or continue the job; ``trigger`` is as for ``DataStreamWriter.trigger``."""
-        writer = stream.writeStream.foreachBatch(self._process_once)
+        writer = stream.writeStream.outputMode(self.output_mode).foreachBatch(self._process_once)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
         width = {"spark.sql.shuffle.partitions": str(shuffle_width(stream.sparkSession))}
         # A query copies the session's settings when it starts, so they are needed only that long.
