@@ -16,12 +16,14 @@ from steadyk.llm.near_duplicates import near_duplicates
 from steadyk.llm.piece_encoding import encode
 from steadyk.llm.pieces import PieceModel, tokenizer_path, tokenizer_words
 from steadyk.llm.secrets import SecretModel, fit_secrets, scan_secrets
-from steadyk.llm.token_counts import count_tokens
+from steadyk.llm.token_counts import count_tokens, prefix_counts, truncations
 from steadyk.llm.top_k import quantize, top_k
 from steadyk.llm.toxicity import fit_toxicity, score_toxicity
 from steadyk.llm.url_filter import ALLOW, BLOCK, filter_urls, rule_table
+from steadyk.operators.partitioning import union_all
 from steadyk.session import prepare_for_texts
 from steadyk.sources.tables import read_table
+from steadyk.sources.workspace import write_scratch
 
 MIX = {"weights": (3, 1, 2), "budget": 1.5, "max_repeats": 2, "hold": "lang"}
 TOKENIZER = "piece_bpe_32k.model"
@@ -70,6 +72,13 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_tokens(read_documents(spark, data_dir), model, CONTEXT_TOKENS)
 
 
+def budget_truncations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where to cut each document for three context sizes, from its stored prefix counts alone."""
+    model = PieceModel(tokenizer_path(TOKENIZER))
+    stored = write_scratch(prefix_counts(read_documents(spark, data_dir), model), "prefix-counts")
+    return truncations(stored, [128, 1024, CONTEXT_TOKENS])
+
+
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token ``ids``, and whether decoding them gives its text back."""
     model = PieceModel(tokenizer_path(TOKENIZER))
@@ -128,6 +137,13 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each rule costs under each policy, from the stored ledger alone."""
+    ledger = write_scratch(quality.rule_ledger(read_documents(spark, data_dir)), "ledger")
+    policies = (quality.MINIMAL, quality.STANDARD, quality.STRICT)
+    return union_all(quality.ablations(ledger, policy) for policy in policies)
+
+
 def language_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, by models that never saw the ``held_out`` quarter."""
     docs = read_documents(spark, data_dir).withColumn("held_out", in_fold(4, 2))

@@ -19,10 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from steadyk.functions.batches import bounds_from_counts
+from steadyk.llm.columns import carried, unpack, without
 from steadyk.llm.pieces import PieceModel
 from steadyk.llm.texts import byte_lengths, code_points, map_slices, ragged, text_slices, to_objects
 
 _LARGE_SLICES = partial(text_slices, limit=6 << 20)
+_CUT = ["budget", "n_tokens", "fit_chars", "fit_tokens"]
 
 
 def count_tokens(
@@ -33,19 +35,16 @@ def count_tokens(
     ``over_limit`` says that the text does not fit. Its longest prefix that does has ``fit_chars``
     characters and ``fit_tokens`` tokens. No begin or end token is counted, and the names of special
     tokens are ordinary text. A null text counts as empty: no tokens. A long text is counted whole,
-    at four bytes of memory per character. Repeated rows count once each, and an empty table gives
+    in time and memory in proportion. Repeated rows count once each, and an empty table gives
     an empty result. The model must be lossless, or its prefixes would not be those of the text.
     """
     _require_lossless(model)
     if budget < 0:
         raise ValueError("the budget must be at least 0")
 
-    def answer(counts: np.ndarray) -> tuple[int, int, int]:
-        fit = np.flatnonzero(counts <= budget)[-1] if counts[-1] > budget else len(counts) - 1
-        return counts[-1], fit, counts[fit]
-
     def measure(batch: pa.RecordBatch) -> list:
-        total, *fit = np.array([*map(answer, _tables(batch["text"], model))], np.int64).T
+        answers = [_fit(counts, budget) for counts in _tables(batch["text"], model)]
+        total, *fit = np.array(answers, np.int64).T
         return [byte_lengths(batch["text"]), total, total > budget, *fit]
 
     fields = "n_bytes long, n_tokens long, over_limit boolean, fit_chars long, fit_tokens long"
@@ -79,6 +78,34 @@ def truncate(text: Column, prefix_tokens: Column, budget: Column | int) -> Colum
     return F.left(text, F.array_max(fitting))
 
 
+def truncations(stored: DataFrame, budgets: Sequence[int]) -> DataFrame:
+    """From rows of ``prefix_counts``, each text's longest prefix within each ``budget``.
+
+    That prefix has ``fit_chars`` characters and ``fit_tokens`` tokens, of ``n_tokens`` in all. The
+    other columns stay, and there is one row for each given row and budget.
+    """
+    if min(budgets) < 0:
+        raise ValueError("a budget must be at least 0")
+    others = without(stored.columns, ["prefix_tokens"])
+
+    def answer(counts: np.ndarray) -> list[dict]:
+        return [dict(zip(_CUT, (budget, *_fit(counts, budget)))) for budget in budgets]
+
+    def cut(batch: pa.RecordBatch) -> list:
+        return [[answer(counts.values.to_numpy()) for counts in batch["prefix_tokens"]]]
+
+    rows = stored.select(carried(others), "prefix_tokens")
+    fields = f"cuts array<struct<{', '.join(f'{name}: long' for name in _CUT)}>>"
+    answered = map_slices(rows, cut, fields, ["kept"], ["prefix_tokens"], lambda batch: [batch])
+    return unpack(answered.select("kept", F.inline("cuts")), *_CUT)
+
+
+def _fit(counts: np.ndarray, budget: int) -> tuple[int, int, int]:
+    """A text's tokens, and the characters and tokens of its longest prefix within the budget."""
+    fit = np.flatnonzero(counts <= budget)[-1] if counts[-1] > budget else len(counts) - 1
+    return counts[-1], fit, counts[fit]
+
+
 def _require_lossless(model: PieceModel) -> None:
     if not model.is_lossless:
         raise ValueError("prefixes need a model with byte fallback that does not normalise text")

@@ -82,3 +82,12 @@ def test_repeated_rows_a_long_repeat_and_an_empty_table(spark):
     docs = documents(spark, ["w " * 150_000, "a", "a"], ids=[None, 1, 1])
     assert [row.n_repeat_words for row in by_id(quality.rule_ledger(docs))] == [150_000, 0, 0]
     assert quality.ablations(quality.rule_ledger(documents(spark, []))).isEmpty()
+
+
+def test_ablations_of_the_stored_ledger_agree_with_each_verdict(spark, data_dir):
+    failures = [row.failed_rules for row in queries.quality_rules(spark, data_dir).collect()]
+    rows = queries.quality_ablations(spark, data_dir).where("policy = 'standard-1'").collect()
+    assert len(rows) == 13
+    for row in rows:
+        assert row.n_failed == sum(row.rule in own.split(",") for own in failures)
+        assert row.n_kept_without == failures.count("") + failures.count(row.rule)

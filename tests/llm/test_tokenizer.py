@@ -127,6 +127,18 @@ def test_stored_documents(spark, data_dir, library):
     assert [row[2:4] for row in counted] == [(len(ids), len(ids) > 4096) for ids in expected]
 
 
+def test_cuts_from_the_stored_table_fit_and_no_longer_prefix_does(spark, data_dir, library):
+    texts = pd.read_parquet(f"{data_dir}/documents.parquet").set_index("doc_id").text
+    rows = queries.budget_truncations(spark, data_dir).collect()
+    assert len(rows) == 3 * len(texts)
+    for doc_id, budget, n_tokens, fit_chars, fit_tokens in rows:
+        text = texts[doc_id]
+        sizes = range(fit_chars, min(fit_chars + 8, len(text)) + 1)
+        whole, fitting, *longer = map(len, library.encode([text, *(text[:n] for n in sizes)]))
+        assert (whole, fitting) == (n_tokens, fit_tokens)
+        assert fitting <= budget < min(longer, default=budget + 1)
+
+
 def test_an_empty_table_has_no_counts_and_no_ids(spark, model):
     assert encode(documents(spark, []), model, verify=True).collect() == []
     assert count_tokens(documents(spark, []), model, 1).isEmpty()
