@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Spark's own bound on a batch suits narrow rows. A batch of texts that large is held several times
@@ -46,6 +47,26 @@ def prepare_for_texts(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def release_driver_memory(spark: SparkSession) -> bool:
+    """Have the driver's JVM return the native memory that it has freed; say whether it could.
+
+    Compiling Spark's planner takes hundreds of megabytes for a moment, and the C library then keeps
+    them for good. A long job with many different plans calls this between its stages.
+    """
+    java = spark._jvm
+    commands = java.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    beans = java.java.lang.management.ManagementFactory.getPlatformMBeanServer()
+    # Py4J sees only the server's own class, which is not exported, so go by its public interface.
+    methods = java.java.lang.Class.forName("javax.management.MBeanServer").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    arguments = java.java.util.ArrayList([commands, "systemTrimNativeHeap", None, None])
+    try:
+        invoke.invoke(beans, arguments.toArray())
+    except Py4JJavaError:
+        return False
+    return True
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The partitions of a shuffle that is not merged at run time: as set, or one per core."""
     return int(

@@ -4,11 +4,14 @@ import pytest
 
 from steadyk import limits
 from steadyk.queries import ensembles, fitting, labelling, logged_consensus, resampling
+from steadyk.session import release_driver_memory
 from tests.brute_force import assert_same_rows
 
 CASES = [
     (fitting.kmeans_resume, {limits.BROADCAST_VALUES: 8}),
     (fitting.approx_kmeans, {limits.TASK_VALUES: 80}),
+    (fitting.approx_kmeans, {limits.BROADCAST_VALUES: 8}),
+    (labelling.approx_assign_codebook, {limits.BROADCAST_VALUES: 8}),
     (fitting.kmeans_per_study, {limits.TASK_VALUES: 80, limits.BROADCAST_VALUES: 24}),
     (labelling.assign_nearest, {limits.LITERAL_VALUES: 0}),
     (resampling.resample, {limits.TASK_ROWS: 10, limits.BROADCAST_ROWS: 0}),
@@ -34,3 +37,7 @@ def test_lowered_bounds_give_the_same_rows(spark, configure, odd_dir, query, low
     configure(lowered)
     assert len(within)
     assert_same_rows(query(spark, odd_dir), within)
+
+
+def test_asking_for_freed_memory_is_harmless(spark):
+    assert release_driver_memory(spark) in (True, False) and spark.range(3).count() == 3
