@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from steadyk import limits
-from steadyk.functions.batches import group_bounds
+from steadyk.functions.batches import group_bounds, to_batch
 from steadyk.operators.partitioning import attach, map_groups, restrict, schema_of
 
 DEFAULT_SEED = 42
@@ -38,6 +38,15 @@ def small_sample(points: DataFrame, size: int, seed: int = DEFAULT_SEED) -> Data
     return points.orderBy(ticket(seed, "subsample", F.lit(0), "point_id")).limit(size)
 
 
+def rough_sample(rows: DataFrame, n_rows: int, size: int, *columns: str) -> pa.RecordBatch:
+    """Collect about ``size`` rows and never more, chosen by a hash of some columns.
+
+    Unlike the lowest hashes, these are known to each task alone, so no other row leaves it.
+    """
+    drawn = rows.where(F.pmod(ticket(0, "rough", *columns), F.lit(max(n_rows, 1))) < size)
+    return to_batch(drawn.limit(size).toArrow())
+
+
 def subsample(
     points: DataFrame, n_points: int, size: int, n_resamples: int = 1, seed: int = DEFAULT_SEED
 ) -> DataFrame:

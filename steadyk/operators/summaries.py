@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from steadyk.functions.batches import to_batch, to_matrix, to_vectors
-from steadyk.functions.geometry import Search, first_occurrences
+from steadyk.functions.geometry import Search, first_occurrences, squared_distances
 from steadyk.functions.weighted import weighted_centres
 from steadyk.operators.passes import PointBlocks
 from steadyk.operators.sampling import DEFAULT_SEED
@@ -83,13 +83,18 @@ class SummaryTree:
     def cost_bounds(self, centres: np.ndarray) -> tuple[float, float]:
         """Limits on the points' summed squared distance to their nearest of any given centres.
 
-        The upper one is the exact cost of keeping each leaf together. For the lower one, a leaf's
-        points are on average no farther from its mean than the root of its scatter allows.
+        The upper one is the exact cost of keeping each leaf together. The lower one takes off the
+        most that points of that scatter could gain by going to another centre (Scarf, 1958).
         """
         sizes, means, scatters = self.leaves()
-        together = sizes * Search(means).label(centres)[1]
-        least = np.maximum(np.sqrt(together) - np.sqrt(scatters), 0) ** 2
-        return float(least.sum()), float((together + scatters).sum())
+        nearest, dist2 = Search(means).label(centres)
+        together, gains = sizes * dist2 + scatters, np.zeros(len(sizes))
+        for centre in centres:
+            handicap = sizes * (squared_distances(means, centre) - dist2)
+            swing = 2 * np.sqrt(sizes * scatters * squared_distances(centres, centre)[nearest])
+            gains += (np.hypot(swing, handicap) - handicap) / 2
+        closest = np.maximum(np.sqrt(sizes * dist2) - np.sqrt(scatters), 0) ** 2
+        return float(np.maximum(together - gains, closest).sum()), float(together.sum())
 
     def _is_leaf(self) -> np.ndarray:
         return ~np.isin(np.arange(len(self.parents)), self.parents)
