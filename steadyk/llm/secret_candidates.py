@@ -3,7 +3,7 @@
 import re
 from collections.abc import Iterator
 from enum import IntEnum
-from functools import lru_cache, partial
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -66,6 +66,7 @@ _CUES = {
     Cue.QUALIFIED: rf"({_QUALIFIER}) ?(key|token)|credentials?",
     Cue.GENERIC: r"key|token|auth",
 }
+_CUE_HINT = re.compile("(?i)pass|pw|secret|token|key|credential|auth")
 _NAMING = re.compile(NAMING, re.VERBOSE)
 _VALUE = re.compile(
     r"""[bru]?(?:"((?:[^"\\\n]|\\.)*+)"|'([^'\n]*+)'|`([^`\n]*+)`)
@@ -103,9 +104,10 @@ def name_parts(text: str) -> str:
     return " ".join(re.findall(r"[A-Z]+(?![^\W\d_A-Z])|[A-Z]?[^\W\d_A-Z]+", text)).lower()
 
 
-@lru_cache(1 << 14)
 def cue_of(name: str) -> Cue:
     """The strongest cue among a name's whole parts, so none for ``keyboard`` or ``passengers``."""
+    if not _CUE_HINT.search(name):
+        return Cue.NONE
     parts = name_parts(name)
     found = (cue for cue, form in _CUES.items() if re.search(rf"\b({form})\b", parts))
     return max(found, default=Cue.NONE)
@@ -159,6 +161,6 @@ def _named_values(text: str) -> Iterator[Span]:
 _FINDERS = {
     "PRIVATE KEY": partial(_matches, _KEY_BLOCK),
     "://|-u|Bearer |Basic |(?i:identified by)": partial(_matches, _SYNTAX),
-    "(?i)pass|pw|secret|token|key|credential|auth": _named_values,
+    _CUE_HINT.pattern: _named_values,
     "[A-Za-z0-9+/_-]{16}": partial(_matches, _BARE_TOKEN),
 }

@@ -173,13 +173,16 @@ def _lookalikes(draw: _Draw) -> Iterator[Case]:
         draw.choice(["${%s}", "$%s", "%%%s%%", "<%s>", "YOUR_%s", "[%s]"]) % name.upper(),
         draw.choice(["changeme", "REDACTED", "TODO", draw.choice("xX*0.") * draw.randint(6, 32)]),
         draw.choice([f"Enter {word} {other}", f"The {word} is not {other}.", f"{word} password"]),
+        " ".join(draw.sample([name, "must", "be", word, other, chars(digits, 1, 2)], 5)),
+        draw.choice(["%s:%s", "{0}:{1}", f"{word} {{{other}[0]}}"]),
         draw.choice([f"/etc/{word}/{other}", f"./{word}.pem", f"https://{word}.org/{other}/v2"]),
     ]
     yield from (draw.named(value, telling) for value in stand_ins)
     code = [f"{word}.{other}[", f"{word}.get(", f"{word}_{other}()", f"{word}.{name}"]
     for value in (draw.choice(code), draw.choice([word, word.title()]), f"{word}_{name}"):
         yield draw.named(value, telling, _BARE_FORMS)
-    yield draw.named(draw.identifier().rstrip(digits), telling, [("%s = ", ""), ("%s: ", ",")])
+    for value in (draw.identifier().rstrip(digits), draw.choice(_PASSWORD_NAMES), word):
+        yield draw.named(value, telling, [("%s = ", ""), ("self.%s = ", ""), ("%s: ", ",")])
     yield draw.named(draw.choice([word, f"{word} {other}"]), telling, _SPOKEN_FORMS[2:])
 
     number = chars(digits, 2, 3)

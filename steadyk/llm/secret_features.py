@@ -25,13 +25,14 @@ _DESCRIPTIVE = re.compile(
 _HARMLESS_WORD = re.compile(
     r"\b(base|checksum|commit|digest|etag|hash|id|integrity|md|public|revision|sha|uuid|version)\b"
 )
-_LOGIN = re.compile(r"(?i)(://[^\s/]*:|-u(ser)?[ =]\S+:|(bearer|basic) |identified by ')\Z")
+_LOGIN = re.compile(r"(?i)(-u(ser)?[ =]\S+:|(bearer|basic) |identified by ')\Z")
 
 # What values look like that stand in for a credential, or speak about one.
 _VALUE_SHAPES = [
     r"(?i)example|your|change.?me|redacted|dummy|sample|placeholder|todo|xxxx|\*\*\*|\.\.\.",
     r"^(\$[{(]|\$[A-Za-z_]+$|<[^<]*>$|\{\{|\{\w*\}$|%[\w(]\w*[%)]|\[\w+\]$|--?[a-z-]+$)",
     r"^[A-Za-z_]++((\.|->|::)[A-Za-z_]++)*+([(\[]|\)*$(?<=\)))|^[A-Za-z_]++(\.[A-Za-z_]++)++$",
+    r"%s\b|\{[\w\[\].]*\}",
     r"^(https?://|[.~]{0,2}/[\w.-]+/|[A-Z]:\\)|\.(pem|key|json|txt|ya?ml|crt|p12)$",
     r"^[-+$]?[\d.,:/-]++[a-z%]{0,2}$",
     r"^([a-z]++\d{0,4}|[A-Z]++\d{0,4})([_.:/-]([a-z]++\d{0,4}|[A-Z]++\d{0,4}|\d++))++$",
@@ -114,7 +115,8 @@ def _surroundings(before: str, after: str) -> dict[str, float]:
         "name_is_flag": name.startswith("-"),
         **{f"by_{other}": way == other for other in _WAYS_OF_NAMING},
         "quoted": before.endswith(("'", '"', "`")) and before[-1:] == after[:1],
-        "in_login": bool(_LOGIN.search(before)),
+        "in_login": bool(_LOGIN.search(before)) or before[-1:] + after[:1] == ":@",
+        "is_expression": before.endswith(" = "),
         "ends_line": after[:1] in ("", "\r", "\n"),
         **{f"{where}_cue": cue_of(words) for where, words in nearby.items()},
         **{f"{where}_harmless": bool(_HARMLESS_WORD.search(w)) for where, w in nearby.items()},
