@@ -27,6 +27,7 @@ from steadyk import limits
 from steadyk.functions.batches import group_bounds, to_batch, to_vectors
 from steadyk.llm.angles import MAX_SCORE, Tile, choose_directions, cut_tiles, extent_of, measure
 from steadyk.operators.partitioning import map_batches, map_groups, schema_of
+from steadyk.operators.sampling import rough_sample
 from steadyk.session import shuffle_width
 from steadyk.sources.workspace import write_scratch
 
@@ -69,8 +70,8 @@ def build_index(vectors: DataFrame, n_directions: int = 16) -> AngleIndex:
     """
     distinct = vectors.groupBy("id").agg(F.min(F.struct("label", "vector")).alias("row"))
     distinct = distinct.select("id", "row.*")
-    sample = vectors.select("id", F.slice("vector", 1, _SAMPLE_WIDTH).alias("vector"))
-    sample = to_batch(sample.orderBy(F.xxhash64("id")).limit(_SAMPLE_ROWS).toArrow())
+    narrow = vectors.select("id", F.slice("vector", 1, _SAMPLE_WIDTH).alias("vector"))
+    sample = rough_sample(narrow, vectors.count(), _SAMPLE_ROWS, "id")
     directions = choose_directions(sample["vector"], n_directions)
 
     def add_angles(batch: pa.RecordBatch) -> Iterator[list]:

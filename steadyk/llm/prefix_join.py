@@ -19,6 +19,7 @@ from steadyk.functions.batches import spans
 from steadyk.llm.columns import carried, unpack
 from steadyk.llm.texts import to_objects
 from steadyk.operators.partitioning import map_batches, map_partitions, schema_of
+from steadyk.operators.sampling import rough_sample
 from steadyk.session import shuffle_width
 
 # Ranges go by this many bytes of a key, which bounds their sample. The sweep compares whole keys.
@@ -34,7 +35,7 @@ def prefix_join(rows: DataFrame, prefixes: DataFrame) -> DataFrame:
 
     ``prefixes`` has distinct values of ``key``, each with a ``match`` that is not null. A row lists
     its matches from the shortest prefix to the longest, and keeps all its columns but the key. Null
-    keys match nothing. Both tables are read twice, so store those that are dear to compute.
+    keys match nothing. Both tables are read repeatedly, so store those that are dear to compute.
     """
     others = [name for name in rows.columns if name != "key"]
     both = (
@@ -52,8 +53,9 @@ def prefix_join(rows: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 def _boundaries(both: DataFrame, n_ranges: int) -> list[bytes]:
     """Quantiles of a bounded sample. They balance the work and have no bearing on the result."""
-    drawn = both.select("salt", F.substring("key", 1, _HEAD_BYTES).alias("head")).orderBy("salt")
-    heads = sorted(bytes(row.head) for row in drawn.take(_SAMPLES_PER_RANGE * n_ranges))
+    short = both.select("salt", F.substring("key", 1, _HEAD_BYTES).alias("head"))
+    sample = rough_sample(short, both.count(), _SAMPLES_PER_RANGE * n_ranges, "salt")
+    heads = sorted(sample["head"].to_pylist())
     return [heads[len(heads) * i // n_ranges] for i in range(1, n_ranges) if heads]
 
 
