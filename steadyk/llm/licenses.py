@@ -31,7 +31,8 @@ def scan_licenses(
     words from ``start`` (counted from 0) up to ``stop``. It is ``suppressed`` if it lies inside a
     longer one, or if it overlaps one by an earlier rule that does not lie inside it.
 
-    Null and empty texts have no words and no detections. Repeated rows are scanned once each.
+    Null and empty texts have no words and no detections, and a long text is scanned whole. Repeated
+    rows are scanned once each, and an empty table gives an empty result.
     """
     by_keyword = _index(rules)
     keywords = F.from_json(F.lit(json.dumps(list(by_keyword))), "array<string>")

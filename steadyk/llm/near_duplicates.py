@@ -50,7 +50,8 @@ def near_duplicates(
     band about once in four million times; no other link is ever lost.
 
     A text that is null or has no word is linked with nothing and kept. So is a row without an id,
-    whose component is null. Repeated rows get repeated results, and an empty table gets none.
+    whose component is null. A long text is shingled whole. Repeated rows get repeated results, and
+    an empty table gets none.
     """
     sketches = write_scratch(_sketch(docs, similarity, minhash), "sketches")
     originals = write_scratch(

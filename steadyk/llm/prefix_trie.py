@@ -87,6 +87,17 @@ def prefix_trie(
     return PrefixTrie(nodes, trie.paths)
 
 
+def with_turns(trie: PrefixTrie, turns: DataFrame) -> DataFrame:
+    """The nodes below the root with the ``role`` and ``text`` of their last turn.
+
+    That is the corpus of ``turns``, from which the trie was built, with each shared prefix once.
+    """
+    said = turns.select("conv_id", "turn", "role", "text").dropna(subset="conv_id").fillna("")
+    numbered = number_rows(said, ["conv_id"], ["turn", "role", "text"], "place")
+    last_turns = numbered.selectExpr("conv_id", "place + 1 AS depth", "role", "text")
+    return trie.nodes.join(last_turns, ["conv_id", "depth"])
+
+
 def with_end_digests(trie: PrefixTrie) -> DataFrame:
     """The nodes with ``ends_sha256``, which vouches for the conversations that end at each.
 

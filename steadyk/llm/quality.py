@@ -84,7 +84,7 @@ def rule_ledger(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame
     ``n_dup_lines`` counts lines equal to an earlier one. ``n_repeat_words`` counts the words inside
     any eight-word window that the text holds more than once. A null text is measured as an empty
     one: all counts are 0 and it is too short. Repeated rows are measured once each, and the work
-    on a long text is that of sorting its windows.
+    on a long text is that of sorting its windows. An empty table gives an empty ledger.
     """
     rows = docs.select(carried(keep), F.coalesce("text", F.lit("")).alias("text"))
     rows = bind(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from steadyk import limits
-from steadyk.llm.prefix_trie import prefix_trie, with_end_digests
+from steadyk.llm.prefix_trie import prefix_trie, with_end_digests, with_turns
 from tests.brute_force import table
 from tests.llm.corpus import plan_of
 
@@ -75,7 +75,7 @@ def test_nodes_equal_a_plain_trie(spark, configure, bounds):
     assert sorted(nodes.collect()) == sorted(plain_trie(rows, [-99, 5000]))
 
 
-def test_paths_follow_the_parents_and_sizes_can_be_given(spark):
+def test_paths_and_turns_follow_the_nodes_and_sizes_can_be_given(spark):
     rows = [(c, i, "user", talk[i]) for c, talk in enumerate(["abc", "abd"]) for i in range(3)]
     trie = prefix_trie(table(spark, rows, TURNS), tokens=10 * F.col("turn") + 1)
     assert plan_of(trie.nodes).count("REPARTITION_BY_COL") == 1
@@ -85,6 +85,8 @@ def test_paths_follow_the_parents_and_sizes_can_be_given(spark):
     walked = [nodes[bytes(step.node_id)] for step in path]
     assert [node.parent_id for node in walked] == [None, *(step.node_id for step in path[:-1])]
     assert [node.saved_tokens for node in walked] == [12, 12, 11, 0]
+    spelled = with_turns(trie, table(spark, rows, TURNS)).select("depth", "text", "n_convs")
+    assert sorted(spelled.collect()) == [(1, "a", 2), (2, "b", 2), (3, "c", 1), (3, "d", 1)]
 
 
 def test_no_conversations_give_no_nodes(spark):
