@@ -11,7 +11,7 @@ from steadyk.functions.lloyd import StopRule
 from steadyk.operators.kmeans import check_k
 from steadyk.operators.sampling import DEFAULT_SEED
 from steadyk.operators.selection import CRITERIA
-from steadyk.plans.jobs import cluster_text, kmeans_text
+from steadyk.plans.jobs import cluster_text, kmeans_text, soften
 from steadyk.plans.sweep import SweepArguments
 from steadyk.session import build_session
 from steadyk.sources.vector_text import BadLineError, read_lines, usual_dimension
@@ -65,6 +65,8 @@ def _parser() -> argparse.ArgumentParser:
 
     kmeans = jobs.add_parser("kmeans", parents=[shared], help="fit a given K")
     kmeans.add_argument("--k", type=int, required=True, help="number of clusters")
+    kmeans.add_argument("--spread", action="store_true", help="draw the starts by distance")
+    kmeans.add_argument("--soft", action="store_true", help="go on to a Gaussian mixture")
     kmeans.set_defaults(run=_kmeans)
     return parser
 
@@ -92,8 +94,15 @@ def _consensus(options: argparse.Namespace) -> int:
 def _kmeans(options: argparse.Namespace) -> int:
     check_k(options.k)
     StopRule(options.converge_dist)
-    settings = options.k, options.converge_dist, options.seed, options.strict
-    return _print_centres(kmeans_text(*_open(options), *settings).centres)
+    settings = options.k, options.converge_dist, options.seed, options.strict, options.spread
+    spark, path, output, dim = _open(options)
+    fit = kmeans_text(spark, path, output, dim, *settings)
+    status = _print_centres(fit.centres)
+    if options.soft and status == 0:
+        mixture = soften(fit, output, dim).mixture
+        for number, weight, mean in zip(mixture.numbers, mixture.weights, mixture.means):
+            print(f"component {number} (weight {weight:.4f}):", *mean)
+    return status
 
 
 def _open(options: argparse.Namespace) -> tuple[SparkSession, str, str, int]:

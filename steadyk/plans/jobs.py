@@ -4,6 +4,7 @@
 * ``rejected``: the rows of an input table that hold no usable vector, with the reason
 * ``scores``: one row per candidate K, with ``is_best``
 * ``centres``: the final centres as text, one line each in cluster order
+* ``mixture``: the weights, means and covariances of a Gaussian mixture
 * ``labels``: the labelled points, one folder per cluster
 
 Running a job again into the same folder replaces its earlier results. A text job that is ``strict``
@@ -22,8 +23,10 @@ from steadyk.functions.vectors import is_usable
 from steadyk.operators.assignment import assign_nearest
 from steadyk.operators.centres import Centres
 from steadyk.operators.kmeans import check_k, fit_centres, random_starts
+from steadyk.operators.mixture import Mixture, MixtureFit, fit_mixture
 from steadyk.operators.points import rejected, usable, with_faults
 from steadyk.operators.sampling import DEFAULT_SEED
+from steadyk.operators.seeding import spread_starts
 from steadyk.plans.sweep import Clustering, SweepArguments, check_criterion, consensus_cluster
 from steadyk.sources.files import Location
 from steadyk.sources.tables import write_table
@@ -105,16 +108,31 @@ def kmeans_text(
     converge_dist: float,
     seed: int = DEFAULT_SEED,
     strict: bool = False,
+    spread: bool = False,
 ) -> TextFit:
-    """Fit a given K to the vectors in the text files at ``path``; fewer give no centres."""
+    """Fit a given K to the vectors in the text files at ``path``; fewer give no centres.
+
+    With ``spread`` the starts are drawn by distance, which takes a few more passes and gives small,
+    far groups a centre too.
+    """
     check_k(k)
     rule = StopRule(converge_dist, settle=True)
     text = _load_text(spark, path, output, dim, strict)
-    fit = fit_centres(text.points, random_starts(text.points, dim, k, seed), rule)
+    starts = (spread_starts if spread else random_starts)(text.points, dim, k, seed=seed)
+    fit = fit_centres(text.points, starts, rule)
     write_centres(fit, f"{output}/centres")
     return TextFit(fit, text)
 
 
+def soften(fit: TextFit, output: str, dim: int) -> MixtureFit:
+    """Grow a k-means fit into a Gaussian mixture, and write that and how sure each label is."""
+    points = fit.text.points
+    soft = fit_mixture(points, Mixture.around(Centres(fit.centres, dim)))
+    soft.mixture.save(points.sparkSession, f"{output}/mixture")
+    write_table(soft.mixture.assign(points, points.columns), f"{output}/labels", ("cluster_no",))
+    return soft
+
+
 def audit_kmeans_text(
     spark: SparkSession,
     path: str,
@@ -159,7 +177,7 @@ def split_points(points: DataFrame, output: str, dim: int) -> tuple[DataFrame, D
 
 def _load_text(spark: SparkSession, path: str, output: str, dim: int, strict: bool) -> LoadedText:
     source = Location(spark, path)
-    for name in ("parsed", "scores", "centres", "labels"):
+    for name in ("parsed", "scores", "centres", "mixture", "labels"):
         if Location(spark, f"{output}/{name}").contains(source):
             raise ValueError(f"the input lies in {output}/{name}, which the job would replace")
     if source.contains(Location(spark, output)):

@@ -170,6 +170,9 @@ def test_command_line_jobs(spark, configure, tmp_path, capsys):
     brute_force.assert_settled(vectors, read_centres(tmp_path), [30, 30, 30])
     assert cli.main(["kmeans", *paths, "--k", "1", "--dim", "3"]) == 0
     np.testing.assert_allclose(read_centres(tmp_path), vectors.mean(axis=0))
+    assert cli.main(["kmeans", *paths, "--k", "3", "--spread", "--soft"]) == 0
+    assert capsys.readouterr().out.count("(weight 0.3333)") == 3
+    assert spark.read.parquet(f"{tmp_path}/labels").where("probability > 0.99").count() == 90
     assert cli.main(["kmeans", *paths, "--k", "91"]) == 1
     assert cli.main(["kmeans", *paths, "--k", "1", "--strict"]) == 1
     missing = [str(tmp_path / "missing"), str(tmp_path), "--k", "2"]
