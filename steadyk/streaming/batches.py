@@ -45,8 +45,8 @@ class MessageLog:
     """The first delivery of every row of a stream, stored with the ``day`` of its first receipt.
 
     Rows equal in ``keys`` are copies, and a copy keeps the time ``received``. A batch is therefore
-    compared only with the stored rows of the days that it touches. That bounds the work as a
-    watermark would, and no row is ever too late.
+    compared only with the stored batches that share a day with it and reach up to its earliest row.
+    That bounds the work as a watermark would, and no row is ever too late.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], received: str):
@@ -58,11 +58,13 @@ class MessageLog:
         """Store and return the rows that no earlier batch had; the same ones if it is repeated."""
         if batch_no not in self._parts:
             rows = batch.withColumn("day", utc_day(self._received))
-            days = rows.agg(F.collect_set("day")).first()[0]
+            time = F.unix_micros(self._received)
+            days, first, last = rows.agg(F.collect_set("day"), F.min(time), F.max(time)).first()
             unseen = rows.dropDuplicates(self._keys)
-            if self.days() & set(days):
-                unseen = unseen.join(self.read(days), self._keys, "left_anti").select(rows.columns)
-            part = self._journal.store(unseen, f"batch-{batch_no}") | {"days": days}
+            if recent := [part for part in self._holding(days) if part["last"] >= first]:
+                seen = self._journal.load(recent).where(time >= first)
+                unseen = unseen.join(seen, self._keys, "left_anti").select(rows.columns)
+            part = self._journal.store(unseen, f"batch-{batch_no}") | {"days": days, "last": last}
             self._journal.commit(batch_no, part)
             self._parts[batch_no] = part
         return self._journal.load([self._parts[batch_no]])
@@ -73,8 +75,10 @@ class MessageLog:
 
     def read(self, days: Collection[int]) -> DataFrame:
         """The rows of some days, at least one of which has any."""
-        parts = [part for part in self._parts.values() if set(part["days"]) & set(days)]
-        return self._journal.load(parts).where(F.col("day").isin(*days))
+        return self._journal.load(self._holding(days)).where(F.col("day").isin(*days))
+
+    def _holding(self, days: Collection[int]) -> list[dict]:
+        return [part for part in self._parts.values() if set(part["days"]) & set(days)]
 
 
 class StreamJob(ABC):
