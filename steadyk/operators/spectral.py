@@ -20,7 +20,7 @@ from steadyk.functions.batches import group_bounds, to_vectors
 from steadyk.functions.geometry import Search
 from steadyk.functions.spectral import RUN_SHIFT, GroupState, LabelBlock
 from steadyk.operators.partitioning import attach, lookup, map_batches, map_groups, schema_of
-from steadyk.sources.workspace import write_scratch
+from steadyk.sources.workspace import checkpoint, write_scratch
 
 _FAN_IN = 32
 
@@ -78,7 +78,8 @@ class _Blocks:
             .groupBy(*keys, F.expr("pmod(xxhash64(point_id), n_blocks) AS block"))
             .agg(F.sort_array(F.collect_set(entry)).alias("entries"))
         )
-        self._rows = write_scratch(rows, "label-blocks")
+        # A Parquet reader would unpack thousands of these long rows at once.
+        self._rows = checkpoint(rows)
         self._state_schema = schema_of(labels, keys, "state binary, ended boolean")
 
     def starting_states(self, k: Column, width: int) -> DataFrame:
