@@ -23,6 +23,9 @@ FORMATS = {
     "npm_token": r"npm_[0-9A-Za-z]{36}",
     "pypi_token": r"pypi-AgE[\w-]{50,}",
     "sendgrid_key": r"SG\.[\w-]{22}\.[\w-]{43}",
+    "slack_webhook": r"com/services/T[0-9A-Z]{8,}/B[0-9A-Z]{8,}/[0-9A-Za-z]{24}",
+    "telegram_bot_token": r"[0-9]{8,10}:AA[\w-]{33}",
+    "prefixed_token": r"(?:sk-[a-z0-9-]{0,12}|hf_|shp[a-z]{2}_|dop_v1_)[0-9A-Za-z]{20}[\w-]{10,}",
     "json_web_token": r"eyJ[\w-]+\.[\w-]+\.[\w-]+",
     "private_key": r"-{4,5} ?BEGIN[\s\S]*?[A-Za-z0-9+/]{40}[\s\S]*",
 }
@@ -31,10 +34,10 @@ KNOWN_FORMAT = re.compile("|".join(f"(?P<{name}>{form})" for name, form in FORMA
 # A name, and the ways in which it is given a value.
 NAMING = r"""(?<![\w.-])(?P<name>[\w.-]{2,80}+)(?:
       (?P<argument>\(\s?|["'],\s?|["']\ value=)(?=["'])
-    | ["'\]*]{0,2}[\ \t]{0,16}+(?::\ ?[Ss]tr\w*+\ ?)?(?P<assignment>=>|:=|={1,3})[\ \t]{0,16}+
-    | ["'*]{0,2}\ ?(?P<field>:)(?!//|:)\*{0,2}[\ \t]{0,16}+
+    | ["'\]*\\]{0,2}[\ \t]{0,16}+(?::\ ?[Ss]tr\w*+\ ?)?(?P<assignment>=>|:=|={1,3})[\ \t]{0,16}+
+    | ["'*\\]{0,2}\ ?(?P<field>:)(?!//|:)\*{0,2}(?:\r?\n(?=\ ))?[\ \t]{0,16}+
     | (?P<tag>>)
-    | (?P<mention>\ (?:is:?\ |was\ |to\ )?)
+    | (?P<mention>\t|\ (?:is:?\ |was\ |to\ )?)
 )"""
 
 
@@ -61,15 +64,17 @@ class Candidate(NamedTuple):
 Span = tuple[int, int, str]
 
 _QUALIFIER = "access|account|api|app|auth|bearer|client|encryption|master|private|refresh|signing"
+_FOREIGN = "passwort|kennwort|contraseña|senha|wachtwoord|пароль|密码"
 _CUES = {
-    Cue.PASSWORD: r"\w*(pass(word|wd|phrase|code)|secret(key)?)|(db|admin|require)?(pass|pwd?)",
+    Cue.PASSWORD: r"\w*(pass(word|wd|phrase|code)|secret(key)?)|(db|admin|require)?(pass|pwd?)|"
+    + _FOREIGN,
     Cue.QUALIFIED: rf"({_QUALIFIER}) ?(key|token)|credentials?",
-    Cue.GENERIC: r"key|token|auth",
+    Cue.GENERIC: r"key|token|auth|sig|\w*sess(ion)?id",
 }
-_CUE_HINT = re.compile("(?i)pass|pw|secret|token|key|credential|auth")
+_CUE_HINT = re.compile(rf"(?i)pass|pw|secret|token|key|credential|auth|sess|\bsig\b|{_FOREIGN}")
 _NAMING = re.compile(NAMING, re.VERBOSE)
 _VALUE = re.compile(
-    r"""[bru]?(?:"((?:[^"\\\n]|\\.)*+)"|'([^'\n]*+)'|`([^`\n]*+)`)
+    r"""[bru]?(?:"((?:[^"\\\n]|\\.)*+)"|'([^'\n]*+)'|`([^`\n]*+)`|\\"([^"\\\n]*+)\\")
       | (?P<bare>(?:(?![&;,][\w\ ]{1,32}=|</)[^\s"'`])++)""",
     re.VERBOSE,
 )
@@ -87,6 +92,9 @@ _KEY_BLOCK = re.compile(
 _SYNTAX = re.compile(
     r"""://[^\s/:@]{0,64}:(?P<url_password>[^\s/]{3,256})@
       | (?:\ -u|--user)[\ =]["']?[^\s:"']{1,64}:(?P<login>[^\s"']{4,})
+      | \b(?:mysql\w{0,8}|sshpass)(?:\ [^\n]{0,80}?)?\ -p\ ?["']?(?P<short_flag>[^\s"']{4,})
+      | \b(?P<bot_token>[0-9]{8,10}:AA[\w-]{33})
+      | Private-Lines:\ [0-9]++\s++(?P<private_key>[A-Za-z0-9+/=]{16,}+(?:\s++[\w+/=]++(?!-))*+)
       | \b(?:Bearer|Basic)\ (?P<authorization>[\w.~+/-]{12,}+={0,2})
       | (?i:identified\ by)\ '(?P<sql_password>[^'\n]{4,}+)'""",
     re.VERBOSE,
@@ -150,7 +158,7 @@ def _named_values(text: str) -> Iterator[Span]:
             continue
         start, stop = value.span(value.lastindex)
         if value.lastgroup == "bare":
-            if kind == "mention" and not _MIXED.match(value["bare"]):
+            if value["bare"].endswith(":") or kind == "mention" and not _MIXED.match(value["bare"]):
                 continue
             stop = start + len(value["bare"].rstrip(".,;"))
             read_up_to = 0 if kind == "mention" else stop
@@ -160,7 +168,7 @@ def _named_values(text: str) -> Iterator[Span]:
 
 _FINDERS = {
     "PRIVATE KEY": partial(_matches, _KEY_BLOCK),
-    "://|-u|Bearer |Basic |(?i:identified by)": partial(_matches, _SYNTAX),
+    "://|-u|-p|:AA|Private-Lines|Bearer |Basic |(?i:identified by)": partial(_matches, _SYNTAX),
     _CUE_HINT.pattern: _named_values,
     "[A-Za-z0-9+/_-]{16}": partial(_matches, _BARE_TOKEN),
 }

@@ -93,7 +93,7 @@ class _Draw(random.Random):
 
     def token(self) -> str:
         alphabets = [_HEX, _HEX.upper(), _BASE62, _BASE64, _URL_SAFE, ascii_lowercase + digits]
-        return self.chars(self.choice(alphabets), *range(12, 65))
+        return self.chars(self.choice(alphabets), *range(12, 65), *range(72, 200, 16))
 
     def password(self) -> str:
         """Something that a person or a password manager would choose."""
@@ -135,6 +135,7 @@ def _credentials(draw: _Draw) -> Iterator[Case]:
         f"xoxb-{chars(digits, 12)}-{chars(_BASE62, 24)}",
         "sk_live_" + chars(_BASE62, 24),
         "AIza" + chars(_URL_SAFE, 35),
+        draw.choice(["sk-", "hf_", f"{chars(digits, 9)}:AA"]) + chars(_BASE62, 33),
         ".".join(["eyJ" + chars(_BASE62, 33), chars(_BASE62, 60, 120), chars(_URL_SAFE, 43)]),
     ]
     for value in issued:
@@ -150,18 +151,26 @@ def _credentials(draw: _Draw) -> Iterator[Case]:
     yield draw.named(draw.token(), _PASSWORD_NAMES + _KEY_NAMES + _GENERIC_NAMES, _SPOKEN_FORMS)
     for _ in range(6):
         yield draw.named(draw.password(), _PASSWORD_NAMES * 3 + _KEY_NAMES)
-    yield draw.named(draw.password(), _PASSWORD_NAMES, _SPOKEN_FORMS)
+    for forms in (_SPOKEN_FORMS, _SPOKEN_FORMS[1:3]):
+        yield draw.named(draw.password(), _PASSWORD_NAMES, forms)
     for count in (1, 2, 3):
         yield draw.named("".join(draw.words(count)), _PASSWORD_NAMES, _QUOTED_FORMS[:6])
-    yield draw.named("".join(draw.words(2)), ["db_password", "admin_pass"], _BARE_FORMS)
+    (word,) = draw.words(1)
+    for weak in ("".join(draw.words(2)), word + draw.choice(["secret", "pass", "me", "in"])):
+        yield draw.named(weak, ["db_password", "admin_pass"], _BARE_FORMS[3:])
+        yield draw.named(weak, _PASSWORD_NAMES, _BARE_FORMS[:2])
+    yield draw.named(chars(digits, 6, 8, 10), _PASSWORD_NAMES[:5])
+    yield draw.named("1234567890"[: draw.randint(5, 10)], _PASSWORD_NAMES[:5])
     phrase = [word.title() + chars(digits, 0, 1) for word in draw.words(3)]
-    for words in (phrase, draw.words(4)):
+    for words in (phrase, draw.words(4), [draw.password(), word, chars(digits, 1, 2)]):
         yield draw.named(" ".join(words), _PASSWORD_NAMES, _QUOTED_FORMS[:6])
 
     yield f"Authorization: {draw.choice(['Bearer', 'Basic'])} ", draw.token(), ""
-    yield "postgres://app:", draw.password(), "@db.example.com"
-    opening, closing = draw.choice([("curl -u app:", ""), ("IDENTIFIED BY '", "'")])
-    yield opening, draw.password(), closing
+    for value in (draw.password(), word):
+        yield "postgres://app:", value, "@db.example.com"
+    for opening, closing in (("curl -u app:", ""), ("mysql -p", ""), ("IDENTIFIED BY '", "'")):
+        yield opening, draw.password(), closing
+    yield "Private-Lines: 2\n", f"{chars(_BASE64, 64)}\n{chars(_BASE64, 20, 64)}", ""
 
 
 def _lookalikes(draw: _Draw) -> Iterator[Case]:
@@ -197,6 +206,9 @@ def _lookalikes(draw: _Draw) -> Iterator[Case]:
         yield draw.named(value, _DESCRIPTIVE_NAMES)
     yield draw.named(draw.choice(ordinary[2:]), telling, _SPOKEN_FORMS[:2])
     yield draw.named(draw.token(), _DESCRIPTIVE_NAMES)
+    for value in (draw.choice(ordinary), chars(ascii_uppercase, 2) + chars(digits, 3, 4)):
+        yield draw.choice(["pass: ", "Pass: ", "secret: "]), value, ""
+    yield "mysql -p ", draw.choice([word, draw.identifier()]), ""
     yield "postgres://user:", draw.choice(["password", "pass", "secret", *stand_ins[:3]]), "@host"
     yield "Authorization: Bearer ", draw.choice([*stand_ins[:2], word + other]), ""
     yield "", _key_block(draw, draw.choice(["...", "", " ".join(draw.words(9))])), ""

@@ -11,7 +11,7 @@ from steadyk.llm.secret_candidates import KNOWN_FORMAT, NAMING, cue_of, name_par
 _SHORTEST_WORD = 4
 _UNSEEN_PAIR_BITS = 10
 
-_NAMED_BY = re.compile(NAMING + r"""(?:[bru]?["'`])?\Z""", re.VERBOSE)
+_NAMED_BY = re.compile(NAMING + r"""(?:[bru\\]?["'`])?\Z""", re.VERBOSE)
 _WAYS_OF_NAMING = ["argument", "assignment", "field", "tag", "mention"]
 
 # Parts of names whose value is about a credential, or a key or token of another sort.
@@ -23,9 +23,11 @@ _DESCRIPTIVE = re.compile(
     re.VERBOSE,
 )
 _HARMLESS_WORD = re.compile(
-    r"\b(base|checksum|commit|digest|etag|hash|id|integrity|md|public|revision|sha|uuid|version)\b"
+    r"\b(checksum|commit|digest|etag|hash|id|image|integrity|md|public|revision|sha|uuid|version)\b"
+)
+_LOGIN = re.compile(
+    r"""(?i)(-u(ser)?[ =]\S+:| -p ?["']?|(bearer|basic) |identified by '|private-lines: \d+\s+)\Z"""
 )
-_LOGIN = re.compile(r"(?i)(-u(ser)?[ =]\S+:|(bearer|basic) |identified by ')\Z")
 
 # What values look like that stand in for a credential, or speak about one.
 _VALUE_SHAPES = [
@@ -112,9 +114,10 @@ def _surroundings(before: str, after: str) -> dict[str, float]:
         "name_cue": cue_of(name),
         "name_describes": bool(_DESCRIPTIVE.search(name_parts(name))),
         "name_is_code": not (name.isalpha() and name[1:].islower()),
+        "name_is_everyday": name.lower() in ("pass", "secret"),
         "name_is_flag": name.startswith("-"),
         **{f"by_{other}": way == other for other in _WAYS_OF_NAMING},
-        "quoted": before.endswith(("'", '"', "`")) and before[-1:] == after[:1],
+        "quoted": before.endswith(("'", '"', "`")) and before[-1] in after[:2],
         "in_login": bool(_LOGIN.search(before)) or before[-1:] + after[:1] == ":@",
         "is_expression": before.endswith(" = "),
         "ends_line": after[:1] in ("", "\r", "\n"),
