@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from steadyk import limits
 from steadyk.llm.balancing import balance
 from steadyk.llm.columns import WORD, carried, named, positions, unpack
-from steadyk.operators.partitioning import lookup, number_rows, with_offsets
+from steadyk.operators.partitioning import lookup, with_offsets
 from steadyk.sources.workspace import checkpoint, write_scratch
 
 
@@ -144,6 +144,6 @@ def _part_repeats(decided: DataFrame) -> DataFrame:
     parted = F.expr("turn <=> last.turn AND (last.n_up < last.n_rows) IS TRUE")
     repeats = decided.where(parted).withColumn("row_no", F.monotonically_increasing_id())
     repeats = write_scratch(repeats, "repeats")
-    repeats = number_rows(repeats, ["source"], ["text_hash", "row_no"], "place")
+    repeats = with_offsets(repeats, ["source"], ["text_hash", "row_no"], F.lit(1), "place")
     repeats = repeats.withColumn("rounds_up", F.expr("place < last.n_up")).select(decided.columns)
     return decided.where(~parted).union(repeats)
