@@ -16,13 +16,19 @@ from steadyk.llm.piece_encoding import encode
 from steadyk.llm.pieces import PieceModel, tokenizer_path
 from steadyk.llm.queries import MIX, TOKENIZER, read_documents, starter_secret_model
 from steadyk.llm.secrets import MASK, redact_secrets
-from steadyk.session import prepare_for_texts
+from steadyk.session import prepare_for_texts, release_driver_memory
 from steadyk.sources.workspace import write_scratch
 
 
+def _begin_stage(spark: SparkSession) -> None:
+    """A stage may run by itself in any session, and inherits no memory from the one before."""
+    prepare_for_texts(spark)
+    release_driver_memory(spark)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is in none of the labelled languages, and texts that are null or have no letter."""
-    prepare_for_texts(spark)
+    _begin_stage(spark)
     rows = docs.select("text", beside_text(docs))
     judged = identify_languages(rows, fit_languages(docs), keep=rows.columns)
     return with_columns_of(docs, judged.where("NOT rejected"))
@@ -30,13 +36,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates keep the lowest id, and of repeated rows one."""
-    prepare_for_texts(spark)
+    _begin_stage(spark)
     return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every credential and bring ``n_chars`` up to date; all documents stay."""
-    prepare_for_texts(spark)
+    _begin_stage(spark)
     n_chars = F.when(F.col("text").contains(MASK), F.length("text")).otherwise(F.col("n_chars"))
     masked = redact_secrets(docs, starter_secret_model(spark), path="source")
     return masked.withColumn("n_chars", n_chars)
@@ -44,13 +50,14 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document zero, one or two times; its copies keep its id."""
+    _begin_stage(spark)
     rows = docs.select("doc_id", "text", "source", "lang", F.struct("*").alias("whole"))
     return repeat_rows(mix_sources(rows, **MIX, keep=["whole"])).select("whole.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ``ids``, their number, and whether decoding them gives its text back."""
-    prepare_for_texts(spark)
+    _begin_stage(spark)
     model = PieceModel(tokenizer_path(TOKENIZER))
     return encode(docs, model, keep=["doc_id", "lang", "source"], verify=True)
 
