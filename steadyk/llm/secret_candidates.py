@@ -64,10 +64,10 @@ class Candidate(NamedTuple):
 Span = tuple[int, int, str]
 
 _QUALIFIER = "access|account|api|app|auth|bearer|client|encryption|master|private|refresh|signing"
+_PASSWORD = r"\w*(pass(word|wd|phrase|code)|secret(key)?)|(db|admin|require)?(pass|pwd?)"
 _FOREIGN = "passwort|kennwort|contraseña|senha|wachtwoord|пароль|密码"
 _CUES = {
-    Cue.PASSWORD: r"\w*(pass(word|wd|phrase|code)|secret(key)?)|(db|admin|require)?(pass|pwd?)|"
-    + _FOREIGN,
+    Cue.PASSWORD: f"{_PASSWORD}|{_FOREIGN}",
     Cue.QUALIFIED: rf"({_QUALIFIER}) ?(key|token)|credentials?",
     Cue.GENERIC: r"key|token|auth|sig|\w*sess(ion)?id",
 }
@@ -78,7 +78,7 @@ _VALUE = re.compile(
       | (?P<bare>(?:(?![&;,][\w\ ]{1,32}=|</)[^\s"'`])++)""",
     re.VERBOSE,
 )
-_TAG_CONTENT = re.compile(r"([^<\n]++)</")
+_TAG_CONTENT = re.compile(r"([^<>\n]++)</")
 _MIXED = re.compile(r"(?=\D*+\d)[\W\d]*+\w")
 
 _KEY_MARKER = r"-{4,5}\ ?%s[A-Z0-9\ ]{0,40}PRIVATE\ KEY(?:\ BLOCK)?\ ?-{4,5}"

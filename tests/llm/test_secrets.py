@@ -96,7 +96,9 @@ def test_the_arrays_vote_as_the_trained_trees_do(spark):
     np.testing.assert_allclose(Forest.of(spark, trained).scores(points[250:]), expected)
 
 
-@pytest.mark.parametrize("unit", ["key=", 'key="', "a", "-----BEGIN PRIVATE KEY-----", "://a:"])
+@pytest.mark.parametrize(
+    "unit", ["key=", 'key="', "key>", "a", "-----BEGIN PRIVATE KEY-----", "://a:", "mysql -p"]
+)
 def test_hostile_texts_are_searched_in_linear_time(unit):
     started = time.process_time()
     found = [*find_candidates(pa.array([unit * (400_000 // len(unit))]))]
