@@ -97,7 +97,8 @@ def test_the_arrays_vote_as_the_trained_trees_do(spark):
 
 
 @pytest.mark.parametrize(
-    "unit", ["key=", 'key="', "key>", "key:", "a", "-----BEGIN PRIVATE KEY-----", "://a:", "mysql -p"]
+    "unit",
+    ["key=", 'key="', "key>", "key:", "a", "-----BEGIN PRIVATE KEY-----", "://a:", "mysql -p"],
 )
 def test_hostile_texts_are_searched_in_linear_time(unit):
     started = time.process_time()
