@@ -34,7 +34,7 @@ def consensus_components(
         root = np.arange(len(ids))
         for i, j, together, cosampled in tiles.cells():
             linked = together * min_consensus.denominator >= cosampled * min_consensus.numerator
-            root = _unite(root, i[linked], j[linked])
+            root = unite(root, i[linked], j[linked])
         yield root, [ids, ids[root], np.bincount(root)[root]]
 
     fields = "point_id bigint, component_id bigint, component_size bigint"
@@ -46,7 +46,7 @@ def consensus_components(
 
     groups = LargeGroups(large, keys, merge_twins=True)
     links = reducer.on_large(groups).where("point_id != component_id")
-    roots = _roots(checkpoint(links.selectExpr(*keys, "point_id AS a", "component_id AS b")), keys)
+    roots = link_roots(checkpoint(links.selectExpr(*keys, "point_id AS a", "component_id AS b")), keys)
     # Twins have consensus 1, so they are linked exactly when they share enough runs.
     members = groups.twins().selectExpr(
         *keys, "point_id", f"IF(n_runs >= {min_cosampled}, stand_in, point_id) AS node"
@@ -90,7 +90,7 @@ def _follow_ends(links: DataFrame, nodes: DataFrame, keys: Sequence[str]) -> Dat
     )
 
 
-def _roots(links: DataFrame, keys: Sequence[str], depth: int = 0) -> DataFrame:
+def link_roots(links: DataFrame, keys: Sequence[str], depth: int = 0) -> DataFrame:
     """Map each linked ``node`` to one ``root`` per connected component.
 
     A group with too many links for a task is contracted and tried again: every node joins the
@@ -101,7 +101,7 @@ def _roots(links: DataFrame, keys: Sequence[str], depth: int = 0) -> DataFrame:
     def connect(batch: pa.RecordBatch) -> Iterator[list]:
         ids, occurrences, a, b = _number_nodes(batch, keys)
         groups = batch.select(keys).take(occurrences % len(batch))
-        yield [*groups.columns, ids, ids[_unite(np.arange(len(ids)), a, b)]]
+        yield [*groups.columns, ids, ids[unite(np.arange(len(ids)), a, b)]]
 
     small, large = split_by_size(links, keys, limits.TASK_ROWS.of(links))
     roots = map_groups(small, keys, [], connect, schema_of(links, keys, "node bigint, root bigint"))
@@ -117,12 +117,12 @@ def _roots(links: DataFrame, keys: Sequence[str], depth: int = 0) -> DataFrame:
         .groupBy(*keys, "node")
         .agg(F.expr(f"min_by(target, xxhash64({depth}, target)) AS target"))
     )
-    above = _roots(checkpoint(_follow_ends(large, targets, keys).distinct()), keys, depth + 1)
+    above = link_roots(checkpoint(_follow_ends(large, targets, keys).distinct()), keys, depth + 1)
     followed = lookup(targets, above.withColumnRenamed("node", "target"), [*keys, "target"], "left")
     return roots.unionByName(followed.selectExpr(*keys, "node", "coalesce(root, target) AS root"))
 
 
-def _unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Add links to a forest in which every node points straight at its component's lowest."""
     while True:
         apart = root[a] != root[b]
