@@ -10,7 +10,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from steadyk.functions.batches import group_bounds
@@ -18,6 +18,20 @@ from steadyk.functions.matching import best_mapping
 from steadyk.operators.partitioning import attach, lookup, map_groups, schema_of
 from steadyk.sources.workspace import write_scratch
 
+# The customary limits on the Jaccard similarity of a cluster and its best match.
+_RECOVERED, _DISSOLVED = 0.75, 0.5
+
+
+def anchor_tables(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``n`` points of each run's ``cluster_no`` with ``anchor_no`` in the group's first run.
+
+    The points that this anchor lacks leave a row with a null ``anchor_no``, and are not counted.
+    """
+    run, point = [*keys, "h"], [*keys, "point_id"]
+    anchors = attach(labels, labels.groupBy(*keys).agg(F.min("h").alias("h")), run)
+    paired = lookup(labels, anchors.selectExpr(*point, "cluster_no AS anchor_no"), point, "left")
+    return paired.groupBy(*run, "cluster_no", "anchor_no").agg(F.count("anchor_no").alias("n"))
+
 
 def label_mappings(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``aligned_no`` of each ``cluster_no`` of each run ``h``, and the run's ``n_matched``.
@@ -28,7 +42,7 @@ def label_mappings(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
     new number, then label 1, and so on, unused labels included. So the anchor keeps its labels, as
     does a run that shares no point with it.
     """
-    run, point = [*keys, "h"], [*keys, "point_id"]
+    run = [*keys, "h"]
 
     def solve(batch: pa.RecordBatch) -> Iterator[list]:
         own, counts = batch["cluster_no"].to_numpy(), batch["n"].to_numpy()
@@ -46,11 +60,8 @@ def label_mappings(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
         named = batch.select([*run, "cluster_no"]).take(firsts)
         yield [*named.columns, aligned[firsts], n_matched[firsts]]
 
-    anchors = attach(labels, labels.groupBy(*keys).agg(F.min("h").alias("h")), run)
-    paired = lookup(labels, anchors.selectExpr(*point, "cluster_no AS anchor_no"), point, "left")
-    tables = paired.groupBy(*run, "cluster_no", "anchor_no").agg(F.count("anchor_no").alias("n"))
     schema = schema_of(labels, [*run, "cluster_no"], "aligned_no int, n_matched bigint")
-    return map_groups(tables, run, ["cluster_no"], solve, schema)
+    return map_groups(anchor_tables(labels, keys), run, ["cluster_no"], solve, schema)
 
 
 def align_labels(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -59,8 +70,46 @@ def align_labels(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``voted_no`` is the point's most frequent ``aligned_no`` in its group, with ties to the lowest.
     """
     run, point = [*keys, "h"], [*keys, "point_id"]
-    labels = write_scratch(labels.select(*run, "point_id", "cluster_no").distinct(), "labels")
+    labels = _distinct_labels(labels, keys)
     aligned = attach(labels, label_mappings(labels, keys), [*run, "cluster_no"])
     votes = aligned.groupBy(*point).agg(F.mode("aligned_no", deterministic=True).alias("voted_no"))
     voted = lookup(aligned, votes, point)
     return voted.select(*run, "point_id", "aligned_no", "n_matched", "voted_no")
+
+
+def recovery_of_clusters(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """How well the other runs find each cluster of the anchor again (Hennig, 2007).
+
+    One score for a whole K hides that some of its clusters may be real and others accidents. Here
+    each run that holds any of a cluster's ``size`` points is one of its ``n_runs``, and scores the
+    Jaccard similarity of its own most similar cluster, on the points that it shares with the
+    anchor. The cluster is recovered above three quarters, and dissolved at one half or less.
+    ``mean_jaccard`` and ``min_jaccard`` are null without such runs. Repeated rows count once.
+    """
+    run, cluster = [*keys, "h"], [*keys, "anchor_no"]
+    cells = anchor_tables(_distinct_labels(labels, keys), keys).where("n > 0")
+    own, theirs = (
+        F.sum("n").over(Window.partitionBy(*run, label)) for label in ("cluster_no", "anchor_no")
+    )
+    matches = (
+        cells.repartition(*run)
+        .withColumn("jaccard", F.col("n") / (own + theirs - F.col("n")))
+        .groupBy(*run, "anchor_no")
+        .agg(F.max("jaccard").alias("jaccard"), F.sum("n").alias("n_shared"))
+    )
+    # Only the anchor itself is sure to hold all of a cluster's points, and it is not scored.
+    is_later = F.col("h") > F.min("h").over(Window.partitionBy(*cluster))
+    scored = matches.withColumn("jaccard", F.when(is_later, F.col("jaccard")))
+    recovery = scored.groupBy(*cluster).agg(
+        F.max("n_shared").alias("size"),
+        F.count("jaccard").alias("n_runs"),
+        F.avg("jaccard").alias("mean_jaccard"),
+        F.min("jaccard").alias("min_jaccard"),
+        F.count_if(F.col("jaccard") > _RECOVERED).alias("n_recovered"),
+        F.count_if(F.col("jaccard") <= _DISSOLVED).alias("n_dissolved"),
+    )
+    return recovery.withColumnRenamed("anchor_no", "cluster_no")
+
+
+def _distinct_labels(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return write_scratch(labels.select(*keys, "h", "point_id", "cluster_no").distinct(), "labels")

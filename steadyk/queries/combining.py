@@ -3,11 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from steadyk.operators.alignment import align_labels
+from steadyk.operators.alignment import align_labels, recovery_of_clusters
 from steadyk.operators.spectral import spectral_partition
 from steadyk.queries.inputs import MATRIX
 from steadyk.sources.tables import read_table
 
+_ANCHORS = """labelled AS MATERIALIZED (
+  SELECT DISTINCT study_id, k, h, point_id, cluster_no FROM large_memberships
+  WHERE 0 <= cluster_no AND cluster_no < k
+),
+anchors AS (
+  SELECT study_id, k, point_id, cluster_no AS anchor_no, h AS anchor_h FROM labelled
+  QUALIFY h = min(h) OVER (PARTITION BY study_id, k)
+)"""
+
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
     logged = read_table(spark, data_dir, "large_memberships")
@@ -25,15 +34,8 @@ def aligned_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return align_labels(_labels(spark, data_dir), MATRIX)
 
 
-ALIGNED_LABELS_SQL = """
-WITH RECURSIVE labelled AS MATERIALIZED (
-  SELECT DISTINCT study_id, k, h, point_id, cluster_no FROM large_memberships
-  WHERE 0 <= cluster_no AND cluster_no < k
-),
-anchors AS (
-  SELECT study_id, k, point_id, cluster_no AS anchor_no FROM labelled
-  QUALIFY h = min(h) OVER (PARTITION BY study_id, k)
-),
+ALIGNED_LABELS_SQL = f"""
+WITH RECURSIVE {_ANCHORS},
 cells AS (
   SELECT study_id, k, h, cluster_no, anchor_no, count(*) AS n
   FROM labelled LEFT JOIN anchors USING (study_id, k, point_id) GROUP BY ALL
@@ -59,3 +61,27 @@ SELECT * EXCLUDE (votes), first(aligned_no) OVER (
          PARTITION BY study_id, k, point_id ORDER BY votes DESC, aligned_no) AS voted_no
 FROM aligned
 """
+
+
+def cluster_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each cluster of a first run, how closely and how often the later runs find it again."""
+    return recovery_of_clusters(_labels(spark, data_dir), MATRIX)
+
+
+CLUSTER_RECOVERY_SQL = f"""
+WITH {_ANCHORS},
+shared AS (SELECT * FROM labelled JOIN anchors USING (study_id, k, point_id) WHERE h > anchor_h),
+sought AS (SELECT study_id, k, h, anchor_no, list(point_id) AS a FROM shared GROUP BY ALL),
+found AS (SELECT study_id, k, h, cluster_no, list(point_id) AS b FROM shared GROUP BY ALL),
+matches AS (
+  SELECT study_id, k, h, anchor_no,
+         max(len(list_intersect(a, b)) / list_unique(list_concat(a, b))) AS jaccard
+  FROM sought JOIN found USING (study_id, k, h) GROUP BY ALL
+),
+clusters AS (SELECT study_id, k, anchor_no, count(*) AS size FROM anchors GROUP BY ALL)
+SELECT study_id, k, anchor_no AS cluster_no, size, count(jaccard) AS n_runs,
+       avg(jaccard) AS mean_jaccard, min(jaccard) AS min_jaccard,
+       count(*) FILTER (jaccard > 0.75) AS n_recovered,
+       count(*) FILTER (jaccard <= 0.5) AS n_dissolved
+FROM clusters LEFT JOIN matches USING (study_id, k, anchor_no) GROUP BY ALL
+"""

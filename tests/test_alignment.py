@@ -7,7 +7,7 @@ from hypothesis.extra.numpy import arrays
 
 from steadyk import limits
 from steadyk.functions.matching import best_mapping
-from steadyk.operators.alignment import align_labels
+from steadyk.operators.alignment import align_labels, recovery_of_clusters
 from tests.brute_force import LABEL_SCHEMA, table
 
 SQUARES = st.integers(1, 6).flatmap(lambda k: arrays(int, (k, k), elements=st.integers(0, 4)))
@@ -43,3 +43,18 @@ def test_one_to_one_matching_beats_greedy_choice_and_spares_strangers(spark, con
     ]
     assert [row.voted_no for row in rows[:13]] == [0] * 9 + [1] * 4
     assert align_labels(labels.limit(0), ["g"]).collect() == []
+
+
+def test_recovery_tells_a_steady_cluster_from_two_that_mix(spark):
+    anchor = [(0, 1, i, i // 4) for i in range(12)] + [(0, 1, 50, 3)]
+    merged = [(0, 2, i, 7 if i < 4 else 0) for i in range(12)]
+    # Points that the anchor lacks, and those that the run lacks, take no part in a comparison.
+    partial = [(0, 3, i, 1) for i in (0, 1, 90, 91)] + [(0, 3, i, i // 7 * 2) for i in range(4, 8)]
+    labels = table(spark, (anchor + merged + partial + [(1, 0, 0, 0)]) * 2, LABEL_SCHEMA)
+    assert sorted(recovery_of_clusters(labels, ["g"]).collect()) == [
+        (0, 0, 4, 2, 1.0, 1.0, 2, 0),
+        (0, 1, 4, 2, 0.625, 0.5, 0, 1),
+        (0, 2, 4, 1, 0.5, 0.5, 0, 1),
+        (0, 3, 1, 0, None, None, 0, 0),
+        (1, 0, 1, 0, None, None, 0, 0),
+    ]

@@ -16,10 +16,12 @@ ROWS = {
 SINGLE_ROW_RESULTS = {
     combining.spectral_consensus: 1,
     combining.aligned_labels: 1,
+    combining.cluster_recovery: 1,
     modelling.parallel_seeding: 0,
     modelling.gaussian_mixture: 1,
     modelling.principal_components: 0,
     modelling.radius_neighbours: 1,
+    modelling.density_clusters: 1,
     modelling.summary_tree: 8,
     modelling.summary_cost_curve: 1,
     explaining.class_agreement: 0,
