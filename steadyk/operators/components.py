@@ -46,7 +46,8 @@ def consensus_components(
 
     groups = LargeGroups(large, keys, merge_twins=True)
     links = reducer.on_large(groups).where("point_id != component_id")
-    roots = link_roots(checkpoint(links.selectExpr(*keys, "point_id AS a", "component_id AS b")), keys)
+    links = checkpoint(links.selectExpr(*keys, "point_id AS a", "component_id AS b"))
+    roots = link_roots(links, keys)
     # Twins have consensus 1, so they are linked exactly when they share enough runs.
     members = groups.twins().selectExpr(
         *keys, "point_id", f"IF(n_runs >= {min_cosampled}, stand_in, point_id) AS node"
