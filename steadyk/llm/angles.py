@@ -43,7 +43,7 @@ class Extent(NamedTuple):
 
 
 class Tile(NamedTuple):
-    """Indexed vectors as the rows of a matrix; ``angles`` has one column for each."""
+    """Indexed vectors as the rows of a matrix, by label; ``angles`` has one column for each."""
 
     ids: np.ndarray
     labels: np.ndarray
@@ -51,16 +51,26 @@ class Tile(NamedTuple):
     angles: np.ndarray
     vectors: np.ndarray
 
-    def each(self) -> Extent:
-        """Every vector as a group of its own."""
-        return Extent(self.norms, self.norms, self.angles, self.angles)
+    def labelled(self, label: int) -> "Tile":
+        """A view of the rows with one label."""
+        own = slice(self.labels.searchsorted(label), self.labels.searchsorted(label, "right"))
+        scalars = self.ids[own], self.labels[own], self.norms[own]
+        return Tile(*scalars, self.angles[:, own], self.vectors[own])
+
+    def each(self, directions: np.ndarray | slice = slice(None)) -> Extent:
+        """Every vector as a group of its own, with its angles to some or all directions."""
+        angles = self.angles[directions]
+        return Extent(self.norms, self.norms, angles, angles)
 
     def scores(self, rows: np.ndarray, vector: np.ndarray, norm: float) -> np.ndarray:
         """The exact inner products of some rows with a vector, clamped to the range of a long."""
         width = min(len(vector), self.vectors.shape[1])
         chosen, vector = self.vectors.take(rows, axis=0)[:, :width], vector[:width]
-        if norm * self.norms.max() < MAX_SCORE / 2:
-            return np.einsum("ij,j->i", chosen, vector, dtype=np.int64)
+        # No partial sum exceeds the product of the norms, and narrow integers are faster.
+        largest = norm * self.norms.max(initial=0)
+        if largest < MAX_SCORE / 2:
+            exact = np.int32 if largest < 2**30 else np.int64
+            return np.einsum("ij,j->i", chosen.astype(exact), vector.astype(exact)).astype(np.int64)
         products = chosen.astype(object) @ vector.astype(object)
         return np.clip(products, -MAX_SCORE, MAX_SCORE).astype(np.int64)
 
@@ -77,12 +87,12 @@ def cut_tiles(rows: pa.RecordBatch, height: int) -> Iterator[Tile]:
     A tile has the narrowest integers that hold it. Its vectors differ in length by less than a
     factor of two, so one very long vector does not make its neighbours as long.
     """
-    lengths = rows["vector"].value_lengths().to_numpy()
+    lengths, labels = rows["vector"].value_lengths().to_numpy(), rows["label"].to_numpy()
     _, magnitudes = np.frexp(lengths)
     for magnitude in np.unique(magnitudes):
         alike = np.flatnonzero(magnitudes == magnitude)
         for chosen in np.split(alike, range(height, len(alike), height)):
-            own = rows.take(chosen)
+            own = rows.take(chosen[labels[chosen].argsort(stable=True)])
             vectors = padded(own["vector"], lengths[chosen].max())
             largest = max(int(vectors.max(initial=0)), ~int(vectors.min(initial=0)))
             angles = own["angles"].flatten().to_numpy().reshape(len(own), -1)

@@ -33,6 +33,10 @@ from steadyk.sources.workspace import write_scratch
 
 _TILE_ROWS = 4096
 
+# Tiles are bounded by all directions, and single rows by those most in line with the anchor. The
+# others are nearly at right angles to it, and would cost more than the products that they spare.
+_ROW_DIRECTIONS = 4
+
 # The directions are fitted to at most this many vectors, and have at most this many components.
 _SAMPLE_ROWS, _SAMPLE_WIDTH = 1024, 4096
 
@@ -164,18 +168,21 @@ class Shard:
         vector, norm = np.array(anchor["vector"], np.int64), anchor["norm"]
         angles = np.array(anchor["angles"], np.float32)
         windows = [_Window(k, **window) for window in anchor["windows"]]
+        telling = np.argsort(np.sin(angles))[:_ROW_DIRECTIONS]
         lows, highs = self._extent.score_bounds(norm, angles)
         for number in np.argsort(-(lows + highs)):
-            if not any(window.overlaps(lows[number], highs[number]) for window in windows):
+            if not (met := [w for w in windows if w.overlaps(lows[number], highs[number])]):
                 continue
             tile = self._tiles[number]
-            bounds = tile.each().score_bounds(norm, angles)
-            eligible = ((tile.labels == anchor["label"]) == same_label) & (tile.ids != anchor["id"])
-            rows = np.flatnonzero(eligible & np.any([w.overlaps(*bounds) for w in windows], axis=0))
-            ids, scores = tile.ids[rows], tile.scores(rows, vector, norm)
+            tile = tile.labelled(anchor["label"]) if same_label else tile
+            bounds = tile.each(telling).score_bounds(norm, angles[telling])
+            eligible = tile.ids != anchor["id"] if same_label else tile.labels != anchor["label"]
+            rows = np.flatnonzero(eligible & np.any([w.overlaps(*bounds) for w in met], axis=0))
+            scores = tile.scores(rows, vector, norm)
             self.n_scored += len(rows)
-            for window in windows:
-                window.offer(ids, scores)
+            high = np.flatnonzero(scores >= min(window.low for window in met))
+            for window in met:
+                window.offer(tile.ids[rows[high]], scores[high])
         return ((anchor["id"], w.id, *hit) for w in windows for hit in zip(w.ids, w.scores))
 
 
@@ -183,11 +190,11 @@ class _Window:
     """The best hits so far within a range of scores. Once it is full, its lower end rises."""
 
     def __init__(self, k: int, id: int, low: int, high: int):
-        self.id, self._k, self._low, self._high = id, k, low, high
+        self.id, self._k, self.low, self._high = id, k, low, high
         self.ids = self.scores = np.empty(0, np.int64)
 
     def overlaps(self, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
-        return (highs >= self._low) & (lows <= self._high)
+        return (highs >= self.low) & (lows <= self._high)
 
     def offer(self, ids: np.ndarray, scores: np.ndarray) -> None:
         inside = np.flatnonzero(self.overlaps(scores, scores))
@@ -198,7 +205,7 @@ class _Window:
             best = np.lexsort((ids, -scores))[: self._k]
             self.ids, self.scores = ids[best], scores[best]
             if len(best) == self._k:
-                self._low = self.scores[-1]
+                self.low = self.scores[-1]
 
 
 def _search(

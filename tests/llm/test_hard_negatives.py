@@ -80,6 +80,17 @@ def test_bounds_always_hold_the_score(vectors):
                 assert (low <= scores).all() and (scores <= high).all()
 
 
+@pytest.mark.parametrize("size", [0, 1, 2**14, 23170, 23171, 2**15, 2**16, 2**30, 2**31, 2**40])
+def test_scores_are_exact_on_both_sides_of_each_integer_width(size):
+    vectors = [[size, size], [-size, -size], [size, -size], [0, 0]]
+    rows = indexed(vectors, [2, 1, 2, 1], np.eye(2))
+    (tile,) = cut_tiles(rows, 4)
+    for anchor in rows.to_pylist():
+        scores = tile.scores(np.arange(4), np.array(anchor["vector"]), anchor["norm"])
+        assert list(scores) == [product(anchor["vector"], vectors[i]) for i in tile.ids]
+    assert [list(tile.labelled(label).ids) for label in range(4)] == [[], [1, 3], [0, 2], []]
+
+
 def test_grouped_vectors_are_mostly_never_scored():
     random = np.random.default_rng(0)
     groups = np.arange(8000) // 500
