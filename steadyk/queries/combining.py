@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from steadyk.operators.alignment import align_labels, recovery_of_clusters
 from steadyk.operators.spectral import spectral_partition
-from steadyk.queries.inputs import MATRIX
+from steadyk.plans.spectral_choice import choose_partition
+from steadyk.queries.inputs import MATRIX, STUDY
 from steadyk.sources.tables import read_table
 
 _ANCHORS = """labelled AS MATERIALIZED (
@@ -29,6 +30,11 @@ def spectral_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     return partition.drop("position", "converged")
 
 
+def spectral_k_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each study's points under the K whose runs bear out their spectral partition best."""
+    return choose_partition(_labels(spark, data_dir), STUDY).labels
+
+
 def aligned_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's labels renamed to agree best with the first run's, and each point's vote."""
     return align_labels(_labels(spark, data_dir), MATRIX)
