@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from steadyk.functions.batches import to_batch, to_lists, to_matrix, to_vectors
 from steadyk.functions.lloyd import Block
-from steadyk.operators.centres import Centres
+from steadyk.operators.centres import CentreArrays, Centres
 from steadyk.operators.partitioning import map_batches, schema_of
 from steadyk.operators.passes import PackedPoints
 from steadyk.sources.tables import write_table
@@ -47,12 +47,29 @@ class Mixture:
     @classmethod
     def around(cls, starts: Centres) -> "Mixture":
         """Equal weights and identity covariances at one set of centres that fits a task."""
-        arrays = starts.arrays
-        if arrays is None or len(arrays.sets()) > 1:
-            raise ValueError("a mixture starts from one set of centres within the broadcast limit")
-        k = len(arrays.vectors)
-        spheres = np.tile(np.eye(starts.dim), (k, 1, 1))
-        return cls(arrays.names["cluster_no"].to_numpy(), np.ones(k) / k, arrays.vectors, spheres)
+        mixtures = cls.around_each(starts)
+        if len(mixtures) > 1:
+            raise ValueError("a mixture starts from one set of centres")
+        return mixtures[0] if mixtures else cls._round(starts.arrays, slice(0))
+
+    @classmethod
+    def around_each(cls, starts: Centres) -> list["Mixture"]:
+        """A mixture ``around`` every set of centres, in the order of their keys."""
+        if starts.arrays is None:
+            raise ValueError("mixtures start from centres within the broadcast limit")
+        return [cls._round(starts.arrays, rows) for rows in starts.arrays.sets()]
+
+    @classmethod
+    def _round(cls, centres: CentreArrays, rows: slice) -> "Mixture":
+        numbers, means = centres.names["cluster_no"].to_numpy()[rows], centres.vectors[rows]
+        k, dim = means.shape
+        return cls(numbers, np.ones(k) / k, means, np.tile(np.eye(dim), (k, 1, 1)))
+
+    @property
+    def n_parameters(self) -> int:
+        """The weights, means and covariances that are free to be fitted."""
+        k, dim = self.means.shape
+        return k * (1 + dim + dim * (dim + 1) // 2) - 1
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, dim: int) -> "Mixture":
@@ -116,41 +133,67 @@ class MixtureFit(NamedTuple):
 
     mixture: Mixture
     log_densities: list[float]
+    n_points: int
 
     @property
     def n_passes(self) -> int:
         """How many passes were made."""
         return max(len(self.log_densities) - 1, 0)
 
+    @property
+    def bic(self) -> float:
+        """The misfit plus a price for each parameter (Schwarz, 1978); infinite without a fit."""
+        if not self.n_points:
+            return np.inf
+        misfit = -2 * self.n_points * self.log_densities[-1]
+        return misfit + self.mixture.n_parameters * np.log(self.n_points)
+
+
+def fit_mixture(points: DataFrame, start: Mixture, **settings: float) -> MixtureFit:
+    """``fit_mixtures`` for a single start."""
+    return fit_mixtures(points, [start], **settings)[0]
+
 
-def fit_mixture(
+def fit_mixtures(
     points: DataFrame,
-    start: Mixture,
+    starts: Sequence[Mixture],
     least_gain: float = 0.001,
     max_passes: int = 20,
     ridge: float = 0.001,
-) -> MixtureFit:
-    """Improve a mixture until a pass raises the mean log density by at most ``least_gain``.
+) -> list[MixtureFit]:
+    """Improve each mixture until a pass raises its mean log density by at most ``least_gain``.
 
-    ``ridge`` is added to every variance, so that copies of one vector cannot collapse a component.
-    A component that attracts no membership is dropped. Without points the start is returned.
+    All that have not yet stopped share each pass over the points. ``ridge`` is added to every
+    variance, so that copies of one vector cannot collapse a component. A component that attracts no
+    membership is dropped. Without points the starts are returned.
     """
-    mixture, history = start, []
-    with PackedPoints(points.select("features"), start.means.shape[1]) as packed:
-        while len(mixture.numbers) and (moments := _measure(packed, mixture)):
-            n_points = moments.mass.sum()
-            history.append(moments.log_likelihood / n_points)
-            if len(history) > max_passes or np.diff(history[-2:]).min(initial=np.inf) <= least_gain:
-                break
-            kept = moments.mass >= _LEAST_MEMBERSHIP
-            mass, means = moments.mass[kept], moments.mean[kept]
-            spreads = moments.scatter[kept] / mass[:, None, None] + ridge * np.eye(means.shape[1])
-            mixture = Mixture(mixture.numbers[kept], mass / n_points, means, spreads)
-    return MixtureFit(mixture, history)
-
-
-def _measure(packed: PackedPoints, mixture: Mixture) -> _Moments | None:
-    def summarise(block: Block) -> tuple:
+    fits = [MixtureFit(start, [], 0) for start in starts]
+    running = {place: start for place, start in enumerate(starts) if len(start.numbers)}
+    if not running:
+        return fits
+    with PackedPoints(points.select("features"), starts[0].means.shape[1]) as packed:
+        while running and (measured := _measure(packed, list(running.values()))):
+            for place, moments in zip(list(running), measured):
+                mixture, n_points = running.pop(place), round(moments.mass.sum())
+                history = [*fits[place].log_densities, moments.log_likelihood / n_points]
+                fits[place] = MixtureFit(mixture, history, n_points)
+                gain = np.diff(history[-2:]).min(initial=np.inf)
+                if len(history) <= max_passes and gain > least_gain:
+                    running[place] = _improve(mixture, moments, ridge)
+    return fits
+
+
+def _improve(mixture: Mixture, moments: _Moments, ridge: float) -> Mixture:
+    kept = moments.mass >= _LEAST_MEMBERSHIP
+    mass, means = moments.mass[kept], moments.mean[kept]
+    spreads = moments.scatter[kept] / mass[:, None, None] + ridge * np.eye(means.shape[1])
+    return Mixture(mixture.numbers[kept], mass / moments.mass.sum(), means, spreads)
+
+
+def _measure(packed: PackedPoints, mixtures: list[Mixture]) -> list[_Moments]:
+    """The moments of each mixture, from one pass; none if there is no point."""
+
+    def summarise(block: Block, mixture: Mixture) -> tuple:
         shares, log_density = mixture.memberships(block.points)
         mass = shares.sum(axis=1)
         means = shares @ block.points / np.maximum(mass, np.finfo(float).tiny)[:, None]
@@ -166,5 +209,8 @@ def _measure(packed: PackedPoints, mixture: Mixture) -> _Moments | None:
         scatter = a.scatter + b.scatter + np.einsum("k,ki,kj->kij", a.mass * pull, gap, gap)
         return mass, a.mean + pull[:, None] * gap, scatter, a.log_likelihood + b.log_likelihood
 
-    total = packed.reduce(summarise, merge)
-    return total and _Moments(*total)
+    totals = packed.reduce(
+        lambda block: [summarise(block, mixture) for mixture in mixtures],
+        lambda first, second: list(map(merge, first, second)),
+    )
+    return [_Moments(*total) for total in totals or []]

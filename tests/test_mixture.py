@@ -3,9 +3,9 @@ import pandas as pd
 import pytest
 
 from steadyk.operators.centres import Centres
-from steadyk.operators.mixture import Mixture, fit_mixture
-from steadyk.queries.modelling import gaussian_mixture
-from tests.brute_force import point_table, stored_vectors
+from steadyk.operators.mixture import Mixture, fit_mixture, fit_mixtures
+from steadyk.queries.modelling import gaussian_mixture, mixture_selection
+from tests.brute_force import blobs, point_table, stored_vectors
 
 
 def plain_em(points, starts):
@@ -48,6 +48,27 @@ def test_labels_equal_a_plain_fit(spark, request, tables):
     assert set(rows.n_passes) == {n_passes}
 
 
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
+def test_mixtures_that_share_their_passes_equal_plain_fits_one_by_one(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    points, centres = stored_vectors(folder), pd.read_parquet(f"{folder}/centroids.parquet")
+    centres = centres[[len(c) == 8 and np.isfinite(c).all() for c in centres.centroid]]
+    rows = sorted(mixture_selection(spark, folder).collect())
+    for row, (name, own) in zip(rows, centres.groupby(["k", "h"]), strict=True):
+        starts = dict(zip(own.cluster_no, own.centroid))
+        shares, density, n_passes = plain_em(points.to_numpy(), starts)
+        assert row[:4] == (*name, shares.shape[1], n_passes)
+        price = (45 * shares.shape[1] - 1) * np.log(len(points))
+        assert row.bic == pytest.approx(price - 2 * density.sum())
+    assert [row.bic for row in rows if row.is_best] == [pytest.approx(min(r.bic for r in rows))]
+
+
+def test_the_lowest_bic_has_the_true_number_of_groups(spark):
+    vectors = blobs(600)
+    starts = [Mixture.around(Centres.from_vectors(spark, vectors[:k])) for k in range(7)]
+    assert np.argmin([fit.bic for fit in fit_mixtures(point_table(spark, vectors), starts)]) == 3
+
+
 def test_crossing_shapes_are_recovered_and_the_likelihood_never_falls(spark, tmp_path):
     noise = np.random.default_rng(0).normal(size=(2000, 2))
     vectors = np.vstack([noise[:1500] * [5, 0.2], noise[1500:] * [0.2, 3]]) + 1e8

@@ -15,10 +15,12 @@ ROWS = {
 }
 SINGLE_ROW_RESULTS = {
     combining.spectral_consensus: 1,
+    combining.spectral_k_choice: 1,
     combining.aligned_labels: 1,
     combining.cluster_recovery: 1,
     modelling.parallel_seeding: 0,
     modelling.gaussian_mixture: 1,
+    modelling.mixture_selection: 1,
     modelling.principal_components: 0,
     modelling.radius_neighbours: 1,
     modelling.density_clusters: 1,
