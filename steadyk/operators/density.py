@@ -5,20 +5,54 @@ One distance join counts neighbours. A second connects the dense points within e
 on one link per point and tile instead of every close pair. Those links are then joined up.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from steadyk.functions.batches import to_matrix
+from steadyk.functions.batches import to_batch, to_matrix
 from steadyk.functions.cells import close_pairs
+from steadyk.functions.geometry import squared_distances
 from steadyk.operators.components import link_roots, unite
 from steadyk.operators.distance_join import DistanceJoin, distinct_vectors
 from steadyk.operators.neighbours import nearest_findings, squared_reach, vector_neighbours
 from steadyk.operators.partitioning import lookup
+from steadyk.operators.passes import PointBlocks
 from steadyk.sources.workspace import write_scratch
 
 
+def core_radius(
+    points: DataFrame, dim: int, min_neighbours: int, share: float = 0.75, n_probes: int = 256
+) -> float:
+    """The least radius at which about ``share`` of the points are core points; 0 without any.
+
+    A fixed radius would leave a small table all noise and run a large one together. This one
+    shrinks as the table grows, which also keeps the close pairs in proportion to the points. It is
+    exact for the ``n_probes`` points whose ids have the lowest MD5, which meet all points in one
+    scan. Where there are too few neighbours, the farthest counts.
+    """
+    if min_neighbours < 0 or n_probes < 1 or not 0 < share <= 1:
+        raise ValueError("needs at least 0 neighbours, a probe, and a share above 0 and up to 1")
+    drawn = points.orderBy(F.expr("md5(string(point_id))")).limit(n_probes).select("features")
+    probes = to_matrix(to_batch(drawn.toArrow())["features"], dim)
+
+    def nearest(dist2: np.ndarray) -> np.ndarray:
+        """A probe is nearest to itself, so one more distance is kept than neighbours are needed."""
+        last = min(min_neighbours, dist2.shape[-1] - 1)
+        return np.partition(dist2, last)[..., : last + 1].copy()
+
+    dist2 = PointBlocks(points.select("features"), dim).reduce(
+        lambda block: np.array([nearest(squared_distances(block.points, one)) for one in probes]),
+        lambda *parts: nearest(np.hstack(parts)),
+    )
+    if dist2 is None:
+        return 0.0
+    reaches = dist2.max(axis=1, where=np.isfinite(dist2), initial=0)
+    return math.sqrt(np.quantile(reaches, share, method="inverted_cdf"))
+
+
 def density_clusters(points: DataFrame, dim: int, radius: float, min_neighbours: int) -> DataFrame:
     """Each ``point_id`` with its ``role``, its ``cluster_id`` and the ``cluster_size``.
 

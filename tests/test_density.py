@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 
 from steadyk import limits
-from steadyk.operators.density import density_clusters
-from tests.brute_force import distances, point_table
+from steadyk.operators.density import core_radius, density_clusters
+from tests.brute_force import blobs, distances, point_table
 
 LOWERED = {limits.TASK_VALUES: 400, limits.BROADCAST_VALUES: 256, limits.TASK_ROWS: 500}
 
@@ -48,6 +48,20 @@ def test_clusters_equal_a_search_over_all_pairs(spark, configure, bounds):
     assert {row.role for row in rows} == {"core", "border", "noise"}
 
 
+def test_the_radius_is_a_quantile_of_neighbour_distances_and_finds_the_groups(spark):
+    vectors = blobs(900)
+    points = point_table(spark, vectors)
+    tenth = np.sort(np.sort(distances(vectors, vectors))[:, 10])
+    assert core_radius(points, 2, 10, n_probes=900) == pytest.approx(np.sqrt(tenth[674]))
+
+    radius = core_radius(points, 2, 10)
+    assert radius == core_radius(points.repartition(20), 2, 10)
+    cores = density_clusters(points, 2, radius, 10).where("role = 'core'").toPandas()
+    assert 0.65 < len(cores) / len(vectors) < 0.85
+    assert (cores.cluster_id % 3 == cores.point_id % 3).all()
+    assert cores[cores.cluster_size > 200].cluster_id.nunique() == 3
+
+
 def test_a_border_point_between_two_clusters_takes_a_side_and_does_not_join_them(spark):
     line = [[x] for x in (0, 1, 1.2, 1.4, -1, -1.2, -1.4, 9)]
     assert sorted(density_clusters(point_table(spark, line), 1, 1, 3).collect()) == [
