@@ -5,6 +5,7 @@ import pytest
 
 from steadyk import limits
 from steadyk.operators.density import core_radius, density_clusters
+from steadyk.operators.distance_join import DistanceJoin, distinct_vectors
 from tests.brute_force import blobs, distances, point_table
 
 LOWERED = {limits.TASK_VALUES: 400, limits.BROADCAST_VALUES: 256, limits.TASK_ROWS: 500}
@@ -48,6 +49,36 @@ def test_clusters_equal_a_search_over_all_pairs(spark, configure, bounds):
     assert {row.role for row in rows} == {"core", "border", "noise"}
 
 
+def test_the_inside_of_a_cluster_is_not_sent_to_other_cells(spark, configure, monkeypatch):
+    configure({limits.TASK_VALUES: 16_000})
+    tiles, n_guests = DistanceJoin.tiles, []
+
+    def counting_guests(join):
+        rows = tiles(join)
+        n_guests.append(rows.where("NOT is_host").count())
+        return rows
+
+    monkeypatch.setattr(DistanceJoin, "tiles", counting_guests)
+    vectors = np.random.default_rng(1).normal(size=(3000, 4))
+    rows = sorted(density_clusters(point_table(spark, vectors), 4, 1.2, 5).collect())
+    assert rows == list(plain_clusters(vectors, 1.2, 5))
+    assert 0 < sum(n_guests) < len(vectors)
+
+
+@pytest.mark.parametrize("first_cuts", [10_000, 256], ids=["one tree", "cells cut again"])
+def test_close_vectors_of_different_groups_always_meet(spark, configure, first_cuts):
+    configure({limits.TASK_VALUES: 800, limits.BROADCAST_VALUES: first_cuts})
+    points = np.random.default_rng(2).uniform(0, 20, (2000, 2))
+    vectors, _ = distinct_vectors(point_table(spark, points))
+    stripes = vectors.selectExpr("*", "floor(features[0] / 7) AS group")
+    rows = DistanceJoin(stripes, 2, 1.0).tiles().drop("features").toPandas()
+    met = rows[~rows.is_host].merge(rows[rows.is_host], on=["cell", "host_part", "guest_part"])
+    met = set(zip(met.first_id_x, met.first_id_y))
+    stripe = points[:, 0] // 7
+    wanted = np.argwhere((distances(points, points) <= 1) & (stripe[:, None] < stripe))
+    assert len(wanted) and all((a, b) in met or (b, a) in met for a, b in wanted)
+
+
 def test_the_radius_is_a_quantile_of_neighbour_distances_and_finds_the_groups(spark):
     vectors = blobs(900)
     points = point_table(spark, vectors)
