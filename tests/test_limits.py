@@ -3,7 +3,7 @@
 import pytest
 
 from steadyk import limits
-from steadyk.queries import ensembles, fitting, labelling, logged_consensus, resampling
+from steadyk.queries import ensembles, fitting, labelling, logged_consensus, modelling, resampling
 from steadyk.session import release_driver_memory
 from tests.brute_force import assert_same_rows
 
@@ -22,6 +22,7 @@ CASES = [
         logged_consensus.consensus_partition,
         {limits.TASK_ROWS: 100, limits.TASK_CELLS: 0, limits.TILE_LABELS: 100},
     ),
+    (modelling.radius_neighbours, {limits.PARTITION_VALUES: 1000}),
 ]
 
 
