@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from steadyk.operators.assignment import assign_nearest
 from steadyk.operators.centres import Centres
 from steadyk.operators.pairs import consensus_matrix
-from steadyk.operators.partitioning import restrict
+from steadyk.operators.partitioning import count_values, partitions_for, restrict
 from steadyk.operators.points import usable
 from steadyk.sources.journal import Journal
 from steadyk.sources.merged_table import FamilyTable, MergedTable, summing
+from steadyk.sources.workspace import write_scratch
 
 _MATRIX = ["study_id", "k"]
 _RUN = [*_MATRIX, "h"]
@@ -76,7 +77,7 @@ class PairCountTable:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._labels = Journal(spark, f"{folder}/labels")
-        self._counts = FamilyTable(spark, f"{folder}/counts", summing(_PAIR), _MATRIX)
+        self._counts = FamilyTable(spark, f"{folder}/counts", self._add_up, _MATRIX)
 
     def merge(self, batch_no: int, labels: DataFrame) -> None:
         """Count a batch of labels. Those seen before, under any batch number, add nothing."""
@@ -85,7 +86,10 @@ class PairCountTable:
         labels = labels.select(*_RUN, "point_id", "cluster_no")
         steps = self._labels.steps()
         earlier = [self._labels.read(step) for step in steps if step < batch_no]
-        known = restrict(self._labels.load(earlier), labels, _RUN) if earlier else labels.limit(0)
+        known = labels.limit(0)
+        if earlier:
+            # Stored, since measuring and counting the pairs reads them several times.
+            known = write_scratch(restrict(self._labels.load(earlier), labels, _RUN), "known")
         if batch_no not in steps:
             unseen = labels.distinct().join(known, [*_RUN, "point_id"], "left_anti")
             self._labels.commit(batch_no, self._labels.store(unseen, f"batch-{batch_no}"))
@@ -101,3 +105,14 @@ class PairCountTable:
     @staticmethod
     def _count_pairs(labels: DataFrame) -> DataFrame:
         return consensus_matrix(labels, _MATRIX).drop("consensus")
+
+    @staticmethod
+    def _add_up(counts: DataFrame) -> DataFrame:
+        """Sum each pair's counts, after a shuffle into as many partitions as they need.
+
+        Pairs compress so well that one split of a scan holds millions, hardly any of them twice.
+        Summing ahead of the shuffle would keep them all in memory and save nothing.
+        """
+        # A task holds its pairs twice, as partial and as final sums.
+        n_partitions = partitions_for(counts, 2 * count_values(counts))
+        return summing(_PAIR)(counts.repartition(n_partitions, *_PAIR))

@@ -1,5 +1,6 @@
 """Jobs that are stopped, restarted or given a batch twice."""
 
+from collections import Counter
 from datetime import UTC, datetime
 
 import numpy as np
@@ -102,6 +103,22 @@ def test_pair_counts_ignore_batching(spark, configure, tmp_path, monkeypatch, ta
     assert sorted(counts) == sorted((*p, *n) for p, n in brute_force.pair_counts(rows).items())
 
 
+def test_more_stored_pairs_are_summed_by_more_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": 2, limits.PARTITION_VALUES: 6000})
+    rows = [(1, h, point, point % (2 + h)) for h in range(3) for point in range(100)]
+    schema = "study_id bigint, h int, point_id bigint, cluster_no int, k int"
+    labels = table(spark, [(*row, 2) for row in rows], schema)
+    stored = PairCountTable(spark, str(tmp_path))
+    for h in range(3):
+        stored.merge(h, labels.where(f"h = {h}"))
+
+    counts = stored.read().selectExpr("* EXCEPT (k)", "spark_partition_id() AS task").collect()
+    expected = sorted((*pair, *n) for pair, n in brute_force.pair_counts(rows).items())
+    assert sorted(row[:-1] for row in counts) == expected
+    assert max(Counter(row.task for row in counts).values()) < 1000
+    assert max(len(pd.read_parquet(file)) for file in tmp_path.glob("counts/part-1-*/part*")) < 1000
+
+
 def test_a_batch_rewrites_only_the_families_that_it_touches(spark, tmp_path):
     totals = FamilyTable(spark, str(tmp_path), summing(["study", "pair"]), ["study"])
     batches = [(1, 2, 3), (1,), (1, 4), (1, 2)]
