@@ -28,6 +28,7 @@ from steadyk.functions.geometry import first_occurrences
 from steadyk.functions.lloyd import Block, Fit, Measure, Runs, StopRule, iterate, label_block
 from steadyk.operators.kmeans import check_k
 from steadyk.operators.partitioning import (
+    count_values,
     lookup,
     map_batches,
     map_groups,
@@ -126,7 +127,8 @@ def fit_groups(
     job = _Job(list(keys), dim, rule, starts, labels)
 
     small, large = split_by_size(rows, keys, limits.TASK_VALUES.of(rows) // dim, sizes)
-    parts = [map_groups(small, keys, ["turn"], job.fit_in_task, schema)]
+    n_values = count_values(rows, dim, sizes)
+    parts = [map_groups(small, keys, ["turn"], job.fit_in_task, schema, n_values)]
     if large is not None:
         parts.extend(_fit_across_tasks(large, job, schema))
     return GroupFits(union_all(parts))

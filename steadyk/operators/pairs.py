@@ -24,6 +24,7 @@ from steadyk import limits
 from steadyk.functions.batches import sum_by
 from steadyk.functions.pair_counts import COLUMN_SIDE, DIAGONAL, ROW_SIDE, TileBatch
 from steadyk.operators.partitioning import (
+    count_values,
     lookup,
     map_groups,
     scatter,
@@ -75,8 +76,8 @@ class Reducer:
             for positions, columns in self.reduce(batch):
                 yield [*batch.points.select(keys).take(positions).columns, *columns]
 
-        schema = schema_of(tiles, keys, self.fields)
-        return map_groups(tiles, [*keys, *blocks], ["side", "point_id", "run"], kernel, schema)
+        order, schema = ["side", "point_id", "run"], schema_of(tiles, keys, self.fields)
+        return map_groups(tiles, [*keys, *blocks], order, kernel, schema, count_values(tiles))
 
 
 def split_by_work(labels: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -114,7 +115,8 @@ class LargeGroups:
         points = self._stand_ins.withColumn("first_run", F.expr("history[0].run"))
         n_labels = F.greatest(F.size("history"), F.lit(_SHORTEST_HISTORY))
         points = with_offsets(points, keys, ["first_run", "point_id"], n_labels, "offset")
-        points = scatter(points, [*keys, "point_id"])
+        n_values = count_values(points, sizes=points.select(n_labels.alias("count")))
+        points = scatter(points, [*keys, "point_id"], n_values)
         block = f"offset DIV {limits.TILE_LABELS.of(points)} AS block"
         columns = [*keys, "point_id", "weight", *self._carry]
         labels = points.selectExpr(*columns, block, "inline(history)")

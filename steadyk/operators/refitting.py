@@ -14,7 +14,13 @@ from steadyk.functions.lloyd import Block, Runs
 from steadyk.functions.vectors import elementwise
 from steadyk.operators.assignment import assign_in_groups
 from steadyk.operators.centres import centre_shift, cluster_means, move_centres
-from steadyk.operators.partitioning import lookup, map_groups, schema_of, split_by_size
+from steadyk.operators.partitioning import (
+    count_values,
+    lookup,
+    map_groups,
+    schema_of,
+    split_by_size,
+)
 
 _MEASURES = {
     "size": "bigint",
@@ -68,7 +74,10 @@ def _refit(cases: DataFrame, sizes: DataFrame, run: list[str], dim: int) -> Data
     cases = cases.select(*run, "point_id", "cluster_no", "features")
     small, large = split_by_size(cases, run, limits.TASK_VALUES.of(cases) // dim, sizes)
     schema = schema_of(cases, run, *(f"{name} {kind}" for name, kind in _MEASURES.items()))
-    measured = map_groups(small, run, [], lambda batch: _refit_in_task(batch, run, dim), schema)
+    n_values = count_values(cases, dim, sizes)
+    measured = map_groups(
+        small, run, [], lambda batch: _refit_in_task(batch, run, dim), schema, n_values
+    )
     return measured if large is None else measured.unionByName(_refit_by_joins(large, run, dim))
 
 

@@ -73,7 +73,7 @@ def cluster_studies(
     choices = write_table(choices, f"{output}/choices")
 
     final_plans = choices.join(plans, _STUDY).select(*_STUDY, "best_k", "converge_dist")
-    members = attach(points, final_plans.join(_best_starts(runs), [*_STUDY, "best_k"]), _STUDY)
+    members = attach(points, final_plans.join(_best_starts(runs, choices), _STUDY), _STUDY)
     # The starts take the negative turns. Other points follow, should the starts be too few.
     later = F.shiftrightunsigned(ticket(seed, "final start", "point_id"), 1)
     turn = F.coalesce(-F.nullifzero(F.array_position("starts", F.col("point_id"))), later)
@@ -109,16 +109,25 @@ def _warn_of_tokens(studies: DataFrame, path: str) -> DataFrame:
     return warnings
 
 
-def _best_starts(runs: DataFrame) -> DataFrame:
-    """For each study and K, the points nearest to the centres of its tightest run."""
-    return (
-        runs.groupBy(*_MATRIX, "h", "cluster_no")
-        .agg(F.sum("dist2").alias("sse"), F.min(F.struct("dist2", "point_id")).alias("nearest"))
-        .groupBy(*_MATRIX, "h")
+def _best_starts(runs: DataFrame, choices: DataFrame) -> DataFrame:
+    """For each study, the points nearest to the centres of the tightest run of its ``best_k``.
+
+    Finding those points sorts the labels, so the run is chosen first, from sums alone.
+    """
+    tightest = (
+        runs.groupBy(*_MATRIX, "h")
         # Single precision keeps the order of summing from deciding between equal runs.
-        .agg(F.expr("float(sum(sse)) AS cost"), F.collect_list("nearest.point_id").alias("ids"))
-        .groupBy(*_STUDY, F.col("k").alias("best_k"))
-        .agg(F.sort_array(F.min_by("ids", F.struct("cost", "h"))).alias("starts"))
+        .agg(F.expr("float(sum(dist2)) AS cost"))
+        .join(choices.selectExpr(*_STUDY, "best_k AS k"), _MATRIX)
+        .groupBy(*_MATRIX)
+        .agg(F.min_by("h", F.struct("cost", "h")).alias("h"))
+    )
+    return (
+        attach(runs, tightest, [*_MATRIX, "h"], "left_semi")
+        .groupBy(*_STUDY, "cluster_no")
+        .agg(F.min(F.struct("dist2", "point_id")).alias("nearest"))
+        .groupBy(*_STUDY)
+        .agg(F.sort_array(F.collect_list("nearest.point_id")).alias("starts"))
     )
 
 

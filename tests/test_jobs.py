@@ -2,8 +2,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from steadyk import cli
+from steadyk import cli, limits
 from steadyk.operators.centres import Centres
+from steadyk.operators.pairs import pair_histogram
 from steadyk.plans.jobs import cluster_table, cluster_text, kmeans_text, write_partition
 from steadyk.plans.per_study import cluster_studies
 from steadyk.plans.sweep import SweepArguments, sweep
@@ -137,6 +138,25 @@ def test_each_study_gets_its_own_k_and_bad_studies_are_listed(spark, tmp_path, c
     assert results.labels.count() == points.count()
 
 
+def test_more_studies_are_fitted_and_scored_by_more_tasks(spark, configure, tmp_path, monkeypatch):
+    points = point_table(spark, blobs(1200)).selectExpr("*", "point_id DIV 30 AS study_id")
+    studies = table(spark, [(study, "2,3", 20, 0.0, 5) for study in range(40)], SCHEMAS["studies"])
+    n_tasks, labels = [], []
+
+    def counting_tasks(runs, *arguments):
+        histogram = pair_histogram(runs, *arguments)
+        n_tasks.append((len(runs.inputFiles()), histogram.rdd.getNumPartitions()))
+        return histogram
+
+    monkeypatch.setattr("steadyk.plans.per_study.pair_histogram", counting_tasks)
+    for bound in (10**6, 4000):
+        configure({"spark.sql.shuffle.partitions": 2, limits.PARTITION_VALUES: bound})
+        labels.append(cluster_studies(studies, points, f"{tmp_path}/{bound}", 2).labels.toArrow())
+    assert n_tasks[0] == (2, 2) and min(n_tasks[1]) >= 10
+    assert len(labels[0]) == 1200
+    brute_force.assert_same_rows(*labels)
+
+
 def test_stored_studies_are_fitted_to_their_own_limits(spark, data_dir):
     labels = choosing_k.consensus_cluster_per_study(spark, data_dir).toPandas()
     studies = pd.read_parquet(f"{data_dir}/studies.parquet").set_index("study_id")
